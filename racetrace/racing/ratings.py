@@ -1,0 +1,122 @@
+"""Driver ratings. Both keep their state in DataFrames, so the number of drivers has no limit."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+
+from racetrace.functions.expressions import named
+from racetrace.operators.iteration import STEPS_PER_SAVE, end_step, tuned_for_steps
+from racetrace.schemas import DOUBLE, LONG, schema_of
+from racetrace.storage.formats import empty_frame
+from racetrace.storage.workspace import materialize
+
+INITIAL_RATING = 1500
+K_FACTOR = 32
+# A lead of this many rating points means tenfold odds.
+RATING_SCALE = 400
+
+
+def elo_ratings(finishes: DataFrame) -> DataFrame:
+    """Each ``driver_key``'s number of ``races`` and final Elo ``rating``.
+
+    ``finishes`` has a ``finish_position`` per ``session_key`` and ``driver_key``, and the race's integer
+    ``period``. Periods are rated in order, all their races at once from the ratings at their start. A race
+    counts as a game against each opponent, worth ``K_FACTOR`` in all; one without opponents is left out.
+    """
+    # A race has one row per car, so these windows are no larger than a starting grid.
+    race = "OVER (PARTITION BY session_key"
+    entries = materialize(
+        finishes.select(
+            "period",
+            "session_key",
+            "driver_key",
+            *named(
+                opponents=f"count(*) {race}) - 1",
+                behind=f"rank() {race} ORDER BY finish_position DESC) - 1",
+                ahead=f"rank() {race} ORDER BY finish_position) - 1",
+            ),
+        )
+        .where("opponents > 0")
+        .selectExpr("period", "session_key", "driver_key", "(opponents + behind - ahead) / 2 AS score")
+        .sortWithinPartitions("period"),
+        "elo-entries",
+    )
+    # The sum includes the driver's own entry, at even odds.
+    expected = f"aggregate(field, -0.5D, (sum, other) -> sum + 1 / (1 + pow(10, (other.rating - me.rating) / {RATING_SCALE})))"
+    gains = f"inline(transform(field, me -> struct(me.driver_key, 1L, {K_FACTOR} * (me.score - {expected}) / (size(field) - 1))))"
+    field = named(field=f"collect_list(struct(driver_key, score, {INITIAL_RATING} + coalesce(gain, 0) AS rating))")
+    totals = named(races="sum(races)", gain="sum(gain)")
+
+    with tuned_for_steps(entries):
+        periods = sorted(row.period for row in entries.select("period").distinct().collect())
+        state = empty_frame(entries.sparkSession, schema_of(driver_key=LONG, races=LONG, gain=DOUBLE))
+        for step, period in enumerate(periods, start=1):
+            fields = entries.where(f"period = {period}").join(state, "driver_key", "left").groupBy("session_key").agg(*field)
+            state = end_step(state.union(fields.selectExpr(gains)).groupBy("driver_key").agg(*totals), step, "elo")
+    return state.selectExpr("driver_key", "races", f"{INITIAL_RATING} + gain AS rating")
+
+
+def pairwise_strengths(outcomes: DataFrame, tolerance: float = 5e-4, max_steps: int = 2000) -> DataFrame:
+    """Bradley–Terry ``strength`` of each ``driver_key``, from rows of ``winner`` and ``loser``.
+
+    Everyone also gets one win and one loss against strength 1, which makes the solution unique. It is found
+    in log space by Newton steps per driver, with momentum. The likelihood's Hessian is diagonally dominant
+    by exactly the prior's curvature, so the largest gradient relative to that curvature bounds every
+    strength's relative error; the steps end when this is within ``tolerance``.
+    """
+    pairs = materialize(
+        outcomes.groupBy(*named(a="least(winner, loser)", b="greatest(winner, loser)")).agg(
+            *named(games="count(*)", a_wins="count_if(winner < loser)")
+        ),
+        "duels",
+    )
+    with tuned_for_steps(pairs):
+        state = materialize(
+            pairs.selectExpr("stack(2, a, games, a_wins, b, games, games - a_wins) AS (driver_key, games, won)")
+            .groupBy("driver_key")
+            .agg(*named(duels="sum(games)", wins="sum(won)", level="0D", velocity="0D")),
+            "strengths",
+        )
+        record = state.select("driver_key", "duels", "wins")
+        momentum, last_error = _momentum(state), math.inf
+        for step in range(1, max_steps + 1):
+            state = end_step(_newton_step(pairs, state, momentum), step, "strengths")
+            if step % STEPS_PER_SAVE:
+                continue
+            error = state.selectExpr("coalesce(max(error), 0)").first()[0]
+            if error <= tolerance:
+                return record.join(state.selectExpr("driver_key", "exp(level - velocity) AS strength"), "driver_key")
+            if error >= last_error:
+                momentum /= 2
+            last_error = error
+    raise RuntimeError(f"strengths are not within {tolerance} after {max_steps} steps")
+
+
+def _momentum(state: DataFrame) -> float:
+    """The heavy-ball momentum for a busy driver, whose duels outweigh the prior the most."""
+    condition = 1 + 1.5 * state.selectExpr("coalesce(percentile_approx(duels, 0.9), 0)").first()[0]
+    return ((math.sqrt(condition) - 1) / (math.sqrt(condition) + 1)) ** 2
+
+
+def _newton_step(pairs: DataFrame, state: DataFrame, momentum: float) -> DataFrame:
+    """Move each log strength, ``level``, by a new ``velocity``. ``error`` describes the level before."""
+    position = state.select("driver_key", "level", "velocity")
+    a_chance = "1 / (1 + exp(b_level - a_level))"
+    surplus, weight = f"a_wins - games * {a_chance}", f"games * {a_chance} * (1 - {a_chance})"
+    prior_curvature = "(1 / (1 + cosh(level)))"
+    gradient = "(sum(surplus) - tanh(level / 2))"
+    newton = f"greatest(-1, least(1, {gradient} / (sum(weight) + {prior_curvature})))"
+    velocity = f"{momentum}D * velocity + {1 + momentum}D * {newton}"
+    return (
+        pairs.join(position.toDF("a", "a_level", "a_velocity"), "a")
+        .join(position.toDF("b", "b_level", "b_velocity"), "b")
+        .selectExpr(
+            f"stack(2, a, a_level, a_velocity, {surplus}, {weight}, b, b_level, b_velocity, -({surplus}), {weight})"
+            " AS (driver_key, level, velocity, surplus, weight)"
+        )
+        .groupBy("driver_key", "level", "velocity")
+        .agg(*named(moved=velocity, error=f"abs({gradient}) / {prior_curvature}"))
+        .selectExpr("driver_key", "level + moved AS level", "moved AS velocity", "error")
+    )
