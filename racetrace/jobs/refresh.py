@@ -5,8 +5,11 @@ What a refresh writes is in proportion to what changed, and running it again wri
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from racetrace import schemas
 from racetrace.functions.expressions import listed, named
@@ -21,10 +24,13 @@ from racetrace.storage.workspace import materialize
 _KEYLESS_SESSIONS = schema_of(*schemas.SESSIONS, base_url=TEXT, response_id=LONG, src_seq=LONG)
 
 
-class PositionStore:
-    """Stored position records. ``response_id`` names the answer a row came from; it is null for the rest."""
+class RefreshedStore(ABC):
+    """A table derived session by session from position records.
 
-    schema = schema_of(*schemas.POSITIONS, response_id=LONG)
+    ``response_id`` names the answer that a session was last rebuilt from, and is null for the others.
+    """
+
+    schema: StructType
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = VersionedTable(spark, folder, self.schema, ["session_key"])
@@ -55,11 +61,21 @@ class PositionStore:
         self.table.replace_keys(sources, self._rows_from(unpack(fresh, "session_key")).join(sources, "session_key"))
         return True
 
+    @abstractmethod
+    def _rows_from(self, positions: DataFrame) -> DataFrame:
+        """The table's rows for the sessions of these records."""
+
+
+class PositionStore(RefreshedStore):
+    """The position records themselves."""
+
+    schema = schema_of(*schemas.POSITIONS, response_id=LONG)
+
     def _rows_from(self, positions: DataFrame) -> DataFrame:
         return positions
 
 
-class TimelineStore(PositionStore):
+class TimelineStore(RefreshedStore):
     """Stored timelines, of which a refresh rebuilds only the sessions with a new answer."""
 
     schema = schema_of(*schemas.TIMELINE, response_id=LONG)

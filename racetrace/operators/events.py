@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from racetrace.functions.expressions import listed, named, quoted
 from racetrace.operators.ordered import OrderedGroups
 from racetrace.operators.running import dense_rank, previous, running_sum
-from racetrace.operators.skew import split_hot_groups
+from racetrace.operators.skew import Sizing, split_hot_groups
 from racetrace.operators.slices import Slices, over_whole_groups
 from racetrace.storage.workspace import materialize
 
@@ -47,30 +47,39 @@ class LogColumns:
 DEFAULT_COLUMNS = LogColumns()
 
 
-def number_events(
-    log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS, sized_by: DataFrame | None = None
-) -> DataFrame:
+def number_events(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS, sized_by: Sizing | None = None) -> DataFrame:
     """Add ``event_no`` to every row.
 
     In a hot group only the distinct moments are ranked and then joined back, so even a single moment with
     a large share of all rows is left to a join that Spark can split.
     """
     group, order, ranks = columns.group, [columns.time], {"event_no": dense_rank()}
-    split = split_hot_groups(log, group, sized_by)
-    numbered = over_whole_groups(split.ordinary, group, order, ranks)
-    if split.hot is None:
+    ordinary, hot = split_hot_groups(log, group, sized_by)
+    numbered = over_whole_groups(ordinary, group, order, ranks)
+    if hot is None:
         return numbered
 
-    moments = materialize(split.hot.select(*group, *order).distinct(), "hot-moments")
-    moment = f"struct({listed([*order, *group])}) AS _moment"
-    events = Slices.fit(moments, order, split.estimated_hot_rows).over(moments, group, ranks)
-    hot = split.hot.selectExpr("*", moment).join(events.selectExpr(moment, "event_no"), "_moment", "left")
-    return numbered.unionByName(hot.drop("_moment"))
+    moments = materialize(hot.select(*group, *order).distinct(), "hot-moments")
+    slices = Slices.fit(moments, order)
+    return numbered.unionByName(_at_moments(hot, slices.over(slices.scatter(moments, group), group, ranks), columns))
 
 
-def at_event(numbered: DataFrame, event_no: int) -> DataFrame:
-    """The rows that happened together at one event. Event 1 is the lineup."""
-    return numbered.where(F.col("event_no") == event_no)
+def rows_at_event(log: DataFrame, event_no: int, columns: LogColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """The rows that happened together at one event of every group. Event 1 is the lineup.
+
+    Each task passes on only its own earliest moments, so the rest of the log is never shuffled.
+    """
+    rank = f"dense_rank() OVER (PARTITION BY {listed(columns.group)} ORDER BY {quoted(columns.time)})"
+
+    def ranked_there(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{rank} AS event_no").where(f"event_no = {event_no:d}")
+
+    ordinary, hot = split_hot_groups(log, columns.group)
+    found = ranked_there(ordinary)
+    if hot is not None:
+        moments = materialize(ranked_there(hot.select(*columns.group, columns.time).distinct()), "hot-moments")
+        found = found.unionByName(_at_moments(hot, moments, columns))
+    return found.drop("event_no")
 
 
 def starters(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS) -> DataFrame:
@@ -124,3 +133,10 @@ def index_rows(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS) -> DataFra
         .rows()
         .select(*log.columns, "event_no", *named(row_index="explode(sequence(_first - 1, _last - 1))"))
     )
+
+
+def _at_moments(log: DataFrame, moments: DataFrame, columns: LogColumns) -> DataFrame:
+    """The log's rows at the given moments, with their ``event_no``."""
+    keys = {f"_moment{n}": quoted(name) for n, name in enumerate([*columns.group, columns.time])}
+    same_moment = F.expr(" AND ".join(f"{alias} <=> {name}" for alias, name in keys.items()))
+    return log.join(moments.select(*named(**keys), "event_no"), same_moment).drop(*keys)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from racetrace.functions.expressions import named
 from racetrace.operators.running import Running
-from racetrace.operators.skew import split_hot_groups
-from racetrace.operators.slices import Slices, over_whole_groups
+from racetrace.operators.skew import Sizing, split_hot_groups
+from racetrace.operators.slices import SLICE, Slices, over_whole_groups
 from racetrace.session import shuffle_width
 from racetrace.storage.workspace import materialize
 
@@ -44,7 +44,7 @@ class OrderedGroups:
         order: Sequence[str],
         *,
         reduce: Step = lambda rows: rows,
-        sized_by: DataFrame | None = None,
+        sized_by: Sizing | None = None,
     ) -> OrderedGroups:
         """Arrange rows by group.
 
@@ -52,23 +52,23 @@ class OrderedGroups:
             order: integer or timestamp columns, ascending with nulls first.
             reduce: an aggregation within groups that collapses rows with equal order keys, which no cut
                 could separate. For hot groups it runs before any shuffle.
-            sized_by: a cheaper frame to estimate group sizes from, see :func:`split_hot_groups`.
+            sized_by: a cheaper way to estimate the groups' sizes than computing ``rows``.
         """
-        split = split_hot_groups(rows, group, sized_by)
-        arranged = cls(tuple(group), tuple(order), reduce(split.ordinary.repartition(*group)))
-        if split.hot is None:
+        ordinary, hot = split_hot_groups(rows, group, sized_by)
+        arranged = cls(tuple(group), tuple(order), reduce(ordinary.repartition(*group)))
+        if hot is None:
             return arranged
-        hot = materialize(reduce(split.hot), "hot-groups")
-        return replace(arranged, hot=hot, slices=Slices.fit(hot, order, split.estimated_hot_rows))
+        hot = materialize(reduce(hot), "hot-groups")
+        return replace(arranged, hot=hot, slices=Slices.fit(hot, order))
 
     def over(self, *within: str, **columns: Running) -> OrderedGroups:
         """Add window columns, computed per group and, inside it, per value of the ``within`` columns."""
         keys = [*self.group, *within]
-        return replace(
-            self,
-            ordinary=over_whole_groups(self.ordinary, keys, self.order, columns),
-            hot=None if self.hot is None else self.slices.over(self.hot, keys, columns),
-        )
+        windowed = replace(self, ordinary=over_whole_groups(self.ordinary, keys, self.order, columns))
+        if self.hot is None:
+            return windowed
+        scattered = self.hot if SLICE in self.hot.columns else self.slices.scatter(self.hot, self.group)
+        return replace(windowed, hot=self.slices.over(scattered, keys, columns))
 
     def transform(self, step: Step) -> OrderedGroups:
         """Apply a step that works within groups. Later windows need the group and order columns kept."""
@@ -109,4 +109,4 @@ class OrderedGroups:
 
     def rows(self) -> DataFrame:
         """All rows as one frame."""
-        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(SLICE))

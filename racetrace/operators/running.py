@@ -107,11 +107,6 @@ def overall_min(column: str) -> Running:
     return _overall("min", column)
 
 
-def overall_sum(column: str) -> Running:
-    """The sum over the whole group."""
-    return _overall("sum", column)
-
-
 def _counting(summary: Callable[[str], str], local: Callable[[Frames], str]) -> Running:
     return Running(
         summary=summary,

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racetrace.session import shuffle_width
@@ -26,12 +26,30 @@ _MOST_HOT_GROUPS = 10_000
 
 
 @dataclass(frozen=True)
-class Split:
-    """Rows divided into ordinary and hot groups. ``hot`` is None when no group is hot."""
+class Sizing:
+    """A stand-in for estimating group sizes.
 
-    ordinary: DataFrame
-    hot: DataFrame | None = None
-    estimated_hot_rows: int = 0
+    Attributes:
+        rows: cheap to sample, and at least as many per group as the real ones.
+        lookup: supplies group columns that ``rows`` lacks. Only the sample is joined, on all shared columns.
+        others: more rows of the same groups, from another table.
+    """
+
+    rows: DataFrame
+    lookup: DataFrame | None = None
+    others: DataFrame | None = None
+
+    def is_small(self) -> bool:
+        """Whether there are too few rows for any group to matter."""
+        return is_small(self.rows) and (self.others is None or is_small(self.others))
+
+    def sample(self, group: Sequence[str], fraction: float) -> DataFrame:
+        """The group columns of a random fraction of the rows."""
+        keys = group if self.lookup is None else [key for key in self.rows.columns if key in self.lookup.columns]
+        sampled = self.rows.select(*keys).sample(fraction, seed=0)
+        if self.lookup is not None:
+            sampled = sampled.join(self.lookup, keys).select(*group)
+        return sampled if self.others is None else sampled.union(Sizing(self.others).sample(group, fraction))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -46,23 +64,23 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(*keys) if not rows.isStreaming and is_small(rows) else rows
 
 
-def split_hot_groups(rows: DataFrame, group: Sequence[str], sized_by: DataFrame | None = None) -> Split:
-    """Separate the groups with more rows than ``spark.racetrace.hotGroupRows`` from the rest.
+def split_hot_groups(
+    rows: DataFrame, group: Sequence[str], sized_by: Sizing | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of groups above ``spark.racetrace.hotGroupRows`` if any are.
 
-    Sizes are estimated from a sample of the key columns of ``sized_by``, which defaults to ``rows`` and
-    can be any cheaper frame whose groups are at least as large. Only the largest few groups per shuffle
-    task are fetched: any other is too small a share of the data to hold up a stage.
+    Sizes are estimated from a sample. Only the keys of the largest few groups per shuffle task are
+    fetched: any other group is too small a share of the data to hold up a stage.
     """
-    measured = rows if sized_by is None else sized_by
-    if is_small(measured):
-        return Split(rows)
+    sizing = sized_by or Sizing(rows)
+    if sizing.is_small():
+        return rows, None
 
     spark = rows.sparkSession
     threshold = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     fraction = min(1.0, _SAMPLES_PER_HOT_GROUP / threshold)
     largest = (
-        measured.select(*group)
-        .sample(fraction, seed=0)
+        sizing.sample(group, fraction)
         .groupBy(*group)
         .agg(F.expr("count(*) AS _sampled"))
         .where(f"_sampled > {threshold * fraction}")
@@ -70,17 +88,13 @@ def split_hot_groups(rows: DataFrame, group: Sequence[str], sized_by: DataFrame
         .take(min(4 * shuffle_width(spark), _MOST_HOT_GROUPS))
     )
     if not largest:
-        return Split(rows)
+        return rows, None
 
     # One list per column reaches the file scan. It may match a few more groups, but always whole ones.
     is_hot = reduce(operator.and_, (_is_one_of(key, {row[key] for row in largest}) for key in group))
-    return Split(
-        ordinary=rows.where(~F.coalesce(is_hot, F.lit(False))),
-        hot=rows.where(is_hot),
-        estimated_hot_rows=int(sum(row["_sampled"] for row in largest) / fraction),
-    )
+    return rows.where(~F.coalesce(is_hot, F.lit(False))), rows.where(is_hot)
 
 
-def _is_one_of(name: str, values: set):
+def _is_one_of(name: str, values: set) -> Column:
     matches = F.col(name).isin(sorted(values - {None}))
     return matches | F.col(name).isNull() if None in values else matches

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, IntegralType, TimestampNTZType, TimestampType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, TimestampNTZType, TimestampType
 
 from racetrace.functions.expressions import listed, named, quoted
+from racetrace.functions.timestamps import MICROS_PER_SECOND
 from racetrace.operators.running import Frames, Running
 from racetrace.session import shuffle_width
+from racetrace.storage.workspace import materialize
+
+SLICE = "_slice"
 
 _SLICES_PER_TASK = 8
 _MOST_SLICES = 20_000
@@ -36,73 +41,67 @@ class Slices:
     """
 
     order: tuple[str, ...]
-    slice_number: str
+    cuts: tuple[tuple[int, ...], ...]
 
     @classmethod
-    def fit(cls, rows: DataFrame, order: Sequence[str], estimated_rows: int) -> Slices:
-        """Choose the cuts from a sample of bounded size. Poor cuts cost balance, never correctness."""
+    def fit(cls, rows: DataFrame, order: Sequence[str]) -> Slices:
+        """Choose the cuts from a fixed-size sample of stored rows. Poor cuts cost balance, never results."""
         slices = min(_SLICES_PER_TASK * shuffle_width(rows.sparkSession), _MOST_SLICES)
-        wanted = slices * _SAMPLES_PER_SLICE
-        parts = [_as_integer(name, rows.schema[name].dataType) for name in order]
-        sampled = rows.selectExpr(*parts).sample(min(1.0, wanted / max(estimated_rows, 1)), seed=0)
-        sample = sorted(tuple(row) for row in sampled.repartition(1).take(4 * wanted))
-        cuts = sorted({sample[len(sample) * n // slices] for n in range(1, slices)}) if sample else []
-        return cls(tuple(order), _cuts_reached(parts, cuts))
-
-    def over(self, rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
-        """Add window columns, sorting each slice of a group in its own task.
-
-        ``rows`` is read twice: once to summarise the slices and once to finish them. Only the summaries,
-        one row per slice, ever meet in one task.
+        fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(rows.count(), 1))
+        keys = rows.selectExpr(*(_as_integer(rows, name) for name in order))
+        sample = sorted(tuple(row) for row in keys.sample(fraction, seed=0).collect())
+        return cls(tuple(order), tuple(sorted(set(sample[:: max(1, len(sample) // slices)]))))
+
+    def scatter(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        """Add each row's ``SLICE`` number, and bring each slice of a group together in one task."""
+        keys = {f"_key{n}": _as_integer(rows, name) for n, name in enumerate(self.order)}
+        numbered = rows.select("*", *named(**keys, **{SLICE: "0"}))
+        # A binary search, unrolled so that it compiles with the rest of the stage.
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            probe = f"{SLICE} + {1 << bit}"
+            numbered = numbered.withColumn(SLICE, F.expr(f"IF({self._reaches(keys, probe)}, {probe}, {SLICE})"))
+        return numbered.drop(*keys).repartition(*group, SLICE)
+
+    def over(self, scattered: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+        """Add window columns per ``keys``, sorting each slice on its own.
+
+        A first pass stores what each slice needs to know about the others. Only these summaries, one row
+        per slice, ever meet in one task.
         """
-        # Inside a struct, null keys join like any other value.
-        sliced = rows.selectExpr("*", f"{self.slice_number} AS _slice", f"struct({listed(keys)}) AS _keys")
-        order = f"struct({listed(self.order)})"
-        carried = {f"_carry_{name}": column for name, column in columns.items()}
-        across, within = Frames("_keys", "_slice"), Frames("_slice, _keys", listed(self.order))
-
-        carries = (
-            sliced.groupBy("_slice", "_keys")
+        numbers = [_as_integer(scattered, name) for name in self.order]
+        order = numbers[0] if len(numbers) == 1 else f"struct({', '.join(numbers)})"
+        partition = [*keys, SLICE]
+        across, within = Frames(listed(keys), SLICE), Frames(listed(partition), listed(self.order))
+        owners = {f"_of{n}": quoted(name) for n, name in enumerate(partition)}
+        carried = {f"_carry{n}": column for n, column in enumerate(columns.values())}
+
+        carries = materialize(
+            scattered.groupBy(*partition)
             .agg(*named(**{name: column.summary(order) for name, column in carried.items()}))
-            .select(
-                "_slice",
-                "_keys",
-                *named(**{name: column.carry(quoted(name), across) for name, column in carried.items()}),
-            )
-        )
-        values = {name: column.value(quoted(f"_carry_{name}"), within) for name, column in columns.items()}
-        return (
-            sliced.join(carries, ["_slice", "_keys"], "left")
-            .select("*", *named(**values))
-            .drop("_slice", "_keys", *carried)
+            .select(*named(**owners, **{name: column.carry(name, across) for name, column in carried.items()})),
+            "carries",
         )
+        same_slice = F.expr(" AND ".join(f"{owner} <=> {key}" for owner, key in owners.items()))
+        values = {name: carried[carry].value(carry, within) for name, carry in zip(columns, carried, strict=True)}
+        return scattered.join(carries, same_slice, "left").select("*", *named(**values)).drop(*owners, *carried)
+
+    def _reaches(self, keys: Iterable[str], probe: str) -> str:
+        """Whether a row's key is at or after the cut with that number, counted from 1."""
+        condition = "true"
+        for key, parts in reversed(list(zip(keys, zip(*self.cuts, strict=True), strict=True))):
+            cut = f"try_element_at(CAST(split('{' '.join(map(str, parts))}', ' ') AS ARRAY<BIGINT>), {probe})"
+            condition = f"({key} > {cut} OR {key} = {cut} AND {condition})"
+        return condition
 
 
-def _as_integer(name: str, kind: DataType) -> str:
+def _as_integer(rows: DataFrame, name: str) -> str:
+    kind, column = rows.schema[name].dataType, quoted(name)
     if isinstance(kind, TimestampType):
-        number = f"unix_micros({quoted(name)})"
+        number = f"unix_micros({column})"
     elif isinstance(kind, TimestampNTZType):
-        number = f"CAST(CAST({quoted(name)} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6)) * 1000000 AS BIGINT)"
+        number = f"bigint(CAST({column} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6)) * {MICROS_PER_SECOND})"
     elif isinstance(kind, IntegralType):
-        number = f"bigint({quoted(name)})"
+        number = f"bigint({column})"
     else:
         raise TypeError(f"cannot order by {name!r}: {kind.simpleString()} is no integer or timestamp")
     return f"coalesce({number}, {_BEFORE_EVERYTHING}L)"
-
-
-def _cuts_reached(parts: Sequence[str], cuts: Sequence[tuple[int, ...]]) -> str:
-    """How many of the sorted cuts lie at or before the key, by binary search."""
-    if not cuts:
-        return "0"
-    table = ", ".join("array(" + ", ".join(f"{number}L" for number in cut) + ")" for cut in cuts)
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
-    return f"""
-        aggregate(
-            array({strides}),
-            0,
-            (_reached, _stride) -> IF(
-                try_element_at(array({table}), _reached + _stride) <= array({", ".join(parts)}),
-                _reached + _stride,
-                _reached
-            )
-        )"""

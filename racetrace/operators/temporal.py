@@ -10,6 +10,7 @@ from racetrace.functions.expressions import listed, named, quoted
 from racetrace.functions.timestamps import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between, period_number
 from racetrace.operators.ordered import OrderedGroups
 from racetrace.operators.running import last_known, max_before
+from racetrace.operators.skew import Sizing
 
 
 def as_of_join(
@@ -18,7 +19,7 @@ def as_of_join(
     keys: Sequence[str],
     time: str,
     arrival: str,
-    sized_by: DataFrame | None = None,
+    sized_by: Sizing | None = None,
 ) -> OrderedGroups:
     """Give each distinct row of ``moments`` the latest observation at or before its time.
 

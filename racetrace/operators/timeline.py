@@ -8,6 +8,7 @@ from racetrace.functions.expressions import named, quoted
 from racetrace.operators.events import BLOCK_SIZE, DEFAULT_COLUMNS, LogColumns
 from racetrace.operators.ordered import OrderedGroups
 from racetrace.operators.running import dense_rank, following, last_dense_rank, overall_min
+from racetrace.operators.skew import Sizing
 
 
 class Timeline:
@@ -25,7 +26,7 @@ class Timeline:
     """
 
     def __init__(
-        self, log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS, sized_by: DataFrame | None = None
+        self, log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS, sized_by: Sizing | None = None
     ) -> None:
         self._columns = columns
         self._entity, self._value = quoted(columns.entity), quoted(columns.value)

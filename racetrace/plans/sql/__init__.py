@@ -27,14 +27,12 @@ _SHORTHANDS = {
 
 
 def statements(folder: Path = _FOLDER) -> dict[str, str]:
-    """A folder's statements by name, each complete and ready to run on views named after the tables."""
-    shared = _SHARED.read_text(encoding="utf-8")
-    return {
-        path.stem: _expanded(f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})")
-        for path in sorted(folder.glob("*.sql"))
-        if path != _SHARED
-    }
+    """A folder's statements by name, each ready to run on views named after the tables."""
+    files = sorted(set(folder.glob("*.sql")) - {_SHARED})
+    return {path.stem: completed(path.read_text(encoding="utf-8")) for path in files}
 
 
-def _expanded(sql: str) -> str:
-    return re.sub(r"\$(\w+)\((\w+)\)", lambda call: _SHORTHANDS[call[1]].replace("@", call[2]), sql)
+def completed(query: str) -> str:
+    """A query with the shared relations put in front and the shorthands spelled out."""
+    statement = f"{_SHARED.read_text(encoding='utf-8')}SELECT * FROM (\n{query}\n)"
+    return re.sub(r"\$(\w+)\((\w+)\)", lambda call: _SHORTHANDS[call[1]].replace("@", call[2]), statement)

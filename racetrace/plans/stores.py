@@ -46,9 +46,10 @@ def table_create_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_query(spark: SparkSession, data_dir: str, sql: str = RECORDS_PER_SESSION, year: int = YEAR) -> DataFrame:
     """Run SQL on the season tables by name, without copying them; by default, count a season's records."""
+    tables = Tables(spark, data_dir)
     database = new_database(spark)
-    for name, rows in Tables(spark, data_dir).season().items():
-        database.attach(name, rows.schema, f"{data_dir}/{name}.parquet")
+    for name, rows in tables.season().items():
+        database.attach(name, rows.schema, tables.path(name))
     return database.query(sql, year=year)
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racetrace.operators.events import at_event, count_events, event_range, index_rows, number_events, starters
+from racetrace.operators.events import count_events, event_range, index_rows, number_events, rows_at_event, starters
+from racetrace.operators.skew import Sizing
 from racetrace.racing import moves
 from racetrace.racing.flat import LOCATION_LOG, flatten
 from racetrace.racing.log import RACE, position_changes, races, session_timelines, sessions_named, with_instant
@@ -23,20 +24,24 @@ def event_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
 def race_timeline(spark: SparkSession, data_dir: str, session_name: str = RACE) -> DataFrame:
     """The flat race rows of every location, where ``lapno`` numbers the location's moments of change."""
     tables = Tables(spark, data_dir)
-    flat = flatten(tables.meetings, tables.sessions, tables.positions)
-    return number_events(sessions_named(flat, session_name).where("location IS NOT NULL"), LOCATION_LOG).selectExpr(
+    meetings = tables.meetings.where("location IS NOT NULL")
+    sessions = sessions_named(tables.sessions, session_name)
+    locations = sessions.select("session_key", "meeting_key").join(meetings, "meeting_key")
+    sizes = Sizing(tables.positions.select("session_key"), lookup=locations)
+    return number_events(flatten(meetings, sessions, tables.positions), LOCATION_LOG, sizes).selectExpr(
         "location", "session_name", "meeting_key", "session_key", "driver_number", "position", "date", "event_no AS lapno"
     )
 
 
 def starting_lineup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's starting grid: all records of its first event, uncleaned."""
-    return at_event(event_numbering(spark, data_dir), 1).select(*_RECORD)
+    return event_slice(spark, data_dir, event_no=1).drop("datetime")
 
 
 def event_slice(spark: SparkSession, data_dir: str, event_no: int = 2) -> DataFrame:
     """The records that happened together at one event of every session."""
-    return at_event(event_numbering(spark, data_dir), event_no).drop("event_no")
+    log = with_instant(Tables(spark, data_dir).positions)
+    return rows_at_event(log, event_no).selectExpr(*_RECORD, "instant AS datetime")
 
 
 def driver_event_lookup(spark: SparkSession, data_dir: str, event_no: int = 2, driver_number: int = 7) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from racetrace import schemas
 from racetrace.jobs.archive import archive_races, read_archive
-from racetrace.jobs.refresh import PositionStore, SessionStore, TimelineStore
+from racetrace.jobs.refresh import PositionStore, RefreshedStore, SessionStore, TimelineStore
 from racetrace.plans.defaults import YEAR
 from racetrace.sources.tables import Tables
 from racetrace.storage.workspace import work_folder
@@ -55,7 +55,7 @@ def race_archive_backfill(spark: SparkSession, data_dir: str, year: int = YEAR)
     return read_archive(spark, archive)
 
 
-def _refreshed(store: PositionStore, tables: Tables, deliveries: int) -> DataFrame:
+def _refreshed(store: RefreshedStore, tables: Tables, deliveries: int) -> DataFrame:
     store.fill(tables.positions)
     for _ in range(deliveries):
         store.refresh(tables.responses)

@@ -17,6 +17,7 @@ from racetrace.functions.expressions import literal, named
 from racetrace.functions.timestamps import micros_between
 from racetrace.operators.ordered import OrderedGroups
 from racetrace.operators.running import last_known
+from racetrace.operators.skew import Sizing
 from racetrace.racing.log import QUALIFYING, complete_records, first_to_arrive, races, schedule
 from racetrace.racing.results import session_results
 from racetrace.storage.formats import JSON_RECORDS
@@ -122,7 +123,7 @@ def podium_examples(sessions: DataFrame, positions: DataFrame) -> DataFrame:
             ["meeting_key"],
             ["instant", "is_change", "session_key"],
             reduce=lambda rows: first_to_arrive(rows, *carried),
-            sized_by=filed,
+            sized_by=Sizing(positions.select("session_key"), lookup=weekend),
         )
         .over(
             "driver_number",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from racetrace.functions.expressions import named
 from racetrace.functions.timestamps import instant
 from racetrace.operators.ordered import OrderedGroups
-from racetrace.operators.skew import spread
+from racetrace.operators.skew import Sizing, spread
 from racetrace.operators.timeline import Timeline
 
 RACE = "Race"
@@ -68,10 +68,10 @@ def first_to_arrive(records: DataFrame, *kept: str) -> DataFrame:
 def position_changes(positions: DataFrame, sessions: DataFrame | None = None) -> OrderedGroups:
     """The changes of the given sessions, or of all, in time order."""
     records = complete_records(positions if sessions is None else in_sessions(positions, sessions))
-    return OrderedGroups.of(records, ["session_key"], ["instant"], reduce=first_to_arrive, sized_by=positions)
+    return OrderedGroups.of(records, ["session_key"], ["instant"], reduce=first_to_arrive, sized_by=Sizing(positions))
 
 
 def session_timelines(positions: DataFrame, sessions: DataFrame | None = None) -> Timeline:
     """The timeline of each of the given sessions, or of all."""
     chosen = positions if sessions is None else in_sessions(positions, sessions)
-    return Timeline(with_instant(chosen), sized_by=positions)
+    return Timeline(with_instant(chosen), sized_by=Sizing(positions))

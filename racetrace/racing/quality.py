@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from racetrace.functions.expressions import named
 from racetrace.functions.timestamps import MICROS_PER_SECOND, micros_between
 from racetrace.operators.ordered import OrderedGroups
-from racetrace.operators.running import max_before, overall_min, overall_sum, row_number
+from racetrace.operators.running import max_before, overall_min
+from racetrace.operators.skew import Sizing
 from racetrace.racing.log import dated, with_instant
+from racetrace.storage.workspace import materialize
 
 
 def position_verdicts(positions: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -18,10 +20,13 @@ def position_verdicts(positions: DataFrame, sessions: DataFrame) -> DataFrame:
     outside 1 to the session's number of cars. Of the faultless records of one driver and instant the first
     to arrive is ``ok``; the others are ``resent`` if they agree with it and a ``conflict`` if not.
     """
-    known = sessions.selectExpr("session_key", "meeting_key AS _stored_under").distinct()
-    records = with_instant(positions).join(known, "session_key", "left")
+    fields = (
+        positions.groupBy("session_key")
+        .agg(*named(_cars="count(DISTINCT driver_number)"))
+        .join(sessions, "session_key", "left_semi")
+    )
     fault = """
-        CASE WHEN _stored_under IS NULL THEN 'orphan'
+        CASE WHEN _cars IS NULL THEN 'orphan'
              WHEN driver_number IS NULL THEN 'no_driver'
              WHEN instant IS NULL THEN 'bad_date'
              WHEN position IS NULL OR position NOT BETWEEN 1 AND _cars THEN 'bad_position' END"""
@@ -30,18 +35,16 @@ def position_verdicts(positions: DataFrame, sessions: DataFrame) -> DataFrame:
              WHEN src_seq = _first.src_seq THEN 'ok'
              WHEN position = _first.position THEN 'resent'
              ELSE 'conflict' END"""
+    timed = with_instant(positions)
     return (
         OrderedGroups.of(
-            records,
-            ["session_key"],
-            ["instant", "src_seq"],
-            reduce=lambda rows: rows.groupBy(*rows.columns).agg(*named(copies="count(*)")),
-            sized_by=positions,
+            timed.join(materialize(fields, "fields"), "session_key", "left"),
+            ["session_key", "driver_number", "instant"],
+            ["src_seq"],
+            reduce=lambda rows: rows.groupBy(*rows.columns).agg(*named(copies="count(*)", _fault=fault)),
+            sized_by=Sizing(timed),
         )
-        .over("driver_number", _nth=row_number())
-        .over(_cars=overall_sum("IF(_nth = 1 AND driver_number IS NOT NULL, 1, 0)"))
-        .transform(lambda rows: rows.select("*", *named(_fault=fault)))
-        .over("driver_number", "instant", _first=overall_min("IF(_fault IS NULL, struct(src_seq, position), NULL)"))
+        .over(_first=overall_min("IF(_fault IS NULL, struct(src_seq, position), NULL)"))
         .rows()
         .select(*positions.columns, "copies", *named(verdict=verdict))
     )
@@ -52,7 +55,7 @@ def late_arrivals(positions: DataFrame) -> DataFrame:
     delay = micros_between("instant", "_latest")
     records = dated(positions).select("session_key", "src_seq", "instant")
     return (
-        OrderedGroups.of(records, ["session_key"], ["src_seq"], reduce=lambda rows: rows.distinct(), sized_by=positions)
+        OrderedGroups.of(records, ["session_key"], ["src_seq"], reduce=lambda rows: rows.distinct(), sized_by=Sizing(positions))
         .over(_latest=max_before("instant"))
         .aggregate(
             records="count(*)",

@@ -17,6 +17,9 @@ K_FACTOR = 32
 # A lead of this many rating points means tenfold odds.
 RATING_SCALE = 400
 
+# Per pair of drivers: their log strengths, a's wins beyond expectation, and the message to either side.
+_PAIR_STATE = ("a_level", "b_level", "surplus", "a_weight", "a_pull", "b_weight", "b_pull")
+
 
 def elo_ratings(finishes: DataFrame) -> DataFrame:
     """Each ``driver_key``'s number of ``races`` and final Elo ``rating``.
@@ -58,65 +61,85 @@ def elo_ratings(finishes: DataFrame) -> DataFrame:
     return state.selectExpr("driver_key", "races", f"{INITIAL_RATING} + gain AS rating")
 
 
-def pairwise_strengths(outcomes: DataFrame, tolerance: float = 5e-4, max_steps: int = 2000) -> DataFrame:
-    """Bradley–Terry ``strength`` of each ``driver_key``, from rows of ``winner`` and ``loser``.
+def pairwise_strengths(outcomes: DataFrame, tolerance: float = 5e-4, max_steps: int = 1000) -> DataFrame:
+    """Each ``driver_key``'s ``duels``, ``wins`` and Bradley-Terry ``strength``, from ``winner`` and ``loser``.
 
     Everyone also gets one win and one loss against strength 1, which makes the solution unique. It is found
-    in log space by Newton steps per driver, with momentum. The likelihood's Hessian is diagonally dominant
-    by exactly the prior's curvature, so the largest gradient relative to that curvature bounds every
-    strength's relative error; the steps end when this is within ``tolerance``.
+    in log space by Newton's method, with Gaussian belief propagation solving the linear systems on the way.
+    Teammates form an almost tree-like graph, so this takes tens of steps where the textbook fixed-point
+    iteration takes hundreds.
+
+    The Hessian is diagonally dominant by exactly the prior's curvature. The largest gradient relative to
+    that curvature therefore bounds every strength's relative error, and it must be within ``tolerance``.
     """
     pairs = materialize(
-        outcomes.groupBy(*named(a="least(winner, loser)", b="greatest(winner, loser)")).agg(
-            *named(games="count(*)", a_wins="count_if(winner < loser)")
-        ),
+        outcomes.groupBy(*named(a="least(winner, loser)", b="greatest(winner, loser)"))
+        .agg(*named(games="count(*)", a_wins="count_if(winner < loser)"))
+        .select("*", *named(**dict.fromkeys(_PAIR_STATE, "0D"))),
         "duels",
     )
+    stride, last_error = 1.0, math.inf
     with tuned_for_steps(pairs):
-        state = materialize(
-            pairs.selectExpr("stack(2, a, games, a_wins, b, games, games - a_wins) AS (driver_key, games, won)")
-            .groupBy("driver_key")
-            .agg(*named(duels="sum(games)", wins="sum(won)", level="0D", velocity="0D")),
-            "strengths",
-        )
-        record = state.select("driver_key", "duels", "wins")
-        momentum, last_error = _momentum(state), math.inf
         for step in range(1, max_steps + 1):
-            state = end_step(_newton_step(pairs, state, momentum), step, "strengths")
+            pairs = end_step(_exchange_messages(pairs, stride), step, "duels")
             if step % STEPS_PER_SAVE:
                 continue
-            error = state.selectExpr("coalesce(max(error), 0)").first()[0]
+            drivers = _per_driver(
+                pairs,
+                duels="sum(games)",
+                wins="sum(wins)",
+                strength="exp(max(level))",
+                error="abs(sum(surplus) - tanh(max(level) / 2)) * (1 + cosh(max(level)))",
+            )
+            error = drivers.selectExpr("coalesce(max(error), 0)").first()[0]
             if error <= tolerance:
-                return record.join(state.selectExpr("driver_key", "exp(level - velocity) AS strength"), "driver_key")
-            if error >= last_error:
-                momentum /= 2
+                return drivers.drop("error")
+            stride = max(stride / 2, 1 / 8) if error >= last_error else min(stride * 1.5, 1.0)
             last_error = error
     raise RuntimeError(f"strengths are not within {tolerance} after {max_steps} steps")
 
 
-def _momentum(state: DataFrame) -> float:
-    """The heavy-ball momentum for a busy driver, whose duels outweigh the prior the most."""
-    condition = 1 + 1.5 * state.selectExpr("coalesce(percentile_approx(duels, 0.9), 0)").first()[0]
-    return ((math.sqrt(condition) - 1) / (math.sqrt(condition) + 1)) ** 2
+def _per_driver(pairs: DataFrame, **aggregates: str) -> DataFrame:
+    """Aggregate each driver's sides of their pairs."""
+    sides = pairs.selectExpr(
+        """stack(2, a, a_level, games, a_wins, surplus, a_weight, a_pull,
+                    b, b_level, games, games - a_wins, -surplus, b_weight, b_pull)
+           AS (driver_key, level, games, wins, surplus, weight, pull)"""
+    )
+    return sides.groupBy("driver_key").agg(*named(**aggregates))
 
 
-def _newton_step(pairs: DataFrame, state: DataFrame, momentum: float) -> DataFrame:
-    """Move each log strength, ``level``, by a new ``velocity``. ``error`` describes the level before."""
-    position = state.select("driver_key", "level", "velocity")
-    a_chance = "1 / (1 + exp(b_level - a_level))"
-    surplus, weight = f"a_wins - games * {a_chance}", f"games * {a_chance} * (1 - {a_chance})"
-    prior_curvature = "(1 / (1 + cosh(level)))"
-    gradient = "(sum(surplus) - tanh(level / 2))"
-    newton = f"greatest(-1, least(1, {gradient} / (sum(weight) + {prior_curvature})))"
-    velocity = f"{momentum}D * velocity + {1 + momentum}D * {newton}"
+def _exchange_messages(pairs: DataFrame, stride: float) -> DataFrame:
+    """One step. A pair tells each driver a Gaussian over their log strength: ``pull / weight`` is its mean.
+
+    Drivers move towards the combined mean. Each pair then linearises its likelihood there, and passes on
+    to either side what the other has heard from everyone else.
+    """
+    level = "max(level)"
+    prior_weight = f"1 / (1 + cosh({level}))"
+    weight = f"({prior_weight} + sum(weight))"
+    pull = f"({level} * {prior_weight} - tanh({level} / 2) + sum(pull))"
+    moved = f"{level} + {stride}D * greatest(-2, least(2, {pull} / {weight} - {level}))"
+    beliefs = _per_driver(pairs, belief=f"struct({moved} AS level, {weight} AS weight, {pull} AS pull)")
+
+    lead = "(of_a.level - of_b.level)"
+    surplus = f"(a_wins - games / (1 + exp(-{lead})))"
+    curvature = f"(games / (2 + 2 * cosh({lead})))"
+
+    def message(to: str, other: str, sign: int) -> list[str]:
+        heard_weight, heard_pull = f"(of_{other}.weight - {other}_weight)", f"(of_{other}.pull - {other}_pull)"
+        own_pull = f"{sign} * ({curvature} * {lead} + {surplus})"
+        return [
+            f"{curvature} * {heard_weight} / ({curvature} + {heard_weight}) AS {to}_weight",
+            f"({own_pull} * {heard_weight} + {curvature} * {heard_pull}) / ({curvature} + {heard_weight}) AS {to}_pull",
+        ]
+
     return (
-        pairs.join(position.toDF("a", "a_level", "a_velocity"), "a")
-        .join(position.toDF("b", "b_level", "b_velocity"), "b")
+        pairs.join(beliefs.toDF("a", "of_a"), "a")
+        .join(beliefs.toDF("b", "of_b"), "b")
         .selectExpr(
-            f"stack(2, a, a_level, a_velocity, {surplus}, {weight}, b, b_level, b_velocity, -({surplus}), {weight})"
-            " AS (driver_key, level, velocity, surplus, weight)"
+            *("a", "b", "games", "a_wins", "of_a.level AS a_level", "of_b.level AS b_level", f"{surplus} AS surplus"),
+            *message("a", "b", 1),
+            *message("b", "a", -1),
         )
-        .groupBy("driver_key", "level", "velocity")
-        .agg(*named(moved=velocity, error=f"abs({gradient}) / {prior_curvature}"))
-        .selectExpr("driver_key", "level + moved AS level", "moved AS velocity", "error")
     )

@@ -5,23 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from racetrace.functions.expressions import named
+from racetrace.operators.skew import Sizing
 from racetrace.operators.temporal import as_of_join
-from racetrace.racing.log import QUALIFYING, complete_records, first_to_arrive, in_sessions, races, sessions_named
+from racetrace.racing.log import QUALIFYING, complete_records, in_sessions, races, sessions_named
 
 
 def session_results(positions: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per session and car: its earliest and latest position, its ``changes`` and when it was ``first_seen``.
 
-    Positions are taken as reported. Two partial aggregations do the work, so no session is ever sorted.
+    Positions are taken as reported. Each task reduces what it reads, so no session is ever brought together.
     """
+    # The complement of src_seq makes the first of simultaneous records the largest.
     return (
-        first_to_arrive(complete_records(in_sessions(positions, sessions)))
+        complete_records(in_sessions(positions, sessions))
         .groupBy("session_key", "driver_number")
         .agg(
             *named(
-                start_position="min_by(position, instant)",
-                finish_position="max_by(position, instant)",
-                changes="count(*)",
+                start_position="min_by(position, struct(instant, src_seq))",
+                finish_position="max_by(position, struct(instant, ~src_seq))",
+                changes="count(DISTINCT instant)",
                 first_seen="min(instant)",
             )
         )
@@ -75,7 +77,7 @@ def preceding_qualifyings(results: DataFrame, sessions: DataFrame) -> DataFrame:
         "meeting_key", "began", "session_key", "~session_key AS precedence"
     )
     return (
-        as_of_join(just_before_races, qualifyings, ["meeting_key"], "began", "precedence", sized_by=sessions)
+        as_of_join(just_before_races, qualifyings, ["meeting_key"], "began", "precedence", sized_by=Sizing(sessions))
         .rows()
         .selectExpr("session_key", "observed.session_key AS qualifying_key")
     )

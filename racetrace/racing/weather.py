@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from racetrace.functions.expressions import named
 from racetrace.functions.text import folded
 from racetrace.operators.running import row_number
+from racetrace.operators.skew import Sizing
 from racetrace.operators.temporal import as_of_join, interval_join
 from racetrace.racing.log import dated, schedule, with_instant
 
@@ -53,14 +54,13 @@ def session_weather(sessions: DataFrame, readings: DataFrame) -> DataFrame:
 
 def weather_at_events(sessions: DataFrame, positions: DataFrame, weather: DataFrame) -> DataFrame:
     """Per session and event: the meeting's latest reading at or before it, however old."""
-    records = positions.select("session_key", "date").join(
-        sessions.select("session_key", "meeting_key").distinct(), "session_key"
-    )
-    moments = with_instant(records, "meeting_key").drop("date")
+    held_at = sessions.select("session_key", "meeting_key").distinct()
+    records = positions.select("session_key", "date")
+    moments = with_instant(records.join(held_at, "session_key"), "meeting_key").drop("date")
     readings = all_readings(weather).select(
         "meeting_key", "instant", "src_seq", "temperature", "humidity", "condition"
     )
-    sizes = records.select("meeting_key").union(weather.select("meeting_key"))
+    sizes = Sizing(records, lookup=held_at, others=weather)
     return (
         as_of_join(moments, readings, ["meeting_key"], "instant", "src_seq", sized_by=sizes)
         .over("session_key", event_no=row_number())

@@ -9,9 +9,16 @@ from pyspark.sql.types import StructType
 
 from racetrace import schemas
 from racetrace.session import configure
+from racetrace.storage import folders
 
 SEASON_TABLES = ("meetings", "sessions", "positions", "weather")
 
+# The twenty colors of the common "Category20" scheme, for folders without a palette table.
+DEFAULT_COLORS = """
+    #1f77b4 #aec7e8 #ff7f0e #ffbb78 #2ca02c #98df8a #d62728 #ff9896 #9467bd #c5b0d5
+    #8c564b #c49c94 #e377c2 #f7b6d2 #7f7f7f #c7c7c7 #bcbd22 #dbdb8d #17becf #9edae5
+""".split()
+
 
 class Tables:
     """A folder that holds each table as ``<name>.parquet``, a file or a folder of files.
@@ -60,12 +67,18 @@ class Tables:
 
     @cached_property
     def palette(self) -> DataFrame:
-        """The chart's line colors, in ``slot`` order."""
-        return self._read("palette", schemas.PALETTE)
+        """The chart's line colors, in ``slot`` order. This table is optional."""
+        if folders.exists(self.spark, self.path("palette")):
+            return self._read("palette", schemas.PALETTE)
+        return self.spark.createDataFrame(list(enumerate(DEFAULT_COLORS)), schemas.PALETTE)
 
     def season(self) -> dict[str, DataFrame]:
         """The four tables that a season load fills, by name."""
         return {name: getattr(self, name) for name in SEASON_TABLES}
 
+    def path(self, name: str) -> str:
+        """Where a table is stored."""
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self.path(name))
