@@ -38,7 +38,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int, target: str) -> DataFra
 
     The clusters' mean profiles and sizes are saved in ``target``.
     """
-    if profiles.isEmpty():
+    # Spark's k-means needs two different points.
+    if len(profiles.select("profile").distinct().take(2)) < 2:
         assigned = profiles.selectExpr("*", "0L AS cluster")
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))

@@ -32,7 +32,7 @@ class WeatherMatch(StreamJob):
     Neither parameter can change once the job has a checkpoint.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_age_seconds: int = 180, salts: int = 1) -> None:
+    def __init__(self, spark: SparkSession, folder: str, max_age_seconds: int = 180, salts: int = 4) -> None:
         super().__init__(spark, folder)
         self._max_age_seconds = max_age_seconds
         self._salts = salts
