@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racetrace.racing.flat import flatten
+from racetrace.racing.flat import flatten_once
 from racetrace.racing.log import races
 from racetrace.schemas import INSTANT, LONG, TEXT, schema_of
 from racetrace.sources.tables import Tables
@@ -30,10 +30,8 @@ def archive_races(tables: Tables, target: str, years: Sequence[int] | None = Non
     Only the folders of seasons that have records now are replaced; all other files stay untouched.
     """
     wanted = F.col("year").isNotNull() if years is None else F.col("year").isin(list(years))
-    meetings = tables.meetings.where(wanted).select("meeting_key", "location", "year").distinct()
-    sessions = races(tables.sessions).select("meeting_key", "session_key", "session_name").distinct()
     (
-        flatten(meetings, sessions, tables.positions)
+        flatten_once(tables.meetings.where(wanted), races(tables.sessions), tables.positions)
         .select(*ARCHIVE.names)
         .distinct()
         .write.option("partitionOverwriteMode", "dynamic")

@@ -13,8 +13,10 @@ from pyspark.sql.types import StructType
 
 from racetrace import schemas
 from racetrace.functions.expressions import listed, named
+from racetrace.operators.events import LogColumns
 from racetrace.operators.skew import spread
-from racetrace.racing.log import session_timelines
+from racetrace.operators.timeline import Timeline
+from racetrace.racing.log import with_instant
 from racetrace.schemas import LONG, TEXT, schema_of
 from racetrace.sources import resources
 from racetrace.sources.responses import answers, calls_to, decoded, unpack, with_requested_session
@@ -57,13 +59,12 @@ class RefreshedStore(ABC):
         fresh = materialize(answers(unseen, resource, ["session_key"]).where("size(records) > 0"), "answers")
         if fresh.isEmpty():
             return False
-        sources = fresh.select("session_key", "response_id")
-        self.table.replace_keys(sources, self._rows_from(unpack(fresh, "session_key")).join(sources, "session_key"))
+        self.table.replace_keys(fresh, self._rows_from(unpack(fresh, "session_key", "response_id"), "response_id"))
         return True
 
     @abstractmethod
-    def _rows_from(self, positions: DataFrame) -> DataFrame:
-        """The table's rows for the sessions of these records."""
+    def _rows_from(self, positions: DataFrame, *kept: str) -> DataFrame:
+        """The table's rows for the sessions of these records, with ``kept`` columns that describe a session."""
 
 
 class PositionStore(RefreshedStore):
@@ -71,7 +72,7 @@ class PositionStore(RefreshedStore):
 
     schema = schema_of(*schemas.POSITIONS, response_id=LONG)
 
-    def _rows_from(self, positions: DataFrame) -> DataFrame:
+    def _rows_from(self, positions: DataFrame, *kept: str) -> DataFrame:
         return positions
 
 
@@ -80,8 +81,9 @@ class TimelineStore(RefreshedStore):
 
     schema = schema_of(*schemas.TIMELINE, response_id=LONG)
 
-    def _rows_from(self, positions: DataFrame) -> DataFrame:
-        return session_timelines(positions).cells()
+    def _rows_from(self, positions: DataFrame, *kept: str) -> DataFrame:
+        session = ("session_key", *kept)
+        return Timeline(with_instant(positions, session), LogColumns(group=session)).cells()
 
 
 class SessionStore:

@@ -128,7 +128,7 @@ def index_rows(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS) -> DataFra
         )
         .over(_last=running_sum("_copies"), _before=previous(time))
         .over(event_no=running_sum(f"IF(_last > _copies AND {time} <=> _before, 0, 1)"))
-        .transform(lambda rows: rows.selectExpr("*", "_last - _copies + 1 AS _first"))
+        .with_columns(_first="_last - _copies + 1")
         .in_blocks("_first", "_last", BLOCK_SIZE)
         .rows()
         .select(*log.columns, "event_no", *named(row_index="explode(sequence(_first - 1, _last - 1))"))

@@ -16,6 +16,7 @@ STEPS_PER_SAVE = 8
 _LOW_OVERHEAD = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.codegen.wholeStage": "false",
     "spark.sql.shuffle.partitions": "2",
 }
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from racetrace.functions.expressions import named
 from racetrace.operators.running import Running
-from racetrace.operators.skew import Sizing, split_hot_groups
+from racetrace.operators.skew import Sizing, gather, split_hot_groups
 from racetrace.operators.slices import SLICE, Slices, over_whole_groups
 from racetrace.session import shuffle_width
 from racetrace.storage.workspace import materialize
@@ -55,7 +55,7 @@ class OrderedGroups:
             sized_by: a cheaper way to estimate the groups' sizes than computing ``rows``.
         """
         ordinary, hot = split_hot_groups(rows, group, sized_by)
-        arranged = cls(tuple(group), tuple(order), reduce(ordinary.repartition(*group)))
+        arranged = cls(tuple(group), tuple(order), reduce(gather(ordinary, *group)))
         if hot is None:
             return arranged
         hot = materialize(reduce(hot), "hot-groups")
@@ -74,6 +74,11 @@ class OrderedGroups:
         """Apply a step that works within groups. Later windows need the group and order columns kept."""
         return replace(self, ordinary=step(self.ordinary), hot=None if self.hot is None else step(self.hot))
 
+    def with_columns(self, **expressions: str) -> OrderedGroups:
+        """Add columns computed from each row."""
+        columns = named(**expressions)
+        return self.transform(lambda rows: rows.select("*", *columns))
+
     def where(self, condition: str) -> OrderedGroups:
         """Keep the rows that meet a SQL condition."""
         return self.transform(lambda rows: rows.where(condition))

@@ -23,13 +23,13 @@ def with_labels(rows: DataFrame, **numbers: str) -> DataFrame:
     return rows.select("*", *named(**{name: label(quoted(column)) for name, column in numbers.items()}))
 
 
-def to_wide(cells: DataFrame, index: str, series: str, value: str, names: Mapping[object, str]) -> DataFrame:
+def to_wide(cells: DataFrame, index: Sequence[str], series: str, value: str, names: Mapping[object, str]) -> DataFrame:
     """One row per ``index`` and one column per entry of ``names``, which maps a series to its column.
 
     The caller lists the series, so the table's width never depends on the data.
     """
-    wide = cells.groupBy(index).pivot(series, list(names)).agg(F.max(value))
-    return wide.toDF(index, *names.values())
+    wide = cells.groupBy(*index).pivot(series, list(names)).agg(F.max(value))
+    return wide.toDF(*index, *names.values())
 
 
 def to_long(wide: DataFrame, index: str, series: str, value: str, value_type: str = "bigint") -> DataFrame:

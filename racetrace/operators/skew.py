@@ -23,6 +23,7 @@ DEFAULT_SMALL_INPUT_BYTES = 16 * 1024 * 1024
 
 _SAMPLES_PER_HOT_GROUP = 100
 _MOST_HOT_GROUPS = 10_000
+_MOST_SPREAD_TASKS = 32
 
 
 @dataclass(frozen=True)
@@ -60,8 +61,19 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash a small input over the cluster before costly per-row work; a large one has enough splits."""
-    return rows.repartition(*keys) if not rows.isStreaming and is_small(rows) else rows
+    """Hash a small input over several tasks before costly per-row work; a large one has enough splits.
+
+    The number of tasks is fixed, since adaptive execution would merge them again by their size in bytes.
+    """
+    if rows.isStreaming or not is_small(rows):
+        return rows
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_SPREAD_TASKS), *keys)
+
+
+def gather(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring equal keys together. After :func:`spread` by the same keys, Spark needs no second shuffle."""
+    spread_rows = spread(rows, *keys)
+    return rows.repartition(*keys) if spread_rows is rows else spread_rows
 
 
 def split_hot_groups(

@@ -12,6 +12,9 @@ from racetrace.operators.ordered import OrderedGroups
 from racetrace.operators.running import last_known, max_before
 from racetrace.operators.skew import Sizing
 
+_MOST_DAYS_LISTED = 32
+_ANY_DAY = 2**62
+
 
 def as_of_join(
     moments: DataFrame,
@@ -50,13 +53,16 @@ def interval_join(
 ) -> DataFrame:
     """Pair each interval with the points of equal keys from its start to its end, both inclusive.
 
-    The UTC day is part of the join key, so a point meets only the intervals that touch its day.
+    The UTC day is part of the join key, so a point meets only the intervals that touch its day, and the
+    rare ones that are too long to list day by day.
     """
     start, end, time = quoted(start), quoted(end), quoted(time)
-    days = f"sequence({period_number(start, SECONDS_PER_DAY)}, {period_number(end, SECONDS_PER_DAY)})"
+    first_day, last_day, day = (period_number(moment, SECONDS_PER_DAY) for moment in (start, end, time))
+    days = f"IF({last_day} - {first_day} < {_MOST_DAYS_LISTED}, sequence({first_day}, {last_day}), array({_ANY_DAY}))"
+    by_day = intervals.where(f"{start} <= {end}").selectExpr("*", f"explode({days}) AS _day")
     return (
-        points.selectExpr("*", f"{period_number(time, SECONDS_PER_DAY)} AS _day")
-        .join(intervals.where(f"{start} <= {end}").selectExpr("*", f"explode({days}) AS _day"), [*keys, "_day"])
+        points.selectExpr("*", f"explode(array({day}, {_ANY_DAY})) AS _day")
+        .join(by_day, [*keys, "_day"])
         .where(f"{time} BETWEEN {start} AND {end}")
         .drop("_day")
     )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from racetrace.functions.expressions import named, quoted
 from racetrace.operators.events import BLOCK_SIZE, DEFAULT_COLUMNS, LogColumns
 from racetrace.operators.ordered import OrderedGroups
+from racetrace.operators.reshape import to_wide
 from racetrace.operators.running import dense_rank, following, last_dense_rank, overall_min
 from racetrace.operators.skew import Sizing
 
@@ -46,7 +49,7 @@ class Timeline:
         Args:
             scatter: share the expansion of every group among tasks; for logs with only a few groups.
         """
-        return self._expanded(scatter).selectExpr(*self._cell, self._value)
+        return self._expanded(scatter).rows().selectExpr(*self._cell, self._value)
 
     def grid(self) -> DataFrame:
         """One row per starter and event, with its change if it was ``reported``. Gaps stay null.
@@ -54,10 +57,18 @@ class Timeline:
         This equals joining :meth:`changes` onto all pairs of events and starters, without shuffling those.
         """
         reported = "_event = event_no"
-        return self._expanded().selectExpr(
-            *self._cell,
-            f"{reported} AS reported",
-            *(f"IF({reported}, {name}, NULL) AS {name}" for name in (self._value, "arrival", "candidates")),
+        change = [f"IF({reported}, {name}, NULL) AS {name}" for name in (self._value, "arrival", "candidates")]
+        return self._expanded().rows().selectExpr(*self._cell, f"{reported} AS reported", *change)
+
+    def wide(self, names: Mapping[object, str], scatter: bool = False) -> DataFrame:
+        """The cells with one row per event and one column per entity in ``names``, under that name."""
+        c = self._columns
+        return (
+            self._expanded(scatter)
+            .transform(lambda cells: to_wide(cells, [*c.group, "block", "_event"], c.entity, c.value, names))
+            .rows()
+            .drop("block")
+            .withColumnRenamed("_event", "event_no")
         )
 
     def series(self, segment_events: int = BLOCK_SIZE) -> DataFrame:
@@ -66,6 +77,7 @@ class Timeline:
         Lines come in numbered segments so that no row grows with the length of the log.
         """
         c = self._columns
+        series = "flatten(transform(runs, run -> array_repeat(run.held, int(run.last_event - run.event_no + 1))))"
         return (
             self._runs()
             .in_blocks("event_no", "last_event", segment_events)
@@ -76,36 +88,22 @@ class Timeline:
                 runs=f"sort_array(collect_list(struct(event_no, last_event, {self._value} AS held)))",
             )
             .rows()
-            .select(
-                *c.group,
-                c.entity,
-                *named(
-                    segment="block",
-                    events="events",
-                    series="flatten(transform(runs, r -> array_repeat(r.held, int(r.last_event - r.event_no + 1))))",
-                ),
-            )
+            .select(*c.group, c.entity, *named(segment="block", events="events", series=series))
         )
 
     def buckets(self, count: int) -> DataFrame:
         """Each line in at most ``count`` equal buckets of events, with their ends and extremes."""
 
-        def bucket_of(event: str) -> str:
-            return f"({event} - 1) * {count} DIV max_event_no"
-
         def events_before(bucket: str) -> str:
             return f"(({bucket}) * max_event_no + {count - 1}) DIV {count}"
 
-        # With fewer events than buckets, some buckets are empty, and it is the events that are walked.
-        few = f"max_event_no < {count}"
-        steps = f"sequence(IF({few}, event_no, {bucket_of('event_no')}), IF({few}, last_event, {bucket_of('last_event')}))"
+        # With fewer events than buckets, each event is a step of its own and the empty buckets are skipped.
+        steps = f"least(max_event_no, {count})"
+        first_step, last_step = (f"({event} - 1) * {steps} DIV max_event_no" for event in ("event_no", "last_event"))
         return (
             self._runs()
-            .transform(
-                lambda runs: runs.selectExpr("*", f"explode({steps}) AS _step").selectExpr(
-                    "*", f"IF({few}, {bucket_of('_step')}, _step) AS bucket"
-                )
-            )
+            .with_columns(_step=f"explode(sequence({first_step}, {last_step}))")
+            .with_columns(bucket=f"_step * {count} DIV {steps}")
             .aggregate(
                 self._columns.entity,
                 "max_event_no",
@@ -124,10 +122,9 @@ class Timeline:
         A null start gets a row of its own, in which ``is_known`` is false.
         """
         line = (self._columns.entity, "max_event_no")
-        bucket = f"(event_no - 1) * {count} DIV max_event_no AS bucket"
         return (
             self._runs()
-            .transform(lambda runs: runs.selectExpr("*", bucket, f"{self._value} IS NOT NULL AS is_known"))
+            .with_columns(bucket=f"(event_no - 1) * {count} DIV max_event_no", is_known=f"{self._value} IS NOT NULL")
             .aggregate(*line, "bucket", "is_known", first_event="min(event_no)", **self._outline())
             .rows()
         )
@@ -153,27 +150,20 @@ class Timeline:
         )
 
     def rankings(self) -> DataFrame:
-        """Per event: the number of ``starters``, and whether their values are ``sound``: 1 to that number, each once."""
-        value = self._value
-
-        def expand(runs: DataFrame) -> DataFrame:
-            return runs.selectExpr(
-                "*", "explode(sequence(event_no, last_event)) AS _event", f"shiftright({value}, 6) AS _word"
-            )
-
-        # Distinct values are counted as bits of 64-bit words, which keeps the aggregation state fixed-size.
-        # The nameless line keeps the events of a group that has no starters.
+        """Per event: how many ``starters``, and whether they are ``sound``: at 1 to that number, once each."""
+        place = f"IF({self._entity} IS NULL, 0, {self._value})"
+        # Distinct places are counted as the bits of 64-bit words, so the aggregation state has a fixed size.
+        # The line without an entity keeps the events of a group that has no starters.
         return (
-            self._runs(nameless=True)
-            .in_blocks("event_no", "last_event", BLOCK_SIZE)
-            .transform(expand)
+            self._expanded(nameless=True)
+            .with_columns(_place=place, _word=f"shiftright({place}, 6)")
             .aggregate(
                 "block",
                 "_event",
                 "_word",
                 _starters=f"count({self._entity})",
-                _taken=f"bit_or(IF({self._entity} IS NOT NULL AND {value} > 0, shiftleft(1L, int({value} & 63)), 0L))",
-                _worst=f"max(IF({self._entity} IS NULL, 0, {value}))",
+                _taken="bit_or(IF(_place > 0, shiftleft(1L, int(_place & 63)), 0L))",
+                _worst="max(_place)",
             )
             .aggregate(
                 "block",
@@ -210,27 +200,28 @@ class Timeline:
         )
 
     def _runs(self, nameless: bool = False) -> OrderedGroups:
-        """The starters' reports, each holding from ``event_no`` to ``last_event``."""
-        counted = named(
-            **{self._columns.value: "IF(event_no = 1, _first_value, _known_value)"},
-            arrival="IF(event_no = 1, _first_arrival, _known_arrival)",
-            candidates="IF(event_no = 1, _reports, _known_reports)",
-        )
+        """The starters' reports, each holding from ``event_no`` to ``last_event``.
+
+        With ``nameless``, the reports without an entity form a line like any other.
+        """
         reports = self._reports if nameless else self._reports.where(f"{self._entity} IS NOT NULL")
         return (
             reports.where("event_no = 1 OR _known_value IS NOT NULL")
-            .transform(lambda rows: rows.select("*", *counted))
+            .with_columns(
+                **{self._columns.value: "IF(event_no = 1, _first_value, _known_value)"},
+                arrival="IF(event_no = 1, _first_arrival, _known_arrival)",
+                candidates="IF(event_no = 1, _reports, _known_reports)",
+            )
             .over(self._columns.entity, _first_event=overall_min("event_no"), _next_event=following("event_no"))
             .where("_first_event = 1")
-            .transform(lambda rows: rows.selectExpr("*", "coalesce(_next_event - 1, max_event_no) AS last_event"))
+            .with_columns(last_event="coalesce(_next_event - 1, max_event_no)")
         )
 
-    def _expanded(self, scatter: bool = False) -> DataFrame:
-        """Each run once for every ``_event`` that it covers."""
+    def _expanded(self, scatter: bool = False, nameless: bool = False) -> OrderedGroups:
+        """Each run once for every ``_event`` that it covers. A ``block`` of events is never split."""
         return (
-            self._runs()
-            .transform(lambda runs: runs.selectExpr("*", "event_no AS _from"))
+            self._runs(nameless)
+            .with_columns(_from="event_no")
             .in_blocks("_from", "last_event", BLOCK_SIZE, scatter=scatter)
-            .rows()
-            .selectExpr("*", "explode(sequence(_from, last_event)) AS _event")
+            .with_columns(_event="explode(sequence(_from, last_event))")
         )

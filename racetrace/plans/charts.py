@@ -13,7 +13,7 @@ from racetrace.operators.events import starters
 from racetrace.operators.reshape import deal_colors, to_wide, with_labels
 from racetrace.operators.timeline import Timeline
 from racetrace.plans.defaults import CARS, LOCATION
-from racetrace.racing.flat import LOCATION_LOG, location_log
+from racetrace.racing.flat import LOCATION_LOG, flatten_once, keep_session
 from racetrace.racing.log import RACE, races, session_timelines, with_instant
 from racetrace.sources.tables import Tables
 from racetrace.storage.workspace import work_folder
@@ -84,11 +84,10 @@ def position_pivot(
 ) -> DataFrame:
     """One location's race as a wide table: a row per event and a column per listed driver."""
     tables = Tables(spark, data_dir)
-    log = location_log(tables.meetings, tables.sessions, tables.positions, session_name, location)
-    cells = Timeline(log, LOCATION_LOG).cells(scatter=True)
+    log = keep_session(flatten_once(tables.meetings, tables.sessions, tables.positions), session_name, location)
     columns = {number: f"driver_{number}" for number in drivers}
-    wide = to_wide(cells, "event_no", "driver_number", "position", columns)
-    return wide.select(*named(events=label("event_no")), "*").drop("event_no")
+    wide = Timeline(log, LOCATION_LOG).wide(columns, scatter=True)
+    return wide.select(*named(events=label("event_no")), "*").drop("location", "event_no")
 
 
 def chart_downsampling(spark: SparkSession, data_dir: str, buckets: int = 50) -> DataFrame:

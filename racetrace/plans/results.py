@@ -78,7 +78,7 @@ def qualifying_vs_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's qualifying result beside their race start and finish; a positive drop is a grid penalty."""
     tables = Tables(spark, data_dir)
     sessions = sessions_named(tables.sessions, RACE, QUALIFYING)
-    results = checkpointed(session_results(tables.positions, sessions))
+    results = checkpointed(session_results(tables.positions, sessions).drop("changes"))
     qualified = results.selectExpr("session_key AS qualifying_key", "driver_number", "finish_position AS qualified")
     return (
         results.join(preceding_qualifyings(results, sessions), "session_key")

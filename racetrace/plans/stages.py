@@ -42,9 +42,11 @@ def race_chart(spark: SparkSession, data_dir: str, session_name: str = RACE, loc
 
 
 def season_end_to_end(spark: SparkSession, data_dir: str, year: int = YEAR, session_name: str = RACE) -> DataFrame:
-    """Go from the recorded feeds to the timeline of each of a season's races."""
+    """Go from the recorded feeds to the timeline of each of a season's races: one run loads, the next resumes."""
     feeds = RecordedFeeds(Tables(spark, data_dir).responses)
-    return run_season(spark, feeds, year, session_name, work_folder(spark, "season")).read()
+    target = work_folder(spark, "season")
+    run_season(spark, feeds, year, session_name, target, stop_after="load")
+    return run_season(spark, feeds, year, session_name, target).read()
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from racetrace.functions.timestamps import micros_between
 from racetrace.operators.ordered import OrderedGroups
 from racetrace.operators.running import last_known
 from racetrace.operators.skew import Sizing
-from racetrace.racing.log import QUALIFYING, complete_records, first_to_arrive, races, schedule
+from racetrace.racing.log import BY_MEETING, QUALIFYING, complete_records, first_to_arrive, races, schedule
 from racetrace.racing.results import session_results
 from racetrace.storage.formats import JSON_RECORDS
 from racetrace.storage.versioned import Versions
@@ -106,7 +106,7 @@ def podium_examples(sessions: DataFrame, positions: DataFrame) -> DataFrame:
         )
     )
     filed = positions.drop("meeting_key").join(weekend, "session_key")
-    records = complete_records(filed, "meeting_key").selectExpr(
+    records = complete_records(filed, BY_MEETING).selectExpr(
         "meeting_key",
         "session_key",
         "driver_number",

@@ -6,6 +6,8 @@ it is the first to arrive.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from racetrace.operators.timeline import Timeline
 RACE = "Race"
 QUALIFYING = "Qualifying"
 
+BY_SESSION = ("session_key",)
+BY_MEETING = ("meeting_key",)
+
 
 def sessions_named(rows: DataFrame, *names: str) -> DataFrame:
     """The rows with exactly one of these session names."""
@@ -41,21 +46,21 @@ def in_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
     return rows.join(sessions.select("session_key"), "session_key", "left_semi")
 
 
-def with_instant(rows: DataFrame, key: str = "session_key") -> DataFrame:
-    """Add ``instant``, null where ``date`` is unreadable. ``key`` is what the caller groups by next."""
-    return spread(rows, key).selectExpr("*", f"{instant('date')} AS instant")
+def with_instant(rows: DataFrame, by: Sequence[str] = BY_SESSION) -> DataFrame:
+    """Add ``instant``, null where ``date`` is unreadable. ``by`` is what the caller groups by next."""
+    return spread(rows, *by).selectExpr("*", f"{instant('date')} AS instant")
 
 
-def dated(rows: DataFrame, key: str = "session_key") -> DataFrame:
+def dated(rows: DataFrame, by: Sequence[str] = BY_SESSION) -> DataFrame:
     """Only the rows with a readable ``date``, with its ``instant``."""
     # A filter on a plain projection would parse every date twice; it cannot pass a generator.
-    parsed = spread(rows, key).selectExpr("*", f"explode(array({instant('date')})) AS instant")
+    parsed = spread(rows, *by).selectExpr("*", f"explode(array({instant('date')})) AS instant")
     return parsed.where("instant IS NOT NULL")
 
 
-def complete_records(positions: DataFrame, key: str = "session_key") -> DataFrame:
+def complete_records(positions: DataFrame, by: Sequence[str] = BY_SESSION) -> DataFrame:
     """The records that say who was where and when, repeats included."""
-    return dated(positions.where("driver_number IS NOT NULL AND position IS NOT NULL"), key)
+    return dated(positions.where("driver_number IS NOT NULL AND position IS NOT NULL"), by)
 
 
 def first_to_arrive(records: DataFrame, *kept: str) -> DataFrame:

@@ -139,11 +139,7 @@ def passes(changes: OrderedGroups) -> OrderedGroups:
 def battles(changes: OrderedGroups, gap_seconds: int, min_passes: int) -> DataFrame:
     """Spells in which two drivers pass each other again within the gap; the last passer is the winner."""
     pair = ("driver_a", "driver_b")
-    between_pairs = passes(changes).transform(
-        lambda rows: rows.selectExpr(
-            "*", "least(passer, passed) AS driver_a", "greatest(passer, passed) AS driver_b"
-        )
-    )
+    between_pairs = passes(changes).with_columns(driver_a="least(passer, passed)", driver_b="greatest(passer, passed)")
     return (
         with_spells(between_pairs, *pair, start="instant", end="instant", gap_seconds=gap_seconds)
         .aggregate(*pair, "spell", ended_at="max(instant)", passes="count(*)", winner="max_by(passer, instant)")
@@ -158,30 +154,22 @@ def standings_by_period(changes: OrderedGroups, seconds: int) -> DataFrame:
 
     A driver's last position in a period is carried over the session's active periods up to their next.
     """
-    per_period = changes.transform(
-        lambda rows: rows.selectExpr("*", f"{period_start('instant', seconds)} AS period")
-    ).aggregate("driver_number", "period", position="max_by(position, instant)", changes="count(*)")
-
-    def carry(runs: DataFrame) -> DataFrame:
-        # Some driver changed in every active period, and no run that covers a period starts later.
-        return runs.selectExpr("*", "explode(sequence(first_no, last_no)) AS period_no").selectExpr(
-            "session_key",
-            "max(instant) OVER (PARTITION BY session_key, block, period_no) AS period_start",
-            "driver_number",
-            "position",
-            "IF(period_no = own_no, changes, 0) AS changes",
-        )
-
+    # Every active period starts some driver's run, and no run that covers the period starts later.
+    latest_run_start = "max(instant) OVER (PARTITION BY session_key, block, period_no)"
     return (
-        per_period.transform(lambda rows: rows.withColumnRenamed("period", "instant"))
+        changes.with_columns(period=period_start("instant", seconds))
+        .aggregate("driver_number", "period", position="max_by(position, instant)", changes="count(*)")
+        .with_columns(instant="period")
         .over(own_no=dense_rank(), periods=last_dense_rank())
         .over("driver_number", next_no=following("own_no"))
-        .transform(
-            lambda rows: rows.selectExpr("*", "own_no AS first_no", "coalesce(next_no - 1, periods) AS last_no")
-        )
+        .with_columns(first_no="own_no", last_no="coalesce(next_no - 1, periods)")
         .in_blocks("first_no", "last_no", BLOCK_SIZE)
-        .transform(carry)
+        .with_columns(period_no="explode(sequence(first_no, last_no))")
+        .with_columns(period_start=latest_run_start)
         .rows()
+        .selectExpr(
+            "session_key", "period_start", "driver_number", "position", "IF(period_no = own_no, changes, 0) AS changes"
+        )
     )
 
 

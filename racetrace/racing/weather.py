@@ -9,12 +9,12 @@ from racetrace.functions.text import folded
 from racetrace.operators.running import row_number
 from racetrace.operators.skew import Sizing
 from racetrace.operators.temporal import as_of_join, interval_join
-from racetrace.racing.log import dated, schedule, with_instant
+from racetrace.racing.log import BY_MEETING, dated, schedule, with_instant
 
 
 def all_readings(weather: DataFrame) -> DataFrame:
     """The weather rows with a readable date, contradicting ones included."""
-    return dated(weather, "meeting_key")
+    return dated(weather, BY_MEETING)
 
 
 def first_readings(weather: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def weather_at_events(sessions: DataFrame, positions: DataFrame, weather: DataFr
     """Per session and event: the meeting's latest reading at or before it, however old."""
     held_at = sessions.select("session_key", "meeting_key").distinct()
     records = positions.select("session_key", "date")
-    moments = with_instant(records.join(held_at, "session_key"), "meeting_key").drop("date")
+    moments = with_instant(records.join(held_at, "session_key"), BY_MEETING).drop("date")
     readings = all_readings(weather).select(
         "meeting_key", "instant", "src_seq", "temperature", "humidity", "condition"
     )

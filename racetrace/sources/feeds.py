@@ -8,6 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from racetrace import schemas
+from racetrace.operators.skew import spread
 from racetrace.session import shuffle_width
 from racetrace.sources import http
 from racetrace.sources.resources import Resource
@@ -25,7 +26,7 @@ class Feeds(Protocol):
         """Each feed's ``base_url``, once."""
 
     def call(self, requests: DataFrame, resource: Resource) -> DataFrame:
-        """At least one row, in the shape of a call log, for each distinct ``base_url`` and ``request``."""
+        """At least one call log row for each ``base_url`` and ``request``; repeats cause no further calls."""
 
 
 class RecordedFeeds:
@@ -41,9 +42,9 @@ class RecordedFeeds:
         return self._responses.select("base_url").distinct()
 
     def call(self, requests: DataFrame, resource: Resource) -> DataFrame:
-        """Every recorded call of each request; a request that was never made looks like a timeout."""
-        # Bodies compress so well that their file size must not earn them a broadcast.
-        return requests.join(calls_to(self._responses, resource).hint("merge"), list(REQUEST_KEY), "left")
+        """Every recorded call of each request, after one without a status in case it was never made."""
+        recorded = spread(calls_to(self._responses, resource), *REQUEST_KEY)
+        return recorded.join(requests, list(REQUEST_KEY), "left_semi").unionByName(requests, allowMissingColumns=True)
 
 
 class LiveFeeds:
@@ -65,6 +66,7 @@ class LiveFeeds:
         limit holds across all workers. A task takes turns among its feeds, so their pauses overlap.
         """
         width = shuffle_width(requests.sparkSession)
+        requests = requests.distinct()
         if self.rate_limited:
             arranged = (
                 requests.repartition(width, "base_url")

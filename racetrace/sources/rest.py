@@ -85,7 +85,7 @@ def fan_out(
     asking = parents.select("*", *named(request=request_text(resource.template)))
 
     def ask(wanted: DataFrame) -> DataFrame:
-        calls = feeds.call(wanted.where("request IS NOT NULL").select(*REQUEST_KEY).distinct(), resource)
+        calls = feeds.call(wanted.where("request IS NOT NULL").select(*REQUEST_KEY), resource)
         return latest_good(decoded(calls, resource.schema)).selectExpr(
             "*", "bigint(array_size(records)) AS record_count"
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -15,18 +16,20 @@ from racetrace.storage.folders import qualified
 def write_documents(documents: DataFrame, folder: str, name: str, content: str) -> DataFrame:
     """Return the rows without ``content``; computing them writes it, as UTF-8, to the file ``name``.
 
-    Tasks write straight to the shared folder, on any file system that Arrow supports. A retried task
-    writes the same files again, so the folder is whole once the job has succeeded.
+    Tasks write straight to the shared folder, on any file system that Arrow supports. A file gets its name
+    only when it is complete, so a retried or abandoned task can never leave half a document under it.
     """
     address = quote(qualified(documents.sparkSession, folder), safe="/:@").replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = FileSystem.from_uri(address)
         file_system.create_dir(path)
+        draft = f"{path}/.draft-{uuid.uuid4().hex}"
         for batch in batches:
             for file_name, text in zip(batch[name], batch[content], strict=True):
-                with file_system.open_output_stream(f"{path}/{file_name.as_py()}") as file:
+                with file_system.open_output_stream(draft) as file:
                     file.write(text.as_buffer())
+                file_system.move(draft, f"{path}/{file_name.as_py()}")
             yield batch.drop_columns([content])
 
     return documents.mapInArrow(write, documents.drop(content).schema)

@@ -12,7 +12,7 @@ def test_wide_and_long_undo_each_other_and_keep_gaps(spark):
     long = to_long(frame(spark, "events string, `1` bigint, `44` bigint, `a.b` bigint", rows), "events", "car", "place")
     assert long.count() == 9
     assert tuples(long.where("place IS NULL")) == [("10", "a.b", None)]
-    assert tuples(to_wide(long, "events", "car", "place", {"1": "x", "44": "y", "a.b": "z"})) == sorted(rows)
+    assert tuples(to_wide(long, ["events"], "car", "place", {"1": "x", "44": "y", "a.b": "z"})) == sorted(rows)
 
 
 def test_a_wide_table_without_series_has_no_cells(spark):
