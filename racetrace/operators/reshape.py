@@ -54,8 +54,9 @@ def append_batches(first: DataFrame, *others: DataFrame) -> DataFrame:
             "number" if isinstance(field.dataType, NumericType) else field.dataType.simpleString()
         )
     as_text = {name: F.expr(label(quoted(name))) for name, found in types.items() if len(found) > 1}
-    aligned = [batch.withColumns({n: as_text[n] for n in batch.columns if n in as_text}) for batch in batches]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), aligned)
+    if as_text:
+        batches = [batch.withColumns({n: as_text[n] for n in batch.columns if n in as_text}) for batch in batches]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
 def deal_colors(lines: DataFrame, palette: DataFrame, group: Sequence[str], series: str) -> DataFrame:

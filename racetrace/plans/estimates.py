@@ -12,10 +12,12 @@ from racetrace.jobs.reach import DriverReach
 from racetrace.operators.components import connected_components
 from racetrace.operators.neighbours import nearest_neighbours
 from racetrace.plans.defaults import FIRST_HELD_OUT_YEAR
-from racetrace.racing import forecasts, moves, ratings
+from racetrace.racing import forecasts, moves
+from racetrace.racing.elo import elo_ratings
 from racetrace.racing.log import position_changes, races, schedule
 from racetrace.racing.profiles import action_profiles, cluster_profiles
 from racetrace.racing.results import personal_finishes, session_results, teammate_duels
+from racetrace.racing.strengths import pairwise_strengths
 from racetrace.sources.tables import Tables
 from racetrace.storage.workspace import materialize, work_folder
 
@@ -26,14 +28,14 @@ def driver_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions = races(tables.sessions)
     months = schedule(sessions).where("starts IS NOT NULL").select("session_key", *named(period=utc_month_number("starts")))
     finishes = personal_finishes(session_results(tables.positions, sessions), tables.drivers)
-    return ratings.elo_ratings(finishes.join(months, "session_key"))
+    return elo_ratings(finishes.join(months, "session_key"))
 
 
 def teammate_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driver strength apart from the car, from all decided race duels between teammates."""
     tables = Tables(spark, data_dir)
     duels = teammate_duels(session_results(tables.positions, races(tables.sessions)), tables.drivers)
-    return ratings.pairwise_strengths(
+    return pairwise_strengths(
         duels.where("finish_a != finish_b").selectExpr(
             "IF(finish_a < finish_b, driver_a, driver_b) AS winner",
             "IF(finish_a < finish_b, driver_b, driver_a) AS loser",
@@ -43,9 +45,10 @@ def teammate_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def competitor_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pools of drivers linked by chains of shared sessions; ratings compare only within a pool."""
-    entries = Tables(spark, data_dir).drivers.where("driver_key IS NOT NULL").select("session_key", "driver_key").distinct()
+    entries = Tables(spark, data_dir).drivers.where("driver_key IS NOT NULL")
     # Linking everyone to one member of the session connects as much as linking all pairs would.
-    links = entries.selectExpr("driver_key AS a", "min(driver_key) OVER (PARTITION BY session_key) AS b")
+    anchors = materialize(entries.groupBy("session_key").agg(*named(b="min(driver_key)")), "anchors")
+    links = entries.selectExpr("session_key", "driver_key AS a").join(anchors, "session_key")
     return connected_components(links).selectExpr("node AS driver_key", "component AS pool_key", "size AS pool_size")
 
 

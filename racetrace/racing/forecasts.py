@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -20,6 +21,7 @@ from racetrace.operators.running import last_known
 from racetrace.operators.skew import Sizing
 from racetrace.racing.log import BY_MEETING, QUALIFYING, complete_records, first_to_arrive, races, schedule
 from racetrace.racing.results import session_results
+from racetrace.session import concurrently
 from racetrace.storage.formats import JSON_RECORDS
 from racetrace.storage.versioned import Versions
 from racetrace.storage.workspace import materialize
@@ -67,18 +69,26 @@ def halfway_examples(sessions: DataFrame, positions: DataFrame) -> DataFrame:
 def forecast_finishes(examples: DataFrame, first_held_out_year: int, target: str) -> Forecast:
     """Add ``predicted_position``, from a linear regression on the half-time and the starting position.
 
-    The baseline is the least-squares line through the half-time position alone.
+    The baseline is the least-squares line through the reported half-time position alone. It also stands
+    in where that position is implausible: such a value may or may not last, and is too rare to learn from.
     """
     features = [f"coalesce({name}, {_MIDFIELD})" for name in ("last_plausible", "first_plausible")]
-    training, held_out = _by_season(examples, first_held_out_year, "finish_position", features)
+    training, held_out = _by_season(
+        examples, first_held_out_year, "finish_position", features=features, reported=["halfway_position"]
+    )
     if training.isEmpty():
         return Forecast(examples.selectExpr("*", "0D AS predicted_position").limit(0))
 
-    line = training.agg(*named(slope="regr_slope(label, halfway_position)", x="avg(halfway_position)", y="avg(label)")).first()
-    with Versions(examples.sparkSession, target).writing() as folder:
-        model = _fit_saved(LinearRegression(solver="normal", regParam=1e-6), training, folder)
-        scored = model.transform(held_out).withColumn(
-            "baseline", line.y + (line.slope or 0.0) * (F.col("halfway_position") - line.x)
+    spark = examples.sparkSession
+    learners = {
+        "model": LinearRegression(solver="normal", predictionCol="learned"),
+        "baseline": LinearRegression(solver="normal", featuresCol="reported", predictionCol="baseline"),
+    }
+    with Versions(spark, target).writing() as folder:
+        fits = [partial(_fit_saved, learner, training, f"{folder}/{name}") for name, learner in learners.items()]
+        model, baseline = concurrently(spark, fits)
+        scored = model.transform(baseline.transform(held_out)).select(
+            "*", *named(prediction="IF(halfway_position <=> last_plausible, learned, baseline)")
         )
         _report_errors(scored, folder)
     return Forecast(scored.selectExpr(*examples.columns, "prediction AS predicted_position"), folder)
@@ -143,14 +153,14 @@ def forecast_podiums(examples: DataFrame, first_held_out_year: int, target: str)
     """
     start = f"coalesce({_plausible('start_position')}, qualifying_form, {_MIDFIELD})"
     features = [start, f"ln({start})", f"ln(coalesce(qualifying_form, {start}))", f"ln(coalesce(other_form, {start}))"]
-    training, held_out = _by_season(examples, first_held_out_year, "podium", features)
+    training, held_out = _by_season(examples, first_held_out_year, "podium", features=features)
     overall_rate = training.agg(F.avg("label")).first()[0]
     if overall_rate is None:
         return Forecast(examples.selectExpr("*", "0D AS probability").limit(0))
 
     rates = training.groupBy("start_position").agg(*named(baseline="avg(label)"))
     with Versions(examples.sparkSession, target).writing() as folder:
-        model = _fit_saved(LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4), training, folder)
+        model = _fit_saved(LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4), training, f"{folder}/model")
         scored = model.transform(held_out).withColumn("prediction", vector_to_array("probability")[1])
         _report_errors(scored.join(rates, "start_position", "left").fillna({"baseline": overall_rate}), folder)
     return Forecast(scored.selectExpr(*examples.columns, "prediction AS probability"), folder)
@@ -161,20 +171,23 @@ def _plausible(position: str) -> str:
 
 
 def _by_season(
-    examples: DataFrame, first_held_out_year: int, label: str, features: Sequence[str]
+    examples: DataFrame, first_held_out_year: int, label: str, **vectors: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """The stored training and held-out examples, with ``label`` and ``features``."""
-    vector = array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>)"))
-    prepared = materialize(examples, "examples").withColumns({"label": F.expr(f"double({label})"), "features": vector})
+    """The stored training and held-out examples, with ``label`` and a feature vector per keyword."""
+    columns = {
+        name: array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>)"))
+        for name, features in vectors.items()
+    }
+    prepared = materialize(examples, "examples").withColumns({"label": F.expr(f"double({label})"), **columns})
     is_held_out = F.col("year") >= first_held_out_year
     return prepared.where(~is_held_out), prepared.where(is_held_out)
 
 
-def _fit_saved(estimator: Estimator, training: DataFrame, folder: str):
-    """Train and save a model, and return the saved copy, so that what is scored is what was kept."""
-    model = estimator.fit(training)
-    model.save(f"{folder}/model")
-    return type(model).load(f"{folder}/model")
+def _fit_saved(learner: Estimator, training: DataFrame, path: str) -> Model:
+    """Train and save a model, and return the saved copy, so that what scores is what was kept."""
+    model = learner.fit(training)
+    model.save(path)
+    return type(model).load(path)
 
 
 def _report_errors(scored: DataFrame, folder: str) -> None:
@@ -184,6 +197,6 @@ def _report_errors(scored: DataFrame, folder: str) -> None:
             model_mse="avg(pow(prediction - label, 2))",
             baseline_mse="avg(pow(baseline - label, 2))",
         )
-    )
-    JSON_RECORDS.write(errors.selectExpr("*", "sqrt(model_mse) AS model_rmse", "sqrt(baseline_mse) AS baseline_rmse"), f"{folder}/errors")
-    log.info("the model's and the baseline's held-out errors are in %s/errors", folder)
+    ).selectExpr("*", "sqrt(model_mse) AS model_rmse", "sqrt(baseline_mse) AS baseline_rmse")
+    JSON_RECORDS.write(errors, f"{folder}/errors")
+    log.info("held-out errors: %s", JSON_RECORDS.read(scored.sparkSession, errors.schema, f"{folder}/errors").first())

@@ -23,6 +23,8 @@ QUALIFYING = "Qualifying"
 BY_SESSION = ("session_key",)
 BY_MEETING = ("meeting_key",)
 
+MOST_LISTED_SESSIONS = 200
+
 
 def sessions_named(rows: DataFrame, *names: str) -> DataFrame:
     """The rows with exactly one of these session names."""
@@ -46,6 +48,17 @@ def in_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
     return rows.join(sessions.select("session_key"), "session_key", "left_semi")
 
 
+def in_few_sessions(stored: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Like :func:`in_sessions` for distinct sessions that are usually few, such as the live ones.
+
+    A short list of keys becomes a filter, with which the scan skips the files of all other sessions.
+    """
+    keys = [row.session_key for row in sessions.take(MOST_LISTED_SESSIONS + 1)]
+    if len(keys) > MOST_LISTED_SESSIONS:
+        return in_sessions(stored, sessions)
+    return stored.where(F.col("session_key").isin(keys))
+
+
 def with_instant(rows: DataFrame, by: Sequence[str] = BY_SESSION) -> DataFrame:
     """Add ``instant``, null where ``date`` is unreadable. ``by`` is what the caller groups by next."""
     return spread(rows, *by).selectExpr("*", f"{instant('date')} AS instant")

@@ -1,4 +1,4 @@
-"""Driver ratings. Both keep their state in DataFrames, so the number of drivers has no limit."""
+"""Driver strengths from duels. The state stays in DataFrames, so the number of drivers has no limit."""
 
 from __future__ import annotations
 
@@ -8,59 +8,12 @@ from pyspark.sql import DataFrame
 
 from racetrace.functions.expressions import named
 from racetrace.operators.iteration import STEPS_PER_SAVE, end_step, tuned_for_steps
-from racetrace.schemas import DOUBLE, LONG, schema_of
-from racetrace.storage.formats import empty_frame
 from racetrace.storage.workspace import materialize
 
-INITIAL_RATING = 1500
-K_FACTOR = 32
-# A lead of this many rating points means tenfold odds.
-RATING_SCALE = 400
-
 # Per pair of drivers: their log strengths, a's wins beyond expectation, and the message to either side.
 _PAIR_STATE = ("a_level", "b_level", "surplus", "a_weight", "a_pull", "b_weight", "b_pull")
 
 
-def elo_ratings(finishes: DataFrame) -> DataFrame:
-    """Each ``driver_key``'s number of ``races`` and final Elo ``rating``.
-
-    ``finishes`` has a ``finish_position`` per ``session_key`` and ``driver_key``, and the race's integer
-    ``period``. Periods are rated in order, all their races at once from the ratings at their start. A race
-    counts as a game against each opponent, worth ``K_FACTOR`` in all; one without opponents is left out.
-    """
-    # A race has one row per car, so these windows are no larger than a starting grid.
-    race = "OVER (PARTITION BY session_key"
-    entries = materialize(
-        finishes.select(
-            "period",
-            "session_key",
-            "driver_key",
-            *named(
-                opponents=f"count(*) {race}) - 1",
-                behind=f"rank() {race} ORDER BY finish_position DESC) - 1",
-                ahead=f"rank() {race} ORDER BY finish_position) - 1",
-            ),
-        )
-        .where("opponents > 0")
-        .selectExpr("period", "session_key", "driver_key", "(opponents + behind - ahead) / 2 AS score")
-        .sortWithinPartitions("period"),
-        "elo-entries",
-    )
-    # The sum includes the driver's own entry, at even odds.
-    expected = f"aggregate(field, -0.5D, (sum, other) -> sum + 1 / (1 + pow(10, (other.rating - me.rating) / {RATING_SCALE})))"
-    gains = f"inline(transform(field, me -> struct(me.driver_key, 1L, {K_FACTOR} * (me.score - {expected}) / (size(field) - 1))))"
-    field = named(field=f"collect_list(struct(driver_key, score, {INITIAL_RATING} + coalesce(gain, 0) AS rating))")
-    totals = named(races="sum(races)", gain="sum(gain)")
-
-    with tuned_for_steps(entries):
-        periods = sorted(row.period for row in entries.select("period").distinct().collect())
-        state = empty_frame(entries.sparkSession, schema_of(driver_key=LONG, races=LONG, gain=DOUBLE))
-        for step, period in enumerate(periods, start=1):
-            fields = entries.where(f"period = {period}").join(state, "driver_key", "left").groupBy("session_key").agg(*field)
-            state = end_step(state.union(fields.selectExpr(gains)).groupBy("driver_key").agg(*totals), step, "elo")
-    return state.selectExpr("driver_key", "races", f"{INITIAL_RATING} + gain AS rating")
-
-
 def pairwise_strengths(outcomes: DataFrame, tolerance: float = 5e-4, max_steps: int = 1000) -> DataFrame:
     """Each ``driver_key``'s ``duels``, ``wins`` and Bradley-Terry ``strength``, from ``winner`` and ``loser``.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -23,6 +23,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# These can only be chosen when a session starts.
+STARTUP_SETTINGS = {
+    # A job's stages outnumber the default 100 compiled classes, and streams run them again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session that was created elsewhere."""
@@ -33,7 +39,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create a configured session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("racetrace").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("racetrace").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master is not None:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
@@ -60,8 +66,10 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side; raise the first failure once all have ended."""
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

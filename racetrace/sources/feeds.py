@@ -26,7 +26,7 @@ class Feeds(Protocol):
         """Each feed's ``base_url``, once."""
 
     def call(self, requests: DataFrame, resource: Resource) -> DataFrame:
-        """At least one call log row for each ``base_url`` and ``request``; repeats cause no further calls."""
+        """The call log for rows of ``base_url`` and ``request``. A repeated row causes no further call."""
 
 
 class RecordedFeeds:
@@ -42,9 +42,8 @@ class RecordedFeeds:
         return self._responses.select("base_url").distinct()
 
     def call(self, requests: DataFrame, resource: Resource) -> DataFrame:
-        """Every recorded call of each request, after one without a status in case it was never made."""
-        recorded = spread(calls_to(self._responses, resource), *REQUEST_KEY)
-        return recorded.join(requests, list(REQUEST_KEY), "left_semi").unionByName(requests, allowMissingColumns=True)
+        """Every recorded call of each request; none for a request that was never made."""
+        return spread(calls_to(self._responses, resource), *REQUEST_KEY).join(requests, list(REQUEST_KEY), "left_semi")
 
 
 class LiveFeeds:

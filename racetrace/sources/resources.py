@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql.types import StructType
 
 from racetrace import schemas
+from racetrace.functions.requests import parameter_names
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,11 @@ class Resource:
         """The template without its parameters."""
         return self.template.partition("?")[0]
 
+    @property
+    def parameters(self) -> list[str]:
+        """The names of the template's placeholders."""
+        return parameter_names(self.template)
+
     @property
     def prefix(self) -> str:
         """The text that every request for this resource starts with, whatever its parameters."""

@@ -40,11 +40,11 @@ def with_outcome(decoded_calls: DataFrame) -> DataFrame:
     return decoded_calls.select("*", *named(outcome=outcome))
 
 
-def latest_good(decoded_calls: DataFrame, key: Sequence[str] = REQUEST_KEY) -> DataFrame:
-    """One row per key with its answer's ``response_id`` and ``records``, both null if it has none."""
+def latest_good(decoded_calls: DataFrame, key: Sequence[str] = REQUEST_KEY, **aggregates: str) -> DataFrame:
+    """Per key: its answer's ``response_id`` and ``records``, null if it has none, and any other aggregates."""
     good_id = "IF(records IS NULL, NULL, response_id)"
     return decoded_calls.groupBy(*key).agg(
-        *named(response_id=f"max({good_id})", records=f"max_by(records, {good_id})")
+        *named(response_id=f"max({good_id})", records=f"max_by(records, {good_id})", **aggregates)
     )
 
 

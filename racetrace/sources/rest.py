@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from racetrace.functions.expressions import literal, named
-from racetrace.functions.requests import parameter_names, request_text
+from racetrace.functions.expressions import literal, named, quoted
+from racetrace.functions.requests import request_text
+from racetrace.operators.reshape import append_batches
 from racetrace.schemas import LONG, TEXT, schema_of
 from racetrace.sources.feeds import Feeds
 from racetrace.sources.resources import Resource
@@ -21,7 +22,7 @@ from racetrace.storage.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-PROBLEMS = schema_of(base_url=TEXT, resource=TEXT, request=TEXT, problem=TEXT)
+PROBLEMS = schema_of(base_url=TEXT, resource=TEXT, request=TEXT, problem=TEXT, parents=LONG)
 
 
 @dataclass(frozen=True)
@@ -29,72 +30,68 @@ class Fetched:
     """The stored answers to one level of requests. Using them repeats no request.
 
     Attributes:
-        answers: one row per distinct request; ``response_id`` and ``records`` are null if it failed.
-        parents: the rows that asked, with their ``request``; None if each request was asked for once.
+        answers: one row per distinct request, with its parameters and how many ``parents`` asked for it.
+            ``response_id`` and ``records`` are null if it failed. A feed's parents that lack a parameter
+            are counted under a null request.
     """
 
     resource: Resource
     answers: DataFrame
-    parents: DataFrame | None = None
 
-    def records(self, *inherited: str) -> DataFrame:
-        """One row per parent and record, with ``base_url``, ``src_seq`` and the inherited parent columns."""
-        answered = self.answers
-        if self.parents is not None:
-            answered = self.parents.select(*REQUEST_KEY, *inherited).join(answered.hint("merge"), list(REQUEST_KEY))
-        return unpack(answered, "base_url", *inherited)
+    def records(self, *parameters: str) -> DataFrame:
+        """One row per parent and record, with ``base_url``, the given request parameters and ``src_seq``."""
+        per_parent = self.answers.where("record_count > 0").selectExpr("*", "explode(sequence(1L, parents))")
+        return unpack(per_parent, "base_url", *parameters)
 
     def ledger(self) -> DataFrame:
         """Each request's ``state``, ``done`` or ``failed``, with its answer's id and number of records."""
-        return self.answers.select(
+        return self.answers.where("request IS NOT NULL").selectExpr(
             *REQUEST_KEY,
-            *named(
-                resource=literal(self.resource.name),
-                state="IF(response_id IS NULL, 'failed', 'done')",
-                response_id="response_id",
-                records="record_count",
-            ),
+            f"{literal(self.resource.name)} AS resource",
+            "IF(response_id IS NULL, 'failed', 'done') AS state",
+            "response_id",
+            "record_count AS records",
         )
 
     def problems(self) -> DataFrame:
-        """One row per ``unanswered`` request and per ``keyless_parent``, for which none could be built."""
-
-        def as_problem(rows: DataFrame, problem: str) -> DataFrame:
-            return rows.selectExpr(
-                "base_url", f"{literal(self.resource.name)} AS resource", "request", f"'{problem}' AS problem"
-            )
-
-        unanswered = as_problem(self.answers.where("response_id IS NULL"), "unanswered")
-        if self.parents is None:
-            return unanswered
-        return unanswered.union(as_problem(self.parents.where("request IS NULL"), "keyless_parent"))
+        """One row per ``unanswered`` request, and one per feed with any ``keyless_parent``."""
+        return self.answers.where("response_id IS NULL").selectExpr(
+            "base_url",
+            f"{literal(self.resource.name)} AS resource",
+            "request",
+            "IF(request IS NULL, 'keyless_parent', 'unanswered') AS problem",
+            "parents",
+        )
 
 
-def fan_out(
-    feeds: Feeds, parents: DataFrame, resource: Resource, folder: str, retry_failed: bool = False
-) -> Fetched:
+def fan_out(feeds: Feeds, parents: DataFrame, resource: Resource, folder: str, retry_failed: bool = False) -> Fetched:
     """Fill the resource's template from each parent row and ask the parent's feed, ``base_url``.
 
     Each distinct request is made once, and the answers are stored in ``folder``. If they are there
     already, nothing is asked again, or with ``retry_failed`` only what has no answer yet.
     """
+    asking = parents.select("base_url", *named(request=request_text(resource.template)), *resource.parameters)
     stored_as = schema_of(
-        base_url=TEXT, request=TEXT, response_id=LONG, record_count=LONG, records=ArrayType(resource.schema)
+        *asking.schema, parents=LONG, response_id=LONG, record_count=LONG, records=ArrayType(resource.schema)
     )
-    store = VersionedTable(parents.sparkSession, folder, stored_as, REQUEST_KEY)
-    asking = parents.select("*", *named(request=request_text(resource.template)))
-
-    def ask(wanted: DataFrame) -> DataFrame:
-        calls = feeds.call(wanted.where("request IS NOT NULL").select(*REQUEST_KEY), resource)
-        return latest_good(decoded(calls, resource.schema)).selectExpr(
-            "*", "bigint(array_size(records)) AS record_count"
+    store = VersionedTable(parents.sparkSession, folder, stored_as)
+
+    def fetch(wanted: DataFrame, *known: DataFrame) -> None:
+        calls = decoded(feeds.call(wanted.where("request IS NOT NULL").select(*REQUEST_KEY), resource), resource.schema)
+        # The parents join the calls as rows without records, so one aggregation also counts them.
+        answers = latest_good(
+            append_batches(asking.selectExpr("*", "true AS is_parent"), calls, *known),
+            parents="count(is_parent)",
+            **{name: f"max({quoted(name)})" for name in resource.parameters},
         )
+        store.replace(answers.selectExpr("*", "bigint(array_size(records)) AS record_count"))
 
     if not store.is_ready():
-        store.replace(ask(asking))
+        fetch(asking)
     elif retry_failed:
-        store.upsert(ask(asking.join(store.read().where("response_id IS NOT NULL"), list(REQUEST_KEY), "left_anti")))
-    return Fetched(resource, store.read(), asking)
+        done = store.read().where("response_id IS NOT NULL")
+        fetch(asking.join(done, list(REQUEST_KEY), "left_anti"), done)
+    return Fetched(resource, store.read())
 
 
 def scan(
@@ -102,21 +99,21 @@ def scan(
 ) -> Fetched:
     """Ask every feed once. The parameters go out with the request, so it is the feed that filters."""
     parents = feeds.base_urls().withColumns({name: F.lit(value) for name, value in parameters.items()})
-    return Fetched(resource, fan_out(feeds, parents, resource, folder, retry_failed).answers)
+    return fan_out(feeds, parents, resource, folder, retry_failed)
 
 
-def descend(
-    feeds: Feeds, top: Fetched, resources: Sequence[Resource], folder: str
-) -> tuple[DataFrame, list[Fetched]]:
+def descend(feeds: Feeds, top: Fetched, resources: Sequence[Resource], folder: str) -> tuple[DataFrame, list[Fetched]]:
     """Follow each record of ``top`` down through the resources, storing every level before the next.
 
     Returns the last level's records, with all the keys followed on the way, and the fetched levels.
     """
     records, followed, levels = top.records(), [], [top]
     for resource in resources:
-        followed += parameter_names(resource.template)
-        levels.append(fan_out(feeds, records, resource, f"{folder}/{resource.name}"))
-        records = levels[-1].records(*followed)
+        level = fan_out(feeds, levels[-1].records(), resource, f"{folder}/{resource.name}")
+        followed += resource.parameters
+        paths = records.select("base_url", *followed).join(level.answers.hint("merge"), ["base_url", *resource.parameters])
+        records = unpack(paths, "base_url", *followed)
+        levels.append(level)
     return records, levels
 
 

@@ -11,7 +11,7 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from racetrace.functions.expressions import listed
 from racetrace.schemas import narrowed
+from racetrace.session import concurrently
 from racetrace.storage import folders
 from racetrace.storage.formats import PARQUET, FileFormat
 
@@ -161,9 +162,10 @@ class VersionedTable:
         if tag is not None and self.versions.has(tag):
             return
         with self.versions.writing(kind, tag) as folder:
-            self._format.write(rows.select(*self.schema.names), f"{folder}/rows")
+            writes = [partial(self._format.write, rows.select(*self.schema.names), f"{folder}/rows")]
             if keys is not None:
-                PARQUET.write(keys.select(*self.key), f"{folder}/keys")
+                writes.append(partial(PARQUET.write, keys.select(*self.key), f"{folder}/keys"))
+            concurrently(self.spark, writes)
 
     def _compact_if_due(self) -> None:
         if len(self.versions.current()) > MAX_PENDING_CHANGES:

@@ -9,7 +9,7 @@ from racetrace.functions.expressions import named
 from racetrace.functions.timestamps import period_number, period_start
 from racetrace.operators.ordered import OrderedGroups
 from racetrace.operators.temporal import with_spells
-from racetrace.racing.log import dated, in_sessions
+from racetrace.racing.log import dated, in_few_sessions
 from racetrace.schemas import INSTANT, LONG, TEXT, schema_of
 from racetrace.storage.versioned import VersionedTable
 from racetrace.storage.workspace import cached
@@ -72,7 +72,8 @@ class ActionBursts(StreamJob):
         )
         with cached(per_period.drop("period")) as pieces:
             touched = pieces.select("session_key").distinct()
-            self.table.replace_keys(touched, self._merged(in_sessions(self.table.read(), touched).union(pieces)), tag)
+            stored = in_few_sessions(self.table.read(), touched)
+            self.table.replace_keys(touched, self._merged(stored.union(pieces)), tag)
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
         combined = {"ended_at": "max(ended_at)", "records": "sum(records)", "best_position": "min(best_position)"}

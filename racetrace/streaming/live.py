@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from racetrace.functions.expressions import named
 from racetrace.operators.timeline import Timeline
-from racetrace.racing.log import complete_records, in_sessions, with_instant
+from racetrace.racing.log import complete_records, in_few_sessions, in_sessions, with_instant
 from racetrace.schemas import INSTANT, LONG, TIMELINE, schema_of
 from racetrace.storage.versioned import VersionedTable
 from racetrace.storage.workspace import cached
@@ -64,4 +64,4 @@ class LiveTimelines(StreamJob):
         with cached(with_instant(in_sessions(batch, self._sessions)).select(*self.records.schema.names)) as arrived:
             self.records.append(arrived, tag)
             touched = arrived.select("session_key").distinct()
-            self.table.replace_keys(touched, Timeline(in_sessions(self.records.read(), touched)).cells(), tag)
+            self.table.replace_keys(touched, Timeline(in_few_sessions(self.records.read(), touched)).cells(), tag)

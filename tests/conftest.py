@@ -19,7 +19,6 @@ def spark():
         {
             "spark.driver.memory": "6g",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",

@@ -42,9 +42,9 @@ def test_a_nested_crawl_multiplies_repeats_and_reports_gaps(base_urls, tmp_path)
     found = tuples(records.select("meeting_key", "session_key", "src_seq", "driver_number"))
     assert found == [(1, 10, 0, 7)] * 4 + [(1, 10, 1, 8)] * 4
     assert tuples(rest.report_problems(levels, f"{work}/problems").drop("base_url").distinct()) == [
-        ("position", "position?session_key=12", "unanswered"),
-        ("sessions", None, "keyless_parent"),
-        ("sessions", "sessions?meeting_key=2", "unanswered"),
+        ("position", "position?session_key=12", "unanswered", 2),
+        ("sessions", None, "keyless_parent", 1),
+        ("sessions", "sessions?meeting_key=2", "unanswered", 1),
     ]
 
 

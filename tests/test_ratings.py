@@ -11,7 +11,8 @@ import pytest
 
 from racetrace.operators.components import connected_components
 from racetrace.plans.estimates import driver_elo_ratings, teammate_strength_ratings
-from racetrace.racing.ratings import elo_ratings, pairwise_strengths
+from racetrace.racing.elo import elo_ratings
+from racetrace.racing.strengths import pairwise_strengths
 from tests.support import ask, frame, tuples
 
 
@@ -50,7 +51,7 @@ def test_elo_on_odd_tables(spark, odd_dir):
     assert tuples(driver_elo_ratings(spark, odd_dir)) == plain_elo(finishes)
 
 
-def test_elo_with_ties_lone_finishers_and_a_driver_in_every_race(spark, either_path):
+def test_elo_in_blocks_with_ties_lone_finishers_and_a_driver_in_every_race(spark, either_path):
     rng = random.Random(3)
     finishes = [
         (race % 10, race, driver, rng.randrange(4))
@@ -58,7 +59,7 @@ def test_elo_with_ties_lone_finishers_and_a_driver_in_every_race(spark, either_p
         for driver in [0, *rng.sample(range(1, 30), rng.randrange(6))]
     ]
     rows = frame(spark, "period bigint, session_key bigint, driver_key bigint, finish_position bigint", finishes)
-    assert tuples(elo_ratings(rows)) == plain_elo(finishes)
+    assert tuples(elo_ratings(rows, block_size=2)) == plain_elo(finishes)
 
 
 def test_strengths_on_odd_tables(spark, odd_dir):
