@@ -40,12 +40,8 @@ def publish_chart_lines(positions: DataFrame, palette: DataFrame, target: str) -
     # Every segment holds all of a session's starters, so dealing per segment gives each line one color.
     lines = deal_colors(session_timelines(positions).series(), palette, ["session_key", "segment"], "driver_number")
     table = VersionedTable(positions.sparkSession, target, CHART_LINES, file_format=JSON_RECORDS)
-    table.replace(
-        lines.select(
-            "*",
-            *named(legend_label=label("driver_number"), event_labels="CAST(events AS ARRAY<STRING>)", positions="series"),
-        )
-    )
+    labels = named(legend_label=label("driver_number"), event_labels="CAST(events AS ARRAY<STRING>)")
+    table.replace(lines.select("*", *labels).withColumnRenamed("series", "positions"))
     return table
 
 

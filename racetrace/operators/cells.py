@@ -1,16 +1,20 @@
-"""The geometry that nearest-neighbour tasks need.
+"""The parts of the nearest-neighbour search that run inside tasks.
 
 This module is shipped to the workers by value, so it imports nothing else from the package.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 _DISTANCES_PER_CHUNK = 500_000
-_SLACK = 1e-12
+_ROUNDING_SLACK = 1e-12
+
+_FOUND = pa.schema([("id", pa.int64()), ("neighbour", pa.int64()), ("distance", pa.float64())])
 
 
 @dataclass(frozen=True)
@@ -22,41 +26,51 @@ class Cells:
 
     @classmethod
     def fit(cls, sample: np.ndarray, depth: int) -> Cells:
-        """Halve the sample ``depth`` times, each time at the median of its widest coordinate."""
+        """Halve the sample ``depth`` times, each time at the median of its most varied coordinate."""
         axes, cuts = np.zeros(1 << depth, dtype=np.intp), np.zeros(1 << depth)
         members = {1: sample}
         for node in range(1, 1 << depth):
-            points = members.pop(node)
+            points = members.pop(node, ())
             if len(points):
                 axes[node] = points.var(axis=0).argmax()
                 cuts[node] = np.median(points[:, axes[node]])
-            above = points[:, axes[node]] > cuts[node] if len(points) else np.zeros(0, dtype=bool)
-            members[2 * node], members[2 * node + 1] = points[~above], points[above]
+                above = points[:, axes[node]] > cuts[node]
+                members[2 * node], members[2 * node + 1] = points[~above], points[above]
         return cls(axes, cuts)
 
-    def within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of point index and cell: every home cell, then each other cell that a radius reaches."""
-        index, node = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
-        gaps = np.zeros_like(points)
-        while len(node) and node[0] < len(self.cuts):
-            axis = self.axes[node]
-            offset = points[index, axis] - self.cuts[node]
-            near = 2 * node + (offset > 0)
-            far_gaps = gaps.copy()
-            far_gaps[np.arange(len(node)), axis] = offset
-            crosses = np.linalg.norm(far_gaps, axis=1) <= radii[index] + _SLACK
-            index = np.concatenate([index, index[crosses]])
-            node = np.concatenate([near, near[crosses] ^ 1])
-            gaps = np.concatenate([gaps, far_gaps[crosses]])
-        return index, node
-
-
-def nearest(queries: np.ndarray, candidates: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each query, the indexes and distances of its nearest candidates; ties go to the lower index."""
-    indexes, distances = [], []
-    chunk = max(1, _DISTANCES_PER_CHUNK // len(candidates))
-    for start in range(0, len(queries), chunk):
-        all_distances = np.linalg.norm(queries[start : start + chunk, None] - candidates[None], axis=2)
-        indexes.append(np.argsort(all_distances, axis=1, kind="stable")[:, :count])
-        distances.append(np.take_along_axis(all_distances, indexes[-1], axis=1))
-    return np.concatenate(indexes), np.concatenate(distances)
+    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Repeat each ``id`` and ``vector`` for its own ``cell`` and every other that its ``radius`` reaches."""
+        for batch in filter(len, batches):
+            points, radii = _vectors(batch), batch["radius"].to_numpy()
+            index, node = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
+            # Per visit and axis, how far the point lies outside the node's box.
+            gaps = np.zeros_like(points)
+            while node[0] < len(self.cuts):
+                offset = points[index, self.axes[node]] - self.cuts[node]
+                near = 2 * node + (offset > 0)
+                far_gaps = gaps.copy()
+                far_gaps[np.arange(len(node)), self.axes[node]] = offset
+                crosses = np.linalg.norm(far_gaps, axis=1) <= radii[index] + _ROUNDING_SLACK
+                index = np.concatenate([index, index[crosses]])
+                node = np.concatenate([near, near[crosses] ^ 1])
+                gaps = np.concatenate([gaps, far_gaps[crosses]])
+            yield batch.select(["id", "vector"]).take(index).append_column("cell", pa.array(node))
+
+
+def search_cell(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
+    """Each query's nearest candidates in one cell; ties go to the smaller id."""
+    found = []
+    if len(candidates):
+        candidates = candidates.sort_by("id")
+        ids, places = candidates["id"].to_numpy(), _vectors(candidates)
+        for chunk in filter(len, queries.to_batches(max(1, _DISTANCES_PER_CHUNK // len(ids)))):
+            distances = np.linalg.norm(_vectors(chunk)[:, None] - places, axis=2)
+            best = np.argsort(distances, axis=1, kind="stable")[:, :count]
+            asking = chunk["id"].to_numpy().repeat(best.shape[1])
+            columns = [asking, ids[best].ravel(), np.take_along_axis(distances, best, axis=1).ravel()]
+            found.append(pa.record_batch(columns, schema=_FOUND))
+    return pa.Table.from_batches(found, _FOUND)
+
+
+def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.stack(rows["vector"].to_numpy(zero_copy_only=False))

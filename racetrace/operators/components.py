@@ -8,19 +8,22 @@ from racetrace.functions.expressions import named
 from racetrace.operators.iteration import tuned_for_steps
 from racetrace.storage.workspace import checkpointed, materialize
 
+# Under one hash a shallow graph collapses within its diameter; a fresh one breaks up long chains.
+_STEPS_PER_SALT = 4
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` of the undirected links ``a``–``b``: its component's smallest node and size.
 
     A node without links is given as a link to itself. In each step every node merges into the member of
-    its neighbourhood with the lowest hash. That shrinks the graph by a constant factor whatever its shape,
+    its neighbourhood with the lowest hash. Each new hash shrinks any graph by a constant factor on average,
     so a chain of any length takes a logarithmic number of ever smaller steps.
     """
     links = materialize(links.select("a", "b").distinct(), "links")
     with tuned_for_steps(links):
         merges = []
         while not merges or not links.isEmpty():
-            merges.append(_merge_targets(links, salt=len(merges)))
+            merges.append(_merge_targets(links, salt=len(merges) // _STEPS_PER_SALT))
             links = materialize(_contracted(links, merges[-1]), "links")
 
         # Composed from the smallest graph back to the largest. A label is unique only within its step.

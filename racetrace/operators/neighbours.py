@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from racetrace.functions.expressions import named
-from racetrace.operators import cells as geometry
-from racetrace.operators.cells import Cells, nearest
+from racetrace.operators import cells
 from racetrace.storage.workspace import materialize
 
-cloudpickle.register_pickle_by_value(geometry)
+cloudpickle.register_pickle_by_value(cells)
 
 _MAX_DEPTH = 16
 _SAMPLES_PER_CELL = 8
 
+_OWN_CELL_ONLY = "-1D AS radius"
+
 
 def nearest_neighbours(points: DataFrame, count: int, cell_size: int = 256) -> DataFrame:
     """For each point (``id``, ``vector``), the nearest others as ``rank``, ``neighbour`` and ``distance``.
@@ -40,7 +39,7 @@ def nearest_neighbours(points: DataFrame, count: int, cell_size: int = 256) -> D
     search = _CellSearch(candidates.drop("copy"), with_self, cell_size)
 
     radii = (
-        search.run(queries.selectExpr("*", "double('-Infinity') AS radius"))
+        search.run(queries.selectExpr("*", _OWN_CELL_ONLY))
         .groupBy("id")
         .agg(*named(radius=f"get(sort_array(collect_list(distance)), {with_self - 1})"))
     )
@@ -68,40 +67,26 @@ class _CellSearch:
         depth = min(_MAX_DEPTH, max(0, math.ceil(math.log2(total / cell_size))))
         wanted = max(_SAMPLES_PER_CELL << depth, cell_size)
         sample = candidates.select("vector").sample(min(1.0, wanted / total), seed=0).take(2 * wanted)
-        self._cells = Cells.fit(np.array([row.vector for row in sample]), depth)
+        self._cells = cells.Cells.fit(np.array([row.vector for row in sample]), depth)
         # Beyond the greatest depth, cells are shared out at random so that tasks stay the same size.
         self._shards = math.ceil(total / (cell_size << depth))
         self._count = count
-        self._candidates = self._routed(candidates.selectExpr("*", "double('-Infinity') AS radius")).selectExpr(
-            "id AS neighbour", "vector AS place", "cell", f"int(pmod(xxhash64(id), {self._shards})) AS shard"
+        self._candidates = self._routed(candidates.selectExpr("*", _OWN_CELL_ONLY)).selectExpr(
+            "*", f"int(pmod(xxhash64(id), {self._shards})) AS shard"
         )
 
     def run(self, queries: DataFrame) -> DataFrame:
         """Each query's nearest candidates in every cell that it visits."""
         count = self._count
-
-        def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-            ids, neighbours, distances = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-            if len(asking) and len(offered):
-                offered = offered.sort_by("neighbour")
-                found, distances = nearest(np.stack(asking["vector"].to_numpy()), np.stack(offered["place"].to_numpy()), count)
-                ids, neighbours = asking["id"].to_numpy().repeat(found.shape[1]), offered["neighbour"].to_numpy()[found]
-            return pa.table({"id": ids, "neighbour": neighbours.ravel(), "distance": distances.ravel()})
-
         visits = self._routed(queries).selectExpr("*", f"explode(sequence(0, {self._shards - 1})) AS shard")
         return (
             visits.groupBy("cell", "shard")
             .cogroup(self._candidates.groupBy("cell", "shard"))
-            .applyInArrow(search, "id bigint, neighbour bigint, distance double")
+            .applyInArrow(
+                lambda asking, offered: cells.search_cell(asking, offered, count),
+                "id bigint, neighbour bigint, distance double",
+            )
         )
 
     def _routed(self, points: DataFrame) -> DataFrame:
-        cells = self._cells
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                vectors = np.stack(batch["vector"].to_numpy(zero_copy_only=False))
-                index, cell = cells.within(vectors, batch["radius"].to_numpy())
-                yield batch.select(["id", "vector"]).take(index).append_column("cell", pa.array(cell))
-
-        return points.mapInArrow(route, "id bigint, vector array<double>, cell bigint")
+        return points.mapInArrow(self._cells.route, "id bigint, vector array<double>, cell bigint")

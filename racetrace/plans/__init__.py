@@ -30,9 +30,9 @@ TOPICS = (
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
     """Every plan by name, topic by topic."""
     modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
-    return {
-        name: member
-        for module in modules
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and not name.startswith("_") and "data_dir" in inspect.signature(member).parameters
-    }
+    return {name: member for module in modules for name, member in vars(module).items() if _is_plan(name, member)}
+
+
+def _is_plan(name: str, member: object) -> bool:
+    is_public_function = inspect.isfunction(member) and not name.startswith("_")
+    return is_public_function and "data_dir" in inspect.signature(member).parameters

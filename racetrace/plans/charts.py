@@ -10,7 +10,7 @@ from racetrace.functions.expressions import named
 from racetrace.functions.text import comma_list, folded, label
 from racetrace.jobs.charts import publish_chart_lines, publish_chart_pages
 from racetrace.operators.events import starters
-from racetrace.operators.reshape import deal_colors, to_wide, with_labels
+from racetrace.operators.reshape import deal_colors, with_labels
 from racetrace.operators.timeline import Timeline
 from racetrace.plans.defaults import CARS, LOCATION
 from racetrace.racing.flat import LOCATION_LOG, flatten_once, keep_session
@@ -24,7 +24,9 @@ FULL_FIELD = tuple(range(1, CARS + 1))
 def position_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each starter's positions in event order, in segments of 1,000 events that begin at ``first_event``."""
     series = session_timelines(Tables(spark, data_dir).positions).series()
-    return series.select("session_key", "driver_number", *named(first_event="events[0]", positions=comma_list("series")))
+    return series.select(
+        "session_key", "driver_number", *named(first_event="events[0]", positions=comma_list("series"))
+    )
 
 
 def label_casts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +46,9 @@ def team_colored_legend(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     team_colors = tables.teams.groupBy(*named(team=folded("team_name"))).agg(*named(team_color="min(color)"))
     entries = (
-        tables.drivers.select("session_key", "driver_number", "full_name", "team_name", *named(team=folded("team_name")))
+        tables.drivers.select("*", *named(team=folded("team_name")))
         .join(team_colors, "team", "left")
+        .select("session_key", "driver_number", "full_name", "team_name", "team_color")
         .distinct()
     )
     return (
@@ -112,4 +115,5 @@ def chart_downsampling(spark: SparkSession, data_dir: str, buckets: int = 50) ->
 def race_chart_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a static chart page for every race, and list the pages."""
     tables = Tables(spark, data_dir)
-    return publish_chart_pages(races(tables.sessions), tables.positions, tables.palette, work_folder(spark, "pages")).index
+    target = work_folder(spark, "pages")
+    return publish_chart_pages(races(tables.sessions), tables.positions, tables.palette, target).index

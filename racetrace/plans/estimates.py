@@ -26,7 +26,7 @@ def driver_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every driver's Elo rating, updated by UTC calendar month from whom they beat in races."""
     tables = Tables(spark, data_dir)
     sessions = races(tables.sessions)
-    months = schedule(sessions).where("starts IS NOT NULL").select("session_key", *named(period=utc_month_number("starts")))
+    months = schedule(sessions).select("session_key", *named(period=utc_month_number("starts"))).dropna()
     finishes = personal_finishes(session_results(tables.positions, sessions), tables.drivers)
     return elo_ratings(finishes.join(months, "session_key"))
 
@@ -87,15 +87,21 @@ def race_shape_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -
     return cluster_profiles(_race_profiles(spark, data_dir), clusters, work_folder(spark, "race-types")).drop("profile")
 
 
-def finish_position_model(spark: SparkSession, data_dir: str, first_held_out_year: int = FIRST_HELD_OUT_YEAR) -> DataFrame:
+def finish_position_model(
+    spark: SparkSession, data_dir: str, first_held_out_year: int = FIRST_HELD_OUT_YEAR
+) -> DataFrame:
     """Each held-out driver's finishing position as predicted at half-time, beside the real one."""
     tables = Tables(spark, data_dir)
     examples = forecasts.halfway_examples(tables.sessions, tables.positions)
     forecast = forecasts.forecast_finishes(examples, first_held_out_year, work_folder(spark, "finish-model"))
-    return forecast.scored.select("session_key", "driver_number", "halfway_position", "finish_position", "predicted_position")
+    return forecast.scored.select(
+        "session_key", "driver_number", "halfway_position", "finish_position", "predicted_position"
+    )
 
 
-def podium_probability_model(spark: SparkSession, data_dir: str, first_held_out_year: int = FIRST_HELD_OUT_YEAR) -> DataFrame:
+def podium_probability_model(
+    spark: SparkSession, data_dir: str, first_held_out_year: int = FIRST_HELD_OUT_YEAR
+) -> DataFrame:
     """Each held-out driver's chance of a podium as seen from the grid, beside the outcome."""
     tables = Tables(spark, data_dir)
     examples = forecasts.podium_examples(tables.sessions, tables.positions)

@@ -56,7 +56,13 @@ def top_comebacks(spark: SparkSession, data_dir: str, top: int = 10) -> DataFram
         .selectExpr("*", f"row_number() OVER (PARTITION BY year ORDER BY {order}) AS place")
         .where(f"place <= {top:d}")
         .selectExpr(
-            "year", "bigint(place) AS rank", "session_key", "driver_number", "start_position", "finish_position", "places_gained"
+            "year",
+            "bigint(place) AS rank",
+            "session_key",
+            "driver_number",
+            "start_position",
+            "finish_position",
+            "places_gained",
         )
     )
 

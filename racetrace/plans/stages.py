@@ -59,12 +59,13 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     records = tables.positions.groupBy("session_key").agg(*named(records="count(*)"))
     joined = records.join(tables.sessions, "session_key").join(tables.meetings.select("meeting_key"), "meeting_key")
+    race_rows = f"sum(IF(session_name = {literal(RACE)}, records, 0))"
     rosters = session_timelines(tables.positions).rosters()
     return reduce(
         DataFrame.union,
         [
             *(totals(table, **{name: "count(*)"}) for name, table in tables.season().items()),
-            totals(joined, session_data="sum(records)", race_rows=f"sum(IF(session_name = {literal(RACE)}, records, 0))"),
+            totals(joined, session_data="sum(records)", race_rows=race_rows),
             totals(rosters, events="sum(max_event_no)", timeline_cells="sum(max_event_no * starters)"),
         ],
     )

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from racetrace import schemas
-from racetrace.functions.expressions import named
+from racetrace.functions.expressions import literal, named
 from racetrace.jobs import stages
 from racetrace.jobs.handoff import transfer
 from racetrace.plans.defaults import YEAR
@@ -65,7 +65,9 @@ def guarded_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     upstream = stages.publish_flat(Tables(spark, data_dir), stages.flat_table(spark, work_folder(spark, "flat")))
     target = stages.flat_table(spark, work_folder(spark, "transfer"))
     done = transfer(upstream, target)
-    return target.read().agg(*named(outcome=f"'{done.outcome}'", rows_moved=f"{done.rows_moved}L", target_rows="count(*)"))
+    return target.read().agg(
+        *named(outcome=literal(done.outcome), rows_moved=f"{done.rows_moved}L", target_rows="count(*)")
+    )
 
 
 def new_database(spark: SparkSession) -> Database:

@@ -29,7 +29,14 @@ def race_timeline(spark: SparkSession, data_dir: str, session_name: str = RACE)
     locations = sessions.select("session_key", "meeting_key").join(meetings, "meeting_key")
     sizes = Sizing(tables.positions.select("session_key"), lookup=locations)
     return number_events(flatten(meetings, sessions, tables.positions), LOCATION_LOG, sizes).selectExpr(
-        "location", "session_name", "meeting_key", "session_key", "driver_number", "position", "date", "event_no AS lapno"
+        "location",
+        "session_name",
+        "meeting_key",
+        "session_key",
+        "driver_number",
+        "position",
+        "date",
+        "event_no AS lapno",
     )
 
 
@@ -61,10 +68,9 @@ def event_axis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's starters in arrival order, its last event, and how many drivers joined later."""
-    return (
-        session_timelines(Tables(spark, data_dir).positions)
-        .rosters()
-        .selectExpr("session_key", "starters", "array_join(roster, ',') AS roster", "max_event_no", "latecomers AS late_drivers")
+    rosters = session_timelines(Tables(spark, data_dir).positions).rosters()
+    return rosters.selectExpr(
+        "session_key", "starters", "array_join(roster, ',') AS roster", "max_event_no", "latecomers AS late_drivers"
     )
 
 

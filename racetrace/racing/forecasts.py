@@ -19,7 +19,7 @@ from racetrace.functions.timestamps import micros_between
 from racetrace.operators.ordered import OrderedGroups
 from racetrace.operators.running import last_known
 from racetrace.operators.skew import Sizing
-from racetrace.racing.log import BY_MEETING, QUALIFYING, complete_records, first_to_arrive, races, schedule
+from racetrace.racing.log import BY_MEETING, QUALIFYING, RACE, complete_records, first_to_arrive, races, schedule
 from racetrace.racing.results import session_results
 from racetrace.session import concurrently
 from racetrace.storage.formats import JSON_RECORDS
@@ -95,13 +95,13 @@ def forecast_finishes(examples: DataFrame, first_held_out_year: int, target: str
 
 
 def podium_examples(sessions: DataFrame, positions: DataFrame) -> DataFrame:
-    """Per race and driver: the ``start_position``, the weekend's form so far, and whether it ended on the ``podium``.
+    """Per race and driver: the ``start_position``, the weekend's form so far, and the outcome ``podium``.
 
-    Form is the car's latest position in qualifying, and in any other session, strictly before the race's
-    first change. Examples and changes are merged into one sequence per meeting and car to find it.
+    Form is the car's latest position in qualifying, and in practices and sprints, strictly before the
+    race's first change. Starts and changes are merged into one sequence per meeting and car to find it.
     """
     weekend = sessions.select("session_key", "meeting_key", "year", "session_name").distinct()
-    examples = (
+    starts = (
         session_results(positions, races(sessions))
         .join(weekend, "session_key")
         .selectExpr(
@@ -115,24 +115,17 @@ def podium_examples(sessions: DataFrame, positions: DataFrame) -> DataFrame:
             "finish_position BETWEEN 1 AND 3 AS podium",
         )
     )
-    filed = positions.drop("meeting_key").join(weekend, "session_key")
-    records = complete_records(filed, BY_MEETING).selectExpr(
-        "meeting_key",
-        "session_key",
-        "driver_number",
-        "instant",
-        "1 AS is_change",
-        f"session_name <=> {literal(QUALIFYING)} AS in_qualifying",
-        "position",
-        "src_seq",
+    run_up = weekend.where(f"NOT session_name <=> {literal(RACE)}").selectExpr(
+        "session_key", "meeting_key", f"session_name <=> {literal(QUALIFYING)} AS in_qualifying", "1 AS is_change"
     )
-    carried = ["meeting_key", "is_change", "in_qualifying", "year", "start_position", "podium"]
+    records = complete_records(positions.drop("meeting_key").join(run_up, "session_key"))
+    kept = ["meeting_key", "is_change", "in_qualifying", "year", "start_position", "podium"]
     return (
         OrderedGroups.of(
-            examples.unionByName(records, allowMissingColumns=True),
-            ["meeting_key"],
+            starts.unionByName(records, allowMissingColumns=True),
+            BY_MEETING,
             ["instant", "is_change", "session_key"],
-            reduce=lambda rows: first_to_arrive(rows, *carried),
+            reduce=lambda rows: first_to_arrive(rows, *kept),
             sized_by=Sizing(positions.select("session_key"), lookup=weekend),
         )
         .over(

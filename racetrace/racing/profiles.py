@@ -51,4 +51,5 @@ def cluster_profiles(profiles: DataFrame, clusters: int, target: str) -> DataFra
     types.replace(assigned.groupBy("cluster").agg(*named(races="count(*)", mean_profile=f"array({means})")))
     squares = " + ".join(f"pow(profile[{n}] - mean_profile[{n}], 2)" for n in range(SPANS))
     # The broadcast has one row per cluster.
-    return assigned.join(F.broadcast(types.read()), "cluster").select(*assigned.columns, *named(distance=f"sqrt({squares})"))
+    with_means = assigned.join(F.broadcast(types.read()), "cluster")
+    return with_means.select(*assigned.columns, *named(distance=f"sqrt({squares})"))

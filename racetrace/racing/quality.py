@@ -55,7 +55,9 @@ def late_arrivals(positions: DataFrame) -> DataFrame:
     delay = micros_between("instant", "_latest")
     records = dated(positions).select("session_key", "src_seq", "instant")
     return (
-        OrderedGroups.of(records, ["session_key"], ["src_seq"], reduce=lambda rows: rows.distinct(), sized_by=Sizing(positions))
+        OrderedGroups.of(
+            records, ["session_key"], ["src_seq"], reduce=lambda rows: rows.distinct(), sized_by=Sizing(positions)
+        )
         .over(_latest=max_before("instant"))
         .aggregate(
             records="count(*)",

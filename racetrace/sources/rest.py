@@ -111,7 +111,9 @@ def descend(feeds: Feeds, top: Fetched, resources: Sequence[Resource], folder: s
     for resource in resources:
         level = fan_out(feeds, levels[-1].records(), resource, f"{folder}/{resource.name}")
         followed += resource.parameters
-        paths = records.select("base_url", *followed).join(level.answers.hint("merge"), ["base_url", *resource.parameters])
+        # Answers compress so well that their file size must not earn them a broadcast.
+        answers = level.answers.hint("merge")
+        paths = records.select("base_url", *followed).join(answers, ["base_url", *resource.parameters])
         records = unpack(paths, "base_url", *followed)
         levels.append(level)
     return records, levels

@@ -67,8 +67,10 @@ class ActionBursts(StreamJob):
 
     def _store(self, batch: DataFrame, tag: str) -> None:
         # Records in one period as long as the gap always belong to one burst.
-        per_period = batch.groupBy("session_key", *named(period=period_number("instant", self._gap_seconds))).agg(
-            *named(started_at="min(instant)", ended_at="max(instant)", records="count(*)", best_position="min(position)")
+        period = named(period=period_number("instant", self._gap_seconds))
+        extent = named(started_at="min(instant)", ended_at="max(instant)")
+        per_period = batch.groupBy("session_key", *period).agg(
+            *extent, *named(records="count(*)", best_position="min(position)")
         )
         with cached(per_period.drop("period")) as pieces:
             touched = pieces.select("session_key").distinct()

@@ -33,7 +33,13 @@ class ResponseIngest(StreamJob):
     def read(self) -> DataFrame:
         """One row per record of each request's current answer."""
         return unpack(self.answers.read(), *REQUEST_KEY, "response_id").select(
-            *REQUEST_KEY, "src_seq", "response_id", "session_key", "driver_number", "position", *named(datetime=instant("date"))
+            *REQUEST_KEY,
+            "src_seq",
+            "response_id",
+            "session_key",
+            "driver_number",
+            "position",
+            *named(datetime=instant("date")),
         )
 
     def _writer(self, responses: DataFrame) -> DataStreamWriter:

@@ -137,7 +137,8 @@ def _call_log(rng: random.Random, meetings: list, sessions: list, positions: lis
         body = json.dumps(records, indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5)
         failures = [(429, '{"detail": "slow"}'), (503, "[]"), (None, None), (200, body[:-1]), (200, "{}"), (200, "")]
         attempts = [(200, json.dumps(records[:1]))] * rng.randrange(2) + [(200, body)]
-        for status, text in [*rng.sample(failures, rng.randrange(2)), *attempts, *rng.sample(failures, rng.randrange(2))]:
+        before, after = (rng.sample(failures, rng.randrange(2)) for _ in range(2))
+        for status, text in before + attempts + after:
             calls.append(call(len(calls), request, text, status, f"https://{feed}.example/"))
             calls[-1]["fetched_at"] = datetime(2025, 1, 1) + timedelta(seconds=rng.randrange(150) / 10)
 
@@ -164,7 +165,9 @@ def _call_log(rng: random.Random, meetings: list, sessions: list, positions: lis
 
 
 def _revised_reading(rng: random.Random, row: dict) -> dict:
-    extras = rng.choice([{}, {"pressure": 1013, "wind_direction": 270}, {"wind_direction": "NW"}, {"wind_direction": 1.5}])
+    extras = rng.choice(
+        [{}, {"pressure": 1013, "wind_direction": 270}, {"wind_direction": "NW"}, {"wind_direction": 1.5}]
+    )
     return {**row, "temperature": rng.choice([20, 20.5, "warm"]), **extras}
 
 

@@ -13,7 +13,13 @@ from racetrace.racing.pages import PLOT_WIDTH
 from racetrace.sources.tables import Tables
 from tests.support import ask, frame, position, tuples
 
-RACE = [position(0, 0, 10, 1), position(1, 0, 9, None), position(2, 5, 44, 3), position(3, 9, 9, 1), position(4, 9, 10, 2)]
+RACE = [
+    position(0, 0, 10, 1),
+    position(1, 0, 9, None),
+    position(2, 5, 44, 3),
+    position(3, 9, 9, 1),
+    position(4, 9, 10, 2),
+]
 
 
 def lines_of(page: Path) -> list[tuple[str, str, str]]:
@@ -31,7 +37,8 @@ def page_for(spark, positions: list[dict], target: Path) -> Path:
 
 
 def test_lines_are_published_as_real_lists_with_nulls_in_place(spark, tmp_path):
-    publish_chart_lines(frame(spark, schemas.POSITIONS, RACE), frame(spark, schemas.PALETTE, [(1, "red")]), str(tmp_path))
+    palette = frame(spark, schemas.PALETTE, [(1, "red")])
+    publish_chart_lines(frame(spark, schemas.POSITIONS, RACE), palette, str(tmp_path))
     lines = [json.loads(line) for file in tmp_path.rglob("*.json") for line in file.read_text().splitlines()]
     assert {line["legend_label"]: (line["event_labels"], line["positions"]) for line in lines} == {
         "9": (["1", "2", "3"], [None, None, 1]),

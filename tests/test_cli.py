@@ -37,7 +37,8 @@ def test_from_a_feed_to_a_chart(spark, tmp_path, capsys):
     for request, records in answers.items():
         (tmp_path / request).write_text(json.dumps(records))
 
-    main(["load", "--feed", f"{tmp_path.as_uri()}/", "--interval", "0.01", "--year", "2023", "--target", f"{tmp_path}/1"])
+    feed = f"{tmp_path.as_uri()}/"
+    main(["load", "--feed", feed, "--interval", "0.01", "--year", "2023", "--target", f"{tmp_path}/1"])
     tables = capsys.readouterr().out.splitlines()[-1]
     main(["flatten", "--tables", tables, "--target", f"{tmp_path}/2"])
     main(["transform", "--upstream", f"{tmp_path}/2", "--location", "Here", "--target", f"{tmp_path}/3"])

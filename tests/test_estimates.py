@@ -60,7 +60,8 @@ def test_a_later_load_extends_the_sketches_without_counting_anyone_twice(spark,
     sessions = frame(spark, schemas.SESSIONS, [dict(session_key=1, meeting_key=1)])
     reach = DriverReach(spark, str(tmp_path))
     for first in (0, 100_000):
-        reach.add(meetings, sessions, spark.range(first, first + 200_000).selectExpr("1L AS session_key", "id AS driver_key"))
+        drivers = spark.range(first, first + 200_000).selectExpr("1L AS session_key", "id AS driver_key")
+        reach.add(meetings, sessions, drivers)
     assert [row[3] for row in tuples(reach.estimates())] == [pytest.approx(300_000, rel=0.03)] * 3
 
 
@@ -77,7 +78,8 @@ def test_hold_time_quantiles_are_real_holds_of_the_right_rank(spark, data_dir):
     assert [row[:3] for row in found] == [(kind, p, len(holds[kind])) for kind in sorted(holds) for p in (50, 90, 99)]
     for kind, percent, _, hold in found:
         assert hold in holds[kind]
-        assert np.mean(np.less(holds[kind], hold)) - 0.001 <= percent / 100 <= np.mean(np.less_equal(holds[kind], hold)) + 0.001
+        assert np.mean(np.less(holds[kind], hold)) <= percent / 100 + 0.001
+        assert np.mean(np.less_equal(holds[kind], hold)) >= percent / 100 - 0.001
 
 
 def test_similar_races_are_the_true_nearest(spark, data_dir):

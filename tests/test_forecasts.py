@@ -37,7 +37,8 @@ def test_finish_forecasts_are_as_good_as_a_straight_line(spark, medium_dir, tmp_
     baseline = np.mean((line(held_out[:, 2]) - held_out[:, 3]) ** 2)
 
     tables = Tables(spark, medium_dir)
-    forecast = forecasts.forecast_finishes(forecasts.halfway_examples(tables.sessions, tables.positions), 2024, str(tmp_path))
+    examples = forecasts.halfway_examples(tables.sessions, tables.positions)
+    forecast = forecasts.forecast_finishes(examples, 2024, str(tmp_path))
     error = np.mean([(a - b) ** 2 for a, b in tuples(forecast.scored.select("predicted_position", "finish_position"))])
     reported = spark.read.json(f"{forecast.folder}/errors").first()
     assert (reported.model_mse, reported.baseline_mse) == pytest.approx((error, baseline))
@@ -50,7 +51,8 @@ def test_podium_forecasts_are_as_good_as_the_rate_per_start(spark, medium_dir, t
     baseline = np.mean([(rates.get(start, training[:, 3].mean()) - podium) ** 2 for *_, start, podium in held_out])
 
     tables = Tables(spark, medium_dir)
-    forecast = forecasts.forecast_podiums(forecasts.podium_examples(tables.sessions, tables.positions), 2024, str(tmp_path))
+    examples = forecasts.podium_examples(tables.sessions, tables.positions)
+    forecast = forecasts.forecast_podiums(examples, 2024, str(tmp_path))
     error = np.mean([(a - b) ** 2 for a, b in tuples(forecast.scored.select("probability", "podium"))])
     reported = spark.read.json(f"{forecast.folder}/errors").first()
     assert (reported.model_mse, reported.baseline_mse) == pytest.approx((error, baseline))
@@ -62,7 +64,8 @@ def test_features_use_nothing_from_the_future(spark, either_path):
     timing = dict(meeting_key=1, year=2024, date_start=at(0), date_end=at(100))
     sessions = frame(spark, schemas.SESSIONS, [dict(session_key=k, session_name=n, **timing) for k, n in names.items()])
     race = [position(0, 0, 8, 1), position(1, 10, 7, 4), position(2, 50, 7, 99), position(3, 50.000001, 7, 2)]
-    qualifying = [position(0, -60, 7, 6, 2), position(1, -30, 7, 5, 2), position(2, 0, 7, 1, 2), position(3, 5, 7, 1, 2)]
+    places = [(-60, 6), (-30, 5), (0, 1), (5, 1)]
+    qualifying = [position(n, seconds, 7, place, session=2) for n, (seconds, place) in enumerate(places)]
     positions = frame(spark, schemas.POSITIONS, [*race, *qualifying, position(0, -90, 7, 9, 3)])
 
     assert tuples(forecasts.halfway_examples(sessions, positions))[0] == (1, 7, 2024, 99, 2, 4, 4)
@@ -74,6 +77,7 @@ def test_one_training_example_is_enough(spark, tmp_path):
     podiums = frame(spark, columns, [(2023, 5, None, None, False), (2024, -1, None, None, True)])
     assert tuples(forecasts.forecast_podiums(podiums, 2024, str(tmp_path)).scored.select("probability")) == [(0.0,)]
 
-    columns = "year bigint, halfway_position bigint, finish_position bigint, first_plausible bigint, last_plausible bigint"
-    finishes = frame(spark, columns, [(2023, 5, 6, 5, 5), (2024, 99, 1, None, None)])
-    assert tuples(forecasts.forecast_finishes(finishes, 2024, str(tmp_path)).scored.select("predicted_position")) == [(6.0,)]
+    names = ["year", "halfway_position", "finish_position", "first_plausible", "last_plausible"]
+    finishes = frame(spark, ", ".join(f"{n} bigint" for n in names), [(2023, 5, 6, 5, 5), (2024, 99, 1, None, None)])
+    scored = forecasts.forecast_finishes(finishes, 2024, str(tmp_path)).scored
+    assert tuples(scored.select("predicted_position")) == [(6.0,)]

@@ -39,13 +39,12 @@ def skewed(spark):
 def test_every_calculation_equals_its_window_function(spark, either_path):
     rng = random.Random(2)
     moments = [None, *(datetime(1969, 12, 31, 23, 59, 59) + timedelta(microseconds=n**4) for n in range(60))]
-    rows = [
-        (rng.choice([1, 1, 1, 2, None]), rng.choice(["x", "y", None]), rng.choice(moments), n, rng.choice([None, n % 7]))
-        for n in range(400)
-    ]
+    groups, subgroups = [1, 1, 1, 2, None], ["x", "y", None]
+    rows = [(*map(rng.choice, (groups, subgroups, moments)), n, rng.choice([None, n % 7])) for n in range(400)]
     log = frame(spark, "g bigint, sub string, t timestamp_ntz, n bigint, v bigint", [*rows, (3, "x", None, 0, 1)])
+    window = "PARTITION BY g, sub ORDER BY t, n"
     expected = log.selectExpr(
-        "*", *(f"{sql} OVER (PARTITION BY g, sub ORDER BY t, n {rows}) AS {name}" for name, (_, sql, rows) in CALCULATIONS.items())
+        "*", *(f"{sql} OVER ({window} {extent}) AS {name}" for name, (_, sql, extent) in CALCULATIONS.items())
     )
     calculations = {name: calculation for name, (calculation, _, _) in CALCULATIONS.items()}
     assert tuples(OrderedGroups.of(log, ["g"], ["t", "n"]).over("sub", **calculations).rows()) == tuples(expected)

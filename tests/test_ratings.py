@@ -73,7 +73,8 @@ def test_strengths_on_odd_tables(spark, odd_dir):
 
 def test_strengths_with_an_unbeaten_driver_a_cycle_and_a_hub(spark):
     outcomes = [(1, 2)] * 60 + [(3, 4), (4, 5), (5, 3), (3, 4)] + [(6, n) if n % 3 else (n, 6) for n in range(7, 90)]
-    assert tuples(pairwise_strengths(frame(spark, "winner bigint, loser bigint", outcomes))) == plain_strengths(outcomes)
+    rows = frame(spark, "winner bigint, loser bigint", outcomes)
+    assert tuples(pairwise_strengths(rows)) == plain_strengths(outcomes)
 
 
 def test_components_of_a_long_chain_a_star_and_a_loner(spark):

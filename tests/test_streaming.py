@@ -28,7 +28,8 @@ class Inbox:
 
     def deliver(self, *rows):
         """Add a file, and return the folder's stream."""
-        pq.write_table(arrow_table(self._schema, list(rows)), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        file = self.folder / f"{len(list(self.folder.iterdir()))}.parquet"
+        pq.write_table(arrow_table(self._schema, list(rows)), file)
         return self._stream
 
 
@@ -104,9 +105,14 @@ def test_a_late_record_rewrites_the_past_of_its_own_race_only(spark, folder, pos
 
 def test_windows_take_late_records_and_repeats(spark, folder, positions):
     job = ChangeRate(spark, folder, frame(spark, "session_key bigint, session_name string", [(1, "Race")] * 2))
-    job.catch_up(positions.deliver(position(0, 299, 7, 1), position(1, 300, 7, 2), position(0, 90_000, 7, 2, session=2)))
+    next_day = position(0, 90_000, 7, 2, session=2)
+    job.catch_up(positions.deliver(position(0, 299, 7, 1), position(1, 300, 7, 2), next_day))
     job.catch_up(positions.deliver(position(0, 299, 7, 1), position(2, 0, None, None)))
-    assert tuples(job.read()) == [(1, 0, "Race", 3, 2, 299), (1, 300, "Race", 1, 0, 300), (2, 90_000, None, 1, 0, 90_000)]
+    assert tuples(job.read()) == [
+        (1, 0, "Race", 3, 2, 299),
+        (1, 300, "Race", 1, 0, 300),
+        (2, 90_000, None, 1, 0, 90_000),
+    ]
 
 
 def test_a_late_record_joins_two_bursts(spark, folder, positions, either_path):

@@ -31,7 +31,8 @@ def test_a_refresh_replaces_whole_sessions_and_a_repeat_writes_nothing(spark, tm
     older = call(0, "position?session_key=1", [{}])
     assert not store.refresh(frame(spark, schemas.RESPONSES, [*CALLS[1:], older]))
     assert set(tmp_path.rglob("*")) == files
-    assert tuples(store.table.read().select("session_key", "driver_number")) == [(1, 8), (2, 7), (2, 7), (3, 7), (3, 7), (4, 8)]
+    drivers = store.table.read().select("session_key", "driver_number")
+    assert tuples(drivers) == [(1, 8), (2, 7), (2, 7), (3, 7), (3, 7), (4, 8)]
 
 
 def test_only_refetched_timelines_are_rebuilt_and_their_old_cells_go(spark, tmp_path):
