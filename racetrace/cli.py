@@ -92,8 +92,10 @@ def _transform(spark: SparkSession, args: Arguments) -> None:
 
 
 def _chart(spark: SparkSession, args: Arguments) -> None:
-    """Take over a numbered race and publish its chart points."""
-    stages.chart_race(stages.numbered_race(spark, args.upstream), Tables(spark, args.tables).palette, args.target)
+    """Take over a numbered race, publish its chart points and its page, and print the page's folder."""
+    numbered, palette = stages.numbered_race(spark, args.upstream), Tables(spark, args.tables).palette
+    stages.chart_race(numbered, palette, args.target)
+    print(stages.draw_race(numbered, palette, args.target).folder)
 
 
 def _pages(spark: SparkSession, args: Arguments) -> None:

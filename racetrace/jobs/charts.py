@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
 from racetrace.functions.expressions import named
-from racetrace.functions.text import filled, label
+from racetrace.functions.requests import request_text
+from racetrace.functions.text import label
 from racetrace.operators.reshape import deal_colors
 from racetrace.racing.log import session_timelines
 from racetrace.racing.pages import chart_pages
@@ -46,12 +47,16 @@ def publish_chart_lines(positions: DataFrame, palette: DataFrame, target: str) -
 
 
 def publish_chart_pages(sessions: DataFrame, positions: DataFrame, palette: DataFrame, target: str) -> PublishedPages:
-    """Write ``race-<session_key>.html`` for each of the sessions, then the index, then the ready mark."""
-    spark = positions.sparkSession
-    pages = chart_pages(sessions, session_timelines(positions, sessions), palette).select(
-        "*", *named(page=filled("race-{key}.html", key="session_key"), page_bytes="bigint(octet_length(html))")
-    )
+    """Publish ``race-<session_key>.html`` for each of the sessions."""
+    timelines = session_timelines(positions, sessions)
+    return publish_pages(chart_pages(sessions, "session_key", timelines, palette), "race-{session_key}.html", target)
+
+
+def publish_pages(pages: DataFrame, file_name: str, target: str) -> PublishedPages:
+    """Write each row's ``html`` under the name that a template gives it, then the index, then the ready mark."""
+    spark = pages.sparkSession
+    files = pages.select("*", *named(page=request_text(file_name), page_bytes="bigint(octet_length(html))"))
     with Versions(spark, target).writing() as folder:
-        index = write_documents(pages, f"{folder}/pages", "page", "html")
+        index = write_documents(files, f"{folder}/pages", "page", "html")
         PARQUET.write(index, f"{folder}/index")
     return PublishedPages(f"{folder}/pages", PARQUET.read(spark, index.schema, f"{folder}/index"))

@@ -61,7 +61,8 @@ def number_events(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS, sized_b
 
     moments = materialize(hot.select(*group, *order).distinct(), "hot-moments")
     slices = Slices.fit(moments, order)
-    return numbered.unionByName(_at_moments(hot, slices.over(slices.scatter(moments, group), group, ranks), columns))
+    events = slices.over(slices.scatter(moments, group), group, ranks)
+    return numbered.unionByName(_at_events(hot, events, columns))
 
 
 def rows_at_event(log: DataFrame, event_no: int, columns: LogColumns = DEFAULT_COLUMNS) -> DataFrame:
@@ -77,8 +78,8 @@ def rows_at_event(log: DataFrame, event_no: int, columns: LogColumns = DEFAULT_C
     ordinary, hot = split_hot_groups(log, columns.group)
     found = ranked_there(ordinary)
     if hot is not None:
-        moments = materialize(ranked_there(hot.select(*columns.group, columns.time).distinct()), "hot-moments")
-        found = found.unionByName(_at_moments(hot, moments, columns))
+        events = ranked_there(hot.select(*columns.group, columns.time).distinct())
+        found = found.unionByName(_at_events(hot, events, columns))
     return found.drop("event_no")
 
 
@@ -135,8 +136,9 @@ def index_rows(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS) -> DataFra
     )
 
 
-def _at_moments(log: DataFrame, moments: DataFrame, columns: LogColumns) -> DataFrame:
-    """The log's rows at the given moments, with their ``event_no``."""
+def _at_events(log: DataFrame, events: DataFrame, columns: LogColumns) -> DataFrame:
+    """The log's rows at the given events, with their ``event_no``."""
     keys = {f"_moment{n}": quoted(name) for n, name in enumerate([*columns.group, columns.time])}
     same_moment = F.expr(" AND ".join(f"{alias} <=> {name}" for alias, name in keys.items()))
-    return log.join(moments.select(*named(**keys), "event_no"), same_moment).drop(*keys)
+    # Once stored, the events have a known size, and if they are few the log is not shuffled at all.
+    return log.join(materialize(events.select(*named(**keys), "event_no"), "hot-events"), same_moment).drop(*keys)

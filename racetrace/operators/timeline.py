@@ -64,7 +64,7 @@ class Timeline:
         """The cells with one row per event and one column per entity in ``names``, under that name."""
         c = self._columns
         return (
-            self._expanded(scatter)
+            self._expanded(scatter, nameless=True)
             .transform(lambda cells: to_wide(cells, [*c.group, "block", "_event"], c.entity, c.value, names))
             .rows()
             .drop("block")
@@ -153,7 +153,6 @@ class Timeline:
         """Per event: how many ``starters``, and whether they are ``sound``: at 1 to that number, once each."""
         place = f"IF({self._entity} IS NULL, 0, {self._value})"
         # Distinct places are counted as the bits of 64-bit words, so the aggregation state has a fixed size.
-        # The line without an entity keeps the events of a group that has no starters.
         return (
             self._expanded(nameless=True)
             .with_columns(_place=place, _word=f"shiftright({place}, 6)")
@@ -202,7 +201,8 @@ class Timeline:
     def _runs(self, nameless: bool = False) -> OrderedGroups:
         """The starters' reports, each holding from ``event_no`` to ``last_event``.
 
-        With ``nameless``, the reports without an entity form a line like any other.
+        With ``nameless``, the reports without an entity form a line too, so that a group without starters
+        keeps its events.
         """
         reports = self._reports if nameless else self._reports.where(f"{self._entity} IS NOT NULL")
         return (

@@ -57,7 +57,7 @@ def lineup_validation(spark: SparkSession, data_dir: str, cars: int = CARS, team
     """Whether each race starts with the expected numbers of cars and teams."""
     tables = Tables(spark, data_dir)
     sessions = races(tables.sessions)
-    entries = tables.drivers.select("session_key", "driver_number", "team_name")
+    entries = tables.drivers.select("session_key", "driver_number", "team_name").distinct()
     lineups = (
         starters(with_instant(in_sessions(tables.positions, sessions)))
         .join(entries, ["session_key", "driver_number"], "left")
@@ -65,8 +65,6 @@ def lineup_validation(spark: SparkSession, data_dir: str, cars: int = CARS, team
     )
     return (
         lineups.unionByName(sessions.select("session_key"), allowMissingColumns=True)
-        .repartition("session_key")
-        .distinct()
         .groupBy("session_key")
         .agg(
             *named(

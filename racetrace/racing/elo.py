@@ -8,7 +8,7 @@ from racetrace.functions.expressions import named
 from racetrace.operators.iteration import end_step, tuned_for_steps
 from racetrace.schemas import DOUBLE, LONG, schema_of
 from racetrace.storage.formats import empty_frame
-from racetrace.storage.workspace import materialize
+from racetrace.storage.workspace import cached, materialize
 
 INITIAL_RATING = 1500
 K_FACTOR = 32
@@ -27,20 +27,14 @@ def elo_ratings(finishes: DataFrame, block_size: int = 256) -> DataFrame:
     Args:
         block_size: a field larger than this is compared block against block, in separate tasks.
     """
-    entries = materialize(_entries(finishes, block_size).sortWithinPartitions("period"), "elo-entries")
-    with tuned_for_steps(entries):
+    stored = materialize(_entries(finishes, block_size).sortWithinPartitions("period"), "elo-entries")
+    with tuned_for_steps(stored), cached(stored) as entries:
         # The calendar bounds this list, however many races there are.
         periods = sorted(row.period for row in entries.select("period").distinct().collect())
-        gains = empty_frame(entries.sparkSession, schema_of(driver_key=LONG, gain=DOUBLE))
+        totals = empty_frame(entries.sparkSession, schema_of(driver_key=LONG, races=LONG, gain=DOUBLE))
         for step, period in enumerate(periods, start=1):
-            gains = end_step(_after_races(gains, entries.where(f"period = {period}")), step, "elo")
-    return (
-        entries.where("first_block = second_block")
-        .groupBy("driver_key")
-        .agg(*named(races="count(*)"))
-        .join(gains, "driver_key")
-        .selectExpr("driver_key", "races", f"{INITIAL_RATING} + gain AS rating")
-    )
+            totals = end_step(_after_races(totals, entries.where(f"period = {period}")), step, "elo")
+        return materialize(totals.selectExpr("driver_key", "races", f"{INITIAL_RATING} + gain AS rating"), "elo")
 
 
 def _entries(finishes: DataFrame, block_size: int) -> DataFrame:
@@ -75,8 +69,8 @@ def _entries(finishes: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _after_races(gains: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each driver's total ``gain`` once these entries' races are added."""
+def _after_races(totals: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each driver's total ``races`` and ``gain`` once these entries' races are added."""
     entrant = "struct(driver_key, block, meets, opponents, score, coalesce(gain, 0) AS gain)"
     expected_score = f"""
         aggregate(
@@ -86,9 +80,9 @@ def _after_races(gains: DataFrame, entries: DataFrame) -> DataFrame:
         )"""
     gain = f"{K_FACTOR} * (me.score - {expected_score}) / me.opponents"
     won = (
-        entries.join(gains, "driver_key", "left")
+        entries.join(totals, "driver_key", "left")
         .groupBy("session_key", "first_block", "second_block")
         .agg(*named(field=f"collect_list({entrant})"))
-        .selectExpr(f"inline(transform(field, me -> struct(me.driver_key, {gain})))")
+        .selectExpr(f"inline(transform(field, me -> struct(me.driver_key, bigint(me.block = me.meets), {gain})))")
     )
-    return gains.union(won).groupBy("driver_key").agg(*named(gain="sum(gain)"))
+    return totals.union(won).groupBy("driver_key").agg(*named(races="sum(races)", gain="sum(gain)"))

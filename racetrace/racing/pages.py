@@ -1,4 +1,4 @@
-"""A self-contained HTML page with each session's position chart, put together by Spark expressions.
+"""A self-contained HTML page with each race's position chart, put together by Spark expressions.
 
 A line keeps at most one turn per pixel column, so a page's size depends on the field and not on the log.
 Twenty colors cannot all be told apart, so lines also carry their car's number and light up on hover.
@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from racetrace.functions.expressions import named
-from racetrace.functions.text import filled, html_escaped
+from racetrace.functions.expressions import literal, named
+from racetrace.functions.text import filled, html_escaped, label
 from racetrace.operators.reshape import deal_colors
 from racetrace.operators.timeline import Timeline
 
@@ -32,8 +32,8 @@ i{display:inline-block;width:18px;height:3px;margin-right:6px;vertical-align:mid
 """
 
 _PAGE = """<!DOCTYPE html>
-<html lang="en"><head><meta charset="utf-8"/><title>Race {session_key}</title><style>{style}</style></head>
-<body><h1>Running order of race {session_key}</h1>
+<html lang="en"><head><meta charset="utf-8"/><title>Race: {race}</title><style>{style}</style></head>
+<body><h1>Running order: {race}</h1>
 {content}
 </body></html>
 """
@@ -58,40 +58,43 @@ _END_LABEL = '<text x="{x}" y="{y}">{car}</text>'
 _LEGEND_ROW = '<tr><td><i style="background:{color}"></i>{car}</td><td>{start}</td><td>{finish}</td></tr>'
 
 
-def chart_pages(sessions: DataFrame, timeline: Timeline, palette: DataFrame) -> DataFrame:
-    """Per session: its ``starters``, its ``events`` and the page's ``html``, with first place on top."""
-    lines = deal_colors(_lines(timeline), palette, ["session_key"], "driver_number")
+def chart_pages(races: DataFrame, key: str, timeline: Timeline, palette: DataFrame) -> DataFrame:
+    """Per race: its ``starters``, its ``events`` and the page's ``html``, with first place on top.
+
+    ``key`` is the column that names a race, and by which the timeline is grouped.
+    """
+    lines = deal_colors(_lines(timeline, key), palette, [key], "driver_number")
     color = html_escaped("coalesce(color, 'gray')")
     line = f"struct(driver_number AS car, {color} AS color, path, start, finish, worst)"
     plausible = f"filter(flatten(lines.worst), place -> place <= greatest(starters, {_PLAUSIBLE_PLACES}))"
     charts = (
-        lines.groupBy("session_key")
+        lines.groupBy(key)
         .agg(*named(starters="count(*)", events="max(max_event_no)", lines=f"sort_array(collect_list({line}))"))
         .select("*", *named(places=f"greatest(starters, array_max({plausible}))"))
-        .select("session_key", "starters", "events", *named(chart=_chart()))
+        .select(key, "starters", "events", *named(chart=_chart()))
     )
     page = filled(
         _PAGE,
-        session_key="session_key",
-        style=f"'{_STYLE}'",
+        race=html_escaped(label(key)),
+        style=literal(_STYLE),
         content="coalesce(chart, '<p>No starters were recorded for this race.</p>')",
     )
     return (
-        sessions.select("session_key")
+        races.select(key)
         .distinct()
-        .join(charts, "session_key", "left")
-        .select("session_key", *named(starters="coalesce(starters, 0)", events="coalesce(events, 0)", html=page))
+        .join(charts, key, "left")
+        .select(key, *named(starters="coalesce(starters, 0)", events="coalesce(events, 0)", html=page))
     )
 
 
-def _lines(timeline: Timeline) -> DataFrame:
+def _lines(timeline: Timeline, key: str) -> DataFrame:
     """Each starter's SVG path, in units of events and positions."""
     swing = filled("V{low}V{high}V{last}", low="min_value", high="max_value", last="last_value")
     stroke = f"concat(first_event, ' ', first_value, IF(min_value = max_value, '', {swing}))"
     joined = "transform(turns, (turn, n) -> IF(n = 0, 'M', concat('H', turn.first_event - 1, 'L')) || turn.stroke)"
     return (
         timeline.turns(PLOT_WIDTH)
-        .groupBy("session_key", "driver_number", "max_event_no")
+        .groupBy(key, "driver_number", "max_event_no")
         .agg(
             *named(
                 turns=f"sort_array(collect_list(struct(first_event, {stroke} AS stroke)) FILTER (WHERE is_known))",

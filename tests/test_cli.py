@@ -47,7 +47,8 @@ def test_from_a_feed_to_a_chart(spark, tmp_path, capsys):
 
     points = chart_points(spark, f"{tmp_path}/4").read()
     assert tuples(points) == [(1, 7, 2, "1", "7", DEFAULT_COLORS[0]), (2, 7, 1, "2", "7", DEFAULT_COLORS[0])]
-    assert "M1 2H1L2 1H2" in (Path(capsys.readouterr().out.strip()) / "race-2.html").read_text()
+    for folder, page in zip(capsys.readouterr().out.splitlines(), ["race.html", "race-2.html"], strict=True):
+        assert "M1 2H1L2 1H2" in (Path(folder) / page).read_text()
 
 
 def test_a_stream_job_runs_until_its_input_is_done(spark, tmp_path):

@@ -89,6 +89,13 @@ def test_ranking_check_works_for_fields_beyond_one_word_of_bits(spark, last_plac
     assert tuples(session_timelines(frame(spark, schemas.POSITIONS, lineup)).rankings()) == [(1, 1, 130, sound)]
 
 
+def test_events_remain_when_nobody_starts(spark):
+    timeline = session_timelines(frame(spark, schemas.POSITIONS, [position(0, 0, None, 1), position(1, 5, 7, 1)]))
+    assert tuples(timeline.cells()) == []
+    assert tuples(timeline.wide({7: "seven"})) == [(1, 1, None), (1, 2, None)]
+    assert tuples(timeline.rankings()) == [(1, 1, 0, True), (1, 2, 0, True)]
+
+
 def test_undated_rows_are_the_lineup(spark, either_path):
     log = with_instant(frame(spark, schemas.POSITIONS, [*EDGE_RACE, position(11, None, 5, 9)]))
     assert tuples(rows_at_event(log, 1).select("src_seq")) == [(11,)]
