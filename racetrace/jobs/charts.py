@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from racetrace.storage.documents import write_documents
 from racetrace.storage.formats import JSON_RECORDS, PARQUET
 from racetrace.storage.versioned import VersionedTable, Versions
 
+log = logging.getLogger(__name__)
+
 CHART_LINES = schema_of(
     session_key=LONG,
     legend_label=TEXT,
@@ -59,4 +62,5 @@ def publish_pages(pages: DataFrame, file_name: str, target: str) -> PublishedPag
     with Versions(spark, target).writing() as folder:
         index = write_documents(files, f"{folder}/pages", "page", "html")
         PARQUET.write(index, f"{folder}/index")
+    log.info("chart pages are in %s/pages", folder)
     return PublishedPages(f"{folder}/pages", PARQUET.read(spark, index.schema, f"{folder}/index"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from racetrace.functions.expressions import listed, named, quoted
 from racetrace.operators.ordered import OrderedGroups
 from racetrace.operators.running import dense_rank, previous, running_sum
-from racetrace.operators.skew import Sizing, split_hot_groups
+from racetrace.operators.skew import Sizing, gather, split_hot_groups
 from racetrace.operators.slices import Slices, over_whole_groups
 from racetrace.storage.workspace import materialize
 
@@ -104,14 +104,10 @@ def count_events(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS) -> DataF
 def event_range(bounds: DataFrame, last: str = "max_event_no") -> DataFrame:
     """One row per ``event_no`` from 1 to each row's ``last``; long ranges are shared among tasks."""
     end = quoted(last)
-    events = f"sequence(_block * {BLOCK_SIZE} + 1, least({end}, (_block + 1) * {BLOCK_SIZE}))"
-    return (
-        bounds.where(f"{end} >= 1")
-        .selectExpr("*", f"explode(sequence(0L, ({end} - 1) DIV {BLOCK_SIZE})) AS _block")
-        .repartition(*bounds.columns, "_block")
-        .selectExpr("*", f"explode({events}) AS event_no")
-        .drop("_block")
-    )
+    blocks = f"explode(sequence(0L, ({end} - 1) DIV {BLOCK_SIZE})) AS _block"
+    events = f"explode(sequence(_block * {BLOCK_SIZE} + 1, least({end}, (_block + 1) * {BLOCK_SIZE}))) AS event_no"
+    pieces = bounds.where(f"{end} >= 1").selectExpr("*", blocks)
+    return gather(pieces, *pieces.columns, expanding=True).selectExpr("*", events).drop("_block")
 
 
 def index_rows(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS) -> DataFrame:

@@ -12,7 +12,6 @@ from racetrace.functions.expressions import named
 from racetrace.operators.running import Running
 from racetrace.operators.skew import Sizing, gather, split_hot_groups
 from racetrace.operators.slices import SLICE, Slices, over_whole_groups
-from racetrace.session import shuffle_width
 from racetrace.storage.workspace import materialize
 
 Step = Callable[[DataFrame], DataFrame]
@@ -26,8 +25,8 @@ class OrderedGroups:
     reuses that shuffle. Hot groups are kept apart and cut into :class:`Slices`. Both kinds go through the
     same steps and give the same answers::
 
-        laps = OrderedGroups.of(log, ["session_key"], ["instant"])
-        moves = laps.over("car", before=previous("position")).where("position != before").rows()
+        quotes = OrderedGroups.of(log, ["market"], ["quoted_at"])
+        moves = quotes.over("product", before=previous("price")).where("price != before").rows()
     """
 
     group: tuple[str, ...]
@@ -88,25 +87,21 @@ class OrderedGroups:
         return self.transform(lambda rows: rows.groupBy(*self.group, *within).agg(*named(**aggregates)))
 
     def in_blocks(self, first: str, last: str, size: int, *, scatter: bool = False) -> OrderedGroups:
-        """Cut each row's range of numbers ``first..last`` at the borders of blocks 1..size, and so on.
+        """Split each row's range of numbers, from column ``first`` to column ``last``, into blocks.
 
-        Adds the 0-based ``block`` and narrows both ends to it, so that expanding a row yields at most
-        ``size`` rows. The blocks of hot groups go to different tasks; with ``scatter`` all do, which pays
-        when there are only a few groups.
+        ``block`` 0 holds the numbers 1 to ``size``, and so on. Both ends are narrowed to the block, so
+        expanding a row yields at most ``size`` rows. The blocks of a hot group go to different tasks; with
+        ``scatter`` those of every group do, which pays when there are only a few groups.
         """
+        blocks = f"explode(sequence(({first} - 1) DIV {size}, ({last} - 1) DIV {size})) AS block"
+        narrowed = {
+            first: F.expr(f"greatest({first}, block * {size} + 1)"),
+            last: F.expr(f"least({last}, (block + 1) * {size})"),
+        }
 
         def cut(rows: DataFrame, shuffle: bool) -> DataFrame:
-            pieces = rows.selectExpr(
-                "*", f"explode(sequence(({first} - 1) DIV {size}, ({last} - 1) DIV {size})) AS block"
-            ).withColumns(
-                {
-                    first: F.expr(f"greatest({first}, block * {size} + 1)"),
-                    last: F.expr(f"least({last}, (block + 1) * {size})"),
-                }
-            )
-            # The width is fixed because adaptive execution would size tasks by the unexpanded rows.
-            width = shuffle_width(rows.sparkSession)
-            return pieces.repartition(width, *self.group, "block") if shuffle else pieces
+            pieces = rows.selectExpr("*", blocks).withColumns(narrowed)
+            return gather(pieces, *self.group, "block", expanding=True) if shuffle else pieces
 
         return replace(
             self, ordinary=cut(self.ordinary, scatter), hot=None if self.hot is None else cut(self.hot, True)

@@ -54,26 +54,26 @@ class Sizing:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all the sources of a frame together are smaller than a fraction of one file split."""
+    """Whether the tables that a frame reads are together below ``spark.racetrace.smallInputBytes``."""
     limit = int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size())) < limit
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash a small input over several tasks before costly per-row work; a large one has enough splits.
+    """Share a small input among tasks before costly per-row work; a large one has enough splits already."""
+    return _over_few_tasks(rows, keys) if not rows.isStreaming and is_small(rows) else rows
 
-    The number of tasks is fixed, since adaptive execution would merge them again by their size in bytes.
-    """
-    if rows.isStreaming or not is_small(rows):
-        return rows
-    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_SPREAD_TASKS), *keys)
 
+def gather(rows: DataFrame, *keys: str, expanding: bool = False) -> DataFrame:
+    """Bring equal keys together. After :func:`spread` by the same keys, Spark needs no second shuffle.
 
-def gather(rows: DataFrame, *keys: str) -> DataFrame:
-    """Bring equal keys together. After :func:`spread` by the same keys, Spark needs no second shuffle."""
-    spread_rows = spread(rows, *keys)
-    return rows.repartition(*keys) if spread_rows is rows else spread_rows
+    Args:
+        expanding: each row is about to become many, so tasks must not be merged by their size in bytes.
+    """
+    if is_small(rows):
+        return _over_few_tasks(rows, keys)
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys) if expanding else rows.repartition(*keys)
 
 
 def split_hot_groups(
@@ -107,6 +107,11 @@ def split_hot_groups(
     return rows.where(~F.coalesce(is_hot, F.lit(False))), rows.where(is_hot)
 
 
+def _over_few_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Without a fixed number, adaptive execution would merge such small tasks into one again.
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_SPREAD_TASKS), *keys)
+
+
 def _is_one_of(name: str, values: set) -> Column:
     matches = F.col(name).isin(sorted(values - {None}))
     return matches | F.col(name).isNull() if None in values else matches

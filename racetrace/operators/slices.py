@@ -27,7 +27,7 @@ def over_whole_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
     """Add window columns, sorting each group in one task."""
-    frames = Frames(listed(keys), listed([name for name in order if name not in keys] or order))
+    frames = Frames(listed(keys), listed(order))
     return rows.selectExpr(
         "*", *(f"{column.value('NULL', frames)} AS {quoted(name)}" for name, column in columns.items())
     )
@@ -87,6 +87,7 @@ class Slices:
 
     def _reaches(self, keys: Iterable[str], probe: str) -> str:
         """Whether a row's key is at or after the cut with that number, counted from 1."""
+        # As one string, thousands of cuts are a single literal to parse; the optimizer makes the array of it.
         condition = "true"
         for key, parts in reversed(list(zip(keys, zip(*self.cuts, strict=True), strict=True))):
             cut = f"try_element_at(CAST(split('{' '.join(map(str, parts))}', ' ') AS ARRAY<BIGINT>), {probe})"

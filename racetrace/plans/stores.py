@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +46,7 @@ def table_create_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_query(spark: SparkSession, data_dir: str, sql: str = RECORDS_PER_SESSION, year: int = YEAR) -> DataFrame:
     """Run SQL on the season tables by name, without copying them; by default, count a season's records."""
     tables = Tables(spark, data_dir)
-    database = new_database(spark)
+    database = Database.in_work_folder(spark)
     for name, rows in tables.season().items():
         database.attach(name, rows.schema, tables.path(name))
     return database.query(sql, year=year)
@@ -70,12 +69,7 @@ def guarded_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def new_database(spark: SparkSession) -> Database:
-    """An empty catalog database in a new work folder."""
-    return Database(spark, f"racetrace_{uuid.uuid4().hex}", work_folder(spark, "database"))
-
-
 def _database_with(spark: SparkSession, tables: dict[str, DataFrame]) -> Database:
-    database = new_database(spark)
+    database = Database.in_work_folder(spark)
     concurrently(spark, [partial(database.overwrite, name, rows) for name, rows in tables.items()])
     return database

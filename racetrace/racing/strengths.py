@@ -10,9 +10,13 @@ from racetrace.functions.expressions import named
 from racetrace.operators.iteration import STEPS_PER_SAVE, end_step, tuned_for_steps
 from racetrace.storage.workspace import materialize
 
+_PAIR_RECORD = ("a", "b", "games", "a_wins")
 # Per pair of drivers: their log strengths, a's wins beyond expectation, and the message to either side.
 _PAIR_STATE = ("a_level", "b_level", "surplus", "a_weight", "a_pull", "b_weight", "b_pull")
 
+# Far from the solution a Newton step can overshoot, so a log strength moves at most this far at a time.
+_LONGEST_MOVE = 2
+
 
 def pairwise_strengths(outcomes: DataFrame, tolerance: float = 5e-4, max_steps: int = 1000) -> DataFrame:
     """Each ``driver_key``'s ``duels``, ``wins`` and Bradley-Terry ``strength``, from ``winner`` and ``loser``.
@@ -62,37 +66,47 @@ def _per_driver(pairs: DataFrame, **aggregates: str) -> DataFrame:
     return sides.groupBy("driver_key").agg(*named(**aggregates))
 
 
-def _exchange_messages(pairs: DataFrame, stride: float) -> DataFrame:
-    """One step. A pair tells each driver a Gaussian over their log strength: ``pull / weight`` is its mean.
+def _beliefs(pairs: DataFrame, stride: float) -> DataFrame:
+    """Per driver: their new log strength, and the product of the prior with all messages to them.
 
-    Drivers move towards the combined mean. Each pair then linearises its likelihood there, and passes on
-    to either side what the other has heard from everyone else.
+    A message is a Gaussian over a log strength, with precision ``weight`` and mean ``pull / weight``.
     """
-    level = "max(level)"
-    prior_weight = f"1 / (1 + cosh({level}))"
-    weight = f"({prior_weight} + sum(weight))"
-    pull = f"({level} * {prior_weight} - tanh({level} / 2) + sum(pull))"
-    moved = f"{level} + {stride}D * greatest(-2, least(2, {pull} / {weight} - {level}))"
-    beliefs = _per_driver(pairs, belief=f"struct({moved} AS level, {weight} AS weight, {pull} AS pull)")
-
-    lead = "(of_a.level - of_b.level)"
-    surplus = f"(a_wins - games / (1 + exp(-{lead})))"
-    curvature = f"(games / (2 + 2 * cosh({lead})))"
-
-    def message(to: str, other: str, sign: int) -> list[str]:
-        heard_weight, heard_pull = f"(of_{other}.weight - {other}_weight)", f"(of_{other}.pull - {other}_pull)"
-        own_pull = f"{sign} * ({curvature} * {lead} + {surplus})"
-        return [
-            f"{curvature} * {heard_weight} / ({curvature} + {heard_weight}) AS {to}_weight",
-            f"({own_pull} * {heard_weight} + {curvature} * {heard_pull}) / ({curvature} + {heard_weight}) AS {to}_pull",
-        ]
+    heard = _per_driver(pairs, level="max(level)", heard_weight="sum(weight)", heard_pull="sum(pull)")
+    return heard.select(
+        "driver_key",
+        *named(
+            prior_weight="1 / (1 + cosh(level))",
+            weight="prior_weight + heard_weight",
+            pull="prior_weight * level - tanh(level / 2) + heard_pull",
+            new_level=f"level + {stride}D * greatest(-{_LONGEST_MOVE}, least({_LONGEST_MOVE}, pull / weight - level))",
+        ),
+    ).drop("prior_weight")
+
 
+def _exchange_messages(pairs: DataFrame, stride: float) -> DataFrame:
+    """One step: each pair linearises its likelihood anew, and tells either side what the other has heard elsewhere."""
+    beliefs = _beliefs(pairs, stride)
+    state = named(
+        a_level="a_new",
+        b_level="b_new",
+        curvature="games / (2 + 2 * cosh(a_new - b_new))",
+        surplus="a_wins - games / (1 + exp(b_new - a_new))",
+        own_pull="curvature * (a_new - b_new) + surplus",
+        a_weight="curvature * b_other_weight / (curvature + b_other_weight)",
+        a_pull="(curvature * b_other_pull + own_pull * b_other_weight) / (curvature + b_other_weight)",
+        b_weight="curvature * a_other_weight / (curvature + a_other_weight)",
+        b_pull="(curvature * a_other_pull - own_pull * a_other_weight) / (curvature + a_other_weight)",
+    )
+    heard_elsewhere = named(
+        a_other_weight="a_all_weight - a_weight",
+        a_other_pull="a_all_pull - a_pull",
+        b_other_weight="b_all_weight - b_weight",
+        b_other_pull="b_all_pull - b_pull",
+    )
     return (
-        pairs.join(beliefs.toDF("a", "of_a"), "a")
-        .join(beliefs.toDF("b", "of_b"), "b")
-        .selectExpr(
-            *("a", "b", "games", "a_wins", "of_a.level AS a_level", "of_b.level AS b_level", f"{surplus} AS surplus"),
-            *message("a", "b", 1),
-            *message("b", "a", -1),
-        )
+        pairs.join(beliefs.toDF("a", "a_all_weight", "a_all_pull", "a_new"), "a")
+        .join(beliefs.toDF("b", "b_all_weight", "b_all_pull", "b_new"), "b")
+        .select(*_PAIR_RECORD, "a_new", "b_new", *heard_elsewhere)
+        .select(*_PAIR_RECORD, *state)
+        .drop("curvature", "own_pull")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from racetrace.functions.expressions import literal, quoted
 from racetrace.storage.folders import qualified
+from racetrace.storage.workspace import work_folder
 
 
 class Database:
@@ -19,6 +21,11 @@ class Database:
         self.name = name
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {literal(qualified(spark, folder))}")
 
+    @classmethod
+    def in_work_folder(cls, spark: SparkSession) -> Database:
+        """An empty database under a name of its own, in a new work folder."""
+        return cls(spark, f"racetrace_{uuid.uuid4().hex}", work_folder(spark, "database"))
+
     def create_if_absent(self, table: str, schema: StructType) -> None:
         """Create an empty typed table. An existing one keeps its rows and its schema."""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._full_name(table)} ({schema.toDDL()}) USING parquet")

@@ -87,7 +87,7 @@ class VersionedTable:
     """A table that can be replaced whole, appended to, or changed by ``key``.
 
     A change by key writes only the new rows; reading hides the ones they replace with an anti join. After
-    ``MAX_PENDING_CHANGES`` of them the table is rewritten in one piece, which keeps that join small.
+    ``MAX_PENDING_CHANGES`` changes or appends the table is rewritten in one piece, which keeps reads cheap.
     """
 
     def __init__(
@@ -124,12 +124,10 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows, one per key, in place of any stored under the same keys."""
         self._write(UPSERT, rows, tag)
-        self._compact_if_due()
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, tag: str | None = None) -> None:
         """Drop everything stored under ``keys`` and add ``rows``, of which a key may have any number."""
         self._write(REPLACE_KEYS, rows, tag, keys)
-        self._compact_if_due()
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
@@ -166,7 +164,5 @@ class VersionedTable:
             if keys is not None:
                 writes.append(partial(PARQUET.write, keys.select(*self.key), f"{folder}/keys"))
             concurrently(self.spark, writes)
-
-    def _compact_if_due(self) -> None:
-        if len(self.versions.current()) > MAX_PENDING_CHANGES:
+        if kind != FULL and len(self.versions.current()) > MAX_PENDING_CHANGES:
             self.replace(self.read())

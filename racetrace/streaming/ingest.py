@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
@@ -47,7 +48,7 @@ class ResponseIngest(StreamJob):
 
     def _store(self, batch: DataFrame, tag: str) -> None:
         stored = self.answers.read().selectExpr(*REQUEST_KEY, "response_id AS stored_id")
-        with cached(batch.withColumn("body", *named(body="IF(records IS NULL, body, NULL)"))) as calls:
+        with cached(batch.withColumn("body", F.expr("IF(records IS NULL, body, NULL)"))) as calls:
             self.quarantine.append(calls.where("records IS NULL"), tag)
             self.answers.upsert(
                 latest_good(calls.where("records IS NOT NULL"))

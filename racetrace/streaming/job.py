@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from racetrace.session import configure, temporary_settings
 from racetrace.storage import folders
-from racetrace.storage.formats import PARQUET
+from racetrace.storage.formats import PARQUET, empty_frame
 
 # Used where the session has no setting of its own. Spark's default keeps all state on the heap.
 _STATE_ON_DISK = {
@@ -25,7 +25,8 @@ _STATE_ON_DISK = {
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark would skip a file that arrives with a modification time a week behind the newest.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -62,8 +63,9 @@ class StreamJob(ABC):
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/rows")
 
     def _appended(self, schema: StructType) -> DataFrame:
-        written = [path for path in [f"{self.folder}/rows"] if folders.exists(self.spark, path)]
-        return PARQUET.read(self.spark, schema, *written)
+        if not folders.exists(self.spark, f"{self.folder}/rows"):
+            return empty_frame(self.spark, schema)
+        return PARQUET.read(self.spark, schema, f"{self.folder}/rows")
 
     @staticmethod
     def _per_batch(rows: DataFrame, store: Callable[[DataFrame, str], None]) -> DataStreamWriter:

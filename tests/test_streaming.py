@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -59,6 +61,17 @@ def test_a_transfer_waits_for_the_mark_and_moves_each_file_once(spark, folder, p
     assert tuples(job.read().select("src_seq", "moved_in_run")) == [(0, 2), (0, 2), (1, 2)]
 
 
+def test_a_file_written_long_ago_is_not_skipped(spark, folder, positions):
+    job = FolderTransfer(spark, folder, str(positions.folder), schemas.POSITIONS)
+    mark_ready(spark, str(positions.folder))
+    positions.deliver(position(0, 0, 7, 1))
+    job.run(1)
+    positions.deliver(position(1, 0, 8, 2))
+    os.utime(max(positions.folder.glob("*.parquet")), (0, 0))
+    job.run(2)
+    assert tuples(job.read().select("src_seq", "moved_in_run")) == [(0, 1), (1, 2)]
+
+
 def test_only_a_newer_good_response_replaces_records_even_when_a_batch_is_replayed(spark, folder, tmp_path):
     inbox = Inbox(spark, tmp_path / "calls", schemas.RESPONSES)
     first, second = "position?session_key=1", "position?session_key=2"
