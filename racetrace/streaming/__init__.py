@@ -2,5 +2,5 @@
 
 Timing feeds correct records a day late, and no record may be lost, so none of these jobs has a watermark.
 Their results do not depend on arrival order, batching or restarts. The price is state that only grows: it
-is kept in RocksDB, on disk, and a new season should get a new job folder.
+is kept on disk, in RocksDB or in tables, and a new season should get a new job folder.
 """

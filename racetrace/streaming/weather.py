@@ -9,8 +9,22 @@ from racetrace.functions.expressions import named
 from racetrace.functions.timestamps import MICROS_PER_SECOND, micros_between, period_number
 from racetrace.racing.log import dated
 from racetrace.schemas import DOUBLE, INSTANT, LONG, TEXT, schema_of
+from racetrace.storage.versioned import VersionedTable
+from racetrace.storage.workspace import cached
 from racetrace.streaming.job import StreamJob
 
+# Records and readings in one table. A reading has no session_key.
+_SEEN = schema_of(
+    meeting_key=LONG,
+    session_key=LONG,
+    src_seq=LONG,
+    instant=INSTANT,
+    period=LONG,
+    driver_number=LONG,
+    position=LONG,
+    condition=TEXT,
+    temperature=DOUBLE,
+)
 _MATCHES = schema_of(
     session_key=LONG,
     src_seq=LONG,
@@ -27,47 +41,57 @@ _MATCHES = schema_of(
 class WeatherMatch(StreamJob):
     """Pairs each record, once, with every reading of its meeting that is younger than ``max_age_seconds``.
 
-    Streaming joins get no adaptive help with hot keys. The join key therefore also holds the time period
-    and a salt: a busy period's records spread over ``salts`` keys, and the few readings go to all of them.
-    Neither parameter can change once the job has a checkpoint.
+    Without a watermark, Spark's own join of two streams would hold both of them whole in its state store,
+    and could not split a hot key. So the rows seen are kept in a table, of which a batch reads only the
+    periods near its own. The maximum age is the length of a period and cannot change later.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_age_seconds: int = 180, salts: int = 4) -> None:
+    def __init__(self, spark: SparkSession, folder: str, max_age_seconds: int = 180) -> None:
         super().__init__(spark, folder)
         self._max_age_seconds = max_age_seconds
-        self._salts = salts
+        self.seen = VersionedTable(spark, f"{folder}/seen", _SEEN)
+        self.table = VersionedTable(spark, f"{folder}/matches", _MATCHES)
 
     def read(self) -> DataFrame:
         """The matches so far."""
-        return self._appended(_MATCHES)
+        return self.table.read()
 
     def _writer(self, positions: DataFrame, weather: DataFrame) -> DataStreamWriter:
-        period = period_number("instant", self._max_age_seconds)
-        records = (
-            dated(positions.where("meeting_key IS NOT NULL"))
-            .dropDuplicates(["session_key", "src_seq"])
-            .select(
-                "meeting_key",
-                "session_key",
-                "src_seq",
-                "driver_number",
-                "position",
-                *named(datetime="instant", period=period, salt=f"int(pmod(xxhash64(src_seq), {self._salts}))"),
-            )
-        )
-        readings = (
-            dated(weather)
-            .dropDuplicates(["meeting_key", "src_seq"])
-            .select(
-                "meeting_key",
-                "temperature",
-                "condition",
-                *named(weather_seq="src_seq", observed_at="instant", period=f"explode(array({period}, {period} + 1))"),
+        both = dated(positions.where("meeting_key IS NOT NULL").unionByName(weather, allowMissingColumns=True))
+        period = named(period=period_number("instant", self._max_age_seconds))
+        return self._per_batch(both.select("*", *period).select(*_SEEN.names), self._store)
+
+    def _store(self, batch: DataFrame, tag: str) -> None:
+        with cached(batch) as arrived:
+            first, last = arrived.selectExpr("min(period) - 1", "max(period) + 1").first()
+            if first is None:
+                return
+            nearby = self.seen.read().where(f"period BETWEEN {first} AND {last}")
+            once_each = (
+                arrived.selectExpr("*", "true AS is_new")
+                .union(nearby.selectExpr("*", "false"))
+                .groupBy(*(name for name in _SEEN.names if name != "temperature"))
+                .agg(*named(temperature="any_value(temperature)", is_new="bool_and(is_new)"))
             )
-            .selectExpr("*", f"explode(sequence(0, {self._salts - 1})) AS salt")
+            # In this order, a batch that is replayed after a failure finds the same rows new.
+            with cached(once_each) as rows:
+                self.table.append(self._new_matches(rows), tag)
+                self.seen.append(rows.where("is_new"), tag)
+
+    def _new_matches(self, rows: DataFrame) -> DataFrame:
+        records = rows.where("session_key IS NOT NULL").drop("temperature", "condition")
+        readings = rows.where("session_key IS NULL").selectExpr(
+            "meeting_key",
+            "explode(array(period, period + 1)) AS period",
+            "src_seq AS weather_seq",
+            "instant AS observed_at",
+            "temperature",
+            "condition",
+            "is_new AS is_new_reading",
         )
-        age = micros_between("observed_at", "datetime")
-        matches = records.join(readings, ["meeting_key", "period", "salt"]).where(
-            f"{age} >= 0 AND {age} < {self._max_age_seconds * MICROS_PER_SECOND}"
+        oldest = self._max_age_seconds * MICROS_PER_SECOND - 1
+        return (
+            records.join(readings, ["meeting_key", "period"])
+            .where(f"(is_new OR is_new_reading) AND {micros_between('observed_at', 'instant')} BETWEEN 0 AND {oldest}")
+            .withColumnRenamed("instant", "datetime")
         )
-        return self._appending(matches.select(*_MATCHES.names))
