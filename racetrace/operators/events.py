@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from racetrace.functions.expressions import listed, named, quoted
 from racetrace.operators.ordered import OrderedGroups
 from racetrace.operators.running import dense_rank, previous, running_sum
-from racetrace.operators.skew import Sizing, gather, split_hot_groups
-from racetrace.operators.slices import Slices, over_whole_groups
-from racetrace.storage.workspace import materialize
+from racetrace.operators.skew import Sizing, Split, gather, split_hot_groups
+from racetrace.operators.slices import over_whole_groups
 
 BLOCK_SIZE = 1000
 
@@ -50,19 +49,14 @@ DEFAULT_COLUMNS = LogColumns()
 def number_events(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS, sized_by: Sizing | None = None) -> DataFrame:
     """Add ``event_no`` to every row.
 
-    In a hot group only the distinct moments are ranked and then joined back, so even a single moment with
-    a large share of all rows is left to a join that Spark can split.
+    Ordinary groups take one dense rank. Hot groups are indexed row by row, which splits even a single
+    moment, or a single repeated row, that holds a large share of the log.
     """
-    group, order, ranks = columns.group, [columns.time], {"event_no": dense_rank()}
-    ordinary, hot = split_hot_groups(log, group, sized_by)
-    numbered = over_whole_groups(ordinary, group, order, ranks)
-    if hot is None:
+    split = split_hot_groups(log, columns.group, sized_by)
+    numbered = over_whole_groups(split.ordinary, columns.group, [columns.time], {"event_no": dense_rank()})
+    if split.hot is None:
         return numbered
-
-    moments = materialize(hot.select(*group, *order).distinct(), "hot-moments")
-    slices = Slices.fit(moments, order)
-    events = slices.over(slices.scatter(moments, group), group, ranks)
-    return numbered.unionByName(_at_events(hot, events, columns))
+    return numbered.unionByName(_indexed(split, columns).hot.select(*numbered.columns))
 
 
 def rows_at_event(log: DataFrame, event_no: int, columns: LogColumns = DEFAULT_COLUMNS) -> DataFrame:
@@ -73,14 +67,16 @@ def rows_at_event(log: DataFrame, event_no: int, columns: LogColumns = DEFAULT_C
     rank = f"dense_rank() OVER (PARTITION BY {listed(columns.group)} ORDER BY {quoted(columns.time)})"
 
     def ranked_there(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{rank} AS event_no").where(f"event_no = {event_no:d}")
+        return rows.selectExpr("*", f"{rank} AS _rank").where(f"_rank = {event_no:d}").drop("_rank")
 
-    ordinary, hot = split_hot_groups(log, columns.group)
-    found = ranked_there(ordinary)
-    if hot is not None:
-        events = ranked_there(hot.select(*columns.group, columns.time).distinct())
-        found = found.unionByName(_at_events(hot, events, columns))
-    return found.drop("event_no")
+    split = split_hot_groups(log, columns.group)
+    if split.hot is None:
+        return ranked_there(log)
+    moment = [*columns.group, columns.time]
+    wanted = ranked_there(split.hot.select(*moment).distinct()).selectExpr(f"struct({listed(moment)}) AS _wanted")
+    # The broadcast has one row per hot group.
+    hot = split.hot.join(F.broadcast(wanted), F.expr(f"struct({listed(moment)}) = _wanted"), "left_semi")
+    return ranked_there(split.ordinary).union(hot)
 
 
 def starters(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS) -> DataFrame:
@@ -111,30 +107,22 @@ def event_range(bounds: DataFrame, last: str = "max_event_no") -> DataFrame:
 
 
 def index_rows(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS) -> DataFrame:
-    """Add ``event_no`` and a gapless 0-based ``row_index`` by event and arrival.
+    """Add ``event_no`` and a gapless 0-based ``row_index`` by event and arrival."""
+    return _indexed(split_hot_groups(log, columns.group), columns).rows().select(*log.columns, "event_no", "row_index")
+
+
+def _indexed(split: Split, columns: LogColumns) -> OrderedGroups:
+    """Identical rows are counted, indexed as one and multiplied again afterwards."""
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.columns).agg(*named(_copies="count(*)"))
 
-    Identical rows are counted, indexed as one and multiplied again afterwards.
-    """
     time = quoted(columns.time)
     return (
-        OrderedGroups.of(
-            log,
-            columns.group,
-            [columns.time, *columns.arrival],
-            reduce=lambda rows: rows.groupBy(*log.columns).agg(*named(_copies="count(*)")),
-        )
+        OrderedGroups.of_split(split, columns.group, [columns.time, *columns.arrival], count_copies)
         .over(_last=running_sum("_copies"), _before=previous(time))
         .over(event_no=running_sum(f"IF(_last > _copies AND {time} <=> _before, 0, 1)"))
         .with_columns(_first="_last - _copies + 1")
         .in_blocks("_first", "_last", BLOCK_SIZE)
-        .rows()
-        .select(*log.columns, "event_no", *named(row_index="explode(sequence(_first - 1, _last - 1))"))
+        .with_columns(row_index="explode(sequence(_first - 1, _last - 1))")
     )
-
-
-def _at_events(log: DataFrame, events: DataFrame, columns: LogColumns) -> DataFrame:
-    """The log's rows at the given events, with their ``event_no``."""
-    keys = {f"_moment{n}": quoted(name) for n, name in enumerate([*columns.group, columns.time])}
-    same_moment = F.expr(" AND ".join(f"{alias} <=> {name}" for alias, name in keys.items()))
-    # Once stored, the events have a known size, and if they are few the log is not shuffled at all.
-    return log.join(materialize(events.select(*named(**keys), "event_no"), "hot-events"), same_moment).drop(*keys)

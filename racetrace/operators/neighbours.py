@@ -66,7 +66,7 @@ class _CellSearch:
         total = max(candidates.count(), 1)
         depth = min(_MAX_DEPTH, max(0, math.ceil(math.log2(total / cell_size))))
         wanted = max(_SAMPLES_PER_CELL << depth, cell_size)
-        sample = candidates.select("vector").sample(min(1.0, wanted / total), seed=0).take(2 * wanted)
+        sample = candidates.select("vector").sample(fraction=min(1.0, wanted / total), seed=0).take(2 * wanted)
         self._cells = cells.Cells.fit(np.array([row.vector for row in sample]), depth)
         # Beyond the greatest depth, cells are shared out at random so that tasks stay the same size.
         self._shards = math.ceil(total / (cell_size << depth))

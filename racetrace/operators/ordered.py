@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from racetrace.functions.expressions import named
 from racetrace.operators.running import Running
-from racetrace.operators.skew import Sizing, gather, split_hot_groups
+from racetrace.operators.skew import Sizing, Split, gather, split_hot_groups
 from racetrace.operators.slices import SLICE, Slices, over_whole_groups
-from racetrace.storage.workspace import materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -53,21 +52,24 @@ class OrderedGroups:
                 could separate. For hot groups it runs before any shuffle.
             sized_by: a cheaper way to estimate the groups' sizes than computing ``rows``.
         """
-        ordinary, hot = split_hot_groups(rows, group, sized_by)
-        arranged = cls(tuple(group), tuple(order), reduce(gather(ordinary, *group)))
-        if hot is None:
+        return cls.of_split(split_hot_groups(rows, group, sized_by), group, order, reduce)
+
+    @classmethod
+    def of_split(cls, split: Split, group: Sequence[str], order: Sequence[str], reduce: Step) -> OrderedGroups:
+        """Like :meth:`of`, for rows whose hot groups have been found already."""
+        arranged = cls(tuple(group), tuple(order), reduce(gather(split.ordinary, *group)))
+        if split.hot is None:
             return arranged
-        hot = materialize(reduce(hot), "hot-groups")
-        return replace(arranged, hot=hot, slices=Slices.fit(hot, order))
+        return replace(arranged, hot=reduce(split.hot), slices=Slices.fit(split.hot, order, split.estimated_hot_rows))
 
     def over(self, *within: str, **columns: Running) -> OrderedGroups:
         """Add window columns, computed per group and, inside it, per value of the ``within`` columns."""
         keys = [*self.group, *within]
-        windowed = replace(self, ordinary=over_whole_groups(self.ordinary, keys, self.order, columns))
-        if self.hot is None:
-            return windowed
-        scattered = self.hot if SLICE in self.hot.columns else self.slices.scatter(self.hot, self.group)
-        return replace(windowed, hot=self.slices.over(scattered, keys, columns))
+        return replace(
+            self,
+            ordinary=over_whole_groups(self.ordinary, keys, self.order, columns),
+            hot=None if self.hot is None else self.slices.over(self.hot, keys, columns),
+        )
 
     def transform(self, step: Step) -> OrderedGroups:
         """Apply a step that works within groups. Later windows need the group and order columns kept."""

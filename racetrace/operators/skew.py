@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from racetrace.functions.expressions import listed, named, quoted
 from racetrace.session import shuffle_width
 
 HOT_GROUP_ROWS_SETTING = "spark.racetrace.hotGroupRows"
@@ -47,12 +48,21 @@ class Sizing:
     def sample(self, group: Sequence[str], fraction: float) -> DataFrame:
         """The group columns of a random fraction of the rows."""
         keys = group if self.lookup is None else [key for key in self.rows.columns if key in self.lookup.columns]
-        sampled = self.rows.select(*keys).sample(fraction, seed=0)
+        sampled = self.rows.select(*keys).sample(fraction=fraction, seed=0)
         if self.lookup is not None:
             sampled = sampled.join(self.lookup, keys).select(*group)
         return sampled if self.others is None else sampled.union(Sizing(self.others).sample(group, fraction))
 
 
+@dataclass(frozen=True)
+class Split:
+    """Rows divided by the size of their groups. ``hot`` holds a bounded number of groups, or is None."""
+
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+    estimated_hot_rows: int = 0
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the tables that a frame reads are together below ``spark.racetrace.smallInputBytes``."""
     limit = int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
@@ -76,35 +86,36 @@ def gather(rows: DataFrame, *keys: str, expanding: bool = False) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys) if expanding else rows.repartition(*keys)
 
 
-def split_hot_groups(
-    rows: DataFrame, group: Sequence[str], sized_by: Sizing | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of groups above ``spark.racetrace.hotGroupRows`` if any are.
+def split_hot_groups(rows: DataFrame, group: Sequence[str], sized_by: Sizing | None = None) -> Split:
+    """Separate the groups with more rows than ``spark.racetrace.hotGroupRows`` from the rest.
 
     Sizes are estimated from a sample. Only the keys of the largest few groups per shuffle task are
     fetched: any other group is too small a share of the data to hold up a stage.
     """
     sizing = sized_by or Sizing(rows)
     if sizing.is_small():
-        return rows, None
+        return Split(rows)
 
     spark = rows.sparkSession
     threshold = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     fraction = min(1.0, _SAMPLES_PER_HOT_GROUP / threshold)
+    # The lists per column reach the file scan; the hash rules out other combinations of their values.
+    keys = [*map(quoted, group), f"xxhash64({listed(group)})"]
     largest = (
         sizing.sample(group, fraction)
         .groupBy(*group)
-        .agg(F.expr("count(*) AS _sampled"))
+        .agg(*named(_sampled="count(*)"))
         .where(f"_sampled > {threshold * fraction}")
         .orderBy(F.desc("_sampled"))
+        .selectExpr(*keys, "_sampled")
         .take(min(4 * shuffle_width(spark), _MOST_HOT_GROUPS))
     )
     if not largest:
-        return rows, None
+        return Split(rows)
 
-    # One list per column reaches the file scan. It may match a few more groups, but always whole ones.
-    is_hot = reduce(operator.and_, (_is_one_of(key, {row[key] for row in largest}) for key in group))
-    return rows.where(~F.coalesce(is_hot, F.lit(False))), rows.where(is_hot)
+    *values, sampled = zip(*largest, strict=True)
+    is_hot = reduce(operator.and_, map(_is_one_of, keys, values))
+    return Split(rows.where(~F.coalesce(is_hot, F.lit(False))), rows.where(is_hot), int(sum(sampled) / fraction))
 
 
 def _over_few_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -112,6 +123,6 @@ def _over_few_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_SPREAD_TASKS), *keys)
 
 
-def _is_one_of(name: str, values: set) -> Column:
-    matches = F.col(name).isin(sorted(values - {None}))
-    return matches | F.col(name).isNull() if None in values else matches
+def _is_one_of(key: str, values: Sequence[object]) -> Column:
+    matches = F.expr(key).isin(sorted(set(values) - {None}))
+    return matches | F.expr(key).isNull() if None in values else matches

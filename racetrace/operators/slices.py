@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,12 +13,11 @@ from racetrace.functions.expressions import listed, named, quoted
 from racetrace.functions.timestamps import MICROS_PER_SECOND
 from racetrace.operators.running import Frames, Running
 from racetrace.session import shuffle_width
-from racetrace.storage.workspace import materialize
 
 SLICE = "_slice"
 
 _SLICES_PER_TASK = 8
-_MOST_SLICES = 20_000
+_MOST_SLICES = 10_000
 _SAMPLES_PER_SLICE = 20
 _BEFORE_EVERYTHING = -(2**63)
 
@@ -44,55 +43,60 @@ class Slices:
     cuts: tuple[tuple[int, ...], ...]
 
     @classmethod
-    def fit(cls, rows: DataFrame, order: Sequence[str]) -> Slices:
-        """Choose the cuts from a fixed-size sample of stored rows. Poor cuts cost balance, never results."""
+    def fit(cls, rows: DataFrame, order: Sequence[str], estimated_rows: int) -> Slices:
+        """Choose the cuts from a sample of bounded size. Poor cuts cost balance, never results."""
         slices = min(_SLICES_PER_TASK * shuffle_width(rows.sparkSession), _MOST_SLICES)
-        fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(rows.count(), 1))
-        keys = rows.selectExpr(*(_as_integer(rows, name) for name in order))
-        sample = sorted(tuple(row) for row in keys.sample(fraction, seed=0).collect())
-        return cls(tuple(order), tuple(sorted(set(sample[:: max(1, len(sample) // slices)]))))
-
-    def scatter(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        """Add each row's ``SLICE`` number, and bring each slice of a group together in one task."""
-        keys = {f"_key{n}": _as_integer(rows, name) for n, name in enumerate(self.order)}
-        numbered = rows.select("*", *named(**keys, **{SLICE: "0"}))
-        # A binary search, unrolled so that it compiles with the rest of the stage.
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            probe = f"{SLICE} + {1 << bit}"
-            numbered = numbered.withColumn(SLICE, F.expr(f"IF({self._reaches(keys, probe)}, {probe}, {SLICE})"))
-        return numbered.drop(*keys).repartition(*group, SLICE)
-
-    def over(self, scattered: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
-        """Add window columns per ``keys``, sorting each slice on its own.
-
-        A first pass stores what each slice needs to know about the others. Only these summaries, one row
-        per slice, ever meet in one task.
+        wanted = slices * _SAMPLES_PER_SLICE
+        keys = rows.select(*named(**{name: _as_integer(rows, name) for name in order}))
+        sampled = keys.sample(fraction=min(1.0, wanted / max(estimated_rows, 1)), seed=0)
+        sample = sorted(map(tuple, sampled.orderBy(F.xxhash64(*order)).take(2 * wanted)))
+        cuts = sorted(set(sample[:: max(1, len(sample) // slices)]))
+        return cls(tuple(order), tuple(cuts or [(0,) * len(order)]))
+
+    def over(self, rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+        """Add each row's ``SLICE`` and the window columns per ``keys``, sorting each slice on its own.
+
+        The shuffled slices are read twice: to summarise them, and to finish each with what it needs to
+        know about the others. Only the summaries, one row per slice, ever meet in one task.
         """
-        numbers = [_as_integer(scattered, name) for name in self.order]
+        # Packed, the rows look the same to both readers, so Spark shuffles them once instead of pruning two
+        # copies of the plan. Packed keys also join when they are null.
+        part = [SLICE, "_keys"]
+        payload = listed(name for name in rows.columns if name != SLICE)
+        slices = (
+            self._numbered(rows)
+            .selectExpr(SLICE, f"struct({listed(keys)}) AS _keys", f"struct({payload}) AS _row")
+            .repartition(*part)
+            .selectExpr(*part, "inline(array(_row))")
+        )
+        numbers = [_as_integer(rows, name) for name in self.order]
         order = numbers[0] if len(numbers) == 1 else f"struct({', '.join(numbers)})"
-        partition = [*keys, SLICE]
-        across, within = Frames(listed(keys), SLICE), Frames(listed(partition), listed(self.order))
-        owners = {f"_of{n}": quoted(name) for n, name in enumerate(partition)}
+        across, within = Frames("_keys", SLICE), Frames(listed(part), listed(self.order))
         carried = {f"_carry{n}": column for n, column in enumerate(columns.values())}
 
-        carries = materialize(
-            scattered.groupBy(*partition)
+        carries = (
+            slices.groupBy(*part)
             .agg(*named(**{name: column.summary(order) for name, column in carried.items()}))
-            .select(*named(**owners, **{name: column.carry(name, across) for name, column in carried.items()})),
-            "carries",
+            .select(*part, *named(**{name: column.carry(name, across) for name, column in carried.items()}))
         )
-        same_slice = F.expr(" AND ".join(f"{owner} <=> {key}" for owner, key in owners.items()))
         values = {name: carried[carry].value(carry, within) for name, carry in zip(columns, carried, strict=True)}
-        return scattered.join(carries, same_slice, "left").select("*", *named(**values)).drop(*owners, *carried)
-
-    def _reaches(self, keys: Iterable[str], probe: str) -> str:
-        """Whether a row's key is at or after the cut with that number, counted from 1."""
-        # As one string, thousands of cuts are a single literal to parse; the optimizer makes the array of it.
-        condition = "true"
-        for key, parts in reversed(list(zip(keys, zip(*self.cuts, strict=True), strict=True))):
-            cut = f"try_element_at(CAST(split('{' '.join(map(str, parts))}', ' ') AS ARRAY<BIGINT>), {probe})"
-            condition = f"({key} > {cut} OR {key} = {cut} AND {condition})"
-        return condition
+        joined = slices.join(carries.hint("shuffle_hash"), part, "left")
+        return joined.select("*", *named(**values)).drop("_keys", *carried)
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        """Add ``SLICE``, the number of cuts at or before the row's key, unless an earlier window has."""
+        if SLICE in rows.columns:
+            return rows
+        keys = {f"_key{n}": _as_integer(rows, name) for n, name in enumerate(self.order)}
+        reaches = "true"
+        for n, key in reversed(list(enumerate(keys))):
+            # As one string, thousands of cuts are a single literal to parse; the optimizer makes the array.
+            cuts = f"CAST(split('{' '.join(str(cut[n]) for cut in self.cuts)}', ' ') AS ARRAY<BIGINT>)"
+            probed = f"try_element_at({cuts}, _found + _stride)"
+            reaches = f"({key} > {probed} OR {key} = {probed} AND {reaches})"
+        strides = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
+        binary_search = f"aggregate(array({strides}), 0, (_found, _stride) -> IF({reaches}, _found + _stride, _found))"
+        return rows.select("*", *named(**keys)).selectExpr("*", f"coalesce({binary_search}, 0) AS {SLICE}").drop(*keys)
 
 
 def _as_integer(rows: DataFrame, name: str) -> str:

@@ -204,15 +204,17 @@ class Timeline:
         With ``nameless``, the reports without an entity form a line too, so that a group without starters
         keeps its events.
         """
+        c = self._columns
         reports = self._reports if nameless else self._reports.where(f"{self._entity} IS NOT NULL")
+        counted = named(
+            **{c.value: "IF(event_no = 1, _first_value, _known_value)"},
+            arrival="IF(event_no = 1, _first_arrival, _known_arrival)",
+            candidates="IF(event_no = 1, _reports, _known_reports)",
+        )
         return (
             reports.where("event_no = 1 OR _known_value IS NOT NULL")
-            .with_columns(
-                **{self._columns.value: "IF(event_no = 1, _first_value, _known_value)"},
-                arrival="IF(event_no = 1, _first_arrival, _known_arrival)",
-                candidates="IF(event_no = 1, _reports, _known_reports)",
-            )
-            .over(self._columns.entity, _first_event=overall_min("event_no"), _next_event=following("event_no"))
+            .transform(lambda rows: rows.select(*c.group, c.time, c.entity, "event_no", "max_event_no", *counted))
+            .over(c.entity, _first_event=overall_min("event_no"), _next_event=following("event_no"))
             .where("_first_event = 1")
             .with_columns(last_event="coalesce(_next_event - 1, max_event_no)")
         )

@@ -25,6 +25,8 @@ BY_MEETING = ("meeting_key",)
 
 MOST_LISTED_SESSIONS = 200
 
+_SAYS_WHO_AND_WHERE = "driver_number IS NOT NULL AND position IS NOT NULL"
+
 
 def sessions_named(rows: DataFrame, *names: str) -> DataFrame:
     """The rows with exactly one of these session names."""
@@ -66,14 +68,18 @@ def with_instant(rows: DataFrame, by: Sequence[str] = BY_SESSION) -> DataFrame:
 
 def dated(rows: DataFrame, by: Sequence[str] = BY_SESSION) -> DataFrame:
     """Only the rows with a readable ``date``, with its ``instant``."""
-    # A filter on a plain projection would parse every date twice; it cannot pass a generator.
-    parsed = spread(rows, *by).selectExpr("*", f"explode(array({instant('date')})) AS instant")
-    return parsed.where("instant IS NOT NULL")
+    return without_undated(with_instant(rows, by))
+
+
+def without_undated(rows: DataFrame) -> DataFrame:
+    """The rows that have an ``instant``."""
+    # A plain filter would be pushed below the parsing and repeat it; it cannot pass a generator.
+    return rows.withColumn("instant", F.expr("explode(array(instant))")).where("instant IS NOT NULL")
 
 
 def complete_records(positions: DataFrame, by: Sequence[str] = BY_SESSION) -> DataFrame:
     """The records that say who was where and when, repeats included."""
-    return dated(positions.where("driver_number IS NOT NULL AND position IS NOT NULL"), by)
+    return dated(positions.where(_SAYS_WHO_AND_WHERE), by)
 
 
 def first_to_arrive(records: DataFrame, *kept: str) -> DataFrame:
@@ -85,8 +91,14 @@ def first_to_arrive(records: DataFrame, *kept: str) -> DataFrame:
 
 def position_changes(positions: DataFrame, sessions: DataFrame | None = None) -> OrderedGroups:
     """The changes of the given sessions, or of all, in time order."""
-    records = complete_records(positions if sessions is None else in_sessions(positions, sessions))
-    return OrderedGroups.of(records, ["session_key"], ["instant"], reduce=first_to_arrive, sized_by=Sizing(positions))
+    chosen = positions if sessions is None else in_sessions(positions, sessions)
+    return OrderedGroups.of(
+        with_instant(chosen.where(_SAYS_WHO_AND_WHERE)),
+        BY_SESSION,
+        ["instant"],
+        reduce=lambda records: first_to_arrive(without_undated(records)),
+        sized_by=Sizing(positions),
+    )
 
 
 def session_timelines(positions: DataFrame, sessions: DataFrame | None = None) -> Timeline:

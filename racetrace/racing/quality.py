@@ -9,7 +9,7 @@ from racetrace.functions.timestamps import MICROS_PER_SECOND, micros_between
 from racetrace.operators.ordered import OrderedGroups
 from racetrace.operators.running import max_before, overall_min
 from racetrace.operators.skew import Sizing
-from racetrace.racing.log import dated, with_instant
+from racetrace.racing.log import with_instant, without_undated
 from racetrace.storage.workspace import materialize
 
 
@@ -53,10 +53,12 @@ def position_verdicts(positions: DataFrame, sessions: DataFrame) -> DataFrame:
 def late_arrivals(positions: DataFrame) -> DataFrame:
     """Per session: how many records arrived after one with a later instant, and by how much at worst."""
     delay = micros_between("instant", "_latest")
-    records = dated(positions).select("session_key", "src_seq", "instant")
     return (
         OrderedGroups.of(
-            records, ["session_key"], ["src_seq"], reduce=lambda rows: rows.distinct(), sized_by=Sizing(positions)
+            with_instant(positions).select("session_key", "src_seq", "instant"),
+            ["session_key"],
+            ["src_seq"],
+            reduce=lambda records: without_undated(records).distinct(),
         )
         .over(_latest=max_before("instant"))
         .aggregate(

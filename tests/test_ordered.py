@@ -57,11 +57,19 @@ def test_a_hot_group_is_cut_into_even_slices(skewed):
     assert max(sizes) < sum(sizes) / 20
 
 
+def test_summaries_and_rows_of_a_hot_group_share_one_shuffle(skewed, capsys):
+    hot = OrderedGroups.of(skewed, ["g"], ["t"]).over(before=running.previous("t")).hot
+    hot.collect()
+    hot.explain()
+    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert (final_plan.count("Range ("), final_plan.count("ReusedExchange")) == (1, 1)
+
+
 def test_sizes_can_come_from_a_lookup(spark, skewed):
     regions = spark.range(500).selectExpr("id AS g", "-id AS region")
-    ordinary, hot = split_hot_groups(skewed.join(regions, "g"), ["region"], Sizing(skewed, lookup=regions))
-    assert tuples(hot.select("region").distinct()) == [(0,)]
-    assert ordinary.count() + hot.count() == 30_000
+    split = split_hot_groups(skewed.join(regions, "g"), ["region"], Sizing(skewed, lookup=regions))
+    assert tuples(split.hot.select("region").distinct()) == [(0,)]
+    assert split.ordinary.count() + split.hot.count() == 30_000
 
 
 def test_hot_groups_cannot_be_ordered_by_text(spark):
