@@ -104,12 +104,17 @@ def load_season(spark: SparkSession, feeds: Feeds, year: int, target: str) -> Se
     store.create_if_absent()
     crawl = crawl_season(feeds, year, f"{target}/crawls/{year}-after-{store.versions.current()[-1].number}")
     failed = crawl.feed_status.where("load_status = 'error'").select("base_url")
+    failures = Observation()
 
     def rows_of(name: str) -> DataFrame:
         if name == "feeds":
-            return crawl.feed_status
+            return crawl.feed_status.observe(
+                failures, *named(feeds="count(cause)", example="min(base_url || ' ' || cause)")
+            )
         return crawl.levels[name].records(*_REQUESTED_BY.get(name, ())).join(failed, "base_url", "left_anti")
 
     store.publish(rows_of)
+    if failures.get["feeds"]:
+        log.warning("%(feeds)d feeds were left out, for example %(example)s", failures.get)
     log.info("season %d is ready in %s", year, store.folder())
     return store

@@ -1,6 +1,6 @@
 """Bringing stored tables up to date with a later crawl.
 
-What a refresh writes is in proportion to what changed, and running it again writes nothing.
+What a refresh writes is in proportion to what changed, and running it again changes nothing.
 """
 
 from __future__ import annotations

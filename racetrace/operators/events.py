@@ -28,7 +28,7 @@ class LogColumns:
         entity: whose value changes.
         time: when it changes; an integer or a timestamp.
         value: what it changes to.
-        arrival: the order in which rows arrived; of simultaneous reports the first counts.
+        arrival: integers that give the order in which rows arrived; of simultaneous reports the first counts.
     """
 
     group: tuple[str, ...] = ("session_key",)
