@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from racetrace.functions.expressions import named
 from racetrace.jobs.crawl import FEED_STATUS, crawl_season
