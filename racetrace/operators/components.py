@@ -1,56 +1,79 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by repeated contraction inside tasks."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from racetrace.functions.expressions import named
-from racetrace.operators.iteration import tuned_for_steps
-from racetrace.storage.workspace import checkpointed, materialize
+from racetrace.storage.workspace import materialize
+from racetrace.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
 
-# Under one hash a shallow graph collapses within its diameter; a fresh one breaks up long chains.
-_STEPS_PER_SALT = 4
+# A task contracts its links in lots of this size, which bounds its memory.
+_LINKS_PER_LOT = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each ``node`` of the undirected links ``a``–``b``: its component's smallest node and size.
+    """For each ``node`` of the undirected links ``a``–``b``: its ``component``'s smallest node and ``size``."""
+    labels = materialize(component_labels(links), "components")
+    sizes = materialize(labels.groupBy("component").agg(*named(size="count(*)")), "sizes")
+    return labels.join(sizes, "component").select("node", "component", "size")
+
 
-    A node without links is given as a link to itself. In each step every node merges into the member of
-    its neighbourhood with the lowest hash. Each new hash shrinks any graph by a constant factor on average,
-    so a chain of any length takes a logarithmic number of ever smaller steps.
+def component_labels(links: DataFrame) -> DataFrame:
+    """For each ``node`` of the undirected bigint links ``a``–``b``: the smallest node that it reaches.
+
+    A node without links is given as a link to itself. In each step, every task shrinks the links that it holds
+    to one root per piece. Roots that share a node are linked, and form the next, smaller graph. Links are dealt
+    to the end with the higher hash, and a fresh hash per step shrinks even a chain by a constant factor.
+    Adaptive execution splits the links of a hub over several tasks.
     """
-    links = materialize(links.select("a", "b").distinct(), "links")
-    with tuned_for_steps(links):
-        merges = []
-        while not merges or not links.isEmpty():
-            merges.append(_merge_targets(links, salt=len(merges) // _STEPS_PER_SALT))
-            links = materialize(_contracted(links, merges[-1]), "links")
-
-        # Composed from the smallest graph back to the largest. A label is unique only within its step.
-        labels = merges.pop().selectExpr("node", f"struct({len(merges)} AS step, target) AS label")
-        while merges:
-            labels = (
-                merges.pop()
-                .join(labels.withColumnRenamed("node", "target"), "target", "left")
-                .selectExpr("node", f"coalesce(label, struct({len(merges)} AS step, target)) AS label")
-            )
-        labels = materialize(labels, "components")
-
-    components = materialize(labels.groupBy("label").agg(*named(component="min(node)", size="count(*)")), "sizes")
-    return labels.join(components, "label").drop("label")
-
-
-def _merge_targets(links: DataFrame, salt: int) -> DataFrame:
-    neighbourhoods = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, member)")
-    targets = neighbourhoods.groupBy("node").agg(*named(target=f"min_by(member, xxhash64(member, {salt}))"))
-    return checkpointed(targets, eager=False)
-
-
-def _contracted(links: DataFrame, targets: DataFrame) -> DataFrame:
-    return (
-        links.join(targets.toDF("a", "new_a"), "a")
-        .join(targets.toDF("b", "new_b"), "b")
-        .where("new_a != new_b")
-        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        .distinct()
-    )
+    steps = []
+    while not steps or not links.isEmpty():
+        higher_end = f"if(xxhash64(a, {len(steps)}) > xxhash64(b, {len(steps)}), a, b) AS dealt_to"
+        pieces = links.selectExpr("a", "b", higher_end).hint("rebalance", "dealt_to").select("a", "b")
+        roots = pieces.mapInArrow(_contract, "node bigint, root bigint").groupBy("node")
+        steps.append(materialize(roots.agg(*named(component="min(root)", roots="collect_set(root)")), "roots"))
+        links = steps[-1].selectExpr("component AS a", "explode(roots) AS b").where("a != b")
+
+    labels = steps.pop().select("node", "component")
+    while steps:
+        merged = steps.pop().join(labels.toDF("component", "merged"), "component", "left")
+        labels = merged.selectExpr("node", "coalesce(merged, component) AS component")
+    return labels
+
+
+def smallest_reachable(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of the nodes 0 to ``count - 1``, the smallest node that the links ``a``–``b`` connect it to."""
+    parents = np.arange(count)
+    while len(a):
+        np.minimum.at(parents, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(grandparents := parents[parents], parents):
+            parents = grandparents
+        a, b = parents[a], parents[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+    return parents
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lot in _lots(batches):
+        nodes, ends = np.unique(np.concatenate([lot["a"].to_numpy(), lot["b"].to_numpy()]), return_inverse=True)
+        roots = smallest_reachable(*np.split(ends, 2), len(nodes))
+        yield pa.record_batch({"node": nodes, "root": nodes[roots]})
+
+
+def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _LINKS_PER_LOT:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)

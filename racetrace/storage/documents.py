@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from racetrace.storage.folders import qualified
+from racetrace.storage.folders import arrow_address
 
 
 def write_documents(documents: DataFrame, folder: str, name: str, content: str) -> DataFrame:
@@ -19,7 +18,7 @@ def write_documents(documents: DataFrame, folder: str, name: str, content: str)
     Tasks write straight to the shared folder, on any file system that Arrow supports. A file gets its name
     only when it is complete, so a retried or abandoned task can never leave half a document under it.
     """
-    address = quote(qualified(documents.sparkSession, folder), safe="/:@").replace("s3a://", "s3://", 1)
+    address = arrow_address(documents.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = FileSystem.from_uri(address)

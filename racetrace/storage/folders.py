@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 READY_MARK = "_READY"
@@ -38,6 +40,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def arrow_address(spark: SparkSession, path: str) -> str:
+    """The path as a URI that tasks can open with Arrow's file systems."""
+    return quote(qualified(spark, path), safe="/:@").replace("s3a://", "s3://", 1)
+
+
 def _locate(spark: SparkSession, path: str):
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
