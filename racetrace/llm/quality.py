@@ -37,6 +37,7 @@ class QualityModel:
     """The latent space and the labelled examples in it. Its size is bounded by the number of examples."""
 
     idf: np.ndarray
+    centre: np.ndarray
     basis: np.ndarray
     examples: np.ndarray
     labels: np.ndarray
@@ -44,8 +45,8 @@ class QualityModel:
     def scores(self, texts: pa.Array, neighbours: int) -> np.ndarray:
         """Each text's score, from exact cosines with all examples, one block of texts at a time."""
         counts = term_counts(texts)
-        latent = _unit_rows(_weighted(counts, self.idf) @ self.basis)
-        scores = np.where(counts.any(axis=1), 0.5, 0.0)
+        latent = _unit_rows((_weighted(counts, self.idf) - self.centre) @ self.basis)
+        scores = np.full(len(texts), self.labels.mean() if len(self.labels) else 0.5)
         for first in range(0, len(latent) if len(self.labels) else 0, _DOCUMENTS_PER_PRODUCT):
             cosines = latent[first : first + _DOCUMENTS_PER_PRODUCT] @ self.examples.T
             rank = max(len(self.labels) - neighbours, 0)
@@ -55,7 +56,7 @@ class QualityModel:
             votes = np.bincount(text, weights, len(cosines))
             in_favour = np.bincount(text, weights * self.labels[example], len(cosines))
             np.divide(in_favour, votes, out=scores[first : first + len(cosines)], where=votes > 0)
-        return scores
+        return scores * counts.any(axis=1)
 
 
 def fit_quality_model(
@@ -65,7 +66,8 @@ def fit_quality_model(
 
     Document frequencies are counted over all of ``docs``. The space is the truncated singular value decomposition
     of the TF-IDF vectors of at most ``max_examples`` labelled documents, chosen by a hash of their ids; the same
-    documents are the voters. Only texts enter the model.
+    documents are the voters. Vectors are centred, or what all texts share would make every cosine high. Only
+    texts enter the model.
 
     Labels with a null id or quality, or without a document, are ignored. Several labels of one id are averaged,
     and several rows of one id give one example. Examples without words do not vote.
@@ -96,17 +98,20 @@ def fit_quality_model(
         .collect()
     )
     vectors = np.frombuffer(b"".join(example.vector for example in examples), np.float32).reshape(-1, TERMS)
+    centre = vectors.sum(axis=0) / max(len(vectors), 1)
+    vectors = vectors - centre
     _, directions = np.linalg.eigh((vectors.T @ vectors).astype(float))
     basis = directions[:, ::-1][:, : min(dimensions, len(vectors))].astype(np.float32)
-    return QualityModel(idf, basis, _unit_rows(vectors @ basis), np.array([example.label for example in examples]))
+    votes = np.array([example.label for example in examples])
+    return QualityModel(idf, centre, basis, _unit_rows(vectors @ basis), votes)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15) -> DataFrame:
     """Add ``score``: the mean label of the text's nearest examples, each weighted by its cosine with the text.
 
     Examples that tie with the last neighbour vote too. A null text or one without words scores 0. A text that
-    resembles no example, as when there are none, scores 0.5. Each row is scored by its whole text alone, so
-    repeated rows agree, and an empty table stays empty.
+    resembles no example gets their mean label, or 0.5 if there are none. Each row is scored by its whole text
+    alone, so repeated rows agree, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
