@@ -49,6 +49,11 @@ def bucket_count(spark: SparkSession) -> int:
     return _BUCKETS_PER_TASK * shuffle_width(spark)
 
 
+def hash_bucket(spark: SparkSession, hashed: str) -> str:
+    """SQL for the ``bucket`` of a 64-bit hash. Buckets keep the hashes' order, so their number affects no result."""
+    return f"shiftright({hashed}, {64 - (bucket_count(spark) - 1).bit_length()}) AS bucket"
+
+
 def with_total_before(
     rows: DataFrame, name: str, amount: Column, group: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racetrace.llm.frames import bucket_count, carried, literal_table, with_total_before
+from racetrace.llm.frames import carried, hash_bucket, literal_table, with_total_before
 
 # Fractional weights are rounded to this many parts in all.
 RESOLUTION = 10_000
@@ -68,7 +68,7 @@ def mix_sources(
 
     rows = carried(docs, _ADDED, "source", "doc_id", f"xxhash64(doc_id, {seed}) AS draw")
     rows = rows.join(F.broadcast(sources), rows.source.eqNullSafe(sources.name))
-    rows = rows.selectExpr("*", f"pmod(draw, {bucket_count(spark)}) AS bucket", "xxhash64(string(row)) AS tie")
+    rows = rows.selectExpr("*", hash_bucket(spark, "draw"), "xxhash64(string(row)) AS tie")
     ranked = with_total_before(rows, "rank", F.lit(1), ["source_no"], ["draw", "doc_id", "tie"])
     if repeat:
         sizes = rows.groupBy("source_no").count()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racetrace.functions.expressions import quoted
-from racetrace.llm.frames import bucket_count, carried, literal_table, with_total_before
+from racetrace.llm.frames import carried, hash_bucket, literal_table, with_total_before
 
 # The ring is broadcast, and its counts are collected.
 MAX_RING_NODES = 1 << 20
@@ -64,7 +64,7 @@ def assign_shards(
 
     # Ordering an arc by its rows' content spreads even one very frequent key over all buckets.
     ordered = on_ring.withColumn("tie", F.xxhash64(F.col("row").cast("string")))
-    ordered = ordered.withColumn("bucket", F.pmod("tie", F.lit(bucket_count(spark))))
+    ordered = ordered.selectExpr("*", hash_bucket(spark, "tie"))
     return (
         with_total_before(ordered, "rank", F.lit(1), ["arc"], ["tie", "position"])
         .join(F.broadcast(placements), "arc")
