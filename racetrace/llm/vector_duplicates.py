@@ -3,6 +3,9 @@
 Between unit vectors, a high cosine is a short Euclidean distance. Each of several tables buckets the vectors by a
 few quantised Gaussian projections, and the members of a bucket are compared exactly. Equal vectors are hashed once.
 A large bucket is cut into tiles, and a tile returns a count and one link per vector, never its pairs.
+
+Vectors within half the linking angle of one point are all linked with each other. Such a *core* is looked for in
+every crowd that overfills buckets; its links are counted, not compared, so it costs time in proportion to its size.
 """
 
 from __future__ import annotations
@@ -16,18 +19,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from racetrace.functions.expressions import named
 from racetrace.llm.arrays import combine, matrix_of, matrix_rows
 from racetrace.llm.frames import stored
 from racetrace.llm.vectors import Block, one_vector_per_id
 from racetrace.operators.components import component_labels, smallest_reachable
+from racetrace.schemas import LONG, schema_of
+from racetrace.storage.formats import empty_frame
 
 # A cell is this many times as wide as the longest distance between linked vectors.
 _WIDTH_PER_DISTANCE = 4
 # Comparing a vector with this many unrelated ones in a product costs less than sending it to one more table.
 _CHANCE_MEMBERS = 128
 _VECTORS_PER_STEP = 1024
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -87,8 +94,11 @@ def duplicate_vectors(
     def compare(tile: pa.Table) -> pa.Table:
         return _links_within(tile, min_cosine)
 
-    tiles = _tiles(stored(_with_buckets(distinct, hashing), "hashed"), tile_side).groupBy("bucket", "low", "high")
-    found = stored(tiles.applyInArrow(compare, "vec_id bigint, links bigint, root bigint"), "links")
+    hashed = stored(_with_buckets(distinct, hashing), "hashed")
+    cores = _cores(hashed, min_cosine, tile_side)
+    tiles = _tiles(hashed.join(cores, "vec_id", "left"), tile_side).groupBy("bucket", "low", "high")
+    compared = stored(tiles.applyInArrow(compare, "vec_id bigint, links bigint, root bigint"), "links")
+    found = compared.union(cores.select("vec_id", "links", "core"))
     counts = found.groupBy("vec_id").agg(*named(links="sum(links)"))
     labels = component_labels(found.selectExpr("root AS a", "vec_id AS b")).toDF("vec_id", "component")
     by_embedding = (
@@ -108,31 +118,80 @@ def _with_buckets(distinct: DataFrame, hashing: StableHashing) -> DataFrame:
             for alike in (batch.filter(lengths == length) for length in np.unique(lengths)):
                 for first in range(0, len(alike), _VECTORS_PER_STEP):
                     some = alike.slice(first, _VECTORS_PER_STEP)
-                    yield some.append_column("buckets", matrix_rows(hashing.buckets(Block.of(some).units())))
+                    units = Block.of(some).units()
+                    with_units = some.append_column("unit", matrix_rows(units))
+                    yield with_units.append_column("buckets", matrix_rows(hashing.buckets(units)))
+
+    return distinct.mapInArrow(hash_all, f"{distinct.schema.toDDL()}, unit array<double>, buckets array<bigint>")
+
 
-    return distinct.mapInArrow(hash_all, f"{distinct.schema.toDDL()}, buckets array<bigint>")
+def _cores(hashed: DataFrame, min_cosine: float, tile_side: int) -> DataFrame:
+    """For each vector in a core: the core's smallest id as ``core``, and its ``links`` with the other members.
+
+    A vector in overfull buckets joins the crowd of the lowest hash that it meets there, on which close vectors
+    nearly always agree. The core lies around the crowd's mean. A poor crowd costs time, never links.
+    """
+    members = hashed.selectExpr("vec_id", "explode(buckets) AS bucket")
+    overfull = members.groupBy("bucket").agg(*named(size="count(*)", crowd="min(xxhash64(vec_id))"))
+    overfull = stored(overfull.where(f"size > {tile_side}"), "overfull")
+    if overfull.isEmpty():
+        return empty_frame(hashed.sparkSession, schema_of(vec_id=LONG, core=LONG, links=LONG))
+
+    crowds = members.join(overfull, "bucket").groupBy("vec_id").agg(*named(crowd="min(crowd)"))
+    crowded = stored(hashed.select("vec_id", "copies", "unit").join(crowds, "vec_id"), "crowds")
+    centres = (
+        crowded.selectExpr("crowd", "posexplode(unit) AS (axis, value)")
+        .groupBy("crowd", "axis")
+        .agg(*named(value="sum(value)"))
+        .groupBy("crowd")
+        .agg(*named(centre="sort_array(collect_list(struct(axis, value))).value", norm="sqrt(sum(value * value))"))
+    )
+    product = "aggregate(zip_with(unit, centre, (a, b) -> a * b), 0D, (total, term) -> total + term)"
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + _ROUNDING
+    inside = crowded.join(stored(centres, "centres"), "crowd").where(f"{product} > norm * {half_angle_cosine}D")
+    inside = stored(inside.select("crowd", "vec_id", "copies"), "cores")
+    totals = stored(inside.groupBy("crowd").agg(*named(core="min(vec_id)", total="sum(copies)")), "core-sizes")
+    return inside.join(totals, "crowd").selectExpr("vec_id", "core", "total - copies AS links")
 
 
 def _tiles(hashed: DataFrame, tile_side: int) -> DataFrame:
-    """Cut each bucket into parts, and send a vector to the tile of its ``part`` with every part, itself included."""
+    """Cut each bucket into parts, and send a vector to the tile of its ``part`` with every part, itself included.
+
+    The parts of the bucket's largest core come after the ``loose`` ones, and do not face each other.
+    """
     members = hashed.selectExpr("*", "posexplode(buckets) AS (table, bucket)")
-    sizes = members.groupBy("bucket").count().where("count > 1")
+    in_core = "if(core IS NULL, 0, count)"
+    parts = named(loose=f"ceil((size - main_size) / {tile_side})", tight=f"ceil(main_size / {tile_side})")
+    layouts = (
+        members.groupBy("bucket", "core")
+        .count()
+        .groupBy("bucket")
+        .agg(*named(size="sum(count)", main=f"max_by(core, {in_core})", main_size=f"max({in_core})"))
+        .where("size > greatest(main_size, 1)")
+        .select("bucket", "main", *parts)
+    )
+    part = "if(core = main, loose + pmod(xxhash64(vec_id), tight), pmod(xxhash64(vec_id), loose)) AS part"
+    facing = "explode(sequence(0, if(core = main, loose, loose + tight) - 1)) AS facing"
     return (
-        members.selectExpr("bucket", "vec_id", "copies", "embedding", "slice(buckets, 1, table) AS earlier")
-        .join(stored(sizes.selectExpr("bucket", f"ceil(count / {tile_side}) AS parts"), "buckets"), "bucket")
-        .selectExpr("*", "pmod(xxhash64(vec_id), parts) AS part", "explode(sequence(0, parts - 1)) AS facing")
+        members.selectExpr("bucket", "vec_id", "copies", "core", "embedding", "slice(buckets, 1, table) AS earlier")
+        .join(stored(layouts, "buckets"), "bucket")
+        .selectExpr("*", part, facing)
         .selectExpr("*", "least(part, facing) AS low", "greatest(part, facing) AS high")
-        .drop("parts", "facing")
+        .withColumn("core", F.coalesce("core", "vec_id"))
+        .drop("main", "loose", "tight", "facing")
     )
 
 
 def _links_within(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Count a tile's links by vector, and tie each vector to a ``root``. A pair counts in its first table only."""
-    block, part = Block.of(tile), tile["part"].to_numpy()
+    """Count a tile's links by vector, and tie each vector to a ``root``.
+
+    A pair counts in its first table only, and not at all within a core.
+    """
+    block, part, core = Block.of(tile), tile["part"].to_numpy(), tile["core"].to_numpy()
     low, high = (np.flatnonzero(part == tile[side][0].as_py()) for side in ("low", "high"))
     row, column = np.nonzero(block.take(low).cosines(block.take(high)) >= min_cosine)
     a, b = low[row], high[column]
-    once = (part[a] != part[b]) | (a < b)
+    once = ((part[a] != part[b]) | (a < b)) & (core[a] != core[b])
     a, b = a[once], b[once]
     for buckets in matrix_of(tile["earlier"]).T if len(a) else ():
         apart = buckets[a] != buckets[b]

@@ -84,7 +84,7 @@ def test_the_stored_documents_are_mixed_without_python(spark, medium_dir):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, None), (None, None, ""), (2, "it's \\ \"x\"", "y" * 1_000_000), (3, "null", "a"), (3, "null", "a")]
+    rows = [(1, None, None), (None, None, ""), (2, "it's \\ \"x\"", "y" * 1_000_000), *[(3, "null", "a")] * 2]
     docs = cluttered(frame(spark, SOURCED, rows))
     found = records(mix_sources(docs, *tempered_recipe(docs, budget=1)))
     assert Counter((row["doc_id"], row["source"], row["text"]) for row in found) == Counter(rows)

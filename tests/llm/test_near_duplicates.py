@@ -94,7 +94,8 @@ def test_odd_rows(spark):
     chance = random.Random(9)
     opening, ending, other = (" ".join(invented_words(chance, 40_000)) for _ in range(3))
     long = f"{opening} {ending}"
-    kept = [(None, "only a null id"), (1, None), (3, " "), (4, "Two words"), (6, "two"), (7, long), (9, opening + other)]
+    kept = [(None, "only a null id"), (1, None), (3, " "), (4, "Two words"), (6, "two")]
+    kept += [(7, long), (9, f"{opening} {other}")]
     dropped = [(2, ""), (4, "Two words"), (5, "two\nWORDS "), (None, "two"), (8, f"Another start. {long}")]
     found = tuples(drop_near_duplicates(cluttered(documents(spark, kept + dropped))))
     assert found == [(*row, *CLASHING) for row in kept]

@@ -28,8 +28,8 @@ def brute_force_kept(texts: dict[int, list[str]], length: int) -> dict[int, list
 def test_the_stored_documents_match_all_windows(spark, medium_dir):
     texts = {row["doc_id"]: row["text"].split() for row in stored_rows(medium_dir, "documents")}
     expected = [
-        (doc_id, len(texts[doc_id]), len(texts[doc_id]) - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
-        for doc_id, kept in brute_force_kept(texts, 50).items()
+        (key, len(texts[key]), len(texts[key]) - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
+        for key, kept in brute_force_kept(texts, 50).items()
     ]
     assert any(0 < removed < words for _, words, removed, _ in expected)
     assert tuples(repeated_passages(spark, medium_dir)) == expected
@@ -44,7 +44,8 @@ def test_spliced_and_periodic_texts_match_all_windows(spark, min_words, anchor_w
             earlier = chance.choice(texts or [[]])
             borrowed = earlier[chance.randrange(len(earlier) + 1) :][: chance.randrange(3 * min_words)]
             periodic = invented_words(chance, chance.randint(1, 3), 2) * chance.randrange(2 * min_words)
-            words += invented_words(chance, chance.randrange(min_words), vocabulary) + chance.choice([borrowed, periodic])
+            words += invented_words(chance, chance.randrange(min_words), vocabulary)
+            words += chance.choice([borrowed, periodic])
         texts.append(words)
     texts = dict(zip(chance.sample(range(-50, 50), len(texts)), texts, strict=True))
 

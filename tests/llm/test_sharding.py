@@ -66,7 +66,8 @@ def test_the_assignment_does_not_depend_on_the_partitioning(spark):
 
 
 def test_odd_rows_and_a_hot_key(spark, tmp_path):
-    rows = [(None, "a"), (None, None), (1, ""), (2, "x" * 1_000_000), *[(3, "copy")] * 9, *((3, str(n)) for n in range(9))]
+    rows = [(None, "a"), (None, None), (1, ""), (2, "x" * 1_000_000), *[(3, "copy")] * 9]
+    rows += [(3, str(n)) for n in range(9)]
     assigned = assign_shards(cluttered(documents(spark, rows)).selectExpr("*", "'stale' AS shard"), 4)
     found = records(assigned)
     assert loads_with_gapless_slots(found, 4) == [6, 6, 5, 5]

@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from racetrace.llm import vector_duplicates
 from racetrace.llm.collision_search import CollisionCounting, SortedProjections, nearest_neighbours, recall
 from racetrace.llm.queries import embedding_duplicates, embedding_neighbours
 from racetrace.llm.vector_duplicates import StableHashing, duplicate_vectors
@@ -75,7 +76,7 @@ def test_searching_odd_vectors(spark):
 def test_links_and_components_match_all_pairs(spark):
     random = np.random.default_rng(5)
     centres = random.standard_normal((300, 24))
-    crowd = centres[0] + 0.2 * random.standard_normal((150, 24))
+    crowd = centres[0] + random.uniform(0, 0.3, (250, 1)) * random.standard_normal((250, 24))
     chain = [np.cos(angle) * centres[1] + np.sin(angle) * centres[2] for angle in np.arange(0, 3, 0.2)]
     vectors = random.permutation(np.vstack([centres, crowd, chain, [centres[0]] * 40, 3 * centres[5:9]]))
     with temporary_settings(spark, SCATTERED):
@@ -86,6 +87,23 @@ def test_links_and_components_match_all_pairs(spark):
     assert found == [(n, linked[n].sum() - 1, first[n], first[n] == n) for n in range(len(vectors))]
 
 
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    random = np.random.default_rng(7)
+    crowd = random.standard_normal(64) + 0.05 * random.standard_normal((3000, 64))
+    table = embeddings(spark, list(enumerate(np.vstack([crowd, random.standard_normal((300, 64))]).tolist())))
+    tiles, rows_in_tiles = vector_duplicates._tiles, []
+
+    def watched(*arguments):
+        laid_out = tiles(*arguments)
+        rows_in_tiles.append(laid_out.count())
+        return laid_out
+
+    monkeypatch.setattr(vector_duplicates, "_tiles", watched)
+    found = tuples(duplicate_vectors(table, tile_side=100))
+    assert [row[1:3] for row in found] == [(2999, 0)] * 3000 + [(0, n) for n in range(3000, 3300)]
+    assert rows_in_tiles[0] < 2 * 3300 * StableHashing.sized_for(3300, 0.95, 1e-3).tables
+
+
 @pytest.mark.parametrize("count", [1000, 10**6, 10**9])
 def test_pairs_at_the_threshold_share_a_bucket_at_every_size(count):
     pairs = np.linalg.qr(np.random.default_rng(6).standard_normal((2000, 64, 2)))[0]
