@@ -1,17 +1,20 @@
-"""Strict decoding of JSON arrays of records.
+"""Strict decoding of JSON arrays of records, of any length.
 
-``from_json`` is too forgiving for feed bodies: it takes an error object for a one-record array, ignores
-trailing text, turns numbers into strings and drops a whole array over one stray element. Going through
-the variant type keeps each value's JSON type, so a bad value spoils nothing but itself.
+A plain ``from_json`` is too forgiving for feed bodies: it takes an error object for a one-record array, ignores
+trailing text, turns numbers into strings and drops a whole array over one stray element. Reading each element
+as a variant of its own keeps every value's JSON type, so a bad value spoils nothing but itself.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType, VariantType
 
 from racetrace.functions.expressions import literal, quoted
 
-_ACCEPTS_INTEGERS = "accepts_integers"
+_ACCEPTS_INTEGERS, _JSON_KEY, _BESIDES = "accepts_integers", "json_key", "besides"
 
 # The variant types that fit each column type.
 _FITTING = {
@@ -21,12 +24,25 @@ _FITTING = {
     BooleanType(): ("BOOLEAN",),
 }
 
+_UNLIMITED = 2**31 - 1
+_STRICT = f"'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '{_UNLIMITED}'"
+
 
 def text_or_integer(name: str) -> StructField:
     """A text field that also takes JSON integers, as decimal text."""
     return StructField(name, StringType(), metadata={_ACCEPTS_INTEGERS: True})
 
 
+def renamed(field: StructField, name: str) -> StructField:
+    """The same JSON key under another column name."""
+    return StructField(name, field.dataType, metadata={_JSON_KEY: field.name, **field.metadata})
+
+
+def other_fields(name: str, besides: Sequence[str]) -> StructField:
+    """A text field that takes a JSON object of all a record's keys but the given ones; null if it has no others."""
+    return StructField(name, StringType(), metadata={_BESIDES: list(besides)})
+
+
 def json_type(value: str) -> str:
     """The kind of a variant: null, boolean, integer, number, string, array or object."""
     return f"""
@@ -38,47 +54,73 @@ def json_type(value: str) -> str:
 
 
 def is_json_array(body: str) -> str:
-    """Whether text is exactly one well-formed JSON array."""
-    return f"({_elements(body, 'STRUCT<>')} IS NOT NULL)"
+    """Whether text is exactly one well-formed JSON array. The text is only skipped over, never decoded."""
+    # Only a single value fits both after a key and between brackets. The parser ignores trailing text, so a
+    # checksum, which the body cannot forge, shows that it has read to the end.
+    probe = f"""concat('{{"a":', {body}, ',"b":[', {body}, '],"checksum":', xxhash64({body}), '}}')"""
+    options = f"map({_STRICT}, 'maxNestingDepth', '{_UNLIMITED}', 'maxNumLen', '{_UNLIMITED}')"
+    read_to_the_end = f"from_json({probe}, 'checksum BIGINT', {options}).checksum <=> xxhash64({body})"
+    return rf"IF({body} RLIKE r'\A\s*\[', {read_to_the_end}, false)"
+
+
+def json_length(body: str) -> str:
+    """The number of elements of a JSON array, or null if the text is anything but one such array."""
+    return f"IF({is_json_array(body)}, bigint(coalesce(json_array_length({body}), {_undecodable(body)})), NULL)"
 
 
 def json_objects(body: str) -> str:
     """A JSON array as maps from key to variant. Elements that are no objects are null."""
-    return _elements(body, "MAP<STRING, VARIANT>")
+    return f"transform({_elements(body)}, element -> {_as_map('element')})"
 
 
 def json_records(body: str, schema: StructType) -> str:
     """A JSON array as structs of ``schema``, or null if the text is anything but one such array.
 
     Missing and wrongly typed fields are null, unknown ones are ignored, and an element that is no object
-    is a null struct.
+    is a null struct. A well-formed array with an element that Spark cannot hold in a variant fails the job.
     """
-    untyped = ", ".join(f"{quoted(field.name)}: VARIANT" for field in schema)
-    typed = ", ".join(f"{_typed(f'raw.{quoted(f.name)}', f)} AS {quoted(f.name)}" for f in schema)
-    return f"transform({_elements(body, f'STRUCT<{untyped}>')}, raw -> IF(raw IS NULL, NULL, struct({typed})))"
+    typed = ", ".join(f"{_typed('element', field)} AS {quoted(field.name)}" for field in schema)
+    is_object = "try_variant_get(element, '$', 'STRUCT<>') IS NOT NULL"
+    return f"transform({_elements(body)}, element -> IF({is_object}, struct({typed}), NULL))"
 
 
-def _elements(body: str, element_type: str) -> str:
+def _elements(body: str) -> str:
     # The parser stops after the first value. Only if the body is that value and nothing more does the
     # checksum appended to it come out as the second element of the enclosing array.
     checksum = f"xxhash64({body})"
-    array_type = literal(f"ARRAY<{element_type}>")
     return f"""
         transform(
-            array(try_parse_json(concat('[', {body}, ',', {checksum}, ']'))),
-            pair -> CASE WHEN try_variant_get(pair, '$[1]', 'BIGINT') = {checksum}
-                         THEN try_variant_get(pair, '$[0]', {array_type}) END
+            array(from_json(concat('[', {body}, ',[', {checksum}, ']]'), 'ARRAY<ARRAY<VARIANT>>', map({_STRICT}))),
+            pair -> CASE WHEN try_cast(get(get(pair, 1), 0) AS BIGINT) = {checksum} THEN pair[0]
+                         WHEN {is_json_array(body)} THEN {_undecodable(body)} END
         )[0]"""
 
 
-def _typed(value: str, field: StructField) -> str:
+def _undecodable(body: str) -> str:
+    return f"raise_error('an element of this JSON array is too large or too deep to decode: ' || left({body}, 80))"
+
+
+def _as_map(element: str) -> str:
+    return f"try_variant_get({element}, '$', 'MAP<STRING, VARIANT>')"
+
+
+def _typed(element: str, field: StructField) -> str:
+    if _BESIDES in field.metadata:
+        declared = f"array({', '.join(map(literal, field.metadata[_BESIDES]))})"
+        others = f"map_filter({_as_map(element)}, (key, value) -> NOT array_contains({declared}, key))"
+        return f"transform(array({others}), others -> IF(size(others) = 0, NULL, to_json(others)))[0]"
+
+    key = field.metadata.get(_JSON_KEY, field.name)
+    # A path finds a key without copying the others, but cannot spell every key.
+    is_plain = re.fullmatch(r"\w+", key, re.ASCII)
+    located = f"{element}, '$.{key}'" if is_plain else f"{_as_map(element)}[{literal(key)}], '$'"
     if field.dataType == VariantType():
-        return value
+        return f"try_variant_get({located})"
     if field.dataType not in _FITTING:
         raise TypeError(f"cannot decode field {field.name!r} as {field.dataType.simpleString()}")
     fitting = _FITTING[field.dataType] + (("BIGINT",) if field.metadata.get(_ACCEPTS_INTEGERS) else ())
-    found = f"substring_index(schema_of_variant({value}), '(', 1)"
+    found = f"substring_index(schema_of_variant(try_variant_get({located})), '(', 1)"
     return (
         f"CASE WHEN {found} IN ({', '.join(map(repr, fitting))}) "
-        f"THEN try_cast({value} AS {field.dataType.simpleString()}) END"
+        f"THEN try_variant_get({located}, '{field.dataType.simpleString()}') END"
     )

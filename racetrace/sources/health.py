@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from racetrace.functions.expressions import named
-from racetrace.functions.json_values import is_json_array, json_objects, json_type
+from racetrace.functions.json_values import json_objects, json_type
 from racetrace.functions.requests import resource_name
 from racetrace.operators.ordered import OrderedGroups
 from racetrace.operators.running import previous
 from racetrace.operators.skew import spread
 from racetrace.sources.resources import Resource
-from racetrace.sources.responses import REQUEST_KEY, calls_to
+from racetrace.sources.responses import IS_GOOD, REQUEST_KEY, calls_to
 
 # Every call ends in exactly one of these ways.
 _ENDINGS = {
@@ -29,7 +29,7 @@ def call_report(responses: DataFrame, paced: Resource, min_interval: float) -> D
     """
     endings = (
         spread(responses, *REQUEST_KEY)
-        .select(*REQUEST_KEY, "status", *named(is_good=f"status <=> 200 AND {is_json_array('body')}"))
+        .select(*REQUEST_KEY, "status", *named(is_good=IS_GOOD))
         .groupBy(*REQUEST_KEY)
         .agg(*named(calls="count(*)", **{name: f"count_if({ended})" for name, ended in _ENDINGS.items()}))
         .groupBy("base_url")

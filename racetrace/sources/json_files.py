@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType, VariantType
 
 from racetrace.functions.expressions import named
-from racetrace.functions.json_values import json_objects, json_records, json_type, text_or_integer
+from racetrace.functions.json_values import json_objects, json_records, json_type, renamed, text_or_integer
 from racetrace.schemas import DOUBLE, LONG, TEXT
 from racetrace.session import configure
+from racetrace.storage.formats import empty_frame
 
 MAX_COLUMNS = 10_000
 
@@ -33,26 +37,22 @@ def read_json_arrays(
 
     Args:
         schema: read exactly these columns. Without it, an extra pass finds the keys of all records.
-        expected: when finding the columns, those to have in any case, with these types.
+        expected: when finding the columns, those to put first, with these types; all null if no record has them.
         whole_files: each file is one array, over any number of lines, instead of one array per line.
     """
     arrays = configure(spark).read.text(path, wholetext=whole_files).where(r"value RLIKE r'\S'")
-    if schema is None:
-        declared = list(expected or ())
-        known = {field.name.lower() for field in declared}
-        schema = StructType(declared + [f for f in discover_schema(arrays, "value") if f.name.lower() not in known])
-    malformed = "raise_error('not a JSON array: ' || _metadata.file_path)"
-    return (
-        arrays.selectExpr(f"explode(coalesce({json_records('value', schema)}, {malformed})) AS record")
-        .where("record IS NOT NULL")
-        .select("record.*")
-    )
+    if schema is not None:
+        return _records(arrays, schema)
+    expected = expected or StructType()
+    found = _records(arrays, discover_schema(arrays, "value", expected))
+    return empty_frame(spark, expected).unionByName(found, allowMissingColumns=True)
 
 
-def discover_schema(arrays: DataFrame, column: str) -> StructType:
+def discover_schema(arrays: DataFrame, column: str, expected: StructType) -> StructType:
     """The union of the keys of all records in a column of JSON arrays, each with a type for its values.
 
-    Spark cannot tell columns apart by case alone, so of such keys the most frequent is kept.
+    Spark cannot tell columns apart by case alone. Of such keys, the expected or else the most frequent one keeps
+    its name, and the others are numbered, as in ``Temp_2``.
     """
     keys = (
         arrays.selectExpr(f"explode({json_objects(column)}) AS record")
@@ -61,13 +61,30 @@ def discover_schema(arrays: DataFrame, column: str) -> StructType:
         .count()
         .groupBy("name")
         .agg(*named(kinds="collect_set(kind)", records="sum(count)"))
-        .orderBy("records", "name")
+        .orderBy(F.desc("records"), "name")
         .take(MAX_COLUMNS + 1)
     )
     if len(keys) > MAX_COLUMNS:
         raise ValueError(f"the records have more than {MAX_COLUMNS} different keys; declare a schema")
-    fields = {key.name.lower(): _field_for(key.name, set(key.kinds) - {"null"}) for key in keys}
-    return StructType([fields[name] for name in sorted(fields)])
+    fields, taken = [], {name.lower() for name in expected.names}
+    spelled = {key.name.lower() for key in keys}
+    for name, kinds, _ in keys:
+        field = expected[name] if name in expected.names else _field_for(name, set(kinds) - {"null"})
+        if name not in expected.names and name.lower() in taken:
+            numbered = (f"{name}_{number}" for number in count(2))
+            field = renamed(field, next(free for free in numbered if free.lower() not in taken | spelled))
+        fields.append(field)
+        taken.add(field.name.lower())
+    return StructType(sorted(fields, key=lambda field: field.name.lower()))
+
+
+def _records(arrays: DataFrame, schema: StructType) -> DataFrame:
+    malformed = "raise_error('not a JSON array: ' || _metadata.file_path)"
+    return (
+        arrays.selectExpr(f"explode(coalesce({json_records('value', schema)}, {malformed})) AS record")
+        .where("record IS NOT NULL")
+        .select("record.*")
+    )
 
 
 def _field_for(name: str, kinds: set[str]) -> StructField:

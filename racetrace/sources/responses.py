@@ -9,16 +9,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from racetrace.functions.expressions import literal, named, quoted
-from racetrace.functions.json_values import json_records
+from racetrace.functions.json_values import is_json_array, json_length, json_records
 from racetrace.functions.requests import requested_key
 from racetrace.operators.skew import spread
 from racetrace.sources.resources import POSITIONS, Resource
 
 REQUEST_KEY = ("base_url", "request")
 
+IS_GOOD = f"(status <=> 200 AND {is_json_array('body')})"
+# Null unless the call is good.
+RECORD_COUNT = f"IF(status = 200, {json_length('body')}, NULL)"
+
 
 def calls_to(responses: DataFrame, resource: Resource) -> DataFrame:
     """The calls made to one resource."""
@@ -40,18 +45,21 @@ def with_outcome(decoded_calls: DataFrame) -> DataFrame:
     return decoded_calls.select("*", *named(outcome=outcome))
 
 
-def latest_good(decoded_calls: DataFrame, key: Sequence[str] = REQUEST_KEY, **aggregates: str) -> DataFrame:
-    """Per key: its answer's ``response_id`` and ``records``, null if it has none, and any other aggregates."""
-    good_id = "IF(records IS NULL, NULL, response_id)"
-    return decoded_calls.groupBy(*key).agg(
-        *named(response_id=f"max({good_id})", records=f"max_by(records, {good_id})", **aggregates)
-    )
+def latest_good(calls: DataFrame, key: Sequence[str] = REQUEST_KEY, **aggregates: str) -> DataFrame:
+    """Per key: its answer's ``response_id``, ``status`` and ``body``, null if it has none, and any other aggregates.
+
+    Bodies are only checked here, so that superseded ones are never decoded.
+    """
+    checked = calls.withColumn("response_id", F.expr(f"IF({IS_GOOD}, response_id, NULL)"))
+    answer = {name: f"max_by({name}, response_id)" for name in ("status", "body")}
+    return checked.groupBy(*key).agg(*named(response_id="max(response_id)", **answer, **aggregates))
 
 
 def answers(responses: DataFrame, resource: Resource, key: Sequence[str] = REQUEST_KEY) -> DataFrame:
-    """The answers to all requests for one resource. Unanswered requests are left out."""
+    """The ``response_id`` and ``records`` of the answers for one resource. Unanswered requests are left out."""
     candidates = spread(calls_to(responses, resource).where("status = 200"), *key)
-    return latest_good(decoded(candidates, resource.schema), key).where("records IS NOT NULL")
+    answered = latest_good(candidates, key).where("response_id IS NOT NULL")
+    return decoded(answered, resource.schema).drop("status", "body")
 
 
 def with_requested_session(responses: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType
 from racetrace.functions.expressions import literal, named, quoted
 from racetrace.functions.requests import request_text
 from racetrace.operators.reshape import append_batches
+from racetrace.operators.skew import spread
 from racetrace.schemas import LONG, TEXT, schema_of
 from racetrace.sources.feeds import Feeds
 from racetrace.sources.resources import Resource
@@ -38,10 +39,10 @@ class Fetched:
     resource: Resource
     answers: DataFrame
 
-    def records(self, *parameters: str) -> DataFrame:
-        """One row per parent and record, with ``base_url``, the given request parameters and ``src_seq``."""
+    def records(self, *kept: str) -> DataFrame:
+        """One row per parent and record, with ``base_url``, the ``kept`` columns of its answer and ``src_seq``."""
         per_parent = self.answers.where("record_count > 0").selectExpr("*", "explode(sequence(1L, parents))")
-        return unpack(per_parent, "base_url", *parameters)
+        return unpack(per_parent, "base_url", *kept)
 
     def ledger(self) -> DataFrame:
         """Each request's ``state``, ``done`` or ``failed``, with its answer's id and number of records."""
@@ -76,21 +77,25 @@ def fan_out(feeds: Feeds, parents: DataFrame, resource: Resource, folder: str, r
     )
     store = VersionedTable(parents.sparkSession, folder, stored_as)
 
-    def fetch(wanted: DataFrame, *known: DataFrame) -> None:
-        calls = decoded(feeds.call(wanted.where("request IS NOT NULL").select(*REQUEST_KEY), resource), resource.schema)
-        # The parents join the calls as rows without records, so one aggregation also counts them.
+    def fetched(wanted: DataFrame) -> DataFrame:
+        calls = feeds.call(wanted.where("request IS NOT NULL").select(*REQUEST_KEY), resource)
+        # The parents join the calls as rows without a body, so one aggregation also counts them.
         answers = latest_good(
-            append_batches(asking.selectExpr("*", "true AS is_parent"), calls, *known),
+            spread(append_batches(asking.selectExpr("*", "true AS is_parent"), calls), *REQUEST_KEY),
             parents="count(is_parent)",
             **{name: f"max({quoted(name)})" for name in resource.parameters},
         )
+        return decoded(answers, resource.schema)
+
+    def keep(answers: DataFrame) -> None:
         store.replace(answers.selectExpr("*", "bigint(array_size(records)) AS record_count"))
 
     if not store.is_ready():
-        fetch(asking)
+        keep(fetched(asking))
     elif retry_failed:
-        done = store.read().where("response_id IS NOT NULL")
-        fetch(asking.join(done, list(REQUEST_KEY), "left_anti"), done)
+        done = store.read().where("response_id IS NOT NULL").selectExpr(*REQUEST_KEY, "struct(*) AS earlier")
+        again = fetched(asking.join(done, list(REQUEST_KEY), "left_anti")).join(done, list(REQUEST_KEY), "left")
+        keep(again.withColumns({name: F.coalesce(name, f"earlier.{name}") for name in ("response_id", "records")}))
     return Fetched(resource, store.read())
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
@@ -13,7 +12,7 @@ from racetrace.functions.timestamps import instant
 from racetrace.racing.log import complete_records, with_instant
 from racetrace.schemas import INSTANT, LONG, TEXT, schema_of
 from racetrace.sources.resources import POSITIONS
-from racetrace.sources.responses import REQUEST_KEY, calls_to, decoded, latest_good, unpack, with_outcome
+from racetrace.sources.responses import IS_GOOD, REQUEST_KEY, calls_to, decoded, latest_good, unpack, with_outcome
 from racetrace.storage.versioned import VersionedTable
 from racetrace.storage.workspace import cached
 from racetrace.streaming.job import StreamJob
@@ -44,18 +43,18 @@ class ResponseIngest(StreamJob):
         )
 
     def _writer(self, responses: DataFrame) -> DataStreamWriter:
-        return self._per_batch(with_outcome(decoded(calls_to(responses, POSITIONS), POSITIONS.schema)), self._store)
+        return self._per_batch(calls_to(responses, POSITIONS).select("*", *named(is_good=IS_GOOD)), self._store)
 
     def _store(self, batch: DataFrame, tag: str) -> None:
         stored = self.answers.read().selectExpr(*REQUEST_KEY, "response_id AS stored_id")
-        with cached(batch.withColumn("body", F.expr("IF(records IS NULL, body, NULL)"))) as calls:
-            self.quarantine.append(calls.where("records IS NULL"), tag)
-            self.answers.upsert(
-                latest_good(calls.where("records IS NOT NULL"))
+        with cached(batch) as calls:
+            self.quarantine.append(with_outcome(decoded(calls.where("NOT is_good"), POSITIONS.schema)), tag)
+            newer = (
+                latest_good(calls.where("is_good"))
                 .join(stored, list(REQUEST_KEY), "left")
-                .where("stored_id IS NULL OR response_id > stored_id"),
-                tag,
+                .where("stored_id IS NULL OR response_id > stored_id")
             )
+            self.answers.upsert(decoded(newer, POSITIONS.schema), tag)
 
 
 class PositionDedup(StreamJob):

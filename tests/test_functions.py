@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import json
+
+import pytest
+from pyspark.sql import functions as F
+
+from racetrace import schemas
 from racetrace.functions.json_values import is_json_array, json_records, text_or_integer
 from racetrace.functions.requests import request_text, requested_key
 from racetrace.functions.text import comma_list, filled, html_escaped
 from racetrace.functions.timestamps import instant, period_start, utc_month_number, utc_text
 from racetrace.schemas import DOUBLE, LONG, TEXT, schema_of
-from tests.support import frame
+from racetrace.sources.resources import POSITIONS
+from racetrace.sources.responses import answers
+from tests.support import call, frame, tuples
 
 
 def evaluated(spark, expression: str, inputs) -> dict:
@@ -61,6 +69,9 @@ def test_periods_and_months_follow_utc(spark):
 def test_only_one_whole_array_is_an_array(spark):
     good = ["[]", " [\n] ", '[1, null, "x"]', '[{"a": 1, "a": 2}]']
     bad = [None, "", "null", '"[]"', '{"error": 1}', "[1", "[1,]", "[] x", "[][]", "[1]]", "[1],[2]", "['a']", "[NaN]"]
+    bad += ['[],"x":[]', '[],"b":[[]', '["', "[01]", '["\t"]', '["\\x"]', "[/**/]"]
+    decodes = f"{json_records('x', schema_of(a=LONG))} IS NOT NULL"
+    assert evaluated(spark, decodes, good + bad) == {text: text in good for text in good + bad}
     assert evaluated(spark, is_json_array("x"), good + bad) == {text: text in good for text in good + bad}
 
 
@@ -84,6 +95,22 @@ def test_a_wrongly_typed_value_spoils_only_itself(spark):
     ]
 
 
+def test_a_very_large_array_is_decoded_whole_and_beats_an_older_answer(spark):
+    request, element = "position?session_key=1", json.dumps({"position": 2, "note": "x" * 10_000})
+    older = frame(spark, schemas.RESPONSES, [call(1, request, [{"position": 1}])])
+    body = F.expr(f"concat('[', repeat('{element},', int(15000 * response_id)), '{{}}]')")
+    newer = older.repartition(1).withColumn("body", body).withColumn("response_id", F.lit(2))
+    found = answers(older.union(newer), POSITIONS)
+    assert tuples(found.selectExpr("response_id", "size(records)")) == [(2, 15_001)]
+
+
+def test_a_sound_array_that_cannot_be_decoded_raises(spark):
+    too_deep = "[" * 2000 + "]" * 2000
+    assert evaluated(spark, is_json_array("x"), [too_deep]) == {too_deep: True}
+    with pytest.raises(Exception, match="too large or too deep"):
+        evaluated(spark, json_records("x", schema_of(a=LONG)), [too_deep])
+
+
 def test_requests_encode_their_values_and_need_all_of_them(spark):
     assert evaluated(spark, request_text("meetings?location={x}&q='"), ["São &", None]) == {
         "São &": "meetings?location=S%C3%A3o+%26&q='",

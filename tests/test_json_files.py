@@ -46,3 +46,10 @@ def test_a_cut_off_file_fails_by_name(spark, tmp_path):
     (tmp_path / "cut.json").write_text('[{"heat": 20}, {"he')
     with pytest.raises(PySparkException, match="not a JSON array: .*cut.json"):
         read_json_arrays(spark, str(tmp_path), schema_of(heat=DOUBLE)).collect()
+
+
+def test_keys_that_differ_only_by_case_all_get_a_column(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[{"temp": 1}, {"temp": 2, "Temp": 3}, {"TEMP": "x", "temp_2": 4, "a.b\'": 5}]')
+    table = read_json_arrays(spark, str(tmp_path))
+    assert table.columns == ["a.b'", "temp", "temp_2", "TEMP_3", "Temp_4"]
+    assert tuples(table) == [(None, 1, None, None, None), (None, 2, None, None, 3), (5, None, 4, "x", None)]
