@@ -17,6 +17,12 @@ def instant(text: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{ISO_INSTANT}' THEN try_cast({text} AS TIMESTAMP) END"
 
 
+def from_utc_clock(clock: str) -> str:
+    """The instant at which a UTC clock shows a timestamp without zone."""
+    seconds = f"CAST({clock} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6))"
+    return f"timestamp_micros(bigint({seconds} * {MICROS_PER_SECOND}))"
+
+
 def micros_between(earlier: str, later: str) -> str:
     """The microseconds from one instant to another."""
     return f"(unix_micros({later}) - unix_micros({earlier}))"

@@ -5,16 +5,16 @@ Rows without a time share one event, the first.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racetrace.functions.expressions import listed, named, quoted
 from racetrace.operators.ordered import OrderedGroups
-from racetrace.operators.running import dense_rank, previous, running_sum
-from racetrace.operators.skew import Sizing, Split, gather, split_hot_groups
-from racetrace.operators.slices import over_whole_groups
+from racetrace.operators.running import dense_rank, max_before, overall_min, previous, running_sum
+from racetrace.operators.skew import Sizing, Split, gather, hot_group_rows, split_hot_groups
+from racetrace.operators.slices import SLICE, Slices
 
 BLOCK_SIZE = 1000
 
@@ -26,7 +26,7 @@ class LogColumns:
     Attributes:
         group: the rows that share one numbering of events.
         entity: whose value changes.
-        time: when it changes; an integer or a timestamp.
+        time: when it changes; any sortable type.
         value: what it changes to.
         arrival: integers that give the order in which rows arrived; of simultaneous reports the first counts.
     """
@@ -49,14 +49,22 @@ DEFAULT_COLUMNS = LogColumns()
 def number_events(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS, sized_by: Sizing | None = None) -> DataFrame:
     """Add ``event_no`` to every row.
 
-    Ordinary groups take one dense rank. Hot groups are indexed row by row, which splits even a single
-    moment, or a single repeated row, that holds a large share of the log.
+    This is one dense rank, which hot groups take slice by slice. Where a single moment, or a single repeated
+    row, holds a large share of the log, the hot groups are indexed row by row instead, which splits even that.
     """
-    split = split_hot_groups(log, columns.group, sized_by)
-    numbered = over_whole_groups(split.ordinary, columns.group, [columns.time], {"event_no": dense_rank()})
-    if split.hot is None:
-        return numbered
-    return numbered.unionByName(_indexed(split, columns).hot.select(*numbered.columns))
+    return _numbered(log, columns, sized_by).rows()
+
+
+def starter_rows(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """The rows of the entities at each group's first event, with the ``event_no`` that they have among all rows."""
+    return (
+        _numbered(log, columns)
+        .where(f"{quoted(columns.entity)} IS NOT NULL")
+        .over(columns.entity, _first_event=overall_min("event_no"))
+        .where("_first_event = 1")
+        .rows()
+        .drop("_first_event")
+    )
 
 
 def rows_at_event(log: DataFrame, event_no: int, columns: LogColumns = DEFAULT_COLUMNS) -> DataFrame:
@@ -108,11 +116,36 @@ def event_range(bounds: DataFrame, last: str = "max_event_no") -> DataFrame:
 
 def index_rows(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Add ``event_no`` and a gapless 0-based ``row_index`` by event and arrival."""
-    return _indexed(split_hot_groups(log, columns.group), columns).rows().select(*log.columns, "event_no", "row_index")
+    counted = _counted(split_hot_groups(log, columns.group), columns)
+    return _multiplied(counted).rows().select(*log.columns, "event_no", "row_index")
+
 
+def trace_rows(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """Like :func:`index_rows`, and add whether the row ``counts``: whether a timeline takes its value from it."""
+    is_report = f"(event_no = 1 OR {quoted(columns.value)} IS NOT NULL)"
+    judged = _counted(split_hot_groups(log, columns.group), columns).over(
+        columns.entity, _first_event=overall_min("event_no"), _reported=max_before(f"IF({is_report}, event_no, NULL)")
+    )
+    is_starter = f"{quoted(columns.entity)} IS NOT NULL AND _first_event = 1"
+    counts = f"{is_starter} AND {is_report} AND NOT _reported <=> event_no AND row_index = _last - _copies"
+    return _multiplied(judged).rows().select(*log.columns, "event_no", "row_index", *named(counts=counts))
 
-def _indexed(split: Split, columns: LogColumns) -> OrderedGroups:
-    """Identical rows are counted, indexed as one and multiplied again afterwards."""
+
+def _numbered(log: DataFrame, columns: LogColumns, sized_by: Sizing | None = None) -> OrderedGroups:
+    split = split_hot_groups(log, columns.group, sized_by)
+    groups = OrderedGroups(columns.group, (columns.time,), split.ordinary)
+    if split.hot is None:
+        return groups.over(event_no=dense_rank())
+    moments = Slices.fit(split.hot, groups.order, split.estimated_hot_rows)
+    if moments.largest_tie < hot_group_rows(log.sparkSession):
+        return replace(groups, hot=split.hot, slices=moments).over(event_no=dense_rank())
+    indexed = _multiplied(_counted(split, columns))
+    hot = indexed.hot.select(*log.columns, "event_no", SLICE)
+    return replace(groups.over(event_no=dense_rank()), hot=hot, slices=indexed.slices)
+
+
+def _counted(split: Split, columns: LogColumns) -> OrderedGroups:
+    """Identical rows as one, with their number of ``_copies``, the place of the ``_last`` one and ``event_no``."""
 
     def count_copies(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*rows.columns).agg(*named(_copies="count(*)"))
@@ -122,7 +155,13 @@ def _indexed(split: Split, columns: LogColumns) -> OrderedGroups:
         OrderedGroups.of_split(split, columns.group, [columns.time, *columns.arrival], count_copies)
         .over(_last=running_sum("_copies"), _before=previous(time))
         .over(event_no=running_sum(f"IF(_last > _copies AND {time} <=> _before, 0, 1)"))
-        .with_columns(_first="_last - _copies + 1")
+    )
+
+
+def _multiplied(counted: OrderedGroups) -> OrderedGroups:
+    """Each copy as a row again, with its ``row_index``."""
+    return (
+        counted.with_columns(_first="_last - _copies + 1")
         .in_blocks("_first", "_last", BLOCK_SIZE)
         .with_columns(row_index="explode(sequence(_first - 1, _last - 1))")
     )

@@ -47,7 +47,7 @@ class OrderedGroups:
         """Arrange rows by group.
 
         Args:
-            order: integer or timestamp columns, ascending with nulls first.
+            order: columns of any sortable type, ascending with nulls first.
             reduce: an aggregation within groups that collapses rows with equal order keys, which no cut
                 could separate. For hot groups it runs before any shuffle.
             sized_by: a cheaper way to estimate the groups' sizes than computing ``rows``.

@@ -5,17 +5,20 @@ Everything here only picks a physical plan. Whatever it decides, results are the
 
 from __future__ import annotations
 
+import logging
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racetrace.functions.expressions import listed, named, quoted
 from racetrace.session import shuffle_width
 
+log = logging.getLogger(__name__)
+
 HOT_GROUP_ROWS_SETTING = "spark.racetrace.hotGroupRows"
 SMALL_INPUT_BYTES_SETTING = "spark.racetrace.smallInputBytes"
 
@@ -70,6 +73,11 @@ def is_small(rows: DataFrame) -> bool:
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size())) < limit
 
 
+def hot_group_rows(spark: SparkSession) -> int:
+    """The number of rows from which a group is too large for one task."""
+    return int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share a small input among tasks before costly per-row work; a large one has enough splits already."""
     return _over_few_tasks(rows, keys) if not rows.isStreaming and is_small(rows) else rows
@@ -97,7 +105,7 @@ def split_hot_groups(rows: DataFrame, group: Sequence[str], sized_by: Sizing | N
         return Split(rows)
 
     spark = rows.sparkSession
-    threshold = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    threshold, most_groups = hot_group_rows(spark), min(4 * shuffle_width(spark), _MOST_HOT_GROUPS)
     fraction = min(1.0, _SAMPLES_PER_HOT_GROUP / threshold)
     # The lists per column reach the file scan; the hash rules out other combinations of their values.
     keys = [*map(quoted, group), f"xxhash64({listed(group)})"]
@@ -108,10 +116,16 @@ def split_hot_groups(rows: DataFrame, group: Sequence[str], sized_by: Sizing | N
         .where(f"_sampled > {threshold * fraction}")
         .orderBy(F.desc("_sampled"))
         .selectExpr(*keys, "_sampled")
-        .take(min(4 * shuffle_width(spark), _MOST_HOT_GROUPS))
+        .take(most_groups)
     )
     if not largest:
         return Split(rows)
+    if len(largest) == most_groups:
+        log.warning(
+            "only the %d largest groups are sliced; others of up to %d rows are sorted in one task each",
+            most_groups,
+            largest[-1]["_sampled"] / fraction,
+        )
 
     *values, sampled = zip(*largest, strict=True)
     is_hot = reduce(operator.and_, map(_is_one_of, keys, values))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -9,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampNTZType, TimestampType
 
-from racetrace.functions.expressions import listed, named, quoted
-from racetrace.functions.timestamps import MICROS_PER_SECOND
+from racetrace.functions.expressions import listed, literal, named, quoted
+from racetrace.functions.timestamps import from_utc_clock
 from racetrace.operators.running import Frames, Running
 from racetrace.session import shuffle_width
 
@@ -36,22 +37,30 @@ def over_whole_groups(
 class Slices:
     """Consecutive ranges of an order key that hold about equally many rows.
 
-    The order columns are integers or timestamps, ascending with nulls first.
+    The order columns may have any sortable type, and ascend with nulls first.
+
+    Attributes:
+        cuts: the keys at which slices begin, with each column's value as JSON.
+        largest_tie: about how many rows share the most frequent key, which no cut can separate.
     """
 
     order: tuple[str, ...]
-    cuts: tuple[tuple[int, ...], ...]
+    cuts: tuple[tuple[str, ...], ...]
+    largest_tie: int
 
     @classmethod
     def fit(cls, rows: DataFrame, order: Sequence[str], estimated_rows: int) -> Slices:
         """Choose the cuts from a sample of bounded size. Poor cuts cost balance, never results."""
         slices = min(_SLICES_PER_TASK * shuffle_width(rows.sparkSession), _MOST_SLICES)
         wanted = slices * _SAMPLES_PER_SLICE
-        keys = rows.select(*named(**{name: _as_integer(rows, name) for name in order}))
+        keys = rows.select(*named(**_sort_keys(rows, order)))
         sampled = keys.sample(fraction=min(1.0, wanted / max(estimated_rows, 1)), seed=0)
-        sample = sorted(map(tuple, sampled.orderBy(F.xxhash64(*order)).take(2 * wanted)))
-        cuts = sorted(set(sample[:: max(1, len(sample) // slices)]))
-        return cls(tuple(order), tuple(cuts or [(0,) * len(order)]))
+        in_order = sampled.orderBy(F.rand(0)).limit(2 * wanted).orderBy(*keys.columns)
+        spelled = in_order.selectExpr(*(f"to_json(array({key}))" for key in keys.columns)).collect()
+        sample = [tuple(array[1:-1] for array in key) for key in spelled]
+        cuts = dict.fromkeys(sample[:: max(1, len(sample) // slices)])
+        repeats = max(Counter(sample).values(), default=1) - 1
+        return cls(tuple(order), tuple(cuts), repeats * estimated_rows // max(len(sample), 1))
 
     def over(self, rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
         """Add each row's ``SLICE`` and the window columns per ``keys``, sorting each slice on its own.
@@ -69,8 +78,8 @@ class Slices:
             .repartition(*part)
             .selectExpr(*part, "inline(array(_row))")
         )
-        numbers = [_as_integer(rows, name) for name in self.order]
-        order = numbers[0] if len(numbers) == 1 else f"struct({', '.join(numbers)})"
+        first, *others = _sort_keys(rows, self.order).values()
+        order = f"struct({', '.join([first, *others])})" if others else first
         across, within = Frames("_keys", SLICE), Frames(listed(part), listed(self.order))
         carried = {f"_carry{n}": column for n, column in enumerate(columns.values())}
 
@@ -87,26 +96,33 @@ class Slices:
         """Add ``SLICE``, the number of cuts at or before the row's key, unless an earlier window has."""
         if SLICE in rows.columns:
             return rows
-        keys = {f"_key{n}": _as_integer(rows, name) for n, name in enumerate(self.order)}
-        reaches = "true"
+        keys = _sort_keys(rows, self.order)
+        keyed, reaches = rows.select("*", *named(**keys)), "true"
         for n, key in reversed(list(enumerate(keys))):
             # As one string, thousands of cuts are a single literal to parse; the optimizer makes the array.
-            cuts = f"CAST(split('{' '.join(str(cut[n]) for cut in self.cuts)}', ' ') AS ARRAY<BIGINT>)"
-            probed = f"try_element_at({cuts}, _found + _stride)"
+            values = literal(f"[{','.join(cut[n] for cut in self.cuts)}]")
+            array_type = literal(f"ARRAY<{keyed.schema[key].dataType.simpleString()}>")
+            probed = f"try_element_at(from_json({values}, {array_type}), _found + _stride)"
             reaches = f"({key} > {probed} OR {key} = {probed} AND {reaches})"
-        strides = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
+        strides = ", ".join(str(1 << bit) for bit in reversed(range(max(len(self.cuts), 1).bit_length())))
         binary_search = f"aggregate(array({strides}), 0, (_found, _stride) -> IF({reaches}, _found + _stride, _found))"
-        return rows.select("*", *named(**keys)).selectExpr("*", f"coalesce({binary_search}, 0) AS {SLICE}").drop(*keys)
+        return keyed.selectExpr("*", f"coalesce({binary_search}, 0) AS {SLICE}").drop(*keys)
+
+
+def _sort_keys(rows: DataFrame, order: Sequence[str]) -> dict[str, str]:
+    """By working name, expressions that sort like the order columns and are never null."""
+    return {f"_key{n}": _sort_key(rows, name) for n, name in enumerate(order)}
 
 
-def _as_integer(rows: DataFrame, name: str) -> str:
+def _sort_key(rows: DataFrame, name: str) -> str:
     kind, column = rows.schema[name].dataType, quoted(name)
     if isinstance(kind, TimestampType):
         number = f"unix_micros({column})"
     elif isinstance(kind, TimestampNTZType):
-        number = f"bigint(CAST({column} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6)) * {MICROS_PER_SECOND})"
+        number = f"unix_micros({from_utc_clock(column)})"
     elif isinstance(kind, IntegralType):
         number = f"bigint({column})"
     else:
-        raise TypeError(f"cannot order by {name!r}: {kind.simpleString()} is no integer or timestamp")
+        # A struct suits every type, but only integers let the slices be summarised without a sort.
+        return f"named_struct('value', {column})"
     return f"coalesce({number}, {_BEFORE_EVERYTHING}L)"

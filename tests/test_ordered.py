@@ -72,6 +72,20 @@ def test_sizes_can_come_from_a_lookup(spark, skewed):
     assert split.ordinary.count() + split.hot.count() == 30_000
 
 
-def test_hot_groups_cannot_be_ordered_by_text(spark):
-    with temporary_settings(spark, SLICE_EVERYTHING), pytest.raises(TypeError, match="no integer or timestamp"):
-        OrderedGroups.of(spark.range(9).selectExpr("1 AS g", "string(id) AS t"), ["g"], ["t"])
+@pytest.mark.parametrize(
+    "moment",
+    [
+        "date_add(DATE '1969-12-20', int(id))",
+        "CASE id WHEN 1 THEN double('NaN') WHEN 2 THEN double('-Infinity') ELSE (id - 20) / 7D END",
+        "CAST(id / 7 AS DECIMAL(30, 20))",
+        r"""element_at(array('', 'é', '"', '\\', "'", '😀', 'Z'), int(id % 7) + 1) || id""",
+    ],
+)
+def test_hot_groups_can_be_ordered_by_any_type(spark, moment):
+    log = spark.range(40).selectExpr("1 AS g", f"IF(id = 0, NULL, {moment}) AS t", "id")
+    expected = log.selectExpr("id", "lag(id) OVER (PARTITION BY g ORDER BY t)")
+    with temporary_settings(spark, SLICE_EVERYTHING):
+        hot = OrderedGroups.of(log, ["g"], ["t"]).over(before=running.previous("id")).hot
+        found = tuples(hot.select("id", "before", "_slice"))
+    assert [row[:2] for row in found] == tuples(expected)
+    assert len({row[2] for row in found}) > 10
