@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame
 
 from racetrace.operators.skew import is_small
-from racetrace.session import temporary_settings
-from racetrace.storage.workspace import checkpointed, materialize
+from racetrace.storage.workspace import checkpointed, materialize, work_folder
 
 STEPS_PER_SAVE = 8
 
@@ -22,9 +19,19 @@ _LOW_OVERHEAD = {
 }
 
 
-def tuned_for_steps(data: DataFrame) -> AbstractContextManager[None]:
-    """Session settings for iterating over stored ``data``. Large data keeps the session's own."""
-    return temporary_settings(data.sparkSession, _LOW_OVERHEAD if is_small(data) else {})
+def for_steps(data: DataFrame, purpose: str) -> DataFrame:
+    """Store ``data`` and open it in a private session, whose settings suit iterating over that much.
+
+    The caller's session is never changed. Hand the result back to it with ``materialize``.
+    """
+    spark, folder = data.sparkSession, work_folder(data.sparkSession, purpose)
+    data.write.parquet(folder)
+    private = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if private.conf.get(key, None) != value}
+    has_little = is_small(spark.read.schema(data.schema).parquet(folder))
+    for key, value in (inherited | (_LOW_OVERHEAD if has_little else {})).items():
+        private.conf.set(key, value)
+    return private.read.schema(data.schema).parquet(folder)
 
 
 def end_step(state: DataFrame, step: int, purpose: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from racetrace.functions.expressions import named
-from racetrace.operators.iteration import end_step, tuned_for_steps
+from racetrace.operators.iteration import end_step, for_steps
 from racetrace.schemas import DOUBLE, LONG, schema_of
 from racetrace.storage.formats import empty_frame
 from racetrace.storage.workspace import materialize
@@ -27,14 +27,14 @@ def elo_ratings(finishes: DataFrame, block_size: int = 256) -> DataFrame:
     Args:
         block_size: a field larger than this is compared block against block, in separate tasks.
     """
-    entries = materialize(_entries(finishes, block_size).sortWithinPartitions("period"), "elo-entries")
-    with tuned_for_steps(entries):
-        # The calendar bounds this list, however many races there are.
-        periods = sorted(row.period for row in entries.select("period").distinct().collect())
-        totals = empty_frame(entries.sparkSession, schema_of(driver_key=LONG, races=LONG, gain=DOUBLE))
-        for step, period in enumerate(periods, start=1):
-            totals = end_step(_after_races(totals, entries.where(f"period = {period}")), step, "elo")
-    return totals.selectExpr("driver_key", "races", f"{INITIAL_RATING} + gain AS rating")
+    entries = for_steps(_entries(finishes, block_size).sortWithinPartitions("period"), "elo-entries")
+    # The calendar bounds this list, however many races there are.
+    periods = sorted(row.period for row in entries.select("period").distinct().collect())
+    totals = empty_frame(entries.sparkSession, schema_of(driver_key=LONG, races=LONG, gain=DOUBLE))
+    for step, period in enumerate(periods, start=1):
+        totals = end_step(_after_races(totals, entries.where(f"period = {period}")), step, "elo")
+    ratings = totals.selectExpr("driver_key", "races", f"{INITIAL_RATING} + gain AS rating")
+    return materialize(ratings, "elo", finishes.sparkSession)
 
 
 def _entries(finishes: DataFrame, block_size: int) -> DataFrame:

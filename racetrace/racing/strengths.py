@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 
 from racetrace.functions.expressions import named
-from racetrace.operators.iteration import STEPS_PER_SAVE, end_step, tuned_for_steps
+from racetrace.operators.iteration import STEPS_PER_SAVE, end_step, for_steps
 from racetrace.storage.workspace import materialize
 
 _PAIR_RECORD = ("a", "b", "games", "a_wins")
@@ -29,30 +29,29 @@ def pairwise_strengths(outcomes: DataFrame, tolerance: float = 5e-4, max_steps:
     The Hessian is diagonally dominant by exactly the prior's curvature. The largest gradient relative to
     that curvature therefore bounds every strength's relative error, and it must be within ``tolerance``.
     """
-    pairs = materialize(
+    pairs = for_steps(
         outcomes.groupBy(*named(a="least(winner, loser)", b="greatest(winner, loser)"))
         .agg(*named(games="count(*)", a_wins="count_if(winner < loser)"))
         .select("*", *named(**dict.fromkeys(_PAIR_STATE, "0D"))),
         "duels",
     )
     stride, last_error = 1.0, math.inf
-    with tuned_for_steps(pairs):
-        for step in range(1, max_steps + 1):
-            pairs = end_step(_exchange_messages(pairs, stride), step, "duels")
-            if step % STEPS_PER_SAVE:
-                continue
-            drivers = _per_driver(
-                pairs,
-                duels="sum(games)",
-                wins="sum(wins)",
-                strength="exp(max(level))",
-                error="abs(sum(surplus) - tanh(max(level) / 2)) * (1 + cosh(max(level)))",
-            )
-            error = drivers.selectExpr("coalesce(max(error), 0)").first()[0]
-            if error <= tolerance:
-                return drivers.drop("error")
-            stride = max(stride / 2, 1 / 8) if error >= last_error else min(stride * 1.5, 1.0)
-            last_error = error
+    for step in range(1, max_steps + 1):
+        pairs = end_step(_exchange_messages(pairs, stride), step, "duels")
+        if step % STEPS_PER_SAVE:
+            continue
+        drivers = _per_driver(
+            pairs,
+            duels="sum(games)",
+            wins="sum(wins)",
+            strength="exp(max(level))",
+            error="abs(sum(surplus) - tanh(max(level) / 2)) * (1 + cosh(max(level)))",
+        )
+        error = drivers.selectExpr("coalesce(max(error), 0)").first()[0]
+        if error <= tolerance:
+            return materialize(drivers.drop("error"), "strengths", outcomes.sparkSession)
+        stride = max(stride / 2, 1 / 8) if error >= last_error else min(stride * 1.5, 1.0)
+        last_error = error
     raise RuntimeError(f"strengths are not within {tolerance} after {max_steps} steps")
 
 

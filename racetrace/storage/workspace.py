@@ -30,11 +30,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/racetrace/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once and continue from a written table, with its true size and prunable columns."""
+def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None, **options: str) -> DataFrame:
+    """Compute rows once and continue from a written table, with its true size and prunable columns.
+
+    The table is written with the given Parquet ``options``, and read by the rows' own session or by ``reader``.
+    """
     folder = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.write.options(**options).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 def checkpointed(rows: DataFrame, eager: bool = True) -> DataFrame:

@@ -10,9 +10,11 @@ import numpy as np
 import pytest
 
 from racetrace.operators.components import connected_components
+from racetrace.operators.iteration import for_steps
 from racetrace.plans.estimates import driver_elo_ratings, teammate_strength_ratings
 from racetrace.racing.elo import elo_ratings
 from racetrace.racing.strengths import pairwise_strengths
+from racetrace.session import temporary_settings
 from tests.support import ask, frame, tuples
 
 
@@ -71,14 +73,24 @@ def test_strengths_on_odd_tables(spark, odd_dir):
     assert tuples(teammate_strength_ratings(spark, odd_dir)) == plain_strengths(outcomes)
 
 
-def test_strengths_with_an_unbeaten_driver_a_cycle_and_a_hub(spark):
+def test_strengths_with_an_unbeaten_driver_a_cycle_and_a_hub(spark, either_path):
     outcomes = [(1, 2)] * 60 + [(3, 4), (4, 5), (5, 3), (3, 4)] + [(6, n) if n % 3 else (n, 6) for n in range(7, 90)]
     rows = frame(spark, "winner bigint, loser bigint", outcomes)
     assert tuples(pairwise_strengths(rows)) == plain_strengths(outcomes)
 
 
-def test_components_of_a_long_chain_a_star_and_a_loner(spark):
+def test_iterating_leaves_the_callers_session_alone(spark):
+    before = spark.conf.getAll
+    stored = for_steps(spark.range(3), "steps")
+    assert spark.conf.getAll == before
+    assert stored.sparkSession.conf.get("spark.sql.adaptive.enabled") == "false"
+    assert stored.sparkSession.conf.get("spark.sql.variant.allowDuplicateKeys") == "true"
+
+
+@pytest.mark.parametrize("merged_tasks", ["true", "false"])
+def test_components_of_a_long_chain_a_star_and_a_loner(spark, merged_tasks):
     chain = random.Random(4).sample(range(100, 600), 500)
     links = [*pairwise(chain), *((-1, n) for n in range(50)), (-1, 0), (70, 70)]
     expected = [(n, -1, 51) for n in range(-1, 50)] + [(70, 70, 1)] + [(n, 100, 500) for n in range(100, 600)]
-    assert tuples(connected_components(frame(spark, "a bigint, b bigint", links))) == expected
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merged_tasks}):
+        assert tuples(connected_components(frame(spark, "a bigint, b bigint", links))) == expected
