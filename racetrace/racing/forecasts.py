@@ -28,9 +28,8 @@ from racetrace.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# Features treat a position outside 1 to this as a feed error.
-_PLAUSIBLE_PLACES = 40
-_MIDFIELD = 10
+# An example's ``field`` is the number of cars known to be in its race at the time of the forecast.
+_MIDFIELD = "(field + 1) / 2"
 
 
 @dataclass(frozen=True)
@@ -50,16 +49,28 @@ def halfway_examples(sessions: DataFrame, positions: DataFrame) -> DataFrame:
     records = complete_records(positions.join(timed, "session_key")).select(
         "*", *named(early=f"2 * {micros_between('starts', 'instant')} <= {micros_between('starts', 'ends')}")
     )
-    plausibly_early = f"FILTER (WHERE early AND {_plausible('position')} IS NOT NULL)"
+    plausible = f"FILTER (WHERE {_plausible('position', 'cars')} IS NOT NULL)"
+    seen_early = "IF(first_early IS NULL, NULL, driver_number)"
     return (
         first_to_arrive(records, "year", "early")
+        # With a row per car and position held, a race of any length is small enough for a window.
+        .groupBy("session_key", "driver_number", "year", "position")
+        .agg(
+            *named(
+                first_early="min(instant) FILTER (WHERE early)",
+                last_early="max(instant) FILTER (WHERE early)",
+                last_seen="max(instant)",
+            )
+        )
+        .selectExpr("*", f"size(collect_set({seen_early}) OVER (PARTITION BY session_key)) AS cars")
         .groupBy("session_key", "driver_number", "year")
         .agg(
             *named(
-                halfway_position="max_by(position, instant) FILTER (WHERE early)",
-                finish_position="max_by(position, instant)",
-                first_plausible=f"min_by(position, instant) {plausibly_early}",
-                last_plausible=f"max_by(position, instant) {plausibly_early}",
+                halfway_position="max_by(position, last_early)",
+                finish_position="max_by(position, last_seen)",
+                first_plausible=f"min_by(position, first_early) {plausible}",
+                last_plausible=f"max_by(position, last_early) {plausible}",
+                field="max(cars)",
             )
         )
         .where("halfway_position IS NOT NULL")
@@ -113,13 +124,14 @@ def podium_examples(sessions: DataFrame, positions: DataFrame) -> DataFrame:
             "year",
             "start_position",
             "finish_position BETWEEN 1 AND 3 AS podium",
+            "count(*) OVER (PARTITION BY session_key) AS field",
         )
     )
     run_up = weekend.where(f"NOT session_name <=> {literal(RACE)}").selectExpr(
         "session_key", "meeting_key", f"session_name <=> {literal(QUALIFYING)} AS in_qualifying", "1 AS is_change"
     )
     records = complete_records(positions.drop("meeting_key").join(run_up, "session_key"))
-    kept = ["meeting_key", "is_change", "in_qualifying", "year", "start_position", "podium"]
+    kept = ["meeting_key", "is_change", "in_qualifying", "year", "start_position", "podium", "field"]
     return (
         OrderedGroups.of(
             starts.unionByName(records, allowMissingColumns=True),
@@ -130,12 +142,14 @@ def podium_examples(sessions: DataFrame, positions: DataFrame) -> DataFrame:
         )
         .over(
             "driver_number",
-            qualifying_form=last_known(f"IF(in_qualifying, {_plausible('position')}, NULL)"),
-            other_form=last_known(f"IF(in_qualifying, NULL, {_plausible('position')})"),
+            qualifying_form=last_known("IF(in_qualifying AND position >= 1, position, NULL)"),
+            other_form=last_known("IF(NOT in_qualifying AND position >= 1, position, NULL)"),
         )
         .rows()
         .where("is_change = 0")
-        .select("session_key", "driver_number", "year", "start_position", "qualifying_form", "other_form", "podium")
+        .select(
+            "session_key", "driver_number", "year", "start_position", "qualifying_form", "other_form", "podium", "field"
+        )
     )
 
 
@@ -144,8 +158,9 @@ def forecast_podiums(examples: DataFrame, first_held_out_year: int, target: str)
 
     The baseline is the training podium rate of each starting position.
     """
-    start = f"coalesce({_plausible('start_position')}, qualifying_form, {_MIDFIELD})"
-    features = [start, f"ln({start})", f"ln(coalesce(qualifying_form, {start}))", f"ln(coalesce(other_form, {start}))"]
+    qualifying, other = _plausible("qualifying_form"), _plausible("other_form")
+    start = f"coalesce({_plausible('start_position')}, {qualifying}, {_MIDFIELD})"
+    features = [start, f"ln({start})", f"ln(coalesce({qualifying}, {start}))", f"ln(coalesce({other}, {start}))"]
     training, held_out = _by_season(examples, first_held_out_year, "podium", features=features)
     overall_rate = training.agg(F.avg("label")).first()[0]
     if overall_rate is None:
@@ -159,8 +174,9 @@ def forecast_podiums(examples: DataFrame, first_held_out_year: int, target: str)
     return Forecast(scored.selectExpr(*examples.columns, "prediction AS probability"), folder)
 
 
-def _plausible(position: str) -> str:
-    return f"IF({position} BETWEEN 1 AND {_PLAUSIBLE_PLACES}, {position}, NULL)"
+def _plausible(position: str, field: str = "field") -> str:
+    """The position, or null if it must be a feed error even with half of the cars not yet reported."""
+    return f"IF({position} BETWEEN 1 AND 2 * {field}, {position}, NULL)"
 
 
 def _by_season(

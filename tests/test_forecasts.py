@@ -68,16 +68,25 @@ def test_features_use_nothing_from_the_future(spark, either_path):
     qualifying = [position(n, seconds, 7, place, session=2) for n, (seconds, place) in enumerate(places)]
     positions = frame(spark, schemas.POSITIONS, [*race, *qualifying, position(0, -90, 7, 9, 3)])
 
-    assert tuples(forecasts.halfway_examples(sessions, positions))[0] == (1, 7, 2024, 99, 2, 4, 4)
-    assert tuples(forecasts.podium_examples(sessions, positions))[0] == (1, 7, 2024, 4, 5, 9, True)
+    assert tuples(forecasts.halfway_examples(sessions, positions))[0] == (1, 7, 2024, 99, 2, 4, 4, 2)
+    assert tuples(forecasts.podium_examples(sessions, positions))[0] == (1, 7, 2024, 4, 5, 9, True, 2)
+
+
+def test_a_place_is_plausible_in_a_field_that_is_large_enough(spark):
+    timing = dict(session_name="Race", year=2024, date_start=at(0), date_end=at(100))
+    sessions = frame(spark, schemas.SESSIONS, [dict(session_key=key, **timing) for key in (1, 2)])
+    large, small = [position(car, 0, car, car) for car in range(1, 61)], [position(0, 0, 55, 55, session=2)]
+    examples = forecasts.halfway_examples(sessions, frame(spark, schemas.POSITIONS, large + small))
+    assert tuples(examples.where("driver_number = 55").select("field", "last_plausible")) == [(1, None), (60, 55)]
 
 
 def test_one_training_example_is_enough(spark, tmp_path):
     columns = "year bigint, start_position bigint, qualifying_form bigint, other_form bigint, podium boolean"
     podiums = frame(spark, columns, [(2023, 5, None, None, False), (2024, -1, None, None, True)])
+    podiums = podiums.selectExpr("*", "20 AS field")
     assert tuples(forecasts.forecast_podiums(podiums, 2024, str(tmp_path)).scored.select("probability")) == [(0.0,)]
 
     names = ["year", "halfway_position", "finish_position", "first_plausible", "last_plausible"]
     finishes = frame(spark, ", ".join(f"{n} bigint" for n in names), [(2023, 5, 6, 5, 5), (2024, 99, 1, None, None)])
-    scored = forecasts.forecast_finishes(finishes, 2024, str(tmp_path)).scored
+    scored = forecasts.forecast_finishes(finishes.selectExpr("*", "20 AS field"), 2024, str(tmp_path)).scored
     assert tuples(scored.select("predicted_position")) == [(6.0,)]
