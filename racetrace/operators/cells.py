@@ -1,20 +1,22 @@
-"""The parts of the nearest-neighbour search that run inside tasks.
-
-This module is shipped to the workers by value, so it imports nothing else from the package.
-"""
+"""The parts of the nearest-neighbour search that run inside tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-_DISTANCES_PER_CHUNK = 500_000
-_ROUNDING_SLACK = 1e-12
+from racetrace.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+FOUND = "id bigint, neighbours array<bigint>, distances array<double>, reach double, compared bigint"
 
-_FOUND = pa.schema([("id", pa.int64()), ("neighbour", pa.int64()), ("distance", pa.float64())])
+_QUERIES_PER_STEP = 64
+_ROUNDING_SLACK = 1e-12
 
 
 @dataclass(frozen=True)
@@ -25,52 +27,79 @@ class Cells:
     cuts: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, depth: int) -> Cells:
-        """Halve the sample ``depth`` times, each time at the median of its most varied coordinate."""
-        axes, cuts = np.zeros(1 << depth, dtype=np.intp), np.zeros(1 << depth)
-        members = {1: sample}
-        for node in range(1, 1 << depth):
-            points = members.pop(node, ())
-            if len(points):
-                axes[node] = points.var(axis=0).argmax()
-                cuts[node] = np.median(points[:, axes[node]])
-                above = points[:, axes[node]] > cuts[node]
-                members[2 * node], members[2 * node + 1] = points[~above], points[above]
-        return cls(axes, cuts)
-
-    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Repeat each ``id`` and ``vector`` for its own ``cell`` and every other that its ``radius`` reaches."""
-        for batch in filter(len, batches):
-            points, radii = _vectors(batch), batch["radius"].to_numpy()
-            index, node = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
-            # Per visit and axis, how far the point lies outside the node's box.
-            gaps = np.zeros_like(points)
-            while node[0] < len(self.cuts):
-                offset = points[index, self.axes[node]] - self.cuts[node]
-                near = 2 * node + (offset > 0)
-                far_gaps = gaps.copy()
-                far_gaps[np.arange(len(node)), self.axes[node]] = offset
-                crosses = np.linalg.norm(far_gaps, axis=1) <= radii[index] + _ROUNDING_SLACK
-                index = np.concatenate([index, index[crosses]])
-                node = np.concatenate([near, near[crosses] ^ 1])
-                gaps = np.concatenate([gaps, far_gaps[crosses]])
-            yield batch.select(["id", "vector"]).take(index).append_column("cell", pa.array(node))
-
-
-def search_cell(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
-    """Each query's nearest candidates in one cell; ties go to the smaller id."""
+    def fit(cls, points: np.ndarray, depth: int) -> tuple[Cells, np.ndarray]:
+        """Halve the points ``depth`` times, each time along their most varied coordinate.
+
+        Also returns the indexes of each box's points, equally many per box; some are -1, for no point.
+        """
+        size = max(1, math.ceil(len(points) / (1 << depth))) << depth
+        members, axes, cuts = np.arange(size)[None], [[0]], [[0.0]]
+        for _ in range(depth):
+            held = points[members % len(points)]
+            axes.append(held.var(axis=1).argmax(axis=1))
+            values = held[np.arange(len(held)), :, axes[-1]]
+            order, half = values.argsort(axis=1), members.shape[1] // 2
+            cuts.append(np.take_along_axis(values, order[:, half - 1 : half + 1], axis=1).mean(axis=1))
+            members = np.take_along_axis(members, order, axis=1).reshape(-1, half)
+        return cls(np.concatenate(axes), np.concatenate(cuts)), np.where(members < len(points), members, -1)
+
+    def nearest(self, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each point, the ``count`` boxes nearest to it, its own first, and its distances from them."""
+        nodes, rows = np.ones((len(points), 1), np.int64), np.arange(len(points))[:, None]
+        # Per point, node and axis, the square of how far the point lies outside the node's box; and their sum.
+        gaps, total = np.zeros((len(points), 1, points.shape[1])), np.zeros(nodes.shape)
+        for _ in range(len(self.cuts).bit_length() - 1):
+            axes, visits = self.axes[nodes], np.arange(nodes.shape[1])
+            offsets = points[rows, axes] - self.cuts[nodes]
+            totals = np.hstack([total, total - gaps[rows, visits, axes] + offsets**2])
+            best = totals.argsort(axis=1, kind="stable")[:, :count]
+            is_far, parent = np.divmod(best, len(visits))
+            nodes = (2 * nodes + (offsets > 0))[rows, parent] ^ is_far
+            gaps, total = gaps[rows, parent], totals[rows, best]
+            point, visit = np.nonzero(is_far)
+            gaps[point, visit, axes[point, parent[point, visit]]] = offsets[point, parent[point, visit]] ** 2
+        return nodes - len(self.cuts), np.sqrt(np.maximum(total, 0))
+
+
+def search_region(queries: pa.Table, candidates: pa.Table, count: int, cell_size: int, probes: int) -> pa.Table:
+    """Each query's nearest candidates in the ``probes`` cells nearest to it, of those within its ``reach``.
+
+    The returned ``reach`` says how far away a cell of another region could still matter, or still be among the
+    nearest. Ties go to the smaller id.
+    """
+    ids, places = candidates["id"].to_numpy(), vectors_of(candidates)
+    cells, members = Cells.fit(places, depth_for(len(ids), cell_size))
     found = []
-    if len(candidates):
-        candidates = candidates.sort_by("id")
-        ids, places = candidates["id"].to_numpy(), _vectors(candidates)
-        for chunk in filter(len, queries.to_batches(max(1, _DISTANCES_PER_CHUNK // len(ids)))):
-            distances = np.linalg.norm(_vectors(chunk)[:, None] - places, axis=2)
-            best = np.argsort(distances, axis=1, kind="stable")[:, :count]
-            asking = chunk["id"].to_numpy().repeat(best.shape[1])
-            columns = [asking, ids[best].ravel(), np.take_along_axis(distances, best, axis=1).ravel()]
-            found.append(pa.record_batch(columns, schema=_FOUND))
-    return pa.Table.from_batches(found, _FOUND)
-
-
-def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.stack(rows["vector"].to_numpy(zero_copy_only=False))
+    for chunk in filter(len, queries.to_batches(_QUERIES_PER_STEP)):
+        points = vectors_of(chunk)
+        boxes, bounds = cells.nearest(points, probes)
+        in_reach = bounds <= chunk["reach"].to_numpy()[:, None]
+        offered = np.where(in_reach[..., None], members[boxes], -1).reshape(len(points), -1)
+        query, slot = np.nonzero(offered >= 0)
+        distances = np.full((len(points), max(offered.shape[1], count)), np.inf)
+        distances[query, slot] = np.linalg.norm(points[query] - places[offered[query, slot]], axis=1)
+
+        radii = np.partition(distances, count - 1, axis=1)[:, count - 1]
+        query, slot = np.nonzero((distances <= radii[:, None]) & np.isfinite(distances))
+        order = np.lexsort((ids[offered[query, slot]], distances[query, slot], query))
+        query, slot = query[order], slot[order]
+        offsets = pa.array(np.searchsorted(query, np.arange(len(points) + 1)), pa.int32())
+        columns = {
+            "id": chunk["id"],
+            "neighbours": pc.list_slice(pa.ListArray.from_arrays(offsets, ids[offered[query, slot]]), 0, count),
+            "distances": pc.list_slice(pa.ListArray.from_arrays(offsets, distances[query, slot]), 0, count),
+            "reach": (np.minimum(radii, bounds[:, -1]) if len(members) > probes else radii) + _ROUNDING_SLACK,
+            "compared": np.count_nonzero(offered >= 0, axis=1),
+        }
+        found.append(pa.record_batch(columns))
+    return pa.Table.from_batches(found)
+
+
+def depth_for(points: int, box_size: int) -> int:
+    """How many halvings leave at most ``box_size`` points per box."""
+    return (max(1, math.ceil(points / box_size)) - 1).bit_length()
+
+
+def vectors_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The column ``vector`` of at least one row, as a matrix."""
+    return np.asarray(pc.list_flatten(rows["vector"])).reshape(len(rows), -1)

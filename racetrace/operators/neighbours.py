@@ -1,92 +1,100 @@
-"""Exact nearest neighbours without pairing all points."""
+"""Nearest neighbours in a few dimensions, with a bounded number of comparisons per point."""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from racetrace.functions.expressions import named
-from racetrace.operators import cells
+from racetrace.operators.cells import FOUND, Cells, depth_for, search_region, vectors_of
 from racetrace.storage.workspace import materialize
+from racetrace.workers import ship_with_tasks
 
-cloudpickle.register_pickle_by_value(cells)
+ship_with_tasks(__name__)
 
-_MAX_DEPTH = 16
-_SAMPLES_PER_CELL = 8
+_SAMPLES_PER_REGION = 16
+_POINTS_PER_STEP = 256
 
-_OWN_CELL_ONLY = "-1D AS radius"
 
-
-def nearest_neighbours(points: DataFrame, count: int, cell_size: int = 256) -> DataFrame:
+def nearest_neighbours(points: DataFrame, count: int, **layout: int) -> DataFrame:
     """For each point (``id``, ``vector``), the nearest others as ``rank``, ``neighbour`` and ``distance``.
 
-    Space is cut into boxes of about ``cell_size`` points. Searching a point's own box bounds the distance
-    of its neighbours, and it then visits exactly the boxes within that bound. Equal vectors are searched
-    once and offer only as many ids as could be chosen, so a crowd of copies costs no more than one point.
-    Ties go to the smaller id.
+    :class:`CellSearch` says when the result is exact, and takes the ``layout``. Equal vectors are searched once
+    and offer only as many ids as could be chosen, so a crowd of copies costs no more than one point. Ties go to
+    the smaller id.
     """
     with_self = count + 1
-    candidates = materialize(
-        points.selectExpr("id", "vector", "row_number() OVER (PARTITION BY vector ORDER BY id) AS copy").where(
-            f"copy <= {with_self}"
-        ),
-        "points",
-    )
+    copies = points.selectExpr("id", "vector", "row_number() OVER (PARTITION BY vector ORDER BY id) AS copy")
+    candidates = materialize(copies.where(f"copy <= {with_self}"), "points")
     queries = candidates.where("copy = 1").drop("copy")
-    search = _CellSearch(candidates.drop("copy"), with_self, cell_size)
-
-    radii = (
-        search.run(queries.selectExpr("*", _OWN_CELL_ONLY))
-        .groupBy("id")
-        .agg(*named(radius=f"get(sort_array(collect_list(distance)), {with_self - 1})"))
-    )
-    bounded = queries.join(radii, "id").selectExpr("id", "vector", "coalesce(radius, double('Infinity')) AS radius")
     closest = (
-        search.run(bounded)
-        .selectExpr("*", "row_number() OVER (PARTITION BY id ORDER BY distance, neighbour) AS place")
-        .where(f"place <= {with_self}")
+        CellSearch(candidates.drop("copy"), with_self, **layout)
+        .run(queries)
         .groupBy("id")
-        .agg(*named(closest="sort_array(collect_list(struct(distance, neighbour)))"))
+        .agg(*named(found="flatten(collect_list(arrays_zip(distances, neighbours)))"))
+        .selectExpr("id", f"slice(sort_array(found), 1, {with_self}) AS closest")
     )
-    others = f"slice(filter(closest, found -> found.neighbour != id), 1, {count})"
+    others = f"slice(filter(closest, found -> found.neighbours != id), 1, {count})"
     return (
         points.join(queries.join(closest, "id").drop("id"), "vector")
         .selectExpr("id", f"posexplode({others}) AS (place, found)")
-        .selectExpr("id", "bigint(place + 1) AS rank", "found.neighbour", "found.distance")
+        .selectExpr("id", "bigint(place + 1) AS rank", "found.neighbours AS neighbour", "found.distances AS distance")
     )
 
 
-class _CellSearch:
-    """Sends queries to the cells within their radius and searches each cell in its own task."""
+class CellSearch:
+    """A best-first search for the ``count`` nearest of some stored candidates.
+
+    A sample cuts space into regions of about ``region_size`` points, one per task, and each task cuts its region
+    into cells of at most ``cell_size``. A query probes the nearest cells of its own region, and then those of
+    other regions that are nearer than both the last of these and its worst neighbour so far. The result is exact
+    unless more than ``probes`` cells lie within a point's neighbours; in ten dimensions the defaults find over 98%.
+    """
 
-    def __init__(self, candidates: DataFrame, count: int, cell_size: int) -> None:
+    def __init__(
+        self, candidates: DataFrame, count: int, cell_size: int = 16, probes: int = 128, region_size: int = 65_536
+    ) -> None:
         total = max(candidates.count(), 1)
-        depth = min(_MAX_DEPTH, max(0, math.ceil(math.log2(total / cell_size))))
-        wanted = max(_SAMPLES_PER_CELL << depth, cell_size)
-        sample = candidates.select("vector").sample(fraction=min(1.0, wanted / total), seed=0).take(2 * wanted)
-        self._cells = cells.Cells.fit(np.array([row.vector for row in sample]), depth)
-        # Beyond the greatest depth, cells are shared out at random so that tasks stay the same size.
-        self._shards = math.ceil(total / (cell_size << depth))
-        self._count = count
-        self._candidates = self._routed(candidates.selectExpr("*", _OWN_CELL_ONLY)).selectExpr(
-            "*", f"int(pmod(xxhash64(id), {self._shards})) AS shard"
-        )
+        depth = depth_for(total, region_size)
+        wanted = _SAMPLES_PER_REGION << depth
+        sample = candidates.select("vector").sample(fraction=min(1.0, wanted / total), seed=0).limit(2 * wanted)
+        self._regions, _ = Cells.fit(vectors_of(sample.toArrow()) if depth else np.zeros((1, 1)), depth)
+        self._settings = count, cell_size, probes
+        self._candidates = self._routed(candidates, at_home=True)
 
     def run(self, queries: DataFrame) -> DataFrame:
-        """Each query's nearest candidates in every cell that it visits."""
-        count = self._count
-        visits = self._routed(queries).selectExpr("*", f"explode(sequence(0, {self._shards - 1})) AS shard")
-        return (
-            visits.groupBy("cell", "shard")
-            .cogroup(self._candidates.groupBy("cell", "shard"))
-            .applyInArrow(
-                lambda asking, offered: cells.search_cell(asking, offered, count),
-                "id bigint, neighbour bigint, distance double",
-            )
-        )
-
-    def _routed(self, points: DataFrame) -> DataFrame:
-        return points.mapInArrow(self._cells.route, "id bigint, vector array<double>, cell bigint")
+        """Per query and region visited: its ``neighbours`` there, their ``distances``, and how many it ``compared``."""
+        at_home = materialize(self._searched(self._routed(queries, at_home=True)), "neighbours")
+        if len(self._regions.cuts) == 1:
+            return at_home
+        bounded = queries.join(at_home.select("id", "reach"), "id")
+        return at_home.union(self._searched(self._routed(bounded, at_home=False)))
+
+    def _searched(self, visits: DataFrame) -> DataFrame:
+        settings, nothing = self._settings, to_arrow_schema(StructType.fromDDL(FOUND)).empty_table()
+
+        def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+            return search_region(asking, offered, *settings) if len(asking) and len(offered) else nothing
+
+        return visits.groupBy("region").cogroup(self._candidates.groupBy("region")).applyInArrow(search, FOUND)
+
+    def _routed(self, points: DataFrame, at_home: bool) -> DataFrame:
+        """Each point with its own ``region``, or else once with every other that is within its ``reach``."""
+        regions, probes = self._regions, self._settings[2]
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for first in range(0, len(batch), _POINTS_PER_STEP):
+                    some = batch.slice(first, _POINTS_PER_STEP)
+                    boxes, bounds = regions.nearest(vectors_of(some), 1 if at_home else probes)
+                    visits = bounds <= some["reach"].to_numpy()[:, None]
+                    visits[:, 0] = at_home
+                    yield some.take(np.nonzero(visits)[0]).append_column("region", pa.array(boxes[visits]))
+
+        reaching = points.selectExpr("id", "vector", "double('Infinity') AS reach" if at_home else "reach")
+        return reaching.mapInArrow(route, "id bigint, vector array<double>, reach double, region bigint")

@@ -33,17 +33,19 @@ def action_profiles(sessions: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int, target: str) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, clusters: int, target: str, max_steps: int = 1000) -> DataFrame:
     """Add each stored profile's k-means ``cluster`` and its ``distance`` from that cluster's mean.
 
-    The clusters' mean profiles and sizes are saved in ``target``.
+    The clusters' mean profiles and sizes are saved in ``target``. Raises unless they settle in ``max_steps``.
     """
     # Spark's k-means needs two different points.
     if len(profiles.select("profile").distinct().take(2)) < 2:
         assigned = profiles.selectExpr("*", "0L AS cluster")
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        model = KMeans(k=clusters, seed=0, maxIter=100).fit(points)
+        model = KMeans(k=clusters, seed=0, maxIter=max_steps + 1).fit(points)
+        if model.summary.numIter > max_steps:
+            raise RuntimeError(f"the clusters have not settled after {max_steps} steps")
         assigned = model.transform(points).select(*profiles.columns, *named(cluster="bigint(prediction)"))
 
     types = VersionedTable(profiles.sparkSession, target, RACE_TYPES)

@@ -13,6 +13,8 @@ from racetrace.racing.profiles import RACE_TYPES, cluster_profiles
 from racetrace.storage.versioned import VersionedTable
 from tests.support import ask, frame, tuples
 
+POINTS = "id bigint, vector array<double>"
+
 
 @pytest.fixture(params=["odd_dir", "medium_dir"])
 def data_dir(request):
@@ -88,17 +90,33 @@ def test_similar_races_are_the_true_nearest(spark, data_dir):
     assert tuples(estimates.similar_races(spark, data_dir)) == expected
 
 
-@pytest.mark.parametrize(("points", "max_depth"), [(600, 16), (600, 2), (3, 16), (1, 16)])
-def test_neighbours_are_exact_across_cells_shards_and_crowds_of_copies(spark, monkeypatch, points, max_depth):
-    monkeypatch.setattr(neighbours, "_MAX_DEPTH", max_depth)
+@pytest.mark.parametrize(("points", "region_size"), [(600, 1000), (600, 60), (3, 1000), (1, 1000)])
+def test_neighbours_are_exact_across_cells_regions_and_crowds_of_copies(spark, points, region_size):
     rng = np.random.default_rng(5)
     vectors = rng.integers(0, 16, (points, 3)) / 16
     vectors[rng.random(points) < 1 / 3] = 0.5
-    rows = frame(spark, "id bigint, vector array<double>", list(enumerate(vectors.tolist())))
-    found = neighbours.nearest_neighbours(rows, 5, cell_size=8)
+    rows = frame(spark, POINTS, list(enumerate(vectors.tolist())))
+    found = neighbours.nearest_neighbours(rows, 5, cell_size=8, region_size=region_size)
     assert tuples(found) == all_pairs_neighbours(np.arange(points), vectors)
 
 
+def test_ten_times_the_profiles_keep_the_recall_and_the_comparisons_per_race(spark, medium_dir):
+    rng, (_, counts) = np.random.default_rng(6), exact_profiles(medium_dir)
+    shapes = rng.choice(counts / counts.sum(axis=1, keepdims=True), 50_000)
+    vectors = rng.multinomial(120, shapes) / 120
+    rows = frame(spark, POINTS, list(enumerate(vectors.tolist())))
+
+    found = tuples(neighbours.nearest_neighbours(rows, 5, region_size=8192).where("id < 300"))
+    fifth = [np.partition(np.linalg.norm(vectors - vector, axis=1), 5)[5] for vector in vectors[:300]]
+    assert len(found) == 1500 and np.mean([distance <= fifth[key] + 1e-9 for key, *_, distance in found]) > 0.97
+
+    def comparisons_per_race(points: int) -> float:
+        some = rows.where(f"id < {points}")
+        return neighbours.CellSearch(some, 6, region_size=8192).run(some).groupBy().sum("compared").first()[0] / points
+
+    assert comparisons_per_race(50_000) < 2 * comparisons_per_race(5000) < 5000
+
+
 def test_clusters_are_settled_and_beat_a_split_by_quartile(spark, data_dir):
     keys, counts = exact_profiles(data_dir)
     profiles = counts / counts.sum(axis=1, keepdims=True)
@@ -119,3 +137,10 @@ def test_identical_races_form_one_saved_cluster(spark, tmp_path):
     profiles = frame(spark, "session_key bigint, profile array<double>", [(key, [0.1] * 10) for key in (1, 2)])
     assert tuples(cluster_profiles(profiles, 4, str(tmp_path)).drop("profile")) == [(1, 0, 0.0), (2, 0, 0.0)]
     assert tuples(VersionedTable(spark, str(tmp_path), RACE_TYPES).read()) == [(0, 2, [0.1] * 10)]
+
+
+def test_clusters_that_do_not_settle_raise(spark, tmp_path):
+    vectors = np.random.default_rng(7).dirichlet(np.ones(10), 300)
+    profiles = frame(spark, "session_key bigint, profile array<double>", list(enumerate(vectors.tolist())))
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_profiles(profiles, 4, str(tmp_path), max_steps=1)
