@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from racetrace.functions.expressions import named
 from racetrace.functions.timestamps import instant
 from racetrace.operators.ordered import OrderedGroups
+from racetrace.operators.pruning import pruned
 from racetrace.operators.skew import Sizing, spread
 from racetrace.operators.timeline import Timeline
 
@@ -23,8 +24,6 @@ QUALIFYING = "Qualifying"
 BY_SESSION = ("session_key",)
 BY_MEETING = ("meeting_key",)
 
-MOST_LISTED_SESSIONS = 200
-
 _SAYS_WHO_AND_WHERE = "driver_number IS NOT NULL AND position IS NOT NULL"
 
 
@@ -51,14 +50,8 @@ def in_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def in_few_sessions(stored: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Like :func:`in_sessions` for distinct sessions that are usually few, such as the live ones.
-
-    A short list of keys becomes a filter, with which the scan skips the files of all other sessions.
-    """
-    keys = [row.session_key for row in sessions.take(MOST_LISTED_SESSIONS + 1)]
-    if len(keys) > MOST_LISTED_SESSIONS:
-        return in_sessions(stored, sessions)
-    return stored.where(F.col("session_key").isin(keys))
+    """Like :func:`in_sessions` for sessions that are usually few, whose keys then prune the scan."""
+    return in_sessions(pruned(stored, sessions, "session_key"), sessions)
 
 
 def with_instant(rows: DataFrame, by: Sequence[str] = BY_SESSION) -> DataFrame:

@@ -34,6 +34,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder and below it."""
+    file_system, located = _locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path, with its file system's scheme."""
     file_system, located = _locate(spark, path)

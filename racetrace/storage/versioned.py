@@ -7,6 +7,7 @@ also suits object stores. A table has one writer at a time.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -27,15 +28,21 @@ INITIAL, FULL, APPEND, UPSERT, REPLACE_KEYS = "initial", "full", "append", "upse
 
 MAX_PENDING_CHANGES = 16
 
-_FOLDER_NAME = re.compile(r"(\d{8})-([a-z]+)(?:-(.+))?")
+_FOLDER_NAME = re.compile(r"(\d{8})-([a-z]+)(?:\.(\d{8}))?(?:-(.+))?")
 
 
 @dataclass(frozen=True)
 class Version:
-    """One write. ``tag`` names its cause, such as a stream's batch, so that it is not applied twice."""
+    """One write.
+
+    Attributes:
+        since: the first number that it stands for, which is its own unless it merges earlier versions.
+        tag: names its cause, such as a stream's batch, so that this is not applied twice.
+    """
 
     number: int
     kind: str
+    since: int
     tag: str | None
     folder: str
 
@@ -47,12 +54,13 @@ class Versions:
         self.spark = spark
         self.root = root
 
-    def current(self) -> list[Version]:
-        """The versions that make up the present state, oldest first: a full one and what followed."""
+    def current(self, before: float = math.inf) -> list[Version]:
+        """The versions that make up the present state, or that ``before`` a number, oldest first."""
         found = []
         for version in reversed(self._all()):
-            if folders.is_ready(self.spark, version.folder):
+            if version.number < before and folders.is_ready(self.spark, version.folder):
                 found.append(version)
+                before = version.since
                 if version.kind == FULL:
                     break
         return found[::-1]
@@ -66,28 +74,61 @@ class Versions:
         return any(v.tag == tag and folders.is_ready(self.spark, v.folder) for v in self._all())
 
     def obsolete(self) -> list[str]:
-        """The folders older than the present state, which a retention job may remove."""
-        oldest_needed = min((version.number for version in self.current()), default=0)
-        return [version.folder for version in self._all() if version.number < oldest_needed]
+        """The earlier folders that the present state does not need, which a retention job may remove."""
+        needed = {version.number for version in self.current()}
+        return [v.folder for v in self._all() if v.number not in needed and v.number < max(needed, default=0)]
+
+    def worth_merging(self) -> list[Version]:
+        """Once there are too many versions: the newest ones, from the first that is no larger than all after it.
+
+        A row is thus rewritten only together with at least as much newer data, and so only a logarithmic number
+        of times. A large version stays untouched while small changes follow it.
+        """
+        current = self.current()
+        if len(current) <= MAX_PENDING_CHANGES:
+            return []
+        sizes = [folders.size(self.spark, version.folder) for version in current]
+        return next((current[n:] for n in range(len(sizes) - 1) if sizes[n] <= sum(sizes[n + 1 :])), [])
 
     @contextmanager
-    def writing(self, kind: str = FULL, tag: str | None = None) -> Iterator[str]:
+    def writing(self, kind: str = FULL, tag: str | None = None, since: int | None = None) -> Iterator[str]:
         """Yield a new folder, and mark it ready if the block ends without an error."""
         number = max((version.number for version in self._all()), default=0) + 1
-        folder = f"{self.root}/{number:08d}-{kind}" + (f"-{tag}" if tag else "")
+        folder = f"{self.root}/{number:08d}-{kind}" + (f".{since:08d}" if since else "") + (f"-{tag}" if tag else "")
         yield folder
         folders.mark_ready(self.spark, folder)
 
     def _all(self) -> list[Version]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, folders.children(self.spark, self.root)))
-        return [Version(int(m[1]), m[2], m[3], f"{self.root}/{m[0]}") for m in matches]
+        return [Version(int(m[1]), m[2], int(m[3] or m[1]), m[4], f"{self.root}/{m[0]}") for m in matches]
+
+
+def layers_of(spark: SparkSession, folder: str) -> list[str]:
+    """The folders that make up the state after a change by key, given that change's folder. Any other stands alone."""
+    root, _, name = folder.rstrip("/").rpartition("/")
+    match = _FOLDER_NAME.fullmatch(name)
+    if match is None or match[2] != REPLACE_KEYS:
+        return [folder]
+    return [version.folder for version in Versions(spark, root).current(before=int(match[1]) + 1)]
+
+
+def overlaid(layers: Sequence[tuple[DataFrame, DataFrame | None]], key: Sequence[str]) -> DataFrame:
+    """The rows of all layers, oldest first. Each layer is its rows and the keys, if any, that it hides below it."""
+    packed = f"struct({listed(key)})"
+    hiding = [(n, keys) for n, (_, keys) in enumerate(layers) if n > 0 and keys is not None]
+    if not hiding:
+        return reduce(DataFrame.union, (rows for rows, _ in layers))
+    written = reduce(DataFrame.union, (rows.selectExpr("*", f"{n} AS _written") for n, (rows, _) in enumerate(layers)))
+    hidden = reduce(DataFrame.union, (keys.selectExpr(f"{packed} AS _key", f"{n} AS _replaced") for n, keys in hiding))
+    return written.join(hidden, F.expr(f"{packed} = _key AND _written < _replaced"), "left_anti").drop("_written")
 
 
 class VersionedTable:
     """A table that can be replaced whole, appended to, or changed by ``key``.
 
-    A change by key writes only the new rows; reading hides the ones they replace with an anti join. After
-    ``MAX_PENDING_CHANGES`` changes or appends the table is rewritten in one piece, which keeps reads cheap.
+    A change by key writes only the new rows; reading hides the ones they replace with an anti join. Beyond
+    ``MAX_PENDING_CHANGES`` versions the small new ones are merged, which keeps reads cheap. Merged files are sorted
+    by ``layout``, by default the key, so that a filter on those columns skips most of them.
     """
 
     def __init__(
@@ -97,12 +138,14 @@ class VersionedTable:
         schema: StructType,
         key: Sequence[str] = (),
         file_format: FileFormat = PARQUET,
+        layout: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.key = tuple(key)
         self.versions = Versions(spark, root)
         self._format = file_format
+        self._layout = tuple(layout or key)
 
     def is_ready(self) -> bool:
         """Whether data has been published, as opposed to the table merely existing."""
@@ -131,28 +174,20 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
-        current = self.versions.current()
-        changes = [version for version in current[1:] if version.kind in (UPSERT, REPLACE_KEYS)]
-        if not changes:
-            return self._rows(*current)
-
-        key = f"struct({listed(self.key)})"
-        rows = (self._rows(v).selectExpr("*", f"{v.number} AS _written") for v in current)
-        replaced = (self._keys(v).selectExpr(f"{key} AS _key", f"{v.number} AS _replaced") for v in changes)
-        outdated = F.expr(f"{key} = _key AND _written < _replaced")
-        return (
-            reduce(DataFrame.union, rows)
-            .join(reduce(DataFrame.union, replaced), outdated, "left_anti")
-            .drop("_written")
-        )
+        return self._combined(self.versions.current())
+
+    def _combined(self, versions: Sequence[Version]) -> DataFrame:
+        if not any(version.kind in (UPSERT, REPLACE_KEYS) for version in versions[1:]):
+            return self._rows(*versions)
+        return overlaid([(self._rows(version), self._keys(version)) for version in versions], self.key)
 
     def _rows(self, *versions: Version) -> DataFrame:
         return self._format.read(self.spark, self.schema, *(f"{version.folder}/rows" for version in versions))
 
-    def _keys(self, version: Version) -> DataFrame:
-        if version.kind == UPSERT:
-            return self._rows(version)
-        return PARQUET.read(self.spark, narrowed(self.schema, *self.key), f"{version.folder}/keys")
+    def _keys(self, version: Version) -> DataFrame | None:
+        if version.kind == REPLACE_KEYS:
+            return PARQUET.read(self.spark, narrowed(self.schema, *self.key), f"{version.folder}/keys")
+        return self._rows(version).select(*self.key) if version.kind == UPSERT else None
 
     def _write(self, kind: str, rows: DataFrame, tag: str | None = None, keys: DataFrame | None = None) -> None:
         if kind in (UPSERT, REPLACE_KEYS) and not self.key:
@@ -160,9 +195,21 @@ class VersionedTable:
         if tag is not None and self.versions.has(tag):
             return
         with self.versions.writing(kind, tag) as folder:
-            writes = [partial(self._format.write, rows.select(*self.schema.names), f"{folder}/rows")]
-            if keys is not None:
-                writes.append(partial(PARQUET.write, keys.select(*self.key), f"{folder}/keys"))
-            concurrently(self.spark, writes)
-        if kind != FULL and len(self.versions.current()) > MAX_PENDING_CHANGES:
-            self.replace(self.read())
+            self._fill(folder, rows, keys)
+        if kind != FULL and (newest := self.versions.worth_merging()):
+            self._merge(newest)
+
+    def _merge(self, newest: Sequence[Version]) -> None:
+        rows, kind, keys = self._combined(newest), APPEND, None
+        if newest[0] == self.versions.current()[0]:
+            kind = FULL
+        elif hidden := [found for found in map(self._keys, newest) if found is not None]:
+            kind, keys = REPLACE_KEYS, reduce(DataFrame.union, hidden).distinct()
+        with self.versions.writing(kind, since=newest[0].number) as folder:
+            self._fill(folder, rows.orderBy(*self._layout) if self._layout else rows.hint("rebalance"), keys)
+
+    def _fill(self, folder: str, rows: DataFrame, keys: DataFrame | None) -> None:
+        writes = [partial(self._format.write, rows.select(*self.schema.names), f"{folder}/rows")]
+        if keys is not None:
+            writes.append(partial(PARQUET.write, keys.select(*self.key), f"{folder}/keys"))
+        concurrently(self.spark, writes)

@@ -50,7 +50,8 @@ class LiveTimelines(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, sessions: DataFrame) -> None:
         super().__init__(spark, folder)
         self._sessions = sessions
-        self.records = VersionedTable(spark, f"{folder}/records", schema_of(*_RECORD, instant=INSTANT))
+        records = schema_of(*_RECORD, instant=INSTANT)
+        self.records = VersionedTable(spark, f"{folder}/records", records, layout=["session_key"])
         self.table = VersionedTable(spark, f"{folder}/timelines", TIMELINE, ["session_key"])
 
     def read(self) -> DataFrame:

@@ -7,12 +7,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from racetrace.functions.expressions import named
 from racetrace.functions.timestamps import MICROS_PER_SECOND, micros_between, period_number
+from racetrace.operators.pruning import pruned
 from racetrace.racing.log import dated
 from racetrace.schemas import DOUBLE, INSTANT, LONG, TEXT, schema_of
 from racetrace.storage.versioned import VersionedTable
 from racetrace.storage.workspace import cached
 from racetrace.streaming.job import StreamJob
 
+# However many meetings a batch touches, its periods lie in few eras, and those prune the stored files.
+_ERA = "shiftright(period, 6)"
+
 # Records and readings in one table. A reading has no session_key.
 _SEEN = schema_of(
     meeting_key=LONG,
@@ -20,6 +24,7 @@ _SEEN = schema_of(
     src_seq=LONG,
     instant=INSTANT,
     period=LONG,
+    era=LONG,
     driver_number=LONG,
     position=LONG,
     condition=TEXT,
@@ -42,34 +47,36 @@ class WeatherMatch(StreamJob):
     """Pairs each record, once, with every reading of its meeting that is younger than ``max_age_seconds``.
 
     Without a watermark, Spark's own join of two streams would hold both of them whole in its state store,
-    and could not split a hot key. So the rows seen are kept in a table, of which a batch reads only the
-    periods near its own. The maximum age is the length of a period and cannot change later.
+    and could not split a hot key. So the rows seen are kept in a table, of which a batch takes only the
+    periods next to its own in each meeting. The maximum age is the length of a period and cannot change later.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_age_seconds: int = 180) -> None:
         super().__init__(spark, folder)
         self._max_age_seconds = max_age_seconds
-        self.seen = VersionedTable(spark, f"{folder}/seen", _SEEN)
+        self.seen = VersionedTable(spark, f"{folder}/seen", _SEEN, layout=["era", "meeting_key", "period"])
         self.table = VersionedTable(spark, f"{folder}/matches", _MATCHES)
 
     def read(self) -> DataFrame:
         """The matches so far."""
         return self.table.read()
 
+    def seen_near(self, arrived: DataFrame) -> DataFrame:
+        """The stored rows that the arrived ones can repeat or match."""
+        places = arrived.selectExpr("meeting_key", "explode(sequence(period - 1, period + 1)) AS period")
+        files = pruned(self.seen.read(), places.select("*", *named(era=_ERA)), "era", "meeting_key")
+        return files.join(places.distinct(), places.columns, "left_semi").select(*_SEEN.names)
+
     def _writer(self, positions: DataFrame, weather: DataFrame) -> DataStreamWriter:
         both = dated(positions.where("meeting_key IS NOT NULL").unionByName(weather, allowMissingColumns=True))
-        period = named(period=period_number("instant", self._max_age_seconds))
+        period = named(period=period_number("instant", self._max_age_seconds), era=_ERA)
         return self._per_batch(both.select("*", *period).select(*_SEEN.names), self._store)
 
     def _store(self, batch: DataFrame, tag: str) -> None:
         with cached(batch) as arrived:
-            first, last = arrived.selectExpr("min(period) - 1", "max(period) + 1").first()
-            if first is None:
-                return
-            nearby = self.seen.read().where(f"period BETWEEN {first} AND {last}")
             once_each = (
                 arrived.selectExpr("*", "true AS is_new")
-                .union(nearby.selectExpr("*", "false"))
+                .union(self.seen_near(arrived).selectExpr("*", "false"))
                 .groupBy(*(name for name in _SEEN.names if name != "temperature"))
                 .agg(*named(temperature="any_value(temperature)", is_new="bool_and(is_new)"))
             )
