@@ -1,8 +1,12 @@
-"""An archive of race records with one folder per season."""
+"""An archive of race records with one folder per season.
+
+Each write is a new version that holds the folders of the seasons it replaces. A season's newest folder counts.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +15,9 @@ from racetrace.racing.flat import flatten_once
 from racetrace.racing.log import races
 from racetrace.schemas import INSTANT, LONG, TEXT, schema_of
 from racetrace.sources.tables import Tables
+from racetrace.storage import folders
+from racetrace.storage.formats import PARQUET, empty_frame
+from racetrace.storage.versioned import FULL, REPLACE_KEYS, Versions
 
 ARCHIVE = schema_of(
     session_key=LONG,
@@ -27,18 +34,27 @@ ARCHIVE = schema_of(
 def archive_races(tables: Tables, target: str, years: Sequence[int] | None = None) -> None:
     """Write each race record of the given seasons, or of all, once.
 
-    Only the folders of seasons that have records now are replaced; all other files stay untouched.
+    Every given season is replaced, even by nothing, and all at one stroke. Other seasons' files stay untouched.
     """
     wanted = F.col("year").isNotNull() if years is None else F.col("year").isin(list(years))
-    (
-        flatten_once(tables.meetings.where(wanted), races(tables.sessions), tables.positions)
-        .select(*ARCHIVE.names)
-        .distinct()
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(target, mode="overwrite", partitionBy="year")
-    )
+    records = flatten_once(tables.meetings.where(wanted), races(tables.sessions), tables.positions)
+    with Versions(tables.spark, target).writing(FULL if years is None else REPLACE_KEYS) as folder:
+        records.select(*ARCHIVE.names).distinct().write.parquet(folder, partitionBy="year")
+        for year in years or ():
+            # The mark gives a season without records a folder too.
+            folders.mark_ready(tables.spark, f"{folder}/year={year:d}")
 
 
 def read_archive(spark: SparkSession, target: str) -> DataFrame:
     """The archived records. A filter on ``year`` reads only that season's folder."""
-    return spark.read.schema(ARCHIVE).parquet(target).select(*ARCHIVE.names)
+    newest = {
+        int(name.removeprefix("year=")): f"{version.folder}/{name}"
+        for version in Versions(spark, target).current()
+        for name in folders.children(spark, version.folder)
+        if name.startswith("year=")
+    }
+    seasons = (
+        PARQUET.read(spark, ARCHIVE, folder).withColumn("year", F.lit(year).cast(LONG))
+        for year, folder in newest.items()
+    )
+    return reduce(DataFrame.union, seasons, empty_frame(spark, ARCHIVE))

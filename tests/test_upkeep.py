@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pytest
+
 from racetrace import schemas
 from racetrace.jobs.archive import archive_races, read_archive
 from racetrace.jobs.quarantine import screen_positions, screen_responses
 from racetrace.jobs.refresh import PositionStore, SessionStore, TimelineStore
 from racetrace.sources import resources
 from racetrace.sources.tables import Tables
-from tests.support import at, call, frame, position, tuples
+from tests.support import at, call, frame, position, tuples, write_tables
 
 STORED = [position(n, n, 7, n + 1, session) for session in (1, 2, 3) for n in range(2)]
 REVISED = [{"driver_number": 8, "position": 5, "date": at(0)}]
@@ -57,12 +61,31 @@ def test_a_session_upsert_takes_the_latest_record_and_sets_keyless_ones_aside(sp
 def test_rewriting_one_season_leaves_the_other_files_alone(spark, odd_dir, tmp_path):
     tables, target = Tables(spark, odd_dir), str(tmp_path)
     archive_races(tables, target)
-    rows, files = tuples(read_archive(spark, target)), set(tmp_path.rglob("*.parquet"))
+    rows, files = tuples(read_archive(spark, target)), set(read_archive(spark, target).inputFiles())
     archive_races(tables, target, [2023])
-    assert {file.parent.name for file in files & set(tmp_path.rglob("*.parquet"))} == {"year=2022", "year=2024"}
+    still_read = files & set(read_archive(spark, target).inputFiles())
+    assert {Path(file).parent.name for file in still_read} == {"year=2022", "year=2024"}
     assert tuples(read_archive(spark, target)) == rows
 
 
+@pytest.mark.parametrize("years", [[2023], None])
+def test_a_season_that_has_no_races_any_more_is_emptied(spark, tmp_path, years):
+    def tables(name_in_2023: str) -> Tables:
+        names = {2022: "Race", 2023: name_in_2023}
+        folder = write_tables(
+            tmp_path / name_in_2023,
+            meetings=[dict(meeting_key=year, year=year) for year in names],
+            sessions=[dict(session_key=year, meeting_key=year, session_name=name) for year, name in names.items()],
+            positions=[position(0, 0, 7, 1, session=year) for year in names],
+        )
+        return Tables(spark, folder)
+
+    archive = str(tmp_path / "archive")
+    archive_races(tables("Race"), archive)
+    archive_races(tables("Sprint"), archive, years)
+    assert tuples(read_archive(spark, archive).select("session_key", "year")) == [(2022, 2022)]
+
+
 def test_position_records_are_split_between_two_tables(spark, tmp_path):
     records = [
         position(0, 0, 7, 3),
