@@ -35,7 +35,13 @@ class Crawl:
 
 
 def crawl_season(
-    feeds: Feeds, year: int, folder: str, *, stop_after: str | None = None, retry_failed: bool = False
+    feeds: Feeds,
+    year: int,
+    folder: str,
+    *,
+    stop_after: str | None = None,
+    retry_failed: bool = False,
+    keep_undeclared: bool = False,
 ) -> Crawl:
     """Crawl into ``folder``, or carry on from what an earlier run stored there.
 
@@ -45,27 +51,33 @@ def crawl_season(
     Args:
         stop_after: ``meetings`` or ``sessions``, to end early and leave every feed unmarked.
         retry_failed: on a restart, also ask again for what failed, and follow any new answers.
+        keep_undeclared: also store the fields that the declared schemas lack.
     """
     if stop_after not in (None, "meetings", "sessions"):
         raise ValueError(f"a crawl can stop after 'meetings' or 'sessions', not {stop_after!r}")
 
-    def fetch(resource: resources.Resource, parents: DataFrame) -> rest.Fetched:
-        return rest.fan_out(feeds, parents, resource, f"{folder}/{resource.name}", retry_failed)
+    wanted = {
+        table: resource.keeping_undeclared(declared) if keep_undeclared else resource
+        for table, (resource, declared) in resources.BY_TABLE.items()
+    }
 
-    meetings = rest.scan(feeds, resources.MEETINGS, {"year": year}, f"{folder}/meetings", retry_failed)
+    def fetch(table: str, parents: DataFrame) -> rest.Fetched:
+        return rest.fan_out(feeds, parents, wanted[table], f"{folder}/{wanted[table].name}", retry_failed)
+
+    meetings = rest.scan(feeds, wanted["meetings"], {"year": year}, f"{folder}/meetings", retry_failed)
     levels = {"meetings": meetings}
     if stop_after == "meetings":
         return Crawl(levels)
 
     listed_meetings = meetings.records()
-    levels["sessions"] = fetch(resources.SESSIONS, listed_meetings)
+    levels["sessions"] = fetch("sessions", listed_meetings)
     if stop_after == "sessions":
         return Crawl(levels)
 
     spark = listed_meetings.sparkSession
     leaves = [
-        partial(fetch, resources.POSITIONS, levels["sessions"].records()),
-        partial(fetch, resources.WEATHER, listed_meetings),
+        partial(fetch, "positions", levels["sessions"].records()),
+        partial(fetch, "weather", listed_meetings),
     ]
     # Two levels at once would call a feed twice as often as its limit allows.
     fetched = [leaf() for leaf in leaves] if feeds.rate_limited else concurrently(spark, leaves)

@@ -1,4 +1,4 @@
-"""Loading a season into the meetings, sessions, positions and weather tables, all or nothing per feed."""
+"""Loading and refreshing a season's meetings, sessions, positions and weather, all or nothing per feed."""
 
 from __future__ import annotations
 
@@ -6,29 +6,34 @@ import logging
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from racetrace.functions.expressions import named
-from racetrace.jobs.crawl import FEED_STATUS, crawl_season
+from racetrace.jobs.crawl import FEED_STATUS, Crawl, crawl_season
 from racetrace.schemas import LONG, TEXT, schema_of
 from racetrace.session import concurrently
 from racetrace.sources import resources
-from racetrace.sources.feeds import Feeds
+from racetrace.sources.feeds import Feeds, RecordedFeeds
+from racetrace.sources.resources import UNDECLARED
+from racetrace.sources.responses import unpack
+from racetrace.sources.tables import GROUP_KEYS, Tables
 from racetrace.storage.formats import PARQUET, empty_frame
-from racetrace.storage.versioned import FULL, INITIAL, Versions
+from racetrace.storage.versioned import FULL, INITIAL, REPLACE_KEYS, Versions
+from racetrace.storage.workspace import materialize, work_folder
 
 log = logging.getLogger(__name__)
 
+# Every row says where it came from: its feed, the answer and its place in that.
 STORED_SCHEMAS = {
-    "meetings": schema_of(*resources.MEETINGS.schema, base_url=TEXT),
-    "sessions": schema_of(*resources.SESSIONS.schema, base_url=TEXT),
-    "positions": schema_of(*resources.POSITIONS.schema, src_seq=LONG, base_url=TEXT),
-    "weather": schema_of(*resources.WEATHER.schema, src_seq=LONG, base_url=TEXT),
+    **{
+        name: schema_of(*resource.schema, src_seq=LONG, base_url=TEXT, response_id=LONG, **{UNDECLARED: TEXT})
+        for name, (resource, _) in resources.BY_TABLE.items()
+    },
     "feeds": FEED_STATUS,
 }
 
 # A record is filed under the key it was requested with; its own copy may be missing or wrong.
-_REQUESTED_BY = {"sessions": ["meeting_key"], "positions": ["session_key"], "weather": ["meeting_key"]}
+_REQUESTED_BY = {"meetings": [], "sessions": ["meeting_key"], "positions": ["session_key"], "weather": ["meeting_key"]}
 
 _COUNT_COLUMNS = {
     "meetings": "meeting_rows",
@@ -39,7 +44,7 @@ _COUNT_COLUMNS = {
 
 
 class SeasonStore:
-    """The four season tables and the status of each feed. A load replaces all of them at one stroke."""
+    """The four season tables and the status of each feed. A load or refresh changes them at one stroke."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -55,14 +60,21 @@ class SeasonStore:
             self.publish(lambda name: empty_frame(self.spark, STORED_SCHEMAS[name]), INITIAL)
 
     def publish(self, rows_of: Callable[[str], DataFrame], kind: str = FULL) -> None:
-        """Write every table, and only then mark the new version ready."""
+        """Write every table, with nulls in the columns that it lacks, and only then mark the new version ready."""
 
         def write(name: str, folder: str) -> None:
-            PARQUET.write(rows_of(name).select(*STORED_SCHEMAS[name].names), f"{folder}/{name}.parquet")
+            typed = empty_frame(self.spark, STORED_SCHEMAS[name])
+            rows = typed.unionByName(rows_of(name), allowMissingColumns=True).select(*typed.columns)
+            PARQUET.write(rows, f"{folder}/{name}.parquet")
 
         with self.versions.writing(kind) as folder:
             concurrently(self.spark, [partial(write, name, folder) for name in STORED_SCHEMAS])
 
+    def fill(self, tables: Tables) -> None:
+        """Start over from stored tables, whose rows come from no known feed."""
+        given = {**tables.season(), "feeds": empty_frame(self.spark, FEED_STATUS)}
+        self.publish(given.__getitem__)
+
     def folder(self) -> str:
         """The current tables' folder, which :class:`racetrace.sources.tables.Tables` can open."""
         current = self.versions.current()
@@ -72,7 +84,7 @@ class SeasonStore:
 
     def table(self, name: str) -> DataFrame:
         """One of the current tables, with each row's feed in ``base_url``."""
-        return PARQUET.read(self.spark, STORED_SCHEMAS[name], f"{self.folder()}/{name}.parquet")
+        return Tables(self.spark, self.folder()).read(name, STORED_SCHEMAS[name])
 
     def summary(self) -> DataFrame:
         """Per feed: its status, the cause of any failure, and the rows that it has in each table."""
@@ -93,28 +105,77 @@ class SeasonStore:
         )
 
 
-def load_season(spark: SparkSession, feeds: Feeds, year: int, target: str) -> SeasonStore:
+def load_season(
+    spark: SparkSession, feeds: Feeds, year: int, target: str, keep_undeclared: bool = False
+) -> SeasonStore:
     """Crawl a season and replace the tables in ``target`` with it.
 
     A feed with an unanswered request, or with a meeting or session that lacks its key, contributes no
     rows; the ``feeds`` table says why. If the job is stopped, the old tables stay in force, and the next
     run resumes the crawl.
+
+    Args:
+        keep_undeclared: store each record's other fields too, as a JSON object in the column ``undeclared``.
     """
     store = SeasonStore(spark, target)
     store.create_if_absent()
-    crawl = crawl_season(feeds, year, f"{target}/crawls/{year}-after-{store.versions.current()[-1].number}")
-    failed = crawl.feed_status.where("load_status = 'error'").select("base_url")
-    failures = Observation()
+    # A stopped crawl is resumed only by a run that wants the same fields.
+    fields = "all" if keep_undeclared else "declared"
+    folder = f"{target}/crawls/{year}-{fields}-after-{store.versions.current()[-1].number}"
+    crawl = crawl_season(feeds, year, folder, keep_undeclared=keep_undeclared)
 
     def rows_of(name: str) -> DataFrame:
         if name == "feeds":
-            return crawl.feed_status.observe(
-                failures, *named(feeds="count(cause)", example="min(base_url || ' ' || cause)")
-            )
-        return crawl.levels[name].records(*_REQUESTED_BY.get(name, ())).join(failed, "base_url", "left_anti")
+            return _reported(crawl.feed_status)
+        return _of_ready_feeds(crawl.levels[name].records("response_id", *_REQUESTED_BY[name]), crawl)
 
     store.publish(rows_of)
-    if failures.get["feeds"]:
-        log.warning("%(feeds)d feeds were left out, for example %(example)s", failures.get)
     log.info("season %d is ready in %s", year, store.folder())
     return store
+
+
+def refresh_season(store: SeasonStore, responses: DataFrame, year: int, keep_undeclared: bool = False) -> DataFrame:
+    """Merge a call log's answers for a season into the store, and return the status of each of its feeds.
+
+    A *group* is a table's rows of one meeting, or in positions of one session. An answer with records replaces or
+    adds its group whole, the latest answer winning; the list of meetings does so for each one in it. Feeds that a
+    load would leave out change nothing. Only the changed groups are written, and nothing if the store is up to date.
+    """
+    store.create_if_absent()
+    folder = work_folder(store.spark, "refresh")
+    crawl = crawl_season(RecordedFeeds(responses), year, folder, keep_undeclared=keep_undeclared)
+
+    def fetched(name: str) -> DataFrame:
+        answers = _of_ready_feeds(crawl.levels[name].answers, crawl)
+        return unpack(answers, "base_url", "response_id", *_REQUESTED_BY[name])
+
+    def new_answers(name: str) -> DataFrame:
+        """The groups whose latest answer is not stored yet."""
+        group = [GROUP_KEYS[name], "response_id"]
+        applied = store.table(name).where("response_id IS NOT NULL").selectExpr(*group, "true AS is_stored")
+        latest = (
+            applied.union(fetched(name).selectExpr(*group, "false"))
+            .groupBy(GROUP_KEYS[name])
+            .agg(*named(response_id="max(response_id)", stored_id="max(response_id) FILTER (WHERE is_stored)"))
+        )
+        return materialize(latest.where("NOT response_id <=> stored_id").select(*group), "groups")
+
+    changed = concurrently(store.spark, [partial(new_answers, name) for name in GROUP_KEYS])
+    if not all(groups.isEmpty() for groups in changed):
+        rows = {
+            name: fetched(name).join(groups, groups.columns, "left_semi")
+            for name, groups in zip(GROUP_KEYS, changed, strict=True)
+        }
+        store.publish({**rows, "feeds": crawl.feed_status}.__getitem__, REPLACE_KEYS)
+    return _reported(crawl.feed_status)
+
+
+def _of_ready_feeds(rows: DataFrame, crawl: Crawl) -> DataFrame:
+    return rows.join(crawl.feed_status.where("load_status = 'error'").select("base_url"), "base_url", "left_anti")
+
+
+def _reported(feed_status: DataFrame) -> DataFrame:
+    count, example = feed_status.selectExpr("count(cause)", "min(base_url || ' ' || cause)").first()
+    if count:
+        log.warning("%d feeds were left out, for example %s", count, example)
+    return feed_status

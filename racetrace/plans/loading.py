@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from racetrace.functions.expressions import literal, named
 from racetrace.functions.requests import request_text
+from racetrace.jobs.call_log import CallLog, crawl_into_log, retry_unanswered
 from racetrace.jobs.crawl import crawl_season
 from racetrace.jobs.load import load_season
 from racetrace.jobs.quarantine import screen_responses
+from racetrace.operators.json_leaves import json_leaves
 from racetrace.operators.reshape import append_batches
 from racetrace.plans.defaults import BASE_URL, YEAR
 from racetrace.sources import resources, rest
-from racetrace.sources.feeds import RecordedFeeds
+from racetrace.sources.feeds import CallByCallReplay, RecordedFeeds
 from racetrace.sources.responses import answers, unpack
 from racetrace.sources.tables import Tables
 from racetrace.storage.workspace import work_folder
@@ -66,6 +71,31 @@ def season_load_resume(spark: SparkSession, data_dir: str, year: int = YEAR) ->
     return crawl_season(feeds, year, folder).ledger()
 
 
+def recorded_crawl_retry(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Crawl a season twice from feeds that fail as recorded, retry what is unanswered, and list the logged calls."""
+    calls = CallLog(spark, work_folder(spark, "call-log"))
+    feeds = CallByCallReplay(Tables(spark, data_dir).responses, calls.responses)
+    for run in (crawl_into_log, crawl_into_log, retry_unanswered):
+        run(feeds, year, calls)
+    size = "bigint(octet_length(body)) AS body_bytes"
+    return calls.table.read().selectExpr(
+        "base_url", "request", "run_no", "status", "records IS NOT NULL AS good", size, "records"
+    )
+
+
+def undeclared_fields_load(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Load a season with the fields that the declared schemas lack, and list every value stored in them."""
+    feeds = RecordedFeeds(Tables(spark, data_dir).responses)
+    store = load_season(spark, feeds, year, work_folder(spark, "season"), keep_undeclared=True)
+    records = (
+        store.table(name)
+        .withColumn("year", F.lit(year))
+        .select("base_url", *named(request=request_text(resource.template)), "src_seq", resources.UNDECLARED)
+        for name, (resource, _) in resources.BY_TABLE.items()
+    )
+    return json_leaves(reduce(DataFrame.union, records).dropna().distinct(), resources.UNDECLARED)
+
+
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position call's typed records, or one row with index -1 that says why it has none."""
     responses = Tables(spark, data_dir).responses

@@ -6,15 +6,22 @@ one up gives the same table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from racetrace import schemas
+from racetrace.functions.expressions import literal, named
+from racetrace.functions.timestamps import instant
 from racetrace.jobs.archive import archive_races, read_archive
+from racetrace.jobs.load import SeasonStore, refresh_season
 from racetrace.jobs.refresh import PositionStore, RefreshedStore, SessionStore, TimelineStore
 from racetrace.plans.defaults import YEAR
-from racetrace.sources.tables import Tables
+from racetrace.sources.tables import GROUP_KEYS, Tables
 from racetrace.storage.workspace import work_folder
 
+_DATE_COLUMNS = {"meetings": "date_start", "sessions": "date_end", "positions": "date", "weather": "date"}
+
 
 def positions_refresh_merge(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """The stored positions after the later crawl has replaced re-fetched sessions and added new ones."""
@@ -46,6 +53,34 @@ def sessions_upsert(spark: SparkSession, data_dir: str, deliveries: int = 2) ->
     )
 
 
+def season_store_refresh(spark: SparkSession, data_dir: str, year: int = YEAR, deliveries: int = 2) -> DataFrame:
+    """Each meeting's and session's rows in the four tables, before and after the later crawl is merged into all."""
+    tables, store = Tables(spark, data_dir), SeasonStore(spark, work_folder(spark, "season"))
+    store.fill(tables)
+    before = {name: store.table(name) for name in GROUP_KEYS}
+    for _ in range(deliveries):
+        refresh_season(store, tables.responses, year)
+
+    def groups(name: str) -> DataFrame:
+        group, date = f"{GROUP_KEYS[name]} AS group_key", _DATE_COLUMNS[name]
+        return (
+            store.table(name)
+            .selectExpr(group, "response_id", f"{instant(date)} AS instant", "true AS is_after")
+            .unionByName(before[name].selectExpr(group, "false AS is_after"), allowMissingColumns=True)
+            .groupBy(*named(table_name=literal(name)), "group_key")
+            .agg(
+                *named(
+                    origin="IF(count(response_id) > 0, 'fetched', 'stored')",
+                    rows_before="count_if(NOT is_after)",
+                    rows_after="count_if(is_after)",
+                    latest_at="max(instant)",
+                )
+            )
+        )
+
+    return reduce(DataFrame.union, map(groups, GROUP_KEYS))
+
+
 def race_archive_backfill(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The archive of all race records, after one season has been written again."""
     tables = Tables(spark, data_dir)

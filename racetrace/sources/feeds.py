@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Protocol
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from racetrace import schemas
-from racetrace.operators.skew import spread
+from racetrace.functions.expressions import named
 from racetrace.session import shuffle_width
 from racetrace.sources import http
 from racetrace.sources.resources import Resource
 from racetrace.sources.responses import REQUEST_KEY, calls_to
+from racetrace.workers import ship_with_tasks
 
-cloudpickle.register_pickle_by_value(http)
+ship_with_tasks(http.__name__)
 
 
 class Feeds(Protocol):
@@ -43,7 +44,39 @@ class RecordedFeeds:
 
     def call(self, requests: DataFrame, resource: Resource) -> DataFrame:
         """Every recorded call of each request; none for a request that was never made."""
-        return spread(calls_to(self._responses, resource), *REQUEST_KEY).join(requests, list(REQUEST_KEY), "left_semi")
+        return calls_to(self._responses, resource).join(requests, list(REQUEST_KEY), "left_semi")
+
+
+class CallByCallReplay(RecordedFeeds):
+    """Replays a call log with its failures: the n-th call of a request gets the n-th recorded response.
+
+    Once those are used up it gets the last one again, and without any it times out. ``earlier_calls`` gives the
+    calls that have been made so far.
+    """
+
+    def __init__(self, responses: DataFrame, earlier_calls: Callable[[], DataFrame]) -> None:
+        super().__init__(responses)
+        self._earlier_calls = earlier_calls
+
+    def call(self, requests: DataFrame, resource: Resource) -> DataFrame:
+        """One call per distinct request."""
+        key = list(REQUEST_KEY)
+        turn = "row_number() OVER (PARTITION BY base_url, request ORDER BY response_id) - 1 AS turn"
+        recorded = calls_to(self._responses, resource).selectExpr(*key, "status", "body", turn)
+        made = calls_to(self._earlier_calls(), resource).selectExpr(*key, "false AS is_new")
+        due = "IF(turn <= made, turn, NULL)"
+        return (
+            requests.selectExpr(*key, "true AS is_new")
+            .union(made)
+            .groupBy(*key)
+            .agg(*named(is_new="bool_or(is_new)", made="count_if(NOT is_new)"))
+            .where("is_new")
+            .join(recorded, key, "left")
+            .groupBy(*key, "made")
+            .agg(*named(status=f"max_by(status, {due})", body=f"max_by(body, {due})"))
+            .select("*", *named(response_id="made", fetched_at="convert_timezone('UTC', localtimestamp())"))
+            .select(*schemas.RESPONSES.names)
+        )
 
 
 class LiveFeeds:

@@ -7,8 +7,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql.types import StructType
 
 from racetrace import schemas
+from racetrace.functions.json_values import other_fields
 from racetrace.functions.requests import parameter_names
 
+UNDECLARED = "undeclared"
+
 
 @dataclass(frozen=True)
 class Resource:
@@ -37,8 +40,20 @@ class Resource:
         """The same resource, decoding just these fields."""
         return replace(self, schema=schemas.narrowed(self.schema, *fields))
 
+    def keeping_undeclared(self, declared: StructType) -> Resource:
+        """The same resource, with each record's keys beyond ``declared`` as a JSON object in ``UNDECLARED``."""
+        return replace(self, schema=schemas.schema_of(*self.schema, other_fields(UNDECLARED, declared.names)))
+
 
 MEETINGS = Resource("meetings?year={year}", schemas.MEETINGS)
 SESSIONS = Resource("sessions?meeting_key={meeting_key}", schemas.SESSIONS)
 POSITIONS = Resource("position?session_key={session_key}", schemas.POSITION_RECORD)
 WEATHER = Resource("weather?meeting_key={meeting_key}", schemas.EXTENDED_WEATHER_RECORD)
+
+# The resource that fills each season table, and the fields that every feed is expected to send for it.
+BY_TABLE = {
+    "meetings": (MEETINGS, schemas.MEETINGS),
+    "sessions": (SESSIONS, schemas.SESSIONS),
+    "positions": (POSITIONS, schemas.POSITION_RECORD),
+    "weather": (WEATHER, schemas.WEATHER_RECORD),
+}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,21 @@ from pyspark.sql.types import StructType
 from racetrace import schemas
 from racetrace.session import configure
 from racetrace.storage import folders
-
-SEASON_TABLES = ("meetings", "sessions", "positions", "weather")
+from racetrace.storage.formats import PARQUET
+from racetrace.storage.versioned import VersionedTable, layers_of, overlaid
+from racetrace.storage.workspace import work_folder
+
+# The four tables of a season, each with the column by which a refresh replaces groups of its rows.
+GROUP_KEYS = {
+    "meetings": "meeting_key",
+    "sessions": "meeting_key",
+    "positions": "session_key",
+    "weather": "meeting_key",
+}
+SEASON_TABLES = tuple(GROUP_KEYS)
+
+# The folder in which a season store keeps its calls to live feeds.
+CALL_LOG = "calls"
 
 # The twenty colors of the common "Category20" scheme, for folders without a palette table.
 DEFAULT_COLORS = """
@@ -24,6 +38,7 @@ class Tables:
     """A folder that holds each table as ``<name>.parquet``, a file or a folder of files.
 
     Tables are opened on first use, with their declared schemas. They may hold repeats, nulls and orphans.
+    The folder of a season store's refresh holds only what changed, and is read on top of the versions before it.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -33,52 +48,70 @@ class Tables:
     @cached_property
     def meetings(self) -> DataFrame:
         """Race weekends. Rows with one ``meeting_key`` are identical."""
-        return self._read("meetings", schemas.MEETINGS)
+        return self.read("meetings", schemas.MEETINGS)
 
     @cached_property
     def sessions(self) -> DataFrame:
         """The practices, qualifyings and races of each weekend. Rows with one ``session_key`` are identical."""
-        return self._read("sessions", schemas.SESSIONS)
+        return self.read("sessions", schemas.SESSIONS)
 
     @cached_property
     def positions(self) -> DataFrame:
         """The log of position changes. Rows with one ``session_key`` and ``src_seq`` are identical."""
-        return self._read("positions", schemas.POSITIONS)
+        return self.read("positions", schemas.POSITIONS)
 
     @cached_property
     def weather(self) -> DataFrame:
         """Weather readings. Rows with one ``meeting_key`` and ``src_seq`` are identical."""
-        return self._read("weather", schemas.WEATHER)
+        return self.read("weather", schemas.WEATHER)
 
     @cached_property
     def drivers(self) -> DataFrame:
         """Entry lists. Rows with one ``session_key`` and ``driver_number`` are identical."""
-        return self._read("drivers", schemas.DRIVERS)
+        return self.read("drivers", schemas.DRIVERS)
 
     @cached_property
     def responses(self) -> DataFrame:
-        """The raw log of a crawl, one row per call."""
-        return self._read("api_responses", schemas.RESPONSES)
+        """The raw log of a crawl, one row per call. A season store and its versions offer the store's call log."""
+        if not self.has("api_responses"):
+            for store in (self.folder, posixpath.dirname(self.folder.rstrip("/"))):
+                calls = VersionedTable(self.spark, posixpath.join(store, CALL_LOG), schemas.RESPONSES)
+                if calls.is_ready():
+                    return calls.read()
+        return self.read("api_responses", schemas.RESPONSES)
 
     @cached_property
     def teams(self) -> DataFrame:
         """Each team's color."""
-        return self._read("teams", schemas.TEAMS)
+        return self.read("teams", schemas.TEAMS)
 
     @cached_property
     def palette(self) -> DataFrame:
         """The chart's line colors, in ``slot`` order. This table is optional."""
-        if folders.exists(self.spark, self.path("palette")):
-            return self._read("palette", schemas.PALETTE)
+        if self.has("palette"):
+            return self.read("palette", schemas.PALETTE)
         return self.spark.createDataFrame(list(enumerate(DEFAULT_COLORS)), schemas.PALETTE)
 
     def season(self) -> dict[str, DataFrame]:
         """The four tables that a season load fills, by name."""
         return {name: getattr(self, name) for name in SEASON_TABLES}
 
-    def path(self, name: str) -> str:
-        """Where a table is stored."""
-        return f"{self.folder}/{name}.parquet"
-
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+    def has(self, name: str) -> bool:
+        """Whether the folder holds this table."""
+        return folders.exists(self.spark, f"{self.folder}/{name}.parquet")
+
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """Any of the folder's tables, with the given columns."""
+        if name not in GROUP_KEYS:
+            return PARQUET.read(self.spark, schema, f"{self.folder}/{name}.parquet")
+        layers = layers_of(self.spark, self.folder)
+        rows = [PARQUET.read(self.spark, schema, f"{folder}/{name}.parquet") for folder in layers]
+        # A changed group always has rows, so these also say which groups to hide.
+        return overlaid([(layer, layer) for layer in rows], [GROUP_KEYS[name]])
+
+    def plain_path(self, name: str) -> str:
+        """A path whose files hold all of a season table; after a refresh, that of a new copy."""
+        if len(layers_of(self.spark, self.folder)) == 1:
+            return f"{self.folder}/{name}.parquet"
+        PARQUET.write(getattr(self, name), copy := work_folder(self.spark, name))
+        return copy

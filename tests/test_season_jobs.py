@@ -5,12 +5,15 @@ from __future__ import annotations
 import pytest
 
 from racetrace import schemas
+from racetrace.jobs.call_log import CallLog, crawl_into_log, retry_unanswered
 from racetrace.jobs.crawl import crawl_season
-from racetrace.jobs.load import SeasonStore, load_season
+from racetrace.jobs.load import SeasonStore, load_season, refresh_season
 from racetrace.jobs.season import run_season
+from racetrace.plans.loading import undeclared_fields_load
 from racetrace.plans.timelines import forward_fill
-from racetrace.sources.feeds import RecordedFeeds
-from tests.support import FEED, at, call, frame, tuples
+from racetrace.sources.feeds import CallByCallReplay, RecordedFeeds
+from racetrace.sources.tables import Tables
+from tests.support import FEED, at, call, frame, position, tuples, write_tables
 
 BROKEN = "https://two.example/"
 LOG = [{"driver_number": 7, "position": 2, "date": at(0)}, {"driver_number": 7, "position": 1, "date": at(5)}]
@@ -84,3 +87,79 @@ def test_the_season_job_resumes_at_its_first_unfinished_stage(spark, tmp_path):
     timelines = run_season(spark, WatchedFeeds(spark, [], fail_at="meetings"), 2023, "Race", str(tmp_path))
     assert tuples(timelines.read()) == [(FEED, 10, 1, 7, 2), (FEED, 10, 2, 7, 1)]
     assert set(tmp_path.glob("session_data/**/*")) == flat_files
+
+
+def test_a_retry_asks_only_for_what_never_had_a_good_call(spark, tmp_path):
+    listing, first, second = "meetings?year=2023", "sessions?meeting_key=1", "sessions?meeting_key=2"
+    recorded = [
+        call(1, listing, [{"meeting_key": 1}, {"meeting_key": 1}, {}]),
+        call(2, listing, [{"meeting_key": 2}]),
+        call(3, first, "", status=503),
+        call(4, first, [{"session_key": 10}, {"session_key": 20}]),
+        call(5, second, [{"session_key": 20}]),
+        call(6, "position?session_key=10", LOG),
+        call(7, "position?session_key=20", []),
+        call(8, "weather?meeting_key=2", []),
+    ]
+    calls = CallLog(spark, str(tmp_path))
+    feeds = CallByCallReplay(frame(spark, schemas.RESPONSES, recorded), calls.responses)
+    crawl_into_log(feeds, 2023, calls)
+    crawl_into_log(feeds, 2023, calls)
+    assert tuples(retry_unanswered(feeds, 2023, calls)) == [(FEED, "weather?meeting_key=1", 2, None)]
+
+    logged = tuples(calls.table.read().select("response_id", "run_no", "request", "status", "records"))
+    assert [row[1:] for row in logged] == [
+        (1, listing, 200, 3),
+        (1, first, 503, None),
+        (1, "weather?meeting_key=1", None, None),
+        (2, listing, 200, 1),
+        (2, second, 200, 1),
+        (2, "position?session_key=20", 200, 0),
+        (2, "weather?meeting_key=2", 200, 0),
+        (3, first, 200, 2),
+        (3, "position?session_key=10", 200, 2),
+        (3, "weather?meeting_key=1", None, None),
+    ]
+    assert len({row[0] for row in logged}) == calls.responses().dropna(subset="fetched_at").count() == 10
+
+
+def test_a_refresh_changes_the_four_tables_together_and_writes_only_what_changed(spark, tmp_path):
+    stored = write_tables(
+        tmp_path / "given",
+        meetings=[dict(meeting_key=key, location="Stored") for key in (1, 1, 2)],
+        sessions=[dict(session_key=key, meeting_key=key // 10) for key in (10, 11, 20)],
+        positions=[position(0, 0, 9, 9, session) for session in (10, 20)],
+        weather=[dict(meeting_key=2, src_seq=0)],
+    )
+    store = SeasonStore(spark, str(tmp_path / "store"))
+    store.fill(Tables(spark, stored))
+    feeds = refresh_season(store, frame(spark, schemas.RESPONSES, CALLS), 2023)
+    assert tuples(feeds.select("base_url", "cause")) == [(FEED, None), (BROKEN, "unanswered: sessions?meeting_key=2")]
+
+    tables = Tables(spark, store.folder())
+    assert tuples(tables.meetings.select("meeting_key", "location")) == [(1, None), (2, "Stored")]
+    assert tuples(tables.sessions.select("session_key", "meeting_key")) == [(10, 1), (20, 2)]
+    assert tuples(tables.weather.select("meeting_key")) == [(1,), (2,)]
+    assert tuples(forward_fill(spark, store.folder())) == [(10, 1, 7, 2), (10, 2, 7, 1), (20, 1, 9, 9)]
+    assert spark.read.parquet(f"{store.folder()}/positions.parquet").count() == 2
+    assert spark.read.parquet(tables.plain_path("positions")).count() == 3
+
+    files = set((tmp_path / "store").rglob("*"))
+    refresh_season(store, frame(spark, schemas.RESPONSES, CALLS), 2023)
+    assert set((tmp_path / "store").rglob("*")) == files
+
+
+def test_undeclared_fields_are_kept_only_on_request(spark, tmp_path):
+    reading = '[7, {"date": "x", "Date": "1", "src_seq": 1, "src_seq": 2.5, "a/b~": {"c": [true, null, {"": ""}]}}]'
+    folder = write_tables(tmp_path, api_responses=[*CALLS, call(10, "weather?meeting_key=1", reading)])
+    assert tuples(undeclared_fields_load(spark, folder)) == [
+        (FEED, "weather?meeting_key=1", 1, *leaf)
+        for leaf in [
+            ("/Date", "1", None, None),
+            ("/a~1b~0/c/0", None, None, True),
+            ("/a~1b~0/c/2/", "", None, None),
+            ("/src_seq", None, 2.5, None),
+        ]
+    ]
+    store = load_season(spark, RecordedFeeds(Tables(spark, folder).responses), 2023, str(tmp_path / "store"))
+    assert tuples(store.table("weather").select("date", "undeclared")) == [(None, None), ("x", None)]
