@@ -16,7 +16,7 @@ from racetrace.sources.tables import Tables
 from racetrace.storage.catalog import Database
 from racetrace.storage.formats import JSON_RECORDS
 from racetrace.storage.versioned import VersionedTable
-from racetrace.storage.workspace import work_folder
+from racetrace.storage.workspace import materialize, work_folder
 
 RECORDS_PER_SESSION = """
     SELECT m.location, s.session_name, s.session_key, count(*) AS records
@@ -31,25 +31,28 @@ RECORDS_PER_SESSION = """
 def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the four season tables into the catalog, and profile their stored columns."""
     tables = Tables(spark, data_dir).season()
-    return _database_with(spark, tables).profile(*tables)
+    with Database.temporary(spark) as database:
+        _store_all(database, tables)
+        return materialize(database.profile(*tables), "profile")
 
 
 def table_create_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start up on a catalog that holds only the calendar: the tables that it lacks are created empty."""
     tables = Tables(spark, data_dir).season()
-    database = _database_with(spark, {name: tables[name] for name in ("meetings", "sessions")})
-    for name, rows in tables.items():
-        database.create_if_absent(name, rows.schema)
-    return database.profile(*tables)
+    with Database.temporary(spark) as database:
+        _store_all(database, {name: tables[name] for name in ("meetings", "sessions")})
+        for name, rows in tables.items():
+            database.create_if_absent(name, rows.schema)
+        return materialize(database.profile(*tables), "profile")
 
 
 def table_query(spark: SparkSession, data_dir: str, sql: str = RECORDS_PER_SESSION, year: int = YEAR) -> DataFrame:
     """Run SQL on the season tables by name, without copying them; by default, count a season's records."""
     tables = Tables(spark, data_dir)
-    database = Database.in_work_folder(spark)
-    for name, rows in tables.season().items():
-        database.attach(name, rows.schema, tables.path(name))
-    return database.query(sql, year=year)
+    with Database.temporary(spark) as database:
+        for name, rows in tables.season().items():
+            database.attach(name, rows.schema, tables.plain_path(name))
+        return database.query(sql, year=year)
 
 
 def json_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +72,5 @@ def guarded_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _database_with(spark: SparkSession, tables: dict[str, DataFrame]) -> Database:
-    database = Database.in_work_folder(spark)
-    concurrently(spark, [partial(database.overwrite, name, rows) for name, rows in tables.items()])
-    return database
+def _store_all(database: Database, tables: dict[str, DataFrame]) -> None:
+    concurrently(database.spark, [partial(database.overwrite, name, rows) for name, rows in tables.items()])

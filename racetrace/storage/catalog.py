@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +24,14 @@ class Database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {literal(qualified(spark, folder))}")
 
     @classmethod
-    def in_work_folder(cls, spark: SparkSession) -> Database:
-        """An empty database under a name of its own, in a new work folder."""
-        return cls(spark, f"racetrace_{uuid.uuid4().hex}", work_folder(spark, "database"))
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator[Database]:
+        """An empty database in a new work folder, both dropped when the block ends. Attached files stay."""
+        database = cls(spark, f"racetrace_{uuid.uuid4().hex}", work_folder(spark, "database"))
+        try:
+            yield database
+        finally:
+            spark.sql(f"DROP DATABASE {database.name} CASCADE")
 
     def create_if_absent(self, table: str, schema: StructType) -> None:
         """Create an empty typed table. An existing one keeps its rows and its schema."""
