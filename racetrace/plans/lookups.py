@@ -10,7 +10,7 @@ from racetrace.functions.text import comma_list
 from racetrace.functions.timestamps import instant, utc_text
 from racetrace.operators.reshape import project
 from racetrace.plans.defaults import LOCATION, YEAR
-from racetrace.racing.flat import flatten, keep_session
+from racetrace.racing.flat import ChosenSessions, flatten
 from racetrace.racing.log import RACE, races
 from racetrace.schemas import SESSION_DATA
 from racetrace.sources.tables import Tables
@@ -26,7 +26,7 @@ def session_filter(
     spark: SparkSession, data_dir: str, session_name: str = RACE, location: str = LOCATION
 ) -> DataFrame:
     """The flat rows of one session name at one location."""
-    return keep_session(session_data_join(spark, data_dir), session_name, location)
+    return ChosenSessions.of(Tables(spark, data_dir), session_name, location).flat().select(*SESSION_DATA.names)
 
 
 def driver_session_join(spark: SparkSession, data_dir: str) -> DataFrame:

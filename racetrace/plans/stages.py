@@ -10,7 +10,7 @@ from racetrace.functions.expressions import literal, named
 from racetrace.jobs import stages
 from racetrace.jobs.season import run_season
 from racetrace.plans.defaults import LOCATION, YEAR
-from racetrace.racing.flat import flatten
+from racetrace.racing.flat import ChosenSessions
 from racetrace.racing.log import RACE, session_timelines
 from racetrace.sources.feeds import RecordedFeeds
 from racetrace.sources.tables import Tables
@@ -36,11 +36,19 @@ def race_chart(spark: SparkSession, data_dir: str, session_name: str = RACE, loc
     """Hand one location's numbered race to the display stage, which publishes its chart points."""
     tables = Tables(spark, data_dir)
     folder = work_folder(spark, "chart")
-    flat = flatten(tables.meetings, tables.sessions, tables.positions)
-    numbered = stages.publish_numbered_race(flat, session_name, location, folder)
+    chosen = ChosenSessions.of(tables, session_name, location)
+    numbered = stages.publish_numbered_race(chosen.flat(), folder, chosen.sizing())
     return stages.chart_race(numbered, tables.palette, folder).read()
 
 
+def json_stage_handoff(spark: SparkSession, data_dir: str, session_name: str = RACE) -> DataFrame:
+    """Pass every location's races through all stages as JSON alone, and show which records the charts use."""
+    export = stages.flat_export(spark, work_folder(spark, "flat"), with_arrival_order=True)
+    stages.publish_flat(Tables(spark, data_dir), export)
+    numbered = stages.transform_race(export, session_name, None, work_folder(spark, "transform"))
+    return stages.trace_race(numbered, work_folder(spark, "display")).read()
+
+
 def season_end_to_end(spark: SparkSession, data_dir: str, year: int = YEAR, session_name: str = RACE) -> DataFrame:
     """Go from the recorded feeds to the timeline of each of a season's races: one run loads, the next resumes."""
     feeds = RecordedFeeds(Tables(spark, data_dir).responses)

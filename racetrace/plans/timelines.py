@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racetrace.operators.events import count_events, event_range, index_rows, number_events, rows_at_event, starters
-from racetrace.operators.skew import Sizing
+from racetrace.operators.events import count_events, event_range, index_rows, number_events, rows_at_event, starter_rows
 from racetrace.racing import moves
-from racetrace.racing.flat import LOCATION_LOG, flatten
-from racetrace.racing.log import RACE, position_changes, races, session_timelines, sessions_named, with_instant
+from racetrace.racing.flat import LOCATION_LOG, ChosenSessions
+from racetrace.racing.log import RACE, position_changes, races, session_timelines, with_instant
 from racetrace.sources.tables import Tables
 
 _RECORD = ("session_key", "src_seq", "driver_number", "position")
@@ -23,12 +22,8 @@ def event_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_timeline(spark: SparkSession, data_dir: str, session_name: str = RACE) -> DataFrame:
     """The flat race rows of every location, where ``lapno`` numbers the location's moments of change."""
-    tables = Tables(spark, data_dir)
-    meetings = tables.meetings.where("location IS NOT NULL")
-    sessions = sessions_named(tables.sessions, session_name)
-    locations = sessions.select("session_key", "meeting_key").join(meetings, "meeting_key")
-    sizes = Sizing(tables.positions.select("session_key"), lookup=locations)
-    return number_events(flatten(meetings, sessions, tables.positions), LOCATION_LOG, sizes).selectExpr(
+    chosen = ChosenSessions.of(Tables(spark, data_dir), session_name)
+    return number_events(chosen.flat(), LOCATION_LOG, chosen.sizing()).selectExpr(
         "location",
         "session_name",
         "meeting_key",
@@ -76,12 +71,7 @@ def roster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered records of starters only. Events keep the numbers that they have among all drivers."""
-    log = with_instant(Tables(spark, data_dir).positions)
-    return (
-        number_events(log)
-        .join(starters(log), ["session_key", "driver_number"], "left_semi")
-        .select(*_RECORD, "event_no")
-    )
+    return starter_rows(with_instant(Tables(spark, data_dir).positions)).select(*_RECORD, "event_no")
 
 
 def ordered_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from racetrace.functions.expressions import named
 from racetrace.operators.skew import Sizing
 from racetrace.operators.temporal import as_of_join
 from racetrace.racing.log import QUALIFYING, complete_records, in_sessions, races, sessions_named
+from racetrace.storage.workspace import materialize
 
 
 def session_results(positions: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -52,7 +53,8 @@ def teammate_duels(results: DataFrame, drivers: DataFrame) -> DataFrame:
         .select("session_key", "driver_number", "driver_key", "team_name")
         .distinct()
     )
-    finishers = results.join(cars, ["session_key", "driver_number"])
+    finishes = results.select("session_key", "driver_number", "finish_position")
+    finishers = materialize(finishes.join(cars, ["session_key", "driver_number"]), "finishers")
 
     def side(suffix: str) -> DataFrame:
         return finishers.selectExpr(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     LongType,
@@ -15,7 +16,7 @@ from pyspark.sql.types import (
 
 from racetrace.functions.json_values import text_or_integer
 
-LONG, DOUBLE, TEXT, INSTANT = LongType(), DoubleType(), StringType(), TimestampType()
+LONG, DOUBLE, TEXT, INSTANT, BOOLEAN = LongType(), DoubleType(), StringType(), TimestampType(), BooleanType()
 
 
 def schema_of(*base: StructField, **columns: DataType) -> StructType:
