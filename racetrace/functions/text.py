@@ -6,8 +6,8 @@ from string import Formatter
 
 from racetrace.functions.expressions import literal
 
-# The characters that HTML reserves, the ampersand first.
-_HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
+# The characters that HTML reserves, the ampersand first, and the line breaks that its parsers would unify.
+_HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\n": "&#10;", "\r": "&#13;"}
 
 
 def folded(text: str) -> str:
@@ -40,3 +40,10 @@ def html_escaped(text: str) -> str:
     for character, entity in _HTML_ENTITIES.items():
         text = f"replace({text}, {literal(character)}, {literal(entity)})"
     return text
+
+
+def html_unescaped(text: str) -> str:
+    """The text that :func:`html_escaped` was given."""
+    for character, entity in reversed(_HTML_ENTITIES.items()):
+        text = f"replace({text}, {literal(entity)}, {literal(character)})"
+    return text

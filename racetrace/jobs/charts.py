@@ -8,15 +8,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
+from racetrace import schemas
 from racetrace.functions.expressions import named
 from racetrace.functions.requests import request_text
 from racetrace.functions.text import label
-from racetrace.operators.reshape import deal_colors
+from racetrace.operators.reshape import with_colors
+from racetrace.racing.details import entry_lists, session_headings
+from racetrace.racing.listings import LINKS_PER_PAGE, index_pages
 from racetrace.racing.log import session_timelines
-from racetrace.racing.pages import chart_pages
+from racetrace.racing.pages import PLOT_WIDTH, chart_pages, shown_starters
 from racetrace.schemas import LONG, TEXT, schema_of
+from racetrace.sources.tables import Tables
 from racetrace.storage.documents import write_documents
-from racetrace.storage.formats import JSON_RECORDS, PARQUET
+from racetrace.storage.formats import JSON_RECORDS, PARQUET, WHOLE_TEXT, empty_frame
 from racetrace.storage.versioned import VersionedTable, Versions
 
 log = logging.getLogger(__name__)
@@ -30,37 +34,78 @@ CHART_LINES = schema_of(
     positions=ArrayType(LONG),
 )
 
+_RACE_PAGE = "race-{session_key}.html"
+
 
 @dataclass(frozen=True)
 class PublishedPages:
-    """The folder of HTML files, and the stored index with one row per ``page`` in it."""
+    """The folder of HTML files, and a stored index that names each chart's ``page`` in it."""
 
     folder: str
     index: DataFrame
 
 
+def chart_lines(positions: DataFrame, palette: DataFrame) -> DataFrame:
+    """Each starter's line, in segments, with a label, a color and two equally long lists."""
+    lines = with_colors(session_timelines(positions).series(), palette, "line_no")
+    labels = named(legend_label=label("driver_number"), event_labels="CAST(events AS ARRAY<STRING>)")
+    return lines.select("*", *labels).withColumnRenamed("series", "positions").select(*CHART_LINES.names)
+
+
 def publish_chart_lines(positions: DataFrame, palette: DataFrame, target: str) -> VersionedTable:
-    """Publish each starter's line as JSON records with a label, a color and two equally long lists."""
-    # Every segment holds all of a session's starters, so dealing per segment gives each line one color.
-    lines = deal_colors(session_timelines(positions).series(), palette, ["session_key", "segment"], "driver_number")
+    """Publish the chart lines as JSON records."""
     table = VersionedTable(positions.sparkSession, target, CHART_LINES, file_format=JSON_RECORDS)
-    labels = named(legend_label=label("driver_number"), event_labels="CAST(events AS ARRAY<STRING>)")
-    table.replace(lines.select("*", *labels).withColumnRenamed("series", "positions"))
+    table.replace(chart_lines(positions, palette))
     return table
 
 
-def publish_chart_pages(sessions: DataFrame, positions: DataFrame, palette: DataFrame, target: str) -> PublishedPages:
+def session_pages(tables: Tables, sessions: DataFrame, steps: int = PLOT_WIDTH) -> DataFrame:
+    """The chart page of each of the sessions. Without entry lists or teams, cars go by number and palette color."""
+    drivers = tables.drivers if tables.has("drivers") else empty_frame(tables.spark, schemas.DRIVERS)
+    teams = tables.teams if tables.has("teams") else empty_frame(tables.spark, schemas.TEAMS)
+    headings = session_headings(sessions, tables.meetings, tables.weather)
+    timelines = session_timelines(tables.positions, sessions)
+    return chart_pages(headings, "session_key", timelines, tables.palette, entry_lists(drivers, teams), steps)
+
+
+def publish_chart_pages(tables: Tables, sessions: DataFrame, target: str, steps: int = PLOT_WIDTH) -> PublishedPages:
     """Publish ``race-<session_key>.html`` for each of the sessions."""
-    timelines = session_timelines(positions, sessions)
-    return publish_pages(chart_pages(sessions, "session_key", timelines, palette), "race-{session_key}.html", target)
+    return publish_pages(session_pages(tables, sessions, steps), _RACE_PAGE, target)
 
 
 def publish_pages(pages: DataFrame, file_name: str, target: str) -> PublishedPages:
     """Write each row's ``html`` under the name that a template gives it, then the index, then the ready mark."""
-    spark = pages.sparkSession
-    files = pages.select("*", *named(page=request_text(file_name), page_bytes="bigint(octet_length(html))"))
-    with Versions(spark, target).writing() as folder:
-        index = write_documents(files, f"{folder}/pages", "page", "html")
-        PARQUET.write(index, f"{folder}/index")
+    with Versions(pages.sparkSession, target).writing() as folder:
+        index = _written(pages.select("*", *named(page=request_text(file_name))), folder, "index")
     log.info("chart pages are in %s/pages", folder)
-    return PublishedPages(f"{folder}/pages", PARQUET.read(spark, index.schema, f"{folder}/index"))
+    return PublishedPages(f"{folder}/pages", index)
+
+
+def publish_site(
+    tables: Tables, sessions: DataFrame, target: str, steps: int = PLOT_WIDTH, links_per_page: int = LINKS_PER_PAGE
+) -> PublishedPages:
+    """Publish the pages of the sessions that have starters, and the lists that lead to them from ``index.html``.
+
+    The returned index has a row per page and starter. It is read from the written pages, and the lists are made
+    from it, so they link exactly what is there.
+    """
+    spark, page = tables.spark, named(page=request_text(_RACE_PAGE))
+    with Versions(spark, target).writing() as folder:
+        charts = session_pages(tables, sessions, steps).where("starters > 0")
+        written = _written(charts.select("*", *page), folder, "races")
+        files = [] if written.isEmpty() else [f"{folder}/pages"]
+        shown = shown_starters(WHOLE_TEXT.read(spark, schema_of(html=TEXT), *files))
+        shown = shown.selectExpr("*", "bigint(race) AS session_key").select("*", *page)
+        PARQUET.write(shown, f"{folder}/index")
+        starters = PARQUET.read(spark, shown.schema, f"{folder}/index")
+        _written(index_pages(starters, links_per_page), folder, "listings")
+    log.info("the site starts at %s/pages/index.html", folder)
+    return PublishedPages(f"{folder}/pages", starters.drop("race"))
+
+
+def _written(pages: DataFrame, folder: str, table: str) -> DataFrame:
+    """Write each row's ``html`` to its ``page``, and store the other columns as a table beside the pages."""
+    sized = pages.select("*", *named(page_bytes="bigint(octet_length(html))"))
+    index = write_documents(sized, f"{folder}/pages", "page", "html")
+    PARQUET.write(index, f"{folder}/{table}")
+    return PARQUET.read(pages.sparkSession, index.schema, f"{folder}/{table}")

@@ -62,14 +62,18 @@ def append_batches(first: DataFrame, *others: DataFrame) -> DataFrame:
 def deal_colors(lines: DataFrame, palette: DataFrame, group: Sequence[str], series: str) -> DataFrame:
     """Add ``color``: each group's series, in ascending order, take the palette's colors in turn.
 
-    ``lines`` has one row per group and series. The palette (``slot``, ``color``) is a fixed list of a few
-    colors that does not grow with the data; an empty one gives null colors.
+    ``lines`` has one row per group and series.
     """
-    colors = palette.agg(F.expr("sort_array(collect_list(struct(slot, color))).color")).scalar()
     turn = f"row_number() OVER (PARTITION BY {listed(group)} ORDER BY {quoted(series)}) - 1"
-    return (
-        lines.selectExpr("*", f"{turn} AS _turn")
-        .withColumn("_colors", colors)
-        .selectExpr("*", "get(_colors, try_mod(_turn, size(_colors))) AS color")
-        .drop("_turn", "_colors")
-    )
+    return with_colors(lines.selectExpr("*", f"{turn} AS _turn"), palette, "_turn").drop("_turn")
+
+
+def with_colors(lines: DataFrame, palette: DataFrame, turn: str) -> DataFrame:
+    """Add ``color``: the palette's entry for the 0-based number in the column ``turn``, cycling.
+
+    The palette (``slot``, ``color``) is a fixed list of a few colors that does not grow with the data; an empty
+    one gives null colors.
+    """
+    colors = palette.agg(F.expr("sort_array(collect_list(struct(slot, color))).color")).scalar()
+    color = f"get(_colors, try_mod({quoted(turn)}, size(_colors))) AS color"
+    return lines.withColumn("_colors", colors).selectExpr("*", color).drop("_colors")

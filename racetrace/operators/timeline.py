@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from racetrace.functions.expressions import named, quoted
+from racetrace.functions.expressions import listed, named, quoted
 from racetrace.operators.events import BLOCK_SIZE, DEFAULT_COLUMNS, LogColumns
 from racetrace.operators.ordered import OrderedGroups
 from racetrace.operators.reshape import to_wide
@@ -74,9 +74,12 @@ class Timeline:
     def series(self, segment_events: int = BLOCK_SIZE) -> DataFrame:
         """Each starter's line as two arrays in event order, ``events`` and ``series``.
 
-        Lines come in numbered segments so that no row grows with the length of the log.
+        Lines come in numbered segments so that no row grows with the length of the log. ``line_no`` counts a
+        group's starters from 0 in ascending order.
         """
         c = self._columns
+        # Every segment holds all of a group's starters, and lies in one task already.
+        line_no = f"row_number() OVER (PARTITION BY {listed(c.group)}, block ORDER BY {self._entity}) - 1"
         series = "flatten(transform(runs, run -> array_repeat(run.held, int(run.last_event - run.event_no + 1))))"
         return (
             self._runs()
@@ -84,11 +87,14 @@ class Timeline:
             .aggregate(
                 c.entity,
                 "block",
-                events="sequence(min(event_no), max(last_event))",
+                first_event="min(event_no)",
+                last_event="max(last_event)",
                 runs=f"sort_array(collect_list(struct(event_no, last_event, {self._value} AS held)))",
             )
+            .with_columns(line_no=line_no)
+            .with_columns(segment="block", events="sequence(first_event, last_event)", series=series)
             .rows()
-            .select(*c.group, c.entity, *named(segment="block", events="events", series=series))
+            .select(*c.group, c.entity, "segment", "events", "series", "line_no")
         )
 
     def buckets(self, count: int) -> DataFrame:

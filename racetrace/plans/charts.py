@@ -7,14 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from racetrace.functions.expressions import named
-from racetrace.functions.text import comma_list, folded, label
-from racetrace.jobs.charts import publish_chart_lines, publish_chart_pages
+from racetrace.functions.text import comma_list, label
+from racetrace.jobs.charts import publish_chart_lines, publish_chart_pages, publish_site
 from racetrace.operators.events import starters
 from racetrace.operators.reshape import deal_colors, with_labels
 from racetrace.operators.timeline import Timeline
 from racetrace.plans.defaults import CARS, LOCATION
-from racetrace.racing.flat import LOCATION_LOG, flatten_once, keep_session
+from racetrace.racing.details import entry_lists
+from racetrace.racing.flat import LOCATION_LOG, ChosenSessions
 from racetrace.racing.log import RACE, races, session_timelines, with_instant
+from racetrace.racing.pages import PLOT_WIDTH
 from racetrace.sources.tables import Tables
 from racetrace.storage.workspace import work_folder
 
@@ -44,16 +46,9 @@ def series_colors(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_colored_legend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every starter's name, team and team color, or their palette color if the team has none."""
     tables = Tables(spark, data_dir)
-    team_colors = tables.teams.groupBy(*named(team=folded("team_name"))).agg(*named(team_color="min(color)"))
-    entries = (
-        tables.drivers.select("*", *named(team=folded("team_name")))
-        .join(team_colors, "team", "left")
-        .select("session_key", "driver_number", "full_name", "team_name", "team_color")
-        .distinct()
-    )
     return (
         series_colors(spark, data_dir)
-        .join(entries, ["session_key", "driver_number"], "left")
+        .join(entry_lists(tables.drivers, tables.teams), ["session_key", "driver_number"], "left")
         .selectExpr(
             "session_key",
             "driver_number",
@@ -86,10 +81,9 @@ def position_pivot(
     drivers: Sequence[int] = FULL_FIELD,
 ) -> DataFrame:
     """One location's race as a wide table: a row per event and a column per listed driver."""
-    tables = Tables(spark, data_dir)
-    log = keep_session(flatten_once(tables.meetings, tables.sessions, tables.positions), session_name, location)
+    chosen = ChosenSessions.of(Tables(spark, data_dir), session_name, location)
     columns = {number: f"driver_{number}" for number in drivers}
-    wide = Timeline(log, LOCATION_LOG).wide(columns, scatter=True)
+    wide = Timeline(chosen.flat(), LOCATION_LOG, chosen.sizing()).wide(columns, scatter=True)
     return wide.select(*named(events=label("event_no")), "*").drop("location", "event_no")
 
 
@@ -112,8 +106,23 @@ def chart_downsampling(spark: SparkSession, data_dir: str, buckets: int = 50) ->
     )
 
 
-def race_chart_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def race_chart_pages(spark: SparkSession, data_dir: str, steps: int = PLOT_WIDTH) -> DataFrame:
     """Write a static chart page for every race, and list the pages."""
     tables = Tables(spark, data_dir)
-    target = work_folder(spark, "pages")
-    return publish_chart_pages(races(tables.sessions), tables.positions, tables.palette, target).index
+    return publish_chart_pages(tables, races(tables.sessions), work_folder(spark, "pages"), steps).index
+
+
+def race_report_site(spark: SparkSession, data_dir: str, steps: int = PLOT_WIDTH) -> DataFrame:
+    """Write a static site of all races, listed by season, location and driver, and read its legends back."""
+    tables = Tables(spark, data_dir)
+    return publish_site(tables, races(tables.sessions), work_folder(spark, "site"), steps).index.select(
+        "session_key",
+        "driver_number",
+        "year",
+        "location",
+        "meeting_name",
+        "wet",
+        "full_name",
+        "team_name",
+        "team_color",
+    )

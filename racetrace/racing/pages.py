@@ -1,7 +1,8 @@
 """A self-contained HTML page with each race's position chart, put together by Spark expressions.
 
-A line keeps at most one turn per pixel column, so a page's size depends on the field and not on the log.
-Twenty colors cannot all be told apart, so lines also carry their car's number and light up on hover.
+The chart has a lane for each place of the field and for every other position that a line takes, so nothing falls
+off it and a stray position such as 99 costs one lane. Colors cannot tell twenty cars or two teammates apart, so
+lines also carry their car's number, light up on hover, and a team's further cars are dashed.
 """
 
 from __future__ import annotations
@@ -9,31 +10,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from racetrace.functions.expressions import literal, named
-from racetrace.functions.text import filled, html_escaped, label
+from racetrace.functions.text import filled, html_escaped, html_unescaped, label
 from racetrace.operators.reshape import deal_colors
 from racetrace.operators.timeline import Timeline
 
 PLOT_WIDTH, PLOT_HEIGHT = 900, 440
 
-# The axis reaches down to the worst position seen, but not to stray values far beyond any field.
-_PLAUSIBLE_PLACES = 40
+HEADING_COLUMNS = {"meeting_name": "string", "location": "string", "year": "bigint", "wet": "boolean"}
+ENTRY_COLUMNS = {"full_name": "string", "team_name": "string", "team_color": "string"}
 
 _STYLE = """
 body{font:13px system-ui,sans-serif;color:#1a1a19;background:#fff;margin:24px}
 main{display:flex;gap:24px;align-items:flex-start;flex-wrap:wrap}
+h1 span+span::before,nav a+a::before{content:" / ";color:#52514e}
 text{font-size:11px;fill:#52514e;dominant-baseline:middle}
 line{stroke:#e8e7e3}
 path{fill:none;stroke-width:2;stroke-linejoin:round;stroke-linecap:round;vector-effect:non-scaling-stroke}
 .lines:has(path:hover) path:not(:hover){opacity:.15}
 path:hover{stroke-width:4}
 caption{font-weight:600}
-td,th{padding:2px 6px;text-align:right}
+td,th{padding:2px 6px;text-align:left}
 i{display:inline-block;width:18px;height:3px;margin-right:6px;vertical-align:middle}
 """
 
 _PAGE = """<!DOCTYPE html>
-<html lang="en"><head><meta charset="utf-8"/><title>Race: {race}</title><style>{style}</style></head>
-<body><h1>Running order: {race}</h1>
+<html lang="en"><head><meta charset="utf-8"/><title>{title}</title><style>{style}</style></head>
+<body><h1>{heading}</h1>
 {content}
 </body></html>
 """
@@ -48,89 +50,190 @@ _CHART = """<main><svg xmlns="http://www.w3.org/2000/svg" width="1000" height="5
 <text y="456">1</text><text x="{width}" y="456" text-anchor="end">{events}</text>
 <text x="450" y="472" text-anchor="middle">Event (a moment at which positions changed)</text>
 <text transform="translate(-42 220) rotate(-90)" text-anchor="middle">Position</text></g></svg>
-<table class="legend"><caption>Drivers</caption><tr><th>Car</th><th>Start</th><th>Finish</th></tr>
+<table class="legend"><caption>Drivers</caption>
+<tr><th>Car</th><th>Driver</th><th>Team</th><th>Start</th><th>Finish</th></tr>
 {legend}
-</table></main>"""
+</table></main>{note}"""
 
-_LANE = '<line x2="{width}" y1="{y}" y2="{y}"/><text x="-8" y="{y}" text-anchor="end">{place}</text>'
-_PATH = '<path stroke="{color}" d="{path}"><title>Car {car}</title></path>'
+_NOTE = "<p>The {events} events are drawn in {steps} steps, each with its first, last, best and worst position.</p>"
+_LANE = '<line x2="{width}" y1="{y}" y2="{y}"/><text class="lane" x="-8" y="{y}" text-anchor="end">{place}</text>'
+_PATH = '<path stroke="{color}" stroke-dasharray="{dashes}" d="{path}"><title>{title}</title></path>'
 _END_LABEL = '<text x="{x}" y="{y}">{car}</text>'
-_LEGEND_ROW = '<tr><td><i style="background:{color}"></i>{car}</td><td>{start}</td><td>{finish}</td></tr>'
-
-
-def chart_pages(races: DataFrame, key: str, timeline: Timeline, palette: DataFrame) -> DataFrame:
+_LEGEND_ROW = (
+    '<tr class="starter"><td><i class="{color_source}" style="background:{color}"></i>{car}</td>'
+    "<td>{name}</td><td>{team}</td><td>{start}</td><td>{finish}</td></tr>"
+)
+
+
+def chart_pages(
+    races: DataFrame,
+    key: str,
+    timeline: Timeline,
+    palette: DataFrame,
+    entries: DataFrame | None = None,
+    steps: int = PLOT_WIDTH,
+) -> DataFrame:
     """Per race: its ``starters``, its ``events`` and the page's ``html``, with first place on top.
 
-    ``key`` is the column that names a race, and by which the timeline is grouped.
+    Args:
+        races: names each race by ``key``, by which the timeline is grouped. Any ``HEADING_COLUMNS`` head its page.
+        entries: one row per race and ``driver_number`` with the ``ENTRY_COLUMNS``. A team's color replaces the
+            palette's.
+        steps: a race with more events is drawn in this many steps that keep their ends and extremes, and its page
+            says so. The default, one step per pixel column, gives the same picture as drawing every event.
     """
-    lines = deal_colors(_lines(timeline, key), palette, [key], "driver_number")
-    color = html_escaped("coalesce(color, 'gray')")
-    line = f"struct(driver_number AS car, {color} AS color, path, start, finish, worst)"
-    plausible = f"filter(flatten(lines.worst), place -> place <= greatest(starters, {_PLAUSIBLE_PLACES}))"
+    lines = deal_colors(_lines(timeline, key, steps), palette, [key], "driver_number")
+    lines = _padded(lines if entries is None else lines.join(entries, [key, "driver_number"], "left"), ENTRY_COLUMNS)
+    line = "struct(driver_number, full_name, team_name, team_color, color, turns, start, finish, taken)"
     charts = (
         lines.groupBy(key)
         .agg(*named(starters="count(*)", events="max(max_event_no)", lines=f"sort_array(collect_list({line}))"))
-        .select("*", *named(places=f"greatest(starters, array_max({plausible}))"))
-        .select(key, "starters", "events", *named(chart=_chart()))
+        .select("*", *named(lanes="sort_array(array_union(sequence(1, starters), flatten(lines.taken)))"))
+        .select(key, "starters", "events", *named(chart=_chart(steps)))
     )
-    page = filled(
-        _PAGE,
-        race=html_escaped(label(key)),
-        style=literal(_STYLE),
-        content="coalesce(chart, '<p>No starters were recorded for this race.</p>')",
+
+    shown = {name: name for name in ("meeting_name", "location", "year")}
+    shown["wet"] = "CASE WHEN wet THEN 'Wet' WHEN NOT wet THEN 'Dry' END"
+    parts = ", ".join(_tagged(name, value) for name, value in shown.items())
+    page = html_page(
+        title=f"coalesce(nullif(concat_ws(', ', meeting_name, location, year), ''), 'Race ' || {label(key)})",
+        heading=f"coalesce(nullif(concat({parts}), ''), 'Running order')",
+        content=filled(
+            "<p>Running order of race {race}</p>\n{chart}",
+            race=_tagged("race", key),
+            chart="coalesce(chart, '<p>No starters were recorded for this race.</p>')",
+        ),
     )
     return (
-        races.select(key)
+        _padded(races, HEADING_COLUMNS)
+        .select(*dict.fromkeys([key, *HEADING_COLUMNS]))
         .distinct()
         .join(charts, key, "left")
         .select(key, *named(starters="coalesce(starters, 0)", events="coalesce(events, 0)", html=page))
     )
 
 
-def _lines(timeline: Timeline, key: str) -> DataFrame:
-    """Each starter's SVG path, in units of events and positions."""
-    swing = filled("V{low}V{high}V{last}", low="min_value", high="max_value", last="last_value")
-    stroke = f"concat(first_event, ' ', first_value, IF(min_value = max_value, '', {swing}))"
-    joined = "transform(turns, (turn, n) -> IF(n = 0, 'M', concat('H', turn.first_event - 1, 'L')) || turn.stroke)"
+def html_page(title: str, heading: str, content: str) -> str:
+    """A whole page, from expressions for its plain title and for the HTML of its heading and content."""
+    return filled(_PAGE, title=html_escaped(title), style=literal(_STYLE), heading=heading, content=content)
+
+
+def shown_starters(pages: DataFrame) -> DataFrame:
+    """From the ``html`` of chart pages: a row per starter, with the ``race`` as text and all that is shown of both."""
+
+    def between(html: str, opening: str, content: str) -> str:
+        return html_unescaped(f"get(regexp_extract_all({html}, {literal(f'{opening}({content})')}), 0)")
+
+    def tagged(html: str, name: str) -> str:
+        return between(html, f'<span class="{name}">', "[^<]*")
+
+    heading = named(
+        race=tagged("html", "race"),
+        year=f"bigint({tagged('html', 'year')})",
+        location=tagged("html", "location"),
+        meeting_name=tagged("html", "meeting_name"),
+        wet=f"{tagged('html', 'wet')} = 'Wet'",
+    )
+    starter = named(
+        driver_number=f"bigint({tagged('starter', 'driver_number')})",
+        full_name=tagged("starter", "full_name"),
+        team_name=tagged("starter", "team_name"),
+        team_color=between("starter", '<i class="team" style="background:', '[^"]*'),
+    )
+    legend = named(legend="""regexp_extract_all(html, '(?s)<tr class="starter">(.*?)</tr>')""")
+    rows = pages.select(*heading, *legend).selectExpr("*", "explode(legend) AS starter")
+    return rows.select("*", *starter).drop("legend", "starter")
+
+
+def _padded(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    missing = {name: f"CAST(NULL AS {kind})" for name, kind in columns.items() if name not in rows.columns}
+    return rows.select("*", *named(**missing))
+
+
+def _tagged(name: str, value: str) -> str:
+    """A value in an element of its own. A null has none, which tells it from empty text."""
+    element = filled(f'<span class="{name}">{{value}}</span>', value=html_escaped(label(value)))
+    return f"coalesce({element}, '')"
+
+
+def _lines(timeline: Timeline, key: str, steps: int) -> DataFrame:
+    """Each starter's ``turns`` in order, and the positions ``taken`` at them."""
+    turn = "struct(first_event, first_value, min_value, max_value, last_value)"
     return (
-        timeline.turns(PLOT_WIDTH)
+        timeline.turns(steps)
         .groupBy(key, "driver_number", "max_event_no")
         .agg(
             *named(
-                turns=f"sort_array(collect_list(struct(first_event, {stroke} AS stroke)) FILTER (WHERE is_known))",
+                turns=f"sort_array(collect_list({turn}) FILTER (WHERE is_known))",
                 start="min_by(first_value, first_event)",
                 finish="max_by(last_value, first_event)",
-                worst="sort_array(collect_set(max_value))",
             )
         )
-        .select("*", *named(path=f"IF(finish IS NULL, '', concat(array_join({joined}, ''), 'H', max_event_no))"))
+        .selectExpr(
+            "*", "array_distinct(turns.first_value || turns.min_value || turns.max_value || turns.last_value) AS taken"
+        )
     )
 
 
-def _chart() -> str:
+def _lane_of(position: str) -> str:
+    return f"array_position(lanes, {position})"
+
+
+def _path(line: str) -> str:
+    """A line's SVG path, in units of events and lanes."""
+    swing = filled(
+        "V{low}V{high}V{last}", low=_lane_of("t.min_value"), high=_lane_of("t.max_value"), last=_lane_of("t.last_value")
+    )
+    stroke = filled(
+        "{approach}{event} {lane}{swing}",
+        approach="IF(n = 0, 'M', concat('H', t.first_event - 1, 'L'))",
+        event="t.first_event",
+        lane=_lane_of("t.first_value"),
+        swing=f"IF(t.min_value = t.max_value, '', {swing})",
+    )
+    strokes = f"array_join(transform({line}.turns, (t, n) -> {stroke}), '')"
+    return f"IF({line}.finish IS NULL, '', concat({strokes}, 'H', events))"
+
+
+def _chart(steps: int) -> str:
     def each(array: str, name: str, text: str) -> str:
         return f"array_join(transform({array}, {name} -> {text}), '\\n')"
 
-    def y_of(place: str) -> str:
-        return f"round(({place} - 0.5D) * {PLOT_HEIGHT} / places, 1)"
+    def y_of(position: str) -> str:
+        return f"round(({_lane_of(position)} - 0.5D) * {PLOT_HEIGHT} / size(lanes), 1)"
 
     def or_dash(number: str) -> str:
         return f"coalesce(string({number}), '-')"
 
-    width = str(PLOT_WIDTH)
-    legend_row = filled(_LEGEND_ROW, color="l.color", car="l.car", start=or_dash("l.start"), finish=or_dash("l.finish"))
+    width, color = str(PLOT_WIDTH), html_escaped("coalesce(l.team_color, l.color, 'gray')")
+    shares_color = "exists(lines, other -> other.driver_number < l.driver_number AND other.team_color = l.team_color)"
+    path = filled(
+        _PATH,
+        color=color,
+        dashes=f"IF({shares_color}, '6 5', 'none')",
+        path=_path("l"),
+        title=html_escaped("concat_ws(', ', 'Car ' || l.driver_number, l.full_name, l.team_name)"),
+    )
+    legend_row = filled(
+        _LEGEND_ROW,
+        color_source="IF(l.team_color IS NULL, 'palette', 'team')",
+        color=color,
+        car=_tagged("driver_number", "l.driver_number"),
+        name=_tagged("full_name", "l.full_name"),
+        team=_tagged("team_name", "l.team_name"),
+        start=or_dash("l.start"),
+        finish=or_dash("l.finish"),
+    )
+    end_label = filled(_END_LABEL, x=str(PLOT_WIDTH + 6), y=y_of("l.finish"), car="l.driver_number")
     return filled(
         _CHART,
         width=width,
         height=str(PLOT_HEIGHT),
         events="events",
-        places="places",
-        lanes=each("sequence(1, places)", "place", filled(_LANE, width=width, y=y_of("place"), place="place")),
-        paths=each("lines", "l", filled(_PATH, color="l.color", path="l.path", car="l.car")),
-        end_labels=each(
-            "filter(lines, l -> l.finish BETWEEN 1 AND places)",
-            "l",
-            filled(_END_LABEL, x=str(PLOT_WIDTH + 6), y=y_of("l.finish"), car="l.car"),
-        ),
+        places="size(lanes)",
+        lanes=each("lanes", "place", filled(_LANE, width=width, y=y_of("place"), place="place")),
+        paths=each("lines", "l", path),
+        end_labels=each("lines", "l", end_label),
         legend=each("lines", "l", legend_row),
+        note=f"IF(events > {steps:d}, {filled(_NOTE, events='events', steps=f'{steps:d}')}, '')",
     )

@@ -7,11 +7,11 @@ from pathlib import Path
 from xml.etree import ElementTree
 
 from racetrace import schemas
-from racetrace.jobs.charts import publish_chart_lines, publish_chart_pages
+from racetrace.jobs.charts import publish_chart_lines, publish_chart_pages, publish_site
 from racetrace.racing.log import races
 from racetrace.racing.pages import PLOT_WIDTH
 from racetrace.sources.tables import Tables
-from tests.support import ask, frame, position, tuples
+from tests.support import ask, at, frame, position, tuples, write_tables
 
 RACE = [
     position(0, 0, 10, 1),
@@ -28,12 +28,15 @@ def lines_of(page: Path) -> list[tuple[str, str, str]]:
     return [(path.findtext("{*}title"), path.get("stroke"), path.get("d")) for path in paths]
 
 
-def page_for(spark, positions: list[dict], target: Path) -> Path:
+def lanes_of(page: Path) -> list[int]:
+    return [int(label.text) for label in ElementTree.parse(page).findall(".//{*}text[@class='lane']")]
+
+
+def page_for(spark, positions: list[dict], target: Path, **settings) -> Path:
     # The second color is hostile markup, made up for the test.
-    palette = frame(spark, schemas.PALETTE, [(1, "red"), (2, '"><b>')])
-    sessions = frame(spark, "session_key bigint", [(1,)])
-    published = publish_chart_pages(sessions, frame(spark, schemas.POSITIONS, positions), palette, str(target))
-    return Path(published.folder) / "race-1.html"
+    palette = [dict(slot=1, color="red"), dict(slot=2, color='"><b>')]
+    tables = Tables(spark, write_tables(target, sessions=[dict(session_key=1)], positions=positions, palette=palette))
+    return Path(publish_chart_pages(tables, tables.sessions, str(target), **settings).folder) / "race-1.html"
 
 
 def test_lines_are_published_as_real_lists_with_nulls_in_place(spark, tmp_path):
@@ -55,13 +58,64 @@ def test_a_page_draws_each_starter_from_their_first_known_position(spark, tmp_pa
 
 def test_a_long_race_keeps_its_extremes_in_one_turn_per_pixel(spark, tmp_path):
     log = [position(n, n, 7, 17 if n == 4321 else 1 + n % 2) for n in range(10 * PLOT_WIDTH)]
-    ((_, _, path),) = lines_of(page_for(spark, log, tmp_path))
-    assert (path.count("L") + 1, path.count("V17")) == (PLOT_WIDTH, 1)
+    page = page_for(spark, log, tmp_path / "default")
+    ((_, _, path),) = lines_of(page)
+    assert (path.count("L") + 1, lanes_of(page), path.count("V3")) == (PLOT_WIDTH, [1, 2, 17], 1)
+    assert "The 9000 events are drawn in 900 steps" in page.read_text()
+
+    page = page_for(spark, log, tmp_path / "whole", steps=len(log))
+    assert lines_of(page)[0][2].count("L") + 1 == len(log) and "steps" not in page.read_text()
+
+
+def test_no_position_falls_off_the_chart(spark, tmp_path):
+    places = [2, 45, -1, 10**12, 50]
+    page = page_for(spark, [position(9, 0, 8, 1), *(position(n, n, 7, at) for n, at in enumerate(places))], tmp_path)
+    assert lanes_of(page) == [-1, 1, 2, 45, 50, 10**12]
+    assert lines_of(page)[0][2] == "M1 3H1L2 4H2L3 1H3L4 6H4L5 5H5"
+    assert ElementTree.parse(page).find(".//{*}svg[@class='lines']").get("viewBox") == "0.5 0.5 5 6"
+
+
+def test_a_site_names_its_races_and_links_them_from_the_front_page(spark, tmp_path):
+    # The markup in these names is made up for the test.
+    meeting, name = 'The <b>"Big"</b> &amp; Wet\r\nPrix', "Zoë </td></tr>"
+    times = dict(session_name="Race", date_start=at(0), date_end=at(9))
+    folder = write_tables(
+        tmp_path,
+        meetings=[dict(meeting_key=1, meeting_name=meeting, location="", year=2023)] * 2,
+        sessions=[dict(session_key=key, meeting_key=1 + key // 4, **times) for key in range(1, 6)],
+        positions=[position(car, 0, car, car, session) for session in range(1, 5) for car in (1, 2, 3)],
+        weather=[dict(meeting_key=1, date=at(9), condition=" RAIN", src_seq=0)],
+        drivers=[dict(session_key=1, driver_number=car, full_name=name, team_name="Öko ") for car in (1, 2)],
+        teams=[dict(team_name="öko", color="#008000")],
+        palette=[dict(slot=1, color="red")],
+    )
+    tables = Tables(spark, folder)
+    site = publish_site(tables, tables.sessions, str(tmp_path / "site"), links_per_page=2)
+    shown = tuples(site.index.drop("page").where("driver_number > 1 AND session_key IN (1, 4)"))
+    assert shown == [
+        (None, None, None, None, 2, None, None, None, 4),
+        (None, None, None, None, 3, None, None, None, 4),
+        (2023, "", meeting, True, 2, name, "Öko ", "#008000", 1),
+        (2023, "", meeting, True, 3, None, None, None, 1),
+    ]
+
+    pages = {page.name: ElementTree.parse(page) for page in Path(site.folder).iterdir()}
+    assert list(pages["race-1.html"].find(".//h1").itertext()) == [meeting, "2023", "Wet"]
+    paths = pages["race-1.html"].iterfind(".//{*}path")
+    strokes = [(path.get("stroke"), path.get("stroke-dasharray")) for path in paths]
+    assert strokes == [("#008000", "none"), ("#008000", "6 5"), ("red", "none")]
+    reached = ["index.html"]
+    for page in reached:
+        reached += {link.get("href") for link in pages[page].iterfind(".//a")} - set(reached)
+    assert sorted(reached) == sorted(pages) and "race-5.html" not in pages
+    (by_driver,) = [page for page in pages.values() if page.findtext(".//h1") == name]
+    assert [link.get("href") for link in by_driver.iterfind(".//li/a")] == ["race-1.html"]
+    assert max(len(page.findall(".//li")) for file, page in pages.items() if file != "index.html") == 2
 
 
 def test_every_race_of_odd_tables_gets_a_page(spark, odd_dir, tmp_path):
     tables = Tables(spark, odd_dir)
-    published = publish_chart_pages(races(tables.sessions), tables.positions, tables.palette, str(tmp_path))
+    published = publish_chart_pages(tables, races(tables.sessions), str(tmp_path))
     expected = ask(
         odd_dir,
         """SELECT 'race-' || session_key || '.html', count(driver_number)

@@ -6,9 +6,19 @@ import re
 
 import pytest
 
-from racetrace.operators.skew import SMALL_INPUT_BYTES_SETTING
+from racetrace.jobs.charts import chart_lines
+from racetrace.operators.skew import HOT_GROUP_ROWS_SETTING, SMALL_INPUT_BYTES_SETTING
 from racetrace.plans import all_plans
 from racetrace.session import temporary_settings
+from racetrace.sources.tables import Tables
+
+# With these, the longest session of the smallest tables is hot and nothing is broadcast.
+WITH_HOT_SESSION = {
+    HOT_GROUP_ROWS_SETTING: 400,
+    SMALL_INPUT_BYTES_SETTING: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.maxMetadataStringLength": 1000,
+}
 
 ONE_SHUFFLE = [
     "chart_downsampling",
@@ -26,6 +36,7 @@ ONE_SHUFFLE = [
     "position_series",
     "position_slides",
     "position_stints",
+    "roster_semi_join",
     "roster_summary",
     "standings_by_minute",
     "time_in_position",
@@ -57,6 +68,56 @@ def test_the_single_race_filter_reaches_the_scans(explained):
     assert "EqualTo(location,Port Avelune)" in plan
 
 
+@pytest.fixture
+def executed(spark, small_dir, capsys):
+    """The plan that Spark ends up running when a session is hot."""
+
+    def execute(plan) -> str:
+        with temporary_settings(spark, WITH_HOT_SESSION):
+            rows = plan(spark, small_dir)
+            rows.collect()
+            rows.explain()
+        return re.split(r"\n\+- == Initial Plan", capsys.readouterr().out)[0]
+
+    return execute
+
+
+def positions_scans(plan: str) -> list[str]:
+    return re.findall(r"FileScan .*positions\.parquet.*", plan)
+
+
+@pytest.mark.parametrize("name", ["session_filter", "position_pivot"])
+def test_one_locations_session_keys_reach_the_positions_scan(spark, explained, name):
+    with temporary_settings(spark, WITH_HOT_SESSION):
+        scans = positions_scans(explained(name))
+    assert scans and all(re.search(r"PushedFilters: .*(In|EqualTo)\(session_key", scan) for scan in scans)
+
+
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles"),
+    [
+        ("event_numbering", 2, 4),
+        ("forward_fill", 2, 9),
+        ("roster_semi_join", 2, 7),
+        ("teammate_head_to_head", 0, 6),
+    ],
+)
+def test_a_hot_session_adds_one_scan_and_few_shuffles(executed, name, scans, shuffles):
+    plan = executed(all_plans()[name])
+    assert len(positions_scans(plan)) == scans
+    assert plan.count("- Exchange ") <= shuffles
+    assert "SinglePartition" not in plan
+
+
+def test_chart_lines_are_expanded_after_the_last_shuffle(executed):
+    def lines(spark, data_dir):
+        return chart_lines(Tables(spark, data_dir).positions, Tables(spark, data_dir).palette)
+
+    above_the_union, ordinary, hot = re.split(r"\n(?=.*array_repeat)", executed(lines))
+    assert not re.search("hashpartitioning|Window", above_the_union)
+    assert ordinary.count("Exchange hashpartitioning") == 1 and "_slice" in hot
+
+
 def test_unused_columns_are_not_read(explained):
     assert "ReadSchema: struct<session_key:bigint,driver_number:bigint>" in explained("driver_session_join")
 
