@@ -11,10 +11,12 @@ from pyspark.errors import StreamingQueryException
 from racetrace import schemas
 from racetrace.session import temporary_settings
 from racetrace.storage.folders import mark_ready
+from racetrace.storage.versioned import MAX_PENDING_CHANGES
 from racetrace.streaming.activity import ActionBursts, ChangeRate
 from racetrace.streaming.ingest import PositionDedup, ResponseIngest
 from racetrace.streaming.job import file_stream
 from racetrace.streaming.live import LiveStandings, LiveTimelines
+from racetrace.streaming.load_status import LoadStatus
 from racetrace.streaming.transfer import FolderTransfer
 from racetrace.streaming.weather import WeatherMatch
 from tests.support import arrow_table, at, call, frame, position, tuples
@@ -143,3 +145,56 @@ def test_records_and_readings_match_once_whichever_comes_first(spark, folder, po
     job.catch_up(positions.deliver(position(0, 100, 7, 1), position(1, 9, 7, 1)), weather.deliver(early))
     job.catch_up(positions.deliver(position(0, 100, 7, 1), position(2, 190, 7, 1)), weather.deliver(early, late))
     assert tuples(job.read().select("src_seq", "weather_seq")) == [(0, 0), (0, 1), (2, 1)]
+
+
+def test_a_very_late_row_after_forty_batches_touches_only_its_own_race_and_meeting(spark, tmp_path, positions):
+    def weekend(number: int, records: int) -> list[dict]:
+        rows = (position(n, number * 86_400 + n, 7, 1 + n % 20, session=number) for n in range(records))
+        return [{**row, "meeting_key": number} for row in rows]
+
+    weather = Inbox(spark, tmp_path / "weather", schemas.WEATHER)
+    readings = weather.deliver(*(dict(meeting_key=n, date=at(n * 86_400), src_seq=0) for n in range(40)))
+    for number in range(39):
+        stream = positions.deliver(*weekend(number, 50_000 if number == 0 else 2))
+    timelines = LiveTimelines(spark, str(tmp_path / "timelines"), spark.range(40).toDF("session_key"))
+    matching = WeatherMatch(spark, str(tmp_path / "matching"))
+
+    def catch_up() -> None:
+        for query in [timelines.start(stream), matching.start(stream, readings)]:
+            query.awaitTermination()
+
+    catch_up()
+    regrouped, seen_near = [], matching.seen_near
+
+    def watched(arrived):
+        regrouped.extend(tuples(seen_near(arrived).select("meeting_key")))
+        return seen_near(arrived)
+
+    matching.seen_near = watched
+    positions.deliver(*weekend(39, 2), weekend(1, 3)[2])
+    catch_up()
+
+    assert regrouped == [(1,)] * 3 + [(39,)]
+    assert (timelines.read().count(), matching.read().count()) == (50_000 + 79, 180 + 79)
+    (last_write,) = tmp_path.glob("timelines/timelines/*-batch39/rows")
+    assert tuples(spark.read.parquet(str(last_write)).select("session_key").distinct()) == [(1,), (39,)]
+    for table in (timelines.records, timelines.table, matching.seen):
+        versions = table.versions.current()
+        assert versions[0].tag == "batch0" and len(versions) <= MAX_PENDING_CHANGES
+
+
+def test_a_loads_status_follows_its_latest_listing(spark, folder, tmp_path):
+    inbox, job = Inbox(spark, tmp_path / "calls", schemas.RESPONSES), LoadStatus(spark, folder)
+
+    def status_after(*calls) -> list[tuple]:
+        job.catch_up(inbox.deliver(*calls))
+        return tuples(job.read().drop("base_url", "request"))
+
+    listing, sessions = "meetings?year=2023", call(3, "sessions?meeting_key=1", [{"session_key": 10}] * 2)
+    two_meetings = call(2, listing, [{"meeting_key": 1}, {"meeting_key": 2}])
+    assert status_after(sessions, two_meetings)[0][:5] == ("loading", 2, 0, 4, 4)
+    assert status_after(call(4, "weather?meeting_key=2", "", status=500))[0][:5] == ("error", 2, 1, 3, 4)
+    rest = [call(5, listing, [{"meeting_key": 1}]), call(1, listing, [{}]), call(9, listing, None, None)]
+    rest += [call(6, "weather?meeting_key=1", []), call(7, "position?session_key=10", [{}])]
+    ((*counts, first_call_at, last_call_at),) = status_after(*rest)
+    assert (counts, last_call_at - first_call_at) == (["ready", 4, 0, 0, 4], 8)
