@@ -13,14 +13,17 @@ from pyspark.sql import SparkSession
 from racetrace import schemas
 from racetrace.jobs import stages
 from racetrace.jobs.archive import archive_races
-from racetrace.jobs.charts import publish_chart_pages
-from racetrace.jobs.load import load_season
+from racetrace.jobs.call_log import CallLog, LoggedFeeds, crawl_into_log, retry_unanswered
+from racetrace.jobs.charts import publish_chart_pages, publish_site
+from racetrace.jobs.handoff import take_over
+from racetrace.jobs.load import SeasonStore, load_season, refresh_season
 from racetrace.jobs.refresh import PositionStore, SessionStore, TimelineStore
 from racetrace.jobs.season import STAGES, run_season
 from racetrace.plans import all_plans
 from racetrace.racing.log import RACE, races, sessions_named
+from racetrace.racing.pages import PLOT_WIDTH
 from racetrace.session import build_session
-from racetrace.sources.feeds import Feeds, LiveFeeds, RecordedFeeds
+from racetrace.sources.feeds import CallByCallReplay, Feeds, LiveFeeds, RecordedFeeds
 from racetrace.sources.http import CallPolicy
 from racetrace.sources.tables import Tables
 from racetrace.storage.formats import JSON_RECORDS, PARQUET
@@ -28,6 +31,7 @@ from racetrace.streaming.activity import ActionBursts, ChangeRate
 from racetrace.streaming.ingest import PositionDedup, ResponseIngest
 from racetrace.streaming.job import file_stream
 from racetrace.streaming.live import LiveStandings, LiveTimelines
+from racetrace.streaming.load_status import LoadStatus
 from racetrace.streaming.transfer import FolderTransfer
 from racetrace.streaming.weather import WeatherMatch
 
@@ -38,6 +42,7 @@ _FORMATS = {file_format.name: file_format for file_format in (PARQUET, JSON_RECO
 # Per stream job: its class, the schemas of its input folders, and what it needs of the stored sessions.
 _STREAMS = {
     "responses": (ResponseIngest, [schemas.RESPONSES], None),
+    "load-status": (LoadStatus, [schemas.RESPONSES], None),
     "dedup": (PositionDedup, [schemas.POSITIONS], None),
     "standings": (LiveStandings, [schemas.POSITIONS], None),
     "timelines": (LiveTimelines, [schemas.POSITIONS], races),
@@ -69,40 +74,76 @@ def _run(spark: SparkSession, args: Arguments) -> None:
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
-    """Crawl a season into the four tables, and print their folder."""
-    store = load_season(spark, _feeds(spark, args), args.year, args.target)
+    """Crawl a season into the four tables, keeping live calls in the target's call log, and print their folder."""
+    store = load_season(spark, _logged_feeds(spark, args), args.year, args.target, args.keep_undeclared)
     store.summary().orderBy("load_status", "base_url").show(truncate=False)
     print(store.folder())
 
 
+def _crawl(spark: SparkSession, args: Arguments) -> None:
+    """Call all of a season's requests again, into the target's call log, and show those that stay unanswered."""
+    calls = CallLog(spark, args.target)
+    crawl_into_log(_unreliable_feeds(spark, args, calls), args.year, calls).show(truncate=False)
+
+
+def _retry(spark: SparkSession, args: Arguments) -> None:
+    """Call only the requests that the target's call log leaves unanswered, and show those that stay so."""
+    calls = CallLog(spark, args.target)
+    retry_unanswered(_unreliable_feeds(spark, args, calls), args.year, calls).show(truncate=False)
+
+
+def _refresh(spark: SparkSession, args: Arguments) -> None:
+    """Merge a call log, by default the target's, into the target's four tables, and print their folder."""
+    store = SeasonStore(spark, args.target)
+    if args.tables is not None and not store.is_ready():
+        store.fill(Tables(spark, args.tables))
+    responses = Tables(spark, args.recorded or args.target).responses
+    feeds = refresh_season(store, responses, args.year, args.keep_undeclared)
+    feeds.orderBy("load_status", "base_url").show(truncate=False)
+    print(store.folder())
+
+
 def _season(spark: SparkSession, args: Arguments) -> None:
     """Go from the feeds to the timeline of every race of a season, resuming an unfinished run."""
-    run_season(spark, _feeds(spark, args), args.year, args.session_name, args.target, args.stop_after)
+    run_season(spark, _logged_feeds(spark, args), args.year, args.session_name, args.target, args.stop_after)
 
 
 def _flatten(spark: SparkSession, args: Arguments) -> None:
-    """Publish the flat table for the transform stage, or with --json as records for other readers."""
-    target = stages.flat_export if args.json else stages.flat_table
-    stages.publish_flat(Tables(spark, args.tables), target(spark, args.target))
+    """Publish the flat table for the transform stage; with --json as records that other readers can use too."""
+    export = stages.flat_export(spark, args.target, with_arrival_order=True)
+    stages.publish_flat(Tables(spark, args.tables), export if args.json else stages.flat_table(spark, args.target))
 
 
 def _transform(spark: SparkSession, args: Arguments) -> None:
-    """Take over a published flat table and number one location's race."""
-    stages.transform_race(stages.flat_table(spark, args.upstream), args.session_name, args.location, args.target)
+    """Take over a published flat table and number one location's race, or each location's."""
+    stages.transform_race(stages.published_flat(spark, args.upstream), args.session_name, args.location, args.target)
 
 
 def _chart(spark: SparkSession, args: Arguments) -> None:
-    """Take over a numbered race, publish its chart points and its page, and print the page's folder."""
+    """Take over one location's numbered race, publish its chart points and its page, and print the page's folder."""
     numbered, palette = stages.numbered_race(spark, args.upstream), Tables(spark, args.tables).palette
+    if len(take_over(numbered).select("location").distinct().take(2)) > 1:
+        raise SystemExit("a chart shows one location; run transform with --location")
     stages.chart_race(numbered, palette, args.target)
     print(stages.draw_race(numbered, palette, args.target).folder)
 
 
+def _trace(spark: SparkSession, args: Arguments) -> None:
+    """Take over numbered races, and publish their records in order with whether each one is charted."""
+    stages.trace_race(stages.numbered_race(spark, args.upstream), args.target)
+
+
 def _pages(spark: SparkSession, args: Arguments) -> None:
     """Write a chart page for every race, and print their folder."""
     tables = Tables(spark, args.tables)
     sessions = sessions_named(tables.sessions, args.session_name)
-    print(publish_chart_pages(sessions, tables.positions, tables.palette, args.target).folder)
+    print(publish_chart_pages(tables, sessions, args.target, args.steps).folder)
+
+
+def _site(spark: SparkSession, args: Arguments) -> None:
+    """Write the chart pages with lists by season, location and driver, and print the folder of index.html."""
+    tables = Tables(spark, args.tables)
+    print(publish_site(tables, sessions_named(tables.sessions, args.session_name), args.target, args.steps).folder)
 
 
 def _archive(spark: SparkSession, args: Arguments) -> None:
@@ -110,7 +151,7 @@ def _archive(spark: SparkSession, args: Arguments) -> None:
     archive_races(Tables(spark, args.tables), args.target, args.years)
 
 
-def _refresh(spark: SparkSession, args: Arguments) -> None:
+def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge the tables' call log into stores of sessions, positions and timelines, filling them at first use."""
     tables = Tables(spark, args.tables)
     sessions = SessionStore(spark, args.target)
@@ -141,9 +182,19 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job_class(spark, args.target, *static).start(*streams, every=args.every).awaitTermination()
 
 
-def _feeds(spark: SparkSession, args: Arguments) -> Feeds:
+def _logged_feeds(spark: SparkSession, args: Arguments) -> Feeds:
     if args.recorded is not None:
         return RecordedFeeds(Tables(spark, args.recorded).responses)
+    return LoggedFeeds(_live_feeds(spark, args), CallLog(spark, args.target), args.year)
+
+
+def _unreliable_feeds(spark: SparkSession, args: Arguments, calls: CallLog) -> Feeds:
+    if args.recorded is not None:
+        return CallByCallReplay(Tables(spark, args.recorded).responses, calls.responses)
+    return _live_feeds(spark, args)
+
+
+def _live_feeds(spark: SparkSession, args: Arguments) -> Feeds:
     base_urls = spark.createDataFrame([(url,) for url in args.feed], "base_url string")
     return LiveFeeds(base_urls, CallPolicy(min_interval=args.interval))
 
@@ -167,8 +218,10 @@ def _parser() -> argparse.ArgumentParser:
         "--target": {"required": True, "help": "folder that the job writes to"},
         "--upstream": {"required": True, "help": "target of the stage before"},
         "--year": {"required": True, "type": int},
-        "--location": {"required": True},
+        "--location": {"help": "by default, every location"},
         "--session-name": {"default": RACE},
+        "--keep-undeclared": {"action": "store_true", "help": "also store the fields that the schemas lack"},
+        "--steps": {"type": int, "default": PLOT_WIDTH, "help": "draw races with more events in this many steps"},
     }
 
     def command(handler: Callable[[SparkSession, Arguments], None], *names: str) -> argparse.ArgumentParser:
@@ -184,20 +237,27 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="new folder for the result")
     run.add_argument("--format", choices=_FORMATS, default=PARQUET.name)
 
-    load, season = command(_load, "--year", "--target"), command(_season, "--year", "--session-name", "--target")
+    load = command(_load, "--year", "--target", "--keep-undeclared")
+    season = command(_season, "--year", "--session-name", "--target")
     season.add_argument("--stop-after", choices=STAGES)
-    for crawling in (load, season):
+    for crawling in (load, season, command(_crawl, "--year", "--target"), command(_retry, "--year", "--target")):
         source = crawling.add_mutually_exclusive_group(required=True)
         source.add_argument("--feed", action="append", metavar="BASE_URL", help="a live feed; may be repeated")
         source.add_argument("--recorded", metavar="TABLES", help="folder with the call log to replay")
         crawling.add_argument("--interval", type=float, default=CallPolicy.min_interval, help="seconds between calls")
 
+    refresh = command(_refresh, "--year", "--target", "--keep-undeclared")
+    refresh.add_argument("--recorded", metavar="TABLES", help="folder with the call log to merge")
+    refresh.add_argument("--tables", help="folder of the tables to start from, if the target has none yet")
+
     command(_flatten, "--tables", "--target").add_argument("--json", action="store_true")
     command(_transform, "--upstream", "--session-name", "--location", "--target")
     command(_chart, "--upstream", "--tables", "--target")
-    command(_pages, "--tables", "--session-name", "--target")
+    command(_trace, "--upstream", "--target")
+    command(_pages, "--tables", "--session-name", "--target", "--steps")
+    command(_site, "--tables", "--session-name", "--target", "--steps")
     command(_archive, "--tables", "--target").add_argument("--years", type=int, nargs="+")
-    command(_refresh, "--tables", "--target")
+    command(_merge, "--tables", "--target")
     command(_transfer, "--upstream", "--target").add_argument("--run-number", type=int, default=1)
 
     stream = command(_stream, "--target")

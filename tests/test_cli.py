@@ -11,10 +11,18 @@ import pytest
 from racetrace import schemas
 from racetrace.cli import main
 from racetrace.jobs.stages import chart_points
+from racetrace.plans.audits import crawl_failure_report
 from racetrace.sources.tables import DEFAULT_COLORS
 from racetrace.streaming.live import LiveStandings
 from tests.support import arrow_table, ask, at, position, tuples
 
+ANSWERS = {
+    "meetings?year=2023": [{"meeting_key": 1, "location": "Here", "year": 2023}],
+    "sessions?meeting_key=1": [{"session_key": 2, "session_name": "Race"}],
+    "position?session_key=2": [{"driver_number": 7, "position": place, "date": at(-place)} for place in (1, 2)],
+    "weather?meeting_key=1": [],
+}
+
 
 def test_plans_are_listed_with_their_purpose(capsys):
     main(["plans"])
@@ -27,20 +35,15 @@ def test_a_plan_takes_parameters_and_writes_its_result(spark, odd_dir, tmp_path)
     assert [(spark.read.json(output).count(),)] == ask(odd_dir, "SELECT count(*) FROM numbered WHERE event_no = 3")
 
 
-def test_from_a_feed_to_a_chart(spark, tmp_path, capsys):
-    answers = {
-        "meetings?year=2023": [{"meeting_key": 1, "location": "Here"}],
-        "sessions?meeting_key=1": [{"session_key": 2, "session_name": "Race"}],
-        "position?session_key=2": [{"driver_number": 7, "position": place, "date": at(-place)} for place in (1, 2)],
-        "weather?meeting_key=1": [],
-    }
-    for request, records in answers.items():
+@pytest.mark.parametrize("hand_off", [[], ["--json"]])
+def test_from_a_feed_to_a_chart(spark, tmp_path, capsys, hand_off):
+    for request, records in ANSWERS.items():
         (tmp_path / request).write_text(json.dumps(records))
 
     feed = f"{tmp_path.as_uri()}/"
     main(["load", "--feed", feed, "--interval", "0.01", "--year", "2023", "--target", f"{tmp_path}/1"])
     tables = capsys.readouterr().out.splitlines()[-1]
-    main(["flatten", "--tables", tables, "--target", f"{tmp_path}/2"])
+    main(["flatten", "--tables", tables, "--target", f"{tmp_path}/2", *hand_off])
     main(["transform", "--upstream", f"{tmp_path}/2", "--location", "Here", "--target", f"{tmp_path}/3"])
     main(["chart", "--upstream", f"{tmp_path}/3", "--tables", tables, "--target", f"{tmp_path}/4"])
     main(["pages", "--tables", tables, "--target", f"{tmp_path}/5"])
@@ -51,6 +54,26 @@ def test_from_a_feed_to_a_chart(spark, tmp_path, capsys):
         assert "M1 2H1L2 1H2" in (Path(folder) / page).read_text()
 
 
+def test_a_failed_live_load_is_audited_retried_and_refreshed_from_its_call_log(spark, tmp_path, capsys):
+    broken = "sessions?meeting_key=1"
+    for request, records in ANSWERS.items():
+        (tmp_path / request).write_text("" if request == broken else json.dumps(records))
+    season = ["--year", "2023", "--target", f"{tmp_path}/store"]
+    live = ["--feed", f"{tmp_path.as_uri()}/", "--interval", "0", *season]
+
+    main(["load", *live])
+    tables = capsys.readouterr().out.splitlines()[-1]
+    assert tuples(crawl_failure_report(spark, tables).select("calls", "bad_body", "unanswered")) == [(3, 1, 1)]
+
+    (tmp_path / broken).write_text(json.dumps(ANSWERS[broken]))
+    main(["retry", *live])
+    main(["refresh", *season])
+    tables = capsys.readouterr().out.splitlines()[-1]
+    assert tuples(crawl_failure_report(spark, tables).select("calls", "bad_body", "unanswered")) == [(5, 1, 0)]
+    main(["site", "--tables", tables, "--target", f"{tmp_path}/site"])
+    assert "<title>Here, 2023</title>" in (Path(capsys.readouterr().out.strip()) / "race-2.html").read_text()
+
+
 def test_a_stream_job_runs_until_its_input_is_done(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table(schemas.POSITIONS, [position(0, 0, 7, 1)]), tmp_path / "inbox" / "0.parquet")
