@@ -46,6 +46,16 @@ def position(src_seq: int, seconds: float | None, driver: int | None, place: int
     return dict(session_key=session, meeting_key=1, driver_number=driver, position=place, date=date, src_seq=src_seq)
 
 
+def log_of(*records: tuple, session: int = 1) -> list[dict]:
+    """Rows of the positions table from seconds, driver and place, arriving in the given order."""
+    return [position(n, *record, session) for n, record in enumerate(records)]
+
+
+def session(key: int, name: str = "Race", meeting: int = 1, **others: object) -> dict:
+    """A row of the sessions table, in 2023."""
+    return dict(session_key=key, session_name=name, meeting_key=meeting, year=2023, **others)
+
+
 def call(response_id: int, request: str, body: object, status: int | None = 200, feed: str = FEED) -> dict:
     """A row of the call log. A list becomes a JSON body; text is taken as it is."""
     return dict(
