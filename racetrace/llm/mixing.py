@@ -98,24 +98,20 @@ def mix_sources(
     )
 
 
-def tempered_recipe(docs: DataFrame, budget: float = 0.8, exponent: float = 0.5, block_size: int = 1) -> Recipe:
-    """A mix of about ``budget`` times the corpus that holds large sources back and repeats nothing.
+def tempered_recipe(docs: DataFrame, exponent: float = 0.5, block_size: int = 1) -> Recipe:
+    """A mix that holds large sources back and repeats nothing.
 
-    Sources are weighted by their size to the power ``exponent``, but none beyond what it has; the others make
-    up the difference. Every source gets at least one block.
+    A source of up to the mean size is weighted by its size. One that is ``n`` times as large gets ``n`` to the
+    power ``exponent`` times the weight of a mean one. The mix is as long as the sources can keep to these weights.
     """
-    if not 0 < budget <= 1 or not 0 <= exponent <= 1:
-        raise ValueError("the budget must lie in (0, 1] and the exponent in [0, 1]")
+    if not 0 <= exponent <= 1:
+        raise ValueError("the exponent must lie from 0 to 1")
     counted = docs.groupBy("source").count().limit(MAX_PERIOD + 1).collect()
     if len(counted) > MAX_PERIOD:
         raise ValueError(f"cannot weight more than {MAX_PERIOD} sources; group them first")
     sizes = {source: max(1, count // block_size) for source, count in counted}
-
-    quotas, left, pull = {}, budget * sum(sizes.values()), math.fsum(size**exponent for size in sizes.values())
-    for source in sorted(sizes, key=lambda name: (sizes[name], _name_order(name))):
-        share = sizes[source] ** exponent
-        quotas[source] = min(sizes[source], max(1, round(left * share / pull)))
-        left, pull = left - quotas[source], pull - share
+    mean = sum(sizes.values()) / max(len(sizes), 1)
+    quotas = {source: min(size, round(mean * (size / mean) ** exponent)) for source, size in sizes.items()}
     periods = math.ceil(sum(quotas.values()) / RESOLUTION)
     weights = {source: max(1, quota // periods) for source, quota in quotas.items()}
     return Recipe(weights, periods * sum(weights.values()))

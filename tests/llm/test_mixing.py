@@ -71,14 +71,14 @@ def test_a_source_that_runs_out_starts_over_or_leaves_gaps(spark):
 
 
 def test_the_tempered_recipe_holds_large_sources_back_and_repeats_nothing(spark):
-    recipe = tempered_recipe(sourced(spark, hot=900, warm=400, tiny=2), budget=0.5)
-    assert recipe == ({"tiny": 2, "warm": 260, "hot": 389}, 651)
+    recipe = tempered_recipe(sourced(spark, hot=900, warm=400, tiny=2))
+    assert recipe == ({"tiny": 2, "warm": 400, "hot": round(math.sqrt(900 * 434))}, 1027)
 
 
 def test_the_stored_documents_are_mixed_without_python(spark, medium_dir):
     result = source_mix(spark, medium_dir)
     found = sorted(records(result), key=lambda row: row["position"])
-    assert [row["position"] for row in found] == list(range(800))
+    assert [row["position"] for row in found] == list(range(1000))
     assert largest_deviation([row["source"] for row in found], {row["source"]: row["weight"] for row in found}) < 1
     assert not runs_python(result)
 
@@ -86,7 +86,7 @@ def test_the_stored_documents_are_mixed_without_python(spark, medium_dir):
 def test_odd_rows(spark):
     rows = [(1, None, None), (None, None, ""), (2, "it's \\ \"x\"", "y" * 1_000_000), *[(3, "null", "a")] * 2]
     docs = cluttered(frame(spark, SOURCED, rows))
-    found = records(mix_sources(docs, *tempered_recipe(docs, budget=1)))
+    found = records(mix_sources(docs, *tempered_recipe(docs)))
     assert Counter((row["doc_id"], row["source"], row["text"]) for row in found) == Counter(rows)
     assert sorted(row["position"] for row in found) == list(range(5))
     assert all(row[name] == name for row in found for name in CLASHING if name != "block")

@@ -59,7 +59,7 @@ def test_only_the_text_with_personal_data_changes(outputs):
 
 
 def test_the_mix_holds_the_hot_source_back_and_keeps_all_columns(outputs):
-    assert Counter(row["source"] for row in outputs["mixing"]) == {"hot": 50, None: 15, "other": 15}
+    assert Counter(row["source"] for row in outputs["mixing"]) == {"hot": 48, None: 15, "other": 15}
     assert all(row in outputs["personal_data"] for row in outputs["mixing"])
     assert all(list(row.values())[5:] == [*CLASHING, 1, 2, 3] for row in outputs["mixing"])
 
