@@ -12,10 +12,7 @@ from pyspark.sql.types import StructType
 from racetrace.session import shuffle_width, temporary_settings
 from racetrace.storage.workspace import materialize
 
-_WHILE_STORING = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # Several buckets per task even out the tasks, to which buckets are dealt by hash.
 _BUCKETS_PER_TASK = 8
@@ -27,8 +24,8 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     Adaptive execution splits a join's hot keys only if both sides come straight from a shuffle, so an
     aggregate is stored before it is joined back to its own rows.
     """
-    with temporary_settings(rows.sparkSession, _WHILE_STORING):
-        return materialize(rows, purpose)
+    with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        return materialize(rows, purpose, compression="zstd")
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
