@@ -36,7 +36,9 @@ def component_labels(links: DataFrame) -> DataFrame:
     steps = []
     while not steps or not links.isEmpty():
         higher_end = f"if(xxhash64(a, {len(steps)}) > xxhash64(b, {len(steps)}), a, b) AS dealt_to"
-        pieces = links.selectExpr("a", "b", higher_end).hint("rebalance", "dealt_to").select("a", "b")
+        dealt = links.selectExpr(higher_end, "a", "b").hint("rebalance", "dealt_to")
+        # In a fixed order, a task that is run again cuts the same lots and reports the same roots.
+        pieces = dealt.sortWithinPartitions(*dealt.columns).drop("dealt_to")
         roots = pieces.mapInArrow(_contract, "node bigint, root bigint").groupBy("node")
         steps.append(materialize(roots.agg(*named(component="min(root)", roots="collect_set(root)")), "roots"))
         links = steps[-1].selectExpr("component AS a", "explode(roots) AS b").where("a != b")
