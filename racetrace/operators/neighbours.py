@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,8 @@ from racetrace.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 _SAMPLES_PER_REGION = 16
+# This bounds the sample. Beyond some billions of points, regions grow instead of multiplying; cells do not.
+_MOST_REGIONS = 1 << 16
 _POINTS_PER_STEP = 256
 
 
@@ -60,7 +63,7 @@ class CellSearch:
         self, candidates: DataFrame, count: int, cell_size: int = 16, probes: int = 128, region_size: int = 65_536
     ) -> None:
         total = max(candidates.count(), 1)
-        depth = depth_for(total, region_size)
+        depth = depth_for(total, max(region_size, math.ceil(total / _MOST_REGIONS)))
         wanted = _SAMPLES_PER_REGION << depth
         sample = candidates.select("vector").sample(fraction=min(1.0, wanted / total), seed=0).limit(2 * wanted)
         self._regions, _ = Cells.fit(vectors_of(sample.toArrow()) if depth else np.zeros((1, 1)), depth)

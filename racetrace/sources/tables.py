@@ -107,7 +107,7 @@ class Tables:
         layers = layers_of(self.spark, self.folder)
         rows = [PARQUET.read(self.spark, schema, f"{folder}/{name}.parquet") for folder in layers]
         # A changed group always has rows, so these also say which groups to hide.
-        return overlaid([(layer, layer) for layer in rows], [GROUP_KEYS[name]])
+        return overlaid([(layer, layer.select(GROUP_KEYS[name]).distinct()) for layer in rows], [GROUP_KEYS[name]])
 
     def plain_path(self, name: str) -> str:
         """A path whose files hold all of a season table; after a refresh, that of a new copy."""
