@@ -35,30 +35,35 @@ class Policy:
     A term discloses an entity from ``max_disclosure`` on, provided that at least ``min_support`` different texts
     hold both; a single coincidence says nothing. ``generalise`` turns the SQL for a lower-case term into the SQL
     for a broader label that is no term itself, or for null if there is none.
+
+    A term is changed in the documents that mention an entity which it discloses. With ``everywhere`` it is changed
+    in all documents, which also hides an entity that is only hinted at, but touches clean texts and shuffles all.
     """
 
     kinds: Sequence[EntityKind] = PERSONAL_DATA
     max_disclosure: float = 0.9
     min_support: int = 3
     generalise: Callable[[str], str] = stem
+    everywhere: bool = False
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Mask the protected entities in ``text`` and the terms that disclose them, and add the changed ``spans``.
 
-    A term is changed in the documents that mention an entity which it discloses; others are left alone. It becomes
-    its generalisation, or ``REMOVED`` if there is none or that discloses the entity too. A span has a ``kind``,
-    a ``start`` and an ``end`` in the original text, and its ``replacement``. Entities come first, by kind and
-    start, followed by the kind ``term``. A term inside an entity goes with that entity.
+    A term becomes its generalisation, or ``REMOVED`` if there is none or that discloses an entity too. A span has a
+    ``kind``, a ``start`` and an ``end`` in the original text, and its ``replacement``. Entities come first, by kind
+    and start, followed by the kind ``term``. A term inside an entity goes with that entity.
 
     A null text stays null and, like an empty one, has no spans. Texts are searched whole. Every row is returned,
     whatever its id; repeated texts count once as support, and every time as documents. A disclosure equal to the
     threshold exceeds it. An empty table stays empty.
     """
     rows = carried(docs, ["spans"]).selectExpr("row", f"{entity_spans('row.text', policy.kinds)} AS entities")
-    holders = stored(rows.where("size(entities) > 0").selectExpr("*", "sha2(row.text, 256) AS digest"), "holders")
-    suspects = _texts_with_recurring_entities(holders, policy.min_support)
-    terms = _term_spans(suspects, _disclosures(docs, suspects, policy), policy)
+    may_change = "row.text IS NOT NULL" if policy.everywhere else "size(entities) > 0"
+    holders = stored(rows.where(may_change).selectExpr("*", "sha2(row.text, 256) AS digest"), "holders")
+    texts = holders.groupBy("digest").agg(*named(copies="count(*)", text="first(row.text)", entities="first(entities)"))
+    suspects = _with_recurring_entities(texts, policy.min_support)
+    terms = _term_spans(texts if policy.everywhere else suspects, _disclosures(docs, suspects, policy), policy)
 
     masks = _spans("entities", "s.kind", "'[' || upper(s.kind) || ']'")
     changed = (
@@ -66,14 +71,13 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .selectExpr("row", f"{masks} || coalesce(terms, array()) AS spans")
         .selectExpr("row", "spans", f"{replaced('row.text', 'spans')} AS text")
     )
-    unchanged = rows.where("size(entities) = 0").selectExpr("row", "array() AS spans", "row.text")
+    unchanged = rows.where(f"NOT {may_change}").selectExpr("row", "array() AS spans", "row.text")
     columns = ["text" if name.lower() == "text" else f"row.{quoted(name)}" for name in docs.drop("spans").columns]
     return changed.union(unchanged).selectExpr(*columns, "spans")
 
 
-def _texts_with_recurring_entities(holders: DataFrame, min_support: int) -> DataFrame:
-    """Each distinct text that shares an entity with enough others, with its number of copies and those entities."""
-    texts = holders.groupBy("digest").agg(*named(copies="count(*)", text="first(row.text)", entities="first(entities)"))
+def _with_recurring_entities(texts: DataFrame, min_support: int) -> DataFrame:
+    """The distinct texts that share an entity with enough others, with those entities as ``recurring``."""
     names = "array_distinct(transform(entities, s -> s.kind || ':' || lower(s.value)))"
     mentions = stored(texts.selectExpr("digest", "copies", f"explode({names}) AS entity"), "mentions")
     recurring = (
@@ -116,18 +120,23 @@ def _disclosures(docs: DataFrame, suspects: DataFrame, policy: Policy) -> DataFr
     return stored(disclosing, "disclosures")
 
 
-def _term_spans(suspects: DataFrame, disclosures: DataFrame, policy: Policy) -> DataFrame:
-    """By the text's ``digest``, the spans of the ``terms`` that disclose one of its entities."""
+def _term_spans(texts: DataFrame, disclosures: DataFrame, policy: Policy) -> DataFrame:
+    """By the text's ``digest``, the spans of the ``terms`` that must change in it."""
+
+    def reveals(disclosed: str) -> str:
+        return f"{disclosed} IS NOT NULL" if policy.everywhere else f"arrays_overlap(mentioned, {disclosed}) <=> true"
+
+    mentioned = "array() AS mentioned" if policy.everywhere else "recurring.entity AS mentioned"
     occurrences = (
-        suspects.selectExpr("digest", "entities", "recurring", f"inline({located_matches('text', _TERM)})")
+        texts.selectExpr("*", f"inline({located_matches('text', _TERM)})")
         .where("NOT exists(entities, s -> s.start <= start AND end <= s.end)")
-        .selectExpr("digest", "recurring.entity AS mentioned", "start", "end", "lower(value) AS term")
+        .selectExpr("digest", mentioned, "start", "end", "lower(value) AS term")
     )
-    too_narrow = "broader IS NULL OR coalesce(arrays_overlap(mentioned, broader_discloses), false)"
+    too_narrow = f"broader IS NULL OR {reveals('broader_discloses')}"
     in_order = "sort_array(collect_list(struct(start, end, replacement)))"
     spans = (
         occurrences.join(disclosures, "term")
-        .where("arrays_overlap(mentioned, discloses)")
+        .where(reveals("discloses"))
         .selectExpr("digest", "mentioned", "start", "end", f"{policy.generalise('term')} AS broader")
         .join(disclosures.toDF("broader", "broader_discloses"), "broader", "left")
         .selectExpr("digest", "start", "end", f"if({too_narrow}, {literal(REMOVED)}, broader) AS replacement")

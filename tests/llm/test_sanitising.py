@@ -106,6 +106,14 @@ def test_listed_entities_and_a_taxonomy(spark):
     assert sanitised(spark, texts, policy)[0]["text"] == "case 0: [ILLNESS] needs [DRUG]"
 
 
+def test_a_hint_without_its_entity_is_changed_only_on_request(spark):
+    texts = ["Just bluexin", None, *(f"{n}: bluexin for a@mail.example" for n in range(9))]
+    texts += [f"{n}: a blue mail for example" for n in range(60)]
+    for everywhere, expected in ((False, "Just bluexin"), (True, "Just blu*")):
+        found = [row["text"] for row in sanitised(spark, texts, Policy(everywhere=everywhere))]
+        assert found == [expected, None, *(f"{n}: blu* for [EMAIL]" for n in range(9)), *texts[11:]]
+
+
 def test_odd_rows(spark):
     many = " ".join(f"é u{n}@mail.example" for n in range(20_000))
     runs = "7" * 300_000 + " " + "a" * 300_000 + " @ " + "1 " * 100_000 + "z@" + "b." * 100_000 + "c"
