@@ -117,14 +117,11 @@ def _encoded(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype, s
 def _with_ranges(encoded: DataFrame) -> DataFrame:
     """Number ranges of the curve that hold about equally many documents. The cuts do not affect the result."""
     count = bucket_count(encoded.sparkSession)
-    cuts = np.array(encoded.approxQuantile("sort_key", [step / count for step in range(1, count)], 0.25 / count))
-
-    @F.arrow_udf("bigint")
-    def range_of(keys: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(cuts, keys.to_numpy()))
-
-    # As a column that cannot be null, the range is not computed a second time for a join's null check.
-    return encoded.withColumn("bucket", F.coalesce(range_of("sort_key"), F.lit(0)))
+    cuts = encoded.approxQuantile("sort_key", [step / count for step in range(1, count)], 0.25 / count)
+    reached = f"sort_key >= try_element_at(from_json('{list(map(int, cuts))}', 'array<bigint>'), found + stride)"
+    strides = ", ".join(str(1 << bit) for bit in reversed(range(count.bit_length())))
+    binary_search = f"aggregate(array({strides}), 0, (found, stride) -> if({reached}, found + stride, found))"
+    return encoded.selectExpr("*", f"coalesce({binary_search}, 0) AS bucket")
 
 
 def _pieces(placed: pa.RecordBatch, id_type: np.dtype, sequence_length: int) -> pa.RecordBatch:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from itertools import chain, repeat
 
 import numpy as np
@@ -35,6 +36,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str, by_pieces: bool) -> None:
+        # Spark runs one task per core. A pool of threads in each would only add their caches to its memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
