@@ -42,7 +42,7 @@ class Policy:
 
     kinds: Sequence[EntityKind] = PERSONAL_DATA
     max_disclosure: float = 0.9
-    min_support: int = 3
+    min_support: int = 2
     generalise: Callable[[str], str] = stem
     everywhere: bool = False
 

@@ -46,7 +46,7 @@ def plain_spans(texts: list[str], threshold: float = 0.9) -> list[list[tuple[str
 
     def discloses(entity: tuple, term: str) -> bool:
         mutual = math.log(counts[entity, term] * len(texts) / (counts[entity] * counts[term]))
-        return support[entity, term] >= 3 and mutual >= threshold * math.log(len(texts) / counts[entity]) > 0
+        return support[entity, term] >= 2 and mutual >= threshold * math.log(len(texts) / counts[entity]) > 0
 
     def term_spans(text: str) -> list[tuple[str, int, int]]:
         return [
