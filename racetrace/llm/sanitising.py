@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from racetrace.functions.expressions import literal, named, quoted
 from racetrace.llm.entities import PERSONAL_DATA, EntityKind, entity_spans
 from racetrace.llm.frames import carried, stored
-from racetrace.llm.spans import located_matches, replaced
+from racetrace.llm.spans import blanked, located_matches, replaced
 
 REMOVED = "[REMOVED]"
 
@@ -77,13 +77,19 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def _with_recurring_entities(texts: DataFrame, min_support: int) -> DataFrame:
-    """The distinct texts that share an entity with enough others, with those entities as ``recurring``."""
+    """The distinct texts that share an entity with enough others, with those entities as ``recurring``.
+
+    Entities that occur in exactly the same texts have the same statistics, so one stands for all. A copied list of
+    thousands of addresses is thus paired with its terms once.
+    """
     names = "array_distinct(transform(entities, s -> s.kind || ':' || lower(s.value)))"
     mentions = stored(texts.selectExpr("digest", "copies", f"explode({names}) AS entity"), "mentions")
     recurring = (
         mentions.groupBy("entity")
-        .agg(*named(entity_docs="sum(copies)", support="count(*)"))
+        .agg(*named(entity_docs="sum(copies)", support="count(*)", holders="bit_xor(xxhash64(digest))"))
         .where(f"support >= {min_support}")
+        .groupBy("holders", "entity_docs")
+        .agg(*named(entity="min(entity)"))
     )
     by_text = (
         mentions.join(stored(recurring, "entities"), "entity")
@@ -128,9 +134,9 @@ def _term_spans(texts: DataFrame, disclosures: DataFrame, policy: Policy) -> Dat
 
     mentioned = "array() AS mentioned" if policy.everywhere else "recurring.entity AS mentioned"
     occurrences = (
-        texts.selectExpr("*", f"inline({located_matches('text', _TERM)})")
-        .where("NOT exists(entities, s -> s.start <= start AND end <= s.end)")
-        .selectExpr("digest", mentioned, "start", "end", "lower(value) AS term")
+        texts.selectExpr("digest", mentioned, f"{blanked('text', 'entities')} AS text")
+        .selectExpr("digest", "mentioned", f"inline({located_matches('text', _TERM)})")
+        .selectExpr("digest", "mentioned", "start", "end", "lower(value) AS term")
     )
     too_narrow = f"broader IS NULL OR {reveals('broader_discloses')}"
     in_order = "sort_array(collect_list(struct(start, end, replacement)))"

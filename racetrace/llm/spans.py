@@ -21,15 +21,26 @@ def located_matches(text: str, pattern: str) -> str:
 
 def replaced(text: str, spans: str) -> str:
     """The text with each span's ``replacement`` in its place. Overlapping spans all give way to the first."""
-    # In UTF-32 a position is found without reading what lies before it. The decoder drops one byte order mark.
+    return _rebuilt(text, spans, "if(cut.start < reach[i], '', cut.span.replacement)")
+
+
+def blanked(text: str, spans: str) -> str:
+    """The text with a space for every character in a span, so that all positions stay."""
+    return _rebuilt(text, spans, "space(cut.span.end - greatest(cut.start, reach[i]))")
+
+
+def _rebuilt(text: str, spans: str, filling: str) -> str:
+    """Put ``filling`` in place of each span. It may use the ``cut`` and ``reach[i]``, where the earlier ones end."""
+
     def between(start: str, end: str) -> str:
-        return f"decode(X'0000FEFF' || substring(wide, 4 * {start} + 1, 4 * ({end} - {start})), 'UTF-32')"
+        # In UTF-32 a position is found without reading what lies before it. The decoder drops one byte order mark.
+        return f"decode(X'0000FEFF' || substring(wide, 4 * {start} + 1, 4 * greatest({end} - {start}, 0)), 'UTF-32')"
 
-    piece = f"if(s.start < reach[i], '', {between('reach[i]', 's.start')} || s.replacement)"
+    pieces = f"array_join(transform(cuts, (cut, i) -> {between('reach[i]', 'cut.start')} || {filling}), '')"
     rest = between("element_at(reach, -1)", f"length({text})")
-    result = _let("wide", f"encode({text}, 'UTF-32')", f"array_join(transform(cuts, (s, i) -> {piece}), '') || {rest}")
-    result = _let("reach", f"array(0) || {_running('transform(cuts, s -> -s.longest)', 'greatest({}, {})')}", result)
-    in_order = "named_struct('start', s.start, 'longest', -s.end, 'replacement', s.replacement)"
+    result = _let("wide", f"encode({text}, 'UTF-32')", f"{pieces} || {rest}")
+    result = _let("reach", f"array(0) || {_running('cuts.span.end', 'greatest({}, {})')}", result)
+    in_order = "named_struct('start', s.start, 'longest', -s.end, 'span', s)"
     return _let("cuts", f"sort_array(transform({spans}, s -> {in_order}))", result)
 
 

@@ -45,15 +45,17 @@ def plain_spans(texts: list[str], threshold: float = 0.9) -> list[list[tuple[str
     support = Counter(pair for held in pairs.values() for pair in held)
 
     def discloses(entity: tuple, term: str) -> bool:
+        if support[entity, term] < 2:
+            return False
         mutual = math.log(counts[entity, term] * len(texts) / (counts[entity] * counts[term]))
-        return support[entity, term] >= 2 and mutual >= threshold * math.log(len(texts) / counts[entity]) > 0
+        return mutual >= threshold * math.log(len(texts) / counts[entity]) > 0
 
     def term_spans(text: str) -> list[tuple[str, int, int]]:
+        masked = {at for _, start, end in found[text] for at in range(start, end)}
         return [
             ("term", *match.span())
-            for match in re.finditer(r"[^\W_]+", text)
+            for match in re.finditer(r"[^\W_]+", "".join(" " if at in masked else c for at, c in enumerate(text)))
             if any(discloses(entity, match[0].lower()) for entity in entities[text])
-            and not any(start <= match.start() and match.end() <= end for _, start, end in found[text])
         ]
 
     return [found[text] + term_spans(text) for text in texts]
@@ -114,6 +116,13 @@ def test_a_hint_without_its_entity_is_changed_only_on_request(spark):
         assert found == [expected, None, *(f"{n}: blu* for [EMAIL]" for n in range(9)), *texts[11:]]
 
 
+def test_near_copies_of_a_long_address_list(spark):
+    listing = " ".join(f"member u{n}@mail.example" for n in range(20_000))
+    found = sanitised(spark, [listing, f"{listing} again", "again and again"])
+    masked = " ".join(["[REMOVED] [EMAIL]"] * 20_000)
+    assert [row["text"] for row in found] == [masked, f"{masked} again", "again and again"]
+
+
 def test_odd_rows(spark):
     many = " ".join(f"é u{n}@mail.example" for n in range(20_000))
     runs = "7" * 300_000 + " " + "a" * 300_000 + " @ " + "1 " * 100_000 + "z@" + "b." * 100_000 + "c"
