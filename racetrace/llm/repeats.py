@@ -25,6 +25,9 @@ from racetrace.llm.frames import carried, stored
 _DOCUMENT = ["doc_id", "variant"]
 _AS_DOCUMENT = ["bigint(doc_id) AS doc_id", "coalesce(crc32(text), -1) AS variant"]
 
+# Stored lists of positions compress more than tenfold, so their file size must not earn them a broadcast.
+_NO_BROADCAST = "merge"
+
 
 def remove_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int | None = None) -> DataFrame:
     """Cut from ``text`` every run of ``min_words`` words that a document with a smaller id also holds.
@@ -54,7 +57,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int | Non
     columns = ["kept.text" if name.lower() == "text" else f"row.{quoted(name)}" for name in docs.drop(*added).columns]
     return (
         carried(docs, added, *_AS_DOCUMENT)
-        .join(repeats, _DOCUMENT, "left")
+        .join(repeats.hint(_NO_BROADCAST), _DOCUMENT, "left")
         .withColumn("kept", remainder("row.text", "repeats"))
         .selectExpr(*columns, "kept.n_words", "kept.n_removed", "coalesce(repeats, array()) AS repeats")
     )
@@ -94,6 +97,7 @@ def _with_excerpts(diagonals: DataFrame, texts: DataFrame) -> DataFrame:
                AS (seeds, doc_id, variant, first_byte, end_byte)"""
     return (
         diagonals.select(diagonal, F.expr(sides))
+        .hint(_NO_BROADCAST)
         .join(texts, _DOCUMENT)
         .selectExpr("diagonal", "seeds", "substring(text, first_byte + 1, end_byte - first_byte) AS excerpt")
         .groupBy("diagonal")
