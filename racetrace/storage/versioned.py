@@ -205,7 +205,7 @@ class VersionedTable:
             kind = FULL
         elif hidden := [found for found in map(self._keys, newest) if found is not None]:
             kind, keys = REPLACE_KEYS, reduce(DataFrame.union, hidden).distinct()
-        with self.versions.writing(kind, since=newest[0].number) as folder:
+        with self.versions.writing(kind, since=newest[0].since) as folder:
             self._fill(folder, rows.orderBy(*self._layout) if self._layout else rows.hint("rebalance"), keys)
 
     def _fill(self, folder: str, rows: DataFrame, keys: DataFrame | None) -> None:
