@@ -29,6 +29,10 @@ REQUIRED_SETTINGS = {
 STARTUP_SETTINGS = {
     # A job's stages outnumber the default 100 compiled classes, and streams run them again in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to a session. With a class loader per session, compiling asks for each class remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind every column costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

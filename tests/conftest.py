@@ -18,7 +18,6 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
