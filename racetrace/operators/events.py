@@ -127,8 +127,9 @@ def trace_rows(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS) -> DataFra
         columns.entity, _first_event=overall_min("event_no"), _reported=max_before(f"IF({is_report}, event_no, NULL)")
     )
     is_starter = f"{quoted(columns.entity)} IS NOT NULL AND _first_event = 1"
-    counts = f"{is_starter} AND {is_report} AND NOT _reported <=> event_no AND row_index = _last - _copies"
-    return _multiplied(judged).rows().select(*log.columns, "event_no", "row_index", *named(counts=counts))
+    first_copy = f"IF({is_starter} AND {is_report} AND NOT _reported <=> event_no, _last - _copies, NULL)"
+    traced = _multiplied(judged.with_columns(_counting=first_copy)).rows()
+    return traced.select(*log.columns, "event_no", "row_index", *named(counts="row_index <=> _counting"))
 
 
 def _numbered(log: DataFrame, columns: LogColumns, sized_by: Sizing | None = None) -> OrderedGroups:

@@ -7,7 +7,16 @@ import random
 import pytest
 
 from racetrace import schemas
-from racetrace.operators.events import LogColumns, event_range, index_rows, number_events, rows_at_event, starters
+from racetrace.operators.events import (
+    LogColumns,
+    event_range,
+    index_rows,
+    number_events,
+    rows_at_event,
+    starter_rows,
+    starters,
+    trace_rows,
+)
 from racetrace.operators.timeline import Timeline
 from racetrace.racing.log import session_timelines, with_instant
 from tests.support import frame, position, tuples
@@ -113,3 +122,9 @@ def test_a_crowd_of_copies_shares_an_event_and_gets_consecutive_indexes(spark, e
 def test_event_range_never_counts_down(spark):
     bounds = frame(spark, "id bigint, max_event_no bigint", [(1, 0), (2, None), (3, 1001)])
     assert tuples(event_range(bounds).select("id", "event_no")) == [(3, n) for n in range(1, 1002)]
+
+
+def test_only_the_first_of_thousands_of_copies_counts(spark, either_path):
+    log = with_instant(frame(spark, schemas.POSITIONS, [position(0, 0, 7, 1), *[position(1, 5, 7, 2)] * 2500]))
+    assert tuples(trace_rows(log).where("counts").select("row_index")) == [(0,), (1,)]
+    assert tuples(starter_rows(log).groupBy("event_no").count()) == [(1, 1), (2, 2500)]
