@@ -18,7 +18,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 
 def write_corpus(spark, folder, texts: list[tuple], labels: list[tuple]) -> str:
-    rows = [(doc_id, text, None, source, text and len(text)) for doc_id, text, source in texts]
+    rows = [(doc_id, text, None, source, None if text is None else len(text)) for doc_id, text, source in texts]
     docs = cluttered(frame(spark, DOCUMENTS, rows)).selectExpr("*", "1 AS score", "2 AS spans", "3 AS position")
     docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id bigint, quality int", labels).write.parquet(f"{folder}/labels.parquet")
