@@ -26,7 +26,7 @@ from racetrace.llm.arrays import (
     run_offsets,
     sliced_batches,
 )
-from racetrace.llm.frames import stored
+from racetrace.llm.frames import bucket_count, stored
 from racetrace.llm.words import Words, ngram_hashes
 from racetrace.session import shuffle_width
 
@@ -77,7 +77,7 @@ def weighted_bags(texts: DataFrame, shingling: Shingling, min_shared: float) ->
     """
     count, size = texts.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
     blocks = texts.selectExpr(f"text_no DIV {_TEXTS_PER_BLOCK} AS block", "text_no", "text")
-    hash_ranges = max(2 * shuffle_width(texts.sparkSession), size // _TEXT_BYTES_PER_RANGE)
+    hash_ranges = max(shuffle_width(texts.sparkSession), size // _TEXT_BYTES_PER_RANGE)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,9 +95,12 @@ def weighted_bags(texts: DataFrame, shingling: Shingling, min_shared: float) ->
         return pa.concat_tables(pa.table(bag).filter(enough & (pc.field("total") > 0)) for bag in bags)
 
     counted = "block bigint, shingles array<bigint>, counts array<bigint>"
-    postings = blocks.select("block", "text").mapInArrow(post, f"hash_range bigint, {counted}")
-    replies = stored(postings.groupBy("hash_range").applyInArrow(_replies, counted), "frequencies")
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(weigh, _BAGS)
+    tasks = min(hash_ranges, bucket_count(texts.sparkSession))
+    postings = blocks.select("block", "text").mapInArrow(post, f"hash_range int, {counted}")
+    by_range = postings.repartitionById(tasks, "hash_range").groupBy("hash_range")
+    replies = stored(by_range.applyInArrow(_replies, counted), "frequencies")
+    by_block, their_replies = (rows.repartition(tasks, "block").groupBy("block") for rows in (blocks, replies))
+    return by_block.cogroup(their_replies).applyInArrow(weigh, _BAGS)
 
 
 def occurrence_hashes(offsets: np.ndarray, elements: np.ndarray) -> np.ndarray:
@@ -111,11 +114,11 @@ def _postings(block: int, offsets: np.ndarray, shingles: np.ndarray, hash_ranges
     once_per_text = np.sort(shingles[run_offsets(shingles, owners_of(offsets))[:-1]])
     runs = run_offsets(once_per_text)
     distinct = once_per_text[runs[:-1]]
-    range_of = (distinct >> 32) * hash_ranges >> 32
+    range_of = ((distinct >> 32) + (1 << 31)) * hash_ranges >> 32
     rows = run_offsets(range_of)
     return pa.record_batch(
         {
-            "hash_range": range_of[rows[:-1]],
+            "hash_range": np.int32(range_of[rows[:-1]]),
             "block": np.full(len(rows) - 1, block),
             "shingles": list_array(rows, distinct),
             "counts": list_array(rows, np.diff(runs)),
