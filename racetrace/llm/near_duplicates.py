@@ -1,8 +1,8 @@
 """Near-duplicate texts by weighted MinHash: TF-IDF shingles, consistent weighted samples, bands, an exact check.
 
-Texts that agree in a band share a *bucket*. Its members are first compared with its most central one, the *hub*.
-Those that match are connected already. Only the others, the *strays*, are then compared with the remaining members,
-so no link within a bucket is lost, and a large group of close copies costs time in proportion to its size.
+Texts that agree in a band share a *bucket*. Its most central text is its *hub*, and the others are that hub's *spokes*.
+Spokes that match their hub are connected already. Only the others, the *strays*, are then compared with all of the
+hub's spokes, so no link within a bucket is lost, and a group of close copies costs time in proportion to its size.
 Comparisons run in tiles of bounded size, which return just enough links to connect what they found.
 """
 
@@ -23,6 +23,8 @@ from racetrace.operators.components import component_labels, smallest_reachable
 
 # One side of a tile holds about this many shingles. A text counts as at least so many, which bounds their number.
 _SHINGLES_PER_SIDE, _LEAST_LOAD = 1 << 19, 1 << 10
+# A group that would fill only a few tiles is cut this much finer, up to so many parts, to keep more tasks busy.
+_FINER, _MOST_FINE_PARTS = 8, 16
 # Sums of weights are rounded; a similarity of exactly the threshold must still count.
 _ROUNDING = 1e-9
 
@@ -39,8 +41,8 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """For each row: ``doc_id``, its text's ``digest``, ``class_id``, ``class_size`` and whether it is ``kept``.
 
-    Texts are linked if they are equal, or share a band and have a weighted Jaccard similarity of at least
-    ``threshold``. With the default bands, 9,996 of 10,000 pairs at 0.8 share one. A class holds all rows that
+    Texts are linked if they are equal, or share a band or a hub and have a weighted Jaccard similarity of at least
+    ``threshold``. With the default bands, 9,996 of 10,000 pairs at 0.8 share a band. A class holds all rows that
     links connect, and is named after its smallest id, whose row is kept. Document frequencies count equal texts once.
 
     A null text equals an empty one, and texts without words are linked only if equal. Texts are compared whole.
@@ -101,59 +103,38 @@ def _with_buckets(bags: DataFrame, bands: int, rows_per_band: int, seed: int) ->
 
 def _links(bags: DataFrame, threshold: float) -> DataFrame:
     """Enough links ``a``–``b`` to connect all similar texts that share a bucket."""
-    members = bags.selectExpr("explode(buckets) AS bucket", "text_no", "shared", "total", "centrality", "load")
-    buckets = (
-        members.groupBy("bucket")
-        .agg(
-            *named(
-                hub="max(struct(centrality, text_no)).text_no",
-                size="count(*)",
-                bucket_load="sum(load)",
-                roster="bit_xor(xxhash64(text_no))",
-            )
-        )
-        .where("size > 1")
-        # Close copies meet in most bands; one of the buckets with the same members is enough.
-        .groupBy("hub", "size", "bucket_load", "roster")
-        .agg(*named(bucket="min(bucket)"))
-    )
-    members = stored(members.join(stored(buckets, "buckets"), "bucket").where("text_no != hub"), "members")
-    to_hubs = stored(_verified(_hub_tiles(members), bags, threshold), "links")
-    strays = stored(members.join(to_hubs.toDF("hub", "text_no"), ["hub", "text_no"], "left_anti"), "strays")
-    return to_hubs.union(_verified(_stray_tiles(strays, members, threshold), bags, threshold))
-
-
-def _hub_tiles(members: DataFrame) -> DataFrame:
-    """Tiles that compare each hub with the members of its buckets."""
-    pairs = members.select("hub", "text_no", "load").distinct()
-    parts = stored(pairs.groupBy("hub").agg(*named(parts=_parts("sum(load)"))), "hubs")
-    return (
-        pairs.join(parts, "hub")
-        .selectExpr(
-            "array(hub, pmod(xxhash64(text_no), parts)) AS tile",
-            "stack(2, true, hub, false, text_no) AS (is_probe, text_no)",
-        )
-        .distinct()
-    )
-
-
-def _stray_tiles(strays: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """A grid of tiles per bucket, with parts of its strays as rows and parts of all its members as columns."""
-    grids = (
-        strays.where("size > 2")
-        .groupBy("bucket")
-        .agg(*named(height=_parts("sum(load)"), width=_parts("max(bucket_load)"), least_own="min(total - shared)"))
-    )
-    grids = stored(grids, "grids")
-    probes = strays.join(grids, "bucket").selectExpr(
+    standing = "struct(centrality, xxhash64(buckets), text_no) AS standing"
+    members = bags.selectExpr("*", standing).selectExpr("*", "explode(buckets) AS bucket")
+    hubs = members.groupBy("bucket").agg(*named(hub="max(standing).text_no", size="count(*)")).where("size > 1")
+    # Close copies meet in most bands, but become spokes of their hub once.
+    spokes = members.join(stored(hubs, "hubs"), "bucket").where("text_no != hub")
+    spokes = stored(spokes.select("hub", "text_no", "shared", "total", "load").distinct(), "spokes")
+    widths = stored(spokes.groupBy("hub").agg(*named(width=_parts("sum(load)"), spokes="count(*)")), "widths")
+
+    to_hubs = stored(_verified(_hub_tiles(spokes.join(widths, "hub")), bags, threshold), "links")
+    strays = stored(spokes.join(to_hubs.toDF("hub", "text_no"), ["hub", "text_no"], "left_anti"), "strays")
+    heights = strays.groupBy("hub").agg(*named(height=_parts("sum(load)"), least_own="min(total - shared)"))
+    grids = stored(heights.join(widths.where("spokes > 1"), "hub"), "grids")
+    tiles = _stray_tiles(strays.join(grids, "hub"), spokes.join(grids, "hub"), threshold)
+    return to_hubs.union(_verified(tiles, bags, threshold))
+
+
+def _hub_tiles(spokes: DataFrame) -> DataFrame:
+    """Tiles that compare each hub with its spokes, cut into ``width`` parts."""
+    tile = "array(hub, pmod(xxhash64(text_no), width)) AS tile"
+    return spokes.selectExpr(tile, "stack(2, true, hub, false, text_no) AS (is_probe, text_no)").distinct()
+
+
+def _stray_tiles(strays: DataFrame, spokes: DataFrame, threshold: float) -> DataFrame:
+    """A grid of tiles per hub, with ``height`` parts of its strays as rows and ``width`` of its spokes as columns."""
+    probes = strays.selectExpr(
         "*", "true AS is_probe", "pmod(xxhash64(text_no), height) AS y", "explode(sequence(0, width - 1)) AS x"
     )
-    # Weight that only one text holds counts against every pair with it, which rules out some members unseen.
-    others = members.join(grids, "bucket").where(f"shared >= {threshold} * (total + least_own)")
-    others = others.selectExpr(
+    # Weight that only one text holds counts against every pair with it, which rules out some spokes unseen.
+    others = spokes.where(f"shared >= {threshold} * (total + least_own)").selectExpr(
         "*", "false AS is_probe", "explode(sequence(0, height - 1)) AS y", "pmod(xxhash64(text_no), width) AS x"
     )
-    return probes.unionByName(others).selectExpr("array(bucket, y, x) AS tile", "is_probe", "text_no")
+    return probes.unionByName(others).selectExpr("array(hub, y, x) AS tile", "is_probe", "text_no")
 
 
 def _verified(tiles: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
@@ -173,4 +154,5 @@ def _verified(tiles: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
 
 
 def _parts(load: str) -> str:
-    return f"ceil({load} / {_SHINGLES_PER_SIDE})"
+    sides = f"{load} / {_SHINGLES_PER_SIDE}"
+    return f"ceil(greatest({sides}, least({_FINER} * {sides}, {_MOST_FINE_PARTS})))"
