@@ -66,8 +66,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     terms = _term_spans(texts if policy.everywhere else suspects, _disclosures(docs, suspects, policy), policy)
 
     masks = _spans("entities", "s.kind", "'[' || upper(s.kind) || ']'")
+    # Stored lists of spans compress so well that their file size must not earn them a broadcast.
     changed = (
-        holders.join(terms, "digest", "left")
+        holders.join(terms.hint("merge"), "digest", "left")
         .selectExpr("row", f"{masks} || coalesce(terms, array()) AS spans")
         .selectExpr("row", "spans", f"{replaced('row.text', 'spans')} AS text")
     )
