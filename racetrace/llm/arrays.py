@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -110,3 +111,19 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 def sliced_batches(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches with about ``size`` bytes in the given column."""
     return (batch[rows] for batch in batches for rows in text_slices(batch[column], size))
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+    """One batch per run of rows with equal integer keys. For many small groups, far cheaper than a grouped map."""
+    held, held_key = [], None
+    for batch in batches:
+        columns = np.stack([batch[key].to_numpy() for key in keys])
+        for first, end in pairwise(run_offsets(*columns).tolist()):
+            key = columns[:, first].tolist()
+            if held and key != held_key:
+                yield pa.concat_batches(held) if len(held) > 1 else held[0]
+                held = []
+            held.append(batch[first:end])
+            held_key = key
+    if held:
+        yield pa.concat_batches(held)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racetrace.functions.expressions import named
-from racetrace.llm.arrays import combine, matrix_of, matrix_rows
+from racetrace.llm.arrays import combine, matrix_of, matrix_rows, sorted_groups
 from racetrace.llm.frames import stored
 from racetrace.llm.vectors import Block, one_vector_per_id
 from racetrace.operators.components import component_labels, smallest_reachable
@@ -36,6 +36,8 @@ _CHANCE_MEMBERS = 128
 _VECTORS_PER_STEP = 1024
 _ROUNDING = 1e-9
 
+_TILE = ("bucket", "low", "high")
+
 
 @dataclass(frozen=True)
 class StableHashing:
@@ -91,13 +93,17 @@ def duplicate_vectors(
     distinct = stored(distinct, "distinct")
     hashing = StableHashing.sized_for(distinct.count(), min_cosine, miss, seed)
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _links_within(tile, min_cosine)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in sorted_groups(batches, *_TILE):
+            a, b = _links_within(tile, min_cosine)
+            if len(a):
+                yield _per_vector(tile, a, b)
 
     hashed = stored(_with_buckets(distinct, hashing), "hashed")
     cores = _cores(hashed, min_cosine, tile_side)
-    tiles = _tiles(hashed.join(cores, "vec_id", "left"), tile_side).groupBy("bucket", "low", "high")
-    compared = stored(tiles.applyInArrow(compare, "vec_id bigint, links bigint, root bigint"), "links")
+    tiles = _tiles(hashed.join(cores, "vec_id", "left"), tile_side)
+    tiles = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
+    compared = stored(tiles.mapInArrow(compare, "vec_id bigint, links bigint, root bigint"), "links")
     found = compared.union(cores.select("vec_id", "links", "core"))
     counts = found.groupBy("vec_id").agg(*named(links="sum(links)"))
     labels = component_labels(found.selectExpr("root AS a", "vec_id AS b")).toDF("vec_id", "component")
@@ -182,11 +188,8 @@ def _tiles(hashed: DataFrame, tile_side: int) -> DataFrame:
     )
 
 
-def _links_within(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Count a tile's links by vector, and tie each vector to a ``root``.
-
-    A pair counts in its first table only, and not at all within a core.
-    """
+def _links_within(tile: pa.RecordBatch, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a tile's linked pairs. A pair counts in its first table only, and not at all within a core."""
     block, part, core = Block.of(tile), tile["part"].to_numpy(), tile["core"].to_numpy()
     low, high = (np.flatnonzero(part == tile[side][0].as_py()) for side in ("low", "high"))
     row, column = np.nonzero(block.take(low).cosines(block.take(high)) >= min_cosine)
@@ -196,8 +199,12 @@ def _links_within(tile: pa.Table, min_cosine: float) -> pa.Table:
     for buckets in matrix_of(tile["earlier"]).T if len(a) else ():
         apart = buckets[a] != buckets[b]
         a, b = a[apart], b[apart]
+    return a, b
+
 
-    copies = tile["copies"].to_numpy()
-    links = (np.bincount(a, copies[b], len(part)) + np.bincount(b, copies[a], len(part))).astype(np.int64)
-    roots, linked = smallest_reachable(a, b, len(part)), links > 0
-    return pa.table({"vec_id": block.ids[linked], "links": links[linked], "root": block.ids[roots[linked]]})
+def _per_vector(tile: pa.RecordBatch, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    """Count a tile's links by vector, and tie each linked vector to a ``root``."""
+    ids, copies = tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
+    links = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
+    roots, linked = smallest_reachable(a, b, len(ids)), links > 0
+    return pa.record_batch({"vec_id": ids[linked], "links": links[linked], "root": ids[roots[linked]]})

@@ -36,7 +36,7 @@ class Block(NamedTuple):
     norms: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table) -> Block:
+    def of(cls, rows: pa.Table | pa.RecordBatch) -> Block:
         """The block of a table with at least one row."""
         values = matrix_of(rows["embedding"]).astype(float)
         values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
