@@ -26,3 +26,8 @@ def listed(names: Iterable[str]) -> str:
 def named(**expressions: str) -> list[Column]:
     """One aliased column per keyword, for ``select`` and ``agg``."""
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
+
+
+def let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once, however often ``body`` names it."""
+    return f"transform(array({value}), {name} -> {body})[0]"
