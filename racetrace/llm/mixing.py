@@ -11,15 +11,14 @@ worked out, from the weights alone; every document then finds its slot from its
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from racetrace.functions.expressions import let
 from racetrace.llm.frames import carried, hash_bucket, literal_table, with_total_before
 
 # Fractional weights are rounded to this many parts in all.
@@ -27,6 +26,9 @@ RESOLUTION = 10_000
 # One period is broadcast. It has a slot for every source, so this also bounds their number.
 MAX_PERIOD = 1_000_000
 
+# Appending to an array copies it, so a period is filled in stretches of this many slots.
+_STRETCH = 256
+
 _ADDED = ("slot", "position", "block", "release", "deadline", "epoch", "weight")
 
 
@@ -64,7 +66,6 @@ def mix_sources(
     sources = literal_table(
         spark, [(number, *item) for number, item in enumerate(parts.items())], "source_no int, name string, part bigint"
     )
-    pattern = literal_table(spark, earliest_deadline_first(list(parts.values())), "source_no int, turn int, step int")
 
     rows = carried(docs, _ADDED, "source", "doc_id", f"xxhash64(doc_id, {seed}) AS draw")
     rows = rows.join(F.broadcast(sources), rows.source.eqNullSafe(sources.name))
@@ -82,7 +83,7 @@ def mix_sources(
     return (
         ranked.selectExpr("*", f"rank DIV {block_size} AS block")
         .selectExpr("*", "int(block % part) AS turn")
-        .join(F.broadcast(pattern), ["source_no", "turn"])
+        .join(F.broadcast(_pattern(sources)), ["source_no", "turn"])
         .selectExpr("*", f"block DIV part * {period} + step AS slot")
         .where(f"slot < {slots}")
         .selectExpr(
@@ -90,8 +91,8 @@ def mix_sources(
             "slot",
             f"slot * {block_size} + rank % {block_size} AS position",
             "block",
-            f"block * {period} DIV part AS release",
-            f"((block + 1) * {period} + part - 1) DIV part AS deadline",
+            f"{_release('block', 'part', period)} AS release",
+            f"{_deadline('block', 'part', period)} AS deadline",
             "epoch",
             f"try_divide(part, {period}) AS weight",
         )
@@ -129,18 +130,52 @@ def whole_parts(weights: Mapping[str | None, float]) -> dict[str | None, int]:
     return {name: part // divisor for name, part in parts.items()}
 
 
-def earliest_deadline_first(parts: Sequence[int]) -> list[tuple[int, int, int]]:
-    """One period of the mix, as (source, the source's turn, slot)."""
-    period = sum(parts)
-    releases = defaultdict(list, {0: [(source, 0) for source in range(len(parts))]})
-    released, pattern = [], []
-    for slot in range(period):
-        for source, turn in releases.pop(slot, ()):
-            heapq.heappush(released, (-(-(turn + 1) * period // parts[source]), source, turn))
-        _, source, turn = heapq.heappop(released)
-        pattern.append((source, turn, slot))
-        releases[max(slot + 1, (turn + 1) * period // parts[source])].append((source, turn + 1))
-    return pattern
+def earliest_deadline_first(parts: str) -> str:
+    """SQL for one period of the mix: for each slot, its source's index in a non-empty array of ``parts``.
+
+    Sources with equal parts have the same release times and deadlines, so they take turns in one *queue*. A slot
+    only chooses among the heads of the queues, and a period of ``n`` slots has fewer than ``sqrt(2 n)`` of these.
+    """
+    members = f"filter(sequence(0, size({parts}) - 1), member -> {parts}[member] = part)"
+    queues = f"transform(array_distinct({parts}), part -> named_struct('part', part, 'members', {members}))"
+
+    def per_queue(value: str) -> str:
+        return f"zip_with(queues, so_far.served, (queue, served) -> {value})"
+
+    def state(served: str, picks: str = "CAST(array() AS array<int>)") -> str:
+        return f"named_struct('served', {served}, 'picks', {picks})"
+
+    block = "served DIV size(queue.members)", "queue.part", "period"
+    source = "queue.members[served % size(queue.members)]"
+    head = f"named_struct('deadline', {_deadline(*block)}, 'source', {source}, 'part', queue.part)"
+    released = per_queue(f"if({_release(*block)} <= slot, {head}, NULL)")
+    picked = state(per_queue("served + int(queue.part = pick.part)"), "array_append(so_far.picks, pick.source)")
+    stretch = f"""aggregate(sequence(first, least(first + {_STRETCH}, period) - 1),
+                            {state("element_at(stretches, -1).served")},
+                            (so_far, slot) -> {let("pick", f"array_min({released})", picked)})"""
+    whole = f"""aggregate(sequence(0, period - 1, {_STRETCH}),
+                          array({state("array_repeat(0, size(queues))")}),
+                          (stretches, first) -> array_append(stretches, {stretch}),
+                          stretches -> flatten(stretches.picks))"""
+    return let("period", f"aggregate({parts}, 0L, (total, part) -> total + part)", let("queues", queues, whole))
+
+
+def _pattern(sources: DataFrame) -> DataFrame:
+    """The ``step`` of a period at which each ``source_no`` has each ``turn``."""
+    return (
+        sources.selectExpr("sort_array(collect_list(struct(source_no, part))).part AS parts")
+        .where("size(parts) > 0")
+        .selectExpr(f"posexplode({earliest_deadline_first('parts')}) AS (step, source_no)")
+        .selectExpr("*", "row_number() OVER (PARTITION BY source_no ORDER BY step) - 1 AS turn")
+    )
+
+
+def _release(block: str, part: str, period: int | str) -> str:
+    return f"({block}) * {period} DIV {part}"
+
+
+def _deadline(block: str, part: str, period: int | str) -> str:
+    return f"(({block} + 1) * {period} + {part} - 1) DIV {part}"
 
 
 def _name_order(name: str | None) -> tuple[bool, str]:

@@ -5,7 +5,7 @@ Their work stays close to linear in the text, however many spans it has.
 
 from __future__ import annotations
 
-from racetrace.functions.expressions import literal
+from racetrace.functions.expressions import let, literal
 
 _SCAN_BLOCK = 128
 
@@ -16,7 +16,7 @@ def located_matches(text: str, pattern: str) -> str:
     steps = f"zip_with({gaps}, found, (gap, m) -> length(gap) + length(m))"
     span = "named_struct('start', e - length(m), 'end', e, 'value', m)"
     spans = f"zip_with(found, {_running(steps, '{} + {}')}, (m, e) -> {span})"
-    return _let("found", f"regexp_extract_all({text}, {literal(pattern)}, 0)", spans)
+    return let("found", f"regexp_extract_all({text}, {literal(pattern)}, 0)", spans)
 
 
 def replaced(text: str, spans: str) -> str:
@@ -38,15 +38,10 @@ def _rebuilt(text: str, spans: str, filling: str) -> str:
 
     pieces = f"array_join(transform(cuts, (cut, i) -> {between('reach[i]', 'cut.start')} || {filling}), '')"
     rest = between("element_at(reach, -1)", f"length({text})")
-    result = _let("wide", f"encode({text}, 'UTF-32')", f"{pieces} || {rest}")
-    result = _let("reach", f"array(0) || {_running('cuts.span.end', 'greatest({}, {})')}", result)
+    result = let("wide", f"encode({text}, 'UTF-32')", f"{pieces} || {rest}")
+    result = let("reach", f"array(0) || {_running('cuts.span.end', 'greatest({}, {})')}", result)
     in_order = "named_struct('start', s.start, 'longest', -s.end, 'span', s)"
-    return _let("cuts", f"sort_array(transform({spans}, s -> {in_order}))", result)
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` once, however often ``body`` names it."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    return let("cuts", f"sort_array(transform({spans}, s -> {in_order}))", result)
 
 
 def _running(values: str, step: str) -> str:
@@ -62,6 +57,6 @@ def _running(values: str, step: str) -> str:
     firsts = f"sequence(1, greatest(size(items), 1), {_SCAN_BLOCK})"
     totals = f"transform(blocks, block -> aggregate(block, 0, (total, item) -> {step.format('total', 'item')}))"
     result = f"flatten(transform(blocks, (block, n) -> slice({scanned('block', 'bases[n]')}, 2, size(block))))"
-    result = _let("bases", scanned(totals, "0"), result)
-    result = _let("blocks", f"transform({firsts}, first -> slice(items, first, {_SCAN_BLOCK}))", result)
-    return _let("items", values, result)
+    result = let("bases", scanned(totals, "0"), result)
+    result = let("blocks", f"transform({firsts}, first -> slice(items, first, {_SCAN_BLOCK}))", result)
+    return let("items", values, result)

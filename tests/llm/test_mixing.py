@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from racetrace.llm.mixing import earliest_deadline_first, mix_sources, tempered_recipe, whole_parts
 from racetrace.llm.queries import source_mix
@@ -24,7 +23,7 @@ def sourced(spark, **sizes: int):
     return frame(spark, SOURCED, [(doc_id, name, "") for doc_id, name in enumerate(names)])
 
 
-def slot_by_slot(weights: dict[str, int], slots: int) -> list[str]:
+def slot_by_slot(weights: dict, slots: int) -> list:
     """The sources in turn, deciding every slot from the definitions."""
     shares, done, order = {name: Fraction(w, sum(weights.values())) for name, w in weights.items()}, Counter(), []
     for slot in range(slots):
@@ -42,11 +41,16 @@ def largest_deviation(order: list, shares: dict) -> float:
     return worst
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 60), min_size=1, max_size=9))
-def test_a_period_deviates_by_less_than_one_block(parts):
-    order = [source for source, _, _ in earliest_deadline_first(parts)]
-    assert largest_deviation(order, {source: Fraction(part, sum(parts)) for source, part in enumerate(parts)}) < 1
+def test_a_period_follows_the_deadlines_and_deviates_by_less_than_one_block(spark):
+    chance = random.Random(9)
+    cases = [[chance.randint(1, most) for _ in range(chance.randint(1, 9))] for most in (3, 60) for _ in range(150)]
+    cases += [[1], [255, 1], [256, 1], [60] * 9, [700, *[1] * 40]]
+    weights = frame(spark, "parts array<bigint>", [(parts,) for parts in cases])
+    found = tuples(weights.selectExpr("parts", f"{earliest_deadline_first('parts')} AS picks"))
+    assert len(found) == len(cases)
+    for parts, order in found:
+        assert order == slot_by_slot(dict(enumerate(parts)), sum(parts))
+        assert largest_deviation(order, {source: Fraction(part, sum(parts)) for source, part in enumerate(parts)}) < 1
 
 
 def test_blocks_follow_the_slot_by_slot_schedule(spark):
