@@ -9,32 +9,18 @@ therefore settled from one count per arc, whatever the number of rows, and each
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racetrace.functions.expressions import quoted
-from racetrace.llm.frames import carried, hash_bucket, literal_table, with_total_before
+from racetrace.functions.expressions import named, quoted
+from racetrace.llm.frames import carried, hash_bucket, stored, with_total_before
 
-# The ring is broadcast, and its counts are collected.
+# The ring is walked in one task, and it is broadcast with at most three placements per node.
 MAX_RING_NODES = 1 << 20
 
 _ADDED = ("shard", "slot", "home_shard")
 
 
-class Placement(NamedTuple):
-    """``count`` keys of an arc, from the rank ``first_rank`` on, fill a shard's slots from ``first_slot`` on."""
-
-    arc: int
-    first_rank: int
-    count: int
-    shard: int
-    first_slot: int
-
-
 def assign_shards(
     rows: DataFrame, shards: int, key: str = "doc_id", virtual_nodes: int = 256, slack: float = 0.0
 ) -> DataFrame:
@@ -52,22 +38,14 @@ def assign_shards(
     ring = hash_ring(spark, shards, virtual_nodes)
     keyed = carried(rows, _ADDED, f"xxhash64({quoted(key)}) AS position")
     on_ring = _with_arcs(keyed, ring, shards * virtual_nodes)
-
-    loads = dict(on_ring.groupBy("arc").count().collect())
-    owners = [node.home_shard for node in sorted(ring.select("arc", "home_shard").collect())]
-    room = capacities(sum(loads.values()), shards, slack)
-    placements = literal_table(
-        spark,
-        place_arcs(owners, [loads.get(arc, 0) for arc in range(len(owners))], room),
-        "arc int, first_rank bigint, count bigint, shard int, first_slot bigint",
-    )
+    arcs = stored(_filled_at_home(ring, on_ring.groupBy("arc").count(), shards, slack), "arcs")
 
     # Ordering an arc by its rows' content spreads even one very frequent key over all buckets.
     ordered = on_ring.withColumn("tie", F.xxhash64(F.col("row").cast("string")))
     ordered = ordered.selectExpr("*", hash_bucket(spark, "tie"))
     return (
         with_total_before(ordered, "rank", F.lit(1), ["arc"], ["tie", "position"])
-        .join(F.broadcast(placements), "arc")
+        .join(F.broadcast(_placements(arcs)), "arc")
         .where("rank >= first_rank AND rank < first_rank + count")
         .selectExpr("row.*", "shard", "first_slot + rank - first_rank AS slot", "home_shard")
     )
@@ -87,31 +65,80 @@ def hash_ring(spark: SparkSession, shards: int, virtual_nodes: int) -> DataFrame
     return nodes.selectExpr("row_number() OVER (ORDER BY node, home_shard) - 1 AS arc", "node", "home_shard")
 
 
-def capacities(total: int, shards: int, slack: float) -> list[int]:
-    """How many rows each shard may hold."""
-    if slack:
-        return [math.ceil((1 + slack) * total / shards)] * shards
-    return [total // shards + (shard < total % shards) for shard in range(shards)]
+def _filled_at_home(ring: DataFrame, counts: DataFrame, shards: int, slack: float) -> DataFrame:
+    """Let each shard take its own arcs' keys, in the order of the ring, up to its ``capacity``.
 
+    Of an arc's ``load``, so many are ``settled`` from ``first_slot`` on. The others join a queue, which has had
+    ``queued`` keys up to this arc and has ``overflow`` in all. ``room`` is what the arc's shard has left for them.
+    """
+    even = f"total DIV {shards} + int(home_shard < total % {shards})"
+    capacity = f"ceil({1 + slack}D * total / {shards})" if slack else even
+    return (
+        ring.join(counts, "arc", "left")
+        .selectExpr("arc", "home_shard", "coalesce(count, 0) AS load", "coalesce(sum(count) OVER (), 0) AS total")
+        .selectExpr(
+            "*", f"{capacity} AS capacity", "sum(load) OVER (PARTITION BY home_shard ORDER BY arc) - load AS first_slot"
+        )
+        .selectExpr(
+            "*",
+            "least(load, greatest(capacity - first_slot, 0)) AS settled",
+            "greatest(capacity - sum(load) OVER (PARTITION BY home_shard), 0) AS room",
+        )
+        .selectExpr("*", "sum(load - settled) OVER (ORDER BY arc) AS queued", "sum(load - settled) OVER () AS overflow")
+    )
 
-def place_arcs(owners: Sequence[int], loads: Sequence[int], capacity: Sequence[int]) -> list[Placement]:
-    """Let each shard take its own arcs' keys while it has room, and then carry the others on clockwise."""
-    filled, waiting, placements = [0] * len(capacity), list(loads), []
 
-    def offer(arc: int, shard: int) -> None:
-        if taken := min(waiting[arc], capacity[shard] - filled[shard]):
-            placements.append(Placement(arc, loads[arc] - waiting[arc], taken, shard, filled[shard]))
-            waiting[arc] -= taken
-            filled[shard] += taken
+def _carried_clockwise(arcs: DataFrame) -> DataFrame:
+    """Which ``shard`` takes the queue's keys from ``start`` to ``end``, into its slots from ``first_slot`` on.
 
-    for arc, home in enumerate(owners):
-        offer(arc, home)
-    for arc in range(len(owners)):
-        reached = arc
-        while waiting[arc]:
-            reached = (reached + 1) % len(owners)
-            offer(arc, owners[reached])
-    return placements
+    The queue goes round the ring, and every node takes from its front what its shard has room for. Keys that pass
+    the last node go round once more, and so meet every shard.
+    """
+    laps = arcs.selectExpr(
+        "arc", "home_shard AS shard", "capacity", "room", "posexplode(array(queued, overflow)) AS (lap, queued)"
+    )
+    route = laps.agg(
+        *named(
+            rooms="sort_array(collect_set(struct(shard, room))).room",
+            stops="sort_array(collect_list(struct(lap, arc, shard, capacity, queued)) FILTER (WHERE room > 0))",
+        )
+    )
+    room = "walk.rooms[stop.shard]"
+    taken = f"least(stop.queued - walk.placed, {room})"
+    intake = f"""named_struct('start', walk.placed, 'end', walk.placed + {taken},
+                              'shard', stop.shard, 'first_slot', stop.capacity - {room})"""
+    none = "CAST(array() AS array<struct<start: bigint, end: bigint, shard: int, first_slot: bigint>>)"
+    before = f"named_struct('placed', 0L, 'rooms', rooms, 'intakes', {none})"
+    after = f"""named_struct('placed', walk.placed + {taken},
+                             'rooms', transform(walk.rooms, (room, n) -> if(n = stop.shard, room - {taken}, room)),
+                             'intakes', array_append(walk.intakes, {intake}))"""
+    walked = f"aggregate(stops, {before}, (walk, stop) -> if({taken} = 0, walk, {after}))"
+    return route.selectExpr(f"inline({walked}.intakes)")
+
+
+def _placements(arcs: DataFrame) -> DataFrame:
+    """``count`` keys of an ``arc``, from the rank ``first_rank`` on, fill a ``shard`` from ``first_slot`` on."""
+    at_home = arcs.where("settled > 0").selectExpr(
+        "arc", "0L AS first_rank", "settled AS count", "home_shard AS shard", "first_slot"
+    )
+    leaving = arcs.where("load > settled").selectExpr(
+        "queued - load + settled AS start", "struct(arc, load, queued AS end) AS origin"
+    )
+    arriving = _carried_clockwise(arcs).selectExpr("start", "struct(*) AS target")
+    # The queue is cut wherever the keys of another arc begin, or those for another node.
+    moved = (
+        leaving.unionByName(arriving, allowMissingColumns=True)
+        .selectExpr("start", *(f"last({side}, true) OVER (ORDER BY start) AS {side}" for side in ("origin", "target")))
+        .distinct()
+        .selectExpr(
+            "origin.arc",
+            "origin.load - (origin.end - start) AS first_rank",
+            "least(origin.end, target.end) - start AS count",
+            "target.shard",
+            "target.first_slot + start - target.start AS first_slot",
+        )
+    )
+    return at_home.unionByName(moved)
 
 
 def _with_arcs(keyed: DataFrame, ring: DataFrame, nodes: int) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bisect
 import itertools
+import math
 import zlib
 from collections import Counter, defaultdict
 
@@ -11,12 +12,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from racetrace.llm.queries import shard_assignment
-from racetrace.llm.sharding import assign_shards, capacities, hash_ring, write_shards
+from racetrace.llm.sharding import assign_shards, hash_ring, write_shards
 from racetrace.session import temporary_settings
 from tests.llm.support import CLASHING, SCATTERED, cluttered, documents, records, runs_python, stored_rows
 from tests.support import tuples
 
 
+def capacities(total: int, shards: int, slack: float) -> list[int]:
+    if slack:
+        return [math.ceil((1 + slack) * total / shards)] * shards
+    return [total // shards + (shard < total % shards) for shard in range(shards)]
+
+
 def loads_with_gapless_slots(rows: list[dict], shards: int) -> list[int]:
     slots = defaultdict(list)
     for row in rows:
@@ -50,6 +57,27 @@ def test_a_row_passes_only_full_shards_on_its_way_clockwise(spark, virtual_nodes
         assert all(loads[shard] == room[shard] for shard in itertools.takewhile(row["shard"].__ne__, clockwise))
 
 
+@pytest.mark.parametrize(("shards", "virtual_nodes", "slack"), [(1, 1, 0), (30, 1, 0), (12, 16, 0.05)])
+def test_a_hot_key_overflows_as_if_rows_were_placed_one_by_one(spark, shards, virtual_nodes, slack):
+    keys = spark.range(2000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id")
+    keys = keys.selectExpr("*", "xxhash64(doc_id) AS position")
+    found = records(assign_shards(keys, shards, virtual_nodes=virtual_nodes, slack=slack))
+    _, nodes, owners = zip(*tuples(hash_ring(spark, shards, virtual_nodes)), strict=True)
+    arcs = [bisect.bisect_left(nodes, row["position"]) % len(nodes) for row in found]
+    room, filled, expected = capacities(2000, shards, slack), Counter(), []
+
+    def takes(shard: int, arc: int) -> bool:
+        if has_room := filled[shard] < room[shard]:
+            expected.append((arc, shard, filled[shard]))
+            filled[shard] += 1
+        return has_room
+
+    for arc in [arc for arc in sorted(arcs) if not takes(owners[arc], arc)]:
+        assert any(takes(shard, arc) for shard in (owners * 2)[arc:])
+    assert len(expected) == 2000
+    assert sorted((arc, row["shard"], row["slot"]) for arc, row in zip(arcs, found, strict=True)) == sorted(expected)
+
+
 def test_few_rows_move_when_a_shard_or_rows_are_added(spark):
     def placed(rows: int, shards: int) -> dict[int, int]:
         return dict(tuples(assign_shards(spark.range(rows), shards, key="id").select("id", "shard")))
