@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType, VariantType
 
-from racetrace.functions.expressions import literal, quoted
+from racetrace.functions.expressions import let, literal, quoted
 
 _ACCEPTS_INTEGERS, _JSON_KEY, _BESIDES = "accepts_integers", "json_key", "besides"
 
@@ -108,7 +108,7 @@ def _typed(element: str, field: StructField) -> str:
     if _BESIDES in field.metadata:
         declared = f"array({', '.join(map(literal, field.metadata[_BESIDES]))})"
         others = f"map_filter({_as_map(element)}, (key, value) -> NOT array_contains({declared}, key))"
-        return f"transform(array({others}), others -> IF(size(others) = 0, NULL, to_json(others)))[0]"
+        return let("others", others, "IF(size(others) = 0, NULL, to_json(others))")
 
     key = field.metadata.get(_JSON_KEY, field.name)
     # A path finds a key without copying the others, but cannot spell every key.
