@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from racetrace.functions.expressions import let
 from racetrace.llm.frames import carried, hash_bucket, literal_table, with_total_before
 
-# Fractional weights are rounded to this many parts in all.
-RESOLUTION = 10_000
-# One period is broadcast. It has a slot for every source, so this also bounds their number.
+# One period is broadcast. It has a slot for every source, and at most as many again for finer weights.
 MAX_PERIOD = 1_000_000
+MAX_SOURCES = MAX_PERIOD // 2
 
+# Weights are rounded to so many parts for a source of the mean size, and to no fewer in all than the second figure.
+_PARTS_PER_SOURCE, _LEAST_PARTS = 100, 10_000
 # Appending to an array copies it, so a period is filled in stretches of this many slots.
 _STRETCH = 256
 
@@ -104,16 +105,19 @@ def tempered_recipe(docs: DataFrame, exponent: float = 0.5, block_size: int = 1)
 
     A source of up to the mean size is weighted by its size. One that is ``n`` times as large gets ``n`` to the
     power ``exponent`` times the weight of a mean one. The mix is as long as the sources can keep to these weights.
+
+    Weights are rounded down to whole parts, which costs at most 1% of the mix with up to 5,000 sources. A source
+    that is smaller than one part gets one all the same, so it is used whole and then leaves its slots empty.
     """
     if not 0 <= exponent <= 1:
         raise ValueError("the exponent must lie from 0 to 1")
-    counted = docs.groupBy("source").count().limit(MAX_PERIOD + 1).collect()
-    if len(counted) > MAX_PERIOD:
-        raise ValueError(f"cannot weight more than {MAX_PERIOD} sources; group them first")
+    counted = docs.groupBy("source").count().limit(MAX_SOURCES + 1).collect()
+    if len(counted) > MAX_SOURCES:
+        raise ValueError(f"cannot weight more than {MAX_SOURCES} sources; group them first")
     sizes = {source: max(1, count // block_size) for source, count in counted}
     mean = sum(sizes.values()) / max(len(sizes), 1)
     quotas = {source: min(size, round(mean * (size / mean) ** exponent)) for source, size in sizes.items()}
-    periods = math.ceil(sum(quotas.values()) / RESOLUTION)
+    periods = math.ceil(sum(quotas.values()) / _resolution(len(quotas)))
     weights = {source: max(1, quota // periods) for source, quota in quotas.items()}
     return Recipe(weights, periods * sum(weights.values()))
 
@@ -122,7 +126,8 @@ def whole_parts(weights: Mapping[str | None, float]) -> dict[str | None, int]:
     """The positive weights as the smallest whole numbers in the same ratio, in the order of their names."""
     if not all(math.isfinite(weight) and weight >= 0 for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
-    scale = 1 if all(weight == int(weight) for weight in weights.values()) else RESOLUTION / sum(weights.values())
+    are_whole = all(weight == int(weight) for weight in weights.values())
+    scale = 1 if are_whole else _resolution(len(weights)) / sum(weights.values())
     parts = {name: max(1, round(weights[name] * scale)) for name in sorted(weights, key=_name_order) if weights[name]}
     divisor = math.gcd(*parts.values())
     if sum(parts.values()) > MAX_PERIOD * divisor:
@@ -170,6 +175,10 @@ def _pattern(sources: DataFrame) -> DataFrame:
     )
 
 
+def _resolution(sources: int) -> int:
+    return min(max(_PARTS_PER_SOURCE * sources, _LEAST_PARTS), MAX_PERIOD - MAX_SOURCES)
+
+
 def _release(block: str, part: str, period: int | str) -> str:
     return f"({block}) * {period} DIV {part}"
 

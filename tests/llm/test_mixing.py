@@ -79,6 +79,14 @@ def test_the_tempered_recipe_holds_large_sources_back_and_repeats_nothing(spark)
     assert recipe == ({"tiny": 2, "warm": 400, "hot": round(math.sqrt(900 * 434))}, 1027)
 
 
+def test_rounding_loses_little_of_many_sources(spark):
+    docs = spark.range(3400 * 300).selectExpr("id AS doc_id", "string(id % 3400) AS source")
+    mixed = mix_sources(docs, *tempered_recipe(docs))
+    summary = mixed.selectExpr("count(*)", "max(slot)", "every(release <= slot AND slot < deadline)")
+    count, last, on_time = summary.first()
+    assert count >= 0.99 * 3400 * 300 and last == count - 1 and on_time
+
+
 def test_the_stored_documents_are_mixed_without_python(spark, medium_dir):
     result = source_mix(spark, medium_dir)
     found = sorted(records(result), key=lambda row: row["position"])
