@@ -11,9 +11,9 @@ every crowd that overfills buckets; its links are counted, not compared, so it c
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racetrace.functions.expressions import named
-from racetrace.llm.arrays import combine, matrix_of, matrix_rows, sorted_groups
+from racetrace.llm.arrays import combine, matrix_rows, sorted_groups
 from racetrace.llm.frames import stored
 from racetrace.llm.vectors import Block, one_vector_per_id
 from racetrace.operators.components import component_labels, smallest_reachable
@@ -35,9 +35,13 @@ _WIDTH_PER_DISTANCE = 4
 _CHANCE_MEMBERS = 128
 _VECTORS_PER_STEP = 1024
 _ROUNDING = 1e-9
+# Projections of multiples of this step are exact in any order of summation, so every task finds the same buckets.
+_GRID = 2.0**-20
 
 _TILE = ("bucket", "low", "high")
 
+Hasher = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class StableHashing:
@@ -58,13 +62,17 @@ class StableHashing:
         tables = math.ceil(math.log(miss) / math.log1p(-(collision_chance(near, width) ** projections)))
         return cls(tables, projections, width, seed)
 
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """Each vector's bucket in each table. Tables and vector lengths have no buckets in common."""
+    def hasher(self, dimensions: int) -> Hasher:
+        """Gives unit vectors their bucket in each table. Tables and vector lengths have no buckets in common."""
         random = np.random.default_rng(self.seed)
-        directions = random.standard_normal((self.projections, units.shape[1], self.tables))
+        directions = _on_grid(random.standard_normal((self.projections, dimensions, self.tables)))
         shifts = random.random((self.projections, 1, self.tables))
-        cells = np.floor(units @ directions / self.width + shifts).astype(np.int64)
-        return reduce(combine, cells, combine(np.arange(self.tables), units.shape[1])).view(np.int64)
+
+        def buckets(units: np.ndarray) -> np.ndarray:
+            cells = np.floor(_on_grid(units) @ directions / self.width + shifts).astype(np.int64)
+            return reduce(combine, cells, combine(np.arange(self.tables), dimensions)).view(np.int64)
+
+        return buckets
 
 
 def collision_chance(distance: float, width: float) -> float:
@@ -94,14 +102,16 @@ def duplicate_vectors(
     hashing = StableHashing.sized_for(distinct.count(), min_cosine, miss, seed)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashers = cache(hashing.hasher)
         for tile in sorted_groups(batches, *_TILE):
-            a, b = _links_within(tile, min_cosine)
+            a, b = _links_within(tile, min_cosine, hashers) if len(tile) > 1 else ((), ())
             if len(a):
                 yield _per_vector(tile, a, b)
 
     hashed = stored(_with_buckets(distinct, hashing), "hashed")
-    cores = _cores(hashed, min_cosine, tile_side)
-    tiles = _tiles(hashed.join(cores, "vec_id", "left"), tile_side)
+    overfull = _overfull_buckets(hashed, tile_side)
+    cores = _cores(hashed, overfull, min_cosine)
+    tiles = _tiles(hashed.join(cores, "vec_id", "left"), overfull, tile_side)
     tiles = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
     compared = stored(tiles.mapInArrow(compare, "vec_id bigint, links bigint, root bigint"), "links")
     found = compared.union(cores.select("vec_id", "links", "core"))
@@ -119,6 +129,7 @@ def duplicate_vectors(
 
 def _with_buckets(distinct: DataFrame, hashing: StableHashing) -> DataFrame:
     def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashers = cache(hashing.hasher)
         for batch in batches:
             lengths = pc.list_value_length(batch["embedding"]).to_numpy()
             for alike in (batch.filter(lengths == length) for length in np.unique(lengths)):
@@ -126,23 +137,28 @@ def _with_buckets(distinct: DataFrame, hashing: StableHashing) -> DataFrame:
                     some = alike.slice(first, _VECTORS_PER_STEP)
                     units = Block.of(some).units()
                     with_units = some.append_column("unit", matrix_rows(units))
-                    yield with_units.append_column("buckets", matrix_rows(hashing.buckets(units)))
+                    yield with_units.append_column("buckets", matrix_rows(hashers(units.shape[1])(units)))
 
     return distinct.mapInArrow(hash_all, f"{distinct.schema.toDDL()}, unit array<double>, buckets array<bigint>")
 
 
-def _cores(hashed: DataFrame, min_cosine: float, tile_side: int) -> DataFrame:
+def _overfull_buckets(hashed: DataFrame, tile_side: int) -> DataFrame:
+    """The buckets that need more than one tile, each with the lowest hash of its members' ids as ``crowd``."""
+    members = hashed.selectExpr("vec_id", "explode(buckets) AS bucket")
+    buckets = members.groupBy("bucket").agg(*named(size="count(*)", crowd="min(xxhash64(vec_id))"))
+    return stored(buckets.where(f"size > {tile_side}").drop("size"), "overfull")
+
+
+def _cores(hashed: DataFrame, overfull: DataFrame, min_cosine: float) -> DataFrame:
     """For each vector in a core: the core's smallest id as ``core``, and its ``links`` with the other members.
 
     A vector in overfull buckets joins the crowd of the lowest hash that it meets there, on which close vectors
     nearly always agree. The core lies around the crowd's mean. A poor crowd costs time, never links.
     """
-    members = hashed.selectExpr("vec_id", "explode(buckets) AS bucket")
-    overfull = members.groupBy("bucket").agg(*named(size="count(*)", crowd="min(xxhash64(vec_id))"))
-    overfull = stored(overfull.where(f"size > {tile_side}"), "overfull")
     if overfull.isEmpty():
         return empty_frame(hashed.sparkSession, schema_of(vec_id=LONG, core=LONG, links=LONG))
 
+    members = hashed.selectExpr("vec_id", "explode(buckets) AS bucket")
     crowds = members.join(overfull, "bucket").groupBy("vec_id").agg(*named(crowd="min(crowd)"))
     crowded = stored(hashed.select("vec_id", "copies", "unit").join(crowds, "vec_id"), "crowds")
     centres = (
@@ -160,27 +176,29 @@ def _cores(hashed: DataFrame, min_cosine: float, tile_side: int) -> DataFrame:
     return inside.join(totals, "crowd").selectExpr("vec_id", "core", "total - copies AS links")
 
 
-def _tiles(hashed: DataFrame, tile_side: int) -> DataFrame:
+def _tiles(hashed: DataFrame, overfull: DataFrame, tile_side: int) -> DataFrame:
     """Cut each bucket into parts, and send a vector to the tile of its ``part`` with every part, itself included.
 
-    The parts of the bucket's largest core come after the ``loose`` ones, and do not face each other.
+    Only overfull buckets have several parts. Those of such a bucket's largest core come after the ``loose`` ones,
+    and do not face each other.
     """
-    members = hashed.selectExpr("*", "posexplode(buckets) AS (table, bucket)")
+    members = hashed.selectExpr("vec_id", "copies", "core", "embedding", "posexplode(buckets) AS (table, bucket)")
     in_core = "if(core IS NULL, 0, count)"
     parts = named(loose=f"ceil((size - main_size) / {tile_side})", tight=f"ceil(main_size / {tile_side})")
     layouts = (
         members.groupBy("bucket", "core")
         .count()
+        .join(overfull, "bucket")
         .groupBy("bucket")
         .agg(*named(size="sum(count)", main=f"max_by(core, {in_core})", main_size=f"max({in_core})"))
-        .where("size > greatest(main_size, 1)")
         .select("bucket", "main", *parts)
     )
     part = "if(core = main, loose + pmod(xxhash64(vec_id), tight), pmod(xxhash64(vec_id), loose)) AS part"
     facing = "explode(sequence(0, if(core = main, loose, loose + tight) - 1)) AS facing"
     return (
-        members.selectExpr("bucket", "vec_id", "copies", "core", "embedding", "slice(buckets, 1, table) AS earlier")
-        .join(stored(layouts, "buckets"), "bucket")
+        members.join(stored(layouts, "buckets"), "bucket", "left")
+        .fillna({"loose": 1, "tight": 0})
+        .where("loose > 0")
         .selectExpr("*", part, facing)
         .selectExpr("*", "least(part, facing) AS low", "greatest(part, facing) AS high")
         .withColumn("core", F.coalesce("core", "vec_id"))
@@ -188,17 +206,27 @@ def _tiles(hashed: DataFrame, tile_side: int) -> DataFrame:
     )
 
 
-def _links_within(tile: pa.RecordBatch, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of a tile's linked pairs. A pair counts in its first table only, and not at all within a core."""
+def _links_within(
+    tile: pa.RecordBatch, min_cosine: float, hashers: Callable[[int], Hasher]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a tile's linked pairs. A pair counts in its first table only, and not at all within a core.
+
+    Linked vectors are hashed again to find that table; carrying all their buckets along would cost each of them
+    shuffled bytes in proportion to the square of the number of tables.
+    """
     block, part, core = Block.of(tile), tile["part"].to_numpy(), tile["core"].to_numpy()
     low, high = (np.flatnonzero(part == tile[side][0].as_py()) for side in ("low", "high"))
     row, column = np.nonzero(block.take(low).cosines(block.take(high)) >= min_cosine)
     a, b = low[row], high[column]
     once = ((part[a] != part[b]) | (a < b)) & (core[a] != core[b])
     a, b = a[once], b[once]
-    for buckets in matrix_of(tile["earlier"]).T if len(a) else ():
-        apart = buckets[a] != buckets[b]
-        a, b = a[apart], b[apart]
+    if len(a) and (table := tile["table"][0].as_py()):
+        is_linked, earlier = np.zeros(len(tile), bool), np.zeros((table, len(tile)), np.int64)
+        is_linked[a] = is_linked[b] = True
+        earlier[:, is_linked] = hashers(block.values.shape[1])(block.take(is_linked).units()).T[:table]
+        for buckets in earlier:
+            apart = buckets[a] != buckets[b]
+            a, b = a[apart], b[apart]
     return a, b
 
 
@@ -208,3 +236,7 @@ def _per_vector(tile: pa.RecordBatch, a: np.ndarray, b: np.ndarray) -> pa.Record
     links = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
     roots, linked = smallest_reachable(a, b, len(ids)), links > 0
     return pa.record_batch({"vec_id": ids[linked], "links": links[linked], "root": ids[roots[linked]]})
+
+
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / _GRID) * _GRID

@@ -108,8 +108,14 @@ def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, m
 def test_pairs_at_the_threshold_share_a_bucket_at_every_size(count):
     pairs = np.linalg.qr(np.random.default_rng(6).standard_normal((2000, 64, 2)))[0]
     one, other = pairs[..., 0], 0.95 * pairs[..., 0] + math.sqrt(1 - 0.95**2) * pairs[..., 1]
-    hashing = StableHashing.sized_for(count, 0.95, 1e-3)
-    assert (hashing.buckets(one) == hashing.buckets(other)).any(axis=1).mean() >= 0.995
+    buckets = StableHashing.sized_for(count, 0.95, 1e-3).hasher(64)
+    assert (buckets(one) == buckets(other)).any(axis=1).mean() >= 0.995
+
+
+def test_a_vector_gets_the_same_buckets_alone_and_in_a_block():
+    units = np.linalg.qr(np.random.default_rng(8).standard_normal((200, 200)))[0]
+    buckets = StableHashing(tables=20, projections=5, width=1e-15).hasher(200)
+    assert np.array_equal(buckets(units), np.vstack([buckets(unit[None]) for unit in units]))
 
 
 def test_deduplicating_odd_vectors(spark):
