@@ -12,13 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racetrace.functions.expressions import named, quoted
+from racetrace.functions.expressions import let, named, quoted
 from racetrace.llm.frames import carried, hash_bucket, stored, with_total_before
 
 # The ring is walked in one task, and it is broadcast with at most three placements per node.
 MAX_RING_NODES = 1 << 20
 
+# A fold copies its state at every step, so the ring is walked in stretches of this many nodes, less the idle ones.
+_STRETCH = 2048
+
 _ADDED = ("shard", "slot", "home_shard")
+_INTAKE = "start: bigint, end: bigint, shard: int, first_slot: bigint"
 
 
 def assign_shards(
@@ -103,16 +107,24 @@ def _carried_clockwise(arcs: DataFrame) -> DataFrame:
             stops="sort_array(collect_list(struct(lap, arc, shard, capacity, queued)) FILTER (WHERE room > 0))",
         )
     )
+
+    def state(placed: str, rooms: str, intakes: str = f"CAST(array() AS array<struct<{_INTAKE}>>)") -> str:
+        return f"named_struct('placed', {placed}, 'rooms', {rooms}, 'intakes', {intakes})"
+
     room = "walk.rooms[stop.shard]"
-    taken = f"least(stop.queued - walk.placed, {room})"
-    intake = f"""named_struct('start', walk.placed, 'end', walk.placed + {taken},
+    intake = f"""named_struct('start', walk.placed, 'end', walk.placed + taken,
                               'shard', stop.shard, 'first_slot', stop.capacity - {room})"""
-    none = "CAST(array() AS array<struct<start: bigint, end: bigint, shard: int, first_slot: bigint>>)"
-    before = f"named_struct('placed', 0L, 'rooms', rooms, 'intakes', {none})"
-    after = f"""named_struct('placed', walk.placed + {taken},
-                             'rooms', transform(walk.rooms, (room, n) -> if(n = stop.shard, room - {taken}, room)),
-                             'intakes', array_append(walk.intakes, {intake}))"""
-    walked = f"aggregate(stops, {before}, (walk, stop) -> if({taken} = 0, walk, {after}))"
+    rooms_left = f"""slice(walk.rooms, 1, stop.shard) || array({room} - taken)
+                     || slice(walk.rooms, stop.shard + 2, size(rooms))"""
+    after_intake = state("walk.placed + taken", rooms_left, f"array_append(walk.intakes, {intake})")
+    after_stop = let("taken", f"least(stop.queued - walk.placed, {room})", f"if(taken = 0, walk, {after_intake})")
+    after_stretch = f"""aggregate(
+        filter(slice(stops, first, {_STRETCH}), stop -> stop.queued > so_far.placed AND so_far.rooms[stop.shard] > 0),
+        {state("so_far.placed", "so_far.rooms")},
+        (walk, stop) -> {after_stop},
+        walk -> {state("walk.placed", "walk.rooms", "so_far.intakes || walk.intakes")})"""
+    firsts = f"sequence(1, greatest(size(stops), 1), {_STRETCH})"
+    walked = f"aggregate({firsts}, {state('0L', 'rooms')}, (so_far, first) -> {after_stretch})"
     return route.selectExpr(f"inline({walked}.intakes)")
 
 

@@ -57,7 +57,7 @@ def test_a_row_passes_only_full_shards_on_its_way_clockwise(spark, virtual_nodes
         assert all(loads[shard] == room[shard] for shard in itertools.takewhile(row["shard"].__ne__, clockwise))
 
 
-@pytest.mark.parametrize(("shards", "virtual_nodes", "slack"), [(1, 1, 0), (30, 1, 0), (12, 16, 0.05)])
+@pytest.mark.parametrize(("shards", "virtual_nodes", "slack"), [(1, 1, 0), (30, 1, 0), (12, 16, 0.05), (100, 64, 0)])
 def test_a_hot_key_overflows_as_if_rows_were_placed_one_by_one(spark, shards, virtual_nodes, slack):
     keys = spark.range(2000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id")
     keys = keys.selectExpr("*", "xxhash64(doc_id) AS position")
