@@ -32,9 +32,9 @@ def stem(term: str) -> str:
 class Policy:
     """What is protected, and how much of it a term may reveal.
 
-    A term discloses an entity from ``max_disclosure`` on, provided that at least ``min_support`` different texts
-    hold both; a single coincidence says nothing. ``generalise`` turns the SQL for a lower-case term into the SQL
-    for a broader label that is no term itself, or for null if there is none.
+    A term discloses an entity from ``max_disclosure`` on, even if just one text holds both, as is usual for personal
+    data. Counts cannot tell a rare name from another rare word of that text, so both change. ``generalise`` turns the
+    SQL for a lower-case term into the SQL for a broader label that is no term itself, or for null if there is none.
 
     A term is changed in the documents that mention an entity which it discloses. With ``everywhere`` it is changed
     in all documents, which also hides an entity that is only hinted at, but touches clean texts and shuffles all.
@@ -42,7 +42,6 @@ class Policy:
 
     kinds: Sequence[EntityKind] = PERSONAL_DATA
     max_disclosure: float = 0.9
-    min_support: int = 2
     generalise: Callable[[str], str] = stem
     everywhere: bool = False
 
@@ -55,14 +54,14 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     and start, followed by the kind ``term``. A term inside an entity goes with that entity.
 
     A null text stays null and, like an empty one, has no spans. Texts are searched whole. Every row is returned,
-    whatever its id; repeated texts count once as support, and every time as documents. A disclosure equal to the
-    threshold exceeds it. An empty table stays empty.
+    whatever its id; every copy of a text counts as a document. A disclosure equal to the threshold exceeds it. An
+    empty table stays empty.
     """
     rows = carried(docs, ["spans"]).selectExpr("row", f"{entity_spans('row.text', policy.kinds)} AS entities")
     may_change = "row.text IS NOT NULL" if policy.everywhere else "size(entities) > 0"
     holders = stored(rows.where(may_change).selectExpr("*", "sha2(row.text, 256) AS digest"), "holders")
     texts = holders.groupBy("digest").agg(*named(copies="count(*)", text="first(row.text)", entities="first(entities)"))
-    suspects = _with_recurring_entities(texts, policy.min_support)
+    suspects = _with_counted_entities(texts)
     terms = _term_spans(texts if policy.everywhere else suspects, _disclosures(docs, suspects, policy), policy)
 
     masks = _spans("entities", "s.kind", "'[' || upper(s.kind) || ']'")
@@ -77,25 +76,24 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return changed.union(unchanged).selectExpr(*columns, "spans")
 
 
-def _with_recurring_entities(texts: DataFrame, min_support: int) -> DataFrame:
-    """The distinct texts that share an entity with enough others, with those entities as ``recurring``.
+def _with_counted_entities(texts: DataFrame) -> DataFrame:
+    """The distinct texts that hold entities, with these and their numbers of documents as ``counted``.
 
     Entities that occur in exactly the same texts have the same statistics, so one stands for all. A copied list of
     thousands of addresses is thus paired with its terms once.
     """
     names = "array_distinct(transform(entities, s -> s.kind || ':' || lower(s.value)))"
     mentions = stored(texts.selectExpr("digest", "copies", f"explode({names}) AS entity"), "mentions")
-    recurring = (
+    counted = (
         mentions.groupBy("entity")
-        .agg(*named(entity_docs="sum(copies)", support="count(*)", holders="bit_xor(xxhash64(digest))"))
-        .where(f"support >= {min_support}")
+        .agg(*named(entity_docs="sum(copies)", holders="bit_xor(xxhash64(digest))"))
         .groupBy("holders", "entity_docs")
         .agg(*named(entity="min(entity)"))
     )
     by_text = (
-        mentions.join(stored(recurring, "entities"), "entity")
+        mentions.join(stored(counted, "entities"), "entity")
         .groupBy("digest")
-        .agg(*named(recurring="collect_list(struct(entity, entity_docs))"))
+        .agg(*named(counted="collect_list(struct(entity, entity_docs))"))
     )
     return stored(texts.join(by_text, "digest"), "suspects")
 
@@ -109,22 +107,22 @@ def _disclosures(docs: DataFrame, suspects: DataFrame, policy: Policy) -> DataFr
         terms = rows.selectExpr(*kept, f"array_distinct(transform({words}, word -> lower(word))) AS terms")
         return terms.selectExpr(*kept, f"explode(terms || {broader}) AS term")
 
-    frequencies = with_terms(docs).groupBy("term").agg(*named(term_docs="count(*)"))
+    frequencies = stored(with_terms(docs).groupBy("term").agg(*named(term_docs="count(*)")), "frequencies")
     together = (
-        with_terms(suspects, "copies", "recurring")
-        .selectExpr("copies", "term", "inline(recurring)")
+        with_terms(suspects, "copies", "counted")
+        .selectExpr("copies", "term", "inline(counted)")
         .groupBy("entity", "entity_docs", "term")
-        .agg(*named(joint_docs="sum(copies)", support="count(*)"))
-        .where(f"support >= {policy.min_support}")
+        .agg(*named(joint_docs="sum(copies)"))
     )
     information = f"ln({docs.count()} / entity_docs)"
     disclosing = (
-        together.join(frequencies.where(f"term_docs >= {policy.min_support}"), "term")
+        together.join(frequencies, "term")
         .where(f"try_divide({information} + ln(joint_docs / term_docs), {information}) >= {policy.max_disclosure}")
-        .groupBy("term")
-        .agg(*named(discloses="collect_list(entity)"))
+        .select("term", "entity")
     )
-    return stored(disclosing, "disclosures")
+    # A common word meets every entity. The join can split such a key only if no grouping relies on its partitions.
+    by_term = stored(disclosing, "pairs").groupBy("term").agg(*named(discloses="collect_list(entity)"))
+    return stored(by_term, "disclosures")
 
 
 def _term_spans(texts: DataFrame, disclosures: DataFrame, policy: Policy) -> DataFrame:
@@ -133,7 +131,7 @@ def _term_spans(texts: DataFrame, disclosures: DataFrame, policy: Policy) -> Dat
     def reveals(disclosed: str) -> str:
         return f"{disclosed} IS NOT NULL" if policy.everywhere else f"arrays_overlap(mentioned, {disclosed}) <=> true"
 
-    mentioned = "array() AS mentioned" if policy.everywhere else "recurring.entity AS mentioned"
+    mentioned = "array() AS mentioned" if policy.everywhere else "counted.entity AS mentioned"
     occurrences = (
         texts.selectExpr("digest", mentioned, f"{blanked('text', 'entities')} AS text")
         .selectExpr("digest", "mentioned", f"inline({located_matches('text', _TERM)})")
