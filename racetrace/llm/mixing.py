@@ -34,16 +34,18 @@ _ADDED = ("slot", "position", "block", "release", "deadline", "epoch", "weight")
 
 
 class Recipe(NamedTuple):
-    """Target weights by source, and the number of slots of the mix."""
+    """Target weights by source, the number of slots of the mix, and the number of blocks that each source gives."""
 
     weights: dict[str | None, int]
     slots: int
+    quotas: dict[str | None, int]
 
 
 def mix_sources(
     docs: DataFrame,
     weights: Mapping[str | None, float],
     slots: int,
+    quotas: Mapping[str | None, int] | None = None,
     block_size: int = 1,
     repeat: bool = False,
     seed: int = 0,
@@ -53,7 +55,7 @@ def mix_sources(
     Adds each document's ``position`` in the mix; the ``slot``, ``release`` and ``deadline`` of its ``block``;
     its source's ``weight`` as a share; and its ``epoch``. Whole-number weights are used exactly. Each source is
     read in a random order that ``seed`` fixes. One that runs out starts another epoch if ``repeat`` is set, and
-    otherwise leaves its further slots empty.
+    otherwise leaves its further slots empty. One that is listed in ``quotas`` ends after so many blocks either way.
 
     A null ``source`` is the source ``None``. Sources without a positive weight are left out. Equal deadlines go
     to the source whose name sorts first. Texts are not read; null ids and repeated rows are documents like any
@@ -65,7 +67,9 @@ def mix_sources(
     parts = whole_parts(weights)
     period = sum(parts.values())
     sources = literal_table(
-        spark, [(number, *item) for number, item in enumerate(parts.items())], "source_no int, name string, part bigint"
+        spark,
+        [(number, name, part, (quotas or {}).get(name, slots)) for number, (name, part) in enumerate(parts.items())],
+        "source_no int, name string, part bigint, quota bigint",
     )
 
     rows = carried(docs, _ADDED, "source", "doc_id", f"xxhash64(doc_id, {seed}) AS draw")
@@ -86,7 +90,7 @@ def mix_sources(
         .selectExpr("*", "int(block % part) AS turn")
         .join(F.broadcast(_pattern(sources)), ["source_no", "turn"])
         .selectExpr("*", f"block DIV part * {period} + step AS slot")
-        .where(f"slot < {slots}")
+        .where(f"slot < {slots} AND block < quota")
         .selectExpr(
             "row.*",
             "slot",
@@ -103,23 +107,23 @@ def mix_sources(
 def tempered_recipe(docs: DataFrame, exponent: float = 0.5, block_size: int = 1) -> Recipe:
     """A mix that holds large sources back and repeats nothing.
 
-    A source of up to the mean size is weighted by its size. One that is ``n`` times as large gets ``n`` to the
-    power ``exponent`` times the weight of a mean one. The mix is as long as the sources can keep to these weights.
+    A source of up to the mean size is used whole. One that is ``n`` times as large has a quota of ``n`` to the
+    power ``exponent`` times the mean size. Every source gives exactly its quota.
 
-    Weights are rounded down to whole parts, which costs at most 1% of the mix with up to 5,000 sources. A source
-    that is smaller than one part gets one all the same, so it is used whole and then leaves its slots empty.
+    The weights are the quotas per period, rounded up to whole parts. A source whose weight was rounded thus reaches
+    its quota before the mix ends, and leaves its further slots empty: fewer than there are periods.
     """
     if not 0 <= exponent <= 1:
         raise ValueError("the exponent must lie from 0 to 1")
     counted = docs.groupBy("source").count().limit(MAX_SOURCES + 1).collect()
     if len(counted) > MAX_SOURCES:
         raise ValueError(f"cannot weight more than {MAX_SOURCES} sources; group them first")
-    sizes = {source: max(1, count // block_size) for source, count in counted}
+    sizes = {source: math.ceil(count / block_size) for source, count in counted}
     mean = sum(sizes.values()) / max(len(sizes), 1)
     quotas = {source: min(size, round(mean * (size / mean) ** exponent)) for source, size in sizes.items()}
     periods = math.ceil(sum(quotas.values()) / _resolution(len(quotas)))
-    weights = {source: max(1, quota // periods) for source, quota in quotas.items()}
-    return Recipe(weights, periods * sum(weights.values()))
+    weights = {source: math.ceil(quota / periods) for source, quota in quotas.items()}
+    return Recipe(weights, periods * sum(weights.values()), quotas)
 
 
 def whole_parts(weights: Mapping[str | None, float]) -> dict[str | None, int]:

@@ -76,7 +76,24 @@ def test_a_source_that_runs_out_starts_over_or_leaves_gaps(spark):
 
 def test_the_tempered_recipe_holds_large_sources_back_and_repeats_nothing(spark):
     recipe = tempered_recipe(sourced(spark, hot=900, warm=400, tiny=2))
-    assert recipe == ({"tiny": 2, "warm": 400, "hot": round(math.sqrt(900 * 434))}, 1027)
+    quotas = {"tiny": 2, "warm": 400, "hot": round(math.sqrt(900 * 434))}
+    assert recipe == (quotas, 1027, quotas)
+
+
+def test_every_source_gives_its_exact_quota_over_several_periods(spark):
+    source = "CASE WHEN id < 9 THEN 'small' WHEN id < 10010 THEN NULL ELSE 'hot' END AS source"
+    docs = spark.range(60_000).selectExpr("id AS doc_id", source)
+    found = records(mix_sources(docs, *tempered_recipe(docs)))
+    held_back = round(math.sqrt(49_990 * 20_000))
+    assert Counter(row["source"] for row in found) == {"small": 9, None: 10_001, "hot": held_back}
+    assert len({row["doc_id"] for row in found}) == len({row["slot"] for row in found}) == len(found)
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in found)
+
+
+def test_a_whole_source_keeps_its_last_short_block(spark):
+    docs = sourced(spark, a=10, b=11)
+    found = records(mix_sources(docs, *tempered_recipe(docs, block_size=4), block_size=4))
+    assert sorted(row["doc_id"] for row in found) == list(range(21))
 
 
 def test_rounding_loses_little_of_many_sources(spark):
