@@ -15,12 +15,13 @@ MIN_QUALITY_SCORE = 0.3
 END_OF_DOCUMENT = 1
 SEQUENCE_LENGTH = 2048
 SHARDS = 40
+DRAW_SEED = 7
 
 _TOKENIZER = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``documents``, ``labels``, ``embeddings`` or ``pages``, stored as ``<name>.parquet``."""
+    """A table such as ``documents``, ``labels``, ``embeddings`` or ``pages``, stored as ``<name>.parquet``."""
     return configure(spark).read.parquet(f"{folder}/{name}.parquet")
 
 

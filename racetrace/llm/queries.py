@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from racetrace.llm import corpus
+from racetrace.llm.chat import audit_conversations, format_conversations
+from racetrace.llm.chat_template import ChatFormat
 from racetrace.llm.collision_search import nearest_neighbours
 from racetrace.llm.corpus import read_table
 from racetrace.llm.entities import PERSONAL_DATA
@@ -13,6 +15,7 @@ from racetrace.llm.near_duplicates import near_duplicate_classes
 from racetrace.llm.packing import pack_documents
 from racetrace.llm.quality import fit_quality_model, score_quality
 from racetrace.llm.repeats import remove_repeats
+from racetrace.llm.resampling import fit_importance, resample
 from racetrace.llm.sanitising import sanitise
 from racetrace.llm.sharding import assign_shards
 from racetrace.llm.vector_duplicates import duplicate_vectors
@@ -104,3 +107,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's number of near copies and its component, and whether it is the one to keep."""
     return duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def benchmark_like_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank if it is among the quarter that is drawn."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_importance(docs, read_table(spark, folder, "benchmark"))
+    return resample(docs, model, seed=corpus.DRAW_SEED).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def chat_round_trip(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format all conversations, and report what their texts and the tokens under their loss masks read back as."""
+    chat = ChatFormat(corpus.tokenizer_file(tokenizer_dir))
+    return audit_conversations(format_conversations(turns, chat), chat).select(
+        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
+    )

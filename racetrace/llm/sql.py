@@ -3,6 +3,19 @@
 They run on views named after the tables, and favour the obvious over the fast.
 """
 
+
+def checksums_of(relation: str) -> str:
+    """The common table ``checksums``: each distinct text ``hashed`` of a relation with its CRC-32 as ``checksum``."""
+    # 3988292384 is the generator polynomial of CRC-32, with its lowest power in the highest bit.
+    return f"""checksums AS (
+    SELECT hashed, xor(4294967295, list_reduce(
+        [get_bit(bits, xor(n, 7)::INTEGER)::BIGINT FOR n IN range(bit_length(bits))],
+        lambda state, bit: xor(state >> 1, xor(state & 1, bit) * 3988292384), 4294967295
+    )) AS checksum
+    FROM (SELECT DISTINCT hashed, encode(hashed)::BIT AS bits FROM {relation})
+)"""
+
+
 ARCHIVE_ROUND_TRIP = """
 WITH payloads AS (
     SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS hex,
@@ -44,3 +57,38 @@ SELECT doc_id,
 FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
+
+BENCHMARK_LIKE_DRAW = r"""
+WITH texts AS (
+    SELECT *, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (SELECT false AS is_target, doc_id, text FROM documents UNION ALL SELECT true, NULL, text FROM benchmark)
+), features AS (
+    SELECT is_target, doc_id, unnest(words || [words[n] || ' ' || words[n + 1] FOR n IN range(1, len(words))]) AS hashed
+    FROM texts
+), """ + checksums_of("features") + """, gains AS (
+    SELECT checksum % 10000 AS bucket, count(*) FILTER (NOT is_target) AS s, count(*) FILTER (is_target) AS t,
+           floor(1000 * ln((t + 1)::DOUBLE * (sum(s) OVER () + 10000) / ((s + 1)::DOUBLE * (sum(t) OVER () + 10000))))
+               AS gain
+    FROM features JOIN checksums USING (hashed)
+    GROUP BY bucket
+), weights AS (
+    SELECT doc_id, count(*) AS features, floor(sum(gain) / count(*))::BIGINT AS mean_gain
+    FROM features JOIN checksums USING (hashed) JOIN gains ON bucket = checksum % 10000
+    WHERE NOT is_target
+    GROUP BY doc_id
+), scores AS (
+    SELECT doc_id, coalesce(features, 0) AS n_features, coalesce(mean_gain, 0) AS weight, len(words) >= 20 AS eligible,
+           (('0x' || left(sha256('7:' || doc_id), 8))::BIGINT::DOUBLE + 0.5) / 4294967296 AS uniform,
+           weight + floor(-1000 * ln(-ln(uniform)))::BIGINT AS score
+    FROM texts LEFT JOIN weights USING (doc_id)
+    WHERE NOT is_target
+)
+SELECT doc_id, n_features, weight, score,
+       CASE WHEN eligible AND row_number() OVER best <= 25 * count(*) OVER (PARTITION BY eligible) // 100
+            THEN row_number() OVER best END AS rank
+FROM scores
+WINDOW best AS (PARTITION BY eligible ORDER BY score DESC, doc_id)
+"""

@@ -1,4 +1,4 @@
-"""The archive and passage reports equal their SQL, on stored tables and on odd ones made up for the test."""
+"""The reports equal their SQL, on stored tables and on odd ones made up for the test."""
 
 from __future__ import annotations
 
@@ -25,20 +25,23 @@ def odd_corpus(tmp_path_factory):
     pq.write_table(pa.table({"doc_id": ids, "text": texts}), folder / "documents.parquet")
     pages = {"page_id": ids, "url": ["https://a.example/"] * len(ids), "html": texts}
     pq.write_table(pa.table(pages), folder / "pages.parquet")
+    pq.write_table(pa.table({"text": [None, " ".join(words[:30]).upper()]}), folder / "benchmark.parquet")
     return str(folder)
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_corpus"])
 @pytest.mark.parametrize(
-    ("report", "table", "statement"),
+    ("report", "read", "statement"),
     [
-        pytest.param(queries.archive_round_trip, "pages", sql.ARCHIVE_ROUND_TRIP, id="archives"),
-        pytest.param(queries.repeated_passages, "documents", sql.REPEATED_PASSAGES, id="passages"),
+        pytest.param(queries.archive_round_trip, ["pages"], sql.ARCHIVE_ROUND_TRIP, id="archives"),
+        pytest.param(queries.repeated_passages, ["documents"], sql.REPEATED_PASSAGES, id="passages"),
+        pytest.param(queries.benchmark_like_draw, ["documents", "benchmark"], sql.BENCHMARK_LIKE_DRAW, id="draw"),
     ],
 )
-def test_report_matches_sql(request, spark, tables, report, table, statement):
+def test_report_matches_sql(request, spark, tables, report, read, statement):
     folder = request.getfixturevalue(tables)
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for table in read:
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         expected = pa.table(connection.sql(statement))
     assert_same_rows(report(spark, folder).toArrow(), expected)
