@@ -1,34 +1,26 @@
-"""Interleaving sources at target weights by Pfair scheduling (Baruah, Cohen, Plaxton and Varvel, 1996).
+"""Interleaving sources at target weights by Pfair scheduling.
 
-The mix is a row of slots that hold one block of documents each. Block ``j`` of a source with the weight ``w``
-is released at slot ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``. Each slot goes to the released
-block with the earliest deadline. No deadline is missed, so after any number of slots every source is less than
-one block away from its share.
-
-With whole-number weights the pattern repeats after as many slots as they add up to. Only that one period is
-worked out, from the weights alone; every document then finds its slot from its rank in its source.
+The mix is a row of slots that hold one block of documents each, and :mod:`racetrace.llm.pfair` says which source
+fills which slot. With whole-number weights that pattern repeats after as many slots as they add up to, so no more
+than one such period is worked out. Every document then finds its slot from its rank in its source.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racetrace.functions.expressions import let
-from racetrace.llm.frames import carried, hash_bucket, literal_table, with_total_before
-
-# One period is broadcast. It has a slot for every source, and at most as many again for finer weights.
-MAX_PERIOD = 1_000_000
-MAX_SOURCES = MAX_PERIOD // 2
+from racetrace.functions.expressions import named, quoted
+from racetrace.llm.frames import carried, hash_bucket, literal_table, stored, with_total_before
+from racetrace.llm.pfair import MAX_PERIOD, earliest_deadline_first
 
-# Weights are rounded to so many parts for a source of the mean size, and to no fewer in all than the second figure.
-_PARTS_PER_SOURCE, _LEAST_PARTS = 100, 10_000
-# Appending to an array copies it, so a period is filled in stretches of this many slots.
-_STRETCH = 256
+# Tables with one row per source are broadcast.
+MAX_SOURCES = 500_000
 
 _ADDED = ("slot", "position", "block", "release", "deadline", "epoch", "weight")
 
@@ -53,143 +45,138 @@ def mix_sources(
     """The documents that fill a mix of ``slots`` blocks of ``block_size`` documents, with their places in it.
 
     Adds each document's ``position`` in the mix; the ``slot``, ``release`` and ``deadline`` of its ``block``;
-    its source's ``weight`` as a share; and its ``epoch``. Whole-number weights are used exactly. Each source is
+    its source's ``weight`` as a share; and its ``epoch``. Weights are taken as in :func:`whole_parts`. Each source is
     read in a random order that ``seed`` fixes. One that runs out starts another epoch if ``repeat`` is set, and
     otherwise leaves its further slots empty. One that is listed in ``quotas`` ends after so many blocks either way.
 
-    A null ``source`` is the source ``None``. Sources without a positive weight are left out. Equal deadlines go
-    to the source whose name sorts first. Texts are not read; null ids and repeated rows are documents like any
-    other. An empty table gives an empty mix.
+    A null ``source`` is the source ``None``. Sources without a positive weight are left out. Equal deadlines go to
+    the heavier source, and then to the name that sorts first. Texts are not read; null ids and repeated rows are
+    documents like any other. An empty table gives an empty mix.
     """
     if slots < 0 or block_size < 1:
         raise ValueError("a mix needs a length of at least 0 and blocks of at least one document")
-    spark = docs.sparkSession
     parts = whole_parts(weights)
-    period = sum(parts.values())
-    sources = literal_table(
-        spark,
-        [(number, name, part, (quotas or {}).get(name, slots)) for number, (name, part) in enumerate(parts.items())],
-        "source_no int, name string, part bigint, quota bigint",
-    )
+    period = max(sum(parts.values()), 1)
 
-    rows = carried(docs, _ADDED, "source", "doc_id", f"xxhash64(doc_id, {seed}) AS draw")
-    rows = rows.join(F.broadcast(sources), rows.source.eqNullSafe(sources.name))
-    rows = rows.selectExpr("*", hash_bucket(spark, "draw"), "xxhash64(string(row)) AS tie")
+    rows = carried(docs, _ADDED, "source", "doc_id", f"{_draw(seed)} AS draw")
+    rows = _with_sources(rows, parts, {name: (quotas or {}).get(name, slots) for name in parts})
+    rows = rows.selectExpr("*", hash_bucket(docs.sparkSession, "draw"), "xxhash64(string(row)) AS tie")
     ranked = with_total_before(rows, "rank", F.lit(1), ["source_no"], ["draw", "doc_id", "tie"])
     if repeat:
         sizes = rows.groupBy("source_no").count()
-        last_epoch = f"(({slots} DIV {period} + 1) * part * {block_size}) DIV count"
+        last_epoch = f"(({_wide(slots)} * part DIV {period} + 1) * {block_size}) DIV count"
         ranked = ranked.join(F.broadcast(sizes), "source_no")
         ranked = ranked.selectExpr("*", f"explode(sequence(0, {last_epoch})) AS epoch")
         ranked = ranked.withColumn("rank", F.expr("rank + epoch * count"))
     else:
         ranked = ranked.selectExpr("*", "0L AS epoch")
 
-    return (
-        ranked.selectExpr("*", f"rank DIV {block_size} AS block")
-        .selectExpr("*", "int(block % part) AS turn")
-        .join(F.broadcast(_pattern(sources)), ["source_no", "turn"])
-        .selectExpr("*", f"block DIV part * {period} + step AS slot")
-        .where(f"slot < {slots} AND block < quota")
-        .selectExpr(
-            "row.*",
-            "slot",
-            f"slot * {block_size} + rank % {block_size} AS position",
-            "block",
-            f"{_release('block', 'part', period)} AS release",
-            f"{_deadline('block', 'part', period)} AS deadline",
-            "epoch",
-            f"try_divide(part, {period}) AS weight",
-        )
+    blocks = ranked.selectExpr("*", f"rank DIV {block_size} AS block").where("block < quota")
+    return _with_slots(blocks, parts, slots).selectExpr(
+        "row.*",
+        "slot",
+        f"slot * {block_size} + rank % {block_size} AS position",
+        "block",
+        f"{_wide('block')} * {period} DIV part AS release",
+        f"({_wide('block + 1')} * {period} + part - 1) DIV part AS deadline",
+        "epoch",
+        f"part / {period} AS weight",
     )
 
 
+def documents_of_mix(docs: DataFrame, recipe: Recipe, block_size: int = 1, seed: int = 0) -> DataFrame:
+    """The rows that the recipe's mix holds, unchanged and in no order. Only ids and sources are shuffled.
+
+    The mix takes each source's documents in the order of their draws, so the last one taken tells all others. Rows
+    with one source and one id, null included, stay or go together.
+    """
+    place = f"struct({_draw(seed)} AS draw, doc_id)"
+    mixed = mix_sources(docs.select("doc_id", "source"), *recipe, block_size=block_size, seed=seed)
+    ends = stored(mixed.groupBy(*named(name="source")).agg(*named(last_place=f"max({place})")), "ends")
+    rows = carried(docs, [], "source", f"{place} AS place")
+    return rows.join(F.broadcast(ends), F.expr("source <=> name AND place <= last_place"), "left_semi").select("row.*")
+
+
+def interleave_blocks(rows: DataFrame, block: str) -> DataFrame:
+    """Renumber a column that counts each ``source``'s blocks from 0, so that it counts those of all without gaps.
+
+    Every source keeps its order, and in every prefix is less than one block from its share of all blocks.
+    """
+    sizes = _per_source(rows, f"max({quoted(block)}) + 1")
+    parts = whole_parts(sizes)
+    blocks = _with_sources(carried(rows, [], "source", f"{quoted(block)} AS block"), parts, sizes)
+    columns = (f"slot AS {quoted(name)}" if name == block else f"row.{quoted(name)}" for name in rows.columns)
+    return _with_slots(blocks, parts, sum(sizes.values())).selectExpr(*columns)
+
+
 def tempered_recipe(docs: DataFrame, exponent: float = 0.5, block_size: int = 1) -> Recipe:
-    """A mix that holds large sources back and repeats nothing.
+    """A mix without gaps that holds large sources back and repeats nothing.
 
     A source of up to the mean size is used whole. One that is ``n`` times as large has a quota of ``n`` to the
-    power ``exponent`` times the mean size. Every source gives exactly its quota.
-
-    The weights are the quotas per period, rounded up to whole parts. A source whose weight was rounded thus reaches
-    its quota before the mix ends, and leaves its further slots empty: fewer than there are periods.
+    power ``exponent`` times the mean size. The quotas are the weights, so every source gives exactly its quota.
     """
     if not 0 <= exponent <= 1:
         raise ValueError("the exponent must lie from 0 to 1")
-    counted = docs.groupBy("source").count().limit(MAX_SOURCES + 1).collect()
-    if len(counted) > MAX_SOURCES:
-        raise ValueError(f"cannot weight more than {MAX_SOURCES} sources; group them first")
-    sizes = {source: math.ceil(count / block_size) for source, count in counted}
+    sizes = _per_source(docs, f"(count(*) + {block_size - 1}) DIV {block_size}")
     mean = sum(sizes.values()) / max(len(sizes), 1)
     quotas = {source: min(size, round(mean * (size / mean) ** exponent)) for source, size in sizes.items()}
-    periods = math.ceil(sum(quotas.values()) / _resolution(len(quotas)))
-    weights = {source: math.ceil(quota / periods) for source, quota in quotas.items()}
-    return Recipe(weights, periods * sum(weights.values()), quotas)
+    return Recipe(quotas, sum(quotas.values()), quotas)
 
 
 def whole_parts(weights: Mapping[str | None, float]) -> dict[str | None, int]:
-    """The positive weights as the smallest whole numbers in the same ratio, in the order of their names."""
+    """The positive weights as the smallest whole numbers in the same ratio, the heaviest first and then by name.
+
+    A float counts as the decimal that it prints as. Only a ratio that takes more than fifteen digits is rounded,
+    which shifts a source by less than one block in a hundred trillion slots.
+    """
     if not all(math.isfinite(weight) and weight >= 0 for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
-    are_whole = all(weight == int(weight) for weight in weights.values())
-    scale = 1 if are_whole else _resolution(len(weights)) / sum(weights.values())
-    parts = {name: max(1, round(weights[name] * scale)) for name in sorted(weights, key=_name_order) if weights[name]}
+    if len(weights) > MAX_SOURCES:
+        raise ValueError(f"cannot weight more than {MAX_SOURCES} sources; group them first")
+    exact = {name: Fraction(str(weight)) for name, weight in weights.items() if weight}
+    scale, total = math.lcm(*(weight.denominator for weight in exact.values())), sum(exact.values())
+    if scale * total > MAX_PERIOD:
+        scale = (MAX_PERIOD - len(exact)) / total
+    parts = {name: max(1, round(weight * scale)) for name, weight in exact.items()}
     divisor = math.gcd(*parts.values())
-    if sum(parts.values()) > MAX_PERIOD * divisor:
-        raise ValueError(f"the weights repeat only after more than {MAX_PERIOD} slots; give them as fractions")
-    return {name: part // divisor for name, part in parts.items()}
+    in_order = sorted(parts, key=lambda name: (-parts[name], name is not None, name or ""))
+    return {name: parts[name] // divisor for name in in_order}
 
 
-def earliest_deadline_first(parts: str) -> str:
-    """SQL for one period of the mix: for each slot, its source's index in a non-empty array of ``parts``.
-
-    Sources with equal parts have the same release times and deadlines, so they take turns in one *queue*. A slot
-    only chooses among the heads of the queues, and a period of ``n`` slots has fewer than ``sqrt(2 n)`` of these.
-    """
-    members = f"filter(sequence(0, size({parts}) - 1), member -> {parts}[member] = part)"
-    queues = f"transform(array_distinct({parts}), part -> named_struct('part', part, 'members', {members}))"
-
-    def per_queue(value: str) -> str:
-        return f"zip_with(queues, so_far.served, (queue, served) -> {value})"
-
-    def state(served: str, picks: str = "CAST(array() AS array<int>)") -> str:
-        return f"named_struct('served', {served}, 'picks', {picks})"
-
-    block = "served DIV size(queue.members)", "queue.part", "period"
-    source = "queue.members[served % size(queue.members)]"
-    head = f"named_struct('deadline', {_deadline(*block)}, 'source', {source}, 'part', queue.part)"
-    released = per_queue(f"if({_release(*block)} <= slot, {head}, NULL)")
-    picked = state(per_queue("served + int(queue.part = pick.part)"), "array_append(so_far.picks, pick.source)")
-    stretch = f"""aggregate(sequence(first, least(first + {_STRETCH}, period) - 1),
-                            {state("element_at(stretches, -1).served")},
-                            (so_far, slot) -> {let("pick", f"array_min({released})", picked)})"""
-    whole = f"""aggregate(sequence(0, period - 1, {_STRETCH}),
-                          array({state("array_repeat(0, size(queues))")}),
-                          (stretches, first) -> array_append(stretches, {stretch}),
-                          stretches -> flatten(stretches.picks))"""
-    return let("period", f"aggregate({parts}, 0L, (total, part) -> total + part)", let("queues", queues, whole))
-
-
-def _pattern(sources: DataFrame) -> DataFrame:
-    """The ``step`` of a period at which each ``source_no`` has each ``turn``."""
-    return (
-        sources.selectExpr("sort_array(collect_list(struct(source_no, part))).part AS parts")
-        .where("size(parts) > 0")
-        .selectExpr(f"posexplode({earliest_deadline_first('parts')}) AS (step, source_no)")
-        .selectExpr("*", "row_number() OVER (PARTITION BY source_no ORDER BY step) - 1 AS turn")
-    )
+def _per_source(rows: DataFrame, aggregate: str) -> dict[str | None, int]:
+    found = rows.groupBy("source").agg(F.expr(aggregate)).limit(MAX_SOURCES + 1).collect()
+    if len(found) > MAX_SOURCES:
+        raise ValueError(f"cannot weight more than {MAX_SOURCES} sources; group them first")
+    return {source: value for source, value in found}
 
 
-def _resolution(sources: int) -> int:
-    return min(max(_PARTS_PER_SOURCE * sources, _LEAST_PARTS), MAX_PERIOD - MAX_SOURCES)
+def _with_sources(rows: DataFrame, parts: Mapping[str | None, int], quotas: Mapping[str | None, int]) -> DataFrame:
+    """Keep the rows of the sources that have parts, and add ``source_no``, ``part`` and ``quota``."""
+    sources = literal_table(
+        rows.sparkSession,
+        [(number, name, part, quotas[name]) for number, (name, part) in enumerate(parts.items())],
+        "source_no int, name string, part bigint, quota bigint",
+    )
+    return rows.join(F.broadcast(sources), rows.source.eqNullSafe(sources.name))
 
 
-def _release(block: str, part: str, period: int | str) -> str:
-    return f"({block}) * {period} DIV {part}"
+def _with_slots(blocks: DataFrame, parts: Mapping[str | None, int], slots: int) -> DataFrame:
+    """Keep the rows whose ``block`` lies within the mix, and add its ``slot``."""
+    period = sum(parts.values())
+    pattern = stored(earliest_deadline_first(blocks.sparkSession, list(parts.values()), min(period, slots)), "schedule")
+    # A schedule compresses so well that its file size must not earn it a broadcast.
+    return (
+        blocks.selectExpr("*", "block % part AS turn")
+        .join(pattern.hint("merge"), ["source_no", "turn"])
+        .selectExpr("*", f"block DIV part * {period} + step AS slot")
+        .where(f"slot < {slots}")
+    )
 
 
-def _deadline(block: str, part: str, period: int | str) -> str:
-    return f"(({block} + 1) * {period} + {part} - 1) DIV {part}"
+def _draw(seed: int) -> str:
+    return f"xxhash64(doc_id, {seed})"
 
 
-def _name_order(name: str | None) -> tuple[bool, str]:
-    return name is not None, name or ""
+def _wide(number: int | str) -> str:
+    """SQL for a bigint whose product with another cannot overflow."""
+    return f"CAST({number} AS DECIMAL(19))"

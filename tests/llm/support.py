@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -68,6 +69,15 @@ def smallest_connected(nodes: list[int], links: list[tuple[int, int]]) -> dict[i
     return labels
 
 
+def largest_deviation(order: list, shares: dict) -> float:
+    """The most that a prefix is off a source's share. That peaks right before and after its turns, or at the end."""
+    done, worst = Counter(), 0
+    for slot, source in enumerate(order):
+        worst = max(worst, shares[source] * slot - done[source], done[source] + 1 - shares[source] * (slot + 1))
+        done[source] += 1
+    return max(worst, *(share * len(order) - done[source] for source, share in shares.items()))
+
+
 def runs_python(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return any(word in plan for word in ("Python", "Pandas", "Arrow", "ExistingRDD"))

@@ -6,13 +6,15 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
+from functools import partial
 
 import pytest
 
-from racetrace.llm.mixing import earliest_deadline_first, mix_sources, tempered_recipe, whole_parts
+from racetrace.llm.mixing import documents_of_mix, mix_sources, tempered_recipe, whole_parts
+from racetrace.llm.pfair import MAX_PERIOD, earliest_deadline_first
 from racetrace.llm.queries import source_mix
-from racetrace.session import temporary_settings
-from tests.llm.support import CLASHING, SCATTERED, cluttered, records, runs_python
+from racetrace.session import concurrently, temporary_settings
+from tests.llm.support import CLASHING, SCATTERED, cluttered, largest_deviation, records, runs_python
 from tests.support import frame, tuples
 
 SOURCED = "doc_id bigint, source string, text string"
@@ -28,29 +30,51 @@ def slot_by_slot(weights: dict, slots: int) -> list:
     shares, done, order = {name: Fraction(w, sum(weights.values())) for name, w in weights.items()}, Counter(), []
     for slot in range(slots):
         released = [name for name, share in shares.items() if math.floor(done[name] / share) <= slot]
-        order.append(min(released, key=lambda name: (math.ceil((done[name] + 1) / shares[name]), name)))
+        order.append(min((math.ceil((done[name] + 1) / shares[name]), -shares[name], name) for name in released)[-1])
         done[order[-1]] += 1
     return order
 
 
-def largest_deviation(order: list, shares: dict) -> float:
-    done, worst = Counter(), 0
-    for slots, source in enumerate(order, start=1):
-        done[source] += 1
-        worst = max(worst, *(abs(done[name] - share * slots) for name, share in shares.items()))
-    return worst
-
-
-def test_a_period_follows_the_deadlines_and_deviates_by_less_than_one_block(spark):
+def test_windows_of_any_length_follow_the_deadlines_and_deviate_by_less_than_one_block(spark):
     chance = random.Random(9)
-    cases = [[chance.randint(1, most) for _ in range(chance.randint(1, 9))] for most in (3, 60) for _ in range(150)]
-    cases += [[1], [255, 1], [256, 1], [60] * 9, [700, *[1] * 40]]
-    weights = frame(spark, "parts array<bigint>", [(parts,) for parts in cases])
-    found = tuples(weights.selectExpr("parts", f"{earliest_deadline_first('parts')} AS picks"))
-    assert len(found) == len(cases)
-    for parts, order in found:
-        assert order == slot_by_slot(dict(enumerate(parts)), sum(parts))
+    cases = [[chance.randint(1, chance.choice([3, 90])) for _ in range(chance.randint(2, 25))] for _ in range(30)]
+    cases += [[1], [255, 1], [60] * 9, [700, *[1] * 40], [MAX_PERIOD // 2 - 3, MAX_PERIOD // 3, 10**13, 1]]
+
+    def agrees(parts: list[int], window: int) -> None:
+        found = tuples(earliest_deadline_first(spark.newSession(), parts, 1500, window))
+        order, turns = [source for _, source, _ in found], Counter()
+        assert order == slot_by_slot(dict(enumerate(parts)), 1500)
         assert largest_deviation(order, {source: Fraction(part, sum(parts)) for source, part in enumerate(parts)}) < 1
+        for slot, (step, source, turn) in enumerate(found):
+            assert (step, turn) == (slot, turns[source])
+            turns[source] += 1
+
+    concurrently(spark, [partial(agrees, sorted(parts)[::-1], chance.choice([1, 2, 7, 64, 1024])) for parts in cases])
+
+
+@pytest.mark.parametrize("sizes", [[30_000] * 20 + [62], [int(60_000 / n**1.1) for n in range(1, 41)]])
+def test_a_long_mix_of_uneven_sources_has_no_gaps_and_keeps_the_bound(spark, sizes):
+    sources = frame(spark, "source string, size int", [(f"s{n}", size) for n, size in enumerate(sizes)])
+    docs = sources.selectExpr("source", "explode(sequence(1L, size)) AS doc_id")
+    recipe = tempered_recipe(docs)
+    found = mix_sources(docs, *recipe).select("position", "source").toArrow().sort_by("position").to_pydict()
+    assert found["position"] == list(range(recipe.slots)) and Counter(found["source"]) == recipe.quotas
+    assert largest_deviation(found["source"], {name: quota / recipe.slots for name, quota in recipe.quotas.items()}) < 1
+
+
+def test_a_tiny_fractional_weight_is_kept_exactly(spark):
+    docs = spark.range(400_000).selectExpr("id AS doc_id", "if(id < 100, 'rare', 'common') AS source")
+    rare = mix_sources(docs, {"rare": 0.00001, "common": 0.99999}, slots=300_000).where("source = 'rare'")
+    assert tuples(rare.selectExpr("position DIV 100000", "weight")) == [(0, 0.00001), (1, 0.00001), (2, 0.00001)]
+
+
+def test_the_documents_of_a_mix_are_chosen_without_moving_their_texts(spark, capsys):
+    docs = cluttered(sourced(spark, hot=300, cold=20)).selectExpr("*", "0 AS place", "0 AS name")
+    recipe = tempered_recipe(docs)
+    chosen = documents_of_mix(docs, recipe)
+    chosen.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out and chosen.columns == docs.columns
+    assert tuples(chosen.select("doc_id")) == tuples(mix_sources(docs, *recipe).select("doc_id"))
 
 
 def test_blocks_follow_the_slot_by_slot_schedule(spark):
@@ -80,7 +104,7 @@ def test_the_tempered_recipe_holds_large_sources_back_and_repeats_nothing(spark)
     assert recipe == (quotas, 1027, quotas)
 
 
-def test_every_source_gives_its_exact_quota_over_several_periods(spark):
+def test_every_source_gives_its_exact_quota(spark):
     source = "CASE WHEN id < 9 THEN 'small' WHEN id < 10010 THEN NULL ELSE 'hot' END AS source"
     docs = spark.range(60_000).selectExpr("id AS doc_id", source)
     found = records(mix_sources(docs, *tempered_recipe(docs)))
@@ -96,12 +120,12 @@ def test_a_whole_source_keeps_its_last_short_block(spark):
     assert sorted(row["doc_id"] for row in found) == list(range(21))
 
 
-def test_rounding_loses_little_of_many_sources(spark):
+def test_thousands_of_sources_stay_whole(spark):
     docs = spark.range(3400 * 300).selectExpr("id AS doc_id", "string(id % 3400) AS source")
     mixed = mix_sources(docs, *tempered_recipe(docs))
     summary = mixed.selectExpr("count(*)", "max(slot)", "every(release <= slot AND slot < deadline)")
     count, last, on_time = summary.first()
-    assert count >= 0.99 * 3400 * 300 and last == count - 1 and on_time
+    assert count == 3400 * 300 and last == count - 1 and on_time
 
 
 def test_the_stored_documents_are_mixed_without_python(spark, medium_dir):
@@ -124,5 +148,8 @@ def test_odd_rows(spark):
 
 def test_weights_become_whole_parts():
     assert whole_parts({"b": 0.75, None: 0.25, "c": 0}) == {None: 1, "b": 3}
+    assert whole_parts({"a": Fraction(1, 3), "b": 0.00001}) == {"a": 100_000, "b": 3}
+    rounded = whole_parts({"a": math.pi, "b": math.e})
+    assert sum(rounded.values()) <= MAX_PERIOD and math.isclose(rounded["a"] / rounded["b"], math.pi / math.e)
     with pytest.raises(ValueError, match="negative"):
         whole_parts({"a": -1})
