@@ -13,7 +13,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from racetrace.functions.expressions import literal, named, quoted
+from racetrace.functions.expressions import let, literal, named, quoted
+from racetrace.llm.disclosure import HOLDERS, Disclosure, entity_ranges
 from racetrace.llm.entities import PERSONAL_DATA, EntityKind, entity_spans
 from racetrace.llm.frames import carried, stored
 from racetrace.llm.spans import blanked, located_matches, replaced
@@ -59,10 +60,13 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     rows = carried(docs, ["spans"]).selectExpr("row", f"{entity_spans('row.text', policy.kinds)} AS entities")
     may_change = "row.text IS NOT NULL" if policy.everywhere else "size(entities) > 0"
-    holders = stored(rows.where(may_change).selectExpr("*", "sha2(row.text, 256) AS digest"), "holders")
+    holders = stored(rows.where(may_change).selectExpr("*", "unhex(sha2(row.text, 256)) AS digest"), "holders")
     texts = holders.groupBy("digest").agg(*named(copies="count(*)", text="first(row.text)", entities="first(entities)"))
-    suspects = _with_counted_entities(texts)
-    terms = _term_spans(texts if policy.everywhere else suspects, _disclosures(docs, suspects, policy), policy)
+    mentions = _counted_mentions(texts)
+    suspects = stored(texts.join(entity_ranges(mentions), "digest"), "suspects")
+    uses = _counted_uses(docs, suspects, policy)
+    revealing = Disclosure(policy.max_disclosure, docs.count()).revealing_terms(mentions, uses)
+    terms = _term_spans(texts if policy.everywhere else suspects, revealing, policy)
 
     masks = _spans("entities", "s.kind", "'[' || upper(s.kind) || ']'")
     # Stored lists of spans compress so well that their file size must not earn them a broadcast.
@@ -76,75 +80,57 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return changed.union(unchanged).selectExpr(*columns, "spans")
 
 
-def _with_counted_entities(texts: DataFrame) -> DataFrame:
-    """The distinct texts that hold entities, with these and their numbers of documents as ``counted``.
+def _counted_mentions(texts: DataFrame) -> DataFrame:
+    """Each distinct text's entities, with their numbers of documents.
 
-    Entities that occur in exactly the same texts have the same statistics, so one stands for all. A copied list of
-    thousands of addresses is thus paired with its terms once.
+    Entities that occur in exactly the same texts have the same statistics, so one stands for all.
     """
     names = "array_distinct(transform(entities, s -> s.kind || ':' || lower(s.value)))"
     mentions = stored(texts.selectExpr("digest", "copies", f"explode({names}) AS entity"), "mentions")
     counted = (
         mentions.groupBy("entity")
-        .agg(*named(entity_docs="sum(copies)", holders="bit_xor(xxhash64(digest))"))
+        .agg(*named(entity_docs="sum(copies)", holders=HOLDERS))
         .groupBy("holders", "entity_docs")
         .agg(*named(entity="min(entity)"))
     )
-    by_text = (
-        mentions.join(stored(counted, "entities"), "entity")
-        .groupBy("digest")
-        .agg(*named(counted="collect_list(struct(entity, entity_docs))"))
-    )
-    return stored(texts.join(by_text, "digest"), "suspects")
+    return stored(mentions.join(stored(counted.drop("holders"), "entities"), "entity"), "mentions")
 
 
-def _disclosures(docs: DataFrame, suspects: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``term`` or generalisation that exceeds the threshold, with the entities that it ``discloses``."""
+def _counted_uses(docs: DataFrame, suspects: DataFrame, policy: Policy) -> DataFrame:
+    """Each suspect's distinct terms and generalisations, with their numbers of documents."""
 
-    def with_terms(rows: DataFrame, *kept: str) -> DataFrame:
-        words = f"array_distinct(regexp_extract_all(text, {literal(_TERM)}, 0))"
+    def terms_of(text: str) -> str:
+        words = f"array_distinct(regexp_extract_all({text}, {literal(_TERM)}, 0))"
         broader = f"array_compact(array_distinct(transform(terms, term -> {policy.generalise('term')})))"
-        terms = rows.selectExpr(*kept, f"array_distinct(transform({words}, word -> lower(word))) AS terms")
-        return terms.selectExpr(*kept, f"explode(terms || {broader}) AS term")
-
-    frequencies = stored(with_terms(docs).groupBy("term").agg(*named(term_docs="count(*)")), "frequencies")
-    together = (
-        with_terms(suspects, "copies", "counted")
-        .selectExpr("copies", "term", "inline(counted)")
-        .groupBy("entity", "entity_docs", "term")
-        .agg(*named(joint_docs="sum(copies)"))
-    )
-    information = f"ln({docs.count()} / entity_docs)"
-    disclosing = (
-        together.join(frequencies, "term")
-        .where(f"try_divide({information} + ln(joint_docs / term_docs), {information}) >= {policy.max_disclosure}")
-        .select("term", "entity")
+        return let("terms", f"array_distinct(transform({words}, word -> lower(word)))", f"terms || {broader}")
+
+    counted = docs.selectExpr(f"explode({terms_of('text')}) AS term").groupBy("term").agg(*named(term_docs="count(*)"))
+    # Masking an entity inside a word leaves a remnant, which may be a disclosing term that the text did not hold.
+    remnants = f"array_except({terms_of(blanked('text', 'entities'))}, held)"
+    kept = suspects.drop("text", "entities", "copies").columns
+    return (
+        suspects.selectExpr("*", f"{terms_of('text')} AS held")
+        .selectExpr(*kept, f"stack(2, copies, held, 0L, {remnants}) AS (copies, found)")
+        .selectExpr(*kept, "copies", "explode(found) AS term")
+        .join(stored(counted, "frequencies"), "term")
     )
-    # A common word meets every entity. The join can split such a key only if no grouping relies on its partitions.
-    by_term = stored(disclosing, "pairs").groupBy("term").agg(*named(discloses="collect_list(entity)"))
-    return stored(by_term, "disclosures")
 
 
-def _term_spans(texts: DataFrame, disclosures: DataFrame, policy: Policy) -> DataFrame:
+def _term_spans(texts: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     """By the text's ``digest``, the spans of the ``terms`` that must change in it."""
-
-    def reveals(disclosed: str) -> str:
-        return f"{disclosed} IS NOT NULL" if policy.everywhere else f"arrays_overlap(mentioned, {disclosed}) <=> true"
-
-    mentioned = "array() AS mentioned" if policy.everywhere else "counted.entity AS mentioned"
-    occurrences = (
-        texts.selectExpr("digest", mentioned, f"{blanked('text', 'entities')} AS text")
-        .selectExpr("digest", "mentioned", f"inline({located_matches('text', _TERM)})")
-        .selectExpr("digest", "mentioned", "start", "end", "lower(value) AS term")
+    scope = [] if policy.everywhere else ["digest"]
+    revealing = stored(revealing.select(*scope, "term").distinct(), "revealing")
+    replacements = (
+        revealing.select("*", *named(broader=policy.generalise("term")))
+        .join(revealing.selectExpr(*scope, "term AS broader", "true AS too_narrow"), [*scope, "broader"], "left")
+        .select(*scope, "term", *named(replacement=f"if(broader IS NULL OR too_narrow, {literal(REMOVED)}, broader)"))
     )
-    too_narrow = f"broader IS NULL OR {reveals('broader_discloses')}"
     in_order = "sort_array(collect_list(struct(start, end, replacement)))"
     spans = (
-        occurrences.join(disclosures, "term")
-        .where(reveals("discloses"))
-        .selectExpr("digest", "mentioned", "start", "end", f"{policy.generalise('term')} AS broader")
-        .join(disclosures.toDF("broader", "broader_discloses"), "broader", "left")
-        .selectExpr("digest", "start", "end", f"if({too_narrow}, {literal(REMOVED)}, broader) AS replacement")
+        texts.selectExpr("digest", f"{blanked('text', 'entities')} AS text")
+        .selectExpr("digest", f"inline({located_matches('text', _TERM)})")
+        .selectExpr("digest", "start", "end", "lower(value) AS term")
+        .join(replacements, [*scope, "term"])
         .groupBy("digest")
         .agg(*named(terms=_spans(in_order, "'term'", "s.replacement")))
     )

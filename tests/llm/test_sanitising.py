@@ -8,6 +8,9 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
+from racetrace.llm import disclosure
 from racetrace.llm.entities import listed_names
 from racetrace.llm.queries import personal_data
 from racetrace.llm.sanitising import Policy, sanitise
@@ -129,6 +132,27 @@ def test_near_copies_of_a_long_address_list(spark):
     assert [row["text"] for row in found] == [masked, f"{masked} again", "again and again"]
 
 
+@pytest.mark.parametrize("crowd", [1, 4])
+def test_overlapping_directories_match_plain_python(spark, monkeypatch, crowd):
+    chance = random.Random(8)
+    people = [f"{chance.choice('abc')}{n % 50}x name{n} u{n}@mail.example" for n in range(120)]
+    texts = [" ".join(chance.sample(people, chance.choice([1, 1, 2, 3, 8, 30]))) for _ in range(70)]
+    texts += texts[:9] + [f"name{chance.randrange(120)} or {n}" for n in range(300)]
+    expected = plain_spans(texts)
+    assert 0 < sum(span[0] == "term" for spans in expected for span in spans) < 2 * " ".join(texts).count("@")
+    monkeypatch.setattr(disclosure, "CROWD", crowd)
+    found = sanitised(spark, texts)
+    assert [[(span["kind"], span["start"], span["end"]) for span in row["spans"]] for row in found] == expected
+
+
+def test_a_long_directory_whose_people_all_occur_elsewhere(spark):
+    people = [f"name{n} u{n}@mail.example" for n in range(20_000)]
+    notes = [f"{greeting} {person}" for person in people for greeting in ("ask", "tell")]
+    found = [row["text"] for row in sanitised(spark, [" ".join(people), " ".join(people[1:]), *notes])]
+    assert found[:2] == [" ".join(["nam* [EMAIL]"] * count) for count in (20_000, 19_999)]
+    assert found[2:] == ["ask nam* [EMAIL]", "tell nam* [EMAIL]"] * 20_000
+
+
 def test_odd_rows(spark):
     many = " ".join(f"é u{n}@mail.example" for n in range(20_000))
     runs = "7" * 300_000 + " " + "a" * 300_000 + " @ " + "1 " * 100_000 + "z@" + "b." * 100_000 + "c"
