@@ -6,7 +6,7 @@ key of that point, laid end to end, and cut every ``sequence_length`` tokens. On
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -31,12 +31,18 @@ _PIECES = """doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequ
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, end_id: int, sequence_length: int = 2048, seed: int = 0
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    sequence_length: int = 2048,
+    seed: int = 0,
+    per_source: bool = False,
 ) -> DataFrame:
     """One row per piece of a document, whose ids are those of its text followed by ``end_id``.
 
     A piece holds ``length`` of the ``doc_tokens`` ids of ``doc_id``, from ``start`` on, as little-endian 32-bit
     ``token_bytes``. It lies at ``offset`` in ``sequence_id``. ``tokenizer_file`` is read where the job is started.
+    With ``per_source``, each ``source``, null included, fills sequences of its own, numbered from 0, and is returned.
 
     A null or empty text gives the end id alone, and a long one fills as many sequences as it needs. Documents
     with one ``hilbert_key`` are ordered by a hash of their ids and texts. Every row is packed, also a repeated
@@ -48,14 +54,18 @@ def pack_documents(
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
 
-    encoded = stored(_encoded(docs, definition, end_id, id_type, seed), "tokens")
+    apart = ["source"] if per_source else []
+    encoded = stored(_encoded(docs, apart, definition, end_id, id_type, seed), "tokens")
     encoded = encoded.selectExpr("*", f"shiftleft(hilbert_key, {_TIE_BITS}) + pmod(tie, {1 << _TIE_BITS}) AS sort_key")
-    placed = with_total_before(_with_ranges(encoded), "first", F.col("doc_tokens"), [], ["sort_key", "tie", "doc_id"])
+    # In a struct, a null source is a key like any other.
+    groups = {f"{name}_key": F.struct(name) for name in apart}
+    ranged = _with_ranges(encoded).withColumns(groups)
+    placed = with_total_before(ranged, "first", F.col("doc_tokens"), list(groups), ["sort_key", "tie", "doc_id"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_pieces(batch, id_type, sequence_length) for batch in sliced_batches(batches, "ids"))
+        return (_pieces(batch, apart, id_type, sequence_length) for batch in sliced_batches(batches, "ids"))
 
-    return placed.select("doc_id", "hilbert_key", "first", "ids").mapInArrow(cut, _PIECES)
+    return placed.select("doc_id", "hilbert_key", "first", "ids", *apart).mapInArrow(cut, _with_texts(_PIECES, apart))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:
@@ -91,7 +101,13 @@ def curve_keys(offsets: np.ndarray, ids: np.ndarray, seed: int) -> np.ndarray:
     return hilbert_keys(np.rint(cells), _BITS_PER_DIMENSION)
 
 
-def _encoded(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype, seed: int) -> DataFrame:
+def _with_texts(schema: str, names: Sequence[str]) -> str:
+    return ", ".join([schema, *(f"{name} string" for name in names)])
+
+
+def _encoded(
+    docs: DataFrame, kept: Sequence[str], definition: str, end_id: int, id_type: np.dtype, seed: int
+) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((definition, splits_like_gpt2(definition)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,11 +123,13 @@ def _encoded(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype, s
                     "hilbert_key": curve_keys(offsets, ids, seed),
                     "doc_tokens": np.diff(offsets) + 1,
                     "ids": binary_array(offsets + np.arange(len(offsets)), ended),
+                    **{name: batch[name] for name in kept},
                 }
             )
 
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(doc_id, text) AS tie", "text")
-    return texts.mapInArrow(encode, "doc_id bigint, tie bigint, hilbert_key bigint, doc_tokens bigint, ids binary")
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(doc_id, text) AS tie", "text", *kept)
+    schema = "doc_id bigint, tie bigint, hilbert_key bigint, doc_tokens bigint, ids binary"
+    return texts.mapInArrow(encode, _with_texts(schema, kept))
 
 
 def _with_ranges(encoded: DataFrame) -> DataFrame:
@@ -124,7 +142,7 @@ def _with_ranges(encoded: DataFrame) -> DataFrame:
     return encoded.selectExpr("*", f"coalesce({binary_search}, 0) AS bucket")
 
 
-def _pieces(placed: pa.RecordBatch, id_type: np.dtype, sequence_length: int) -> pa.RecordBatch:
+def _pieces(placed: pa.RecordBatch, kept: Sequence[str], id_type: np.dtype, sequence_length: int) -> pa.RecordBatch:
     byte_offsets, data = text_parts(placed["ids"])
     offsets, first = byte_offsets // id_type.itemsize, placed["first"].to_numpy()
     end = first + np.diff(offsets)
@@ -142,5 +160,6 @@ def _pieces(placed: pa.RecordBatch, id_type: np.dtype, sequence_length: int) ->
             "offset": begin % sequence_length,
             "hilbert_key": placed["hilbert_key"].take(doc),
             "token_bytes": binary_array(piece_offsets, data.view(id_type).astype("<u4")),
+            **{name: placed[name].take(doc) for name in kept},
         }
     )

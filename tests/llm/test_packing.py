@@ -55,8 +55,9 @@ def test_the_encoder_gives_the_ids_of_the_whole_text(name, by_pieces):
 def test_the_stored_documents_fill_their_sequences(spark, small_dir):
     encode = plain_ids(tokenizer_file())
     ids = {row["doc_id"]: np.array([*encode(row["text"]), 1], "<u4") for row in stored_rows(small_dir, "documents")}
-    position, done = 0, Counter()
-    for piece in in_order(records(packed_pieces(spark, small_dir))):
+    position, done, pieces = 0, Counter(), in_order(records(packed_pieces(spark, small_dir)))
+    assert all(earlier["hilbert_key"] <= later["hilbert_key"] for earlier, later in itertools.pairwise(pieces))
+    for piece in pieces:
         doc_id, start, length = piece["doc_id"], piece["start"], piece["length"]
         assert (piece["sequence_id"], piece["offset"]) == divmod(position, 2048)
         assert 0 < length <= 2048 - piece["offset"]

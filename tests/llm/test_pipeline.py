@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from racetrace.llm.corpus import tokenizer_file
-from tests.llm.support import CLASHING, cluttered, invented_words, records
-from tests.support import frame
+from tests.llm.support import CLASHING, cluttered, invented_words, largest_deviation, records
+from tests.support import frame, tuples
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -73,5 +75,22 @@ def test_the_sequences_hold_exactly_the_mix(outputs):
     assert texts == {row["doc_id"]: row["text"] for row in outputs["mixing"]}
 
 
+def test_the_final_sequences_follow_the_mix_and_each_source_its_curve(spark, medium_dir):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    docs = docs.withColumn("source", F.expr("CASE WHEN doc_id % 2 = 0 THEN 'hot' WHEN doc_id % 5 > 0 THEN source END"))
+    mixed = corpus_pipeline.mix_to_target_weights(spark, docs, medium_dir)
+    packed = corpus_pipeline.pack_sequences(spark, mixed, medium_dir)
+    pieces = tuples(packed.select("sequence_id", "offset", "hilbert_key", "doc_id"))
+    source_of = dict(tuples(mixed.select("doc_id", "source")))
+    sequences = list(dict.fromkeys((sequence_id, source_of[doc_id]) for sequence_id, _, _, doc_id in pieces))
+    assert [sequence_id for sequence_id, _ in sequences] == list(range(len(sequences))) and len(sequences) > 100
+
+    order = [source for _, source in sequences]
+    assert largest_deviation(order, {name: Fraction(count, len(order)) for name, count in Counter(order).items()}) < 1
+    for source in set(order):
+        keys = [key for _, _, key, doc_id in pieces if source_of[doc_id] == source]
+        assert keys == sorted(keys)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert records(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))) == []
