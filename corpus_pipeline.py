@@ -15,28 +15,40 @@ from pyspark.sql import functions as F
 
 from racetrace.llm import corpus
 from racetrace.llm.frames import stored
-from racetrace.llm.mixing import mix_sources, tempered_recipe
+from racetrace.llm.mixing import documents_of_mix, interleave_blocks, tempered_recipe
 from racetrace.llm.near_duplicates import drop_near_duplicates
-from racetrace.llm.packing import pack_documents
+from racetrace.llm.packing import assemble_sequences, pack_documents
 from racetrace.llm.quality import fit_quality_model, score_quality
 from racetrace.llm.sanitising import sanitise
 from racetrace.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects, which include all without words."""
+    """Drop the documents that the quality classifier rejects, which include null and empty texts.
+
+    Long texts are scored whole, and a score at the threshold stays. Repeated rows and rows without an id are judged by
+    their texts like any other. Extra columns pass unchanged whatever their names. An empty table stays empty.
+    """
     model = fit_quality_model(docs, corpus.training_labels(spark, sf_dir))
     scored = score_quality(_beside_the_row(docs, "text"), model)
     return scored.where(scored.score >= corpus.MIN_QUALITY_SCORE).select("document.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null and empty texts are copies of each other, and long ones are compared whole. Of repeated rows one stays. A row
+    without an id gives way to a copy that has one. Extra columns pass unchanged. An empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the terms that disclose it, and correct ``n_chars`` where the text changed."""
+    """Replace personal data and the terms that disclose it, and correct ``n_chars`` where the text changed.
+
+    Every row stays, also a repeated one or one without an id. Null and empty texts stay as they are, and long ones are
+    searched whole. Extra columns pass unchanged whatever their names. An empty table stays empty.
+    """
     rows = _beside_the_row(docs, "text")
     masked = sanitise(rows.withColumn("document", rows.document.withField("text", F.lit(""))))
     document = masked.document.withField("text", masked.text)
@@ -47,14 +59,26 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents of a mix that holds large sources back, in the order of the mix."""
-    mixed = mix_sources(_beside_the_row(docs, "doc_id", "source"), *tempered_recipe(docs))
-    return mixed.orderBy("position").select("document.*")
+    """Keep the documents that get a slot in a mix which holds large sources back. This fixes each source's share.
+
+    A null source is a source like any other, and texts play no part. Rows with one id and source stay or go together.
+    Extra columns pass unchanged whatever their names. An empty table stays empty.
+    """
+    return documents_of_mix(docs, tempered_recipe(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids, as pieces of sequences in which similar documents lie side by side."""
-    return pack_documents(docs, corpus.tokenizer_file(), corpus.END_OF_DOCUMENT, corpus.SEQUENCE_LENGTH)
+    """The documents' token ids, as pieces of sequences that are numbered in the order of the mix.
+
+    Each source is packed along the curve, so similar documents lie side by side and only its last sequence has room
+    left. After any number of sequences, every source is less than one sequence from its share of all.
+
+    A null or empty text is one end id, and a long one fills several sequences. Every row is packed, also a repeated one
+    or one without an id or a source. Extra columns are ignored. An empty table gives no pieces.
+    """
+    tokenizer = corpus.tokenizer_file()
+    pieces = pack_documents(docs, tokenizer, corpus.END_OF_DOCUMENT, corpus.SEQUENCE_LENGTH, per_source=True)
+    return interleave_blocks(stored(pieces, "pieces"), "sequence_id")
 
 
 STAGES = [
@@ -82,6 +106,7 @@ def _beside_the_row(docs: DataFrame, *columns: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
     parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
-    parser.add_argument("target", help="a new folder for the pieces")
+    parser.add_argument("target", help="a new folder for the padded sequences")
     arguments = parser.parse_args()
-    run(build_session(), arguments.corpus).write.parquet(arguments.target)
+    packed = run(build_session(), arguments.corpus)
+    assemble_sequences(packed, corpus.END_OF_DOCUMENT, corpus.SEQUENCE_LENGTH).write.parquet(arguments.target)
