@@ -5,18 +5,18 @@ from __future__ import annotations
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from racetrace.functions.expressions import literal, named
 from racetrace.llm.frames import stored
 from racetrace.llm.trie import one_edit_neighbours
-from racetrace.operators.iteration import for_steps
-from racetrace.storage.workspace import materialize
 
-LATIN_WORD = r"[A-Za-zÀ-ÿ]+"
+LATIN_LETTER = "[A-Za-zÀ-ÿ]"
+MIN_LENGTH = 5
 
 
-def word_occurrences(docs: DataFrame, pattern: str = LATIN_WORD) -> DataFrame:
-    """One row of ``doc_id`` and ``word`` per match of a Java pattern in a whole text, with A to Z in lower case.
+def word_occurrences(docs: DataFrame, letter: str = LATIN_LETTER, min_length: int = 1) -> DataFrame:
+    """One row of ``doc_id`` and ``word`` per whole run of at least so many letters in a text, with A to Z lowered.
 
     Null and empty texts have no words. Repeated rows and rows without an id count like any other, and other columns
     are ignored.
@@ -24,11 +24,14 @@ def word_occurrences(docs: DataFrame, pattern: str = LATIN_WORD) -> DataFrame:
     letter_by_letter = f"translate(run, '{ascii_uppercase}', '{ascii_lowercase}')"
     # On pure ASCII the built-in does the same, and is much faster.
     lowered = f"if(octet_length(run) = length(run), lower(run), {letter_by_letter})"
-    runs = docs.selectExpr("doc_id", f"explode(regexp_extract_all(text, {literal(pattern)}, 0)) AS run")
+    pattern = literal(f"{letter}{{{max(min_length, 1)},}}")
+    runs = docs.selectExpr("doc_id", f"explode(regexp_extract_all(text, {pattern}, 0)) AS run")
     return runs.select("doc_id", *named(word=lowered))
 
 
-def group_spellings(occurrences: DataFrame, min_length: int = 5, min_count: int = 3, dominance: float = 2) -> DataFrame:
+def group_spellings(
+    occurrences: DataFrame, min_length: int = MIN_LENGTH, min_count: int = 3, dominance: float = 2
+) -> DataFrame:
     """One row per ``word`` of at least ``min_length`` code points that occurs ``n >= min_count`` times.
 
     ``n_near`` counts the other such words that are one edit away. The most frequent of them, on a tie the first in
@@ -41,7 +44,7 @@ def group_spellings(occurrences: DataFrame, min_length: int = 5, min_count: int
     if dominance <= 1:
         raise ValueError("a form must be more frequent than its variants, or forms could lead in a circle")
     counted = occurrences.where(f"length(word) >= {max(min_length, 1)}").groupBy("word").agg(*named(n="count(*)"))
-    words = for_steps(counted.where(f"n >= {min_count}"), "words")
+    words = stored(counted.where(f"n >= {min_count}"), "words")
     nearest = (
         one_edit_neighbours(words)
         .join(words.toDF("neighbour", "near_n"), "neighbour")
@@ -57,14 +60,15 @@ def group_spellings(occurrences: DataFrame, min_length: int = 5, min_count: int
         "coalesce(n_near, 0) AS n_near",
         f"if({dominates}, best_n, NULL) AS form_n",
     )
-    return materialize(_with_last_roots(stored(forms, "forms")), "spellings", occurrences.sparkSession)
+    return _with_last_roots(stored(forms, "forms"))
 
 
 def _with_last_roots(words: DataFrame) -> DataFrame:
     """Replace each ``root`` by its own root until none has another. Every round doubles the forms followed."""
+    variants = words.where("form IS NOT NULL")
     while True:
-        onward = words.where("form IS NOT NULL").selectExpr("word AS root", "root AS further")
-        followed = stored(words.join(onward, "root", "left"), "roots")
+        onward = variants.selectExpr("word AS root", "root AS further")
+        followed = stored(variants.join(onward, "root", "left"), "roots")
         if followed.where("further IS NOT NULL").isEmpty():
-            return words
-        words = followed.withColumn("root", *named(root="coalesce(further, root)")).select(*words.columns)
+            return words.where("form IS NULL").union(variants)
+        variants = followed.withColumn("root", F.coalesce("further", "root")).select(*words.columns)

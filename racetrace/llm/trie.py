@@ -3,13 +3,14 @@
 Every word starts at a root as the state ``(word, position, node, edits)``. One join per level moves all states down
 the edges of their nodes, and a state that reaches a leaf with exactly one edit has found a neighbour.
 
-Three things keep the levels few and the frontier narrow:
+These keep the levels few and the frontier narrow, and none of them loses a neighbour:
 
+* Words are also stored backwards, so no edit need be spent in the half that comes first (Mihov and Schulz, 2004).
+  Each length and first half thus has a small trie of its own, and there is no bushy top to cross.
+* A word looks for replacements among words of its length, and for deletions among the next shorter ones. An insertion
+  is a deletion seen from the other side.
 * An edge holds all letters up to the next fork, so the number of levels does not follow the length of the words.
-* Each length has a trie of its own. A word looks for replacements in its own, and for deletions in the next shorter
-  one; an insertion is a deletion seen from the other side.
-* Words are also stored backwards, and no edit is spent in the half that comes first (Mihov and Schulz, 2004). The
-  bushy top of a trie is thus crossed on a single path.
+* An edge has a 64-bit filter of the endings below it, and an edit is not spent on one that lacks the word's ending.
 """
 
 from __future__ import annotations
@@ -21,12 +22,13 @@ from pyspark.sql import DataFrame
 from racetrace.functions.expressions import named
 from racetrace.llm.frames import stored
 
-# A node is named by its trie and by the letters that lead to it.
-_NODE = ["backwards", "size", "node"]
+# A node is named by the letters that lead to it, and by the length and the direction of the words below it.
+_NODE = ["node", "size", "backwards"]
 _STATE = ["word", "position", *_NODE, "edits"]
 
 # 1 in the trie of the shorter words, where an edit skips a letter, and 0 where it replaces one.
 _SKIPPED = "(length(word) - size)"
+_REST = "substr(word, position + 1)"
 
 
 def one_edit_neighbours(words: DataFrame) -> DataFrame:
@@ -43,55 +45,72 @@ def one_edit_neighbours(words: DataFrame) -> DataFrame:
 
     word, neighbour = (f"if(backwards, reverse({name}), {name})" for name in ("word", "node"))
     pairs = reduce(DataFrame.union, found).select(*named(a=word, b=neighbour))
-    return pairs.selectExpr("stack(2, a, b, b, a) AS (word, neighbour)").distinct()
+    once = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return once.selectExpr("stack(2, a, b, b, a) AS (word, neighbour)")
 
 
 def _start_states(words: DataFrame) -> DataFrame:
     return (
         words.selectExpr("stack(2, false, word, true, reverse(word)) AS (backwards, word)")
         .selectExpr("*", "explode(array(length(word), length(word) - 1)) AS size")
-        .select("*", *named(position="0", node="''", edits="0"))
+        .select("*", *named(position="int(size DIV 2)", node="left(word, position)", edits="0"))
     )
 
 
 def _next_edges(states: DataFrame) -> DataFrame:
-    """The next level of the edge table: a ``label`` per node and first letter, and whether it ends a word.
+    """The next level of the edge table: a ``label`` per node and ``letter``, and whether it ends a word.
 
     The words below a node are those that have reached it unedited in their own trie. What the smallest and the
     largest of them share, all share.
     """
+    label = f"if(low = high, low, left(low, {_shared('low', 'high')}))"
     return (
         states.where(f"edits = 0 AND {_SKIPPED} = 0")
-        .select(*_NODE, *named(rest="substr(word, position + 1)"))
-        .groupBy(*_NODE, *named(letter="left(rest, 1)"))
-        .agg(*named(low="min(rest)", high="max(rest)"))
-        .select(*_NODE, *named(is_leaf="low = high", label=f"if(low = high, low, left(low, {_shared('low', 'high')}))"))
+        .select(*_NODE, *named(rest=_REST))
+        .groupBy(*_NODE, *named(letter="ascii(rest)"))
+        .agg(*named(low="min(rest)", high="max(rest)", endings=f"bit_or({_bit('substr(rest, 2)')})"))
+        .select(*_NODE, "letter", "endings", *named(is_leaf="low = high", label=label))
     )
 
 
 def _moved(states: DataFrame, edges: DataFrame) -> DataFrame:
     """The states after one more edge. Of those at a leaf, only the ones with exactly one edit stay."""
-    ahead = "substr(word, position + 1, length(label))"
-    may_edit = "edits = 0 AND position + length(label) >= size DIV 2"
-    rest_of_label = f"substr(label, agreed + 2 - {_SKIPPED})"
+    # A state meets all edges of its node, so whole numbers alone decide which are worth a closer look.
+    looking_ahead = named(
+        rest=_REST,
+        skipped=_SKIPPED,
+        own="ascii(rest)",
+        following="ascii(substr(rest, 2))",
+        ending=f"if(edits = 0, {_bit('substr(rest, 2 + skipped)')}, 0)",
+    )
+    # Of two words that differ in a letter at a fork, only the one with the smaller letter needs to find the other.
+    may_turn_off = "if(skipped = 0, letter > own, letter = following) AND endings & ending != 0"
+    agreed = f"if(letter = own, {_shared('left(rest, length(label))', 'label')}, 0)"
     return (
-        states.join(edges, _NODE)
-        .where(f"{ahead} = label OR {may_edit}")
-        .select("*", *named(spent=f"int({ahead} != label)", agreed=f"if(spent = 0, 0, {_shared(ahead, 'label')})"))
-        .where(f"spent = 0 OR startswith(substr(word, position + agreed + 2), {rest_of_label})")
+        states.select("*", *looking_ahead)
+        .join(edges.hint("shuffle_hash"), _NODE)
+        .where(f"letter = own OR {may_turn_off}")
+        .where("edits = 0 OR startswith(rest, label)")
+        # A generator keeps the search for the first difference from being repeated in the join.
+        .selectExpr("*", f"explode(array(if(startswith(rest, label), NULL, {agreed}))) AS agreed")
+        .where("agreed IS NULL OR startswith(substr(rest, agreed + 2), substr(label, agreed + 2 - skipped))")
         .selectExpr(
             "word",
-            f"position + length(label) + spent * {_SKIPPED} AS position",
-            "backwards",
-            "size",
+            "position + length(label) + if(agreed IS NULL, 0, skipped) AS position",
             "node || label AS node",
-            "edits + spent AS edits",
+            "size",
+            "backwards",
+            "edits + int(agreed IS NOT NULL) AS edits",
             "is_leaf",
         )
         .where("NOT is_leaf OR edits + length(word) - position = 1")
     )
 
 
+def _bit(text: str) -> str:
+    return f"shiftleft(1L, hash({text}) & 63)"
+
+
 def _shared(a: str, b: str) -> str:
     """SQL for the number of letters with which two different texts of one length both begin, by binary search."""
     further = "found + shiftleft(1, bit)"
