@@ -107,14 +107,13 @@ def _formatted(parts: pa.RecordBatch, chat: ChatFormat) -> pa.RecordBatch:
         chat.render(((turn["role"], turn["text"]) for turn in row["turns"]), begins=row["part"] == 0)
         for row in parts.to_pylist()
     ]
-    ids, masks = zip(*(chat.encode(text, spans) for text, spans in rendered), strict=True)
-    offsets = offsets_of(np.array([len(tokens) for tokens in ids]))
+    offsets, ids, mask = chat.encode(rendered)
     return pa.record_batch(
         {
             **{name: parts[name] for name in ("conv_id", "part", "is_last")},
             "text": [text for text, _ in rendered],
-            "token_ids": list_array(offsets, np.concatenate(ids)),
-            "loss_mask": list_array(offsets, np.concatenate(masks)),
+            "token_ids": list_array(offsets, ids),
+            "loss_mask": list_array(offsets, mask),
         }
     )
 

@@ -6,15 +6,20 @@ import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import AddedToken, Tokenizer
 
-from racetrace.llm.arrays import run_offsets
+from racetrace.llm.arrays import offsets_of, run_offsets
+from racetrace.llm.tokens import Encoder, splits_like_gpt2
 
 Turn = tuple[str, str]
+# A text, and the first byte and the end of each stretch of it that is learned.
+Rendered = tuple[str, np.ndarray]
 
 _USUAL_ROLES = {"system": ("[SYSTEM]", "[/SYSTEM]"), "user": ("[INST]", "[/INST]"), "assistant": ("", "</s>")}
 
@@ -43,18 +48,18 @@ class Template:
 
 
 class ChatFormat:
-    """A template together with a tokenizer, in whose vocabulary each control string gets one id of its own.
+    """A template together with a byte-level BPE tokenizer, in which each control string gets one id of its own.
 
     Inside a text, a control string of either gets a backslash after its first character, and one more if it has some
     there already. No text can therefore end its turn or forge another, and all other characters stay as they are.
     """
 
     def __init__(self, tokenizer_file: str, template: Template = Template()) -> None:
-        # A post-processor would add tokens, or trim white space off the offsets.
-        plain = dict.fromkeys(("post_processor", "truncation", "padding"))
-        definition = json.loads(Path(tokenizer_file).read_text(encoding="utf-8")) | plain
+        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        if not splits_like_gpt2(self._definition):
+            raise ValueError("the tokenizer must be a plain byte-level BPE, whose tokens spell a text exactly")
         self.template = template
-        self.tokenizer = Tokenizer.from_str(json.dumps(definition))
+        self.tokenizer = Tokenizer.from_str(self._definition)
         self.tokenizer.add_special_tokens([AddedToken(marker, normalized=False) for marker in template.markers()])
 
         controls = [token.content for token in self.tokenizer.get_added_tokens_decoder().values() if token.special]
@@ -78,30 +83,32 @@ class ChatFormat:
         """The text that :meth:`escape` was given."""
         return self._escaped.sub(lambda found: found[0][0], text)
 
-    def render(self, turns: Iterable[Turn], begins: bool = True) -> tuple[str, np.ndarray]:
-        """The text of turns of role and text, and the start and end in it of each stretch that is learned."""
+    def render(self, turns: Iterable[Turn], begins: bool = True) -> Rendered:
+        """Turns of role and text as one text, with the spans that are learned."""
         template = self.template
         pieces, spans = [template.start if begins else ""], []
-        length = len(pieces[0])
+        length = len(pieces[0].encode())
         for role, text in turns:
             named = template.other[0] + self.escape(role) + template.other[1], template.other[2]
             (opening, ending), content = template.roles.get(role, named), self.escape(text)
-            start = length + len(opening)
-            length = start + len(content) + len(ending)
-            end = length if template.learn_ending else start + len(content)
+            start = length + len(opening.encode())
+            said = start + len(content.encode())
+            length = said + len(ending.encode())
+            end = length if template.learn_ending else said
             if role in template.learned and start < end:
                 spans.append((start, end))
             pieces += opening, content, ending
         return "".join(pieces), np.array(spans, np.int64).reshape(-1, 2)
 
-    def encode(self, text: str, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The token ids of a rendered text, and which of them overlap one of the sorted spans."""
-        encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        offsets = np.fromiter(chain.from_iterable(encoding.offsets), np.int64, 2 * len(encoding))
+    def encode(self, rendered: Sequence[Rendered]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For one or more rendered texts: where each one's tokens begin, all token ids, and which overlap a span."""
+        offsets, ids = self._token_ids([text for text, _ in rendered])
+        token_edges = offsets_of(self._token_bytes[ids])
+        spans = np.concatenate([spans + token_edges[offsets[n]] for n, (_, spans) in enumerate(rendered)])
         # A token overlaps a span if more spans start before its end than have ended by its start.
-        started = np.searchsorted(spans[:, 0], offsets[1::2], "left")
-        ended = np.searchsorted(spans[:, 1], offsets[0::2], "right")
-        return np.array(encoding.ids, np.int32), started > ended
+        started = np.searchsorted(spans[:, 0], token_edges[1:], "left")
+        ended = np.searchsorted(spans[:, 1], token_edges[:-1], "right")
+        return offsets, ids, started > ended
 
     def parse(self, text: str) -> list[Turn]:
         """The turns that a text was rendered from."""
@@ -117,3 +124,26 @@ class ChatFormat:
         """What each run of tokens under the mask says, unescaped."""
         runs = (ids[start:end].tolist() for start, end in pairwise(run_offsets(mask)) if mask[start])
         return [self.unescape(self.tokenizer.decode(run, skip_special_tokens=False)) for run in runs]
+
+    def _token_ids(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """What the tokenizer gives for each whole text, but with every distinct word merged only once per task."""
+        pieces = [self._marker.split(text) for text in texts]
+        plain_offsets, ids = self._encoder.encode(pa.array(chain(*(found[::2] for found in pieces)), pa.large_string()))
+        # A control string follows each plain piece, unless that is the last of its text.
+        first_pieces = offsets_of(np.array([len(found) // 2 + 1 for found in pieces]))
+        control_ids = [self.tokenizer.token_to_id(marker) for found in pieces for marker in found[1::2]]
+        ids = np.insert(ids.astype(np.int32), np.delete(plain_offsets, first_pieces), control_ids)
+        return plain_offsets[first_pieces] + first_pieces - np.arange(len(first_pieces)), ids
+
+    @cached_property
+    def _encoder(self) -> Encoder:
+        return Encoder(self._definition, by_pieces=True)
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The length of each token. An ordinary one is spelled with one character per byte."""
+        lengths = np.zeros(max((vocabulary := self.tokenizer.get_vocab()).values()) + 1, np.int64)
+        lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        for marker in self.template.markers():
+            lengths[vocabulary[marker]] = len(marker.encode())
+        return lengths

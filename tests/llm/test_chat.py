@@ -53,7 +53,8 @@ def test_a_conversation_worked_by_hand(spark, chat):
 @given(turns=st.lists(st.tuples(ROLES, TEXTS), min_size=1, max_size=5))
 def test_any_turns_read_back_and_the_mask_holds_exactly_the_answers(chat, turns):
     text, spans = chat.render(turns)
-    ids, mask = chat.encode(text, spans)
+    _, ids, mask = chat.encode([(text, spans)])
+    assert ids.tolist() == chat.tokenizer.encode(text, add_special_tokens=False).ids
     answers = [said for role, said in turns if role == "assistant" and said]
     assert chat.parse(chat.tokenizer.decode(ids.tolist(), skip_special_tokens=False)) == turns
     assert chat.learned_texts(ids, mask) == answers
@@ -67,7 +68,7 @@ def test_another_template_can_learn_where_an_answer_ends():
     turns = [("human", "<|done|>"), ("model", "Yes"), ("model", "")]
     text, spans = chat.render(turns)
     assert chat.parse(text) == turns
-    assert chat.learned_texts(*chat.encode(text, spans)) == ["Yes<|done|>", "<|done|>"]
+    assert chat.learned_texts(*chat.encode([(text, spans)])[1:]) == ["Yes<|done|>", "<|done|>"]
 
 
 @pytest.mark.parametrize("roles", [{"a": ("<<a>>", "</a>")}, {"a": ("<a>", "<end>"), "b": ("<b>", "<end>")}])
@@ -85,7 +86,7 @@ def test_the_parts_of_a_long_conversation_are_exactly_the_whole(spark, chat, eit
     text, spans = chat.render(said)
     assert len(parts) > 20 and [row["is_last"] for row in parts] == [False] * (len(parts) - 1) + [True]
     assert "".join(row["text"] for row in parts) == text
-    for column, whole in zip(("token_ids", "loss_mask"), chat.encode(text, spans), strict=True):
+    for column, whole in zip(("token_ids", "loss_mask"), chat.encode([(text, spans)])[1:], strict=True):
         assert [value for row in parts for value in row[column]] == whole.tolist()
     assert audited(chat, formatted) == [expected_audit(7, said), expected_audit(8, [("assistant", "short")])]
 

@@ -52,7 +52,7 @@ def target_of(spark, texts: list[str | None]):
     return documents(spark, list(enumerate(texts))).drop("doc_id")
 
 
-@given(st.lists(st.none() | st.text("aZ9 _\x00\x7fÉ😀", max_size=30), max_size=6), st.integers(1, 4), st.integers(1, 50))
+@given(st.lists(st.none() | st.text("aZ9 _\x00\x7fÉ😀"), max_size=6), st.integers(1, 4), st.integers(1, 50))
 def test_no_ngram_crosses_texts_or_is_lost_between_stretches(texts, longest, stretch):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(hashed_ngrams, "_STRETCH_BYTES", stretch)
