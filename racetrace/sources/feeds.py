@@ -95,7 +95,7 @@ class LiveFeeds:
         """Make the requests whenever the result is computed; store it before using it twice.
 
         A rate limit makes each feed sequential anyway, so one task owns the feed and its clock, and the
-        limit holds across all workers. A task takes turns among its feeds, so their pauses overlap.
+        limit holds across all workers. A task calls whichever of its feeds is due, so their pauses overlap.
         """
         width = shuffle_width(requests.sparkSession)
         requests = requests.distinct()

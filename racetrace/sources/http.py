@@ -5,10 +5,14 @@ This module is shipped to the workers by value, so it imports nothing else from
 
 from __future__ import annotations
 
+import heapq
 import time
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from http.client import HTTPException
+from itertools import islice
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
@@ -26,6 +30,52 @@ CALL_LOG = pa.schema(
 )
 
 
+# A task looks this many requests ahead, so that it finds other feeds' requests behind those of a stalled one.
+_LOOKAHEAD = 100_000
+
+
+class _DueCalls:
+    """The requests that wait in a task, by the time at which their feed may next be called.
+
+    A feed offers one request at a time, in the given order, and none while it is being called.
+    """
+
+    def __init__(self, not_before: float) -> None:
+        self.waiting = 0
+        self._not_before = not_before
+        self._free_at: dict[str, float] = {}
+        self._requests: dict[str, deque[dict]] = {}
+        self._heap: list[tuple[float, str, int]] = []
+
+    def add(self, row: dict) -> None:
+        feed = row["base_url"]
+        if feed not in self._requests:
+            heapq.heappush(self._heap, (self._free_at.pop(feed, self._not_before), feed, 0))
+        self._requests.setdefault(feed, deque()).append(row)
+        self.waiting += 1
+
+    def seconds_to_next(self) -> float | None:
+        """How long until a call is due; None if every feed with requests is being called."""
+        return max(0.0, self._heap[0][0] - time.monotonic()) if self._heap else None
+
+    def take(self) -> tuple[dict, int]:
+        """The request that is due first, and the number of attempts that it has had."""
+        _, feed, attempts = heapq.heappop(self._heap)
+        return self._requests[feed][0], attempts
+
+    def retry(self, feed: str, due: float, attempts: int) -> None:
+        heapq.heappush(self._heap, (due, feed, attempts))
+
+    def finish(self, feed: str, free_at: float) -> None:
+        self.waiting -= 1
+        self._requests[feed].popleft()
+        if self._requests[feed]:
+            heapq.heappush(self._heap, (free_at, feed, 0))
+        else:
+            del self._requests[feed]
+            self._free_at[feed] = free_at
+
+
 @dataclass(frozen=True)
 class CallPolicy:
     """How to treat a feed.
@@ -35,30 +85,62 @@ class CallPolicy:
         timeout: seconds to wait for a response.
         attempts: calls per request at most; only timeouts, 429 and 5xx are tried again.
         backoff: seconds before the second attempt, doubling with each further one.
+        max_in_flight: how many feeds a task calls at once, which also bounds the responses that it holds.
     """
 
     min_interval: float = 0.3
     timeout: float = 10.0
     attempts: int = 3
     backoff: float = 1.0
+    max_in_flight: int = 8
+
+    def __post_init__(self) -> None:
+        if min(self.attempts, self.max_in_flight) < 1:
+            raise ValueError("a policy needs at least one attempt and one call in flight")
 
     def call_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Make a task's requests in order, handing each call's log row back to Spark at once."""
+        """Make a task's requests, handing each call's log row back to Spark at once."""
+        return (pa.RecordBatch.from_pylist([call], CALL_LOG) for call, _ in self.calls(batches))
+
+    def calls(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, bool]]:
+        """Each call's log row as soon as it has ended, and whether it is the last for its request.
+
+        The feed that has been due longest goes next. One that is slow, pausing or backing off holds up no other.
+        """
+        rows = (row for batch in batches for row in batch.to_pylist())
         # A feed's first call waits too: this task may be the retry of one that has just called it.
-        task_started = time.monotonic()
-        last_call: dict[str, float] = {}
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            feed = row["base_url"]
-            for attempt in range(self.attempts):
-                pause = max(self.min_interval, self.backoff * 2 ** (attempt - 1) if attempt else 0.0)
-                time.sleep(max(0.0, last_call.get(feed, task_started) + pause - time.monotonic()))
-                called_at = time.time_ns() // 1000
-                last_call[feed] = time.monotonic()
-                status, body = self._get(feed + row["request"])
-                logged = {**row, "response_id": called_at, "fetched_at": called_at, "status": status, "body": body}
-                yield pa.RecordBatch.from_pylist([logged], CALL_LOG)
-                if status is not None and status != 429 and status < 500:
-                    break
+        queue = _DueCalls(time.monotonic() + self.min_interval)
+        in_flight: dict[Future, int] = {}
+        with ThreadPoolExecutor(self.max_in_flight) as pool:
+            while True:
+                for row in islice(rows, _LOOKAHEAD - queue.waiting):
+                    queue.add(row)
+                if not queue.waiting:
+                    return
+                while len(in_flight) < self.max_in_flight and queue.seconds_to_next() == 0:
+                    row, earlier_attempts = queue.take()
+                    in_flight[pool.submit(self._call, row)] = earlier_attempts + 1
+                if not in_flight:
+                    time.sleep(queue.seconds_to_next())
+                    continue
+                patience = queue.seconds_to_next() if len(in_flight) < self.max_in_flight else None
+                for ended in wait(in_flight, patience, FIRST_COMPLETED).done:
+                    started, call = ended.result()
+                    yield call, self._settle(queue, call, started, in_flight.pop(ended))
+
+    def _settle(self, queue: _DueCalls, call: dict, started: float, attempts: int) -> bool:
+        """Say when the feed is due again, and return whether the request is done with."""
+        status, feed = call["status"], call["base_url"]
+        if attempts < self.attempts and (status is None or status == 429 or status >= 500):
+            queue.retry(feed, started + max(self.min_interval, self.backoff * 2 ** (attempts - 1)), attempts)
+            return False
+        queue.finish(feed, started + self.min_interval)
+        return True
+
+    def _call(self, row: dict) -> tuple[float, dict]:
+        called_at, started = time.time_ns() // 1000, time.monotonic()
+        status, body = self._get(row["base_url"] + row["request"])
+        return started, {**row, "response_id": called_at, "fetched_at": called_at, "status": status, "body": body}
 
     def _get(self, url: str) -> tuple[int | None, str | None]:
         """The status, None without a response, and the body, None unless it is UTF-8."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import io
 import json
+import threading
+import time
 from itertools import pairwise
 from urllib.error import HTTPError
 
@@ -84,3 +86,44 @@ def test_only_passing_failures_are_tried_again(monkeypatch, outcomes, logged):
     calls = pa.Table.from_batches(CallPolicy(min_interval=0, backoff=0.001).call_all(iter([requests]))).to_pylist()
     assert [(call["status"], call["body"]) for call in calls] == logged
     assert all(earlier["response_id"] < later["response_id"] for earlier, later in pairwise(calls))
+
+
+def called(monkeypatch, get, policy: CallPolicy, requests: list[tuple[str, str]]) -> dict[str, list[tuple[str, float]]]:
+    """Each feed's requests with the seconds at which they were made, when ``get`` stands in for the network."""
+    monkeypatch.setattr(CallPolicy, "_get", lambda self, url: get(url))
+    batch = pa.record_batch(list(zip(*requests, strict=True)), ["base_url", "request"])
+    began, by_feed = time.time_ns() // 1000, {}
+    for call in pa.Table.from_batches(policy.call_all(iter([batch]))).to_pylist():
+        by_feed.setdefault(call["base_url"], []).append((call["request"], (call["response_id"] - began) / 1e6))
+    return by_feed
+
+
+def test_failing_and_hanging_feeds_delay_no_other_and_the_spacing_holds(monkeypatch):
+    def get(url: str) -> tuple[int, str]:
+        time.sleep(3 if url == "hanging/0" else 0)
+        return 503 if url == "failing/0" else 200, "[]"
+
+    requests = [(f"{feed}/", str(n)) for feed in ("failing", "hanging", "sound") for n in range(4)]
+    calls = called(monkeypatch, get, CallPolicy(attempts=2, backoff=3), requests)
+    assert [request for request, _ in calls["failing/"]] == ["0", "0", "1", "2", "3"]
+    assert calls["sound/"][-1][1] < 3 <= min(calls["failing/"][1][1], calls["hanging/"][1][1])
+    assert all(later - earlier >= 0.3 for made in calls.values() for (_, earlier), (_, later) in pairwise(made))
+
+
+def test_calls_in_flight_and_the_lookahead_are_bounded(monkeypatch):
+    active, seen, lock = [], [], threading.Lock()
+
+    def get(url: str) -> tuple[int, str]:
+        with lock:
+            active.append(url.partition("/")[0])
+            seen.append(list(active))
+        time.sleep(0.05)
+        with lock:
+            active.remove(url.partition("/")[0])
+        return 200, "[]"
+
+    monkeypatch.setattr(http, "_LOOKAHEAD", 5)
+    requests = [(f"{feed}/", str(n)) for n in range(3) for feed in range(8)]
+    calls = called(monkeypatch, get, CallPolicy(min_interval=0.2, max_in_flight=3), requests)
+    assert len(seen) == 24 and max(map(len, seen)) == 3 and all(len(set(feeds)) == len(feeds) for feeds in seen)
+    assert all(later - earlier >= 0.2 for made in calls.values() for (_, earlier), (_, later) in pairwise(made))
