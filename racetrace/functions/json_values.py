@@ -14,7 +14,8 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 
 from racetrace.functions.expressions import let, literal, quoted
 
-_ACCEPTS_INTEGERS, _JSON_KEY, _BESIDES = "accepts_integers", "json_key", "besides"
+# The keys of a field's metadata that say how it is decoded.
+ACCEPTS_INTEGERS, JSON_KEY, _BESIDES = "accepts_integers", "json_key", "besides"
 
 # The variant types that fit each column type.
 _FITTING = {
@@ -30,12 +31,12 @@ _STRICT = f"'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'ma
 
 def text_or_integer(name: str) -> StructField:
     """A text field that also takes JSON integers, as decimal text."""
-    return StructField(name, StringType(), metadata={_ACCEPTS_INTEGERS: True})
+    return StructField(name, StringType(), metadata={ACCEPTS_INTEGERS: True})
 
 
 def renamed(field: StructField, name: str) -> StructField:
     """The same JSON key under another column name."""
-    return StructField(name, field.dataType, metadata={_JSON_KEY: field.name, **field.metadata})
+    return StructField(name, field.dataType, metadata={JSON_KEY: field.name, **field.metadata})
 
 
 def other_fields(name: str, besides: Sequence[str]) -> StructField:
@@ -110,7 +111,7 @@ def _typed(element: str, field: StructField) -> str:
         others = f"map_filter({_as_map(element)}, (key, value) -> NOT array_contains({declared}, key))"
         return let("others", others, "IF(size(others) = 0, NULL, to_json(others))")
 
-    key = field.metadata.get(_JSON_KEY, field.name)
+    key = field.metadata.get(JSON_KEY, field.name)
     # A path finds a key without copying the others, but cannot spell every key.
     is_plain = re.fullmatch(r"\w+", key, re.ASCII)
     located = f"{element}, '$.{key}'" if is_plain else f"{_as_map(element)}[{literal(key)}], '$'"
@@ -118,7 +119,7 @@ def _typed(element: str, field: StructField) -> str:
         return f"try_variant_get({located})"
     if field.dataType not in _FITTING:
         raise TypeError(f"cannot decode field {field.name!r} as {field.dataType.simpleString()}")
-    fitting = _FITTING[field.dataType] + (("BIGINT",) if field.metadata.get(_ACCEPTS_INTEGERS) else ())
+    fitting = _FITTING[field.dataType] + (("BIGINT",) if field.metadata.get(ACCEPTS_INTEGERS) else ())
     found = f"substring_index(schema_of_variant(try_variant_get({located})), '(', 1)"
     return (
         f"CASE WHEN {found} IN ({', '.join(map(repr, fitting))}) "
