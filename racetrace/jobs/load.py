@@ -16,7 +16,7 @@ from racetrace.sources import resources
 from racetrace.sources.feeds import Feeds, RecordedFeeds
 from racetrace.sources.resources import UNDECLARED
 from racetrace.sources.responses import unpack
-from racetrace.sources.tables import GROUP_KEYS, Tables
+from racetrace.sources.tables import GROUP_KEYS, Tables, read_layers
 from racetrace.storage.formats import PARQUET, empty_frame
 from racetrace.storage.versioned import FULL, INITIAL, REPLACE_KEYS, Versions
 from racetrace.storage.workspace import materialize, work_folder
@@ -60,15 +60,20 @@ class SeasonStore:
             self.publish(lambda name: empty_frame(self.spark, STORED_SCHEMAS[name]), INITIAL)
 
     def publish(self, rows_of: Callable[[str], DataFrame], kind: str = FULL) -> None:
-        """Write every table, with nulls in the columns that it lacks, and only then mark the new version ready."""
+        """Write every table, with nulls in the columns that it lacks, and only then mark the new version ready.
 
-        def write(name: str, folder: str) -> None:
-            typed = empty_frame(self.spark, STORED_SCHEMAS[name])
-            rows = typed.unionByName(rows_of(name), allowMissingColumns=True).select(*typed.columns)
-            PARQUET.write(rows, f"{folder}/{name}.parquet")
+        Once refreshes have piled up, the small new ones are merged, so that a table is always read from few layers.
+        """
+        self._write(rows_of, kind)
+        if newest := self.versions.worth_merging():
+            layers = [version.folder for version in newest]
 
-        with self.versions.writing(kind) as folder:
-            concurrently(self.spark, [partial(write, name, folder) for name in STORED_SCHEMAS])
+            def merged(name: str) -> DataFrame:
+                if name not in GROUP_KEYS:
+                    return self.table(name)
+                return read_layers(self.spark, layers, name, STORED_SCHEMAS[name]).orderBy(GROUP_KEYS[name], "src_seq")
+
+            self._write(merged, FULL if newest == self.versions.current() else REPLACE_KEYS, newest[0].since)
 
     def fill(self, tables: Tables) -> None:
         """Start over from stored tables, whose rows come from no known feed."""
@@ -104,6 +109,15 @@ class SeasonStore:
             )
         )
 
+    def _write(self, rows_of: Callable[[str], DataFrame], kind: str, since: int | None = None) -> None:
+        def write(name: str, folder: str) -> None:
+            typed = empty_frame(self.spark, STORED_SCHEMAS[name])
+            rows = typed.unionByName(rows_of(name), allowMissingColumns=True).select(*typed.columns)
+            PARQUET.write(rows, f"{folder}/{name}.parquet")
+
+        with self.versions.writing(kind, since=since) as folder:
+            concurrently(self.spark, [partial(write, name, folder) for name in STORED_SCHEMAS])
+
 
 def load_season(
     spark: SparkSession, feeds: Feeds, year: int, target: str, keep_undeclared: bool = False

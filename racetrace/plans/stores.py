@@ -10,11 +10,13 @@ from racetrace import schemas
 from racetrace.functions.expressions import literal, named
 from racetrace.jobs import stages
 from racetrace.jobs.handoff import transfer
+from racetrace.jobs.layouts import BucketedLog, PartitionedLog
 from racetrace.plans.defaults import YEAR
 from racetrace.session import concurrently
 from racetrace.sources.tables import Tables
 from racetrace.storage.catalog import Database
 from racetrace.storage.formats import JSON_RECORDS
+from racetrace.storage.partitioned import ROWS_PER_PARTITION
 from racetrace.storage.versioned import VersionedTable
 from racetrace.storage.workspace import materialize, work_folder
 
@@ -48,13 +50,29 @@ def table_create_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_query(spark: SparkSession, data_dir: str, sql: str = RECORDS_PER_SESSION, year: int = YEAR) -> DataFrame:
     """Run SQL on the season tables by name, without copying them; by default, count a season's records."""
-    tables = Tables(spark, data_dir)
     with Database.temporary(spark) as database:
-        for name, rows in tables.season().items():
-            database.attach(name, rows.schema, tables.plain_path(name))
+        Tables(spark, data_dir).attach(database)
         return database.query(sql, year=year)
 
 
+def partitioned_session_filter(
+    spark: SparkSession, data_dir: str, condition: str = "session_name = 'Race'", least_partitions: int = 32
+) -> DataFrame:
+    """Store the log in partitions, and read the flat rows of any selection of sessions from only the ones it needs."""
+    tables, stored = Tables(spark, data_dir), PartitionedLog(spark, work_folder(spark, "partitioned"))
+    stored.publish(tables, min(ROWS_PER_PARTITION, tables.positions.count() // least_partitions + 1))
+    return stored.flat(condition).select(*schemas.SESSION_DATA.names)
+
+
+def bucketed_session_join(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """Store the calendar and the log as bucketed catalog tables, and read the flat table without a shuffle."""
+    stored = BucketedLog(spark, work_folder(spark, "bucketed"))
+    stored.publish(Tables(spark, data_dir), buckets)
+    with Database.temporary(spark) as database:
+        stored.attach(database)
+        return database.table("session_data")
+
+
 def json_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the weather readings as JSON objects with named fields."""
     export = VersionedTable(spark, work_folder(spark, "weather"), schemas.WEATHER, file_format=JSON_RECORDS)

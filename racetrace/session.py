@@ -19,6 +19,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join may rely on the order of a bucket that is one sorted file.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Python tasks get their rows in batches that stay small even when the rows are long texts.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Unlike the legacy INT96 type, this one has statistics that filters on time can use.

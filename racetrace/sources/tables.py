@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,9 @@ from pyspark.sql.types import StructType
 from racetrace import schemas
 from racetrace.session import configure
 from racetrace.storage import folders
+from racetrace.storage.catalog import Database
 from racetrace.storage.formats import PARQUET
 from racetrace.storage.versioned import VersionedTable, layers_of, overlaid
-from racetrace.storage.workspace import work_folder
 
 # The four tables of a season, each with the column by which a refresh replaces groups of its rows.
 GROUP_KEYS = {
@@ -104,14 +105,28 @@ class Tables:
         """Any of the folder's tables, with the given columns."""
         if name not in GROUP_KEYS:
             return PARQUET.read(self.spark, schema, f"{self.folder}/{name}.parquet")
+        return read_layers(self.spark, layers_of(self.spark, self.folder), name, schema)
+
+    def attach(self, database: Database) -> None:
+        """Offer the season tables to SQL under their names, without copying them; after a refresh, as views."""
         layers = layers_of(self.spark, self.folder)
-        rows = [PARQUET.read(self.spark, schema, f"{folder}/{name}.parquet") for folder in layers]
-        # A changed group always has rows, so these also say which groups to hide.
-        return overlaid([(layer, layer.select(GROUP_KEYS[name]).distinct()) for layer in rows], [GROUP_KEYS[name]])
-
-    def plain_path(self, name: str) -> str:
-        """A path whose files hold all of a season table; after a refresh, that of a new copy."""
-        if len(layers_of(self.spark, self.folder)) == 1:
-            return f"{self.folder}/{name}.parquet"
-        PARQUET.write(getattr(self, name), copy := work_folder(self.spark, name))
-        return copy
+        for name, rows in self.season().items():
+            tables = [name] if len(layers) == 1 else [f"{name}_layer{number}" for number in range(len(layers))]
+            for table, folder in zip(tables, layers, strict=True):
+                database.attach(table, rows.schema, f"{folder}/{name}.parquet")
+            if len(layers) > 1:
+                each = [f"SELECT *, {n} AS layer FROM {database.full_name(table)}" for n, table in enumerate(tables)]
+                stored, later, key = " UNION ALL ".join(each), " UNION ALL ".join(each[1:]), GROUP_KEYS[name]
+                database.define(
+                    name,
+                    f"""SELECT * EXCEPT (layer) FROM ({stored}) AS stored
+                        ANTI JOIN (SELECT {key}, max(layer) AS layer FROM ({later}) GROUP BY {key}) AS later
+                        ON stored.{key} <=> later.{key} AND stored.layer < later.layer""",
+                )
+
+
+def read_layers(spark: SparkSession, layers: Sequence[str], name: str, schema: StructType) -> DataFrame:
+    """A season table from folders, oldest first, each of which replaces whole groups of those before it."""
+    rows = [PARQUET.read(spark, schema, f"{folder}/{name}.parquet") for folder in layers]
+    # A changed group always has rows, so these also say which groups to hide.
+    return overlaid([(layer, layer.select(GROUP_KEYS[name]).distinct()) for layer in rows], [GROUP_KEYS[name]])

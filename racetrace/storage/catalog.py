@@ -5,16 +5,29 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from racetrace.functions.expressions import literal, quoted
+from racetrace.functions.expressions import listed, literal, quoted
 from racetrace.storage.folders import qualified
 from racetrace.storage.workspace import work_folder
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A layout of so many files, to which rows are dealt by the hash of the columns that they are also sorted by."""
+
+    count: int
+    columns: tuple[str, ...]
+
+    def clause(self) -> str:
+        """The layout as part of a table's definition."""
+        return f"CLUSTERED BY ({listed(self.columns)}) SORTED BY ({listed(self.columns)}) INTO {self.count:d} BUCKETS"
+
+
 class Database:
     """A catalog database of Parquet tables, created at ``folder`` if it does not exist."""
 
@@ -35,19 +48,33 @@ class Database:
 
     def create_if_absent(self, table: str, schema: StructType) -> None:
         """Create an empty typed table. An existing one keeps its rows and its schema."""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._full_name(table)} ({schema.toDDL()}) USING parquet")
-
-    def attach(self, table: str, schema: StructType, path: str) -> None:
-        """Give a name to Parquet files that stay where they are and are not the database's own."""
-        self.spark.catalog.createTable(self._full_name(table), qualified(self.spark, path), "parquet", schema)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({schema.toDDL()}) USING parquet")
+
+    def attach(self, table: str, schema: StructType, path: str, buckets: Buckets | None = None) -> None:
+        """Give a name to Parquet files that stay where they are, in place of any other files attached under it."""
+        name, catalog = self.full_name(table), self.spark.catalog
+        if catalog.tableExists(name) and catalog.getTable(name).tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {name}")
+        layout, location = "" if buckets is None else buckets.clause(), literal(qualified(self.spark, path))
+        self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION {location}")
+
+    def write_buckets(self, table: str, rows: DataFrame, buckets: Buckets, path: str) -> None:
+        """Write a new attached table to a new folder, with one sorted file per bucket."""
+        writer = rows.repartition(buckets.count, *buckets.columns).write.option("path", qualified(self.spark, path))
+        writer = writer.bucketBy(buckets.count, *buckets.columns).sortBy(*buckets.columns)
+        writer.saveAsTable(self.full_name(table), format="parquet")
+
+    def define(self, view: str, sql: str) -> None:
+        """Create or replace a view. Its SQL names tables in full."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(view)} AS {sql}")
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
         """Replace a table's rows and schema with exactly those of ``rows``."""
-        rows.write.saveAsTable(self._full_name(table), format="parquet", mode="overwrite")
+        rows.write.saveAsTable(self.full_name(table), format="parquet", mode="overwrite")
 
     def table(self, table: str) -> DataFrame:
         """A stored table."""
-        return self.spark.table(self._full_name(table))
+        return self.spark.table(self.full_name(table))
 
     def query(self, sql: str, **parameters: object) -> DataFrame:
         """Run SQL in which plain table names mean this database's tables and ``:name`` a parameter."""
@@ -77,5 +104,6 @@ class Database:
         profiles = reduce(DataFrame.union, map(columns_of, tables))
         return profiles.select("table_name", "column_name", "data_type", "row_count", "non_null")
 
-    def _full_name(self, table: str) -> str:
+    def full_name(self, table: str) -> str:
+        """The name by which SQL finds a table from any database."""
         return f"{quoted(self.name)}.{quoted(table)}"

@@ -28,7 +28,8 @@ INITIAL, FULL, APPEND, UPSERT, REPLACE_KEYS = "initial", "full", "append", "upse
 
 MAX_PENDING_CHANGES = 16
 
-_FOLDER_NAME = re.compile(r"(\d{8})-([a-z]+)(?:\.(\d{8}))?(?:-(.+))?")
+# A version's number, its kind, the first number that it stands for, and its tag.
+FOLDER_NAME = re.compile(r"(\d{8})-([a-z]+)(?:\.(\d{8}))?(?:-(.+))?")
 
 
 @dataclass(frozen=True)
@@ -99,14 +100,14 @@ class Versions:
         folders.mark_ready(self.spark, folder)
 
     def _all(self) -> list[Version]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, folders.children(self.spark, self.root)))
+        matches = filter(None, map(FOLDER_NAME.fullmatch, folders.children(self.spark, self.root)))
         return [Version(int(m[1]), m[2], int(m[3] or m[1]), m[4], f"{self.root}/{m[0]}") for m in matches]
 
 
 def layers_of(spark: SparkSession, folder: str) -> list[str]:
     """The folders that make up the state after a change by key, given that change's folder. Any other stands alone."""
     root, _, name = folder.rstrip("/").rpartition("/")
-    match = _FOLDER_NAME.fullmatch(name)
+    match = FOLDER_NAME.fullmatch(name)
     if match is None or match[2] != REPLACE_KEYS:
         return [folder]
     return [version.folder for version in Versions(spark, root).current(before=int(match[1]) + 1)]
@@ -156,9 +157,9 @@ class VersionedTable:
         if not self.versions.current():
             self._write(INITIAL, self._format.read(self.spark, self.schema))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make these rows the whole table."""
-        self._write(FULL, rows)
+        self._write(FULL, rows, tag)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows."""

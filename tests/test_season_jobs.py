@@ -7,12 +7,14 @@ import pytest
 from racetrace import schemas
 from racetrace.jobs.call_log import CallLog, crawl_into_log, retry_unanswered
 from racetrace.jobs.crawl import crawl_season
-from racetrace.jobs.load import SeasonStore, load_season, refresh_season
+from racetrace.jobs.load import STORED_SCHEMAS, SeasonStore, load_season, refresh_season
 from racetrace.jobs.season import run_season
 from racetrace.plans.loading import undeclared_fields_load
+from racetrace.plans.stores import table_query
 from racetrace.plans.timelines import forward_fill
 from racetrace.sources.feeds import CallByCallReplay, RecordedFeeds
 from racetrace.sources.tables import Tables
+from racetrace.storage import versioned
 from tests.support import FEED, at, call, frame, position, tuples, write_tables
 
 BROKEN = "https://two.example/"
@@ -142,7 +144,9 @@ def test_a_refresh_changes_the_four_tables_together_and_writes_only_what_changed
     assert tuples(tables.weather.select("meeting_key")) == [(1,), (2,)]
     assert tuples(forward_fill(spark, store.folder())) == [(10, 1, 7, 2), (10, 2, 7, 1), (20, 1, 9, 9)]
     assert spark.read.parquet(f"{store.folder()}/positions.parquet").count() == 2
-    assert spark.read.parquet(tables.plain_path("positions")).count() == 3
+    queried = table_query(spark, store.folder(), "SELECT session_key, position FROM positions")
+    assert tuples(queried) == [(10, 1), (10, 2), (20, 9)]
+    assert all(str(tmp_path / "store") in file for file in queried.inputFiles())
 
     files = set((tmp_path / "store").rglob("*"))
     refresh_season(store, frame(spark, schemas.RESPONSES, CALLS), 2023)
@@ -163,3 +167,19 @@ def test_undeclared_fields_are_kept_only_on_request(spark, tmp_path):
     ]
     store = load_season(spark, RecordedFeeds(Tables(spark, folder).responses), 2023, str(tmp_path / "store"))
     assert tuples(store.table("weather").select("date", "undeclared")) == [(None, None), ("x", None)]
+
+
+def test_a_store_that_is_refreshed_again_and_again_is_read_from_few_layers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 3)
+    store = SeasonStore(spark, str(tmp_path))
+
+    def publish(records: list[dict], kind: str) -> list[str]:
+        store.publish(lambda name: frame(spark, STORED_SCHEMAS[name], records if name == "positions" else []), kind)
+        return versioned.layers_of(spark, store.folder())
+
+    (loaded,) = publish([position(n, n, 7, 0, session=n % 10) for n in range(20_000)], versioned.FULL)
+    for refresh in range(1, 11):
+        layers = publish([position(0, 0, 7, refresh, session=refresh % 4)], versioned.REPLACE_KEYS)
+        assert layers[0] == loaded and len(layers) <= 3
+    latest = store.table("positions").groupBy("session_key", "position").count().where("session_key < 5")
+    assert tuples(latest) == [(0, 8, 1), (1, 9, 1), (2, 10, 1), (3, 7, 1), (4, 0, 2000)]
