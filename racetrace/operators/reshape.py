@@ -7,10 +7,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, NumericType
 
 from racetrace.functions.expressions import listed, named, quoted
 from racetrace.functions.text import label
+from racetrace.functions.type_merge import conformed_fields, merged_type
 
 
 def project(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
@@ -42,21 +42,15 @@ def to_long(wide: DataFrame, index: str, series: str, value: str, value_type: st
 
 
 def append_batches(first: DataFrame, *others: DataFrame) -> DataFrame:
-    """All rows of all batches, matched by column name.
+    """All rows of all batches, with columns and the fields nested in them matched by name.
 
-    A column that a batch lacks is null there. Numbers of different types widen; any other disagreement
-    makes the column text.
+    What a batch lacks is null there. Numbers of different types widen. Any other disagreement makes just that value
+    text, however deep it lies; see :mod:`racetrace.functions.type_merge`.
     """
     batches = [first, *others]
-    types: dict[str, set] = {}
-    for field in (field for batch in batches for field in batch.schema if field.dataType != NullType()):
-        types.setdefault(field.name, set()).add(
-            "number" if isinstance(field.dataType, NumericType) else field.dataType.simpleString()
-        )
-    as_text = {name: F.expr(label(quoted(name))) for name, found in types.items() if len(found) > 1}
-    if as_text:
-        batches = [batch.withColumns({n: as_text[n] for n in batch.columns if n in as_text}) for batch in batches]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
+    merged = merged_type(batch.schema for batch in batches)
+    conformed = (batch.select(*named(**conformed_fields(batch.schema, merged))) for batch in batches)
+    return reduce(DataFrame.union, conformed)
 
 
 def deal_colors(lines: DataFrame, palette: DataFrame, group: Sequence[str], series: str) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql.types import DataType
+
 from racetrace import schemas
+from racetrace.functions.type_merge import merged_type
 from racetrace.operators.reshape import append_batches, deal_colors, to_long, to_wide
 from tests.support import frame, tuples
 
@@ -26,6 +30,47 @@ def test_batches_are_matched_by_name_and_disagreements_become_text(spark):
     assert tuples(append_batches(first, second)) == [("270", 20.0, None), ("270", 20.0, None), ("NW", 20.5, True)]
 
 
+def test_nested_fields_keep_their_types_and_only_a_conflicting_leaf_becomes_text(spark):
+    first = spark.sql("""
+        SELECT named_struct('speed', 3, 'from', 270L) AS wind, map(1, named_struct('lit', true)) AS lamps,
+               array(named_struct('a.b`', array(named_struct('x', 1))), NULL) AS gusts, array(1, NULL) AS note
+        UNION ALL SELECT NULL, NULL, NULL, NULL""")
+    second = spark.sql("""
+        SELECT TIMESTAMP '2023-04-01 14:00:00Z' AS note, map('pit', named_struct('lux', 9)) AS lamps,
+               array(named_struct('a.b`', array(named_struct('y', 'z')))) AS gusts,
+               named_struct('FROM', 'NW', 'steady', true, 'speed', 0.5D) AS WIND""")
+    merged = append_batches(first, second)
+    assert merged.dtypes == [
+        ("wind", "struct<speed:double,from:string,steady:boolean>"),
+        ("lamps", "map<string,struct<lit:boolean,lux:int>>"),
+        ("gusts", "array<struct<a.b`:array<struct<x:int,y:string>>>>"),
+        ("note", "string"),
+    ]
+    assert [tuple(row) for row in merged.orderBy("note").collect()] == [
+        (None, None, None, None),
+        ((0.5, "NW", True), {"pit": (None, 9)}, [([(None, "z")],)], "2023-04-01T14:00:00.000000+00:00"),
+        ((3.0, "270", None), {"1": (True, None)}, [([(1, None)],), None], "[1,null]"),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("kinds", "expected"),
+    [
+        (["smallint", "void", "bigint"], "bigint"),
+        (["int", "decimal(4,3)"], "decimal(13,3)"),
+        (["decimal(38,0)", "decimal(2,1)"], "double"),
+        (["float", "int"], "double"),
+        (["date", "timestamp"], "timestamp"),
+        (["timestamp", "timestamp_ntz"], "string"),
+        (["array<void>", "array<date>"], "array<date>"),
+        (["array<int>", "struct<a:int>"], "string"),
+    ],
+)
+def test_types_merge_alike_in_either_order(spark, kinds, expected):
+    for ordered in (kinds, kinds[::-1]):
+        assert merged_type(map(DataType.fromDDL, ordered)).simpleString() == expected
+
+
 def test_colors_go_by_number_and_slot_and_cycle(spark):
     lines = frame(spark, "race bigint, car bigint", [(1, 10), (1, 9), (1, 44), (2, 44)])
     palette = frame(spark, schemas.PALETTE, [(20, "blue"), (3, "red")])
