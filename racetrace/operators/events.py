@@ -14,7 +14,7 @@ from racetrace.functions.expressions import listed, named, quoted
 from racetrace.operators.ordered import OrderedGroups
 from racetrace.operators.running import dense_rank, max_before, overall_min, previous, running_sum
 from racetrace.operators.skew import Sizing, Split, gather, hot_group_rows, split_hot_groups
-from racetrace.operators.slices import SLICE, Slices
+from racetrace.operators.slices import SLICE
 
 BLOCK_SIZE = 1000
 
@@ -137,7 +137,7 @@ def _numbered(log: DataFrame, columns: LogColumns, sized_by: Sizing | None = Non
     groups = OrderedGroups(columns.group, (columns.time,), split.ordinary)
     if split.hot is None:
         return groups.over(event_no=dense_rank())
-    moments = Slices.fit(split.hot, groups.order, split.estimated_hot_rows)
+    moments = split.slices(groups.order)
     if moments.largest_tie < hot_group_rows(log.sparkSession):
         return replace(groups, hot=split.hot, slices=moments).over(event_no=dense_rank())
     indexed = _multiplied(_counted(split, columns))

@@ -60,7 +60,7 @@ class OrderedGroups:
         arranged = cls(tuple(group), tuple(order), reduce(gather(split.ordinary, *group)))
         if split.hot is None:
             return arranged
-        return replace(arranged, hot=reduce(split.hot), slices=Slices.fit(split.hot, order, split.estimated_hot_rows))
+        return replace(arranged, hot=reduce(split.hot), slices=split.slices(order))
 
     def over(self, *within: str, **columns: Running) -> OrderedGroups:
         """Add window columns, computed per group and, inside it, per value of the ``within`` columns."""

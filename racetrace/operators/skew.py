@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 import operator
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racetrace.functions.expressions import listed, named, quoted
+from racetrace.operators.slices import Slices
 from racetrace.session import shuffle_width
 
 log = logging.getLogger(__name__)
@@ -29,6 +31,10 @@ _SAMPLES_PER_HOT_GROUP = 100
 _MOST_HOT_GROUPS = 10_000
 _MOST_SPREAD_TASKS = 32
 
+# How ``EXPLAIN COST`` shows a leaf of a plan: a file, table, cache or range, with the size that Spark estimates for it.
+_BYTE_UNITS = ("B", "KiB", "MiB", "GiB", "TiB", "PiB", "EiB")
+_SOURCE_SIZE = re.compile(r"(?m)^[ :+-]*(?:\w*Relation\w*|\w*RDD|Range)\b.*Statistics\(sizeInBytes=(\S+) (\w+)")
+
 
 @dataclass(frozen=True)
 class Sizing:
@@ -38,15 +44,18 @@ class Sizing:
         rows: cheap to sample, and at least as many per group as the real ones.
         lookup: supplies group columns that ``rows`` lacks. Only the sample is joined, on all shared columns.
         others: more rows of the same groups, from another table.
+        stands_for: if ``rows`` are the points of a summary, how many real rows each one represents. Nothing is sampled
+            then, and if the points have the order columns, they also say where to cut.
     """
 
     rows: DataFrame
     lookup: DataFrame | None = None
     others: DataFrame | None = None
+    stands_for: float | None = None
 
     def is_small(self) -> bool:
         """Whether there are too few rows for any group to matter."""
-        return is_small(self.rows) and (self.others is None or is_small(self.others))
+        return self.stands_for is None and is_small(self.rows) and (self.others is None or is_small(self.others))
 
     def sample(self, group: Sequence[str], fraction: float) -> DataFrame:
         """The group columns of a random fraction of the rows."""
@@ -59,18 +68,33 @@ class Sizing:
 
 @dataclass(frozen=True)
 class Split:
-    """Rows divided by the size of their groups. ``hot`` holds a bounded number of groups, or is None."""
+    """Rows divided by the size of their groups. ``hot`` holds a bounded number of groups, or is None.
+
+    ``hot_points`` are the hot groups' points in a summary, if there is one, and ``stands_for`` the rows per point.
+    """
 
     ordinary: DataFrame
     hot: DataFrame | None = None
     estimated_hot_rows: int = 0
+    hot_points: DataFrame | None = None
+    stands_for: float = 1
+
+    def slices(self, order: Sequence[str]) -> Slices:
+        """Where to cut the hot groups."""
+        if self.hot_points is None or not set(order) <= set(self.hot_points.columns):
+            return Slices.fit(self.hot, order, self.estimated_hot_rows)
+        return Slices.fit(self.hot_points, order, self.estimated_hot_rows, self.stands_for)
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the tables that a frame reads are together below ``spark.racetrace.smallInputBytes``."""
     limit = int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size())) < limit
+    if limit <= 0:
+        return False
+    # Asking for no column leaves Spark little to plan.
+    plan = rows.sparkSession.sql("EXPLAIN COST SELECT 1 FROM {rows}", rows=rows.select()).collect()[0][0]
+    sizes = [float(number) * 1024 ** _BYTE_UNITS.index(unit) for number, unit in _SOURCE_SIZE.findall(plan)]
+    return bool(sizes) and sum(sizes) < limit
 
 
 def hot_group_rows(spark: SparkSession) -> int:
@@ -97,7 +121,7 @@ def gather(rows: DataFrame, *keys: str, expanding: bool = False) -> DataFrame:
 def split_hot_groups(rows: DataFrame, group: Sequence[str], sized_by: Sizing | None = None) -> Split:
     """Separate the groups with more rows than ``spark.racetrace.hotGroupRows`` from the rest.
 
-    Sizes are estimated from a sample. Only the keys of the largest few groups per shuffle task are
+    Sizes are estimated from a sample or a summary. Only the keys of the largest few groups per shuffle task are
     fetched: any other group is too small a share of the data to hold up a stage.
     """
     sizing = sized_by or Sizing(rows)
@@ -106,14 +130,15 @@ def split_hot_groups(rows: DataFrame, group: Sequence[str], sized_by: Sizing | N
 
     spark = rows.sparkSession
     threshold, most_groups = hot_group_rows(spark), min(4 * shuffle_width(spark), _MOST_HOT_GROUPS)
-    fraction = min(1.0, _SAMPLES_PER_HOT_GROUP / threshold)
+    is_summary = sizing.stands_for is not None
+    fraction = 1 / sizing.stands_for if is_summary else min(1.0, _SAMPLES_PER_HOT_GROUP / threshold)
     # The lists per column reach the file scan; the hash rules out other combinations of their values.
     keys = [*map(quoted, group), f"xxhash64({listed(group)})"]
     largest = (
-        sizing.sample(group, fraction)
+        (sizing.rows if is_summary else sizing.sample(group, fraction))
         .groupBy(*group)
         .agg(*named(_sampled="count(*)"))
-        .where(f"_sampled > {threshold * fraction}")
+        .where(f"_sampled > {max(threshold * fraction, 1)}")
         .orderBy(F.desc("_sampled"))
         .selectExpr(*keys, "_sampled")
         .take(most_groups)
@@ -129,7 +154,8 @@ def split_hot_groups(rows: DataFrame, group: Sequence[str], sized_by: Sizing | N
 
     *values, sampled = zip(*largest, strict=True)
     is_hot = reduce(operator.and_, map(_is_one_of, keys, values))
-    return Split(rows.where(~F.coalesce(is_hot, F.lit(False))), rows.where(is_hot), int(sum(sampled) / fraction))
+    ordinary, points = rows.where(~F.coalesce(is_hot, F.lit(False))), sizing.rows.where(is_hot) if is_summary else None
+    return Split(ordinary, rows.where(is_hot), int(sum(sampled) / fraction), points, 1 / fraction)
 
 
 def _over_few_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -49,12 +49,15 @@ class Slices:
     largest_tie: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, order: Sequence[str], estimated_rows: int) -> Slices:
-        """Choose the cuts from a sample of bounded size. Poor cuts cost balance, never results."""
+    def fit(cls, rows: DataFrame, order: Sequence[str], estimated_rows: int, stands_for: float = 1) -> Slices:
+        """Choose the cuts from a sample of bounded size. Poor cuts cost balance, never results.
+
+        Each of the given rows ``stands_for`` so many of the ``estimated_rows``.
+        """
         slices = min(_SLICES_PER_TASK * shuffle_width(rows.sparkSession), _MOST_SLICES)
         wanted = slices * _SAMPLES_PER_SLICE
         keys = rows.select(*named(**_sort_keys(rows, order)))
-        sampled = keys.sample(fraction=min(1.0, wanted / max(estimated_rows, 1)), seed=0)
+        sampled = keys.sample(fraction=min(1.0, wanted * stands_for / max(estimated_rows, 1)), seed=0)
         in_order = sampled.orderBy(F.rand(0)).limit(2 * wanted).orderBy(*keys.columns)
         spelled = in_order.selectExpr(*(f"to_json(array({key}))" for key in keys.columns)).collect()
         sample = [tuple(array[1:-1] for array in key) for key in spelled]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from racetrace.functions.expressions import named
 from racetrace.functions.timestamps import utc_month_number
+from racetrace.jobs.hot_sessions import LogSummary
 from racetrace.jobs.reach import DriverReach
 from racetrace.operators.components import connected_components
 from racetrace.operators.neighbours import nearest_neighbours
@@ -60,6 +61,19 @@ def approx_driver_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.estimates()
 
 
+def approx_hot_sessions(spark: SparkSession, data_dir: str, loads: int = 3, min_share: float = 0.00375) -> DataFrame:
+    """The sessions that dominate the log, about how many records they have, and when each tenth of those is reached.
+
+    The log is summarised in several loads, as it would arrive. By default every session with half a percent of all
+    records is found, and none with less than a quarter of a percent.
+    """
+    positions, summary = Tables(spark, data_dir).positions, LogSummary(spark, work_folder(spark, "log-summary"))
+    for load in range(loads):
+        summary.add(positions.where(f"pmod(xxhash64(session_key, src_seq), {loads:d}) = {load}"), f"load{load}")
+    hot = summary.hot_sessions(min_share, parts=10)
+    return hot.selectExpr("session_key", "10 * part AS percent", "rows AS records", "cut_at")
+
+
 def approx_hold_time_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """About how long a reported position lasts, per type of session, to within 0.01% in rank."""
     tables = Tables(spark, data_dir)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from racetrace.jobs.hot_sessions import stored_sizing
 from racetrace.operators.events import count_events, event_range, index_rows, number_events, rows_at_event, starter_rows
+from racetrace.operators.timeline import Timeline
 from racetrace.racing import moves
 from racetrace.racing.flat import LOCATION_LOG, ChosenSessions
 from racetrace.racing.log import RACE, position_changes, races, session_timelines, with_instant
@@ -16,8 +18,9 @@ _RECORD = ("session_key", "src_seq", "driver_number", "position")
 
 def event_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position record with its instant and the number of that moment within its session."""
-    log = with_instant(Tables(spark, data_dir).positions)
-    return number_events(log).selectExpr(*_RECORD, "instant AS datetime", "event_no")
+    tables = Tables(spark, data_dir)
+    numbered = number_events(with_instant(tables.positions), sized_by=stored_sizing(tables))
+    return numbered.selectExpr(*_RECORD, "instant AS datetime", "event_no")
 
 
 def race_timeline(spark: SparkSession, data_dir: str, session_name: str = RACE) -> DataFrame:
@@ -63,7 +66,7 @@ def event_axis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's starters in arrival order, its last event, and how many drivers joined later."""
-    rosters = session_timelines(Tables(spark, data_dir).positions).rosters()
+    rosters = _timelines(spark, data_dir).rosters()
     return rosters.selectExpr(
         "session_key", "starters", "array_join(roster, ',') AS roster", "max_event_no", "latecomers AS late_drivers"
     )
@@ -90,23 +93,23 @@ def ordered_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_change_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one record that counts per starter and event, and how many competed."""
-    return session_timelines(Tables(spark, data_dir).positions).changes().withColumnRenamed("arrival", "src_seq")
+    return _timelines(spark, data_dir).changes().withColumnRenamed("arrival", "src_seq")
 
 
 def event_roster_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every starter at every event, telling reported cells from gaps without filling them."""
-    return session_timelines(Tables(spark, data_dir).positions).grid().drop("arrival", "candidates")
+    return _timelines(spark, data_dir).grid().drop("arrival", "candidates")
 
 
 def grid_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every starter at every event with the record behind that cell, to trace a chart point to its source."""
-    grid = session_timelines(Tables(spark, data_dir).positions).grid()
+    grid = _timelines(spark, data_dir).grid()
     return grid.drop("reported").withColumnRenamed("arrival", "src_seq")
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every starter's position at every event of every session."""
-    return session_timelines(Tables(spark, data_dir).positions).cells()
+    return _timelines(spark, data_dir).cells()
 
 
 def position_stints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +122,8 @@ def standings_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     standings = moves.standings_by_period(position_changes(tables.positions, races(tables.sessions)), seconds=60)
     return standings.withColumnRenamed("period_start", "minute_start")
+
+
+def _timelines(spark: SparkSession, data_dir: str) -> Timeline:
+    tables = Tables(spark, data_dir)
+    return session_timelines(tables.positions, sized_by=stored_sizing(tables))

@@ -94,7 +94,9 @@ def position_changes(positions: DataFrame, sessions: DataFrame | None = None) ->
     )
 
 
-def session_timelines(positions: DataFrame, sessions: DataFrame | None = None) -> Timeline:
+def session_timelines(
+    positions: DataFrame, sessions: DataFrame | None = None, sized_by: Sizing | None = None
+) -> Timeline:
     """The timeline of each of the given sessions, or of all."""
     chosen = positions if sessions is None else in_sessions(positions, sessions)
-    return Timeline(with_instant(chosen), sized_by=Sizing(positions))
+    return Timeline(with_instant(chosen), sized_by=sized_by or Sizing(positions))
