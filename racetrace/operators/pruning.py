@@ -2,19 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from os.path import commonprefix
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from racetrace.functions.expressions import named
+
 MOST_LISTED_VALUES = 200
+MOST_RANGES = 64
+
+# The wanted values are summed up in a grid of this many cells before ranges are chosen.
+_CELLS = 4096
 
 
 def pruned(stored: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
     """At least the stored rows that match a wanted row in all the columns; the caller still joins the two.
 
-    Each column with only a few wanted values becomes a filter that reaches the scan. Nulls match nothing.
+    Each column, of integers or text, becomes a filter that reaches the scan: a list if only a few values are wanted,
+    and otherwise ranges that leave out the widest gaps between them. Nulls match nothing.
     """
     for column in columns:
-        values = wanted.select(column).dropna().distinct().take(MOST_LISTED_VALUES + 1)
-        if len(values) <= MOST_LISTED_VALUES:
-            stored = stored.where(F.col(column).isin(sorted(row[column] for row in values)))
+        values = wanted.select(F.col(column).alias("value")).dropna()
+        few = values.distinct().take(MOST_LISTED_VALUES + 1)
+        if len(few) <= MOST_LISTED_VALUES:
+            stored = stored.where(F.col(column).isin(sorted(row.value for row in few)))
+        else:
+            stored = stored.where(_within_any(F.col(column), _ranges(values)))
     return stored
+
+
+def _ranges(values: DataFrame) -> list[tuple]:
+    """At most ``MOST_RANGES`` ranges that hold all of at least two different values."""
+    ends = named(low="min(value)", high="max(value)")
+    low, high = values.agg(*ends).first()
+    if isinstance(low, str):
+        cell = f"least(ascii(substr(value, {len(commonprefix([low, high])) + 1})), {_CELLS})"
+    else:
+        cell = f"(CAST(value AS DECIMAL(20)) - ({low})) DIV {(high - low) // _CELLS + 1}"
+    cells = sorted(values.groupBy(*named(cell=cell)).agg(*ends).collect())
+    widest = sorted(range(1, len(cells)), key=lambda n: cells[n - 1].cell - cells[n].cell)
+    starts = [0, *sorted(widest[: MOST_RANGES - 1])]
+    return [(cells[start].low, cells[end - 1].high) for start, end in zip(starts, [*starts[1:], 0], strict=True)]
+
+
+def _within_any(column: Column, ranges: Sequence[tuple]) -> Column:
+    """A binary search among the ranges, so that a row needs only a few comparisons."""
+    if len(ranges) == 1:
+        return column.between(*ranges[0])
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    return (column < upper[0][0]) & _within_any(column, lower) | (column >= upper[0][0]) & _within_any(column, upper)

@@ -9,10 +9,11 @@ from racetrace.functions.expressions import named
 from racetrace.functions.timestamps import period_number, period_start
 from racetrace.operators.ordered import OrderedGroups
 from racetrace.operators.temporal import with_spells
-from racetrace.racing.log import dated, in_few_sessions
+from racetrace.racing.log import dated
 from racetrace.schemas import INSTANT, LONG, TEXT, schema_of
 from racetrace.storage.versioned import VersionedTable
 from racetrace.storage.workspace import cached
+from racetrace.streaming.cohorts import Cohorts, history_of
 from racetrace.streaming.job import StreamJob
 
 _WINDOWS = schema_of(
@@ -56,11 +57,13 @@ class ActionBursts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 30) -> None:
         super().__init__(spark, folder)
         self._gap_seconds = gap_seconds
-        self.table = VersionedTable(spark, f"{folder}/bursts", _BURSTS, ["session_key"])
+        self._cohorts = Cohorts(spark, f"{folder}/cohorts", _BURSTS["session_key"])
+        stored = schema_of(*_BURSTS, cohort=LONG)
+        self.table = VersionedTable(spark, f"{folder}/bursts", stored, ["session_key"], layout=self._cohorts.layout)
 
     def read(self) -> DataFrame:
         """One row per burst, each session's unfinished one included."""
-        return self.table.read()
+        return self.table.read().drop("cohort")
 
     def _writer(self, positions: DataFrame) -> DataStreamWriter:
         return self._per_batch(dated(positions).select("session_key", "instant", "position"), self._store)
@@ -73,9 +76,9 @@ class ActionBursts(StreamJob):
             *extent, *named(records="count(*)", best_position="min(position)")
         )
         with cached(per_period.drop("period")) as pieces:
-            touched = pieces.select("session_key").distinct()
-            stored = in_few_sessions(self.table.read(), touched)
-            self.table.replace_keys(touched, self._merged(stored.union(pieces)), tag)
+            touched = self._cohorts.of_batch(pieces, tag)
+            stored = history_of(self.table.read(), touched, "session_key").drop("cohort")
+            self.table.replace_keys(touched, self._merged(stored.union(pieces)).join(touched, "session_key"), tag)
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
         combined = {"ended_at": "max(ended_at)", "records": "sum(records)", "best_position": "min(best_position)"}

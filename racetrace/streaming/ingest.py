@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
 from racetrace import schemas
 from racetrace.functions.expressions import named
 from racetrace.functions.timestamps import instant
+from racetrace.operators.pruning import pruned
 from racetrace.racing.log import complete_records, with_instant
 from racetrace.schemas import INSTANT, LONG, TEXT, schema_of
 from racetrace.sources.resources import POSITIONS
@@ -27,7 +29,7 @@ class ResponseIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         answer = schema_of(base_url=TEXT, request=TEXT, response_id=LONG, records=ArrayType(POSITIONS.schema))
-        self.answers = VersionedTable(spark, f"{folder}/answers", answer, REQUEST_KEY)
+        self.answers = VersionedTable(spark, f"{folder}/answers", answer, REQUEST_KEY, layout=["response_id"])
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", schema_of(*schemas.RESPONSES, outcome=TEXT))
 
     def read(self) -> DataFrame:
@@ -46,8 +48,11 @@ class ResponseIngest(StreamJob):
         return self._per_batch(calls_to(responses, POSITIONS).select("*", *named(is_good=IS_GOOD)), self._store)
 
     def _store(self, batch: DataFrame, tag: str) -> None:
-        stored = self.answers.read().selectExpr(*REQUEST_KEY, "response_id AS stored_id")
         with cached(batch) as calls:
+            # Only a later answer can outrank a call, so files of earlier ones are skipped, whatever their requests.
+            earliest = calls.agg(F.min("response_id")).first()[0]
+            rivals = pruned(self.answers.read().where(F.col("response_id") >= earliest), calls, "base_url")
+            stored = rivals.selectExpr(*REQUEST_KEY, "response_id AS stored_id")
             self.quarantine.append(with_outcome(decoded(calls.where("NOT is_good"), POSITIONS.schema)), tag)
             newer = (
                 latest_good(calls.where("is_good"))

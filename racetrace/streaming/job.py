@@ -32,6 +32,11 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_
     return reader.parquet(folder)
 
 
+def batch_number(tag: str) -> int:
+    """The number of the batch that a tag names."""
+    return int(tag.removeprefix("batch"))
+
+
 class StreamJob(ABC):
     """A streaming query with its checkpoint and tables in ``folder``. Started again, it carries on."""
 

@@ -10,12 +10,12 @@ from racetrace.functions.expressions import literal, named
 from racetrace.functions.json_values import json_records
 from racetrace.functions.requests import request_text
 from racetrace.functions.timestamps import from_utc_clock
-from racetrace.operators.pruning import pruned
 from racetrace.schemas import INSTANT, LONG, TEXT, schema_of
 from racetrace.sources.resources import MEETINGS, POSITIONS, SESSIONS, WEATHER, Resource
 from racetrace.sources.responses import RECORD_COUNT, REQUEST_KEY, calls_to
 from racetrace.storage.versioned import VersionedTable
 from racetrace.storage.workspace import cached
+from racetrace.streaming.cohorts import Cohorts, history_of
 from racetrace.streaming.job import StreamJob
 
 _REQUEST = schema_of(base_url=TEXT, request=TEXT)
@@ -35,7 +35,9 @@ class LoadStatus(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.requests = VersionedTable(spark, f"{folder}/requests", _CALLED, layout=REQUEST_KEY)
+        self._cohorts = Cohorts(spark, f"{folder}/cohorts", _REQUEST["base_url"])
+        called = schema_of(*_CALLED, cohort=LONG)
+        self.requests = VersionedTable(spark, f"{folder}/requests", called, layout=[*self._cohorts.layout, "request"])
         self.table = VersionedTable(spark, f"{folder}/status", _STATUS, REQUEST_KEY)
 
     def read(self) -> DataFrame:
@@ -60,9 +62,9 @@ class LoadStatus(StreamJob):
 
     def _store(self, batch: DataFrame, tag: str) -> None:
         with cached(_per_request(batch)) as arrived:
-            self.requests.append(arrived, tag)
-            feeds = arrived.select("base_url").distinct()
-            so_far = pruned(self.requests.read(), feeds, "base_url").join(feeds, "base_url", "left_semi")
+            feeds = self._cohorts.of_batch(arrived, tag)
+            self.requests.append(arrived.join(feeds, "base_url"), tag)
+            so_far = history_of(self.requests.read(), feeds, "base_url")
             with cached(_per_request(so_far)) as called:
                 self.table.upsert(_status(called), tag)
 
