@@ -14,6 +14,7 @@ from racetrace import schemas
 from racetrace.functions.expressions import literal, named
 from racetrace.functions.timestamps import instant
 from racetrace.jobs.archive import archive_races, read_archive
+from racetrace.jobs.history import ResultHistory
 from racetrace.jobs.load import SeasonStore, refresh_season
 from racetrace.jobs.refresh import PositionStore, RefreshedStore, SessionStore, TimelineStore
 from racetrace.plans.defaults import YEAR
@@ -81,6 +82,14 @@ def season_store_refresh(spark: SparkSession, data_dir: str, year: int = YEAR, d
     return reduce(DataFrame.union, map(groups, GROUP_KEYS))
 
 
+def race_result_history(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+    """Every driver's finish in every race, with the calls and times between which each version of it was known."""
+    history = ResultHistory(spark, work_folder(spark, "result-history"))
+    for _ in range(deliveries):
+        history.apply(Tables(spark, data_dir).responses)
+    return history.table.read()
+
+
 def race_archive_backfill(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The archive of all race records, after one season has been written again."""
     tables = Tables(spark, data_dir)
