@@ -12,16 +12,20 @@ from racetrace import schemas
 from racetrace.functions.expressions import named
 from racetrace.functions.requests import request_text
 from racetrace.functions.text import label
+from racetrace.operators.events import starters
 from racetrace.operators.reshape import with_colors
 from racetrace.racing.details import entry_lists, session_headings
 from racetrace.racing.listings import LINKS_PER_PAGE, index_pages
-from racetrace.racing.log import session_timelines
+from racetrace.racing.log import in_sessions, session_timelines, with_instant
 from racetrace.racing.pages import PLOT_WIDTH, chart_pages, shown_starters
+from racetrace.racing.weather import weather_bands
+from racetrace.racing.weather_pages import BANDS_PER_PAGE, further_sheets, shown_bands, weather_strips, weather_tables
 from racetrace.schemas import LONG, TEXT, schema_of
 from racetrace.sources.tables import Tables
 from racetrace.storage.documents import write_documents
 from racetrace.storage.formats import JSON_RECORDS, PARQUET, WHOLE_TEXT, empty_frame
 from racetrace.storage.versioned import VersionedTable, Versions
+from racetrace.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +38,7 @@ CHART_LINES = schema_of(
     positions=ArrayType(LONG),
 )
 
-_RACE_PAGE = "race-{session_key}.html"
+RACE_PAGE = "race-{session_key}.html"
 
 
 @dataclass(frozen=True)
@@ -59,18 +63,48 @@ def publish_chart_lines(positions: DataFrame, palette: DataFrame, target: str) -
     return table
 
 
-def session_pages(tables: Tables, sessions: DataFrame, steps: int = PLOT_WIDTH) -> DataFrame:
-    """The chart page of each of the sessions. Without entry lists or teams, cars go by number and palette color."""
+def session_pages(
+    tables: Tables,
+    sessions: DataFrame,
+    steps: int = PLOT_WIDTH,
+    positions: DataFrame | None = None,
+    extras: DataFrame | None = None,
+) -> DataFrame:
+    """The chart page of each of the sessions, from the given ``positions`` or else the stored ones.
+
+    Without entry lists or teams, cars go by number and palette color.
+    """
     drivers = tables.drivers if tables.has("drivers") else empty_frame(tables.spark, schemas.DRIVERS)
     teams = tables.teams if tables.has("teams") else empty_frame(tables.spark, schemas.TEAMS)
     headings = session_headings(sessions, tables.meetings, tables.weather)
-    timelines = session_timelines(tables.positions, sessions)
-    return chart_pages(headings, "session_key", timelines, tables.palette, entry_lists(drivers, teams), steps)
+    timelines = session_timelines(tables.positions if positions is None else positions, sessions)
+    entries = entry_lists(in_sessions(drivers, sessions), teams)
+    return chart_pages(headings, "session_key", timelines, tables.palette, entries, steps, extras)
 
 
 def publish_chart_pages(tables: Tables, sessions: DataFrame, target: str, steps: int = PLOT_WIDTH) -> PublishedPages:
     """Publish ``race-<session_key>.html`` for each of the sessions."""
-    return publish_pages(session_pages(tables, sessions, steps), _RACE_PAGE, target)
+    return publish_pages(session_pages(tables, sessions, steps), RACE_PAGE, target)
+
+
+def publish_weather_charts(
+    tables: Tables, sessions: DataFrame, target: str, steps: int = PLOT_WIDTH, bands_per_page: int = BANDS_PER_PAGE
+) -> PublishedPages:
+    """Publish the pages of the sessions that have starters, with the weather along the event axis of each chart.
+
+    The returned index has a row per session and band of weather, and is read from the written pages.
+    """
+    charted = in_sessions(sessions, starters(with_instant(in_sessions(tables.positions, sessions))))
+    charted = materialize(charted, "sessions")
+    bands = materialize(weather_bands(charted, tables.positions, tables.weather), "bands")
+    sheets = weather_tables(bands, bands_per_page)
+    legends = sheets.where("sheet = 1").selectExpr("session_key", "`table` AS appendix")
+    charts = session_pages(tables, charted, steps, extras=weather_strips(bands).join(legends, "session_key"))
+    pages = charts.select("session_key", *named(page=request_text(RACE_PAGE)), "html").union(further_sheets(sheets))
+    with Versions(tables.spark, target).writing() as folder:
+        files = [] if _written(pages, folder, "races").isEmpty() else [f"{folder}/pages"]
+    log.info("chart pages are in %s/pages", folder)
+    return PublishedPages(f"{folder}/pages", shown_bands(WHOLE_TEXT.read(tables.spark, schema_of(html=TEXT), *files)))
 
 
 def publish_pages(pages: DataFrame, file_name: str, target: str) -> PublishedPages:
@@ -89,7 +123,7 @@ def publish_site(
     The returned index has a row per page and starter. It is read from the written pages, and the lists are made
     from it, so they link exactly what is there.
     """
-    spark, page = tables.spark, named(page=request_text(_RACE_PAGE))
+    spark, page = tables.spark, named(page=request_text(RACE_PAGE))
     with Versions(spark, target).writing() as folder:
         charts = session_pages(tables, sessions, steps).where("starters > 0")
         written = _written(charts.select("*", *page), folder, "races")
@@ -97,10 +131,10 @@ def publish_site(
         shown = shown_starters(WHOLE_TEXT.read(spark, schema_of(html=TEXT), *files))
         shown = shown.selectExpr("*", "bigint(race) AS session_key").select("*", *page)
         PARQUET.write(shown, f"{folder}/index")
-        starters = PARQUET.read(spark, shown.schema, f"{folder}/index")
-        _written(index_pages(starters, links_per_page), folder, "listings")
+        index = PARQUET.read(spark, shown.schema, f"{folder}/index")
+        _written(index_pages(index, links_per_page), folder, "listings")
     log.info("the site starts at %s/pages/index.html", folder)
-    return PublishedPages(f"{folder}/pages", starters.drop("race"))
+    return PublishedPages(f"{folder}/pages", index.drop("race"))
 
 
 def _written(pages: DataFrame, folder: str, table: str) -> DataFrame:

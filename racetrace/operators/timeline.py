@@ -10,7 +10,7 @@ from racetrace.functions.expressions import listed, named, quoted
 from racetrace.operators.events import BLOCK_SIZE, DEFAULT_COLUMNS, LogColumns
 from racetrace.operators.ordered import OrderedGroups
 from racetrace.operators.reshape import to_wide
-from racetrace.operators.running import dense_rank, following, last_dense_rank, overall_min
+from racetrace.operators.running import Running, dense_rank, following, last_dense_rank, overall_min
 from racetrace.operators.skew import Sizing
 
 
@@ -125,13 +125,15 @@ class Timeline:
         """Each line's reports in at most ``count`` buckets of events; quiet buckets have no row.
 
         Drawn at one bucket per pixel column, the ends and extremes give the same picture as the full line.
-        A null start gets a row of its own, in which ``is_known`` is false.
+        A null start gets a row of its own, in which ``is_known`` is false. ``moves`` counts the reports that a
+        different value follows.
         """
         line = (self._columns.entity, "max_event_no")
+        moves = f"count_if(_next_value IS NOT NULL AND NOT _next_value <=> {self._value})"
         return (
-            self._runs()
+            self._runs(_next_value=following(self._value))
             .with_columns(bucket=f"(event_no - 1) * {count} DIV max_event_no", is_known=f"{self._value} IS NOT NULL")
-            .aggregate(*line, "bucket", "is_known", first_event="min(event_no)", **self._outline())
+            .aggregate(*line, "bucket", "is_known", first_event="min(event_no)", moves=moves, **self._outline())
             .rows()
         )
 
@@ -204,7 +206,7 @@ class Timeline:
             )
         )
 
-    def _runs(self, nameless: bool = False) -> OrderedGroups:
+    def _runs(self, nameless: bool = False, **along_lines: Running) -> OrderedGroups:
         """The starters' reports, each holding from ``event_no`` to ``last_event``.
 
         With ``nameless``, the reports without an entity form a line too, so that a group without starters
@@ -220,7 +222,7 @@ class Timeline:
         return (
             reports.where("event_no = 1 OR _known_value IS NOT NULL")
             .transform(lambda rows: rows.select(*c.group, c.time, c.entity, "event_no", "max_event_no", *counted))
-            .over(c.entity, _first_event=overall_min("event_no"), _next_event=following("event_no"))
+            .over(c.entity, _first_event=overall_min("event_no"), _next_event=following("event_no"), **along_lines)
             .where("_first_event = 1")
             .with_columns(last_event="coalesce(_next_event - 1, max_event_no)")
         )

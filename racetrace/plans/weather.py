@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from racetrace.functions.expressions import named
+from racetrace.jobs.charts import publish_weather_charts
 from racetrace.racing.log import races
+from racetrace.racing.pages import PLOT_WIDTH
 from racetrace.racing.results import session_results
 from racetrace.racing.weather import all_readings, first_readings, session_weather, weather_at_events
 from racetrace.sources.tables import Tables
+from racetrace.storage.workspace import work_folder
 
 
 def weather_on_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +20,14 @@ def weather_on_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_at_events(races(tables.sessions), tables.positions, tables.weather)
 
 
+def race_weather_chart(spark: SparkSession, data_dir: str, steps: int = PLOT_WIDTH) -> DataFrame:
+    """Write every race's position chart with bands of weather along its event axis, and read the bands back."""
+    tables = Tables(spark, data_dir)
+    return publish_weather_charts(tables, races(tables.sessions), work_folder(spark, "pages"), steps).index.select(
+        "session_key", "first_event", "last_event", "condition", "started_at", "min_temperature", "max_temperature"
+    )
+
+
 def wet_race_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each race was wet, with its weather in brief."""
     tables = Tables(spark, data_dir)

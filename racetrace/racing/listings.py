@@ -22,8 +22,13 @@ def index_pages(starters: DataFrame, links_per_page: int = LINKS_PER_PAGE) -> Da
     ``starters`` has a row per race and car, with the race's ``page``, its heading and the driver's name. Every list
     continues on further pages after ``links_per_page`` links, so a whole season never meets in one task.
     """
+    return listing_pages(race_links(starters), links_per_page).drop("listing")
+
+
+def race_links(starters: DataFrame) -> DataFrame:
+    """Per ``directory``: the ``listing`` and ``name`` of the entry under which a ``race`` and its ``page`` stand."""
     facets = ", ".join(f"'{directory}', string({column})" for directory, column in _DIRECTORIES.items())
-    races = starters.selectExpr("*", f"stack({len(_DIRECTORIES)}, {facets}) AS (directory, entry)").select(
+    return starters.selectExpr("*", f"stack({len(_DIRECTORIES)}, {facets}) AS (directory, entry)").select(
         "directory",
         "page",
         *named(
@@ -32,11 +37,16 @@ def index_pages(starters: DataFrame, links_per_page: int = LINKS_PER_PAGE) -> Da
             listing="lower(directory) || '-' || coalesce(md5(entry), 'unknown')",
         ),
     )
+
+
+def listing_pages(races: DataFrame, links_per_page: int, only: DataFrame | None = None) -> DataFrame:
+    """From all :func:`race_links`: the front page, and the pages of every ``listing`` or ``only`` of the given ones."""
     # Every race stands in an entry's list, and every entry in its directory.
     links = races.selectExpr(
         """stack(2, listing, name, race, page, lower(directory), directory, name, listing || '-1.html')
            AS (listing, title, text, target)"""
-    ).distinct()
+    )
+    links = (links if only is None else links.join(only, "listing", "left_semi")).distinct()
 
     item = filled('<li><a href="{target}">{text}</a></li>', target="target", text=html_escaped("text"))
     pages = (
@@ -52,11 +62,13 @@ def index_pages(starters: DataFrame, links_per_page: int = LINKS_PER_PAGE) -> Da
         earlier=_page_link("number > 1", "number - 1", "Previous"),
         later=_page_link("has_next", "number + 1", "Next"),
     )
-    listings = pages.select(*named(page=_page_name("number"), html=html_page("title", html_escaped("title"), content)))
+    html = html_page("title", html_escaped("title"), content)
+    listings = pages.select("listing", *named(page=_page_name("number"), html=html))
 
     directories = "".join(f'<li><a href="{name.lower()}-1.html">{name}</a></li>' for name in _DIRECTORIES)
     front = f"IF(count(*) = 0, '<p>There are no races yet.</p>', {literal(f'<ul>{directories}</ul>')})"
-    return listings.union(starters.select(*named(page="'index.html'", html=html_page("'Races'", "'Races'", front))))
+    front_page = named(listing="'index'", page="'index.html'", html=html_page("'Races'", "'Races'", front))
+    return listings.union(races.select(*front_page))
 
 
 def _page_name(number: str) -> str:

@@ -18,6 +18,7 @@ PLOT_WIDTH, PLOT_HEIGHT = 900, 440
 
 HEADING_COLUMNS = {"meeting_name": "string", "location": "string", "year": "bigint", "wet": "boolean"}
 ENTRY_COLUMNS = {"full_name": "string", "team_name": "string", "team_color": "string"}
+EXTRA_COLUMNS = {"strip": "string", "appendix": "string"}
 
 _STYLE = """
 body{font:13px system-ui,sans-serif;color:#1a1a19;background:#fff;margin:24px}
@@ -40,7 +41,7 @@ _PAGE = """<!DOCTYPE html>
 </body></html>
 """
 
-_CHART = """<main><svg xmlns="http://www.w3.org/2000/svg" width="1000" height="500" role="img">
+_CHART = """<main><svg xmlns="http://www.w3.org/2000/svg" width="1000" height="{outer_height}" role="img">
 <title>Position of each starter by event</title><g transform="translate(56 12)">
 {lanes}
 <svg class="lines" width="{width}" height="{height}" viewBox="0.5 0.5 {events} {places}" preserveAspectRatio="none">
@@ -49,11 +50,11 @@ _CHART = """<main><svg xmlns="http://www.w3.org/2000/svg" width="1000" height="5
 {end_labels}
 <text y="456">1</text><text x="{width}" y="456" text-anchor="end">{events}</text>
 <text x="450" y="472" text-anchor="middle">Event (a moment at which positions changed)</text>
-<text transform="translate(-42 220) rotate(-90)" text-anchor="middle">Position</text></g></svg>
+<text transform="translate(-42 220) rotate(-90)" text-anchor="middle">Position</text>{strip}</g></svg>
 <table class="legend"><caption>Drivers</caption>
 <tr><th>Car</th><th>Driver</th><th>Team</th><th>Start</th><th>Finish</th></tr>
 {legend}
-</table></main>{note}"""
+</table></main>{note}{appendix}"""
 
 _NOTE = "<p>The {events} events are drawn in {steps} steps, each with its first, last, best and worst position.</p>"
 _LANE = '<line x2="{width}" y1="{y}" y2="{y}"/><text class="lane" x="-8" y="{y}" text-anchor="end">{place}</text>'
@@ -61,7 +62,8 @@ _PATH = '<path stroke="{color}" stroke-dasharray="{dashes}" d="{path}"><title>{t
 _END_LABEL = '<text x="{x}" y="{y}">{car}</text>'
 _LEGEND_ROW = (
     '<tr class="starter"><td><i class="{color_source}" style="background:{color}"></i>{car}</td>'
-    "<td>{name}</td><td>{team}</td><td>{start}</td><td>{finish}</td></tr>"
+    '<td>{name}</td><td>{team}</td><td class="start">{start}</td>'
+    '<td title="Changes of position: {moves}" class="finish">{finish}</td></tr>'
 )
 
 
@@ -72,6 +74,7 @@ def chart_pages(
     palette: DataFrame,
     entries: DataFrame | None = None,
     steps: int = PLOT_WIDTH,
+    extras: DataFrame | None = None,
 ) -> DataFrame:
     """Per race: its ``starters``, its ``events`` and the page's ``html``, with first place on top.
 
@@ -81,26 +84,28 @@ def chart_pages(
             palette's.
         steps: a race with more events is drawn in this many steps that keep their ends and extremes, and its page
             says so. The default, one step per pixel column, gives the same picture as drawing every event.
+        extras: one row per race with SVG for a ``strip`` below the plot, and HTML for an ``appendix`` to the chart.
     """
     lines = deal_colors(_lines(timeline, key, steps), palette, [key], "driver_number")
     lines = _padded(lines if entries is None else lines.join(entries, [key, "driver_number"], "left"), ENTRY_COLUMNS)
-    line = "struct(driver_number, full_name, team_name, team_color, color, turns, start, finish, taken)"
+    line = "struct(driver_number, full_name, team_name, team_color, color, turns, start, finish, moves, taken)"
     charts = (
         lines.groupBy(key)
         .agg(*named(starters="count(*)", events="max(max_event_no)", lines=f"sort_array(collect_list({line}))"))
         .select("*", *named(lanes="sort_array(array_union(sequence(1, starters), flatten(lines.taken)))"))
-        .select(key, "starters", "events", *named(chart=_chart(steps)))
     )
+    charts = _padded(charts if extras is None else charts.join(extras, key, "left"), EXTRA_COLUMNS)
+    charts = charts.select(key, "starters", "events", *named(chart=_chart(steps)))
 
     shown = {name: name for name in ("meeting_name", "location", "year")}
     shown["wet"] = "CASE WHEN wet THEN 'Wet' WHEN NOT wet THEN 'Dry' END"
-    parts = ", ".join(_tagged(name, value) for name, value in shown.items())
+    parts = ", ".join(tagged(name, value) for name, value in shown.items())
     page = html_page(
         title=f"coalesce(nullif(concat_ws(', ', meeting_name, location, year), ''), 'Race ' || {label(key)})",
         heading=f"coalesce(nullif(concat({parts}), ''), 'Running order')",
         content=filled(
             "<p>Running order of race {race}</p>\n{chart}",
-            race=_tagged("race", key),
+            race=tagged("race", key),
             chart="coalesce(chart, '<p>No starters were recorded for this race.</p>')",
         ),
     )
@@ -118,44 +123,60 @@ def html_page(title: str, heading: str, content: str) -> str:
     return filled(_PAGE, title=html_escaped(title), style=literal(_STYLE), heading=heading, content=content)
 
 
-def shown_starters(pages: DataFrame) -> DataFrame:
-    """From the ``html`` of chart pages: a row per starter, with the ``race`` as text and all that is shown of both."""
+def shown_starters(pages: DataFrame, with_lines: bool = False) -> DataFrame:
+    """From the ``html`` of chart pages: a row per starter, with the ``race`` as text and all that is shown of both.
 
-    def between(html: str, opening: str, content: str) -> str:
-        return html_unescaped(f"get(regexp_extract_all({html}, {literal(f'{opening}({content})')}), 0)")
+    ``with_lines`` adds the chart's ``events`` and each line's ``first_position``, ``last_position`` and ``moves``.
+    """
 
-    def tagged(html: str, name: str) -> str:
-        return between(html, f'<span class="{name}">', "[^<]*")
+    def number(html: str, opening: str) -> str:
+        return f"bigint({_after(html, opening, '-?[0-9]+')})"
 
     heading = named(
-        race=tagged("html", "race"),
-        year=f"bigint({tagged('html', 'year')})",
-        location=tagged("html", "location"),
-        meeting_name=tagged("html", "meeting_name"),
-        wet=f"{tagged('html', 'wet')} = 'Wet'",
+        race=shown_value("html", "race"),
+        year=f"bigint({shown_value('html', 'year')})",
+        location=shown_value("html", "location"),
+        meeting_name=shown_value("html", "meeting_name"),
+        wet=f"{shown_value('html', 'wet')} = 'Wet'",
     )
     starter = named(
-        driver_number=f"bigint({tagged('starter', 'driver_number')})",
-        full_name=tagged("starter", "full_name"),
-        team_name=tagged("starter", "team_name"),
-        team_color=between("starter", '<i class="team" style="background:', '[^"]*'),
+        driver_number=f"bigint({shown_value('starter', 'driver_number')})",
+        full_name=shown_value("starter", "full_name"),
+        team_name=shown_value("starter", "team_name"),
+        team_color=html_unescaped(_after("starter", '<i class="team" style="background:', '[^"]*')),
     )
+    if with_lines:
+        heading += named(events=number("html", 'viewBox="0.5 0.5 '))
+        starter += named(
+            first_position=number("starter", 'class="start">'),
+            last_position=number("starter", 'class="finish">'),
+            moves=number("starter", 'title="Changes of position: '),
+        )
     legend = named(legend="""regexp_extract_all(html, '(?s)<tr class="starter">(.*?)</tr>')""")
     rows = pages.select(*heading, *legend).selectExpr("*", "explode(legend) AS starter")
     return rows.select("*", *starter).drop("legend", "starter")
 
 
-def _padded(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-    missing = {name: f"CAST(NULL AS {kind})" for name, kind in columns.items() if name not in rows.columns}
-    return rows.select("*", *named(**missing))
-
-
-def _tagged(name: str, value: str) -> str:
+def tagged(name: str, value: str) -> str:
     """A value in an element of its own. A null has none, which tells it from empty text."""
     element = filled(f'<span class="{name}">{{value}}</span>', value=html_escaped(label(value)))
     return f"coalesce({element}, '')"
 
 
+def shown_value(html: str, name: str) -> str:
+    """The text of the first value that is :func:`tagged` with a name; null if there is none."""
+    return html_unescaped(_after(html, f'<span class="{name}">', "[^<]*"))
+
+
+def _after(html: str, opening: str, content: str) -> str:
+    return f"get(regexp_extract_all({html}, {literal(f'{opening}({content})')}), 0)"
+
+
+def _padded(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    missing = {name: f"CAST(NULL AS {kind})" for name, kind in columns.items() if name not in rows.columns}
+    return rows.select("*", *named(**missing))
+
+
 def _lines(timeline: Timeline, key: str, steps: int) -> DataFrame:
     """Each starter's ``turns`` in order, and the positions ``taken`` at them."""
     turn = "struct(first_event, first_value, min_value, max_value, last_value)"
@@ -167,6 +188,7 @@ def _lines(timeline: Timeline, key: str, steps: int) -> DataFrame:
                 turns=f"sort_array(collect_list({turn}) FILTER (WHERE is_known))",
                 start="min_by(first_value, first_event)",
                 finish="max_by(last_value, first_event)",
+                moves="sum(moves)",
             )
         )
         .selectExpr(
@@ -218,17 +240,21 @@ def _chart(steps: int) -> str:
         _LEGEND_ROW,
         color_source="IF(l.team_color IS NULL, 'palette', 'team')",
         color=color,
-        car=_tagged("driver_number", "l.driver_number"),
-        name=_tagged("full_name", "l.full_name"),
-        team=_tagged("team_name", "l.team_name"),
+        car=tagged("driver_number", "l.driver_number"),
+        name=tagged("full_name", "l.full_name"),
+        team=tagged("team_name", "l.team_name"),
         start=or_dash("l.start"),
         finish=or_dash("l.finish"),
+        moves="l.moves",
     )
     end_label = filled(_END_LABEL, x=str(PLOT_WIDTH + 6), y=y_of("l.finish"), car="l.driver_number")
     return filled(
         _CHART,
         width=width,
         height=str(PLOT_HEIGHT),
+        outer_height="IF(strip IS NULL, 500, 540)",
+        strip="coalesce(strip, '')",
+        appendix="coalesce(appendix, '')",
         events="events",
         places="size(lanes)",
         lanes=each("lanes", "place", filled(_LANE, width=width, y=y_of("place"), place="place")),

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from racetrace.functions.expressions import named
 from racetrace.functions.text import folded
-from racetrace.operators.running import row_number
+from racetrace.operators.ordered import OrderedGroups
+from racetrace.operators.running import overall_max, previous, row_number, running_sum
 from racetrace.operators.skew import Sizing
 from racetrace.operators.temporal import as_of_join, interval_join
 from racetrace.racing.log import BY_MEETING, dated, schedule, with_instant
@@ -29,7 +30,7 @@ def first_readings(weather: DataFrame) -> DataFrame:
 def session_weather(sessions: DataFrame, readings: DataFrame) -> DataFrame:
     """Per session: its scheduled time's readings in brief. ``wet`` is null without any reading."""
     scheduled = schedule(sessions)
-    finite = "IF(abs(temperature) < double('Infinity'), temperature, NULL)"
+    finite = _finite("temperature")
     observed = (
         interval_join(scheduled, readings, ["meeting_key"], "starts", "ends", "instant")
         .groupBy("session_key")
@@ -54,16 +55,8 @@ def session_weather(sessions: DataFrame, readings: DataFrame) -> DataFrame:
 
 def weather_at_events(sessions: DataFrame, positions: DataFrame, weather: DataFrame) -> DataFrame:
     """Per session and event: the meeting's latest reading at or before it, however old."""
-    held_at = sessions.select("session_key", "meeting_key").distinct()
-    records = positions.select("session_key", "date")
-    moments = with_instant(records.join(held_at, "session_key"), BY_MEETING).drop("date")
-    readings = all_readings(weather).select(
-        "meeting_key", "instant", "src_seq", "temperature", "humidity", "condition"
-    )
-    sizes = Sizing(records, lookup=held_at, others=weather)
     return (
-        as_of_join(moments, readings, ["meeting_key"], "instant", "src_seq", sized_by=sizes)
-        .over("session_key", event_no=row_number())
+        _observed_events(sessions, positions, weather)
         .rows()
         .selectExpr(
             "session_key",
@@ -75,3 +68,45 @@ def weather_at_events(sessions: DataFrame, positions: DataFrame, weather: DataFr
             "observed.condition",
         )
     )
+
+
+def weather_bands(sessions: DataFrame, positions: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each session's longest runs of events with one loosely matched ``condition``, numbered from 1 as ``band``.
+
+    A null condition means that the weather is unknown. The bands cover all of the session's ``events`` exactly once.
+    """
+    temperature = _finite("observed.temperature")
+    return (
+        _observed_events(sessions, positions, weather)
+        .with_columns(condition=folded("observed.condition"))
+        .over("session_key", before=previous("condition"), events=overall_max("event_no"))
+        .over("session_key", band=running_sum("IF(event_no > 1 AND condition <=> before, 0, 1)"))
+        .aggregate(
+            "session_key",
+            "events",
+            "band",
+            "condition",
+            first_event="min(event_no)",
+            last_event="max(event_no)",
+            started_at="min_by(instant, event_no)",
+            min_temperature=f"min({temperature})",
+            max_temperature=f"max({temperature})",
+        )
+        .rows()
+    )
+
+
+def _observed_events(sessions: DataFrame, positions: DataFrame, weather: DataFrame) -> OrderedGroups:
+    held_at = sessions.select("session_key", "meeting_key").distinct()
+    records = positions.select("session_key", "date")
+    moments = with_instant(records.join(held_at, "session_key"), BY_MEETING).drop("date")
+    readings = all_readings(weather).select(
+        "meeting_key", "instant", "src_seq", "temperature", "humidity", "condition"
+    )
+    sizes = Sizing(records, lookup=held_at, others=weather)
+    observed = as_of_join(moments, readings, ["meeting_key"], "instant", "src_seq", sized_by=sizes)
+    return observed.over("session_key", event_no=row_number())
+
+
+def _finite(number: str) -> str:
+    return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"

@@ -7,7 +7,7 @@ from pathlib import Path
 from xml.etree import ElementTree
 
 from racetrace import schemas
-from racetrace.jobs.charts import publish_chart_lines, publish_chart_pages, publish_site
+from racetrace.jobs.charts import publish_chart_lines, publish_chart_pages, publish_site, publish_weather_charts
 from racetrace.racing.log import races
 from racetrace.racing.pages import PLOT_WIDTH
 from racetrace.sources.tables import Tables
@@ -113,6 +113,42 @@ def test_a_site_names_its_races_and_links_them_from_the_front_page(spark, tmp_pa
     assert max(len(page.findall(".//li")) for file, page in pages.items() if file != "index.html") == 2
 
 
+def test_weather_bands_share_the_event_axis_and_continue_on_further_pages(spark, tmp_path):
+    # The markup in the last condition is made up for the test.
+    readings = [(15, " Rain", 9.5), (15, "clear", 30.0), (30, "RAIN ", -1.25), (40, "rain", float("nan"))]
+    readings += [(50, None, 12.0), (60, "", None), (70, "</tr> &", 1e-7)]
+    folder = write_tables(
+        tmp_path,
+        sessions=[dict(session_key=key, meeting_key=1) for key in (1, 1, 2)],
+        positions=[position(n, 10 * n or None, 7, 1 + n % 2) for n in range(9)] + [position(0, 0, None, 1, session=2)],
+        weather=[
+            dict(meeting_key=1, date=at(seconds), condition=condition, temperature=degrees, src_seq=n)
+            for n, (seconds, condition, degrees) in enumerate(readings)
+        ],
+        palette=[dict(slot=1, color="red")],
+    )
+    tables = Tables(spark, folder)
+    published = publish_weather_charts(tables, tables.sessions, str(tmp_path / "out"), bands_per_page=3)
+    assert sorted(tuples(published.index), key=lambda band: band[2]) == [
+        (1, None, 1, 2, None, None, None),
+        (1, "rain", 3, 5, 20, -1.25, 9.5),
+        (1, None, 6, 6, 50, 12.0, 12.0),
+        (1, "", 7, 7, 60, None, None),
+        (1, "</tr> &", 8, 9, 70, 1e-7, 1e-7),
+    ]
+
+    pages = {page.name: ElementTree.parse(page) for page in Path(published.folder).iterdir()}
+    chart = pages.pop("race-1.html")
+    assert [link.get("href") for link in chart.iterfind(".//a")] == list(pages) == ["race-1-weather-2.html"]
+    assert [path.get("stroke") for path in chart.iterfind(".//{*}path")] == ["red"]
+    bands = chart.findall(".//{*}g[@class='weather']/{*}rect")
+    assert [float(band.get("x")) * 9 / PLOT_WIDTH for band in bands] == [0, 2, 5, 6, 7]
+    assert [band.get("fill") == "url(#unknown)" for band in bands] == [True, False, True, False, False]
+    assert bands[1].findtext("{*}title") == "Events 3 to 5: rain, -1.3 to 9.5 °C"
+    legend = chart.findall(".//table[@class='bands']/tr")
+    assert [next(row.itertext()) for row in legend] == ["Condition", "unknown", "rain", "unknown"]
+
+
 def test_every_race_of_odd_tables_gets_a_page(spark, odd_dir, tmp_path):
     tables = Tables(spark, odd_dir)
     published = publish_chart_pages(tables, races(tables.sessions), str(tmp_path))
