@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from racetrace.functions.expressions import named
+from racetrace.operators.events import LogColumns, count_events
 from racetrace.operators.timeline import Timeline
 from racetrace.racing.log import complete_records, in_few_sessions, in_sessions, with_instant
 from racetrace.schemas import INSTANT, LONG, TIMELINE, schema_of
 from racetrace.storage.versioned import VersionedTable
-from racetrace.storage.workspace import cached
-from racetrace.streaming.job import StreamJob
+from racetrace.storage.workspace import materialize
+from racetrace.streaming.cohorts import history_of
+from racetrace.streaming.frontier import carried_standings
+from racetrace.streaming.job import StreamJob, batch_number
 
 _RECORD = schema_of(session_key=LONG, driver_number=LONG, position=LONG, src_seq=LONG)
+_TIMED_RECORD = schema_of(*_RECORD, instant=INSTANT)
+_LENGTHS = schema_of(session_key=LONG, max_event_no=LONG, cohort=LONG)
+
+# What a session's cells need to know travels with its sparse records, so the cells themselves are never joined.
+_SHIFTED_LOG = LogColumns(group=("session_key", "continues", "shift"))
 
 
 class LiveStandings(StreamJob):
@@ -43,15 +51,17 @@ class LiveStandings(StreamJob):
 class LiveTimelines(StreamJob):
     """The timelines of the given sessions.
 
-    One late record can renumber a session's events or change its starters, so the records are kept, and
-    each batch rebuilds the sessions that it touches and no others.
+    Records that come in order continue a timeline from keyed state: only their own cells are written, and neither
+    earlier records nor cells are read. One late record can renumber a session's events or change its starters, so the
+    records are kept too, and such a session is rebuilt from them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, sessions: DataFrame) -> None:
         super().__init__(spark, folder)
         self._sessions = sessions
-        records = schema_of(*_RECORD, instant=INSTANT)
-        self.records = VersionedTable(spark, f"{folder}/records", records, layout=["session_key"])
+        records = schema_of(*_TIMED_RECORD, cohort=LONG)
+        self.records = VersionedTable(spark, f"{folder}/records", records, layout=["cohort", "session_key"])
+        self.lengths = VersionedTable(spark, f"{folder}/lengths", _LENGTHS, ["session_key"])
         self.table = VersionedTable(spark, f"{folder}/timelines", TIMELINE, ["session_key"])
 
     def read(self) -> DataFrame:
@@ -59,10 +69,27 @@ class LiveTimelines(StreamJob):
         return self.table.read()
 
     def _writer(self, positions: DataFrame) -> DataStreamWriter:
-        return self._per_batch(positions, self._store)
+        records = with_instant(in_sessions(positions, self._sessions)).select(*_TIMED_RECORD.names)
+        carried = carried_standings(records).selectExpr("*", "true AS is_carried")
+        return self._per_batch(records.selectExpr("*", "false AS is_carried").unionByName(carried), self._store)
 
     def _store(self, batch: DataFrame, tag: str) -> None:
-        with cached(with_instant(in_sessions(batch, self._sessions)).select(*self.records.schema.names)) as arrived:
-            self.records.append(arrived, tag)
-            touched = arrived.select("session_key").distinct()
-            self.table.replace_keys(touched, Timeline(in_few_sessions(self.records.read(), touched)).cells(), tag)
+        # The batch is computed exactly once and in full, which is what commits its state.
+        batch = materialize(batch, "batch", self.spark)
+        touched = batch.groupBy("session_key").agg(*named(continues="bool_or(is_carried)"))
+        known = touched.join(in_few_sessions(self.lengths.read(), batch), "session_key", "left")
+        sessions = materialize(known.fillna({"cohort": batch_number(tag)}), "sessions")
+        corrected = sessions.where("NOT continues AND max_event_no IS NOT NULL")
+
+        # A continued session's carried standings are its event 1 here, and its last event in the stored table.
+        log = batch.drop("is_carried")
+        if not corrected.isEmpty():
+            log = log.union(history_of(self.records.read(), corrected, "session_key").drop("cohort"))
+        shifts = sessions.selectExpr("*", "IF(continues, max_event_no - 1, 0) AS shift").drop("max_event_no")
+        cells = Timeline(log.join(shifts, "session_key"), _SHIFTED_LOG).cells().where("event_no > 1 OR NOT continues")
+        ends = count_events(log).join(shifts, "session_key")
+
+        # The lengths come last, so that a batch which is replayed after a failure finds the same ones.
+        self.table.replace_keys(corrected, cells.withColumn("event_no", cells.event_no + cells.shift), tag)
+        self.records.append(batch.where("NOT is_carried").join(sessions, "session_key"), tag)
+        self.lengths.upsert(ends.withColumn("max_event_no", ends.max_event_no + ends.shift), tag)

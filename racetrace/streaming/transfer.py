@@ -1,4 +1,4 @@
-"""Moving an upstream folder's files exactly once, when it is complete."""
+"""Moving upstream's files exactly once, when they are complete."""
 
 from __future__ import annotations
 
@@ -7,12 +7,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from racetrace.schemas import LONG, schema_of
+from racetrace.sources.ready_loads import ready_loads
 from racetrace.storage.folders import is_ready
+from racetrace.storage.formats import PARQUET, FileFormat
+from racetrace.storage.versioned import VersionedTable
 from racetrace.streaming.job import StreamJob, file_stream
 
 
 class FolderTransfer(StreamJob):
-    """Meant to be run by a scheduler as often as it likes: early and repeated runs move nothing."""
+    """For a folder that is filled once. A scheduler may run it at any time: early and repeated runs move nothing."""
 
     def __init__(self, spark: SparkSession, folder: str, upstream: str, schema: StructType) -> None:
         super().__init__(spark, folder)
@@ -33,3 +36,39 @@ class FolderTransfer(StreamJob):
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         return self._appending(rows)
+
+
+class ReloadTransfer(StreamJob):
+    """For an upstream table that is replaced again and again: each finished load replaces the target once.
+
+    While a load is being written the target keeps the one before. Abandoned and empty loads never reach it, and of
+    several that finish between two runs only the newest is read.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, upstream: str, schema: StructType, file_format: FileFormat = PARQUET
+    ) -> None:
+        super().__init__(spark, folder)
+        self._upstream, self._schema, self._format = upstream, schema, file_format
+        self.table = VersionedTable(spark, f"{folder}/target", schema_of(*schema, load_no=LONG, moved_in_run=LONG))
+
+    def run(self, run_number: int, every: str | None = None) -> None:
+        """Resume from the checkpoint and stop when up to date, or else keep looking for loads ``every`` so often."""
+        loads = ready_loads(self.spark, self._upstream).selectExpr("*", f"{run_number:d}L AS run_no")
+        self.start(loads, every=every).awaitTermination()
+
+    def read(self) -> DataFrame:
+        """The rows of the latest load that was moved, with its ``load_no`` and the number ``moved_in_run``."""
+        return self.table.read()
+
+    def _writer(self, loads: DataFrame) -> DataStreamWriter:
+        return self._per_batch(loads, self._store)
+
+    def _store(self, loads: DataFrame, tag: str) -> None:
+        # One row per load that has finished since the last batch.
+        for load in sorted(loads.collect(), reverse=True):
+            rows = self._format.read(self.spark, self._schema, f"{self._upstream}/{load.name}/rows")
+            if not rows.isEmpty():
+                origin = f"{load.load_no}L AS load_no", f"{load.run_no}L AS moved_in_run"
+                self.table.replace(rows.selectExpr("*", *origin), f"load{load.load_no}")
+                return

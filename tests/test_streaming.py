@@ -3,23 +3,29 @@
 from __future__ import annotations
 
 import os
+import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from racetrace import schemas
+from racetrace.jobs.charts import publish_site
+from racetrace.racing.log import races, session_timelines
 from racetrace.session import temporary_settings
+from racetrace.sources.tables import Tables
 from racetrace.storage.folders import mark_ready
-from racetrace.storage.versioned import MAX_PENDING_CHANGES
+from racetrace.storage.versioned import MAX_PENDING_CHANGES, VersionedTable
 from racetrace.streaming.activity import ActionBursts, ChangeRate
 from racetrace.streaming.ingest import PositionDedup, ResponseIngest
 from racetrace.streaming.job import file_stream
 from racetrace.streaming.live import LiveStandings, LiveTimelines
 from racetrace.streaming.load_status import LoadStatus
-from racetrace.streaming.transfer import FolderTransfer
+from racetrace.streaming.site import LiveSite
+from racetrace.streaming.transfer import FolderTransfer, ReloadTransfer
 from racetrace.streaming.weather import WeatherMatch
-from tests.support import arrow_table, at, call, frame, position, tuples
+from tests.support import arrow_table, at, call, frame, log_of, position, session, tuples, write_tables
 
 
 class Inbox:
@@ -74,6 +80,38 @@ def test_a_file_written_long_ago_is_not_skipped(spark, folder, positions):
     assert tuples(job.read().select("src_seq", "moved_in_run")) == [(0, 1), (1, 2)]
 
 
+def test_a_reload_moves_nothing_until_it_is_marked_and_then_moves_once(spark, folder, tmp_path):
+    upstream = VersionedTable(spark, str(tmp_path / "up stream"), schemas.POSITIONS)
+
+    def load(*places: int):
+        return frame(spark, schemas.POSITIONS, log_of(*((0, 7, place) for place in places)))
+
+    def after_run(number: int) -> list[tuple]:
+        job = ReloadTransfer(spark, folder, upstream.versions.root, schemas.POSITIONS)
+        job.run(number)
+        return tuples(job.read().select("load_no", "moved_in_run", "src_seq", "position"))
+
+    assert after_run(1) == []
+    upstream.replace(load(1, 2))
+    assert after_run(2) == (first := [(1, 2, 0, 1), (1, 2, 1, 2)])
+    with pytest.raises(InterruptedError), upstream.versions.writing() as abandoned:
+        load(9).write.parquet(f"{abandoned}/rows")
+        raise InterruptedError
+    with upstream.versions.writing() as unfinished:
+        load(3).write.parquet(f"{unfinished}/rows")
+        assert after_run(3) == first
+    upstream.replace(load())
+
+    crashing = ReloadTransfer(spark, folder, upstream.versions.root, schemas.POSITIONS)
+    crashing.table.replace = None
+    with pytest.raises(StreamingQueryException):
+        crashing.run(4)
+    assert after_run(5) == after_run(6) == [(3, 5, 0, 3)]
+    upstream.replace(load(4))
+    upstream.replace(load(5))
+    assert after_run(7) == [(6, 7, 0, 5)] and len(os.listdir(f"{folder}/target")) == 3
+
+
 def test_only_a_newer_good_response_replaces_records_even_when_a_batch_is_replayed(spark, folder, tmp_path):
     inbox = Inbox(spark, tmp_path / "calls", schemas.RESPONSES)
     first, second = "position?session_key=1", "position?session_key=2"
@@ -118,6 +156,73 @@ def test_a_late_record_rewrites_the_past_of_its_own_race_only(spark, folder, pos
     assert tuples(spark.read.parquet(f"{job.table.versions.current()[-1].folder}/keys")) == [(1,)]
 
 
+def test_a_batch_in_order_writes_only_its_new_cells_and_reads_no_history(spark, folder, positions):
+    def started() -> LiveTimelines:
+        return LiveTimelines(spark, folder, frame(spark, "session_key bigint", [(1,)]))
+
+    log = log_of((0, 7, 1), (0, 8, None), (0, 8, 2), (5, 9, 3), (6, 7, 2**60 + 1), (7, 7, None), (8, 8, 1), (9, 9, 1))
+    started().catch_up(positions.deliver(*log[:6]))
+    crashing, stream = started(), positions.deliver(*log[6:])
+    crashing.lengths.upsert = None
+    with pytest.raises(StreamingQueryException):
+        crashing.catch_up(stream)
+
+    job = started()
+    job.records.read = job.table.read = None
+    job.catch_up(stream)
+    latest = job.table.versions.current()[-1].folder
+    new_cells = [(1, event, car, place) for event in (5, 6) for car, place in ((7, 2**60 + 1), (8, 1))]
+    assert [tuples(spark.read.parquet(f"{latest}/{part}")) for part in ("rows", "keys")] == [new_cells, []]
+    assert tuples(started().read()) == tuples(session_timelines(frame(spark, schemas.POSITIONS, log)).cells())
+
+
+def test_any_mix_of_timely_and_late_records_gives_the_batch_result(spark, folder, positions):
+    chance, batches = random.Random(4), [[] for _ in range(4)]
+    for key in range(300):
+        for arrival in chance.sample(range(100), 14):
+            seconds, car, place = chance.randrange(8), chance.choice([7, 8, 9, None]), chance.choice([1, 2, 3, None])
+            batch = chance.randrange(4) if chance.random() < 0.05 else seconds // 2
+            batches[batch].append(position(arrival, seconds or [None, 0][key % 2], car, place, key))
+    job = LiveTimelines(spark, folder, spark.range(300).toDF("session_key"))
+    for batch in batches:
+        job.catch_up(positions.deliver(*batch))
+    rebuilt = spark.read.parquet(f"{job.table.versions.current()[-1].folder}/keys").count()
+    whole = frame(spark, schemas.POSITIONS, [record for batch in batches for record in batch])
+    assert 0 < rebuilt < 150 and tuples(job.read()) == tuples(session_timelines(whole).cells())
+
+
+def test_the_live_site_rewrites_only_what_changes_and_ends_as_the_batch_site(spark, folder, positions, tmp_path):
+    early = [row for key in (1, 2, 3, 4) for row in log_of((5, 7, None), (6, 7, 2), (7, 7, 2), session=key)]
+    timely, late = [position(3, 8, 7, 1)], [position(3, 0, 8, 1, session=2), position(3, 0, None, 1, session=3)]
+    given = write_tables(
+        tmp_path / "tables",
+        meetings=[dict(meeting_key=1, location="Here", year=2023)],
+        sessions=[session(1), session(2), session(3), session(4, "Sprint")],
+        positions=early + timely + late,
+        drivers=[dict(session_key=k, driver_number=car, full_name=f"{k}/{car}") for k in (1, 2, 3) for car in (7, 8)],
+    )
+    tables = Tables(spark, given)
+    job = LiveSite(folder, tables, races(tables.sessions))
+
+    def rewritten_by(records: list[dict]) -> set[str]:
+        before = {page: page.stat().st_mtime_ns for page in Path(job.pages_folder).glob("*.html")}
+        job.catch_up(positions.deliver(*records))
+        return {page.name for page in Path(job.pages_folder).iterdir() if page.stat().st_mtime_ns != before.get(page)}
+
+    assert {page for page in rewritten_by(early) if page.startswith("race")} == {f"race-{k}.html" for k in (1, 2, 3)}
+    assert rewritten_by(timely) == {"race-1.html"}
+    assert "race-1.html" not in rewritten_by(late)
+    lines = ("session_key", "full_name", "events", "first_position", "last_position", "moves")
+    assert tuples(job.read().select(*lines)) == [(1, "1/7", 4, None, 1, 2), (2, "2/8", 4, 1, 1, 0)]
+
+    live, batch = (
+        {page.name: page.read_text() for page in Path(site).iterdir()}
+        for site in (job.pages_folder, publish_site(tables, races(tables.sessions), f"{tmp_path}/batch").folder)
+    )
+    withdrawn = {page: live.pop(page) for (page,) in tuples(job.withdrawn())}
+    assert live == batch and len(withdrawn) == 3 and "obsolete" in withdrawn["race-3.html"]
+
+
 def test_windows_take_late_records_and_repeats(spark, folder, positions):
     job = ChangeRate(spark, folder, frame(spark, "session_key bigint, session_name string", [(1, "Race")] * 2))
     next_day = position(0, 90_000, 7, 2, session=2)
