@@ -7,15 +7,19 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from racetrace import schemas
 from racetrace.jobs import stages
 from racetrace.jobs.archive import archive_races
 from racetrace.jobs.call_log import CallLog, LoggedFeeds, crawl_into_log, retry_unanswered
-from racetrace.jobs.charts import publish_chart_pages, publish_site
+from racetrace.jobs.charts import publish_chart_pages, publish_site, publish_weather_charts
 from racetrace.jobs.handoff import take_over
+from racetrace.jobs.history import ResultHistory
+from racetrace.jobs.hot_sessions import SUMMARY_FOLDER, LogSummary
+from racetrace.jobs.layouts import BucketedLog, PartitionedLog
 from racetrace.jobs.load import SeasonStore, load_season, refresh_season
 from racetrace.jobs.refresh import PositionStore, SessionStore, TimelineStore
 from racetrace.jobs.season import STAGES, run_season
@@ -25,14 +29,19 @@ from racetrace.racing.pages import PLOT_WIDTH
 from racetrace.session import build_session
 from racetrace.sources.feeds import CallByCallReplay, Feeds, LiveFeeds, RecordedFeeds
 from racetrace.sources.http import CallPolicy
+from racetrace.sources.json_splits import read_long_arrays
+from racetrace.sources.resources import BY_TABLE
 from racetrace.sources.tables import Tables
+from racetrace.storage.catalog import Database
 from racetrace.storage.formats import JSON_RECORDS, PARQUET
+from racetrace.storage.partitioned import ROWS_PER_PARTITION
 from racetrace.streaming.activity import ActionBursts, ChangeRate
 from racetrace.streaming.ingest import PositionDedup, ResponseIngest
 from racetrace.streaming.job import file_stream
 from racetrace.streaming.live import LiveStandings, LiveTimelines
 from racetrace.streaming.load_status import LoadStatus
-from racetrace.streaming.transfer import FolderTransfer
+from racetrace.streaming.site import LiveSite
+from racetrace.streaming.transfer import FolderTransfer, ReloadTransfer
 from racetrace.streaming.weather import WeatherMatch
 
 Arguments = argparse.Namespace
@@ -66,11 +75,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Compute a named plan, and show its first rows or write all of them."""
-    result = all_plans()[args.plan](spark, args.tables, **dict(args.set))
-    if args.output is None:
-        result.show(truncate=60)
-    else:
-        _FORMATS[args.format].write(result, args.output)
+    _deliver(all_plans()[args.plan](spark, args.tables, **dict(args.set)), args)
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
@@ -134,10 +139,11 @@ def _trace(spark: SparkSession, args: Arguments) -> None:
 
 
 def _pages(spark: SparkSession, args: Arguments) -> None:
-    """Write a chart page for every race, and print their folder."""
+    """Write a chart page for every race, with --weather also its bands of weather, and print their folder."""
     tables = Tables(spark, args.tables)
     sessions = sessions_named(tables.sessions, args.session_name)
-    print(publish_chart_pages(tables, sessions, args.target, args.steps).folder)
+    publish = publish_weather_charts if args.weather else publish_chart_pages
+    print(publish(tables, sessions, args.target, args.steps).folder)
 
 
 def _site(spark: SparkSession, args: Arguments) -> None:
@@ -146,6 +152,57 @@ def _site(spark: SparkSession, args: Arguments) -> None:
     print(publish_site(tables, sessions_named(tables.sessions, args.session_name), args.target, args.steps).folder)
 
 
+def _live_site(spark: SparkSession, args: Arguments) -> None:
+    """Keep the site current from a folder in which position files arrive, and print the folder of index.html."""
+    tables = Tables(spark, args.tables)
+    site = LiveSite(args.target, tables, sessions_named(tables.sessions, args.session_name), args.steps)
+    print(site.pages_folder)
+    positions = file_stream(spark, args.input, schemas.POSITIONS, args.files_per_batch)
+    site.start(positions, every=args.every).awaitTermination()
+
+
+def _history(spark: SparkSession, args: Arguments) -> None:
+    """Extend the stored history of race results by a call log, or give the results as they were known at a time."""
+    history = ResultHistory(spark, args.target)
+    if args.recorded is not None:
+        history.apply(Tables(spark, args.recorded).responses)
+    _deliver(history.table.read() if args.as_of is None else history.as_of(args.as_of), args)
+
+
+def _partition(spark: SparkSession, args: Arguments) -> None:
+    """Store the log in partitions by session name, location and year, for the select command."""
+    PartitionedLog(spark, args.target).publish(Tables(spark, args.tables), args.rows_per_partition)
+
+
+def _select(spark: SparkSession, args: Arguments) -> None:
+    """Give the flat rows of the sessions that meet a condition, reading only their partitions."""
+    _deliver(PartitionedLog(spark, args.upstream).flat(args.condition), args)
+
+
+def _bucket(spark: SparkSession, args: Arguments) -> None:
+    """Store the calendar and the log in matching sorted buckets, for the sql command."""
+    BucketedLog(spark, args.target).publish(Tables(spark, args.tables), args.buckets)
+
+
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run SQL on the bucketed calendar and records, whose join session_data needs no shuffle."""
+    with Database.temporary(spark) as database:
+        BucketedLog(spark, args.upstream).attach(database)
+        _deliver(database.query(args.query), args)
+
+
+def _summarise(spark: SparkSession, args: Arguments) -> None:
+    """Add the tables' log to a summary of hot sessions. Timelines use one that lies beside their tables."""
+    summary = LogSummary(spark, args.target or f"{args.tables}/{SUMMARY_FOLDER}")
+    summary.add(Tables(spark, args.tables).positions, args.load)
+    _deliver(summary.hot_sessions(args.min_share, args.parts), args)
+
+
+def _decode(spark: SparkSession, args: Arguments) -> None:
+    """Decode files that are one JSON array each, however long, keeping each record's index."""
+    _deliver(read_long_arrays(spark, args.path, args.resource and BY_TABLE[args.resource][0].schema), args)
+
+
 def _archive(spark: SparkSession, args: Arguments) -> None:
     """Write the race records of some seasons, or of all, to an archive with a folder per season."""
     archive_races(Tables(spark, args.tables), args.target, args.years)
@@ -170,6 +227,11 @@ def _transfer(spark: SparkSession, args: Arguments) -> None:
     print("up to date" if was_ready else "upstream is not ready")
 
 
+def _follow(spark: SparkSession, args: Arguments) -> None:
+    """Replace the target with each finished load of an upstream table of positions, once."""
+    ReloadTransfer(spark, args.target, args.upstream, schemas.POSITIONS).run(args.run_number, args.every)
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a stream job on folders in which Parquet files arrive."""
     job_class, inputs, pick_sessions = _STREAMS[args.job]
@@ -182,6 +244,13 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job_class(spark, args.target, *static).start(*streams, every=args.every).awaitTermination()
 
 
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    if args.output is None:
+        result.show(truncate=60)
+    else:
+        _FORMATS[args.format].write(result, args.output)
+
+
 def _logged_feeds(spark: SparkSession, args: Arguments) -> Feeds:
     if args.recorded is not None:
         return RecordedFeeds(Tables(spark, args.recorded).responses)
@@ -222,20 +291,25 @@ def _parser() -> argparse.ArgumentParser:
         "--session-name": {"default": RACE},
         "--keep-undeclared": {"action": "store_true", "help": "also store the fields that the schemas lack"},
         "--steps": {"type": int, "default": PLOT_WIDTH, "help": "draw races with more events in this many steps"},
+        "--output": {"help": "new folder for the result; by default its first rows are shown"},
+        "--format": {"choices": _FORMATS, "default": PARQUET.name},
+        "--every": {"help": 'keep running, with a batch every so often, such as "10 seconds"'},
+        "--files-per-batch": {"type": int},
+        "--run-number": {"type": int, "default": 1},
     }
 
     def command(handler: Callable[[SparkSession, Arguments], None], *names: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(handler.__name__.lstrip("_"), help=handler.__doc__, description=handler.__doc__)
+        spelled = handler.__name__.lstrip("_").replace("_", "-")
+        subparser = commands.add_parser(spelled, help=handler.__doc__, description=handler.__doc__)
         subparser.set_defaults(handler=handler)
         for name in names:
             subparser.add_argument(name, **options[name])
         return subparser
 
-    run = command(_run, "--tables")
+    result = ("--output", "--format")
+    run = command(_run, "--tables", *result)
     run.add_argument("plan", choices=all_plans(), metavar="plan")
     run.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
-    run.add_argument("--output", help="new folder for the result")
-    run.add_argument("--format", choices=_FORMATS, default=PARQUET.name)
 
     load = command(_load, "--year", "--target", "--keep-undeclared")
     season = command(_season, "--year", "--session-name", "--target")
@@ -254,16 +328,37 @@ def _parser() -> argparse.ArgumentParser:
     command(_transform, "--upstream", "--session-name", "--location", "--target")
     command(_chart, "--upstream", "--tables", "--target")
     command(_trace, "--upstream", "--target")
-    command(_pages, "--tables", "--session-name", "--target", "--steps")
+    command(_pages, "--tables", "--session-name", "--target", "--steps").add_argument("--weather", action="store_true")
     command(_site, "--tables", "--session-name", "--target", "--steps")
     command(_archive, "--tables", "--target").add_argument("--years", type=int, nargs="+")
     command(_merge, "--tables", "--target")
-    command(_transfer, "--upstream", "--target").add_argument("--run-number", type=int, default=1)
-
-    stream = command(_stream, "--target")
+    command(_transfer, "--upstream", "--target", "--run-number")
+    command(_follow, "--upstream", "--target", "--run-number", "--every")
+
+    history = command(_history, "--target", *result)
+    history.add_argument("--recorded", metavar="TABLES", help="folder with the call log to take in")
+    history.add_argument("--as-of", type=datetime.fromisoformat, help="such as 2025-01-01T12:00:00+00:00")
+
+    partition = command(_partition, "--tables", "--target")
+    partition.add_argument("--rows-per-partition", type=int, default=ROWS_PER_PARTITION)
+    command(_select, "--upstream", *result).add_argument("condition", help="SQL, such as year = 2023")
+    command(_bucket, "--tables", "--target").add_argument("--buckets", type=int)
+    command(_sql, "--upstream", *result).add_argument("query")
+
+    summarise = command(_summarise, "--tables", *result)
+    summarise.add_argument("--target", help="folder of the summary; by default it lies beside the tables")
+    summarise.add_argument("--load", default="first", help="a name for this load, which is counted only once")
+    summarise.add_argument("--min-share", type=float, default=0.005, help="of all records, for a session to be listed")
+    summarise.add_argument("--parts", type=int, default=10)
+
+    decode = command(_decode, *result)
+    decode.add_argument("path", help="a file, or a folder of files")
+    decode.add_argument("--resource", choices=BY_TABLE, help="decode its fields; by default all that occur")
+
+    batches = ("--every", "--files-per-batch")
+    command(_live_site, "--tables", "--session-name", "--target", "--steps", *batches).add_argument("input")
+    stream = command(_stream, "--target", *batches)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("inputs", nargs="+", help="the input folder; for weather, positions and then weather")
     stream.add_argument("--tables", help="folder of the stored tables, for timelines and change-rate")
-    stream.add_argument("--every", help='keep running, with a batch every so often, such as "10 seconds"')
-    stream.add_argument("--files-per-batch", type=int)
     return parser

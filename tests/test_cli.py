@@ -81,3 +81,19 @@ def test_a_stream_job_runs_until_its_input_is_done(spark, tmp_path):
     assert tuples(LiveStandings(spark, f"{tmp_path}/job").read()) == [(1, 7, 1, 0, 0)]
     with pytest.raises(SystemExit, match="needs --tables"):
         main(["stream", "timelines", f"{tmp_path}/inbox", "--target", f"{tmp_path}/other"])
+
+
+def test_the_stored_layouts_answer_from_the_command_line(spark, odd_dir, tmp_path):
+    main(["partition", "--tables", odd_dir, "--target", f"{tmp_path}/partitions"])
+    main(["select", "location = 'São Ñ'", "--upstream", f"{tmp_path}/partitions", "--output", f"{tmp_path}/1"])
+    main(["bucket", "--tables", odd_dir, "--target", f"{tmp_path}/buckets", "--buckets", "3"])
+    query = "SELECT * FROM session_data WHERE location = 'São Ñ'"
+    main(["sql", query, "--upstream", f"{tmp_path}/buckets", "--output", f"{tmp_path}/2"])
+    expected = ask(odd_dir, "SELECT count(*) FROM flat WHERE location = 'São Ñ'")
+    assert [(spark.read.parquet(f"{tmp_path}/{result}").count(),) for result in (1, 2)] == expected * 2
+
+
+def test_a_saved_response_is_decoded_with_its_order(spark, tmp_path):
+    (tmp_path / "saved.json").write_text(json.dumps(ANSWERS["position?session_key=2"]))
+    main(["decode", f"{tmp_path}/saved.json", "--resource", "positions", "--output", f"{tmp_path}/out"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/out").select("src_seq", "position")) == [(0, 1), (1, 2)]
