@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send the code of a module or package along with the tasks that use it, so executors need no copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of a shipped module. A plain broadcast would expect executors to import its class."""
+
+    class Shipped:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Shipped())
