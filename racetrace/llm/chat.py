@@ -20,6 +20,7 @@ from racetrace.llm.chat_template import ChatFormat
 from racetrace.llm.frames import stored
 from racetrace.operators.ordered import OrderedGroups
 from racetrace.operators.running import overall_max, running_sum
+from racetrace.workers import broadcast_with_code
 
 PART_CHARS = 1 << 18
 # A turn's markers count as this many characters, so that empty turns fill a part too.
@@ -44,7 +45,7 @@ def format_conversations(turns: DataFrame, chat: ChatFormat, part_chars: int = P
     """
     if part_chars < 1:
         raise ValueError("a part holds at least one character")
-    shared = turns.sparkSession.sparkContext.broadcast(chat)
+    shared = broadcast_with_code(turns.sparkSession, chat)
 
     def format_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,7 +63,7 @@ def audit_conversations(formatted: DataFrame, chat: ChatFormat) -> DataFrame:
     ``n_tokens`` and ``loss_tokens`` measure the output. Only conversations in several parts are shuffled, and their
     parts pass through the digests one at a time.
     """
-    shared = formatted.sparkSession.sparkContext.broadcast(chat)
+    shared = broadcast_with_code(formatted.sparkSession, chat)
     counts = ", ".join(f"{name} bigint" for name in _COUNTS)
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
