@@ -4,6 +4,8 @@ Between unit vectors, a high cosine is a short Euclidean distance. Each of sever
 few quantised Gaussian projections, and the members of a bucket are compared exactly. Equal vectors are hashed once.
 A large bucket is cut into tiles, and a tile returns a count and one link per vector, never its pairs.
 
+A vector goes to its tables as 128 sign bits. Only where these agree well with another's is the vector itself fetched.
+
 Vectors within half the linking angle of one point are all linked with each other. Such a *core* is looked for in
 every crowd that overfills buckets; its links are counted, not compared, so it costs time in proportion to its size.
 """
@@ -14,17 +16,17 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racetrace.functions.expressions import named
-from racetrace.llm.arrays import combine, matrix_rows, sorted_groups
+from racetrace.llm.arrays import binary_array, combine, matrix_rows, sorted_groups, text_parts
 from racetrace.llm.frames import stored
-from racetrace.llm.vectors import Block, one_vector_per_id
+from racetrace.llm.vectors import Block, equally_long, one_vector_per_id
 from racetrace.operators.components import component_labels, smallest_reachable
 from racetrace.schemas import LONG, schema_of
 from racetrace.storage.formats import empty_frame
@@ -33,7 +35,9 @@ from racetrace.storage.formats import empty_frame
 _WIDTH_PER_DISTANCE = 4
 # Comparing a vector with this many unrelated ones in a product costs less than sending it to one more table.
 _CHANCE_MEMBERS = 128
-_VECTORS_PER_STEP = 1024
+_SIGN_BITS = 128
+# The share of the allowed misses that goes to the sign bits; the rest goes to the tables.
+_SIGN_MISSES = 0.01
 _ROUNDING = 1e-9
 # Projections of multiples of this step are exact in any order of summation, so every task finds the same buckets.
 _GRID = 2.0**-20
@@ -81,14 +85,21 @@ def collision_chance(distance: float, width: float) -> float:
     return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) / ratio * math.expm1(-(ratio**2) / 2)
 
 
+def differing_signs(cosine: float, miss: float) -> int:
+    """The number of differing sign bits that a pair at this cosine exceeds with a probability of at most ``miss``."""
+    bits, chance = _SIGN_BITS, math.acos(cosine - _ROUNDING) / math.pi
+    exactly = (math.comb(bits, n) * chance**n * (1 - chance) ** (bits - n) for n in range(bits, 0, -1))
+    return bits - sum(at_least <= miss for at_least in accumulate(exactly))
+
+
 def duplicate_vectors(
     vectors: DataFrame, min_cosine: float = 0.95, miss: float = 1e-3, tile_side: int = 1024, seed: int = 0
 ) -> DataFrame:
     """For each ``vec_id``: its ``n_links``, the smallest id that links reach as ``component_id``, and ``kept``.
 
     Vectors that share a bucket are linked if their cosine is at least ``min_cosine``. At any table size, a pair at
-    exactly that cosine shares none with a probability of at most ``miss``, and closer pairs far less often. Equal
-    vectors are always linked. The smallest id of a component is kept.
+    exactly that cosine is not compared with a probability of at most ``miss``, and closer pairs far less often.
+    Equal vectors are always linked. The smallest id of a component is kept.
 
     A vector without a direction links with nothing, nor do vectors of different lengths. Rows without an id are
     left out, and a repeated id counts once; see ``one_vector_per_id``. Other columns are ignored. An empty table
@@ -99,7 +110,7 @@ def duplicate_vectors(
     vectors = stored(one_vector_per_id(vectors), "vectors")
     distinct = vectors.dropna().groupBy("embedding").agg(*named(vec_id="min(vec_id)", copies="count(*)"))
     distinct = stored(distinct, "distinct")
-    hashing = StableHashing.sized_for(distinct.count(), min_cosine, miss, seed)
+    hashing = StableHashing.sized_for(distinct.count(), min_cosine, miss * (1 - _SIGN_MISSES), seed)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashers = cache(hashing.hasher)
@@ -112,7 +123,8 @@ def duplicate_vectors(
     overfull = _overfull_buckets(hashed, tile_side)
     cores = _cores(hashed, overfull, min_cosine)
     tiles = _tiles(hashed.join(cores, "vec_id", "left"), overfull, tile_side)
-    tiles = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
+    candidates = stored(_screened(tiles, differing_signs(min_cosine, miss * _SIGN_MISSES)), "candidates")
+    tiles = _by_tile(candidates.join(distinct.select("vec_id", "embedding"), "vec_id"))
     compared = stored(tiles.mapInArrow(compare, "vec_id bigint, links bigint, root bigint"), "links")
     found = compared.union(cores.select("vec_id", "links", "core"))
     counts = found.groupBy("vec_id").agg(*named(links="sum(links)"))
@@ -128,18 +140,48 @@ def duplicate_vectors(
 
 
 def _with_buckets(distinct: DataFrame, hashing: StableHashing) -> DataFrame:
+    """Add each vector's ``unit``, its ``buckets``, and the ``signs`` of further random projections."""
+
     def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashers = cache(hashing.hasher)
-        for batch in batches:
-            lengths = pc.list_value_length(batch["embedding"]).to_numpy()
-            for alike in (batch.filter(lengths == length) for length in np.unique(lengths)):
-                for first in range(0, len(alike), _VECTORS_PER_STEP):
-                    some = alike.slice(first, _VECTORS_PER_STEP)
-                    units = Block.of(some).units()
-                    with_units = some.append_column("unit", matrix_rows(units))
-                    yield with_units.append_column("buckets", matrix_rows(hashers(units.shape[1])(units)))
+        planes = cache(lambda length: np.random.default_rng([hashing.seed, 1]).standard_normal((length, _SIGN_BITS)))
+        for batch in equally_long(batches):
+            units = Block.of(batch).units()
+            signs = np.packbits(units @ planes(units.shape[1]) > 0, axis=1)
+            yield (
+                batch.append_column("unit", matrix_rows(units))
+                .append_column("buckets", matrix_rows(hashers(units.shape[1])(units)))
+                .append_column("signs", binary_array(np.arange(len(batch) + 1) * signs.shape[1], signs.ravel()))
+            )
+
+    added = "unit array<double>, buckets array<bigint>, signs binary"
+    return distinct.mapInArrow(hash_all, f"{distinct.schema.toDDL()}, {added}")
+
+
+def _by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition(*_TILE).sortWithinPartitions(*_TILE)
+
+
+def _screened(tiles: DataFrame, most_differing: int) -> DataFrame:
+    """The rows whose signs are close to those of one that they face in their tile."""
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in (tile for tile in sorted_groups(batches, *_TILE) if len(tile) > 1):
+            signs = np.unpackbits(text_parts(tile["signs"])[1]).reshape(len(tile), -1) * np.float32(2) - 1
+            low, high = _sides(tile)
+            core, is_kept = tile["core"].to_numpy(), np.zeros(len(tile), bool)
+            close = (signs[low] @ signs[high].T >= _SIGN_BITS - 2 * most_differing) & (core[low, None] != core[high])
+            if close.any():
+                is_kept[low[close.any(axis=1)]] = is_kept[high[close.any(axis=0)]] = True
+                yield tile.filter(is_kept).drop_columns("signs")
+
+    return _by_tile(tiles).mapInArrow(screen, tiles.drop("signs").schema)
+
 
-    return distinct.mapInArrow(hash_all, f"{distinct.schema.toDDL()}, unit array<double>, buckets array<bigint>")
+def _sides(tile: pa.RecordBatch) -> list[np.ndarray]:
+    """The rows of the two parts that face each other, which may be one and the same."""
+    part = tile["part"].to_numpy()
+    return [np.flatnonzero(part == tile[side][0].as_py()) for side in ("low", "high")]
 
 
 def _overfull_buckets(hashed: DataFrame, tile_side: int) -> DataFrame:
@@ -182,7 +224,7 @@ def _tiles(hashed: DataFrame, overfull: DataFrame, tile_side: int) -> DataFrame:
     Only overfull buckets have several parts. Those of such a bucket's largest core come after the ``loose`` ones,
     and do not face each other.
     """
-    members = hashed.selectExpr("vec_id", "copies", "core", "embedding", "posexplode(buckets) AS (table, bucket)")
+    members = hashed.selectExpr("vec_id", "copies", "core", "signs", "posexplode(buckets) AS (table, bucket)")
     in_core = "if(core IS NULL, 0, count)"
     parts = named(loose=f"ceil((size - main_size) / {tile_side})", tight=f"ceil(main_size / {tile_side})")
     layouts = (
@@ -215,7 +257,7 @@ def _links_within(
     shuffled bytes in proportion to the square of the number of tables.
     """
     block, part, core = Block.of(tile), tile["part"].to_numpy(), tile["core"].to_numpy()
-    low, high = (np.flatnonzero(part == tile[side][0].as_py()) for side in ("low", "high"))
+    low, high = _sides(tile)
     row, column = np.nonzero(block.take(low).cosines(block.take(high)) >= min_cosine)
     a, b = low[row], high[column]
     once = ((part[a] != part[b]) | (a < b)) & (core[a] != core[b])

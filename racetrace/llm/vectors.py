@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from racetrace.functions.expressions import named
@@ -28,6 +30,14 @@ def one_vector_per_id(vectors: DataFrame) -> DataFrame:
     )
 
 
+def equally_long(batches: Iterator[pa.RecordBatch], most: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches of at most so many embeddings of one length."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["embedding"]).to_numpy()
+        for alike in (batch.filter(lengths == length) for length in np.unique(lengths)):
+            yield from (alike.slice(first, most) for first in range(0, len(alike), most))
+
+
 class Block(NamedTuple):
     """Vectors of one length, each scaled by a power of two: that changes no cosine, and no square overflows."""
 
