@@ -3,9 +3,10 @@
 An index is one sorted array per random projection of the unit vectors. A vector *collides* with a query in a
 projection if it lies in a window centred on the query's own value. Vectors that collide in enough projections
 are verified exactly. Virtual rehashing widens the windows, with no new index, until the search radius covers
-the k-th nearest vector found so far.
+the k-th nearest vector found so far. Only the entries that a window newly covers are counted.
 
-The vectors are cut into shards and the queries into blocks. Each task searches one shard's index for one block.
+The vectors are cut into shards by ranges of further projections. A query first searches the shard that it lies in. The
+radius found there limits its windows in all other shards, and it is sent only to those that they touch.
 """
 
 from __future__ import annotations
@@ -17,19 +18,26 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
+from racetrace.functions.expressions import named
+from racetrace.llm.arrays import combine, offsets_of, ranges
 from racetrace.llm.frames import stored
-from racetrace.llm.vectors import Block, one_vector_per_id
+from racetrace.llm.projection_ranges import ProjectionRanges
+from racetrace.llm.vectors import Block, equally_long, one_vector_per_id
 from racetrace.session import shuffle_width
 
-_QUERIES_PER_TASK = 4096
-_QUERIES_PER_STEP = 64
+_FEWEST_QUERIES_PER_TASK, _MOST_QUERIES_PER_TASK = 64, 4096
 # No two unit vectors are further apart.
 _DIAMETER = 2.0
+# A radius exceeds the distance that it must cover by this much, so that rounding loses no equally near vector.
+_ROUNDING = 1e-6
+
+_TILE = ("shard", "block", "dimensions")
 
 Found = tuple[np.ndarray, np.ndarray]
-Search = Callable[[Block, Block, int], Iterator[Found]]
+# Takes queries, the radius beyond which each needs nothing, a shard, and the number of neighbours.
+Search = Callable[[Block, np.ndarray, Block, int], Iterator[Found]]
 
 
 @dataclass(frozen=True)
@@ -56,57 +64,66 @@ class CollisionCounting:
         exactly = (math.comb(count, hits) * chance**hits * (1 - chance) ** (count - hits) for hits in range(count))
         return sum(at_most <= self.miss for at_most in accumulate(exactly))
 
-    def __call__(self, queries: Block, shard: Block, k: int) -> Iterator[Found]:
+    def __call__(self, queries: Block, limits: np.ndarray, shard: Block, k: int) -> Iterator[Found]:
         """For each query, the ids and cosines of the ``k`` nearest vectors found in the shard."""
         directions = np.random.default_rng(self.seed).standard_normal((self.projections, shard.values.shape[1]))
-        index = SortedProjections(directions @ shard.units().T)
-        for first in range(0, len(queries.ids), _QUERIES_PER_STEP):
-            some = queries.take(slice(first, first + _QUERIES_PER_STEP))
-            yield from self._search(some, directions @ some.units().T, shard, index, k)
-
-    def _search(
-        self, queries: Block, centres: np.ndarray, shard: Block, index: SortedProjections, k: int
-    ) -> list[Found]:
-        best = [(shard.ids[:0], shard.norms[:0])] * len(queries.ids)
-        unseen, threshold = queries.ids[:, None] != shard.ids, self.threshold()
-        radii, needed = np.full(len(best), self.first_radius), np.full(len(best), _DIAMETER)
-        active = np.arange(len(best))
-        while len(active):
-            frequent = index.collisions(centres[:, active], radii[active] * self.width / 2) >= threshold
-            frequent[radii[active] >= _DIAMETER] = True
-            for query, is_frequent in zip(active, frequent, strict=True):
-                candidates = shard.take(np.flatnonzero(is_frequent & unseen[query]))
+        index, threshold = SortedProjections(directions @ shard.units().T), self.threshold()
+        for query, (centres, needed) in enumerate(zip(queries.units() @ directions.T, limits, strict=True)):
+            windows, unseen = Windows(index, centres), shard.ids != queries.ids[query]
+            best, radius = (shard.ids[:0], shard.norms[:0]), 0.0
+            while radius < min(needed, _DIAMETER):
+                radius = min(max(radius * self.ratio, self.first_radius), needed)
+                frequent = (windows.widen(radius * self.width / 2) >= threshold) | (radius >= _DIAMETER)
+                candidates = shard.take(np.flatnonzero(frequent & unseen))
+                unseen &= ~frequent
                 verified = candidates.ids, candidates.cosines_with(queries, query)
-                best[query] = _top(*map(np.concatenate, zip(best[query], verified, strict=True)), k)
-                if len(best[query][0]) == k:
-                    needed[query] = math.sqrt(max(0.0, 2 - 2 * best[query][1][-1]))
-            unseen[active] &= ~frequent
-            active = np.flatnonzero(radii < needed)
-            radii[active] = np.minimum(radii * self.ratio, needed)[active]
-        return best
+                best = _top(*map(np.concatenate, zip(best, verified, strict=True)), k)
+                if len(best[0]) == k:
+                    needed = min(needed, math.sqrt(max(0.0, 2 - 2 * best[1][-1])))
+            yield best
 
 
 class SortedProjections:
-    """For each projection, the vectors' values in ascending order, and each vector's place in that order."""
+    """For each projection, the vectors in ascending order of their values. All of them lie end to end in ``rows``."""
 
     def __init__(self, projected: np.ndarray) -> None:
         order = np.argsort(projected, axis=1)
-        self._values = np.take_along_axis(projected, order, axis=1)
-        self._places = np.empty(order.shape, np.min_scalar_type(order.shape[1]))
-        np.put_along_axis(self._places, order, np.arange(order.shape[1]), axis=1)
-
-    def collisions(self, centres: np.ndarray, half_widths: np.ndarray) -> np.ndarray:
-        """For each query and vector, in how many projections the vector lies in the query's window."""
-        counts = np.zeros((len(half_widths), self._places.shape[1]), np.min_scalar_type(len(centres)))
-        for values, places, centre in zip(self._values, self._places, centres, strict=True):
-            first = np.searchsorted(values, centre - half_widths, "left").astype(places.dtype)[:, None]
-            end = np.searchsorted(values, centre + half_widths, "right").astype(places.dtype)[:, None]
-            # Unsigned places before the window wrap around to beyond it.
-            counts += (places - first < end - first).view(np.uint8)
-        return counts
-
-
-def exhaustive(queries: Block, shard: Block, k: int) -> Iterator[Found]:
+        self.size = order.shape[1]
+        self.rows = order.ravel().astype(np.min_scalar_type(self.size))
+        # Shifted apart, all projections form one sorted array, which one call can search.
+        self._bound = np.abs(projected).max() + 1
+        self._shifts = 2 * self._bound * np.arange(len(order))
+        self._values = (np.take_along_axis(projected, order, axis=1) + self._shifts[:, None]).ravel()
+
+    def places(self, values: np.ndarray, side: str) -> np.ndarray:
+        """Where in ``rows`` one value per projection belongs."""
+        return np.searchsorted(self._values, np.clip(values, -self._bound, self._bound) + self._shifts, side)
+
+
+class Windows:
+    """One query's window in each projection, and in how many of them each vector lies."""
+
+    def __init__(self, index: SortedProjections, centres: np.ndarray) -> None:
+        self._index, self._centres = index, centres
+        self._first = self._end = index.places(centres, "left")
+        self._collisions = np.zeros(index.size, np.int64)
+
+    def covered(self) -> int:
+        """The number of entries counted so far."""
+        return int((self._end - self._first).sum())
+
+    def widen(self, half_width: float) -> np.ndarray:
+        """Move both edges outwards, count the entries that they pass, and return all collisions."""
+        first = self._index.places(self._centres - half_width, "left")
+        end = self._index.places(self._centres + half_width, "right")
+        passed = map(slice, np.append(first, self._end).tolist(), np.append(self._first, end).tolist())
+        rows = np.concatenate([self._index.rows[entries] for entries in passed])
+        self._collisions += np.bincount(rows, minlength=self._index.size)
+        self._first, self._end = first, end
+        return self._collisions
+
+
+def exhaustive(queries: Block, limits: np.ndarray, shard: Block, k: int) -> Iterator[Found]:
     """The exact search, against which ``recall`` measures."""
     for query, own_id in enumerate(queries.ids):
         others = shard.ids != own_id
@@ -114,49 +131,105 @@ def exhaustive(queries: Block, shard: Block, k: int) -> Iterator[Found]:
 
 
 def nearest_neighbours(
-    queries: DataFrame, vectors: DataFrame, k: int = 5, search: Search = CollisionCounting(), shard_size: int = 8192
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int = 5,
+    search: Search = CollisionCounting(),
+    shard_size: int = 8192,
+    shard_miss: float = 0.02,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found, as ``query_id``, ``rank``, ``vec_id`` and the cosine as ``score``.
 
-    Every vector is indexed, and every query visits all shards. A query never finds its own id. Equal scores go to
-    the smaller id, and a query with at most ``k`` candidates gets them all.
+    Every vector is indexed. The shard of a true neighbour goes unvisited with a probability of at most ``shard_miss``.
+    A query never finds its own id. Equal scores go to the smaller id, and a query with at most ``k`` candidates gets
+    them all.
 
     Rows without an id or a direction take no part, and a repeated id counts once; see ``one_vector_per_id``.
     Only vectors of one length are compared. Other columns are ignored. An empty table gives an empty result.
     """
-    if min(k, shard_size) < 1:
-        raise ValueError("k and the shard size must be positive")
+    if min(k, shard_size) < 1 or not 0 <= shard_miss < 0.5:
+        raise ValueError("k and the shard size must be positive, and the chance to miss a shard below one half")
     queries, vectors = (stored(one_vector_per_id(rows).dropna(), "vectors") for rows in (queries, vectors))
-    shards, query_count = max(1, math.ceil(vectors.count() / shard_size)), queries.count()
-    to_fill_the_cluster = min(shuffle_width(vectors.sparkSession) // shards, query_count // _QUERIES_PER_STEP)
-    blocks = max(1, math.ceil(query_count / _QUERIES_PER_TASK), to_fill_the_cluster)
+    shards = _Shards.of(vectors, shard_size)
+    vectors, queries = (stored(shards.with_own(rows), "sharded") for rows in (vectors, queries))
+
+    unlimited = queries.selectExpr("*", "double('Infinity') AS radius")
+    nearby = stored(_searched(unlimited, vectors, k, search), "found")
+    radius = f"if(count(*) = {k}, sqrt(greatest(2 - 2 * min(score), 0)) + {_ROUNDING}, NULL)"
+    radii = nearby.groupBy(*named(vec_id="query_id")).agg(*named(radius=radius))
+    limited = queries.join(radii, "vec_id", "left").fillna({"radius": math.inf})
+    elsewhere = _searched(stored(shards.with_others(limited, shard_miss), "visits"), vectors, k, search)
+
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    return nearby.union(elsewhere).selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
-    def tiled(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        tile = [f"pmod(xxhash64(vec_id), {parts}) AS {own}", f"explode(sequence(0L, {copies - 1})) AS {other}"]
+
+@dataclass(frozen=True)
+class _Shards:
+    """Cell ``n`` has the shards from ``offsets[n]`` up to the next offset. A crowded cell has several, by hash."""
+
+    ranges: ProjectionRanges
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: DataFrame, shard_size: int) -> _Shards:
+        fitted = ProjectionRanges.fit(vectors, shard_size)
+        sizes = np.ones(len(fitted.cuts), np.int64)
+        for cell, count in cls(fitted, offsets_of(sizes)).with_own(vectors).groupBy("shard").count().collect():
+            sizes[cell] = max(1, round(count / shard_size))
+        return cls(fitted, offsets_of(sizes))
+
+    def with_own(self, vectors: DataFrame) -> DataFrame:
+        """Add the ``shard`` that each vector belongs to."""
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in equally_long(batches):
+                cells, drawn = self.ranges.cells(block := Block.of(batch)), combine(block.ids, 0).view(np.int64)
+                yield batch.append_column("shard", pa.array(self.offsets[cells] + drawn % np.diff(self.offsets)[cells]))
+
+        return vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, shard bigint")
+
+    def with_others(self, queries: DataFrame, miss: float) -> DataFrame:
+        """Each query once for every other ``shard`` that lies within reach of its ``radius``."""
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in equally_long(batches, _FEWEST_QUERIES_PER_TASK):
+                rows, cells = self.ranges.touched(Block.of(batch), batch["radius"].to_numpy(), miss)
+                counts = np.diff(self.offsets)[cells]
+                rows, shards = np.repeat(rows, counts), ranges(self.offsets[cells], counts)
+                visits = np.flatnonzero(shards != batch["shard"].to_numpy()[rows])
+                for some in np.array_split(visits, len(visits) // _MOST_QUERIES_PER_TASK + 1):
+                    yield batch.take(rows[some]).drop_columns("shard").append_column("shard", pa.array(shards[some]))
+
+        arranged = queries.select("vec_id", "embedding", "radius", "shard")
+        return arranged.mapInArrow(route, arranged.schema)
+
+
+def _searched(visits: DataFrame, vectors: DataFrame, k: int, search: Search) -> DataFrame:
+    """What each query finds in each shard that it visits. A shard with many visits is searched by several tasks."""
+    width = shuffle_width(vectors.sparkSession)
+    per_task = min(max(visits.count() // width, _FEWEST_QUERIES_PER_TASK), _MOST_QUERIES_PER_TASK)
+    blocks = stored(visits.groupBy("shard").agg(*named(blocks=f"ceil(count(*) / {per_task})")), "blocks")
+
+    def tiled(rows: DataFrame, block: str) -> GroupedData:
+        dealt = rows.join(blocks, "shard").selectExpr("*", "size(embedding) AS dimensions", f"{block} AS block")
         # A tile is little data and much work, so adaptive execution must not merge the partitions.
-        dealt = rows.selectExpr("*", "size(embedding) AS dimensions", *tile)
-        return dealt.repartition(shuffle_width(rows.sparkSession), "dimensions", "block", "shard")
+        return dealt.drop("blocks").repartition(width, *_TILE).groupBy(*_TILE)
 
     def search_tile(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-        found = list(search(Block.of(asked), Block.of(indexed), k)) if len(asked) and len(indexed) else []
+        limits = asked["radius"].to_numpy()
+        found = list(search(Block.of(asked), limits, Block.of(indexed), k)) if len(asked) and len(indexed) else []
         ids, scores = zip((np.zeros(0, np.int64), np.zeros(0)), *found, strict=True)
         query_ids = np.repeat(asked["vec_id"].to_numpy()[: len(found)], [len(near) for near, _ in found])
         return pa.table({"query_id": query_ids, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
 
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return (
-        tiled(queries, "block", blocks, "shard", shards)
-        .groupBy("dimensions", "block", "shard")
-        .cogroup(tiled(vectors, "shard", shards, "block", blocks).groupBy("dimensions", "block", "shard"))
-        .applyInArrow(search_tile, "query_id bigint, vec_id bigint, score double")
-        .selectExpr("query_id", rank, "vec_id", "score")
-        .where(f"rank <= {k}")
-    )
+    both = tiled(visits, "pmod(xxhash64(vec_id), blocks)").cogroup(tiled(vectors, "explode(sequence(0L, blocks - 1))"))
+    return both.applyInArrow(search_tile, "query_id bigint, vec_id bigint, score double")
 
 
 def recall(found: DataFrame, queries: DataFrame, vectors: DataFrame, k: int = 5) -> float:
     """The share of the queries' true ``k`` nearest neighbours that were found; 1 if there are none."""
-    truth = nearest_neighbours(queries, vectors, k, exhaustive).select("query_id", "vec_id")
+    truth = nearest_neighbours(queries, vectors, k, exhaustive, shard_miss=0).select("query_id", "vec_id")
     return truth.join(found, truth.columns, "left").selectExpr("coalesce(avg(int(rank IS NOT NULL)), 1)").first()[0]
 
 

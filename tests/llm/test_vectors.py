@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from racetrace.llm import vector_duplicates
-from racetrace.llm.collision_search import CollisionCounting, SortedProjections, nearest_neighbours, recall
+from racetrace.llm.collision_search import CollisionCounting, SortedProjections, Windows, nearest_neighbours, recall
 from racetrace.llm.queries import embedding_duplicates, embedding_neighbours
 from racetrace.llm.vector_duplicates import StableHashing, duplicate_vectors
 from racetrace.session import temporary_settings
@@ -60,11 +60,42 @@ def test_collisions_are_counted_exactly_and_single_out_near_vectors():
     points = random.standard_normal((600, 16)) * np.repeat([0.02, 0.3], 300)[:, None]
     projected = random.standard_normal((search.projections, 16)) @ points.T
     half_width = 0.15 * search.width / 2
-    counts = SortedProjections(projected).collisions(np.zeros((search.projections, 1)), np.array([half_width]))[0]
-    assert counts.tolist() == (np.abs(projected) <= half_width).sum(axis=0).tolist()
+    windows = Windows(SortedProjections(projected), np.zeros(search.projections))
+    for reach in (0, half_width / 9, half_width / 2, half_width):
+        counts = windows.widen(reach)
+        assert counts.tolist() == (np.abs(projected) <= reach).sum(axis=0).tolist()
+        assert windows.covered() == counts.sum()
     assert np.flatnonzero(counts >= search.threshold()).tolist() == list(range(300))
 
 
+def test_clustered_queries_visit_few_shards_and_a_crowd_of_copies_gives_its_smallest_ids(spark):
+    random, sizes = np.random.default_rng(9), spark.sparkContext.accumulator(0)
+    clusters = np.repeat(random.standard_normal((300, 32)), 10, axis=0) + 0.05 * random.standard_normal((3000, 32))
+    vectors = np.vstack([random.permutation(clusters), np.ones((1000, 32))])
+    table = embeddings(spark, list(enumerate(vectors.tolist())))
+
+    def counted(queries, limits, shard, k):
+        assert len(shard.ids) < 200
+        sizes.add(int((queries.ids < 3000).sum()) * len(shard.ids))
+        return CollisionCounting()(queries, limits, shard, k)
+
+    found = tuples(nearest_neighbours(table.where("vec_id % 20 = 0"), table, search=counted, shard_size=128))
+    assert share_of_true_neighbours(found[:750], vectors, range(0, 3000, 20)) >= 0.95
+    assert sizes.value < 0.4 * 150 * len(vectors)
+    assert [row[2] for row in found[755:]] == list(range(3000, 3005)) * 49
+
+
+def test_the_duplicates_query_finds_planted_near_copies(spark, tmp_path):
+    random = np.random.default_rng(10)
+    originals = random.standard_normal((200, 64))
+    noise = random.uniform(0, 0.5, (60, 1)) * random.standard_normal((60, 64))
+    vectors = np.vstack([originals, originals[:60] + noise])
+    embeddings(spark, list(enumerate(vectors.tolist()))).write.parquet(f"{tmp_path}/embeddings.parquet")
+    linked = cosine_matrix(vectors) >= 0.95
+    expected = [(n, row.sum() - 1, row.argmax(), row.argmax() == n) for n, row in enumerate(linked)]
+    assert tuples(embedding_duplicates(spark, str(tmp_path))) == expected and 20 < linked[200:, :200].sum() < 60
+
+
 def test_searching_odd_vectors(spark):
     table = cluttered(embeddings(spark, ODD_VECTORS))
     found = tuples(nearest_neighbours(table.where("NOT vec_id <=> 2 AND NOT vec_id <=> 1"), table))
