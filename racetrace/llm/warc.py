@@ -30,7 +30,8 @@ def archive_pages(
 
     A null ``html`` is an empty payload, and a null ``url`` is written as ``about:blank``. A null id is the
     smallest; equal ids are ordered by their record ids. Rows that agree in all three columns are one page. Other
-    columns are ignored. An empty table gives a folder without archives.
+    columns are ignored. An empty table gives a folder without archives. A very long page is whole only in the task
+    that reads it from the table; it is shuffled and written in chunks.
     """
     if chunk_bytes < 1:
         raise ValueError("a chunk holds at least one byte")
@@ -39,12 +40,18 @@ def archive_pages(
         .selectExpr("*", "length(payload) AS size", "sha1(payload) AS sha1", "xxhash64(payload) AS checksum")
         .selectExpr("*", f"{_uuid_urn('to_json(struct(page_id, url, sha1, checksum))')} AS record_id")
     )
-    records = (
-        payloads.dropDuplicates(["record_id"])
+    last_chunk = f"greatest(size - 1, 0) DIV {chunk_bytes}"
+    chunks = (
+        payloads.selectExpr("*", f"explode(sequence(0, {last_chunk})) AS chunk_no")
+        .withColumn("payload", F.expr(f"substring(payload, chunk_no * {chunk_bytes} + 1, {chunk_bytes})"))
+        .repartition("record_id")
+        .dropDuplicates(["record_id", "chunk_no"])
         .join(_revisits(payloads.where(f"size >= {min_revisit_bytes}")), "record_id", "left")
-        .withColumn("payload", F.expr("if(refers_to IS NULL, payload, X'')"))
+        .where("refers_to IS NULL OR chunk_no = 0")
+        .selectExpr("*", f"refers_to IS NOT NULL OR chunk_no = {last_chunk} AS is_last")
+        .sortWithinPartitions("record_id", "chunk_no")
     )
-    write_archives(_chunks(records, chunk_bytes, captured_at or datetime.now(timezone.utc)), folder, in_order=True)
+    write_archives(_with_headers(chunks, captured_at or datetime.now(timezone.utc)), folder, in_order=True)
 
 
 def archived_pages(chunks: DataFrame) -> DataFrame:
@@ -92,7 +99,7 @@ def _revisits(payloads: DataFrame) -> DataFrame:
     return copies.where("record_id != refers_to").select("record_id", "refers_to").distinct()
 
 
-def _chunks(records: DataFrame, chunk_bytes: int, captured_at: datetime) -> DataFrame:
+def _with_headers(chunks: DataFrame, captured_at: datetime) -> DataFrame:
     fields = {
         "WARC-Type": "if(refers_to IS NULL, 'response', 'revisit')",
         "WARC-Record-ID": "record_id",
@@ -103,25 +110,16 @@ def _chunks(records: DataFrame, chunk_bytes: int, captured_at: datetime) -> Data
         "WARC-Refers-To": "refers_to",
         "WARC-Profile": f"if(refers_to IS NULL, NULL, '{_REVISIT_PROFILE}')",
         "Content-Type": "'application/http; msgtype=response'",
-        "Content-Length": f"string(length(payload) + {len(_HTTP_HEADER)})",
+        "Content-Length": f"string(if(refers_to IS NULL, size, 0L) + {len(_HTTP_HEADER)})",
     }
     lines = ", ".join(f"'{name}: ' || {value}" for name, value in fields.items())
-    return (
-        records.selectExpr(
-            "record_id",
-            rf"concat_ws('\r\n', 'WARC/1.1', {lines}, '', '') AS header",
-            f"greatest(length(payload) - 1, 0) DIV {chunk_bytes} AS last_chunk",
-            "payload",
-        )
-        .selectExpr("*", "explode(sequence(0, last_chunk)) AS chunk_no")
-        .selectExpr(
-            "record_id",
-            "chunk_no",
-            "chunk_no = last_chunk AS is_last",
-            "header",
-            f"binary({literal(_HTTP_HEADER)}) AS http_header",
-            f"substring(payload, chunk_no * {chunk_bytes} + 1, {chunk_bytes}) AS data",
-        )
+    return chunks.selectExpr(
+        "record_id",
+        "chunk_no",
+        "is_last",
+        rf"concat_ws('\r\n', 'WARC/1.1', {lines}, '', '') AS header",
+        f"binary({literal(_HTTP_HEADER)}) AS http_header",
+        "if(refers_to IS NULL, payload, X'') AS data",
     )
 
 
