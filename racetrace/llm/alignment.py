@@ -25,7 +25,7 @@ from racetrace.llm.words import Words, ngram_hashes
 
 ANCHORS = """doc_id bigint, variant bigint, anchor bigint, word int, first_window int, last_window int,
              first_byte int, end_byte int"""
-MATCHES = "doc_id bigint, variant bigint, start int, end int, source_id bigint, shift int, fingerprint bigint"
+MATCHES = "doc_id bigint, variant bigint, start int, end int, source_id bigint, shift int, fingerprint binary"
 REMAINDER = "text string, n_words bigint, n_removed bigint"
 
 
@@ -102,7 +102,7 @@ class Aligner:
                 end=np.int32(end[found]),
                 source_id=batch["source_id"].take(pair[found]),
                 shift=shifts[pair[found]],
-                fingerprint=pa.nulls(len(found), pa.int64()),
+                fingerprint=pa.nulls(len(found), pa.binary()),
             )
 
             counts = last_window - first_window + 1
@@ -115,7 +115,7 @@ class Aligner:
                 end=np.int32(window + self.min_words),
                 source_id=pa.nulls(len(seed), pa.int64()),
                 shift=pa.nulls(len(seed), pa.int32()),
-                fingerprint=ngram_hashes(hashes, self.min_words)[origin[seed] + window].view(np.int64),
+                fingerprint=self._wide_fingerprints(hashes, origin[seed] + window),
             )
 
     def remainder(self, texts: pa.Array, repeats: pa.Array) -> pa.Array:
@@ -145,6 +145,11 @@ class Aligner:
         columns = {"text": kept, "n_words": words.counts(), "n_removed": np.diff(gone_before)}
         return pa.record_batch(columns).to_struct_array()
 
+    def _wide_fingerprints(self, hashes: np.ndarray, windows: np.ndarray) -> pa.Array:
+        """128 bits per window. These meet the windows of the whole corpus, among which 64 bits would collide."""
+        halves = [ngram_hashes(words, self.min_words)[windows] for words in (hashes, combine(hashes, 1))]
+        return binary_array(2 * np.arange(len(windows) + 1), np.stack(halves, axis=1).ravel())
+
     def _fingerprints(self, hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """A hash of each window together with the number of its text."""
         windows = ngram_hashes(hashes, self.min_words)

@@ -7,7 +7,7 @@
 3. *Finish the edges.* Two later documents may agree for longer than either does with the first. The windows that
    stick out of a match are therefore seeds once more, now at their full length, which makes the result exact.
 
-Words are compared by 64-bit hashes.
+Two words that face each other are compared by 64-bit hashes, and the windows at the edges by 128-bit ones.
 """
 
 from __future__ import annotations
