@@ -11,7 +11,7 @@ import pytest
 
 from racetrace.llm.quality import fit_quality_model, score_quality, term_counts
 from racetrace.llm.queries import quality_scores
-from tests.llm.support import CLASHING, cluttered, documents, invented_words, records, stored_rows
+from tests.llm.support import CLASHING, cluttered, cosine_matrix, documents, invented_words, records, stored_rows
 from tests.support import frame
 
 LABELS = "doc_id bigint, quality int"
@@ -35,6 +35,17 @@ def test_held_out_documents_are_classified_correctly(spark, medium_dir):
         assert verdicts.count(label) >= 0.9 * len(verdicts) > 0
 
 
+def test_the_fitted_space_is_the_truncated_decomposition_of_the_examples(spark):
+    rows = prose_and_spam(90)
+    labels = frame(spark, LABELS, [(doc_id, doc_id % 2) for doc_id in range(60)])
+    model = fit_quality_model(documents(spark, rows), labels, dimensions=12)
+    counts = term_counts(pa.array([text for _, text in rows]))
+    weighted = np.sqrt(counts[:60]) * (1 + np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))))
+    units = weighted / np.linalg.norm(weighted, axis=1, keepdims=True)
+    left, strengths, _ = np.linalg.svd(units - units.mean(axis=0), full_matrices=False)
+    assert cosine_matrix(model.examples) == pytest.approx(cosine_matrix((left * strengths)[:, :12]), abs=1e-3)
+
+
 def test_scores_are_the_similarity_weighted_votes_of_the_nearest_examples(spark):
     rows = prose_and_spam(90)
     labels = frame(spark, LABELS, [(doc_id, int(doc_id % 3 > 0)) for doc_id in range(60)])
