@@ -10,6 +10,8 @@ from racetrace.functions.expressions import named, quoted
 from racetrace.functions.json_values import json_type
 from racetrace.storage.workspace import materialize
 
+_MOST_LEVELS_PER_PASS = 16
+
 _IS_NESTED = "kind IN ('array', 'object')"
 _MEMBERS = """
     coalesce(
@@ -22,27 +24,39 @@ def json_leaves(rows: DataFrame, column: str) -> DataFrame:
     """One row per string, number or boolean at any depth of the JSON object or array in ``column``.
 
     The other columns stay. ``path`` is the value's JSON Pointer, and its own type decides which of ``text_value``,
-    ``number_value`` and ``bool_value`` holds it. Each level of nesting takes one pass over what is left.
+    ``number_value`` and ``bool_value`` holds it. Each pass over what is left opens more levels than the one before.
     """
     kept = [quoted(name) for name in rows.columns if name != column]
-    nested, levels = rows.selectExpr(*kept, "'' AS path", f"{quoted(column)} AS content"), []
-    while not levels or not nested.isEmpty():
-        members = nested.selectExpr(*kept, "path", "parse_json(content) AS parsed").selectExpr(
-            *kept, "path", f"inline({_MEMBERS}) AS (name, member)"
-        )
-        level = members.selectExpr(
-            *kept,
-            "concat(path, '/', replace(replace(name, '~', '~0'), '/', '~1')) AS path",
-            f"{json_type('member')} AS kind",
-            "string(member) AS content",
-        )
-        levels.append(materialize(level, "json-level"))
-        nested = levels[-1].where(_IS_NESTED)
+    nested, passes = rows.selectExpr(*kept, "'' AS path", "'object' AS kind", f"{quoted(column)} AS content"), []
+    while not passes or not nested.isEmpty():
+        for _ in range(min(4 ** len(passes), _MOST_LEVELS_PER_PASS)):
+            nested = _opened(nested, kept)
+        passes.append(materialize(nested, "json-levels"))
+        nested = passes[-1].where(_IS_NESTED)
 
     values = named(
         text_value="IF(kind = 'string', content, NULL)",
         number_value="double(IF(kind IN ('integer', 'number'), content, NULL))",
         bool_value="boolean(IF(kind = 'boolean', content, NULL))",
     )
-    leaves = reduce(DataFrame.union, levels).where(f"NOT {_IS_NESTED} AND content IS NOT NULL")
+    leaves = reduce(DataFrame.union, passes).where(f"NOT {_IS_NESTED} AND content IS NOT NULL")
     return leaves.select(*kept, "path", *values)
+
+
+def _opened(values: DataFrame, kept: list[str]) -> DataFrame:
+    """Replace each array and object by its members. Other values stay."""
+    return (
+        values.select("*", *named(is_nested=_IS_NESTED, parsed="parse_json(IF(is_nested, content, NULL))"))
+        .selectExpr(
+            *kept,
+            "path",
+            "IF(is_nested, NULL, struct(kind, content)) AS leaf",
+            f"inline_outer({_MEMBERS}) AS (name, member)",
+        )
+        .selectExpr(
+            *kept,
+            "concat_ws('/', path, replace(replace(name, '~', '~0'), '/', '~1')) AS path",
+            f"coalesce(leaf.kind, {json_type('member')}) AS kind",
+            "coalesce(leaf.content, string(member)) AS content",
+        )
+    )
