@@ -64,22 +64,19 @@ def publish_chart_lines(positions: DataFrame, palette: DataFrame, target: str) -
 
 
 def session_pages(
-    tables: Tables,
-    sessions: DataFrame,
-    steps: int = PLOT_WIDTH,
-    positions: DataFrame | None = None,
-    extras: DataFrame | None = None,
+    tables: Tables, sessions: DataFrame, steps: int = PLOT_WIDTH, extras: DataFrame | None = None
 ) -> DataFrame:
-    """The chart page of each of the sessions, from the given ``positions`` or else the stored ones.
+    """The chart page of each of the sessions. Without entry lists or teams, cars go by number and palette color."""
+    headings = session_headings(sessions, tables.meetings, tables.weather)
+    timelines = session_timelines(tables.positions, sessions)
+    return chart_pages(headings, "session_key", timelines, tables.palette, known_entries(tables), steps, extras)
 
-    Without entry lists or teams, cars go by number and palette color.
-    """
+
+def known_entries(tables: Tables) -> DataFrame:
+    """The entry lists with their team colors, as far as the folder has these optional tables."""
     drivers = tables.drivers if tables.has("drivers") else empty_frame(tables.spark, schemas.DRIVERS)
     teams = tables.teams if tables.has("teams") else empty_frame(tables.spark, schemas.TEAMS)
-    headings = session_headings(sessions, tables.meetings, tables.weather)
-    timelines = session_timelines(tables.positions if positions is None else positions, sessions)
-    entries = entry_lists(in_sessions(drivers, sessions), teams)
-    return chart_pages(headings, "session_key", timelines, tables.palette, entries, steps, extras)
+    return entry_lists(drivers, teams)
 
 
 def publish_chart_pages(tables: Tables, sessions: DataFrame, target: str, steps: int = PLOT_WIDTH) -> PublishedPages:

@@ -35,7 +35,7 @@ _RECORD = {
     "place": "coalesce(position, 0)",
 }
 _COLUMNS = list(_RECORD)
-_SESSION, _HAS_DRIVER, _DRIVER, _MOMENT, _ARRIVAL, _HAS_POSITION, _PLACE = range(len(_COLUMNS))
+_SESSION, _HAS_DRIVER, _DRIVER, _MOMENT, _ARRIVAL, _HAS_POSITION, _ = range(len(_COLUMNS))
 
 
 def carried_standings(records: DataFrame) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from racetrace import schemas
 from racetrace.functions.expressions import literal, named
 from racetrace.functions.requests import request_text
-from racetrace.jobs.charts import RACE_PAGE, session_pages
+from racetrace.jobs.charts import RACE_PAGE, known_entries
+from racetrace.racing.details import session_headings
 from racetrace.racing.listings import LINKS_PER_PAGE, listing_pages, race_links
-from racetrace.racing.log import in_sessions
-from racetrace.racing.pages import PLOT_WIDTH, html_page, shown_starters
+from racetrace.racing.log import in_few_sessions, in_sessions, session_timelines
+from racetrace.racing.pages import PLOT_WIDTH, chart_pages, html_page, shown_starters
 from racetrace.schemas import BOOLEAN, LONG, TEXT, schema_of
 from racetrace.sources.tables import Tables
 from racetrace.storage import folders
@@ -67,28 +70,40 @@ class LiveSite(StreamJob):
     def _writer(self, positions: DataFrame) -> DataStreamWriter:
         return self._per_batch(in_sessions(positions, self._sessions), self._store)
 
+    @cached_property
+    def _headings(self) -> DataFrame:
+        """Every race's heading. It comes from static tables, so it is worked out once and not in every batch."""
+        headings = session_headings(self._sessions, self._tables.meetings, self._tables.weather)
+        return materialize(headings, "headings")
+
     def _store(self, batch: DataFrame, tag: str) -> None:
         arrived = materialize(batch, "batch", self.spark)
         touched = self._cohorts.of_batch(arrived, tag)
         self.records.append(arrived.join(touched, "session_key"), tag)
-
-        records = history_of(self.records.read(), touched, "session_key")
-        charts = session_pages(self._tables, in_sessions(self._sessions, touched), self._steps, records)
-        charts = materialize(charts.select("*", *named(page=request_text(RACE_PAGE), listing="string(NULL)")), "charts")
-        drawn = charts.where("starters > 0")
-        self._publish(drawn, self.files.read().join(charts, "page", "left_semi"), f"{tag}-races")
-
-        starters = shown_starters(drawn).selectExpr("*", "bigint(race) AS session_key")
+        charts = materialize(self._charts(touched), "charts")
+        self._publish(charts.where("starters > 0"), self.files.read().join(charts, "page", "left_semi"), f"{tag}-races")
+        self._relink(charts, tag)
+
+    def _charts(self, touched: DataFrame) -> DataFrame:
+        timelines = session_timelines(history_of(self.records.read(), touched, "session_key"))
+        headings, entries = in_sessions(self._headings, touched), in_few_sessions(known_entries(self._tables), touched)
+        charts = chart_pages(headings, "session_key", timelines, self._tables.palette, entries, self._steps)
+        return charts.select("*", *named(page=request_text(RACE_PAGE), listing="string(NULL)"))
+
+    def _relink(self, charts: DataFrame, tag: str) -> None:
+        """Rewrite the lists that gain or lose a link to one of these charts."""
+        starters = shown_starters(charts).selectExpr("*", "bigint(race) AS session_key")
         links = materialize(race_links(starters.select("*", *named(page=request_text(RACE_PAGE)))).distinct(), "links")
         stored = self.links.read()
         earlier, others = (stored.join(charts, "page", how).select(*links.columns) for how in ("semi", "anti"))
         changed = materialize(links.subtract(earlier).union(earlier.subtract(links)), "changed-links")
-        if not changed.isEmpty() or not self.links.is_ready():
-            stale = changed.selectExpr("explode(array(listing, lower(directory))) AS listing")
-            lists = listing_pages(others.union(links), self._links_per_page, stale)
-            self._publish(lists, self.files.read().join(stale, "listing", "left_semi"), f"{tag}-lists")
-            # The links come last, so that a batch which is replayed after a failure finds the same ones changed.
-            self.links.replace_keys(charts, links, tag)
+        if changed.isEmpty() and self.links.is_ready():
+            return
+        stale = changed.selectExpr("explode(array(listing, lower(directory))) AS listing")
+        lists = listing_pages(others.union(links), self._links_per_page, stale)
+        self._publish(lists, self.files.read().join(stale, "listing", "left_semi"), f"{tag}-lists")
+        # The links come last, so that a batch which is replayed after a failure finds the same ones changed.
+        self.links.replace_keys(charts, links, tag)
 
     def _publish(self, pages: DataFrame, replaced: DataFrame, tag: str) -> None:
         """Write the pages, and withdraw those of the ``replaced`` files that are not among them."""
