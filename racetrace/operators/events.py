@@ -55,10 +55,10 @@ def number_events(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS, sized_b
     return _numbered(log, columns, sized_by).rows()
 
 
-def starter_rows(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS) -> DataFrame:
+def starter_rows(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS, sized_by: Sizing | None = None) -> DataFrame:
     """The rows of the entities at each group's first event, with the ``event_no`` that they have among all rows."""
     return (
-        _numbered(log, columns)
+        _numbered(log, columns, sized_by)
         .where(f"{quoted(columns.entity)} IS NOT NULL")
         .over(columns.entity, _first_event=overall_min("event_no"))
         .where("_first_event = 1")
@@ -67,7 +67,9 @@ def starter_rows(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS) -> DataF
     )
 
 
-def rows_at_event(log: DataFrame, event_no: int, columns: LogColumns = DEFAULT_COLUMNS) -> DataFrame:
+def rows_at_event(
+    log: DataFrame, event_no: int, columns: LogColumns = DEFAULT_COLUMNS, sized_by: Sizing | None = None
+) -> DataFrame:
     """The rows that happened together at one event of every group. Event 1 is the lineup.
 
     Each task passes on only its own earliest moments, so the rest of the log is never shuffled.
@@ -77,7 +79,7 @@ def rows_at_event(log: DataFrame, event_no: int, columns: LogColumns = DEFAULT_C
     def ranked_there(rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"{rank} AS _rank").where(f"_rank = {event_no:d}").drop("_rank")
 
-    split = split_hot_groups(log, columns.group)
+    split = split_hot_groups(log, columns.group, sized_by)
     if split.hot is None:
         return ranked_there(log)
     moment = [*columns.group, columns.time]
@@ -114,9 +116,9 @@ def event_range(bounds: DataFrame, last: str = "max_event_no") -> DataFrame:
     return gather(pieces, *pieces.columns, expanding=True).selectExpr("*", events).drop("_block")
 
 
-def index_rows(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS) -> DataFrame:
+def index_rows(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS, sized_by: Sizing | None = None) -> DataFrame:
     """Add ``event_no`` and a gapless 0-based ``row_index`` by event and arrival."""
-    counted = _counted(split_hot_groups(log, columns.group), columns)
+    counted = _counted(split_hot_groups(log, columns.group, sized_by), columns)
     return _multiplied(counted).rows().select(*log.columns, "event_no", "row_index")
 
 

@@ -6,11 +6,13 @@ Everything here only picks a physical plan. Whatever it decides, results are the
 from __future__ import annotations
 
 import logging
+import math
 import operator
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,8 @@ _MOST_SPREAD_TASKS = 32
 _BYTE_UNITS = ("B", "KiB", "MiB", "GiB", "TiB", "PiB", "EiB")
 _SOURCE_SIZE = re.compile(r"(?m)^[ :+-]*(?:\w*Relation\w*|\w*RDD|Range)\b.*Statistics\(sizeInBytes=(\S+) (\w+)")
 
+_measured: WeakKeyDictionary[DataFrame, float] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Sizing:
@@ -89,12 +93,7 @@ class Split:
 def is_small(rows: DataFrame) -> bool:
     """Whether the tables that a frame reads are together below ``spark.racetrace.smallInputBytes``."""
     limit = int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
-    if limit <= 0:
-        return False
-    # Asking for no column leaves Spark little to plan.
-    plan = rows.sparkSession.sql("EXPLAIN COST SELECT 1 FROM {rows}", rows=rows.select()).collect()[0][0]
-    sizes = [float(number) * 1024 ** _BYTE_UNITS.index(unit) for number, unit in _SOURCE_SIZE.findall(plan)]
-    return bool(sizes) and sum(sizes) < limit
+    return limit > 0 and _source_bytes(rows) < limit
 
 
 def hot_group_rows(spark: SparkSession) -> int:
@@ -158,6 +157,15 @@ def split_hot_groups(rows: DataFrame, group: Sequence[str], sized_by: Sizing | N
     return Split(ordinary, rows.where(is_hot), int(sum(sampled) / fraction), points, 1 / fraction)
 
 
+def _source_bytes(rows: DataFrame) -> float:
+    if rows not in _measured:
+        # Asking for no column leaves Spark little to plan.
+        ((plan,),) = rows.sparkSession.sql("EXPLAIN COST SELECT 1 FROM {rows}", rows=rows.select()).collect()
+        sizes = [float(number) * 1024 ** _BYTE_UNITS.index(unit) for number, unit in _SOURCE_SIZE.findall(plan)]
+        _measured[rows] = sum(sizes) if sizes else math.inf
+    return _measured[rows]
+
+
 def _over_few_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Without a fixed number, adaptive execution would merge such small tasks into one again.
     return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_SPREAD_TASKS), *keys)

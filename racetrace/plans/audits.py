@@ -9,8 +9,9 @@ from racetrace.functions.text import folded
 from racetrace.jobs.quarantine import screen_positions
 from racetrace.operators.events import starters
 from racetrace.plans.defaults import CARS, TEAMS
+from racetrace.plans.logs import timelines_of
 from racetrace.racing import quality
-from racetrace.racing.log import in_sessions, races, session_timelines, with_instant
+from racetrace.racing.log import in_sessions, races, with_instant
 from racetrace.sources import health, resources
 from racetrace.sources.http import CallPolicy
 from racetrace.sources.responses import answers, unpack, with_requested_session
@@ -38,7 +39,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each session's rebuilt running order is a true ranking at every event."""
     return (
-        session_timelines(Tables(spark, data_dir).positions)
+        timelines_of(Tables(spark, data_dir))
         .rankings()
         .groupBy("session_key")
         .agg(

@@ -13,9 +13,10 @@ from racetrace.operators.events import starters
 from racetrace.operators.reshape import deal_colors, with_labels
 from racetrace.operators.timeline import Timeline
 from racetrace.plans.defaults import CARS, LOCATION
+from racetrace.plans.logs import timelines_of
 from racetrace.racing.details import entry_lists
 from racetrace.racing.flat import LOCATION_LOG, ChosenSessions
-from racetrace.racing.log import RACE, races, session_timelines, with_instant
+from racetrace.racing.log import RACE, races, with_instant
 from racetrace.racing.pages import PLOT_WIDTH
 from racetrace.sources.tables import Tables
 from racetrace.storage.workspace import work_folder
@@ -25,7 +26,7 @@ FULL_FIELD = tuple(range(1, CARS + 1))
 
 def position_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each starter's positions in event order, in segments of 1,000 events that begin at ``first_event``."""
-    series = session_timelines(Tables(spark, data_dir).positions).series()
+    series = timelines_of(Tables(spark, data_dir)).series()
     return series.select(
         "session_key", "driver_number", *named(first_event="events[0]", positions=comma_list("series"))
     )
@@ -33,7 +34,7 @@ def position_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reported chart point with the text labels of its event and its line."""
-    changes = session_timelines(Tables(spark, data_dir).positions).changes().drop("arrival", "candidates")
+    changes = timelines_of(Tables(spark, data_dir)).changes().drop("arrival", "candidates")
     return with_labels(changes, event_label="event_no", legend_label="driver_number")
 
 
@@ -90,7 +91,7 @@ def position_pivot(
 def chart_downsampling(spark: SparkSession, data_dir: str, buckets: int = 50) -> DataFrame:
     """Every chart line in a few buckets that keep its ends and extremes, so long sessions can be drawn."""
     return (
-        session_timelines(Tables(spark, data_dir).positions)
+        timelines_of(Tables(spark, data_dir))
         .buckets(buckets)
         .selectExpr(
             "session_key",

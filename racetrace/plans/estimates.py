@@ -13,9 +13,10 @@ from racetrace.jobs.reach import DriverReach
 from racetrace.operators.components import connected_components
 from racetrace.operators.neighbours import nearest_neighbours
 from racetrace.plans.defaults import FIRST_HELD_OUT_YEAR
+from racetrace.plans.logs import changes_of
 from racetrace.racing import forecasts, moves
 from racetrace.racing.elo import elo_ratings
-from racetrace.racing.log import position_changes, races, schedule
+from racetrace.racing.log import races, schedule
 from racetrace.racing.profiles import action_profiles, cluster_profiles
 from racetrace.racing.results import personal_finishes, session_results, teammate_duels
 from racetrace.racing.strengths import pairwise_strengths
@@ -81,7 +82,7 @@ def approx_hold_time_quantiles(spark: SparkSession, data_dir: str, percents: Seq
     wanted = f"array({', '.join(f'{percent:d}L' for percent in percents)})"
     fractions = f"array({', '.join(f'{percent / 100}D' for percent in percents)})"
     return (
-        moves.holds(position_changes(tables.positions))
+        moves.holds(changes_of(tables))
         .join(types, "session_key")
         .groupBy("session_type")
         .agg(*named(holds="count(*)", quantiles=f"percentile_approx(hold_us, {fractions}, 10000)"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from racetrace.functions.expressions import named
 from racetrace.operators.ordered import OrderedGroups
+from racetrace.plans.logs import changes_of
 from racetrace.racing import moves
-from racetrace.racing.log import QUALIFYING, RACE, position_changes, races, sessions_named
+from racetrace.racing.log import QUALIFYING, RACE, races, sessions_named
 from racetrace.racing.results import personal_finishes, preceding_qualifyings, session_results, teammate_duels
 from racetrace.sources.tables import Tables
 from racetrace.storage.workspace import checkpointed
@@ -138,7 +139,7 @@ def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _race_changes(spark: SparkSession, data_dir: str) -> OrderedGroups:
     tables = Tables(spark, data_dir)
-    return position_changes(tables.positions, races(tables.sessions))
+    return changes_of(tables, races(tables.sessions))
 
 
 def _race_seasons(tables: Tables) -> DataFrame:

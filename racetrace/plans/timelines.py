@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from racetrace.jobs.hot_sessions import stored_sizing
 from racetrace.operators.events import count_events, event_range, index_rows, number_events, rows_at_event, starter_rows
-from racetrace.operators.timeline import Timeline
+from racetrace.plans.logs import changes_of, timelines_of
 from racetrace.racing import moves
 from racetrace.racing.flat import LOCATION_LOG, ChosenSessions
-from racetrace.racing.log import RACE, position_changes, races, session_timelines, with_instant
+from racetrace.racing.log import RACE, races, with_instant
 from racetrace.sources.tables import Tables
 
 _RECORD = ("session_key", "src_seq", "driver_number", "position")
@@ -45,8 +45,9 @@ def starting_lineup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_slice(spark: SparkSession, data_dir: str, event_no: int = 2) -> DataFrame:
     """The records that happened together at one event of every session."""
-    log = with_instant(Tables(spark, data_dir).positions)
-    return rows_at_event(log, event_no).selectExpr(*_RECORD, "instant AS datetime")
+    tables = Tables(spark, data_dir)
+    found = rows_at_event(with_instant(tables.positions), event_no, sized_by=stored_sizing(tables))
+    return found.selectExpr(*_RECORD, "instant AS datetime")
 
 
 def driver_event_lookup(spark: SparkSession, data_dir: str, event_no: int = 2, driver_number: int = 7) -> DataFrame:
@@ -66,7 +67,7 @@ def event_axis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's starters in arrival order, its last event, and how many drivers joined later."""
-    rosters = _timelines(spark, data_dir).rosters()
+    rosters = timelines_of(Tables(spark, data_dir)).rosters()
     return rosters.selectExpr(
         "session_key", "starters", "array_join(roster, ',') AS roster", "max_event_no", "latecomers AS late_drivers"
     )
@@ -74,13 +75,15 @@ def roster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered records of starters only. Events keep the numbers that they have among all drivers."""
-    return starter_rows(with_instant(Tables(spark, data_dir).positions)).select(*_RECORD, "event_no")
+    tables = Tables(spark, data_dir)
+    return starter_rows(with_instant(tables.positions), sized_by=stored_sizing(tables)).select(*_RECORD, "event_no")
 
 
 def ordered_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's lineup and then its changes, indexed from 0 in event and arrival order."""
-    log = with_instant(Tables(spark, data_dir).positions).select(*_RECORD, "instant")
-    return index_rows(log).selectExpr(
+    tables = Tables(spark, data_dir)
+    log = with_instant(tables.positions).select(*_RECORD, "instant")
+    return index_rows(log, sized_by=stored_sizing(tables)).selectExpr(
         "session_key",
         "row_index",
         "event_no",
@@ -93,37 +96,32 @@ def ordered_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_change_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one record that counts per starter and event, and how many competed."""
-    return _timelines(spark, data_dir).changes().withColumnRenamed("arrival", "src_seq")
+    return timelines_of(Tables(spark, data_dir)).changes().withColumnRenamed("arrival", "src_seq")
 
 
 def event_roster_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every starter at every event, telling reported cells from gaps without filling them."""
-    return _timelines(spark, data_dir).grid().drop("arrival", "candidates")
+    return timelines_of(Tables(spark, data_dir)).grid().drop("arrival", "candidates")
 
 
 def grid_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every starter at every event with the record behind that cell, to trace a chart point to its source."""
-    grid = _timelines(spark, data_dir).grid()
+    grid = timelines_of(Tables(spark, data_dir)).grid()
     return grid.drop("reported").withColumnRenamed("arrival", "src_seq")
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every starter's position at every event of every session."""
-    return _timelines(spark, data_dir).cells()
+    return timelines_of(Tables(spark, data_dir)).cells()
 
 
 def position_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log as validity intervals, in which anyone's position at any time can be looked up."""
-    return moves.stints(position_changes(Tables(spark, data_dir).positions))
+    return moves.stints(changes_of(Tables(spark, data_dir)))
 
 
 def standings_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each race's whole running order at the end of every minute with a change."""
     tables = Tables(spark, data_dir)
-    standings = moves.standings_by_period(position_changes(tables.positions, races(tables.sessions)), seconds=60)
+    standings = moves.standings_by_period(changes_of(tables, races(tables.sessions)), seconds=60)
     return standings.withColumnRenamed("period_start", "minute_start")
-
-
-def _timelines(spark: SparkSession, data_dir: str) -> Timeline:
-    tables = Tables(spark, data_dir)
-    return session_timelines(tables.positions, sized_by=stored_sizing(tables))

@@ -82,7 +82,9 @@ def first_to_arrive(records: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def position_changes(positions: DataFrame, sessions: DataFrame | None = None) -> OrderedGroups:
+def position_changes(
+    positions: DataFrame, sessions: DataFrame | None = None, sized_by: Sizing | None = None
+) -> OrderedGroups:
     """The changes of the given sessions, or of all, in time order."""
     chosen = positions if sessions is None else in_sessions(positions, sessions)
     return OrderedGroups.of(
@@ -90,7 +92,7 @@ def position_changes(positions: DataFrame, sessions: DataFrame | None = None) ->
         BY_SESSION,
         ["instant"],
         reduce=lambda records: first_to_arrive(without_undated(records)),
-        sized_by=Sizing(positions),
+        sized_by=sized_by or Sizing(positions),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from racetrace.plans import charts, results, timelines, weather
+from racetrace.plans import charts, lookups, results, timelines, weather
 from tests.support import at, log_of, session, tuples, write_tables
 
 A_MICROSECOND = 0.000001
@@ -20,6 +20,23 @@ def test_a_battle_survives_a_gap_of_exactly_two_minutes(spark, tmp_path):
     ]
 
 
+def test_the_plain_lookups_keep_repeats_and_count_undated_records_as_one_event(spark, tmp_path):
+    log = log_of((None, 8, 2), (None, 7, 1), (5, 7, 2), (5, 8, 1), (9, None, None))
+    folder = write_tables(
+        tmp_path,
+        meetings=[dict(meeting_key=1, location="Here")],
+        sessions=[session(1, location="Not the meeting's")],
+        positions=[*log, log[2], *log_of((0, 7, 3), session=2)],
+    )
+    renamed = lookups.project_rename(spark, folder).where("driver_number = 7").select("position", "datetime")
+    assert tuples(renamed) == [(1, None), (2, at(5)), (2, at(5)), (3, at(0))]
+    cars = (None, 7, 7, 7, 8, 8)
+    assert tuples(lookups.driver_session_join(spark, folder)) == [("Here", "Race", car) for car in cars]
+    assert tuples(timelines.max_event_no(spark, folder)) == [(1, 3), (2, 1)]
+    found = timelines.driver_event_lookup(spark, folder, event_no=2, driver_number=7)
+    assert tuples(found.select("session_key", "src_seq", "position")) == [(1, 2, 2)] * 2
+
+
 def test_a_slide_needs_three_losses_at_most_thirty_seconds_apart(spark, tmp_path):
     places = {
         7: [(0, 1), (500, 2), (530, 3), (560, 5), (561, 5), (562, 6)],
