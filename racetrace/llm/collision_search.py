@@ -71,8 +71,10 @@ class CollisionCounting:
         for query, (centres, needed) in enumerate(zip(queries.units() @ directions.T, limits, strict=True)):
             windows, unseen = Windows(index, centres), shard.ids != queries.ids[query]
             best, radius = (shard.ids[:0], shard.norms[:0]), 0.0
+            # A radius that another shard has needed is not worked up to again.
+            least = self.first_radius if math.isinf(needed) else needed
             while radius < min(needed, _DIAMETER):
-                radius = min(max(radius * self.ratio, self.first_radius), needed)
+                radius = min(max(radius * self.ratio, least), needed)
                 frequent = (windows.widen(radius * self.width / 2) >= threshold) | (radius >= _DIAMETER)
                 candidates = shard.take(np.flatnonzero(frequent & unseen))
                 unseen &= ~frequent
@@ -109,19 +111,27 @@ class Windows:
         self._collisions = np.zeros(index.size, np.int64)
 
     def covered(self) -> int:
-        """The number of entries counted so far."""
+        """The number of entries in all windows."""
         return int((self._end - self._first).sum())
 
     def widen(self, half_width: float) -> np.ndarray:
         """Move both edges outwards, count the entries that they pass, and return all collisions."""
         first = self._index.places(self._centres - half_width, "left")
         end = self._index.places(self._centres + half_width, "right")
-        passed = map(slice, np.append(first, self._end).tolist(), np.append(self._first, end).tolist())
-        rows = np.concatenate([self._index.rows[entries] for entries in passed])
-        self._collisions += np.bincount(rows, minlength=self._index.size)
+        size, beginnings = self._index.size, self._index.size * np.arange(len(first))
+        inside = (end - first).sum()
+        # Once the windows hold nearly everything, it is quicker to count what they leave out.
+        if len(self._index.rows) - inside < inside - self.covered():
+            self._collisions = len(first) - self._counted((beginnings, first), (end, beginnings + size))
+        else:
+            self._collisions += self._counted((first, self._first), (self._end, end))
         self._first, self._end = first, end
         return self._collisions
 
+    def _counted(self, *sides: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        stretches = (entries for starts, ends in sides for entries in map(slice, starts.tolist(), ends.tolist()))
+        return np.bincount(np.concatenate([self._index.rows[entries] for entries in stretches]), None, self._index.size)
+
 
 def exhaustive(queries: Block, limits: np.ndarray, shard: Block, k: int) -> Iterator[Found]:
     """The exact search, against which ``recall`` measures."""
@@ -234,5 +244,6 @@ def recall(found: DataFrame, queries: DataFrame, vectors: DataFrame, k: int = 5)
 
 
 def _top(ids: np.ndarray, scores: np.ndarray, k: int) -> Found:
-    order = np.lexsort((ids, -scores))[:k]
+    good = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(ids) > k else np.arange(len(ids))
+    order = good[np.lexsort((ids[good], -scores[good]))[:k]]
     return ids[order], scores[order]

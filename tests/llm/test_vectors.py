@@ -61,11 +61,11 @@ def test_collisions_are_counted_exactly_and_single_out_near_vectors():
     projected = random.standard_normal((search.projections, 16)) @ points.T
     half_width = 0.15 * search.width / 2
     windows = Windows(SortedProjections(projected), np.zeros(search.projections))
-    for reach in (0, half_width / 9, half_width / 2, half_width):
+    for reach in (0, half_width / 9, half_width / 2, half_width, 8 * half_width, 9 * half_width, 1000):
         counts = windows.widen(reach)
         assert counts.tolist() == (np.abs(projected) <= reach).sum(axis=0).tolist()
         assert windows.covered() == counts.sum()
-    assert np.flatnonzero(counts >= search.threshold()).tolist() == list(range(300))
+        assert reach != half_width or np.flatnonzero(counts >= search.threshold()).tolist() == list(range(300))
 
 
 def test_clustered_queries_visit_few_shards_and_a_crowd_of_copies_gives_its_smallest_ids(spark):
