@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,6 +12,7 @@ from racetrace.operators.events import LogColumns, count_events
 from racetrace.operators.timeline import Timeline
 from racetrace.racing.log import complete_records, in_few_sessions, in_sessions, with_instant
 from racetrace.schemas import INSTANT, LONG, TIMELINE, schema_of
+from racetrace.session import concurrently
 from racetrace.storage.versioned import VersionedTable
 from racetrace.storage.workspace import materialize
 from racetrace.streaming.cohorts import history_of
@@ -89,7 +92,9 @@ class LiveTimelines(StreamJob):
         cells = Timeline(log.join(shifts, "session_key"), _SHIFTED_LOG).cells().where("event_no > 1 OR NOT continues")
         ends = count_events(log).join(shifts, "session_key")
 
+        cells = cells.withColumn("event_no", cells.event_no + cells.shift)
+        arrived = batch.where("NOT is_carried").join(sessions, "session_key")
+        writes = [partial(self.table.replace_keys, corrected, cells, tag), partial(self.records.append, arrived, tag)]
+        concurrently(self.spark, writes)
         # The lengths come last, so that a batch which is replayed after a failure finds the same ones.
-        self.table.replace_keys(corrected, cells.withColumn("event_no", cells.event_no + cells.shift), tag)
-        self.records.append(batch.where("NOT is_carried").join(sessions, "session_key"), tag)
         self.lengths.upsert(ends.withColumn("max_event_no", ends.max_event_no + ends.shift), tag)
