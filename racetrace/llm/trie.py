@@ -88,7 +88,7 @@ def _moved(states: DataFrame, edges: DataFrame) -> DataFrame:
     agreed = f"if(letter = own, {_shared('left(rest, length(label))', 'label')}, 0)"
     return (
         states.select("*", *looking_ahead)
-        .join(edges.hint("shuffle_hash"), _NODE)
+        .join(edges.hint("merge"), _NODE)
         .where(f"letter = own OR {may_turn_off}")
         .where("edits = 0 OR startswith(rest, label)")
         # A generator keeps the search for the first difference from being repeated in the join.
