@@ -20,6 +20,7 @@ from racetrace.llm.arrays import binary_array, owners_of, ranges, sliced_batches
 from racetrace.llm.frames import bucket_count, stored, with_total_before
 from racetrace.llm.hilbert import hilbert_keys
 from racetrace.llm.tokens import Encoder, splits_like_gpt2
+from racetrace.workers import broadcast_with_code
 
 _HASHED_FEATURES, _DIMENSIONS, _BITS_PER_DIMENSION = 512, 4, 9
 # These bits of a hash follow the key, so that the ranges can split the copies of one text. All 52 fit a double.
@@ -108,13 +109,11 @@ def _with_texts(schema: str, names: Sequence[str]) -> str:
 def _encoded(
     docs: DataFrame, kept: Sequence[str], definition: str, end_id: int, id_type: np.dtype, seed: int
 ) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast((definition, splits_like_gpt2(definition)))
+    shared = broadcast_with_code(docs.sparkSession, Encoder(definition, splits_like_gpt2(definition)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in sliced_batches(batches, "text", _TEXT_BYTES_PER_STEP):
-            encoder = encoder or Encoder(*shared.value)
-            offsets, ids = encoder.encode(batch["text"])
+            offsets, ids = shared.value.encode(batch["text"])
             ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
             yield pa.record_batch(
                 {

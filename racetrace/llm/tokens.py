@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 
 from racetrace.llm.arrays import binary_array, offsets_of, ranges, text_parts
 
-# A task forgets the words that it has encoded once it knows this many.
-_REMEMBERED_PIECES = 500_000
+# Once an encoder knows this many words, it keeps only those that it met first, which include the common ones.
+_REMEMBERED_PIECES, _KEPT_PIECES = 500_000, 300_000
 _PIECES_PER_STRING = 128
 
 
@@ -42,10 +42,15 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_pieces = by_pieces
+        self._definition, self._by_pieces = definition, by_pieces
         tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         self._token_bytes = np.fromiter((len(token or "") for token in tokens), np.int64)
-        self._forget()
+        self._numbers: dict[bytes, int] = {}
+        self._offsets, self._ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def __reduce__(self) -> tuple:
+        """An encoder travels as its definition. Broadcast, it is built once per worker and serves all its tasks."""
+        return type(self), (self._definition, self._by_pieces)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets of each text's ids, and all ids. A null text has none."""
@@ -63,8 +68,8 @@ class Encoder:
         return offsets_of(lengths)[np.searchsorted(cuts, text_offsets)], self._ids[ranges(starts, lengths)]
 
     def _forget(self) -> None:
-        self._numbers: dict[bytes, int] = {}
-        self._offsets, self._ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+        self._numbers = dict(islice(self._numbers.items(), _KEPT_PIECES))
+        self._offsets, self._ids = self._offsets[: _KEPT_PIECES + 1], self._ids[: self._offsets[_KEPT_PIECES]]
 
     def _numbers_of(self, pieces: pa.Array) -> np.ndarray:
         """Where the ids of each distinct piece are remembered, after encoding the new ones."""

@@ -21,7 +21,7 @@ from racetrace.llm.packing import assemble_sequences, pack_documents
 from racetrace.llm.queries import packed_pieces
 from racetrace.llm.tokens import Encoder, splits_like_gpt2
 from racetrace.session import temporary_settings
-from tests.llm.support import SCATTERED, cluttered, documents, records, stored_rows
+from tests.llm.support import SCATTERED, cluttered, documents, invented_words, records, stored_rows
 
 FRAGMENTS = [*" \n\t\r\x1c\x85   　'.!7é中😀\0", "  ", "'s", "'ll", "the", "A", "<|endoftext|>"]
 
@@ -52,6 +52,15 @@ def test_the_encoder_gives_the_ids_of_the_whole_text(name, by_pieces):
     agrees()
 
 
+def test_forgetting_words_changes_no_ids(monkeypatch):
+    monkeypatch.setattr("racetrace.llm.tokens._REMEMBERED_PIECES", 50)
+    monkeypatch.setattr("racetrace.llm.tokens._KEPT_PIECES", 30)
+    encoder, expected = Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"), True), plain_ids(tokenizer_file())
+    for seed in range(20):
+        text = " ".join(invented_words(random.Random(seed), 80, 200))
+        assert encoder.encode(pa.array([text]))[1].tolist() == expected(text)
+
+
 def test_the_stored_documents_fill_their_sequences(spark, small_dir):
     encode = plain_ids(tokenizer_file())
     ids = {row["doc_id"]: np.array([*encode(row["text"]), 1], "<u4") for row in stored_rows(small_dir, "documents")}
