@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import AddedToken, Tokenizer
 
-from racetrace.llm.arrays import offsets_of, run_offsets
+from racetrace.llm.arrays import offsets_of, run_offsets, text_parts
 from racetrace.llm.tokens import Encoder, splits_like_gpt2
 
 Turn = tuple[str, str]
@@ -22,6 +22,9 @@ Rendered = tuple[str, np.ndarray]
 
 _USUAL_ROLES = {"system": ("[SYSTEM]", "[/SYSTEM]"), "user": ("[INST]", "[/INST]"), "assistant": ("", "</s>")}
 
+# A byte-level vocabulary spells the bytes that print nothing with the code points from 256 on, in this order.
+_UNPRINTED_BYTES = dict(enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], 256))
+
 
 @dataclass(frozen=True)
 class Template:
@@ -58,8 +61,9 @@ class ChatFormat:
         if not splits_like_gpt2(self._definition):
             raise ValueError("the tokenizer must be a plain byte-level BPE, whose tokens spell a text exactly")
         self.template = template
-        self.tokenizer = Tokenizer.from_str(self._definition)
-        self.tokenizer.add_special_tokens([AddedToken(marker, normalized=False) for marker in template.markers()])
+        self._control_ids = {marker: self.tokenizer.token_to_id(marker) for marker in template.markers()}
+        self._tokens = _token_table(self.tokenizer)
+        self._token_bytes = np.diff(text_parts(self._tokens)[0])
 
         controls = [token.content for token in self.tokenizer.get_added_tokens_decoder().values() if token.special]
         self._role_ended_by = {ending: role for role, (_, ending) in template.roles.items()}
@@ -74,6 +78,17 @@ class ChatFormat:
         self._escaped = re.compile("|".join(rf"{first}\\(?=\\*{rest})" for first, rest in spellings))
         self._marker = re.compile(f"({'|'.join(map(re.escape, sorted(template.markers(), key=len, reverse=True)))})")
 
+    def __getstate__(self) -> dict:
+        """Tasks work from the tables made here, so the tokenizer, which is slow to load, does not travel."""
+        return {name: value for name, value in vars(self).items() if name != "tokenizer"}
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The given tokenizer with the control strings added, which a model trained on these ids needs."""
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.add_special_tokens([AddedToken(marker, normalized=False) for marker in self.template.markers()])
+        return tokenizer
+
     def escape(self, text: str) -> str:
         """The text without control strings."""
         return self._to_escape.sub(r"\g<0>\\", text)
@@ -88,8 +103,7 @@ class ChatFormat:
         pieces, spans = [template.start if begins else ""], []
         length = len(pieces[0].encode())
         for role, text in turns:
-            named = template.other[0] + self.escape(role) + template.other[1], template.other[2]
-            (opening, ending), content = template.roles.get(role, named), self.escape(text)
+            (opening, ending), content = template.roles.get(role) or self._naming(role), self.escape(text)
             start = length + len(opening.encode())
             said = start + len(content.encode())
             length = said + len(ending.encode())
@@ -121,8 +135,14 @@ class ChatFormat:
 
     def learned_texts(self, ids: np.ndarray, mask: np.ndarray) -> Sequence[str]:
         """What each run of tokens under the mask says, unescaped."""
-        runs = (ids[start:end].tolist() for start, end in pairwise(run_offsets(mask)) if mask[start])
-        return [self.unescape(self.tokenizer.decode(run, skip_special_tokens=False)) for run in runs]
+        edges, spelled = text_parts(self._tokens.take(ids[mask]))
+        runs = run_offsets(mask)
+        cuts = edges[offsets_of(np.diff(runs)[mask[runs[:-1]]])].tolist()
+        return [self.unescape(spelled[start:end].tobytes().decode(errors="replace")) for start, end in pairwise(cuts)]
+
+    def _naming(self, role: str) -> tuple[str, str]:
+        before, after, ending = self.template.other
+        return before + self.escape(role) + after, ending
 
     def _token_ids(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """What the tokenizer gives for each whole text, but with every distinct word merged only once per task."""
@@ -130,7 +150,7 @@ class ChatFormat:
         plain_offsets, ids = self._encoder.encode(pa.array(chain(*(found[::2] for found in pieces)), pa.large_string()))
         # A control string follows each plain piece, unless that is the last of its text.
         first_pieces = offsets_of(np.array([len(found) // 2 + 1 for found in pieces]))
-        control_ids = [self.tokenizer.token_to_id(marker) for found in pieces for marker in found[1::2]]
+        control_ids = [self._control_ids[marker] for found in pieces for marker in found[1::2]]
         ids = np.insert(ids.astype(np.int32), np.delete(plain_offsets, first_pieces), control_ids)
         return plain_offsets[first_pieces] + first_pieces - np.arange(len(first_pieces)), ids
 
@@ -138,11 +158,12 @@ class ChatFormat:
     def _encoder(self) -> Encoder:
         return Encoder(self._definition, by_pieces=True)
 
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        """The length of each token. An ordinary one is spelled with one character per byte."""
-        lengths = np.zeros(max((vocabulary := self.tokenizer.get_vocab()).values()) + 1, np.int64)
-        lengths[list(vocabulary.values())] = list(map(len, vocabulary))
-        for marker in self.template.markers():
-            lengths[vocabulary[marker]] = len(marker.encode())
-        return lengths
+
+def _token_table(tokenizer: Tokenizer) -> pa.Array:
+    """The bytes that each id stands for. An ordinary token is spelled with one character per byte."""
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    tokens = {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
+    for token, number in vocabulary.items():
+        if number not in tokens:
+            tokens[number] = token.translate(_UNPRINTED_BYTES).encode("latin-1")
+    return pa.array([tokens.get(number, b"") for number in range(max(tokens) + 1)], pa.large_binary())

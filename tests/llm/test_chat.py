@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -62,6 +63,12 @@ def test_any_turns_read_back_and_the_mask_holds_exactly_the_answers(chat, turns)
     assert not set(ids[mask].tolist()) & set(chat.tokenizer.get_added_tokens_decoder())
 
 
+def test_every_token_reads_back_as_the_tokenizer_decodes_it(chat):
+    ids = np.arange(chat.tokenizer.get_vocab_size())
+    decoded = chat.tokenizer.decode_batch(ids[:, None].tolist(), skip_special_tokens=False)
+    assert chat.learned_texts(ids.repeat(2), np.tile([True, False], len(ids))) == list(map(chat.unescape, decoded))
+
+
 def test_another_template_can_learn_where_an_answer_ends():
     roles = {"human": ("<|human|>", "<|over|>"), "model": ("<|model|>", "<|done|>")}
     chat = ChatFormat(tokenizer_file(), Template("", roles, learned=("model",), learn_ending=True))
