@@ -171,7 +171,11 @@ def _history(spark: SparkSession, args: Arguments) -> None:
 
 def _partition(spark: SparkSession, args: Arguments) -> None:
     """Store the log in partitions by session name, location and year, for the select command."""
-    PartitionedLog(spark, args.target).publish(Tables(spark, args.tables), args.rows_per_partition)
+    stored, tables = PartitionedLog(spark, args.target), Tables(spark, args.tables)
+    if args.refresh or args.since:
+        print("refreshed" if stored.refresh(tables, args.since, args.rows_per_partition) else "up to date")
+    else:
+        stored.publish(tables, args.rows_per_partition)
 
 
 def _select(spark: SparkSession, args: Arguments) -> None:
@@ -181,7 +185,13 @@ def _select(spark: SparkSession, args: Arguments) -> None:
 
 def _bucket(spark: SparkSession, args: Arguments) -> None:
     """Store the calendar and the log in matching sorted buckets, for the sql command."""
-    BucketedLog(spark, args.target).publish(Tables(spark, args.tables), args.buckets)
+    stored, tables = BucketedLog(spark, args.target), Tables(spark, args.tables)
+    if not (args.refresh or args.since):
+        stored.publish(tables, args.buckets)
+    elif args.buckets is not None:
+        raise SystemExit("a refresh keeps the number of buckets")
+    else:
+        print("refreshed" if stored.refresh(tables, args.since) else "up to date")
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
@@ -296,6 +306,8 @@ def _parser() -> argparse.ArgumentParser:
         "--every": {"help": 'keep running, with a batch every so often, such as "10 seconds"'},
         "--files-per-batch": {"type": int},
         "--run-number": {"type": int, "default": 1},
+        "--refresh": {"action": "store_true", "help": "write only the sessions whose records have changed"},
+        "--since": {"metavar": "TABLES", "help": "refresh, comparing only what followed this folder of a season store"},
     }
 
     def command(handler: Callable[[SparkSession, Arguments], None], *names: str) -> argparse.ArgumentParser:
@@ -339,10 +351,10 @@ def _parser() -> argparse.ArgumentParser:
     history.add_argument("--recorded", metavar="TABLES", help="folder with the call log to take in")
     history.add_argument("--as-of", type=datetime.fromisoformat, help="such as 2025-01-01T12:00:00+00:00")
 
-    partition = command(_partition, "--tables", "--target")
+    partition = command(_partition, "--tables", "--target", "--refresh", "--since")
     partition.add_argument("--rows-per-partition", type=int, default=ROWS_PER_PARTITION)
     command(_select, "--upstream", *result).add_argument("condition", help="SQL, such as year = 2023")
-    command(_bucket, "--tables", "--target").add_argument("--buckets", type=int)
+    command(_bucket, "--tables", "--target", "--refresh", "--since").add_argument("--buckets", type=int)
     command(_sql, "--upstream", *result).add_argument("query")
 
     summarise = command(_summarise, "--tables", *result)

@@ -20,6 +20,8 @@ _MEETING = narrowed(schemas.MEETINGS, "location", "year")
 CALENDAR = schema_of(*_SESSION, *_MEETING)
 RECORDS = narrowed(schemas.POSITIONS, "session_key", "src_seq", "driver_number", "position", "date")
 
+_PARTITION_ORDER = ("session_name", "location", "year")
+
 
 def calendar(tables: Tables) -> DataFrame:
     """Every session beside its meeting. As in the flat table, repeated rows multiply and orphans drop out."""
@@ -35,7 +37,16 @@ class PartitionedLog:
 
     def publish(self, tables: Tables, rows_per_partition: int = ROWS_PER_PARTITION) -> None:
         """Replace the stored log with that of the tables."""
-        self.table.replace(calendar(tables), tables.positions, ["session_name", "location", "year"], rows_per_partition)
+        self.table.replace(calendar(tables), tables.positions, _PARTITION_ORDER, rows_per_partition)
+
+    def refresh(self, tables: Tables, since: str | None = None, rows_per_partition: int = ROWS_PER_PARTITION) -> bool:
+        """Catch up with the tables, writing only the sessions whose records differ. Returns whether anything did.
+
+        Args:
+            since: the season store's folder that was stored last. Only sessions refreshed after it are then compared.
+        """
+        touched = tables.refreshed_since(since, "positions")
+        return self.table.refresh(calendar(tables), tables.positions, _PARTITION_ORDER, rows_per_partition, touched)
 
     def flat(self, condition: Column | str) -> DataFrame:
         """The flat rows of the sessions that meet any condition on the ``CALENDAR`` columns."""
@@ -52,6 +63,10 @@ class BucketedLog:
         """Replace the stored calendar and log with those of the tables."""
         self.tables.replace(calendar(tables), tables.positions, buckets)
 
+    def refresh(self, tables: Tables, since: str | None = None) -> bool:
+        """Catch up with the tables, as :meth:`PartitionedLog.refresh` does. The number of buckets stays."""
+        return self.tables.refresh(calendar(tables), tables.positions, tables.refreshed_since(since, "positions"))
+
     def attach(self, database: Database) -> None:
         """Offer the views ``calendar``, ``records``, their join ``calendar_records``, and ``session_data``."""
         self.tables.attach(database, "calendar", "records", "calendar_records")

@@ -188,4 +188,33 @@ crawl AS (
     )
     LEFT JOIN (SELECT * FROM good_calls WHERE is_answer) USING (base_url, request)
 ),
-ready_feeds AS (SELECT base_url FROM crawl GROUP BY ALL HAVING count(response_id) = count(*))
+ready_feeds AS (SELECT base_url FROM crawl GROUP BY ALL HAVING count(response_id) = count(*)),
+
+-- The flat table once that crawl has replaced the meetings and sessions for which it has records.
+replacements AS (
+    SELECT resource, record,
+           IF(resource = 'meetings', $integer(meeting_key), try_cast(split_part(request, '=', 2) AS BIGINT)) AS key
+    FROM (SELECT DISTINCT resource, response_id FROM crawl SEMI JOIN ready_feeds USING (base_url))
+    JOIN answered USING (response_id)
+    QUALIFY response_id = max(response_id) OVER (PARTITION BY resource, key)
+),
+refreshed_flat AS (
+    SELECT location, session_name, meeting_key, session_key, driver_number, position, $instant(date) AS datetime
+    FROM (
+        SELECT meeting_key, location
+        FROM meetings ANTI JOIN replacements ON resource = 'meetings' AND key = meeting_key
+        UNION ALL SELECT key, $text(location) FROM replacements WHERE resource = 'meetings'
+    )
+    JOIN (
+        SELECT meeting_key, session_key, session_name
+        FROM sessions ANTI JOIN replacements ON resource = 'sessions' AND key = meeting_key
+        UNION ALL SELECT key, $integer(session_key), $text(session_name) FROM replacements WHERE resource = 'sessions'
+    ) USING (meeting_key)
+    JOIN (
+        SELECT session_key, driver_number, position, date
+        FROM positions ANTI JOIN replacements ON resource = 'position' AND key = session_key
+        UNION ALL
+        SELECT key, $integer(driver_number), $integer(position), $text(date)
+        FROM replacements WHERE resource = 'position'
+    ) USING (session_key)
+)

@@ -15,10 +15,12 @@ from racetrace.functions.expressions import literal, named
 from racetrace.functions.timestamps import instant
 from racetrace.jobs.archive import archive_races, read_archive
 from racetrace.jobs.history import ResultHistory
+from racetrace.jobs.layouts import BucketedLog, PartitionedLog
 from racetrace.jobs.load import SeasonStore, refresh_season
 from racetrace.jobs.refresh import PositionStore, RefreshedStore, SessionStore, TimelineStore
 from racetrace.plans.defaults import YEAR
 from racetrace.sources.tables import GROUP_KEYS, Tables
+from racetrace.storage.catalog import Database
 from racetrace.storage.workspace import work_folder
 
 _DATE_COLUMNS = {"meetings": "date_start", "sessions": "date_end", "positions": "date", "weather": "date"}
@@ -82,6 +84,24 @@ def season_store_refresh(spark: SparkSession, data_dir: str, year: int = YEAR, d
     return reduce(DataFrame.union, map(groups, GROUP_KEYS))
 
 
+def partitioned_log_refresh(
+    spark: SparkSession, data_dir: str, condition: str = "session_name = 'Race'", year: int = YEAR, deliveries: int = 2
+) -> DataFrame:
+    """A selection's flat rows from the partitioned log, after it has taken in just what the later crawl changed."""
+    stored = PartitionedLog(spark, work_folder(spark, "partitioned"))
+    _follow_a_refresh(stored, Tables(spark, data_dir), year, deliveries)
+    return stored.flat(condition).select(*schemas.SESSION_DATA.names)
+
+
+def bucketed_log_refresh(spark: SparkSession, data_dir: str, year: int = YEAR, deliveries: int = 2) -> DataFrame:
+    """The flat table from the bucketed log, still without a shuffle after it has taken in the later crawl's changes."""
+    stored = BucketedLog(spark, work_folder(spark, "bucketed"))
+    _follow_a_refresh(stored, Tables(spark, data_dir), year, deliveries)
+    with Database.temporary(spark) as database:
+        stored.attach(database)
+        return database.table("session_data")
+
+
 def race_result_history(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Every driver's finish in every race, with the calls and times between which each version of it was known."""
     history = ResultHistory(spark, work_folder(spark, "result-history"))
@@ -99,6 +119,16 @@ def race_archive_backfill(spark: SparkSession, data_dir: str, year: int = YEAR)
     return read_archive(spark, archive)
 
 
+def _follow_a_refresh(stored: PartitionedLog | BucketedLog, tables: Tables, year: int, deliveries: int) -> None:
+    store = SeasonStore(tables.spark, work_folder(tables.spark, "season"))
+    store.fill(tables)
+    stored.publish(tables)
+    published = store.folder()
+    refresh_season(store, tables.responses, year)
+    for _ in range(deliveries):
+        stored.refresh(Tables(tables.spark, store.folder()), since=published)
+
+
 def _refreshed(store: RefreshedStore, tables: Tables, deliveries: int) -> DataFrame:
     store.fill(tables.positions)
     for _ in range(deliveries):

@@ -107,6 +107,18 @@ class Tables:
             return PARQUET.read(self.spark, schema, f"{self.folder}/{name}.parquet")
         return read_layers(self.spark, layers_of(self.spark, self.folder), name, schema)
 
+    def refreshed_since(self, earlier: str | None, name: str) -> DataFrame | None:
+        """The keys of a season table's groups that refreshes have replaced since an earlier folder of the same store.
+
+        None means that any may differ: no earlier folder is known, or the store has been rewritten since.
+        """
+        layers = layers_of(self.spark, self.folder)
+        known = [] if earlier is None else layers_of(self.spark, earlier.rstrip("/"))
+        if len(layers) == 1 or known != layers[: max(len(known), 1)]:
+            return None
+        later = (f"{folder}/{name}.parquet" for folder in layers[len(known) :])
+        return PARQUET.read(self.spark, schemas.schema_of(**{GROUP_KEYS[name]: schemas.LONG}), *later).distinct()
+
     def attach(self, database: Database) -> None:
         """Offer the season tables to SQL under their names, without copying them; after a refresh, as views."""
         layers = layers_of(self.spark, self.folder)

@@ -2,6 +2,8 @@
 
 Both are bucketed and sorted by their key and a ``share``. The facts of a hot key are dealt to many shares, which lie in
 different buckets, and its dimension rows are stored once for each. Every other key has the single share 0.
+
+A refresh writes the facts of changed keys as a further table with the same buckets, so a join stays free of shuffles.
 """
 
 from __future__ import annotations
@@ -10,14 +12,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from racetrace.functions.expressions import listed, named, quoted
 from racetrace.schemas import LONG, schema_of
 from racetrace.session import concurrently, shuffle_width
 from racetrace.storage.catalog import Buckets, Database
-from racetrace.storage.versioned import FULL, Versions
-from racetrace.storage.workspace import materialize
+from racetrace.storage.formats import PARQUET
+from racetrace.storage.placements import LAYER, PLACEMENT, NewLayer, same_rows
+from racetrace.storage.versioned import Version, Versions
 
 SHARE = "share"
 
@@ -27,55 +30,94 @@ _TAG = "buckets"
 
 
 class BucketedJoin:
-    """A dimension and its facts, which share the column ``key`` and no other. Both are replaced at one stroke."""
+    """A dimension and its facts, which share the column ``key`` and no other. Both change at one stroke."""
 
     def __init__(self, spark: SparkSession, root: str, key: str, dimension: StructType, facts: StructType) -> None:
         self.spark = spark
         self.key = key
         self.versions = Versions(spark, root)
-        self._schemas = {"dimension": dimension, "facts": facts}
+        self._dimension, self._facts = dimension.names, facts.names
+        self._stored = {
+            "dimension": schema_of(*dimension, **{SHARE: LONG, LAYER: IntegerType()}),
+            "facts": schema_of(*facts, **{SHARE: LONG}),
+            "keys": schema_of(facts[key], **PLACEMENT, _shares=LONG, **{SHARE: LONG}),
+        }
 
     def replace(self, dimension: DataFrame, facts: DataFrame, buckets: int | None = None) -> None:
         """Store all rows of both, in one file per bucket. By default there are as many buckets as shuffle tasks."""
         layout = Buckets(buckets or shuffle_width(self.spark), (self.key, SHARE))
-        dimension = dimension.select(*self._schemas["dimension"].names)
-        facts = facts.select(*self._schemas["facts"].names)
-        hot = F.broadcast(self._hot_keys(facts, layout.count * _SHARES_PER_BUCKET))
+        self._write(NewLayer.of_all(facts.select(*self._facts), self.key), dimension.select(*self._dimension), layout)
 
-        def shared(rows: DataFrame, share: str) -> DataFrame:
-            return rows.join(hot, self.key, "left").select(*rows.columns, *named(**{SHARE: share}))
+    def refresh(self, dimension: DataFrame, facts: DataFrame, touched: DataFrame | None = None) -> bool:
+        """Like :meth:`replace`, but write only the facts of keys that changed. Returns whether anything did.
 
-        tables = {
-            "dimension": shared(dimension, "explode(sequence(0L, coalesce(_shares, 1) - 1))"),
-            "facts": shared(facts, f"pmod(xxhash64({listed(facts.columns)}), coalesce(_shares, 1))"),
-        }
-        # Spark writes buckets only for a catalog table. Its files outlast the catalog entry.
-        with self.versions.writing(FULL, f"{_TAG}{layout.count}") as folder, Database.temporary(self.spark) as scratch:
-            writes = [partial(scratch.write_buckets, name, tables[name], layout, f"{folder}/{name}") for name in tables]
-            concurrently(self.spark, writes)
+        Args:
+            touched: at least the keys whose facts may have changed or gone; the facts of others are then not read.
+        """
+        if not (current := self.versions.current()):
+            self.replace(dimension, facts)
+            return True
+
+        def stored(name: str) -> DataFrame:
+            rows = PARQUET.read(self.spark, self._stored[name], f"{current[-1].folder}/{name}")
+            return rows.where(f"{SHARE} = 0").drop(SHARE)
+
+        dimension = dimension.select(*self._dimension)
+        layer = NewLayer.of_changes(facts.select(*self._facts), self.key, self.versions, stored("keys"), touched)
+        if not layer.changes_facts and same_rows(dimension, stored("dimension")):
+            return False
+        self._write(layer, dimension, self._layout_of(current[-1]))
+        return True
 
     def attach(self, database: Database, dimension: str, facts: str, joined: str) -> None:
         """Offer the current rows of each table, and their inner join, as views under these names.
 
-        The join has neither a shuffle nor a sort. Attach again after a :meth:`replace`, or in a new catalog.
+        None has a shuffle or a sort. Attach again after a :meth:`replace` or a :meth:`refresh`, or in a new catalog.
         """
         if not (current := self.versions.current()):
             raise FileNotFoundError(f"no bucketed tables in {self.versions.root}")
-        layout = Buckets(int(current[-1].tag.removeprefix(_TAG)), (self.key, SHARE))
-        stored = {}
-        for side, view in {"dimension": dimension, "facts": facts}.items():
-            schema, table = self._schemas[side], f"{view}_buckets"
-            database.attach(table, schema_of(*schema, **{SHARE: LONG}), f"{current[-1].folder}/{side}", layout)
-            stored[side] = database.full_name(table)
-            once = f"{SHARE} = 0" if side == "dimension" else "true"
-            database.define(view, f"SELECT {listed(schema.names)} FROM {stored[side]} WHERE {once}")
-        both = f"{stored['dimension']} JOIN {stored['facts']} USING ({quoted(self.key)}, {SHARE})"
-        database.define(joined, f"SELECT * EXCEPT ({SHARE}) FROM {both}")
-
-    def _hot_keys(self, facts: DataFrame, shares: int) -> DataFrame:
-        """The keys with more than one of so many equal ``_shares`` of all facts, of which there must be fewer."""
-        sizes = materialize(facts.groupBy(self.key).agg(*named(_rows="count(*)")), "sizes")
-        total = sizes.agg(F.sum("_rows")).first()[0] or 0
-        rows_per_share = total // shares + 1
-        hot = sizes.where(f"_rows > {rows_per_share}")
-        return hot.select(self.key, *named(_shares=f"(_rows - 1) DIV {rows_per_share} + 1"))
+
+        def attached(table: str, name: str, version: Version) -> str:
+            database.attach(table, self._stored[name], f"{version.folder}/{name}", self._layout_of(version))
+            return database.full_name(table)
+
+        described = attached(f"{dimension}_buckets", "dimension", current[-1])
+        placed = attached(f"{facts}_keys", "keys", current[-1])
+        layers = [attached(f"{facts}_buckets{n or ''}", "facts", version) for n, version in enumerate(current)]
+
+        def matching(table: str, layer: int) -> str:
+            return f"JOIN (SELECT * FROM {table} WHERE {LAYER} = {layer}) USING ({quoted(self.key)}, {SHARE})"
+
+        def define(view: str, columns: list[str], sources: list[str]) -> None:
+            selects = (f"SELECT {listed(dict.fromkeys(columns))} FROM {source}" for source in sources)
+            database.define(view, " UNION ALL ".join(selects))
+
+        define(dimension, self._dimension, [f"{described} WHERE {SHARE} = 0"])
+        # Nothing in the newest layer has been replaced yet.
+        still_valid = [f"{table} SEMI {matching(placed, n)}" for n, table in enumerate(layers[:-1])]
+        define(facts, self._facts, [*still_valid, layers[-1]])
+        joins = [f"{table} {matching(described, n)}" for n, table in enumerate(layers)]
+        define(joined, [self.key, *self._dimension, *self._facts], joins)
+
+    def _layout_of(self, version: Version) -> Buckets:
+        return Buckets(int(version.tag.removeprefix(_TAG)), (self.key, SHARE))
+
+    def _write(self, layer: NewLayer, dimension: DataFrame, layout: Buckets) -> None:
+        rows_per_share = layer.row_count() // (layout.count * _SHARES_PER_BUCKET) + 1
+        shares = layer.sizes.select("*", *named(_shares=f"(_rows - 1) DIV {rows_per_share} + 1"))
+        # Fewer keys than there are equal shares can have more than one.
+        hot = F.broadcast(shares.where("_shares > 1").select(self.key, "_shares"))
+        keys = layer.placements(shares).select("*", *named(**{SHARE: "explode(sequence(0L, _shares - 1))"}))
+        dealt = F.expr(f"pmod(xxhash64({listed(self._facts)}), coalesce(_shares, 1))")
+        tables = {
+            "keys": keys,
+            "dimension": dimension.join(keys, self.key, "left").fillna({SHARE: 0}),
+            "facts": layer.facts.join(hot, self.key, "left").withColumn(SHARE, dealt),
+        }
+        # Spark writes buckets only for a catalog table. Its files outlast the catalog entry.
+        with layer.writing(self.versions, f"{_TAG}{layout.count}") as folder, Database.temporary(self.spark) as scratch:
+
+            def write(name: str) -> None:
+                scratch.write_buckets(name, tables[name].select(*self._stored[name].names), layout, f"{folder}/{name}")
+
+            concurrently(self.spark, [partial(write, name) for name in tables])

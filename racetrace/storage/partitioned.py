@@ -3,13 +3,15 @@
 The keys of a fact table rarely say anything about how it is asked for, so partitions by key would all be hit by any
 larger selection. Here the *directory*, a table that describes the keys, is sorted by the columns that selections use,
 and cut wherever enough facts have come together. Partitions are thus of even size however popular a value is, and a key
-that has more facts than one partition holds is spread over several.
+that has more facts than one partition holds is spread over several. A refresh adds partitions for just the keys that
+changed, and points the directory to them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,9 @@ from racetrace.functions.expressions import listed, named
 from racetrace.operators.ordered import OrderedGroups
 from racetrace.operators.running import running_sum
 from racetrace.schemas import schema_of
+from racetrace.session import concurrently
 from racetrace.storage.formats import PARQUET, empty_frame
+from racetrace.storage.placements import LAYER, PLACEMENT, NewLayer, same_rows
 from racetrace.storage.versioned import Versions
 from racetrace.storage.workspace import materialize
 
@@ -33,7 +37,7 @@ _RANGE = {"first_partition": IntegerType(), "last_partition": IntegerType()}
 
 
 class PartitionedTable:
-    """Facts and their directory, which share the column ``key`` and no other. Both are replaced at one stroke."""
+    """Facts and their directory, which share the column ``key`` and no other. Both change at one stroke."""
 
     def __init__(self, spark: SparkSession, root: str, key: str, directory: StructType, facts: StructType) -> None:
         self.spark = spark
@@ -44,17 +48,33 @@ class PartitionedTable:
     def replace(
         self, directory: DataFrame, facts: DataFrame, order: Sequence[str], rows_per_partition: int = ROWS_PER_PARTITION
     ) -> None:
-        """Store the facts in the ``order`` of their directory rows. Keys that either side lacks are left out."""
-        if rows_per_partition < 1:
-            raise ValueError("a partition holds at least one row")
-        directory, facts = directory.select(*self._directory.names), facts.select(*self._facts.names)
-        ranges = materialize(self._ranges(directory, facts, order, rows_per_partition), "ranges")
-        chosen = f"first_partition + int(pmod(xxhash64({listed(facts.columns)}), last_partition - first_partition + 1))"
-        with self.versions.writing() as folder:
-            PARQUET.write(directory.join(ranges, self.key).sortWithinPartitions(*_RANGE), f"{folder}/directory")
-            placed = facts.join(ranges, self.key).select(*facts.columns, *named(**{PARTITION: chosen}))
-            arranged = placed.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, self.key)
-            arranged.write.partitionBy(PARTITION).parquet(f"{folder}/facts")
+        """Store the facts in the ``order`` of their directory rows. Those that have none come first."""
+        layer = NewLayer.of_all(facts.select(*self._facts.names), self.key)
+        self._write(layer, directory.select(*self._directory.names), order, rows_per_partition)
+
+    def refresh(
+        self,
+        directory: DataFrame,
+        facts: DataFrame,
+        order: Sequence[str],
+        rows_per_partition: int = ROWS_PER_PARTITION,
+        touched: DataFrame | None = None,
+    ) -> bool:
+        """Like :meth:`replace`, but write only the facts of keys that changed. Returns whether anything did.
+
+        Args:
+            touched: at least the keys whose facts may have changed or gone; the facts of others are then not read.
+        """
+        if not (current := self.versions.current()):
+            self.replace(directory, facts, order, rows_per_partition)
+            return True
+        directory, newest = directory.select(*self._directory.names), current[-1].folder
+        stored = PARQUET.read(self.spark, schema_of(self._facts[self.key], **PLACEMENT, **_RANGE), f"{newest}/keys")
+        layer = NewLayer.of_changes(facts.select(*self._facts.names), self.key, self.versions, stored, touched)
+        if not layer.changes_facts and same_rows(directory, self._stored_directory(newest)):
+            return False
+        self._write(layer, directory, order, rows_per_partition)
+        return True
 
     def select(self, condition: Column | str) -> DataFrame:
         """The directory rows that meet the condition, each beside every one of its facts.
@@ -65,27 +85,50 @@ class PartitionedTable:
         current = self.versions.current()
         if not current:
             return empty_frame(self.spark, self._directory).join(empty_frame(self.spark, self._facts), self.key)
-        directory = PARQUET.read(self.spark, schema_of(*self._directory, **_RANGE), f"{current[-1].folder}/directory")
+        chosen = self._stored_directory(current[-1].folder).where(condition)
         partitioned = schema_of(*self._facts, **{PARTITION: IntegerType()})
-        facts = PARQUET.read(self.spark, partitioned, f"{current[-1].folder}/facts")
 
-        chosen = directory.where(condition)
-        # Spark prunes only by a side with a comparison among its filters, which not every condition has.
-        numbers = chosen.selectExpr(f"explode(sequence({listed(_RANGE)})) AS {PARTITION}").where(f"{PARTITION} >= 0")
-        pruned = facts.join(F.broadcast(numbers.distinct()), PARTITION, "left_semi")
-        return chosen.drop(*_RANGE).join(pruned.drop(PARTITION), self.key)
+        def pruned(layer: int) -> DataFrame:
+            facts = PARQUET.read(self.spark, partitioned, f"{current[layer].folder}/facts")
+            # Spark prunes only by a side with a comparison among its filters, which not every condition has.
+            here = chosen.where(f"{LAYER} = {layer}")
+            numbers = here.selectExpr(f"explode(sequence({listed(_RANGE)})) AS {PARTITION}").distinct()
+            return facts.join(F.broadcast(numbers), PARTITION, "left_semi").withColumn(LAYER, F.lit(layer))
+
+        facts = reduce(DataFrame.union, map(pruned, range(len(current))))
+        return chosen.join(facts, [self.key, LAYER]).drop(LAYER, PARTITION, *_RANGE)
 
-    def _ranges(self, directory: DataFrame, facts: DataFrame, order: Sequence[str], least_rows: int) -> DataFrame:
+    def _stored_directory(self, folder: str) -> DataFrame:
+        schema = schema_of(*self._directory, **{LAYER: IntegerType()}, **_RANGE)
+        return PARQUET.read(self.spark, schema, f"{folder}/directory")
+
+    def _write(self, layer: NewLayer, directory: DataFrame, order: Sequence[str], rows_per_partition: int) -> None:
+        if rows_per_partition < 1:
+            raise ValueError("a partition holds at least one row")
+        ranges = materialize(self._ranges(layer, directory, order, rows_per_partition), "ranges")
+        keys, columns = layer.placements(ranges), layer.facts.columns
+        located = directory.join(keys.select(self.key, LAYER, *_RANGE), self.key, "left")
+        chosen = f"first_partition + int(pmod(xxhash64({listed(columns)}), last_partition - first_partition + 1))"
+        placed = layer.facts.join(ranges, self.key).select(*columns, *named(**{PARTITION: chosen}))
+        arranged = placed.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, self.key)
+        with layer.writing(self.versions) as folder:
+            writes = [
+                partial(PARQUET.write, keys, f"{folder}/keys"),
+                partial(PARQUET.write, located.sortWithinPartitions(LAYER, *_RANGE), f"{folder}/directory"),
+                partial(arranged.write.partitionBy(PARTITION).parquet, f"{folder}/facts"),
+            ]
+            concurrently(self.spark, writes)
+
+    def _ranges(self, layer: NewLayer, directory: DataFrame, order: Sequence[str], least_rows: int) -> DataFrame:
         """Each key's first and last partition. One that fits a partition stays whole in that where it begins."""
         places = directory.groupBy(self.key).agg(*named(_place=f"min(struct({listed(order)}))"))
-        sized = facts.groupBy(self.key).agg(*named(_rows="count(*)")).join(places, self.key)
-        sized = materialize(sized.selectExpr(self.key, "_rows", "_place.*", "0 AS _table"), "sizes")
-        size = max(least_rows, math.ceil((sized.agg(F.sum("_rows")).first()[0] or 0) / MAX_PARTITIONS))
+        sized = layer.sizes.join(places, self.key, "left").selectExpr("*", "_place.*", "0 AS _table").drop("_place")
+        size = max(least_rows, math.ceil(layer.row_count() / MAX_PARTITIONS))
         return (
-            OrderedGroups.of(sized, ["_table"], [*order, self.key])
+            OrderedGroups.of(materialize(sized, "sizes"), ["_table"], [*order, self.key])
             .over(_reached=running_sum("_rows"))
             .with_columns(first_partition=f"int((_reached - _rows) DIV {size})")
             .with_columns(last_partition=f"first_partition + int((_rows - 1) DIV {size})")
             .rows()
-            .select(self.key, *_RANGE)
+            .select(*layer.sizes.columns, *_RANGE)
         )
