@@ -5,13 +5,21 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from racetrace.functions.expressions import named
+from racetrace.functions.json_values import json_records
 from racetrace.operators.skew import spread
 from racetrace.racing.quality import position_verdicts
+from racetrace.sources.json_splits import SPLIT_BYTES, decoded_pieces, text_pieces
 from racetrace.sources.resources import Resource
-from racetrace.sources.responses import calls_to, decoded, with_outcome
+from racetrace.sources.responses import calls_to, with_outcome
+from racetrace.storage import folders
 from racetrace.storage.versioned import Versions
+from racetrace.storage.workspace import materialize
+
+# Sharing a body among tasks takes several passes, which pay off only for one of more than this many splits.
+_SPLITS_PER_LONG_BODY = 8
 
 
 @dataclass(frozen=True)
@@ -33,27 +41,49 @@ class Screened:
 
 def screen_positions(positions: DataFrame, sessions: DataFrame, target: str) -> Screened:
     """Store each distinct position record as clean or quarantined, with its ``verdict`` and ``copies``."""
-    return _store(position_verdicts(positions, sessions), "verdict = 'ok'", target)
-
-
-def screen_responses(responses: DataFrame, resource: Resource, target: str) -> Screened:
-    """Store a resource's good calls as typed ``records``, and the others with their ``body`` and ``outcome``."""
-    calls = spread(calls_to(responses, resource), "response_id")
-    judged = with_outcome(decoded(calls, resource.schema)).select(
-        "response_id",
-        "base_url",
-        "request",
-        "status",
-        "outcome",
-        "records",
-        *named(body="IF(records IS NULL, body, NULL)"),
-    )
-    return _store(judged, "records IS NOT NULL", target)
-
-
-def _store(rows: DataFrame, is_clean: str, target: str) -> Screened:
-    """Write both tables in one pass, as the folders ``part=clean`` and ``part=quarantine``."""
-    labelled = rows.select("*", *named(part=f"IF({is_clean}, 'clean', 'quarantine')"))
-    with Versions(rows.sparkSession, target).writing() as folder:
-        labelled.write.parquet(folder, partitionBy="part")
-    return Screened(rows.sparkSession.read.schema(labelled.schema).parquet(folder))
+    judged = position_verdicts(positions, sessions).select("*", *named(part=_part("verdict = 'ok'")))
+    with Versions(judged.sparkSession, target).writing() as folder:
+        judged.write.parquet(folder, partitionBy="part")
+    return Screened(judged.sparkSession.read.schema(judged.schema).parquet(folder))
+
+
+def screen_responses(responses: DataFrame, resource: Resource, target: str, split_bytes: int = SPLIT_BYTES) -> Screened:
+    """Store a resource's good calls as typed ``records``, and the others with their ``body`` and ``outcome``.
+
+    The log is read once. Long bodies are set aside then, and decoded in many tasks afterwards. A good one gives a row
+    per ``split_bytes``, whose ``first_index`` says how many records came before; a broken one is rejected whole.
+    """
+    spark, calls = responses.sparkSession, spread(calls_to(responses, resource), "response_id")
+    is_long = f"status = 200 AND octet_length(body) > {_SPLITS_PER_LONG_BODY * split_bytes:d}"
+    records = f"CASE WHEN {is_long} THEN NULL WHEN status = 200 THEN {json_records('body', resource.schema)} END"
+    by_records = _part("records IS NOT NULL")
+    first_pass = calls.select("*", *named(first_index="0L", records=records))
+    judged = _judged(first_pass, f"IF({is_long}, 'long', {by_records})")
+    with Versions(spark, target).writing() as folder:
+        judged.write.parquet(folder, partitionBy="part")
+        if folders.exists(spark, f"{folder}/part=long"):
+            long_calls = spark.read.parquet(f"{folder}/part=long").drop("outcome", "first_index", "records")
+            pieces = _judged(_decoded_in_pieces(long_calls, resource.schema, split_bytes), by_records)
+            pieces.write.parquet(folder, mode="append", partitionBy="part")
+    return Screened(spark.read.schema(judged.schema).parquet(folder).where("part != 'long'"))
+
+
+def _decoded_in_pieces(calls: DataFrame, schema: StructType, split_bytes: int) -> DataFrame:
+    """Each good call once per piece, with ``first_index`` and ``records``, and any other once, with its ``body``."""
+    # Equal bodies, as of a repeated call, are decoded once.
+    calls = calls.select("*", *named(file="sha2(body, 256)"))
+    pieces = decoded_pieces(text_pieces(calls, split_bytes), schema)
+    pieces = materialize(pieces.select("file", "first_index", "records"), "pieces")
+    broken = pieces.where("records IS NULL").select("file").distinct()
+    good = materialize(calls.drop("body").join(broken, "file", "left_anti"), "good-calls")
+    return pieces.join(good, "file").unionByName(calls.join(good, "file", "left_anti"), allowMissingColumns=True)
+
+
+def _judged(decoded_calls: DataFrame, part: str) -> DataFrame:
+    kept = ("response_id", "base_url", "request", "status", "outcome", "first_index", "records")
+    return with_outcome(decoded_calls).select(*kept, *named(body="IF(records IS NULL, body, NULL)", part=part))
+
+
+def _part(is_clean: str) -> str:
+    """Both tables are written in one pass, as the folders ``part=clean`` and ``part=quarantine``."""
+    return f"IF({is_clean}, 'clean', 'quarantine')"

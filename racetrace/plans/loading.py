@@ -18,6 +18,7 @@ from racetrace.operators.reshape import append_batches
 from racetrace.plans.defaults import BASE_URL, YEAR
 from racetrace.sources import resources, rest
 from racetrace.sources.feeds import CallByCallReplay, RecordedFeeds
+from racetrace.sources.json_splits import SPLIT_BYTES
 from racetrace.sources.responses import answers, unpack
 from racetrace.sources.tables import Tables
 from racetrace.storage.workspace import work_folder
@@ -96,12 +97,12 @@ def undeclared_fields_load(spark: SparkSession, data_dir: str, year: int = YEAR)
     return json_leaves(reduce(DataFrame.union, records).dropna().distinct(), resources.UNDECLARED)
 
 
-def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_decode(spark: SparkSession, data_dir: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Every position call's typed records, or one row with index -1 that says why it has none."""
     responses = Tables(spark, data_dir).responses
-    screened = screen_responses(responses, resources.POSITIONS, work_folder(spark, "decoded"))
-    return unpack(screened.rows, "response_id", "outcome", keep_empty=True).selectExpr(
-        "response_id", "coalesce(src_seq, -1) AS src_seq", "outcome", *resources.POSITIONS.schema.names
+    screened = screen_responses(responses, resources.POSITIONS, work_folder(spark, "decoded"), split_bytes)
+    return unpack(screened.rows, "response_id", "outcome", "first_index", keep_empty=True).selectExpr(
+        "response_id", "coalesce(first_index + src_seq, -1) AS src_seq", "outcome", *resources.POSITIONS.schema.names
     )
 
 

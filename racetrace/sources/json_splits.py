@@ -1,4 +1,4 @@
-"""Reading files that are one JSON array each, of any length, in many tasks.
+"""Reading files or texts that are one JSON array each, of any length, in many tasks.
 
 A byte in the middle of such a file may lie in a string or in a nested value, so a task cannot just look for the next
 comma. The file is therefore read twice:
@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from racetrace.functions.expressions import named
+from racetrace.functions.expressions import let, named
 from racetrace.functions.json_values import json_records
 from racetrace.schemas import LONG, TEXT, schema_of
-from racetrace.session import configure
+from racetrace.session import configure, shuffle_width
 from racetrace.sources.json_files import discover_schema
 from racetrace.storage.workspace import materialize
 from racetrace.workers import ship_with_tasks
@@ -60,14 +60,19 @@ def read_long_arrays(
     if schema is None:
         schema = discover_schema(pieces, "body", StructType())
     malformed = "raise_error(concat('not a JSON array: ', file, ' from byte ', first_byte))"
-    checked = f"IF(size(records) > 0 OR is_whole AND records IS NOT NULL, records, {malformed})"
     return (
-        pieces.select("*", *named(records=json_records("body", schema)))
-        .selectExpr("file", "first_index", f"posexplode({checked}) AS (index, record)")
+        decoded_pieces(pieces, schema)
+        .selectExpr("file", "first_index", f"posexplode(coalesce(records, {malformed})) AS (index, record)")
         .selectExpr("file", "first_index + index AS src_seq", "record.*")
     )
 
 
+def decoded_pieces(pieces: DataFrame, schema: StructType) -> DataFrame:
+    """Add each piece's typed ``records``. They are null in at least one piece of anything but a well-formed array."""
+    parsed = pieces.select("*", *named(records=json_records("body", schema)))
+    return parsed.withColumn("records", F.expr("IF(size(records) > 0 OR is_whole, records, NULL)"))
+
+
 def array_pieces(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Each ``file`` as short arrays: a ``body`` with the elements from ``first_index`` and ``first_byte`` on."""
     if split_bytes < 1:
@@ -86,6 +91,40 @@ def array_pieces(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES)
     )
 
 
+def text_pieces(texts: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Like :func:`array_pieces`, for rows that hold an array as ``body``. Rows with one ``file`` must be equal.
+
+    The task that scans a text only cuts it into ranges. No shuffle carries it whole, and no task parses it whole.
+    Null and empty texts have no pieces.
+    """
+    if split_bytes < 1:
+        raise ValueError("a split holds at least one byte")
+    # With these two escapes spelled by number, no range depends on the backslashes before it.
+    plain = r"""binary(replace(replace(body, r'\\', r'\' || 'u005c'), r'\"', r'\' || 'u0022'))"""
+    one_range = f"struct(start AS start, length(text) AS length, substr(text, int(start) + 1, {split_bytes}) AS data)"
+    all_ranges = let("text", plain, f"transform(sequence(0L, length(text) - 1, {split_bytes:d}), start -> {one_range})")
+    cut = texts.where("body != ''").selectExpr("file", f"inline({all_ranges})")
+    width = shuffle_width(texts.sparkSession)
+    ranges = materialize(cut.repartition(width, "file", "start").dropDuplicates(["file", "start"]), "ranges")
+
+    lengths = ranges.where("start = 0").select("file", "length")
+    end = "coalesce(end_byte, length)"
+    starts = f"sequence(first_byte - first_byte % {split_bytes}, greatest({end} - 1, first_byte), {split_bytes})"
+    cuts = _cuts(ranges.mapInArrow(_held_outlines, _OUTLINE)).join(lengths, "file")
+    covered = cuts.selectExpr("*", f"explode({starts}) AS start").hint("shuffle_hash")
+    part = f"string(substr(left(data, int({end} - start)), int(greatest(first_byte - start, 0)) + 1))"
+    whole = "array_join(sort_array(collect_list(struct(start, part))).part, '')"
+    return (
+        # A piece after a comma that ends the text may begin beyond the last range, and must not get lost.
+        covered.join(ranges.drop("length"), ["file", "start"], "left")
+        .select("file", "first_byte", "first_index", "end_byte", "start", *named(part=part))
+        .repartition(max(width, ranges.count() * split_bytes // _BYTES_PER_TASK), "file", "first_byte")
+        .groupBy("file", "first_byte", "first_index", "end_byte")
+        .agg(*named(body=f"IF(first_byte = 0, '', '[') || {whole} || IF(end_byte IS NULL, '', ']')"))
+        .selectExpr("file", "first_byte", "first_index", "first_byte = 0 AND end_byte IS NULL AS is_whole", "body")
+    )
+
+
 def _cuts(outlines: DataFrame) -> DataFrame:
     """Each piece's ``first_byte``, ``first_index`` and ``end_byte``, which is null for a file's last."""
 
@@ -113,6 +152,17 @@ def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([{"file": row["file"], "start": row["start"], **found}], schema)
 
 
+def _held_outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def outlined(row: dict) -> dict:
+        found = outline(pa.BufferReader(row["data"]), 0, len(row["data"]))
+        for case in found["cases"]:
+            case["first_comma"] += row["start"]
+        return {"file": row["file"], "start": row["start"], **found}
+
+    schema = to_arrow_schema(_OUTLINE)
+    return (pa.RecordBatch.from_pylist(list(map(outlined, batch.to_pylist())), schema) for batch in batches)
+
+
 def outline(file: pa.NativeFile, start: int, end: int) -> dict:
     """A range's number of unescaped ``quotes``, and its ``cases``: beginning outside a string, and inside one."""
     data = file.read_at(end - start, start)

@@ -7,9 +7,14 @@ import random
 
 import pytest
 
-from racetrace.schemas import LONG, TEXT, schema_of
-from racetrace.sources.json_splits import array_pieces, read_long_arrays
-from tests.support import tuples
+from racetrace.jobs.quarantine import screen_responses
+from racetrace.plans import loading, sql
+from racetrace.schemas import LONG, RESPONSES, TEXT, schema_of
+from racetrace.session import shuffle_width
+from racetrace.sources.json_splits import array_pieces, read_long_arrays, text_pieces
+from racetrace.sources.resources import Resource
+from racetrace.sources.responses import unpack
+from tests.support import assert_same_rows, call, frame, run_sql, tuples
 
 RECORD = schema_of(n=LONG, note=TEXT)
 
@@ -67,3 +72,33 @@ def test_a_file_that_is_not_one_array_fails_although_its_parts_may_look_sound(sp
     (tmp_path / "broken.json").write_text(body)
     with pytest.raises(Exception, match="not a JSON array: .*broken.json"):
         read_long_arrays(spark, str(tmp_path), RECORD, split_bytes=1).count()
+
+
+@pytest.mark.parametrize("split_bytes", [1, 7])
+def test_long_bodies_in_a_call_log_are_decoded_in_pieces_or_rejected_whole(spark, tmp_path, split_bytes):
+    chance = random.Random(split_bytes)
+    arrays = {f"notes?{n}": misleading_array(chance) for n in range(10, 30)}
+    sound = [call(1, request, json.dumps(elements, ensure_ascii=False)) for request, elements in arrays.items()]
+    endings = ['[{"n":1},{"n":2}', '[{"n":1},]', "[1,,2]", "[1,2],[3,4]", '{"n":1,"note":"x"}', "[1,", '["a,\\"]', ""]
+    broken = [call(2, "notes?", " " * 60 + ending) for ending in endings]
+    others = [call(3, "notes?", f"[{' ' * 60}]"), call(4, "notes?", sound[0]["body"], 503), call(5, "notes?", None)]
+    calls = frame(spark, RESPONSES, [*sound, *sound, *broken, *others])
+
+    screened = screen_responses(calls, Resource("notes?{n}", RECORD), str(tmp_path), split_bytes)
+    found = unpack(screened.clean, "request", "first_index").selectExpr("request", "first_index + src_seq", "n", "note")
+    assert tuples(found) == [row for item in arrays.items() for row in expected_rows(*item) for _ in range(2)]
+    assert not screened.clean.where("first_index > 0").isEmpty()
+    assert tuples(screened.clean.where("outcome = 'empty' AND response_id > 1").select("response_id")) == [(3,)]
+    rejected = [(row["response_id"], row["body"]) for row in broken + others[1:]]
+    assert tuples(screened.quarantine.select("response_id", "body")) == sorted(rejected)
+
+
+def test_one_text_is_shared_among_tasks_in_pieces_of_bounded_size(spark):
+    text = frame(spark, "file string, body string", [("log", json.dumps([{"note": "a, b"}] * 20_000))])
+    pieces = tuples(text_pieces(text, 2000).selectExpr("length(body)", "spark_partition_id()"))
+    assert len(pieces) > 100 and pieces[-1][0] < 2100 and len({task for _, task in pieces}) == shuffle_width(spark)
+
+
+def test_a_whole_call_log_decodes_alike_when_its_bodies_count_as_long(spark, small_dir):
+    in_pieces = loading.json_decode(spark, small_dir, split_bytes=100)
+    assert_same_rows(in_pieces.toArrow(), run_sql(small_dir, sql.statements()["json_decode"]))
