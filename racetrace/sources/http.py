@@ -11,6 +11,7 @@ from collections import deque
 from collections.abc import Iterable, Iterator
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
+from email.utils import mktime_tz, parsedate_tz
 from http.client import HTTPException
 from itertools import islice
 from urllib.error import HTTPError
@@ -86,6 +87,7 @@ class CallPolicy:
         attempts: calls per request at most; only timeouts, 429 and 5xx are tried again.
         backoff: seconds before the second attempt, doubling with each further one.
         max_in_flight: how many feeds a task calls at once, which also bounds the responses that it holds.
+        max_pause: the most seconds for which a feed is left alone because its ``Retry-After`` header asks for that.
     """
 
     min_interval: float = 0.3
@@ -93,6 +95,7 @@ class CallPolicy:
     attempts: int = 3
     backoff: float = 1.0
     max_in_flight: int = 8
+    max_pause: float = 300.0
 
     def __post_init__(self) -> None:
         if min(self.attempts, self.max_in_flight) < 1:
@@ -125,36 +128,49 @@ class CallPolicy:
                     continue
                 patience = queue.seconds_to_next() if len(in_flight) < self.max_in_flight else None
                 for ended in wait(in_flight, patience, FIRST_COMPLETED).done:
-                    started, call = ended.result()
-                    yield call, self._settle(queue, call, started, in_flight.pop(ended))
+                    call, started, free_at = ended.result()
+                    yield call, self._settle(queue, call, started, free_at, in_flight.pop(ended))
 
-    def _settle(self, queue: _DueCalls, call: dict, started: float, attempts: int) -> bool:
+    def _settle(self, queue: _DueCalls, call: dict, started: float, free_at: float, attempts: int) -> bool:
         """Say when the feed is due again, and return whether the request is done with."""
         status, feed = call["status"], call["base_url"]
         if attempts < self.attempts and (status is None or status == 429 or status >= 500):
-            queue.retry(feed, started + max(self.min_interval, self.backoff * 2 ** (attempts - 1)), attempts)
+            queue.retry(feed, max(free_at, started + self.backoff * 2 ** (attempts - 1)), attempts)
             return False
-        queue.finish(feed, started + self.min_interval)
+        queue.finish(feed, free_at)
         return True
 
-    def _call(self, row: dict) -> tuple[float, dict]:
+    def _call(self, row: dict) -> tuple[dict, float, float]:
+        """The call's log row, when it started, and when its feed may be called again."""
         called_at, started = time.time_ns() // 1000, time.monotonic()
-        status, body = self._get(row["base_url"] + row["request"])
-        return started, {**row, "response_id": called_at, "fetched_at": called_at, "status": status, "body": body}
+        status, body, pause = self._get(row["base_url"] + row["request"])
+        call = {**row, "response_id": called_at, "fetched_at": called_at, "status": status, "body": body}
+        return call, started, max(started + self.min_interval, time.monotonic() + min(pause, self.max_pause))
 
-    def _get(self, url: str) -> tuple[int | None, str | None]:
-        """The status, None without a response, and the body, None unless it is UTF-8."""
+    def _get(self, url: str) -> tuple[int | None, str | None, float]:
+        """The status, None without a response; the body, None unless it is UTF-8; and any pause that is asked for."""
+        pause = 0.0
         try:
             try:
                 response = urlopen(url, timeout=self.timeout)
             except HTTPError as refusal:
-                response = refusal
+                response, pause = refusal, _seconds_until((refusal.headers or {}).get("Retry-After", ""))
             with response:
                 # Addresses that are not HTTP, such as files, have no status.
                 status, content = response.status or 200, response.read()
         except (OSError, HTTPException):
-            return None, None
+            return None, None, pause
         try:
-            return status, content.decode("utf-8")
+            return status, content.decode("utf-8"), pause
         except UnicodeDecodeError:
-            return status, None
+            return status, None, pause
+
+
+def _seconds_until(retry_after: str) -> float:
+    """The pause that a header gives in seconds or as a date; none if it is neither."""
+    if retry_after.strip().isdecimal():
+        return float(retry_after)
+    try:
+        return mktime_tz(date) - time.time() if (date := parsedate_tz(retry_after)) else 0.0
+    except (ValueError, OverflowError):
+        return 0.0

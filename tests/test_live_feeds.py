@@ -88,9 +88,25 @@ def test_only_passing_failures_are_tried_again(monkeypatch, outcomes, logged):
     assert all(earlier["response_id"] < later["response_id"] for earlier, later in pairwise(calls))
 
 
+@pytest.mark.parametrize(
+    ("header", "pause"),
+    [("1", 1), ("Fri, 01 Jan 2100 00:00:00 GMT", 1.5), ("Sat, 01 Jan 2000 00:00:00 GMT", 0), ("soon", 0)],
+)
+def test_a_feed_that_asks_for_a_pause_gets_it_and_holds_up_no_other(monkeypatch, header, pause):
+    def urlopen(url, timeout):
+        raise HTTPError(url, 429, "", {"Retry-After": header} if url == "busy/0" else {}, io.BytesIO())
+
+    monkeypatch.setattr(http, "urlopen", urlopen)
+    requests = pa.record_batch({"base_url": ["busy/", "busy/", "calm/", "calm/"], "request": ["0", "1", "0", "1"]})
+    calls = CallPolicy(min_interval=0, attempts=1, max_pause=1.5).calls([requests])
+    seconds = {call["base_url"] + call["request"]: call["response_id"] / 1e6 for call, _ in calls}
+    assert pause <= seconds["busy/1"] - seconds["busy/0"] < pause + 0.5
+    assert seconds["calm/1"] - seconds["busy/0"] < 0.5
+
+
 def called(monkeypatch, get, policy: CallPolicy, requests: list[tuple[str, str]]) -> dict[str, list[tuple[str, float]]]:
     """Each feed's requests with the seconds at which they were made, when ``get`` stands in for the network."""
-    monkeypatch.setattr(CallPolicy, "_get", lambda self, url: get(url))
+    monkeypatch.setattr(CallPolicy, "_get", lambda self, url: (*get(url), 0))
     batch = pa.record_batch(list(zip(*requests, strict=True)), ["base_url", "request"])
     began, by_feed = time.time_ns() // 1000, {}
     for call in pa.Table.from_batches(policy.call_all(iter([batch]))).to_pylist():
