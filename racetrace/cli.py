@@ -27,6 +27,7 @@ from racetrace.plans import all_plans
 from racetrace.racing.log import RACE, races, sessions_named
 from racetrace.racing.pages import PLOT_WIDTH
 from racetrace.session import build_session
+from racetrace.sources import feed_source
 from racetrace.sources.feeds import CallByCallReplay, Feeds, LiveFeeds, RecordedFeeds
 from racetrace.sources.http import CallPolicy
 from racetrace.sources.json_splits import read_long_arrays
@@ -254,6 +255,15 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job_class(spark, args.target, *static).start(*streams, every=args.every).awaitTermination()
 
 
+def _poll(spark: SparkSession, args: Arguments) -> None:
+    """Ask live feeds for some sessions' positions, once or --every so often, and keep each newest good answer."""
+    feed_source.register(spark)
+    asked = {"resource": "positions", "session_key": ",".join(map(str, args.sessions)), "min_interval": args.interval}
+    reader = spark.readStream.format(feed_source.FORMAT).options(**asked, raw=True, poll_interval=0)
+    calls = reader.option("paths", json.dumps(args.feed)).load()
+    ResponseIngest(spark, args.target).start(calls, every=args.every).awaitTermination()
+
+
 def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output is None:
         result.show(truncate=60)
@@ -367,6 +377,11 @@ def _parser() -> argparse.ArgumentParser:
     decode.add_argument("path", help="a file, or a folder of files")
     decode.add_argument("--resource", choices=BY_TABLE, help="decode its fields; by default all that occur")
 
+    poll = command(_poll, "--target", "--every")
+    poll.add_argument("sessions", type=int, nargs="+", metavar="session_key")
+    poll.add_argument("--feed", action="append", required=True, metavar="BASE_URL", help="may be repeated")
+    poll.add_argument("--interval", type=float, default=CallPolicy.min_interval, help="seconds between calls")
+
     batches = ("--every", "--files-per-batch")
     command(_live_site, "--tables", "--session-name", "--target", "--steps", *batches).add_argument("input")
     stream = command(_stream, "--target", *batches)

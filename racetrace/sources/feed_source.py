@@ -6,15 +6,22 @@
 Options:
     path: what ``load`` is given: one feed's base address, or a list of them.
     feed_table: instead, a folder of Parquet files with each feed's ``base_url`` once. Only the tasks read it.
+    request_table: instead, what :func:`request_table` returns, which gives each feed requests of its own.
     resource: ``meetings``, ``sessions``, ``positions`` or ``weather``, which chooses the template and the schema.
     template: any other request, such as ``laps?session_key={session_key}``; give the reader a schema with it.
     one per placeholder: its value, or several with commas between. The feed does the filtering.
     unanswered: ``fail`` (the default), ``skip``, or ``report`` for one row that says the ``problem``.
+    raw: if true, the rows are not records but calls, failed ones too, with the columns of a call log.
+    poll_interval: the least seconds between two batches of a stream; 10 by default.
     feeds_per_partition, and the attributes of :class:`racetrace.sources.http.CallPolicy`.
 
 A feed belongs to one partition, so its calls are spaced across all workers. Every action calls the feeds again; store
 the result to use it twice.
 
+With ``spark.readStream``, every batch makes all requests once. A feed cannot repeat what it said earlier, so a batch
+that is run again gets the present answers. That suits jobs in which a newer answer replaces an older one, such as
+:class:`racetrace.streaming.ingest.ResponseIngest`.
+
 This module is shipped to the workers by value, like those that it imports.
 """
 
@@ -22,6 +29,7 @@ from __future__ import annotations
 
 import json
 import math
+import time
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, fields
 from itertools import product
@@ -30,14 +38,18 @@ from urllib.parse import quote_plus
 
 import pyarrow as pa
 from pyarrow import dataset
-from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructField, StructType
 
 from racetrace.functions.json_values import ACCEPTS_INTEGERS, JSON_KEY
-from racetrace.schemas import BOOLEAN, DOUBLE, LONG, TEXT, schema_of
+from racetrace.functions.requests import request_text
+from racetrace.schemas import BOOLEAN, DOUBLE, LONG, RESPONSES, TEXT, schema_of
+from racetrace.session import shuffle_width
 from racetrace.sources import http
 from racetrace.sources.resources import BY_TABLE
+from racetrace.storage.folders import arrow_address
+from racetrace.storage.workspace import work_folder
 from racetrace.workers import ship_with_tasks
 
 ship_with_tasks(http.__name__)
@@ -52,6 +64,7 @@ _RESOURCES = {name: (resource.template, resource.schema) for name, (resource, _)
 _ARROW_TYPES = {LONG: pa.int64(), DOUBLE: pa.float64(), TEXT: pa.string(), BOOLEAN: pa.bool_()}
 _FEEDS_PER_PARTITION = 32
 _ROWS_PER_BATCH = 10_000
+_POLL_INTERVAL = 10
 
 
 def register(spark: SparkSession) -> None:
@@ -59,6 +72,19 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(FeedSource)
 
 
+def request_table(parents: DataFrame, template: str) -> str:
+    """Store the request that each parent row makes of its ``base_url``, and return the option ``request_table``.
+
+    The template is filled from the parents' columns. Equal requests are made once, and a row with a null makes none.
+    Each feed lies in one file, which becomes one partition. Only the tasks read the requests.
+    """
+    spark, folder = parents.sparkSession, work_folder(parents.sparkSession, "requests")
+    requests = parents.selectExpr("base_url", f"{request_text(template)} AS request").dropna().distinct()
+    by_feed = requests.repartition(shuffle_width(spark), "base_url").sortWithinPartitions("request")
+    by_feed.write.option("maxRecordsPerFile", 0).parquet(folder)
+    return arrow_address(spark, folder)
+
+
 class FeedSource(DataSource):
     """One row per element of each answer. Missing and wrongly typed fields are null, and unknown ones are ignored."""
 
@@ -67,6 +93,8 @@ class FeedSource(DataSource):
         return FORMAT
 
     def schema(self) -> StructType:
+        if _is_raw(self.options):
+            return RESPONSES
         if self.options.get("resource") not in _RESOURCES:
             raise ValueError(f"give the reader a schema, or one of the resources {', '.join(_RESOURCES)}")
         reported = ["request", "problem"] if self.options.get("unanswered") == "report" else []
@@ -76,6 +104,9 @@ class FeedSource(DataSource):
     def reader(self, schema: StructType) -> DataSourceReader:
         return _FeedReader(self.options, schema)
 
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _FeedPoller(self.reader(schema), float(self.options.get("poll_interval", _POLL_INTERVAL)))
+
 
 @dataclass
 class _Feeds(InputPartition):
@@ -91,6 +122,35 @@ class _Feeds(InputPartition):
         return list(listed[self.rows])
 
 
+@dataclass
+class _OwnRequests(InputPartition):
+    """One file of a request table."""
+
+    file: dataset.Fragment
+
+
+class _FeedPoller(DataSourceStreamReader):
+    """An offset is the time at which a poll became due, so a restarted stream never repeats one."""
+
+    def __init__(self, reader: DataSourceReader, interval: float) -> None:
+        self._reader, self._interval = reader, interval
+        self._offset, self._next_poll = self.initialOffset(), -math.inf
+
+    def initialOffset(self) -> dict:
+        return {"due_at": 0}
+
+    def latestOffset(self) -> dict:
+        if time.monotonic() >= self._next_poll:
+            self._offset, self._next_poll = {"due_at": time.time_ns()}, time.monotonic() + self._interval
+        return self._offset
+
+    def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
+        return self._reader.partitions()
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        return self._reader.read(partition)
+
+
 class _FeedReader(DataSourceReader):
     def __init__(self, options: Mapping[str, str], schema: StructType) -> None:
         self._options, self._schema = options, schema
@@ -99,15 +159,21 @@ class _FeedReader(DataSourceReader):
             raise ValueError("unanswered must be fail, skip or report")
         if self._unanswered == "report" and "problem" not in schema.names:
             raise ValueError("reporting needs a text column named problem")
-        if untyped := [field.name for field in schema if field.dataType not in _ARROW_TYPES]:
+        if _is_raw(options):
+            if schema != RESPONSES:
+                raise ValueError("raw calls have the columns of a call log, and take no other schema")
+        elif untyped := [field.name for field in schema if field.dataType not in _ARROW_TYPES]:
             raise TypeError(f"only bigint, double, string and boolean can be decoded, unlike {', '.join(untyped)}")
-        self._requests = _requests(options)
+        self._requests = [] if "request_table" in options else _requests(options)
         settings = [setting for setting in fields(http.CallPolicy) if setting.name in options]
         self._policy = http.CallPolicy(**{item.name: type(item.default)(options[item.name]) for item in settings})
 
-    def partitions(self) -> list[_Feeds]:
+    def partitions(self) -> list[_Feeds | _OwnRequests]:
         size = int(self._options.get("feeds_per_partition", _FEEDS_PER_PARTITION))
-        if "feed_table" in self._options:
+        if "request_table" in self._options:
+            files = dataset.dataset(self._options["request_table"], format="parquet").get_fragments()
+            found = list(map(_OwnRequests, files))
+        elif "feed_table" in self._options:
             files = dataset.dataset(self._options["feed_table"], format="parquet").get_fragments()
             groups = [group for file in files for group in file.split_by_row_group()]
             found = [_Feeds(group, slice(n, n + size)) for group in groups for n in range(0, group.count_rows(), size)]
@@ -116,15 +182,18 @@ class _FeedReader(DataSourceReader):
             feeds = list(dict.fromkeys(listed))
             found = [_Feeds(feeds[n : n + size], slice(None)) for n in range(0, len(feeds), size)]
         else:
-            raise ValueError("name the feeds in load(), or in the option feed_table")
+            raise ValueError("name the feeds in load(), or in the option feed_table or request_table")
         return found or [_Feeds([], slice(None))]
 
-    def read(self, partition: _Feeds) -> Iterator[pa.RecordBatch]:
-        feeds = partition.base_urls()
-        requests = (pa.record_batch({"base_url": feeds, "request": [text] * len(feeds)}) for text in self._requests)
-        for call, is_final in self._policy.calls(requests):
-            if is_final:
-                yield from self._rows(call)
+    def read(self, partition: _Feeds | _OwnRequests) -> Iterator[pa.RecordBatch]:
+        if isinstance(partition, _OwnRequests):
+            requests = partition.file.to_batches(columns=["base_url", "request"])
+        else:
+            feeds = partition.base_urls()
+            requests = (pa.record_batch({"base_url": feeds, "request": [text] * len(feeds)}) for text in self._requests)
+        if _is_raw(self._options):
+            return self._policy.call_all(requests)
+        return (rows for call, is_final in self._policy.calls(requests) if is_final for rows in self._rows(call))
 
     def _rows(self, call: dict) -> Iterator[pa.RecordBatch]:
         elements = _json_array(call["body"]) if call["status"] == 200 else None
@@ -148,6 +217,10 @@ class _FeedReader(DataSourceReader):
         return pa.record_batch(list(columns), schema)
 
 
+def _is_raw(options: Mapping[str, str]) -> bool:
+    return options.get("raw", "false").lower() == "true"
+
+
 def _requests(options: Mapping[str, str]) -> list[str]:
     """The template, filled with every combination of the values given for its placeholders."""
     if "template" not in options and options.get("resource") not in _RESOURCES:

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import json
+from itertools import pairwise
+from queue import Queue
 
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 
 from racetrace import schemas
+from racetrace.cli import main
 from racetrace.sources import feed_source, resources
 from racetrace.sources.responses import answers, unpack
+from racetrace.streaming.ingest import ResponseIngest
 from tests.support import call, frame, tuples
 
 
@@ -87,3 +91,52 @@ def test_an_unanswered_request_fails_unless_it_is_skipped_or_reported(read, feed
 def test_a_missing_parameter_is_named(read):
     with pytest.raises(AnalysisException, match="needs the option year"):
         read(resource="meetings").load("https://one.example/").count()
+
+
+def test_a_request_table_asks_each_feed_for_its_own_keys_once_and_from_one_task(spark, read, feed):
+    bodies = {f"sessions?meeting_key={key}": [{"session_key": 10 * key}] for key in range(1, 5)}
+    one, two = feed("one", bodies), feed("two", bodies)
+    listed = [(one, 1), (one, 1), (one, 2), (one, 3), (one, None), (two, 4), (None, 1)]
+    parents = frame(spark, "base_url string, meeting_key bigint", listed).repartition(5)
+
+    def children(rows) -> list[tuple]:
+        table = feed_source.request_table(rows, resources.SESSIONS.template)
+        sessions = read(resource="sessions", request_table=table).load()
+        return tuples(sessions.selectExpr("base_url", "session_key", "spark_partition_id()"))
+
+    found = children(parents)
+    assert [row[:2] for row in found] == [(one, 10), (one, 20), (one, 30), (two, 40)]
+    assert len({task for _, _, task in found[:3]}) == 1
+    assert children(parents.limit(0)) == []
+
+
+def test_raw_calls_form_a_call_log(read, feed):
+    calls = read(resource="meetings", year="2022,2023", raw=True).load(feed("one", {"meetings?year=2023": "[{"}))
+    assert calls.schema == schemas.RESPONSES
+    logged = [("meetings?year=2022", None, None), ("meetings?year=2023", 200, "[{")]
+    assert tuples(calls.select("request", "status", "body")) == logged
+
+
+def test_a_stream_polls_again_but_no_faster_than_its_interval(spark, feed, tmp_path):
+    feed_source.register(spark)
+    reader = spark.readStream.format("timing_feed").options(resource="meetings", year=2023, min_interval=0)
+    meetings = reader.option("poll_interval", 1.5).load(feed("one", {"meetings?year=2023": [{"meeting_key": 4}]}))
+    batches = Queue()
+    writer = meetings.writeStream.foreachBatch(lambda batch, _: batches.put(tuples(batch.select("meeting_key"))))
+    query = writer.start(checkpointLocation=f"{tmp_path}/checkpoint")
+    try:
+        assert [batches.get(timeout=60) for _ in range(3)] == [[(4,)]] * 3
+    finally:
+        query.stop()
+    offsets = (json.loads((tmp_path / f"checkpoint/offsets/{n}").read_text().splitlines()[-1]) for n in range(3))
+    assert all(later["due_at"] - earlier["due_at"] >= 1.5e9 for earlier, later in pairwise(offsets))
+
+
+def test_polling_follows_a_growing_race_and_outlasts_a_broken_answer(spark, feed, tmp_path):
+    records = [{"driver_number": 7, "position": place} for place in (2, 1)]
+    for body, places in ((records[:1], [(0, 2)]), (records, [(0, 2), (1, 1)]), ("[{", [(0, 2), (1, 1)])):
+        address = feed("one", {"position?session_key=5": body})
+        main(["poll", "5", "--feed", address, "--interval", "0", "--target", f"{tmp_path}/job"])
+        job = ResponseIngest(spark, f"{tmp_path}/job")
+        assert tuples(job.read().select("src_seq", "position")) == places
+    assert tuples(job.quarantine.read().select("body", "outcome")) == [("[{", "not_array")]
