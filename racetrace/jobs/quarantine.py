@@ -18,8 +18,8 @@ from racetrace.storage import folders
 from racetrace.storage.versioned import Versions
 from racetrace.storage.workspace import materialize
 
-# Sharing a body among tasks takes several passes, which pay off only for one of more than this many splits.
-_SPLITS_PER_LONG_BODY = 8
+# Sharing a body among tasks bounds the records that each holds, but takes several more passes.
+LONG_BODY_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -47,14 +47,21 @@ def screen_positions(positions: DataFrame, sessions: DataFrame, target: str) ->
     return Screened(judged.sparkSession.read.schema(judged.schema).parquet(folder))
 
 
-def screen_responses(responses: DataFrame, resource: Resource, target: str, split_bytes: int = SPLIT_BYTES) -> Screened:
+def screen_responses(
+    responses: DataFrame,
+    resource: Resource,
+    target: str,
+    split_bytes: int = SPLIT_BYTES,
+    long_bytes: int = LONG_BODY_BYTES,
+) -> Screened:
     """Store a resource's good calls as typed ``records``, and the others with their ``body`` and ``outcome``.
 
-    The log is read once. Long bodies are set aside then, and decoded in many tasks afterwards. A good one gives a row
-    per ``split_bytes``, whose ``first_index`` says how many records came before; a broken one is rejected whole.
+    The log is read once. Bodies beyond ``long_bytes`` are set aside then, and decoded in many tasks afterwards. A good
+    one gives a row per ``split_bytes``, whose ``first_index`` counts the records before. A broken one is
+    rejected whole.
     """
     spark, calls = responses.sparkSession, spread(calls_to(responses, resource), "response_id")
-    is_long = f"status = 200 AND octet_length(body) > {_SPLITS_PER_LONG_BODY * split_bytes:d}"
+    is_long = f"status = 200 AND octet_length(body) > {max(long_bytes, split_bytes):d}"
     records = f"CASE WHEN {is_long} THEN NULL WHEN status = 200 THEN {json_records('body', resource.schema)} END"
     by_records = _part("records IS NOT NULL")
     first_pass = calls.select("*", *named(first_index="0L", records=records))

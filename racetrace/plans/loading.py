@@ -12,7 +12,7 @@ from racetrace.functions.requests import request_text
 from racetrace.jobs.call_log import CallLog, crawl_into_log, retry_unanswered
 from racetrace.jobs.crawl import crawl_season
 from racetrace.jobs.load import load_season
-from racetrace.jobs.quarantine import screen_responses
+from racetrace.jobs.quarantine import LONG_BODY_BYTES, screen_responses
 from racetrace.operators.json_leaves import json_leaves
 from racetrace.operators.reshape import append_batches
 from racetrace.plans.defaults import BASE_URL, YEAR
@@ -97,10 +97,12 @@ def undeclared_fields_load(spark: SparkSession, data_dir: str, year: int = YEAR)
     return json_leaves(reduce(DataFrame.union, records).dropna().distinct(), resources.UNDECLARED)
 
 
-def json_decode(spark: SparkSession, data_dir: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def json_decode(
+    spark: SparkSession, data_dir: str, split_bytes: int = SPLIT_BYTES, long_bytes: int = LONG_BODY_BYTES
+) -> DataFrame:
     """Every position call's typed records, or one row with index -1 that says why it has none."""
     responses = Tables(spark, data_dir).responses
-    screened = screen_responses(responses, resources.POSITIONS, work_folder(spark, "decoded"), split_bytes)
+    screened = screen_responses(responses, resources.POSITIONS, work_folder(spark, "decoded"), split_bytes, long_bytes)
     return unpack(screened.rows, "response_id", "outcome", "first_index", keep_empty=True).selectExpr(
         "response_id", "coalesce(first_index + src_seq, -1) AS src_seq", "outcome", *resources.POSITIONS.schema.names
     )

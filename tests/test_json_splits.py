@@ -84,7 +84,7 @@ def test_long_bodies_in_a_call_log_are_decoded_in_pieces_or_rejected_whole(spark
     others = [call(3, "notes?", f"[{' ' * 60}]"), call(4, "notes?", sound[0]["body"], 503), call(5, "notes?", None)]
     calls = frame(spark, RESPONSES, [*sound, *sound, *broken, *others])
 
-    screened = screen_responses(calls, Resource("notes?{n}", RECORD), str(tmp_path), split_bytes)
+    screened = screen_responses(calls, Resource("notes?{n}", RECORD), str(tmp_path), split_bytes, 8 * split_bytes)
     found = unpack(screened.clean, "request", "first_index").selectExpr("request", "first_index + src_seq", "n", "note")
     assert tuples(found) == [row for item in arrays.items() for row in expected_rows(*item) for _ in range(2)]
     assert not screened.clean.where("first_index > 0").isEmpty()
@@ -100,5 +100,5 @@ def test_one_text_is_shared_among_tasks_in_pieces_of_bounded_size(spark):
 
 
 def test_a_whole_call_log_decodes_alike_when_its_bodies_count_as_long(spark, small_dir):
-    in_pieces = loading.json_decode(spark, small_dir, split_bytes=100)
+    in_pieces = loading.json_decode(spark, small_dir, split_bytes=100, long_bytes=800)
     assert_same_rows(in_pieces.toArrow(), run_sql(small_dir, sql.statements()["json_decode"]))
