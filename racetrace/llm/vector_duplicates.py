@@ -5,6 +5,8 @@ few quantised Gaussian projections, and the members of a bucket are compared exa
 A large bucket is cut into tiles, and a tile returns a count and one link per vector, never its pairs.
 
 A vector goes to its tables as 128 sign bits. Only where these agree well with another's is the vector itself fetched.
+Outside overfull buckets these entries travel packed, and for a few tables at a time, so the shuffle files on disk do
+not grow with the number of tables.
 
 Vectors within half the linking angle of one point are all linked with each other. Such a *core* is looked for in
 every crowd that overfills buckets; its links are counted, not compared, so it costs time in proportion to its size.
@@ -24,11 +26,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racetrace.functions.expressions import named
-from racetrace.llm.arrays import binary_array, combine, matrix_rows, sorted_groups, text_parts
+from racetrace.llm.arrays import (
+    binary_array,
+    combine,
+    list_parts,
+    matrix_rows,
+    owners_of,
+    run_offsets,
+    sorted_groups,
+    text_parts,
+)
 from racetrace.llm.frames import stored
 from racetrace.llm.vectors import Block, equally_long, one_vector_per_id
 from racetrace.operators.components import component_labels, smallest_reachable
 from racetrace.schemas import LONG, schema_of
+from racetrace.session import shuffle_width
 from racetrace.storage.formats import empty_frame
 
 # A cell is this many times as wide as the longest distance between linked vectors.
@@ -42,7 +54,14 @@ _ROUNDING = 1e-9
 # Projections of multiples of this step are exact in any order of summation, so every task finds the same buckets.
 _GRID = 2.0**-20
 
+# Overfull buckets are found from a sample in which one that just fills a tile has about this many members.
+_SAMPLED_PER_TILE = 32
+# A pass takes this many tables, or more where it would otherwise have too few entries to be worth its tasks.
+_TABLES_PER_PASS, _ENTRIES_PER_PASS = 8, 1 << 21
+_ENTRIES_PER_RANGE = 1 << 19
+
 _TILE = ("bucket", "low", "high")
+_ENTRY = np.dtype([("bucket", "<i8"), ("vec_id", "<i8"), ("core", "<i8"), ("signs", "<u8", _SIGN_BITS // 64)])
 
 Hasher = Callable[[np.ndarray], np.ndarray]
 
@@ -66,18 +85,23 @@ class StableHashing:
         tables = math.ceil(math.log(miss) / math.log1p(-(collision_chance(near, width) ** projections)))
         return cls(tables, projections, width, seed)
 
-    def hasher(self, dimensions: int) -> Hasher:
+    def hasher(self, dimensions: int, tables: slice = slice(None)) -> Hasher:
         """Gives unit vectors their bucket in each table. Tables and vector lengths have no buckets in common."""
         random = np.random.default_rng(self.seed)
-        directions = _on_grid(random.standard_normal((self.projections, dimensions, self.tables)))
-        shifts = random.random((self.projections, 1, self.tables))
+        directions = _on_grid(random.standard_normal((self.projections, dimensions, self.tables))[..., tables])
+        shifts = random.random((self.projections, 1, self.tables))[..., tables]
 
         def buckets(units: np.ndarray) -> np.ndarray:
             cells = np.floor(_on_grid(units) @ directions / self.width + shifts).astype(np.int64)
-            return reduce(combine, cells, combine(np.arange(self.tables), dimensions)).view(np.int64)
+            return reduce(combine, cells, combine(np.arange(self.tables)[tables], dimensions)).view(np.int64)
 
         return buckets
 
+    def signer(self, dimensions: int) -> Hasher:
+        """Gives unit vectors the signs of further random projections, eight to a byte."""
+        planes = np.random.default_rng([self.seed, 1]).standard_normal((dimensions, _SIGN_BITS))
+        return lambda units: np.packbits(units @ planes > 0, axis=1)
+
 
 def collision_chance(distance: float, width: float) -> float:
     """The probability that one quantised projection gives two vectors at this distance the same value."""
@@ -110,7 +134,8 @@ def duplicate_vectors(
     vectors = stored(one_vector_per_id(vectors), "vectors")
     distinct = vectors.dropna().groupBy("embedding").agg(*named(vec_id="min(vec_id)", copies="count(*)"))
     distinct = stored(distinct, "distinct")
-    hashing = StableHashing.sized_for(distinct.count(), min_cosine, miss * (1 - _SIGN_MISSES), seed)
+    count = distinct.count()
+    hashing = StableHashing.sized_for(count, min_cosine, miss * (1 - _SIGN_MISSES), seed)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashers = cache(hashing.hasher)
@@ -119,43 +144,107 @@ def duplicate_vectors(
             if len(a):
                 yield _per_vector(tile, a, b)
 
-    hashed = stored(_with_buckets(distinct, hashing), "hashed")
-    overfull = _overfull_buckets(hashed, tile_side)
-    cores = _cores(hashed, overfull, min_cosine)
-    tiles = _tiles(hashed.join(cores, "vec_id", "left"), overfull, tile_side)
-    candidates = stored(_screened(tiles, differing_signs(min_cosine, miss * _SIGN_MISSES)), "candidates")
-    tiles = _by_tile(candidates.join(distinct.select("vec_id", "embedding"), "vec_id"))
+    most_differing = differing_signs(min_cosine, miss * _SIGN_MISSES)
+    overfull = _overfull_buckets(distinct, hashing, tile_side)
+    if overfull.isEmpty():
+        cores, screened = empty_frame(vectors.sparkSession, schema_of(vec_id=LONG, core=LONG, links=LONG)), []
+        marked = distinct.select("*", *named(core="vec_id", crowded_in="CAST(NULL AS array<int>)"))
+    else:
+        members = stored(_memberships(distinct, hashing).join(overfull, "bucket"), "members")
+        crowds = members.groupBy("vec_id").agg(*named(crowd="min(crowd)", crowded_in="collect_list(table)"))
+        cores = _cores(distinct.join(crowds := stored(crowds, "crowds"), "vec_id"), min_cosine)
+        tiles = _tiles(members.drop("crowd").join(cores.drop("links"), "vec_id", "left"), tile_side)
+        screened = [stored(_screened(tiles, most_differing), "candidates")]
+        marked = stored(distinct.join(crowds, "vec_id", "left").join(cores, "vec_id", "left"), "marked")
+    per_pass = max(_TABLES_PER_PASS, _ENTRIES_PER_PASS // max(count, 1))
+    for first in range(0, hashing.tables, per_pass):
+        entries = _packed_entries(marked, hashing, slice(first, first + per_pass), count)
+        screened.append(stored(_screened_entries(entries, most_differing), "candidates"))
+
+    tiles = _by_tile(reduce(DataFrame.unionByName, screened).join(distinct, "vec_id"))
     compared = stored(tiles.mapInArrow(compare, "vec_id bigint, links bigint, root bigint"), "links")
-    found = compared.union(cores.select("vec_id", "links", "core"))
-    counts = found.groupBy("vec_id").agg(*named(links="sum(links)"))
-    labels = component_labels(found.selectExpr("root AS a", "vec_id AS b")).toDF("vec_id", "component")
-    by_embedding = (
-        distinct.join(counts, "vec_id", "left")
-        .join(labels, "vec_id", "left")
-        .selectExpr("embedding", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(component, vec_id) AS first")
-    )
-    linked = vectors.join(by_embedding, "embedding").select("vec_id", "n_links", "first")
+    linked = _per_id(vectors, distinct, compared.union(cores.select("vec_id", "links", "core")))
     alone = vectors.where("embedding IS NULL").selectExpr("vec_id", "0L", "vec_id")
     return linked.union(alone).selectExpr("vec_id", "n_links", "first AS component_id", "vec_id = first AS kept")
 
 
-def _with_buckets(distinct: DataFrame, hashing: StableHashing) -> DataFrame:
-    """Add each vector's ``unit``, its ``buckets``, and the ``signs`` of further random projections."""
+def _per_id(vectors: DataFrame, distinct: DataFrame, found: DataFrame) -> DataFrame:
+    """Each id's ``n_links`` and the ``first`` of its component. Only vectors with copies are looked up by value."""
+    counts = found.groupBy("vec_id").agg(*named(links="sum(links)"))
+    labels = component_labels(found.selectExpr("root AS a", "vec_id AS b")).toDF("vec_id", "component")
+    results = named(n_links="copies - 1 + coalesce(links, 0)", first="coalesce(component, vec_id)")
+    settled = distinct.join(stored(counts.join(labels, "vec_id", "left"), "linked"), "vec_id", "left")
+    by_value = stored(settled.where("copies > 1").select("embedding", *results), "copied")
+    copied = vectors.join(by_value, "embedding").select("vec_id", "n_links", "first")
+    return settled.where("copies = 1").select("vec_id", *results).union(copied)
+
+
+def _memberships(distinct: DataFrame, hashing: StableHashing) -> DataFrame:
+    """Each vector's ``bucket`` in each ``table``, with its ``signs``."""
 
     def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashers = cache(hashing.hasher)
-        planes = cache(lambda length: np.random.default_rng([hashing.seed, 1]).standard_normal((length, _SIGN_BITS)))
-        for batch in equally_long(batches):
-            units = Block.of(batch).units()
-            signs = np.packbits(units @ planes(units.shape[1]) > 0, axis=1)
-            yield (
-                batch.append_column("unit", matrix_rows(units))
-                .append_column("buckets", matrix_rows(hashers(units.shape[1])(units)))
-                .append_column("signs", binary_array(np.arange(len(batch) + 1) * signs.shape[1], signs.ravel()))
-            )
+        hashers, signers = cache(hashing.hasher), cache(hashing.signer)
+        for block in map(Block.of, equally_long(batches)):
+            units, length = block.units(), block.values.shape[1]
+            signs = binary_array(np.arange(len(units) + 1) * _SIGN_BITS // 8, signers(length)(units).ravel())
+            yield pa.record_batch({"vec_id": block.ids, "signs": signs, "buckets": matrix_rows(hashers(length)(units))})
+
+    hashed = distinct.mapInArrow(hash_all, "vec_id bigint, signs binary, buckets array<bigint>")
+    return hashed.selectExpr("vec_id", "signs", "posexplode(buckets) AS (table, bucket)")
+
+
+def _packed_entries(marked: DataFrame, hashing: StableHashing, tables: slice, count: int) -> DataFrame:
+    """The memberships in some tables but for those that a vector is ``crowded_in``, packed by ``range`` of buckets."""
+    ranges = math.ceil(max(count / _ENTRIES_PER_RANGE, shuffle_width(marked.sparkSession) / 2))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashers, signers = cache(lambda length: hashing.hasher(length, tables)), cache(hashing.signer)
+        for batch in equally_long(batches, _ENTRIES_PER_RANGE):
+            units, entries = Block.of(batch).units(), np.empty(len(batch), _ENTRY)
+            entries["vec_id"], entries["core"] = batch["vec_id"], batch["core"]
+            entries["signs"] = signers(units.shape[1])(units).view("<u8")
+            offsets, crowded_in = list_parts(batch["crowded_in"])
+            for table, buckets in enumerate(hashers(units.shape[1])(units).T, tables.start):
+                entries["bucket"] = buckets
+                rows = np.delete(np.arange(len(batch)), owners_of(offsets)[crowded_in == table])
+                ordered = entries.take(rows[np.lexsort([buckets[rows], buckets[rows] % ranges])])
+                cuts = run_offsets(range_of := ordered["bucket"] % ranges)
+                keys = {"table": np.full(len(cuts) - 1, table, np.int32), "range": range_of[cuts[:-1]]}
+                yield pa.record_batch({**keys, "entries": binary_array(cuts * _ENTRY.itemsize, ordered.view(np.uint8))})
+
+    wanted = marked.selectExpr("vec_id", "embedding", "coalesce(core, vec_id) AS core", "crowded_in")
+    return wanted.mapInArrow(pack, "table int, range bigint, entries binary")
+
+
+def _screened_entries(packed: DataFrame, most_differing: int) -> DataFrame:
+    """The entries whose signs are close to those of another in their bucket, which is one tile."""
 
-    added = "unit array<double>, buckets array<bigint>, signs binary"
-    return distinct.mapInArrow(hash_all, f"{distinct.schema.toDDL()}, {added}")
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, "table", "range"):
+            close = _with_close_signs(text_parts(group["entries"])[1].view(_ENTRY), most_differing)
+            columns = {name: close[name].copy() for name in ("bucket", "vec_id", "core")}
+            yield pa.record_batch({"table": pa.repeat(group["table"][0], len(close)), **columns})
+
+    by_range = packed.repartition("table", "range").sortWithinPartitions("table", "range")
+    found = by_range.mapInArrow(screen, "table int, bucket bigint, vec_id bigint, core bigint")
+    return found.select("*", *named(part="0L", low="0L", high="0L"))
+
+
+def _with_close_signs(entries: np.ndarray, most_differing: int) -> np.ndarray:
+    """Screen many small buckets at once: laid out from the largest down, each entry meets the one a step further."""
+    by_bucket = np.argsort(entries["bucket"])
+    lengths = np.diff(run_offsets(entries["bucket"][by_bucket]))
+    sizes = np.repeat(lengths, lengths)
+    entries = entries.take(by_bucket[np.argsort(-sizes, kind="stable")])
+    words, bucket, core = entries["signs"].T.copy(), entries["bucket"].copy(), entries["core"].copy()
+    is_close = np.zeros(len(entries), bool)
+    in_larger_buckets = len(entries) - np.cumsum(np.bincount(sizes))
+    for step, end in enumerate(in_larger_buckets[1:-1], 1):
+        differing = reduce(np.add, (np.bitwise_count(word[: end - step] ^ word[step:end]) for word in words))
+        near = np.flatnonzero(differing <= most_differing)
+        near = near[(bucket[near] == bucket[near + step]) & (core[near] != core[near + step])]
+        is_close[near] = is_close[near + step] = True
+    return entries[is_close]
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:
@@ -184,25 +273,30 @@ def _sides(tile: pa.RecordBatch) -> list[np.ndarray]:
     return [np.flatnonzero(part == tile[side][0].as_py()) for side in ("low", "high")]
 
 
-def _overfull_buckets(hashed: DataFrame, tile_side: int) -> DataFrame:
-    """The buckets that need more than one tile, each with the lowest hash of its members' ids as ``crowd``."""
-    members = hashed.selectExpr("vec_id", "explode(buckets) AS bucket")
-    buckets = members.groupBy("bucket").agg(*named(size="count(*)", crowd="min(xxhash64(vec_id))"))
+def _overfull_buckets(distinct: DataFrame, hashing: StableHashing, tile_side: int) -> DataFrame:
+    """The buckets that need more than one tile, each with a low hash of its members' ids as ``crowd``.
+
+    A bucket of about that size may fall on either side. It is compared whole in both cases.
+    """
+    step = max(tile_side // _SAMPLED_PER_TILE, 1)
+    members = _memberships(distinct.where(f"pmod(hash(vec_id), {step}) = 0"), hashing)
+    buckets = members.groupBy("bucket").agg(*named(size=f"{step} * count(*)", crowd="min(xxhash64(vec_id))"))
     return stored(buckets.where(f"size > {tile_side}").drop("size"), "overfull")
 
 
-def _cores(hashed: DataFrame, overfull: DataFrame, min_cosine: float) -> DataFrame:
+def _cores(crowded: DataFrame, min_cosine: float) -> DataFrame:
     """For each vector in a core: the core's smallest id as ``core``, and its ``links`` with the other members.
 
     A vector in overfull buckets joins the crowd of the lowest hash that it meets there, on which close vectors
     nearly always agree. The core lies around the crowd's mean. A poor crowd costs time, never links.
     """
-    if overfull.isEmpty():
-        return empty_frame(hashed.sparkSession, schema_of(vec_id=LONG, core=LONG, links=LONG))
 
-    members = hashed.selectExpr("vec_id", "explode(buckets) AS bucket")
-    crowds = members.join(overfull, "bucket").groupBy("vec_id").agg(*named(crowd="min(crowd)"))
-    crowded = stored(hashed.select("vec_id", "copies", "unit").join(crowds, "vec_id"), "crowds")
+    def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in equally_long(batches):
+            yield batch.drop_columns("embedding").append_column("unit", matrix_rows(Block.of(batch).units()))
+
+    crowded = crowded.select("crowd", "vec_id", "copies", "embedding")
+    crowded = crowded.mapInArrow(normalise, "crowd bigint, vec_id bigint, copies bigint, unit array<double>")
     centres = (
         crowded.selectExpr("crowd", "posexplode(unit) AS (axis, value)")
         .groupBy("crowd", "axis")
@@ -215,22 +309,19 @@ def _cores(hashed: DataFrame, overfull: DataFrame, min_cosine: float) -> DataFra
     inside = crowded.join(stored(centres, "centres"), "crowd").where(f"{product} > norm * {half_angle_cosine}D")
     inside = stored(inside.select("crowd", "vec_id", "copies"), "cores")
     totals = stored(inside.groupBy("crowd").agg(*named(core="min(vec_id)", total="sum(copies)")), "core-sizes")
-    return inside.join(totals, "crowd").selectExpr("vec_id", "core", "total - copies AS links")
+    return stored(inside.join(totals, "crowd").selectExpr("vec_id", "core", "total - copies AS links"), "core-links")
 
 
-def _tiles(hashed: DataFrame, overfull: DataFrame, tile_side: int) -> DataFrame:
-    """Cut each bucket into parts, and send a vector to the tile of its ``part`` with every part, itself included.
+def _tiles(members: DataFrame, tile_side: int) -> DataFrame:
+    """Cut overfull buckets into parts, and send a member to the tile of its ``part`` with every part, its own included.
 
-    Only overfull buckets have several parts. Those of such a bucket's largest core come after the ``loose`` ones,
-    and do not face each other.
+    The parts of a bucket's largest core come after the ``loose`` ones, and do not face each other.
     """
-    members = hashed.selectExpr("vec_id", "copies", "core", "signs", "posexplode(buckets) AS (table, bucket)")
     in_core = "if(core IS NULL, 0, count)"
     parts = named(loose=f"ceil((size - main_size) / {tile_side})", tight=f"ceil(main_size / {tile_side})")
     layouts = (
         members.groupBy("bucket", "core")
         .count()
-        .join(overfull, "bucket")
         .groupBy("bucket")
         .agg(*named(size="sum(count)", main=f"max_by(core, {in_core})", main_size=f"max({in_core})"))
         .select("bucket", "main", *parts)
@@ -238,8 +329,7 @@ def _tiles(hashed: DataFrame, overfull: DataFrame, tile_side: int) -> DataFrame:
     part = "if(core = main, loose + pmod(xxhash64(vec_id), tight), pmod(xxhash64(vec_id), loose)) AS part"
     facing = "explode(sequence(0, if(core = main, loose, loose + tight) - 1)) AS facing"
     return (
-        members.join(stored(layouts, "buckets"), "bucket", "left")
-        .fillna({"loose": 1, "tight": 0})
+        members.join(stored(layouts, "buckets"), "bucket")
         .where("loose > 0")
         .selectExpr("*", part, facing)
         .selectExpr("*", "least(part, facing) AS low", "greatest(part, facing) AS high")

@@ -104,14 +104,17 @@ def test_searching_odd_vectors(spark):
     assert tuples(nearest_neighbours(embeddings(spark, []), table)) == []
 
 
-def test_links_and_components_match_all_pairs(spark):
+@pytest.mark.parametrize("side", [64, 4096])
+def test_links_and_components_match_all_pairs(spark, monkeypatch, side):
+    monkeypatch.setattr(vector_duplicates, "_ENTRIES_PER_PASS", 0)
     random = np.random.default_rng(5)
     centres = random.standard_normal((300, 24))
     crowd = centres[0] + random.uniform(0, 0.3, (250, 1)) * random.standard_normal((250, 24))
     chain = [np.cos(angle) * centres[1] + np.sin(angle) * centres[2] for angle in np.arange(0, 3, 0.2)]
     vectors = random.permutation(np.vstack([centres, crowd, chain, [centres[0]] * 40, 3 * centres[5:9]]))
     with temporary_settings(spark, SCATTERED):
-        found = tuples(duplicate_vectors(embeddings(spark, list(enumerate(vectors.tolist()))), miss=1e-9, tile_side=64))
+        table = embeddings(spark, list(enumerate(vectors.tolist())))
+        found = tuples(duplicate_vectors(table, miss=1e-9, tile_side=side))
 
     linked = cosine_matrix(vectors) >= 0.95
     first = smallest_connected(list(range(len(vectors))), np.argwhere(linked).tolist())
