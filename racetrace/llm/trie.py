@@ -11,6 +11,8 @@ These keep the levels few and the frontier narrow, and none of them loses a neig
   is a deletion seen from the other side.
 * An edge holds all letters up to the next fork, so the number of levels does not follow the length of the words.
 * An edge has a 64-bit filter of the endings below it, and an edit is not spent on one that lacks the word's ending.
+* A long word with many variants forks at every letter. Deep levels therefore pass all forks along one word at once, so
+  their expected number grows only with the logarithm of the words.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ _STATE = ["word", "position", *_NODE, "edits"]
 _SKIPPED = "(length(word) - size)"
 _REST = "substr(word, position + 1)"
 
+# Ordinary vocabularies end within so many forks. Shortcuts find the same neighbours, but cost another join per level.
+_LEVELS_WITHOUT_SHORTCUTS = 8
+
 
 def one_edit_neighbours(words: DataFrame) -> DataFrame:
     """Each ``word`` with every ``neighbour`` that differs by one inserted, deleted or replaced code point.
@@ -39,7 +44,8 @@ def one_edit_neighbours(words: DataFrame) -> DataFrame:
     """
     states, found = _start_states(words), []
     while not found or not states.isEmpty():
-        moved = stored(_moved(states, stored(_next_edges(states), "edges")), "frontier")
+        edges = _next_edges(states) if len(found) < _LEVELS_WITHOUT_SHORTCUTS else _shortcut_edges(states)
+        moved = stored(_moved(states, stored(edges, "edges")), "frontier")
         found.append(moved.where("is_leaf"))
         states = moved.where("NOT is_leaf").select(*_STATE)
 
@@ -57,19 +63,40 @@ def _start_states(words: DataFrame) -> DataFrame:
     )
 
 
+def _words_below(states: DataFrame) -> DataFrame:
+    """The ``rest`` and next ``letter`` of each node's words: those that have reached it unedited in their own trie."""
+    return states.where(f"edits = 0 AND {_SKIPPED} = 0").select(*_NODE, *named(rest=_REST, letter="ascii(rest)"))
+
+
 def _next_edges(states: DataFrame) -> DataFrame:
     """The next level of the edge table: a ``label`` per node and ``letter``, and whether it ends a word.
 
-    The words below a node are those that have reached it unedited in their own trie. What the smallest and the
-    largest of them share, all share.
+    What the smallest and the largest word of a branch share, all share.
     """
     label = f"if(low = high, low, left(low, {_shared('low', 'high')}))"
     return (
-        states.where(f"edits = 0 AND {_SKIPPED} = 0")
-        .select(*_NODE, *named(rest=_REST))
-        .groupBy(*_NODE, *named(letter="ascii(rest)"))
+        _words_below(states)
+        .groupBy(*_NODE, "letter")
         .agg(*named(low="min(rest)", high="max(rest)", endings=f"bit_or({_bit('substr(rest, 2)')})"))
-        .select(*_NODE, "letter", "endings", *named(is_leaf="low = high", label=label))
+        .select(*_NODE, "letter", "endings", *named(is_leaf="low = high", label=label, onward="int(NULL)"))
+    )
+
+
+def _shortcut_edges(states: DataFrame) -> DataFrame:
+    """Like :func:`_next_edges`, with edges to the end of one word per branch, its spine, and to every fork on the way.
+
+    ``onward`` is the letter with which the spine goes on from a fork. The spine is chosen by hash, so a subtree with
+    most of the branch's words probably holds it, and those that hang off it are smaller.
+    """
+    words, branch = _words_below(states), [*_NODE, "letter"]
+    spines = stored(words.groupBy(*branch).agg(*named(spine="min_by(rest, xxhash64(rest))")), "spines")
+    label = f"if(rest = spine, spine, left(spine, {_shared('rest', 'spine')}))"
+    onward = "if(is_leaf, NULL, ascii(substr(spine, length(label) + 1)))"
+    return (
+        words.join(spines.hint("merge"), branch)
+        .select("*", *named(is_leaf="rest = spine", label=label))
+        .groupBy(*branch, "is_leaf", "label", *named(onward=onward))
+        .agg(*named(endings=f"bit_or({_bit('substr(rest, 2)')})"))
     )
 
 
@@ -91,6 +118,8 @@ def _moved(states: DataFrame, edges: DataFrame) -> DataFrame:
         .join(edges.hint("merge"), _NODE)
         .where(f"letter = own OR {may_turn_off}")
         .where("edits = 0 OR startswith(rest, label)")
+        # A word that goes on along a spine need not stop at a fork of its own trie: those that leave there find it.
+        .where("onward IS NULL OR skipped = 1 OR ascii(substr(rest, length(label) + 1)) != onward")
         # A generator keeps the search for the first difference from being repeated in the join.
         .selectExpr("*", f"explode(array(if(startswith(rest, label), NULL, {agreed}))) AS agreed")
         .where("agreed IS NULL OR startswith(substr(rest, agreed + 2), substr(label, agreed + 2 - skipped))")
