@@ -160,7 +160,7 @@ def refresh_season(store: SeasonStore, responses: DataFrame, year: int, keep_und
     crawl = crawl_season(RecordedFeeds(responses), year, folder, keep_undeclared=keep_undeclared)
 
     def fetched(name: str) -> DataFrame:
-        answers = _of_ready_feeds(crawl.levels[name].answers, crawl)
+        answers = _of_ready_feeds(crawl.levels[name].pieces, crawl)
         return unpack(answers, "base_url", "response_id", *_REQUESTED_BY[name])
 
     def new_answers(name: str) -> DataFrame:

@@ -11,16 +11,13 @@ from racetrace.functions.expressions import named
 from racetrace.functions.json_values import json_records
 from racetrace.operators.skew import spread
 from racetrace.racing.quality import position_verdicts
-from racetrace.sources.json_splits import SPLIT_BYTES, decoded_pieces, text_pieces
+from racetrace.sources.json_splits import LONG_BODY_BYTES, SPLIT_BYTES, decoded_pieces, text_pieces
 from racetrace.sources.resources import Resource
 from racetrace.sources.responses import calls_to, with_outcome
 from racetrace.storage import folders
 from racetrace.storage.versioned import Versions
 from racetrace.storage.workspace import materialize
 
-# Sharing a body among tasks bounds the records that each holds, but takes several more passes.
-LONG_BODY_BYTES = 64 << 20
-
 
 @dataclass(frozen=True)
 class Screened:

@@ -12,13 +12,15 @@ from racetrace.functions.requests import request_text
 from racetrace.jobs.call_log import CallLog, crawl_into_log, retry_unanswered
 from racetrace.jobs.crawl import crawl_season
 from racetrace.jobs.load import load_season
-from racetrace.jobs.quarantine import LONG_BODY_BYTES, screen_responses
+from racetrace.jobs.quarantine import screen_responses
 from racetrace.operators.json_leaves import json_leaves
 from racetrace.operators.reshape import append_batches
 from racetrace.plans.defaults import BASE_URL, YEAR
+from racetrace.session import temporary_settings
 from racetrace.sources import resources, rest
 from racetrace.sources.feeds import CallByCallReplay, RecordedFeeds
-from racetrace.sources.json_splits import SPLIT_BYTES
+from racetrace.sources.json_splits import LONG_BODY_BYTES, SPLIT_BYTES
+from racetrace.sources.long_answers import LONG_BODY_BYTES_SETTING
 from racetrace.sources.responses import answers, unpack
 from racetrace.sources.tables import Tables
 from racetrace.storage.workspace import work_folder
@@ -58,6 +60,12 @@ def throttled_nested_fetch(spark: SparkSession, data_dir: str, year: int = YEAR)
     return positions
 
 
+def split_answer_fetch(spark: SparkSession, data_dir: str, year: int = YEAR, long_bytes: int = 1 << 16) -> DataFrame:
+    """A season's position records with the keys followed, each body beyond ``long_bytes`` decoded in pieces."""
+    with temporary_settings(spark, {LONG_BODY_BYTES_SETTING: long_bytes}):
+        return throttled_nested_fetch(spark, data_dir, year)
+
+
 def season_load(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Load a season from every feed, and count what each feed has in the stored tables."""
     feeds = RecordedFeeds(Tables(spark, data_dir).responses)
@@ -103,8 +111,8 @@ def json_decode(
     """Every position call's typed records, or one row with index -1 that says why it has none."""
     responses = Tables(spark, data_dir).responses
     screened = screen_responses(responses, resources.POSITIONS, work_folder(spark, "decoded"), split_bytes, long_bytes)
-    return unpack(screened.rows, "response_id", "outcome", "first_index", keep_empty=True).selectExpr(
-        "response_id", "coalesce(first_index + src_seq, -1) AS src_seq", "outcome", *resources.POSITIONS.schema.names
+    return unpack(screened.rows, "response_id", "outcome", keep_empty=True).selectExpr(
+        "response_id", "coalesce(src_seq, -1) AS src_seq", "outcome", *resources.POSITIONS.schema.names
     )
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racetrace.jobs.hot_sessions import stored_sizing
+from racetrace.jobs.hot_sessions import LogSummary, stored_sizing
 from racetrace.operators.events import count_events, event_range, index_rows, number_events, rows_at_event, starter_rows
 from racetrace.plans.logs import changes_of, timelines_of
 from racetrace.racing import moves
 from racetrace.racing.flat import LOCATION_LOG, ChosenSessions
 from racetrace.racing.log import RACE, races, with_instant
 from racetrace.sources.tables import Tables
+from racetrace.storage.workspace import work_folder
 
 _RECORD = ("session_key", "src_seq", "driver_number", "position")
 
@@ -23,6 +24,14 @@ def event_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.selectExpr(*_RECORD, "instant AS datetime", "event_no")
 
 
+def summarised_event_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the log in one pass, and number its events with the hot sessions and cuts that the summary gives."""
+    positions, summary = Tables(spark, data_dir).positions, LogSummary(spark, work_folder(spark, "log-summary"))
+    summary.add(positions)
+    numbered = number_events(with_instant(positions), sized_by=summary.sizing())
+    return numbered.selectExpr(*_RECORD, "instant AS datetime", "event_no")
+
+
 def race_timeline(spark: SparkSession, data_dir: str, session_name: str = RACE) -> DataFrame:
     """The flat race rows of every location, where ``lapno`` numbers the location's moments of change."""
     chosen = ChosenSessions.of(Tables(spark, data_dir), session_name)

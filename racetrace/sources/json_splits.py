@@ -35,6 +35,8 @@ from racetrace.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 SPLIT_BYTES = 1 << 20
+# Sharing a call's body among tasks bounds the records that each holds, but takes several more passes.
+LONG_BODY_BYTES = 64 << 20
 _BYTES_PER_TASK = 32 << 20
 
 _QUOTE, _COMMA = b'",'
@@ -97,16 +99,24 @@ def text_pieces(texts: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     The task that scans a text only cuts it into ranges. No shuffle carries it whole, and no task parses it whole.
     Null and empty texts have no pieces.
     """
+    cut = texts.where("body != ''").selectExpr("file", f"inline({text_ranges('body', split_bytes)})")
+    once = cut.repartition(shuffle_width(texts.sparkSession), "file", "start").dropDuplicates(["file", "start"])
+    return range_pieces(materialize(once, "ranges"), split_bytes)
+
+
+def text_ranges(body: str, split_bytes: int) -> str:
+    """SQL for the ranges of non-empty JSON text: each one's ``start``, the whole ``length``, and its ``data``."""
     if split_bytes < 1:
         raise ValueError("a split holds at least one byte")
     # With these two escapes spelled by number, no range depends on the backslashes before it.
-    plain = r"""binary(replace(replace(body, r'\\', r'\' || 'u005c'), r'\"', r'\' || 'u0022'))"""
+    plain = rf"""binary(replace(replace({body}, r'\\', r'\' || 'u005c'), r'\"', r'\' || 'u0022'))"""
     one_range = f"struct(start AS start, length(text) AS length, substr(text, int(start) + 1, {split_bytes}) AS data)"
-    all_ranges = let("text", plain, f"transform(sequence(0L, length(text) - 1, {split_bytes:d}), start -> {one_range})")
-    cut = texts.where("body != ''").selectExpr("file", f"inline({all_ranges})")
-    width = shuffle_width(texts.sparkSession)
-    ranges = materialize(cut.repartition(width, "file", "start").dropDuplicates(["file", "start"]), "ranges")
+    return let("text", plain, f"transform(sequence(0L, length(text) - 1, {split_bytes:d}), start -> {one_range})")
+
 
+def range_pieces(ranges: DataFrame, split_bytes: int) -> DataFrame:
+    """Like :func:`array_pieces`, from a stored table with each of every ``file``'s :func:`text_ranges` once."""
+    width = shuffle_width(ranges.sparkSession)
     lengths = ranges.where("start = 0").select("file", "length")
     end = "coalesce(end_byte, length)"
     starts = f"sequence(first_byte - first_byte % {split_bytes}, greatest({end} - 1, first_byte), {split_bytes})"

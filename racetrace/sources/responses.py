@@ -75,12 +75,13 @@ def unpack(answered: DataFrame, *kept: str, keep_empty: bool = False) -> DataFra
     """One row per record: the ``kept`` columns, its index as ``src_seq``, and its fields.
 
     A kept column takes the place of a field with its name. With ``keep_empty``, a row without records
-    stays, with a null index and null fields.
+    stays, with a null index and null fields. Rows that are pieces of an answer count from their ``first_index``.
     """
     fields = answered.schema["records"].dataType.elementType.names
+    first_index = "coalesce(first_index, 0L)" if "first_index" in answered.columns else "0L"
     explode = "posexplode_outer" if keep_empty else "posexplode"
-    return answered.selectExpr(*map(quoted, kept), f"{explode}(records) AS (_index, _record)").selectExpr(
+    return answered.selectExpr("*", f"{explode}(records) AS (_index, _record)").selectExpr(
         *map(quoted, kept),
-        "bigint(_index) AS src_seq",
+        f"{first_index} + _index AS src_seq",
         *(f"_record.{quoted(name)}" for name in fields if name not in kept),
     )

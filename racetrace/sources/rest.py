@@ -9,16 +9,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from racetrace.functions.expressions import literal, named, quoted
 from racetrace.functions.requests import request_text
 from racetrace.operators.reshape import append_batches
-from racetrace.operators.skew import spread
 from racetrace.schemas import LONG, TEXT, schema_of
 from racetrace.sources.feeds import Feeds
+from racetrace.sources.long_answers import IS_RANGE, LongCalls, answer_columns, answers_and_ranges
 from racetrace.sources.resources import Resource
-from racetrace.sources.responses import REQUEST_KEY, decoded, latest_good, unpack
+from racetrace.sources.responses import REQUEST_KEY, unpack
 from racetrace.storage.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -31,17 +30,22 @@ class Fetched:
     """The stored answers to one level of requests. Using them repeats no request.
 
     Attributes:
-        answers: one row per distinct request, with its parameters and how many ``parents`` asked for it.
+        pieces: one row per distinct request, with its parameters and how many ``parents`` asked for it.
             ``response_id`` and ``records`` are null if it failed. A feed's parents that lack a parameter
-            are counted under a null request.
+            are counted under a null request. A long answer's records go on in further rows.
     """
 
     resource: Resource
-    answers: DataFrame
+    pieces: DataFrame
+
+    @property
+    def answers(self) -> DataFrame:
+        """Each distinct request once, without its records."""
+        return self.pieces.where("coalesce(first_index, 0) = 0").drop("first_index", "records")
 
     def records(self, *kept: str) -> DataFrame:
         """One row per parent and record, with ``base_url``, the ``kept`` columns of its answer and ``src_seq``."""
-        per_parent = self.answers.where("record_count > 0").selectExpr("*", "explode(sequence(1L, parents))")
+        per_parent = self.pieces.where("record_count > 0").selectExpr("*", "explode(sequence(1L, parents))")
         return unpack(per_parent, "base_url", *kept)
 
     def ledger(self) -> DataFrame:
@@ -69,33 +73,43 @@ def fan_out(feeds: Feeds, parents: DataFrame, resource: Resource, folder: str, r
     """Fill the resource's template from each parent row and ask the parent's feed, ``base_url``.
 
     Each distinct request is made once, and the answers are stored in ``folder``. If they are there
-    already, nothing is asked again, or with ``retry_failed`` only what has no answer yet.
+    already, nothing is asked again, or with ``retry_failed`` only what has no answer yet. Bodies beyond
+    ``spark.racetrace.longBodyBytes`` are stored as byte ranges first, and then decoded in many tasks.
     """
     asking = parents.select("base_url", *named(request=request_text(resource.template)), *resource.parameters)
-    stored_as = schema_of(
-        *asking.schema, parents=LONG, response_id=LONG, record_count=LONG, records=ArrayType(resource.schema)
-    )
+    stored_as = schema_of(*asking.schema, *answer_columns(resource.schema), parents=LONG)
     store = VersionedTable(parents.sparkSession, folder, stored_as)
 
     def fetched(wanted: DataFrame) -> DataFrame:
         calls = feeds.call(wanted.where("request IS NOT NULL").select(*REQUEST_KEY), resource)
         # The parents join the calls as rows without a body, so one aggregation also counts them.
-        answers = latest_good(
-            spread(append_batches(asking.selectExpr("*", "true AS is_parent"), calls), *REQUEST_KEY),
+        return answers_and_ranges(
+            append_batches(asking.selectExpr("*", "true AS is_parent"), calls),
+            resource.schema,
             parents="count(is_parent)",
             **{name: f"max({quoted(name)})" for name in resource.parameters},
         )
-        return decoded(answers, resource.schema)
 
-    def keep(answers: DataFrame) -> None:
-        store.replace(answers.selectExpr("*", "bigint(array_size(records)) AS record_count"))
+    def decode_ranges() -> None:
+        store.replace(LongCalls(store.read(), resource.schema).answers())
+
+    def keep(rows: DataFrame) -> None:
+        seen = Observation()
+        store.replace(rows.observe(seen, *named(ranges=f"count_if({IS_RANGE})")))
+        if seen.get["ranges"]:
+            decode_ranges()
 
     if not store.is_ready():
         keep(fetched(asking))
-    elif retry_failed:
+        return Fetched(resource, store.read())
+
+    if not store.read().where(IS_RANGE).isEmpty():
+        decode_ranges()
+    if retry_failed:
         done = store.read().where("response_id IS NOT NULL").selectExpr(*REQUEST_KEY, "struct(*) AS earlier")
         again = fetched(asking.join(done, list(REQUEST_KEY), "left_anti")).join(done, list(REQUEST_KEY), "left")
-        keep(again.withColumns({name: F.coalesce(name, f"earlier.{name}") for name in ("response_id", "records")}))
+        answer = ("response_id", "record_count", "first_index", "records")
+        keep(again.withColumns({name: F.coalesce(f"earlier.{name}", name) for name in answer}))
     return Fetched(resource, store.read())
 
 
@@ -117,7 +131,7 @@ def descend(feeds: Feeds, top: Fetched, resources: Sequence[Resource], folder: s
         level = fan_out(feeds, levels[-1].records(), resource, f"{folder}/{resource.name}")
         followed += resource.parameters
         # Answers compress so well that their file size must not earn them a broadcast.
-        answers = level.answers.hint("merge")
+        answers = level.pieces.hint("merge")
         paths = records.select("base_url", *followed).join(answers, ["base_url", *resource.parameters])
         records = unpack(paths, "base_url", *followed)
         levels.append(level)

@@ -166,7 +166,7 @@ class VersionedTable:
         self._write(APPEND, rows, tag)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add rows, one per key, in place of any stored under the same keys."""
+        """Add rows, usually one per key, in place of any stored under the same keys."""
         self._write(UPSERT, rows, tag)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, tag: str | None = None) -> None:

@@ -13,22 +13,26 @@ from racetrace.functions.timestamps import instant
 from racetrace.operators.pruning import pruned
 from racetrace.racing.log import complete_records, with_instant
 from racetrace.schemas import INSTANT, LONG, TEXT, schema_of
+from racetrace.sources.long_answers import LongCalls, answers_and_ranges, is_long
 from racetrace.sources.resources import POSITIONS
 from racetrace.sources.responses import IS_GOOD, REQUEST_KEY, calls_to, decoded, latest_good, unpack, with_outcome
 from racetrace.storage.versioned import VersionedTable
-from racetrace.storage.workspace import cached
+from racetrace.storage.workspace import cached, materialize
 from racetrace.streaming.job import StreamJob
 
 
 class ResponseIngest(StreamJob):
     """From raw calls to position records: a request's newest good response replaces its records.
 
-    An answer is stored as one row, so it is replaced whole, and an empty one still outranks older ones.
+    An answer is stored as one row, so an empty one still outranks older ones. A body of more than
+    ``spark.racetrace.longBodyBytes`` is decoded in many tasks and stored in pieces, which are replaced together.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        answer = schema_of(base_url=TEXT, request=TEXT, response_id=LONG, records=ArrayType(POSITIONS.schema))
+        answer = schema_of(
+            base_url=TEXT, request=TEXT, response_id=LONG, first_index=LONG, records=ArrayType(POSITIONS.schema)
+        )
         self.answers = VersionedTable(spark, f"{folder}/answers", answer, REQUEST_KEY, layout=["response_id"])
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", schema_of(*schemas.RESPONSES, outcome=TEXT))
 
@@ -45,21 +49,35 @@ class ResponseIngest(StreamJob):
         )
 
     def _writer(self, responses: DataFrame) -> DataStreamWriter:
-        return self._per_batch(calls_to(responses, POSITIONS).select("*", *named(is_good=IS_GOOD)), self._store)
+        # Whether a long body is good is not known until its pieces are decoded.
+        is_good = f"IF({is_long(self.spark)}, NULL, {IS_GOOD})"
+        return self._per_batch(calls_to(responses, POSITIONS).select("*", *named(is_good=is_good)), self._store)
 
     def _store(self, batch: DataFrame, tag: str) -> None:
         with cached(batch) as calls:
+            earliest, long_bodies = calls.selectExpr("min(response_id)", "count_if(is_good IS NULL)").first()
             # Only a later answer can outrank a call, so files of earlier ones are skipped, whatever their requests.
-            earliest = calls.agg(F.min("response_id")).first()[0]
             rivals = pruned(self.answers.read().where(F.col("response_id") >= earliest), calls, "base_url")
-            stored = rivals.selectExpr(*REQUEST_KEY, "response_id AS stored_id")
-            self.quarantine.append(with_outcome(decoded(calls.where("NOT is_good"), POSITIONS.schema)), tag)
-            newer = (
-                latest_good(calls.where("is_good"))
-                .join(stored, list(REQUEST_KEY), "left")
-                .where("stored_id IS NULL OR response_id > stored_id")
-            )
-            self.answers.upsert(decoded(newer, POSITIONS.schema), tag)
+            stored = rivals.where("coalesce(first_index, 0) = 0").selectExpr(*REQUEST_KEY, "response_id AS stored_id")
+
+            def newer(answers: DataFrame) -> DataFrame:
+                compared = answers.join(stored, list(REQUEST_KEY), "left")
+                return compared.where("stored_id IS NULL OR response_id > stored_id")
+
+            rejected = with_outcome(decoded(calls.where("NOT is_good"), POSITIONS.schema))
+            if long_bodies:
+                candidates = answers_and_ranges(calls.where("is_good IS NOT FALSE"), POSITIONS.schema)
+                long = LongCalls(materialize(candidates, "answers"), POSITIONS.schema)
+                good = materialize(long.good, "good-calls")
+                broken = calls.where("is_good IS NULL").join(good, good.columns, "left_anti")
+                broken = broken.withColumn("outcome", F.lit("not_array"))
+                rejected = rejected.unionByName(broken, allowMissingColumns=True)
+                accepted = newer(long.answers())
+            else:
+                whole = decoded(newer(latest_good(calls.where("is_good"))), POSITIONS.schema)
+                accepted = whole.selectExpr("*", "0L AS first_index")
+            self.quarantine.append(rejected, tag)
+            self.answers.upsert(accepted, tag)
 
 
 class PositionDedup(StreamJob):

@@ -85,7 +85,7 @@ def test_long_bodies_in_a_call_log_are_decoded_in_pieces_or_rejected_whole(spark
     calls = frame(spark, RESPONSES, [*sound, *sound, *broken, *others])
 
     screened = screen_responses(calls, Resource("notes?{n}", RECORD), str(tmp_path), split_bytes, 8 * split_bytes)
-    found = unpack(screened.clean, "request", "first_index").selectExpr("request", "first_index + src_seq", "n", "note")
+    found = unpack(screened.clean, "request")
     assert tuples(found) == [row for item in arrays.items() for row in expected_rows(*item) for _ in range(2)]
     assert not screened.clean.where("first_index > 0").isEmpty()
     assert tuples(screened.clean.where("outcome = 'empty' AND response_id > 1").select("response_id")) == [(3,)]
