@@ -64,8 +64,8 @@ def _start_states(words: DataFrame) -> DataFrame:
 
 
 def _words_below(states: DataFrame) -> DataFrame:
-    """The ``rest`` and next ``letter`` of each node's words: those that have reached it unedited in their own trie."""
-    return states.where(f"edits = 0 AND {_SKIPPED} = 0").select(*_NODE, *named(rest=_REST, letter="ascii(rest)"))
+    """The ``rest`` of each node's words: those that have reached it unedited in their own trie."""
+    return states.where(f"edits = 0 AND {_SKIPPED} = 0").select(*_NODE, *named(rest=_REST))
 
 
 def _next_edges(states: DataFrame) -> DataFrame:
@@ -76,9 +76,9 @@ def _next_edges(states: DataFrame) -> DataFrame:
     label = f"if(low = high, low, left(low, {_shared('low', 'high')}))"
     return (
         _words_below(states)
-        .groupBy(*_NODE, "letter")
+        .groupBy(*_NODE, *named(letter="ascii(rest)"))
         .agg(*named(low="min(rest)", high="max(rest)", endings=f"bit_or({_bit('substr(rest, 2)')})"))
-        .select(*_NODE, "letter", "endings", *named(is_leaf="low = high", label=label, onward="int(NULL)"))
+        .select(*_NODE, "letter", "endings", *named(is_leaf="low = high", label=label))
     )
 
 
@@ -88,10 +88,10 @@ def _shortcut_edges(states: DataFrame) -> DataFrame:
     ``onward`` is the letter with which the spine goes on from a fork. The spine is chosen by hash, so a subtree with
     most of the branch's words probably holds it, and those that hang off it are smaller.
     """
-    words, branch = _words_below(states), [*_NODE, "letter"]
+    words, branch = _words_below(states).select("*", *named(letter="ascii(rest)")), [*_NODE, "letter"]
     spines = stored(words.groupBy(*branch).agg(*named(spine="min_by(rest, xxhash64(rest))")), "spines")
     label = f"if(rest = spine, spine, left(spine, {_shared('rest', 'spine')}))"
-    onward = "if(is_leaf, NULL, ascii(substr(spine, length(label) + 1)))"
+    onward = "ascii(substr(spine, length(label) + 1))"
     return (
         words.join(spines.hint("merge"), branch)
         .select("*", *named(is_leaf="rest = spine", label=label))
@@ -113,13 +113,14 @@ def _moved(states: DataFrame, edges: DataFrame) -> DataFrame:
     # Of two words that differ in a letter at a fork, only the one with the smaller letter needs to find the other.
     may_turn_off = "if(skipped = 0, letter > own, letter = following) AND endings & ending != 0"
     agreed = f"if(letter = own, {_shared('left(rest, length(label))', 'label')}, 0)"
+    # A word that goes on along a spine need not stop at a fork of its own trie: those that leave there find it.
+    stops_here = "is_leaf OR skipped = 1 OR ascii(substr(rest, length(label) + 1)) != onward"
     return (
         states.select("*", *looking_ahead)
         .join(edges.hint("merge"), _NODE)
         .where(f"letter = own OR {may_turn_off}")
         .where("edits = 0 OR startswith(rest, label)")
-        # A word that goes on along a spine need not stop at a fork of its own trie: those that leave there find it.
-        .where("onward IS NULL OR skipped = 1 OR ascii(substr(rest, length(label) + 1)) != onward")
+        .where(stops_here if "onward" in edges.columns else "true")
         # A generator keeps the search for the first difference from being repeated in the join.
         .selectExpr("*", f"explode(array(if(startswith(rest, label), NULL, {agreed}))) AS agreed")
         .where("agreed IS NULL OR startswith(substr(rest, agreed + 2), substr(label, agreed + 2 - skipped))")
