@@ -1,5 +1,8 @@
 """Near-duplicate texts by weighted MinHash: TF-IDF shingles, consistent weighted samples, bands, an exact check.
 
+The more copies a text has, the less IDF makes its shingles weigh against the edits of each copy. So every bag is also
+sampled and compared by its term frequencies alone, which no other text can change, and either similarity links a pair.
+
 Texts that agree in a band share a *bucket*. Its most central text is its *hub*, and the others are that hub's *spokes*.
 Spokes that match their hub are connected already. Only the others, the *strays*, are then compared with all of the
 hub's spokes, so no link within a bucket is lost, and a group of close copies costs time in proportion to its size.
@@ -42,8 +45,9 @@ def near_duplicate_classes(
     """For each row: ``doc_id``, its text's ``digest``, ``class_id``, ``class_size`` and whether it is ``kept``.
 
     Texts are linked if they are equal, or share a band or a hub and have a weighted Jaccard similarity of at least
-    ``threshold``. With the default bands, 9,996 of 10,000 pairs at 0.8 share a band. A class holds all rows that
-    links connect, and is named after its smallest id, whose row is kept. Document frequencies count equal texts once.
+    ``threshold``, by TF-IDF or by term frequency. Each weighting has its own ``bands``; by default, 9,996 of 10,000
+    pairs at 0.8 share one. A class holds all rows that links connect, and is named after its smallest id, whose row is
+    kept. Document frequencies count equal texts once.
 
     A null text equals an empty one, and texts without words are linked only if equal. Texts are compared whole.
     Of different texts under the smallest id, the lowest digest is kept; repeated rows get the same answer. A null
@@ -58,7 +62,7 @@ def near_duplicate_classes(
     numbered = texts.selectExpr("*", "monotonically_increasing_id() AS text_no", "octet_length(text) AS size")
     texts = stored(numbered, "texts")
 
-    # A text cannot be more similar to another than the share of its weight that other texts hold at all.
+    # A text cannot be more similar to another than the share of its shingles that other texts hold at all.
     bags = stored(_with_buckets(weighted_bags(texts, shingling, threshold), bands, rows_per_band, seed), "bags")
     labels = component_labels(_links(bags, threshold)).toDF("text_no", "component")
 
@@ -88,14 +92,22 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     return distinct.join(keepers.distinct(), "identity").select("row.*")
 
 
+def _weightings(bags: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """What each occurrence of a shingle weighs: one row for TF-IDF, and one for term frequency alone."""
+    idf = list_parts(bags["weights"])[1]
+    return np.stack([idf, np.ones_like(idf)])
+
+
 def _with_buckets(bags: DataFrame, bands: int, rows_per_band: int, seed: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             offsets, elements = list_parts(batch["elements"])
-            weights, count = list_parts(batch["weights"])[1], bands * rows_per_band
-            parts = map(slice, offsets[:-1], offsets[1:])
-            samples = np.array([consistent_samples(elements[bag], weights[bag], count, seed) for bag in parts])
-            yield batch.append_column("buckets", matrix_rows(band_keys(samples, bands)))
+            weightings, count = _weightings(batch), bands * rows_per_band
+            samples = [
+                np.concatenate([consistent_samples(elements[bag], weights[bag], count, seed) for weights in weightings])
+                for bag in map(slice, offsets[:-1], offsets[1:])
+            ]
+            yield batch.append_column("buckets", matrix_rows(band_keys(np.array(samples), bands * len(weightings))))
 
     loaded = bags.selectExpr("*", f"greatest(size(elements), {_LEAST_LOAD}) AS load")
     return loaded.mapInArrow(sketch, f"{loaded.schema.toDDL()}, buckets array<bigint>")
@@ -130,7 +142,7 @@ def _stray_tiles(strays: DataFrame, spokes: DataFrame, threshold: float) -> Data
     probes = strays.selectExpr(
         "*", "true AS is_probe", "pmod(xxhash64(text_no), height) AS y", "explode(sequence(0, width - 1)) AS x"
     )
-    # Weight that only one text holds counts against every pair with it, which rules out some spokes unseen.
+    # Shingles that only one text holds count against every pair with it, which rules out some spokes unseen.
     others = spokes.where(f"shared >= {threshold} * (total + least_own)").selectExpr(
         "*", "false AS is_probe", "explode(sequence(0, height - 1)) AS y", "pmod(xxhash64(text_no), width) AS x"
     )
@@ -143,7 +155,7 @@ def _verified(tiles: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     def verify(tile: pa.Table) -> pa.Table:
         is_probe = tile["is_probe"].to_numpy()
         tile, probes = tile.take(np.argsort(~is_probe, kind="stable")), np.count_nonzero(is_probe)
-        similarities = weighted_jaccard(*list_parts(tile["elements"]), list_parts(tile["weights"])[1], probes)
+        similarities = weighted_jaccard(*list_parts(tile["elements"]), _weightings(tile), probes).max(axis=0)
         probe, other = np.nonzero(similarities >= threshold)
         texts = tile["text_no"].to_numpy()
         roots = texts[smallest_reachable(probe, probes + other, len(texts))]

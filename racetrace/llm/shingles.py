@@ -69,11 +69,11 @@ class Shingling:
 
 
 def weighted_bags(texts: DataFrame, shingling: Shingling, min_shared: float) -> DataFrame:
-    """The weighted shingles of the texts that share at least ``min_shared`` of their weight with other texts.
+    """The weighted shingles of the texts that share at least ``min_shared`` of their shingles with other texts.
 
     ``texts`` is a stored table of distinct ``text``, its ``size`` and a ``text_no`` that rises by one from row to
     row. In the result, ``elements`` holds a shingle once per occurrence, and ``weights`` its IDF. ``total`` is
-    their sum, ``shared`` the part of it that other texts hold too, and ``centrality`` the mean document frequency.
+    their number, ``shared`` how many other texts hold too, and ``centrality`` the mean document frequency.
     """
     count, size = texts.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
     blocks = texts.selectExpr(f"text_no DIV {_TEXTS_PER_BLOCK} AS block", "text_no", "text")
@@ -154,7 +154,7 @@ def _bags(
         "text_no": texts["text_no"],
         "elements": list_array(offsets, shingles),
         "weights": list_array(offsets, weights),
-        "shared": by_text(weights * (entry < len(known))),
-        "total": by_text(weights),
+        "shared": by_text(entry < len(known)),
+        "total": np.diff(offsets).astype(float),
         "centrality": by_text(frequencies[entry]) / np.maximum(np.diff(offsets), 1),
     }

@@ -49,7 +49,7 @@ def weighted_jaccard(offsets: np.ndarray, elements: np.ndarray, weights: np.ndar
     """The exact similarity of each of the first ``probes`` bags with each of the others.
 
     A shingle weighs the same in every bag, so the sum of minima is a weighted product of indicator vectors.
-    Only occurrences that both sides hold get a column.
+    Only occurrences that both sides hold get a column. Several rows of ``weights`` give a matrix each.
     """
     owners, bags = owners_of(offsets), len(offsets) - 1
     occurrences, entry = np.unique(occurrence_hashes(offsets, elements), return_inverse=True)
@@ -59,14 +59,17 @@ def weighted_jaccard(offsets: np.ndarray, elements: np.ndarray, weights: np.ndar
     held = np.flatnonzero(on_both_sides[entry])
     product, column = np.divmod((np.cumsum(on_both_sides) - 1)[entry[held]], _COLUMNS_PER_PRODUCT)
 
-    common = np.zeros((probes, bags - probes))
+    weightings = np.atleast_2d(weights)
+    common = np.zeros((len(weightings), probes, bags - probes))
     for number in range(product.max(initial=-1) + 1):
         here = product == number
-        indicators = np.zeros((bags, column[here].max() + 1))
-        indicators[owners[held[here]], column[here]] = np.where(owners[held[here]] < probes, weights[held[here]], 1)
-        common += indicators[:probes] @ indicators[probes:].T
-    totals = np.bincount(owners, weights, bags)
-    return common / (totals[:probes, None] + totals[probes:] - common)
+        indicators, holders = np.zeros((bags, column[here].max() + 1)), owners[held[here]]
+        for sums, weighting in zip(common, weightings, strict=True):
+            indicators[holders, column[here]] = np.where(holders < probes, weighting[held[here]], 1)
+            sums += indicators[:probes] @ indicators[probes:].T
+    totals = np.array([np.bincount(owners, weighting, bags) for weighting in weightings])
+    similarities = common / (totals[:, :probes, None] + totals[:, None, probes:] - common)
+    return similarities if weights.ndim > 1 else similarities[0]
 
 
 def _uniform(draws: np.ndarray) -> np.ndarray:

@@ -41,7 +41,8 @@ def brute_force_classes(texts: dict[int, str]) -> dict[int, int]:
 
     def similar(a: str, b: str) -> bool:
         common = sum(idf[shingle] * min(bags[a][shingle], bags[b][shingle]) for shingle in bags[a].keys() & bags[b])
-        return common / (totals[a] + totals[b] - common) >= 0.8
+        by_frequency = (bags[a] & bags[b]).total() / (bags[a] | bags[b]).total() if common else 0
+        return max(common / (totals[a] + totals[b] - common), by_frequency) >= 0.8
 
     links = [(a, b) for a, b in itertools.combinations(texts, 2) if similar(texts[a], texts[b])]
     return smallest_connected(list(texts), links)
@@ -90,6 +91,18 @@ def test_crowds_and_chains_match_all_pairs_across_many_tiles(spark, monkeypatch)
         assert_classes(tuples(near_duplicate_classes(documents(spark, list(rows.items()))).drop("digest")), rows)
 
 
+def test_a_near_copy_is_found_however_many_others_there_are(spark):
+    # Made-up texts. Three edits leave each copy with 181 of the 211 shingles that it and the original have.
+    chance = random.Random(10)
+    original = invented_words(chance, 200)
+    texts = [original]
+    for copy in range(150):
+        places = chance.sample(range(5, 195, 5), 3)
+        texts.append([f"edit{copy}" if index in places else word for index, word in enumerate(original)])
+    classes = near_duplicate_classes(documents(spark, list(enumerate(map(" ".join, texts)))))
+    assert tuples(classes.select("class_id", "class_size").distinct()) == [(0, 151)]
+
+
 def test_odd_rows(spark):
     chance = random.Random(9)
     opening, ending, other = (" ".join(invented_words(chance, 40_000)) for _ in range(3))
