@@ -22,10 +22,11 @@ class DriverReach:
     def add(self, meetings: DataFrame, sessions: DataFrame, drivers: DataFrame) -> None:
         """Append the sketches of one load."""
         places = meetings.select("meeting_key", "year", "location").dropna().distinct()
-        venues = sessions.select("session_key", "meeting_key").distinct().join(places, "meeting_key")
+        # All three tables grow, and their keys compress so well that Spark would broadcast millions of them.
+        venues = sessions.select("session_key", "meeting_key").distinct().join(places.hint("merge"), "meeting_key")
         self.table.append(
             drivers.where("driver_key IS NOT NULL")
-            .join(venues, "session_key")
+            .join(venues.hint("merge"), "session_key")
             .groupBy("year", "location")
             .agg(*named(sketch=f"hll_sketch_agg(driver_key, {_SKETCH_BITS})"))
         )
