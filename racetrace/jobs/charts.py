@@ -22,8 +22,8 @@ from racetrace.racing.weather import weather_bands
 from racetrace.racing.weather_pages import BANDS_PER_PAGE, further_sheets, shown_bands, weather_strips, weather_tables
 from racetrace.schemas import LONG, TEXT, schema_of
 from racetrace.sources.tables import Tables
-from racetrace.storage.documents import write_documents
-from racetrace.storage.formats import JSON_RECORDS, PARQUET, WHOLE_TEXT, empty_frame
+from racetrace.storage.documents import read_documents, write_documents
+from racetrace.storage.formats import JSON_RECORDS, PARQUET, empty_frame
 from racetrace.storage.versioned import VersionedTable, Versions
 from racetrace.storage.workspace import materialize
 
@@ -96,12 +96,14 @@ def publish_weather_charts(
     bands = materialize(weather_bands(charted, tables.positions, tables.weather), "bands")
     sheets = weather_tables(bands, bands_per_page)
     legends = sheets.where("sheet = 1").selectExpr("session_key", "`table` AS appendix")
-    charts = session_pages(tables, charted, steps, extras=weather_strips(bands).join(legends, "session_key"))
+    # Spark takes the markup to be as small as the stored bands, and would broadcast that of all races.
+    extras = weather_strips(bands).join(legends.hint("merge"), "session_key")
+    charts = session_pages(tables, charted, steps, extras)
     pages = charts.select("session_key", *named(page=request_text(RACE_PAGE)), "html").union(further_sheets(sheets))
     with Versions(tables.spark, target).writing() as folder:
-        files = [] if _written(pages, folder, "races").isEmpty() else [f"{folder}/pages"]
+        written = _written(pages, folder, "races")
     log.info("chart pages are in %s/pages", folder)
-    return PublishedPages(f"{folder}/pages", shown_bands(WHOLE_TEXT.read(tables.spark, schema_of(html=TEXT), *files)))
+    return PublishedPages(f"{folder}/pages", shown_bands(read_documents(written, f"{folder}/pages", "page", "html")))
 
 
 def publish_pages(pages: DataFrame, file_name: str, target: str) -> PublishedPages:
@@ -124,8 +126,7 @@ def publish_site(
     with Versions(spark, target).writing() as folder:
         charts = session_pages(tables, sessions, steps).where("starters > 0")
         written = _written(charts.select("*", *page), folder, "races")
-        files = [] if written.isEmpty() else [f"{folder}/pages"]
-        shown = shown_starters(WHOLE_TEXT.read(spark, schema_of(html=TEXT), *files))
+        shown = shown_starters(read_documents(written, f"{folder}/pages", "page", "html"))
         shown = shown.selectExpr("*", "bigint(race) AS session_key").select("*", *page)
         PARQUET.write(shown, f"{folder}/index")
         index = PARQUET.read(spark, shown.schema, f"{folder}/index")

@@ -1,4 +1,4 @@
-"""Writing one named file per row, which Spark's own writers cannot do."""
+"""One named file per row. Spark's own writers cannot name files, and its readers list them all in one process."""
 
 from __future__ import annotations
 
@@ -9,8 +9,12 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
+from racetrace.schemas import TEXT, schema_of
+from racetrace.session import shuffle_width
 from racetrace.storage.folders import arrow_address
 
+_BYTES_PER_BATCH = 8 << 20
+
 
 def write_documents(documents: DataFrame, folder: str, name: str, content: str) -> DataFrame:
     """Return the rows without ``content``; computing them writes it, as UTF-8, to the file ``name``.
@@ -32,3 +36,25 @@ def write_documents(documents: DataFrame, folder: str, name: str, content: str)
             yield batch.drop_columns([content])
 
     return documents.mapInArrow(write, documents.drop(content).schema)
+
+
+def read_documents(names: DataFrame, folder: str, name: str, content: str) -> DataFrame:
+    """The ``content`` of the UTF-8 file ``name`` of each row. Tasks open the files, and the folder is never listed."""
+    address = arrow_address(names.sparkSession, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, path = FileSystem.from_uri(address)
+        texts, size = [], 0
+        for batch in batches:
+            for file_name in batch[name].to_pylist():
+                with file_system.open_input_stream(f"{path}/{file_name}", compression=None) as file:
+                    texts.append(file.read())
+                size += len(texts[-1])
+                if size >= _BYTES_PER_BATCH:
+                    yield pa.record_batch({content: pa.array(texts, pa.string())})
+                    texts, size = [], 0
+        if texts:
+            yield pa.record_batch({content: pa.array(texts, pa.string())})
+
+    shared_out = names.select(name).repartition(shuffle_width(names.sparkSession), name)
+    return shared_out.mapInArrow(read, schema_of(**{content: TEXT}))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from racetrace.jobs import charts
 from racetrace.jobs.reach import DriverReach
 from racetrace.sources.tables import Tables
 from tests.support import at, log_of, session, tuples, write_tables
@@ -30,3 +31,18 @@ def test_entry_lists_are_sketched_without_a_broadcast(spark, tables, tmp_path, c
     sketches.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert tuples(sketches.selectExpr("year", "location", "hll_sketch_estimate(sketch)")) == [(2023, "Here", 1)]
+
+
+def test_weather_markup_is_not_broadcast_and_pages_are_not_listed(tables, tmp_path, capsys, monkeypatch):
+    session_pages = charts.session_pages
+
+    def explained(tables, sessions, steps, extras):
+        extras.explain()
+        return session_pages(tables, sessions, steps, extras)
+
+    monkeypatch.setattr(charts, "session_pages", explained)
+    bands = charts.publish_weather_charts(tables, tables.sessions, str(tmp_path / "pages")).index
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+    assert not [file for file in bands.inputFiles() if file.endswith(".html")]
+    assert tuples(bands.select("session_key", "first_event", "last_event", "condition")) == [(1, 1, 2, "rain")]
