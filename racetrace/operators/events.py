@@ -136,7 +136,8 @@ def trace_rows(log: DataFrame, columns: LogColumns = DEFAULT_COLUMNS) -> DataFra
 
 def _numbered(log: DataFrame, columns: LogColumns, sized_by: Sizing | None = None) -> OrderedGroups:
     split = split_hot_groups(log, columns.group, sized_by)
-    groups = OrderedGroups(columns.group, (columns.time,), split.ordinary)
+    ordinary = gather(split.ordinary, *columns.group, estimated_rows=split.estimated_rows)
+    groups = OrderedGroups(columns.group, (columns.time,), ordinary, estimated_rows=split.estimated_rows)
     if split.hot is None:
         return groups.over(event_no=dense_rank())
     moments = split.slices(groups.order)

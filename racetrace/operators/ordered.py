@@ -33,6 +33,7 @@ class OrderedGroups:
     ordinary: DataFrame
     hot: DataFrame | None = None
     slices: Slices | None = None
+    estimated_rows: int = 0
 
     @classmethod
     def of(
@@ -57,7 +58,8 @@ class OrderedGroups:
     @classmethod
     def of_split(cls, split: Split, group: Sequence[str], order: Sequence[str], reduce: Step) -> OrderedGroups:
         """Like :meth:`of`, for rows whose hot groups have been found already."""
-        arranged = cls(tuple(group), tuple(order), reduce(gather(split.ordinary, *group)))
+        ordinary = gather(split.ordinary, *group, estimated_rows=split.estimated_rows)
+        arranged = cls(tuple(group), tuple(order), reduce(ordinary), estimated_rows=split.estimated_rows)
         if split.hot is None:
             return arranged
         return replace(arranged, hot=reduce(split.hot), slices=split.slices(order))
@@ -101,13 +103,12 @@ class OrderedGroups:
             last: F.expr(f"least({last}, (block + 1) * {size})"),
         }
 
-        def cut(rows: DataFrame, shuffle: bool) -> DataFrame:
+        def cut(rows: DataFrame, shuffle: bool, count: int) -> DataFrame:
             pieces = rows.selectExpr("*", blocks).withColumns(narrowed)
-            return gather(pieces, *self.group, "block", expanding=True) if shuffle else pieces
+            return gather(pieces, *self.group, "block", expanding=True, estimated_rows=count) if shuffle else pieces
 
-        return replace(
-            self, ordinary=cut(self.ordinary, scatter), hot=None if self.hot is None else cut(self.hot, True)
-        )
+        hot = None if self.hot is None else cut(self.hot, True, self.slices.estimated_rows)
+        return replace(self, ordinary=cut(self.ordinary, scatter, self.estimated_rows), hot=hot)
 
     def rows(self) -> DataFrame:
         """All rows as one frame."""

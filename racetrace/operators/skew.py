@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from racetrace.functions.expressions import listed, named, quoted
 from racetrace.operators.slices import Slices
-from racetrace.session import shuffle_width
+from racetrace.session import in_bounded_tasks, shuffle_width, tasks_for
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +75,7 @@ class Split:
     """Rows divided by the size of their groups. ``hot`` holds a bounded number of groups, or is None.
 
     ``hot_points`` are the hot groups' points in a summary, if there is one, and ``stands_for`` the rows per point.
+    ``estimated_rows`` counts both kinds of groups, and is 0 for an input that is too small to be sampled.
     """
 
     ordinary: DataFrame
@@ -82,6 +83,7 @@ class Split:
     estimated_hot_rows: int = 0
     hot_points: DataFrame | None = None
     stands_for: float = 1
+    estimated_rows: int = 0
 
     def slices(self, order: Sequence[str]) -> Slices:
         """Where to cut the hot groups."""
@@ -106,15 +108,19 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return _over_few_tasks(rows, keys) if not rows.isStreaming and is_small(rows) else rows
 
 
-def gather(rows: DataFrame, *keys: str, expanding: bool = False) -> DataFrame:
+def gather(rows: DataFrame, *keys: str, expanding: bool = False, estimated_rows: int = 0) -> DataFrame:
     """Bring equal keys together. After :func:`spread` by the same keys, Spark needs no second shuffle.
 
     Args:
         expanding: each row is about to become many, so tasks must not be merged by their size in bytes.
+        estimated_rows: about how many rows there are, if known. The number of tasks grows with it.
     """
-    if is_small(rows):
+    tasks = tasks_for(rows.sparkSession, estimated_rows)
+    if tasks <= 1 and is_small(rows):
         return _over_few_tasks(rows, keys)
-    return rows.repartition(shuffle_width(rows.sparkSession), *keys) if expanding else rows.repartition(*keys)
+    if expanding:
+        return rows.repartition(max(tasks, shuffle_width(rows.sparkSession)), *keys)
+    return in_bounded_tasks(rows, keys, estimated_rows)
 
 
 def split_hot_groups(rows: DataFrame, group: Sequence[str], sized_by: Sizing | None = None) -> Split:
@@ -133,17 +139,18 @@ def split_hot_groups(rows: DataFrame, group: Sequence[str], sized_by: Sizing | N
     fraction = 1 / sizing.stands_for if is_summary else min(1.0, _SAMPLES_PER_HOT_GROUP / threshold)
     # The lists per column reach the file scan; the hash rules out other combinations of their values.
     keys = [*map(quoted, group), f"xxhash64({listed(group)})"]
-    largest = (
+    counted = (
         (sizing.rows if is_summary else sizing.sample(group, fraction))
-        .groupBy(*group)
-        .agg(*named(_sampled="count(*)"))
-        .where(f"_sampled > {max(threshold * fraction, 1)}")
-        .orderBy(F.desc("_sampled"))
+        .groupingSets([list(group), []], *group)
+        .agg(*named(_sampled="count(*)", _is_total="grouping_id() > 0"))
+        .where(f"_is_total OR _sampled > {max(threshold * fraction, 1)}")
+        .orderBy(F.desc("_is_total"), F.desc("_sampled"))
         .selectExpr(*keys, "_sampled")
-        .take(most_groups)
+        .take(most_groups + 1)
     )
+    estimated_rows, largest = int(counted[0]["_sampled"] / fraction) if counted else 0, counted[1:]
     if not largest:
-        return Split(rows)
+        return Split(rows, estimated_rows=estimated_rows)
     if len(largest) == most_groups:
         log.warning(
             "only the %d largest groups are sliced; others of up to %d rows are sorted in one task each",
@@ -154,7 +161,7 @@ def split_hot_groups(rows: DataFrame, group: Sequence[str], sized_by: Sizing | N
     *values, sampled = zip(*largest, strict=True)
     is_hot = reduce(operator.and_, map(_is_one_of, keys, values))
     ordinary, points = rows.where(~F.coalesce(is_hot, F.lit(False))), sizing.rows.where(is_hot) if is_summary else None
-    return Split(ordinary, rows.where(is_hot), int(sum(sampled) / fraction), points, 1 / fraction)
+    return Split(ordinary, rows.where(is_hot), int(sum(sampled) / fraction), points, 1 / fraction, estimated_rows)
 
 
 def _source_bytes(rows: DataFrame) -> float:

@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegralType, TimestampNTZType, TimestampType
 from racetrace.functions.expressions import listed, literal, named, quoted
 from racetrace.functions.timestamps import from_utc_clock
 from racetrace.operators.running import Frames, Running
-from racetrace.session import shuffle_width
+from racetrace.session import in_bounded_tasks, shuffle_width, tasks_for
 
 SLICE = "_slice"
 
@@ -42,11 +42,13 @@ class Slices:
     Attributes:
         cuts: the keys at which slices begin, with each column's value as JSON.
         largest_tie: about how many rows share the most frequent key, which no cut can separate.
+        estimated_rows: about how many rows all slices hold together.
     """
 
     order: tuple[str, ...]
     cuts: tuple[tuple[str, ...], ...]
     largest_tie: int
+    estimated_rows: int = 0
 
     @classmethod
     def fit(cls, rows: DataFrame, order: Sequence[str], estimated_rows: int, stands_for: float = 1) -> Slices:
@@ -54,7 +56,8 @@ class Slices:
 
         Each of the given rows ``stands_for`` so many of the ``estimated_rows``.
         """
-        slices = min(_SLICES_PER_TASK * shuffle_width(rows.sparkSession), _MOST_SLICES)
+        tasks = max(shuffle_width(rows.sparkSession), tasks_for(rows.sparkSession, estimated_rows))
+        slices = min(_SLICES_PER_TASK * tasks, _MOST_SLICES)
         wanted = slices * _SAMPLES_PER_SLICE
         keys = rows.select(*named(**_sort_keys(rows, order)))
         sampled = keys.sample(fraction=min(1.0, wanted * stands_for / max(estimated_rows, 1)), seed=0)
@@ -63,7 +66,7 @@ class Slices:
         sample = [tuple(array[1:-1] for array in key) for key in spelled]
         cuts = dict.fromkeys(sample[:: max(1, len(sample) // slices)])
         repeats = max(Counter(sample).values(), default=1) - 1
-        return cls(tuple(order), tuple(cuts), repeats * estimated_rows // max(len(sample), 1))
+        return cls(tuple(order), tuple(cuts), repeats * estimated_rows // max(len(sample), 1), estimated_rows)
 
     def over(self, rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
         """Add each row's ``SLICE`` and the window columns per ``keys``, sorting each slice on its own.
@@ -75,12 +78,10 @@ class Slices:
         # copies of the plan. Packed keys also join when they are null.
         part = [SLICE, "_keys"]
         payload = listed(name for name in rows.columns if name != SLICE)
-        slices = (
-            self._numbered(rows)
-            .selectExpr(SLICE, f"struct({listed(keys)}) AS _keys", f"struct({payload}) AS _row")
-            .repartition(*part)
-            .selectExpr(*part, "inline(array(_row))")
+        packed = self._numbered(rows).selectExpr(
+            SLICE, f"struct({listed(keys)}) AS _keys", f"struct({payload}) AS _row"
         )
+        slices = in_bounded_tasks(packed, part, self.estimated_rows).selectExpr(*part, "inline(array(_row))")
         first, *others = _sort_keys(rows, self.order).values()
         order = f"struct({', '.join([first, *others])})" if others else first
         across, within = Frames("_keys", SLICE), Frames(listed(part), listed(self.order))

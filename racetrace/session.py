@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+TASK_ROWS_SETTING = "spark.racetrace.taskRows"
+DEFAULT_TASK_ROWS = 400_000
+
 REQUIRED_SETTINGS = {
     # A JSON object that gives a key twice is well formed; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -74,6 +78,23 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks it takes to give each about ``spark.racetrace.taskRows`` of so many rows at most."""
+    return math.ceil(rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+
+
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], estimated_rows: int) -> DataFrame:
+    """Shuffle by key into a number of tasks that grows with the rows, so that the memory of each does not.
+
+    Adaptive execution cannot do this. It never goes beyond the session's shuffle width, and it merges tasks by their
+    compressed bytes, which for a log of small numbers makes millions of rows to sort and aggregate in each.
+    """
+    tasks = tasks_for(rows.sparkSession, estimated_rows)
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side; raise the first failure once all have ended."""
     if len(actions) == 1:
