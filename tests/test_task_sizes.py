@@ -22,6 +22,7 @@ NARROW_SHUFFLE = {
 SORTING_THE_LOG = [
     "chart_downsampling",
     "order_consistency_check",
+    "grid_left_join",
 ]
 
 
