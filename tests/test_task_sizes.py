@@ -25,6 +25,7 @@ SORTING_THE_LOG = [
     "grid_left_join",
     "position_chart_data",
     "event_roster_grid",
+    "forward_fill",
 ]
 
 
