@@ -26,6 +26,7 @@ SORTING_THE_LOG = [
     "position_chart_data",
     "event_roster_grid",
     "forward_fill",
+    "position_series",
 ]
 
 
