@@ -27,6 +27,7 @@ SORTING_THE_LOG = [
     "event_roster_grid",
     "forward_fill",
     "position_series",
+    "timeline_incremental_update",
 ]
 
 
