@@ -29,6 +29,7 @@ SORTING_THE_LOG = [
     "position_series",
     "timeline_incremental_update",
     "first_change_per_event",
+    "label_casts",
 ]
 
 
