@@ -30,6 +30,7 @@ SORTING_THE_LOG = [
     "timeline_incremental_update",
     "first_change_per_event",
     "label_casts",
+    "approx_hold_time_quantiles",
 ]
 
 
