@@ -31,6 +31,7 @@ SORTING_THE_LOG = [
     "first_change_per_event",
     "label_casts",
     "approx_hold_time_quantiles",
+    "roster_summary",
 ]
 
 
