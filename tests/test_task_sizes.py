@@ -34,6 +34,7 @@ SORTING_THE_LOG = [
     "roster_summary",
     "late_arrival_report",
     "ordered_change_log",
+    "row_counts",
 ]
 
 
