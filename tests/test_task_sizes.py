@@ -35,6 +35,7 @@ SORTING_THE_LOG = [
     "late_arrival_report",
     "ordered_change_log",
     "row_counts",
+    "podium_probability_model",
 ]
 
 
