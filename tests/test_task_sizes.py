@@ -36,13 +36,14 @@ SORTING_THE_LOG = [
     "ordered_change_log",
     "row_counts",
     "podium_probability_model",
+    "standings_by_minute",
 ]
 
 
 @pytest.fixture(scope="module")
 def many_sessions(tmp_path_factory):
     sessions = [session(key, "Race" if key % 2 else "Qualifying", meeting=key) for key in range(200)]
-    positions = [position(n, n // 4, 1 + n % 4, 1 + n % 3, key) for key in range(200) for n in range(20)]
+    positions = [position(n, n // 4 * 60, 1 + n % 4, 1 + n % 3, key) for key in range(200) for n in range(20)]
     return write_tables(tmp_path_factory.mktemp("many"), sessions=sessions, positions=positions)
 
 
