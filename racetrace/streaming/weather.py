@@ -10,6 +10,7 @@ from racetrace.functions.timestamps import MICROS_PER_SECOND, micros_between, pe
 from racetrace.operators.pruning import pruned
 from racetrace.racing.log import dated
 from racetrace.schemas import DOUBLE, INSTANT, LONG, TEXT, schema_of
+from racetrace.session import in_bounded_tasks, tasks_for
 from racetrace.storage.versioned import VersionedTable
 from racetrace.storage.workspace import cached
 from racetrace.streaming.job import StreamJob
@@ -17,6 +18,9 @@ from racetrace.streaming.job import StreamJob
 # However many meetings a batch touches, its periods lie in few eras, and those prune the stored files.
 _ERA = "shiftright(period, 6)"
 
+# Rows meet in slots: a record in that of its period, a reading also in the next.
+_SLOT = ["meeting_key", "slot"]
+
 # Records and readings in one table. A reading has no session_key.
 _SEEN = schema_of(
     meeting_key=LONG,
@@ -63,33 +67,47 @@ class WeatherMatch(StreamJob):
 
     def seen_near(self, arrived: DataFrame) -> DataFrame:
         """The stored rows that the arrived ones can repeat or match."""
-        places = arrived.selectExpr("meeting_key", "explode(sequence(period - 1, period + 1)) AS period")
-        files = pruned(self.seen.read(), places.select("*", *named(era=_ERA)), "era", "meeting_key")
-        return files.join(places.distinct(), places.columns, "left_semi").select(*_SEEN.names)
+        places = _places_near(arrived)
+        return self._files_with(places).join(places.distinct(), places.columns, "left_semi").select(*_SEEN.names)
+
+    def _files_with(self, places: DataFrame) -> DataFrame:
+        return pruned(self.seen.read(), places.select("*", *named(era=_ERA)), "era", "meeting_key")
+
+    def _with_period(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", *named(period=period_number("instant", self._max_age_seconds), era=_ERA))
 
     def _writer(self, positions: DataFrame, weather: DataFrame) -> DataStreamWriter:
         both = dated(positions.where("meeting_key IS NOT NULL").unionByName(weather, allowMissingColumns=True))
-        period = named(period=period_number("instant", self._max_age_seconds), era=_ERA)
-        return self._per_batch(both.select("*", *period).select(*_SEEN.names), self._store)
+        return self._per_batch(self._with_period(both).select(*_SEEN.names), self._store)
 
     def _store(self, batch: DataFrame, tag: str) -> None:
-        with cached(batch) as arrived:
-            once_each = (
-                arrived.selectExpr("*", "true AS is_new")
-                .union(self.seen_near(arrived).selectExpr("*", "false"))
-                .groupBy(*(name for name in _SEEN.names if name != "temperature"))
-                .agg(*named(temperature="any_value(temperature)", is_new="bool_and(is_new)"))
-            )
+        with cached(batch) as arrived, cached(self._in_slots(arrived)) as rows:
             # In this order, a batch that is replayed after a failure finds the same rows new.
-            with cached(once_each) as rows:
-                self.table.append(self._new_matches(rows), tag)
-                self.seen.append(rows.where("is_new"), tag)
+            self.table.append(self._new_matches(rows), tag)
+            self.seen.append(self._with_period(rows).where("is_new AND slot = period"), tag)
+
+    def _in_slots(self, arrived: DataFrame) -> DataFrame:
+        """The arrived rows and those stored near them, once per slot. One shuffle finds both repeats and matches."""
+        count = arrived.count()
+        # Picking exactly the neighbours of a large batch would shuffle the stored rows once more. Others do no harm.
+        is_large = tasks_for(self.spark, count) > 1
+        stored = self._files_with(_places_near(arrived)) if is_large else self.seen_near(arrived)
+        slotted = (
+            arrived.selectExpr("*", "true AS is_new")
+            .unionByName(stored.selectExpr("*", "false AS is_new"))
+            .selectExpr("*", "explode(IF(session_key IS NULL, array(period, period + 1), array(period))) AS slot")
+            .drop("period", "era")
+        )
+        return (
+            in_bounded_tasks(slotted, _SLOT, count + stored.count())
+            .groupBy(*slotted.drop("temperature", "is_new").columns)
+            .agg(*named(temperature="any_value(temperature)", is_new="bool_and(is_new)"))
+        )
 
     def _new_matches(self, rows: DataFrame) -> DataFrame:
         records = rows.where("session_key IS NOT NULL").drop("temperature", "condition")
         readings = rows.where("session_key IS NULL").selectExpr(
-            "meeting_key",
-            "explode(array(period, period + 1)) AS period",
+            *_SLOT,
             "src_seq AS weather_seq",
             "instant AS observed_at",
             "temperature",
@@ -98,7 +116,11 @@ class WeatherMatch(StreamJob):
         )
         oldest = self._max_age_seconds * MICROS_PER_SECOND - 1
         return (
-            records.join(readings, ["meeting_key", "period"])
+            records.join(readings.hint("merge"), _SLOT)
             .where(f"(is_new OR is_new_reading) AND {micros_between('observed_at', 'instant')} BETWEEN 0 AND {oldest}")
             .withColumnRenamed("instant", "datetime")
         )
+
+
+def _places_near(arrived: DataFrame) -> DataFrame:
+    return arrived.selectExpr("meeting_key", "explode(sequence(period - 1, period + 1)) AS period")

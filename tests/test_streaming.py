@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from racetrace import schemas
 from racetrace.jobs.charts import publish_site
 from racetrace.racing.log import races, session_timelines
-from racetrace.session import temporary_settings
+from racetrace.session import TASK_ROWS_SETTING, temporary_settings
 from racetrace.sources.tables import Tables
 from racetrace.storage.folders import mark_ready
 from racetrace.storage.versioned import MAX_PENDING_CHANGES, VersionedTable
@@ -252,6 +252,25 @@ def test_records_and_readings_match_once_whichever_comes_first(spark, folder, po
     assert tuples(job.read().select("src_seq", "weather_seq")) == [(0, 0), (0, 1), (2, 1)]
 
 
+def test_large_batches_find_repeats_and_matches_in_one_shuffle(spark, folder, tmp_path, positions, capsys):
+    weather, job = Inbox(spark, tmp_path / "weather", schemas.WEATHER), WeatherMatch(spark, folder)
+    early, late = (dict(meeting_key=1, date=at(seconds), src_seq=n) for n, seconds in enumerate([10, 90]))
+    append = job.table.append
+
+    def explained(matches, tag):
+        append(matches, tag)
+        matches.select("*").explain()
+
+    job.table.append = explained
+    with temporary_settings(spark, {TASK_ROWS_SETTING: 2}):
+        job.catch_up(positions.deliver(position(0, 100, 7, 1), position(1, 9, 7, 1)), weather.deliver(early))
+        job.catch_up(positions.deliver(position(0, 100, 7, 1), position(2, 190, 7, 1)), weather.deliver(early, late))
+    plans = capsys.readouterr().out
+    assert "REPARTITION_BY_NUM" in plans and "ENSURE_REQUIREMENTS" not in plans
+    assert tuples(job.read().select("src_seq", "weather_seq")) == [(0, 0), (0, 1), (2, 1)]
+    assert job.seen.read().count() == 5
+
+
 def test_a_very_late_row_after_forty_batches_touches_only_its_own_race_and_meeting(spark, tmp_path, positions):
     def weekend(number: int, records: int) -> list[dict]:
         rows = (position(n, number * 86_400 + n, 7, 1 + n % 20, session=number) for n in range(records))
