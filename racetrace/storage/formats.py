@@ -31,9 +31,6 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
-# One row per file.
-WHOLE_TEXT = FileFormat("text", read_options={"wholetext": "true"})
-
 # One object per line. By default Spark would leave out null fields and cut instants to milliseconds.
 JSON_RECORDS = FileFormat(
     "json",

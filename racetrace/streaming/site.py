@@ -17,9 +17,7 @@ from racetrace.racing.log import in_few_sessions, in_sessions, session_timelines
 from racetrace.racing.pages import PLOT_WIDTH, chart_pages, html_page, shown_starters
 from racetrace.schemas import BOOLEAN, LONG, TEXT, schema_of
 from racetrace.sources.tables import Tables
-from racetrace.storage import folders
-from racetrace.storage.documents import write_documents
-from racetrace.storage.formats import WHOLE_TEXT
+from racetrace.storage.documents import read_documents, write_documents
 from racetrace.storage.versioned import VersionedTable
 from racetrace.storage.workspace import materialize
 from racetrace.streaming.cohorts import Cohorts, history_of
@@ -59,8 +57,8 @@ class LiveSite(StreamJob):
 
     def read(self) -> DataFrame:
         """One row per race page and starter, read from the written pages."""
-        found = [self.pages_folder] if folders.exists(self.spark, self.pages_folder) else []
-        shown = shown_starters(WHOLE_TEXT.read(self.spark, schema_of(html=TEXT), *found), with_lines=True)
+        races = self.files.read().where("listing IS NULL AND NOT is_withdrawn")
+        shown = shown_starters(read_documents(races, self.pages_folder, "page", "html"), with_lines=True)
         return shown.selectExpr("bigint(race) AS session_key", "*").drop("race")
 
     def withdrawn(self) -> DataFrame:
@@ -76,6 +74,11 @@ class LiveSite(StreamJob):
         headings = session_headings(self._sessions, self._tables.meetings, self._tables.weather)
         return materialize(headings, "headings")
 
+    @cached_property
+    def _entries(self) -> DataFrame:
+        """The races' entry lists, which are as static as their headings."""
+        return materialize(in_sessions(known_entries(self._tables), self._headings), "entries")
+
     def _store(self, batch: DataFrame, tag: str) -> None:
         arrived = materialize(batch, "batch", self.spark)
         touched = self._cohorts.of_batch(arrived, tag)
@@ -86,7 +89,7 @@ class LiveSite(StreamJob):
 
     def _charts(self, touched: DataFrame) -> DataFrame:
         timelines = session_timelines(history_of(self.records.read(), touched, "session_key"))
-        headings, entries = in_sessions(self._headings, touched), in_few_sessions(known_entries(self._tables), touched)
+        headings, entries = in_sessions(self._headings, touched), in_few_sessions(self._entries, touched)
         charts = chart_pages(headings, "session_key", timelines, self._tables.palette, entries, self._steps)
         return charts.select("*", *named(page=request_text(RACE_PAGE), listing="string(NULL)"))
 
@@ -100,14 +103,15 @@ class LiveSite(StreamJob):
         if changed.isEmpty() and self.links.is_ready():
             return
         stale = changed.selectExpr("explode(array(listing, lower(directory))) AS listing")
-        lists = listing_pages(others.union(links), self._links_per_page, stale)
+        lists = materialize(listing_pages(others.union(links), self._links_per_page, stale), "lists")
         self._publish(lists, self.files.read().join(stale, "listing", "left_semi"), f"{tag}-lists")
         # The links come last, so that a batch which is replayed after a failure finds the same ones changed.
         self.links.replace_keys(charts, links, tag)
 
     def _publish(self, pages: DataFrame, replaced: DataFrame, tag: str) -> None:
         """Write the pages, and withdraw those of the ``replaced`` files that are not among them."""
-        earlier = replaced.where("NOT is_withdrawn").select("page")
-        both = pages.select("page", "listing", "html").join(earlier, "page", "full")
+        # Only names are joined, so the stored pages reach their files without a shuffle.
+        obsolete = replaced.where("NOT is_withdrawn").select("page").join(pages, "page", "left_anti")
+        both = pages.select("page", "listing", "html").unionByName(obsolete, allowMissingColumns=True)
         both = both.select("page", "listing", *named(is_withdrawn="html IS NULL", html=f"coalesce(html, {_WITHDRAWN})"))
         self.files.upsert(write_documents(both, self.pages_folder, "page", "html"), tag)

@@ -271,6 +271,18 @@ def test_large_batches_find_repeats_and_matches_in_one_shuffle(spark, folder, tm
     assert job.seen.read().count() == 5
 
 
+def test_the_site_prepares_entry_lists_once_and_never_lists_its_pages(spark, folder, tmp_path, positions):
+    drivers = [dict(session_key=1, driver_number=7, full_name="Seven")]
+    tables = Tables(spark, write_tables(tmp_path / "tables", sessions=[session(1)], drivers=drivers))
+    job = LiveSite(folder, tables, races(tables.sessions))
+    job.catch_up(positions.deliver(position(0, 0, 7, 1)))
+    # Made-up damage, which a second reading of the entry lists would trip over.
+    (tmp_path / "tables" / "drivers.parquet").write_bytes(b"unreadable")
+    job.catch_up(positions.deliver(position(1, 5, 7, 2)))
+    assert tuples(job.read().select("full_name", "events", "last_position")) == [("Seven", 2, 2)]
+    assert not [file for file in job.read().inputFiles() if file.endswith(".html")]
+
+
 def test_a_very_late_row_after_forty_batches_touches_only_its_own_race_and_meeting(spark, tmp_path, positions):
     def weekend(number: int, records: int) -> list[dict]:
         rows = (position(n, number * 86_400 + n, 7, 1 + n % 20, session=number) for n in range(records))
