@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from racetrace.functions.expressions import named
 from racetrace.operators.running import Running
-from racetrace.operators.skew import Sizing, Split, gather, split_hot_groups
+from racetrace.operators.skew import Sizing, Split, gather, hot_group_rows, split_hot_groups
 from racetrace.operators.slices import SLICE, Slices, over_whole_groups
 
 Step = Callable[[DataFrame], DataFrame]
 
 
+def _unreduced(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups with an order, on which windows stay parallel however large a group is.
@@ -42,7 +46,7 @@ class OrderedGroups:
         group: Sequence[str],
         order: Sequence[str],
         *,
-        reduce: Step = lambda rows: rows,
+        reduce: Step = _unreduced,
         sized_by: Sizing | None = None,
     ) -> OrderedGroups:
         """Arrange rows by group.
@@ -50,7 +54,7 @@ class OrderedGroups:
         Args:
             order: columns of any sortable type, ascending with nulls first.
             reduce: an aggregation within groups that collapses rows with equal order keys, which no cut
-                could separate. For hot groups it runs before any shuffle.
+                could separate. It must not combine rows with different order keys.
             sized_by: a cheaper way to estimate the groups' sizes than computing ``rows``.
         """
         return cls.of_split(split_hot_groups(rows, group, sized_by), group, order, reduce)
@@ -62,7 +66,10 @@ class OrderedGroups:
         arranged = cls(tuple(group), tuple(order), reduce(ordinary), estimated_rows=split.estimated_rows)
         if split.hot is None:
             return arranged
-        return replace(arranged, hot=reduce(split.hot), slices=split.slices(order))
+        hot, slices = split.hot, split.slices(order)
+        if reduce is not _unreduced:
+            hot = slices.reduced(hot, group, reduce, hot_group_rows(hot.sparkSession))
+        return replace(arranged, hot=hot, slices=slices)
 
     def over(self, *within: str, **columns: Running) -> OrderedGroups:
         """Add window columns, computed per group and, inside it, per value of the ``within`` columns."""

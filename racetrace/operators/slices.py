@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -41,13 +41,13 @@ class Slices:
 
     Attributes:
         cuts: the keys at which slices begin, with each column's value as JSON.
-        largest_tie: about how many rows share the most frequent key, which no cut can separate.
+        ties: about how many rows share each frequent key, which no cut can separate.
         estimated_rows: about how many rows all slices hold together.
     """
 
     order: tuple[str, ...]
     cuts: tuple[tuple[str, ...], ...]
-    largest_tie: int
+    ties: Mapping[tuple[str, ...], int]
     estimated_rows: int = 0
 
     @classmethod
@@ -65,8 +65,33 @@ class Slices:
         spelled = in_order.selectExpr(*(f"to_json(array({key}))" for key in keys.columns)).collect()
         sample = [tuple(array[1:-1] for array in key) for key in spelled]
         cuts = dict.fromkeys(sample[:: max(1, len(sample) // slices)])
-        repeats = max(Counter(sample).values(), default=1) - 1
-        return cls(tuple(order), tuple(cuts), repeats * estimated_rows // max(len(sample), 1), estimated_rows)
+        ties = {key: (seen - 1) * estimated_rows // len(sample) for key, seen in Counter(sample).items() if seen > 1}
+        return cls(tuple(order), tuple(cuts), ties, estimated_rows)
+
+    @property
+    def largest_tie(self) -> int:
+        """About how many rows share the most frequent key."""
+        return max(self.ties.values(), default=0)
+
+    def reduced(
+        self, rows: DataFrame, group: Sequence[str], reduce: Callable[[DataFrame], DataFrame], crowd_rows: int
+    ) -> DataFrame:
+        """Aggregate within groups and order keys, in tasks of bounded size.
+
+        Most keys have few rows, so aggregating before the shuffle would hold nearly a whole input split in memory.
+        Only keys with ``crowd_rows`` or more are aggregated first, as the shuffle would send each to a single task.
+        """
+
+        def shuffled_first(part: DataFrame) -> DataFrame:
+            return reduce(in_bounded_tasks(part, [*group, *self.order], self.estimated_rows))
+
+        crowds = [key for key, tied in self.ties.items() if tied >= crowd_rows]
+        if not crowds:
+            return shuffled_first(rows)
+        keys = _sort_keys(rows, self.order)
+        arrays = _arrays(rows.select(*named(**keys)), list(keys), crowds)
+        is_crowded = " AND ".join(f"array_contains({arrays[name]}, {key}) <=> true" for name, key in keys.items())
+        return shuffled_first(rows.where(f"NOT ({is_crowded})")).unionByName(reduce(rows.where(is_crowded)))
 
     def over(self, rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
         """Add each row's ``SLICE`` and the window columns per ``keys``, sorting each slice on its own.
@@ -102,17 +127,25 @@ class Slices:
             return rows
         keys = _sort_keys(rows, self.order)
         keyed, reaches = rows.select("*", *named(**keys)), "true"
-        for n, key in reversed(list(enumerate(keys))):
-            # As one string, thousands of cuts are a single literal to parse; the optimizer makes the array.
-            values = literal(f"[{','.join(cut[n] for cut in self.cuts)}]")
-            array_type = literal(f"ARRAY<{keyed.schema[key].dataType.simpleString()}>")
-            probed = f"try_element_at(from_json({values}, {array_type}), _found + _stride)"
+        for key, cuts in reversed(_arrays(keyed, list(keys), self.cuts).items()):
+            probed = f"try_element_at({cuts}, _found + _stride)"
             reaches = f"({key} > {probed} OR {key} = {probed} AND {reaches})"
         strides = ", ".join(str(1 << bit) for bit in reversed(range(max(len(self.cuts), 1).bit_length())))
         binary_search = f"aggregate(array({strides}), 0, (_found, _stride) -> IF({reaches}, _found + _stride, _found))"
         return keyed.selectExpr("*", f"coalesce({binary_search}, 0) AS {SLICE}").drop(*keys)
 
 
+def _arrays(keyed: DataFrame, names: Sequence[str], keys: Sequence[tuple[str, ...]]) -> dict[str, str]:
+    """Per named column, an expression for the array of its values in these keys."""
+    arrays = {}
+    for n, name in enumerate(names):
+        # As one string, thousands of keys are a single literal to parse; the optimizer makes the array.
+        values = literal(f"[{','.join(key[n] for key in keys)}]")
+        array_type = literal(f"ARRAY<{keyed.schema[name].dataType.simpleString()}>")
+        arrays[name] = f"from_json({values}, {array_type})"
+    return arrays
+
+
 def _sort_keys(rows: DataFrame, order: Sequence[str]) -> dict[str, str]:
     """By working name, expressions that sort like the order columns and are never null."""
     return {f"_key{n}": _sort_key(rows, name) for n, name in enumerate(order)}

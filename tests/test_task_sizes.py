@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from racetrace import schemas
 from racetrace.operators import ordered
 from racetrace.operators.skew import HOT_GROUP_ROWS_SETTING, SMALL_INPUT_BYTES_SETTING
 from racetrace.plans import all_plans
 from racetrace.session import TASK_ROWS_SETTING, temporary_settings
-from tests.support import position, session, write_tables
+from tests.support import frame, position, session, tuples, write_tables
 
 TASK_ROWS = 200
 NARROW_SHUFFLE = {
@@ -39,6 +40,10 @@ SORTING_THE_LOG = [
     "standings_by_minute",
 ]
 
+AGGREGATING_HOT_SESSIONS = [
+    "order_consistency_check",
+]
+
 
 @pytest.fixture(scope="module")
 def many_sessions(tmp_path_factory):
@@ -59,3 +64,43 @@ def test_a_task_sorts_a_bounded_number_of_rows(spark, many_sessions, monkeypatch
     with temporary_settings(spark, NARROW_SHUFFLE), pytest.raises(InterruptedError):
         all_plans()[name](spark, many_sessions)
     assert sum(sizes) >= 10 * TASK_ROWS and max(sizes) <= 3 * TASK_ROWS
+
+
+def task_sizes(rows) -> list[int]:
+    return [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.fixture(scope="module")
+def one_long_session(tmp_path_factory):
+    positions = [position(n, n // 4, 1 + n % 4, 1 + n % 3) for n in range(20 * TASK_ROWS)]
+    return write_tables(tmp_path_factory.mktemp("long"), sessions=[session(1)], positions=positions)
+
+
+@pytest.mark.parametrize("name", AGGREGATING_HOT_SESSIONS)
+def test_a_task_aggregates_a_bounded_part_of_a_hot_session(spark, one_long_session, monkeypatch, name):
+    sizes, arrange = [], ordered.OrderedGroups.of_split
+
+    def stop_once_aggregated(*arguments):
+        sizes.extend(task_sizes(arrange(*arguments).hot))
+        raise InterruptedError
+
+    monkeypatch.setattr(ordered.OrderedGroups, "of_split", stop_once_aggregated)
+    with temporary_settings(spark, NARROW_SHUFFLE), pytest.raises(InterruptedError):
+        all_plans()[name](spark, one_long_session)
+    assert sum(sizes) >= 20 * TASK_ROWS and max(sizes) <= 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("crowded_second", [7, None])
+def test_a_crowded_moment_is_aggregated_apart_from_the_rest_of_its_session(spark, crowded_second):
+    seconds = [*range(10, 2010), *[crowded_second] * 2000]
+    log = frame(spark, schemas.POSITIONS, [position(n, second, 1, 1) for n, second in enumerate(seconds)])
+    sizes = []
+
+    def count_per_date(rows):
+        sizes.extend(task_sizes(rows))
+        return rows.groupBy("session_key", "date").count()
+
+    with temporary_settings(spark, NARROW_SHUFFLE):
+        groups = ordered.OrderedGroups.of(log.repartition(8), ["session_key"], ["date"], reduce=count_per_date)
+        assert tuples(groups.rows().select("count")) == [(1,)] * 2000 + [(2000,)]
+    assert sum(sizes) == len(seconds) and max(sizes) <= 2 * TASK_ROWS
