@@ -42,6 +42,7 @@ SORTING_THE_LOG = [
 
 AGGREGATING_HOT_SESSIONS = [
     "order_consistency_check",
+    "grid_left_join",
 ]
 
 
