@@ -45,6 +45,7 @@ AGGREGATING_HOT_SESSIONS = [
     "grid_left_join",
     "position_chart_data",
     "event_roster_grid",
+    "forward_fill",
 ]
 
 
