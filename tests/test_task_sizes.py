@@ -46,6 +46,7 @@ AGGREGATING_HOT_SESSIONS = [
     "position_chart_data",
     "event_roster_grid",
     "forward_fill",
+    "position_series",
 ]
 
 
