@@ -8,22 +8,23 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from racetrace import schemas
 from racetrace.functions.expressions import listed, named
 from racetrace.operators.events import LogColumns
-from racetrace.operators.skew import spread
+from racetrace.operators.skew import is_small, spread
 from racetrace.operators.timeline import Timeline
 from racetrace.racing.log import with_instant
 from racetrace.schemas import LONG, TEXT, schema_of
+from racetrace.session import in_bounded_tasks
 from racetrace.sources import resources
 from racetrace.sources.responses import answers, calls_to, decoded, unpack, with_requested_session
 from racetrace.storage.versioned import VersionedTable
 from racetrace.storage.workspace import materialize
 
 _KEYLESS_SESSIONS = schema_of(*schemas.SESSIONS, base_url=TEXT, response_id=LONG, src_seq=LONG)
+_JSON_BYTES_PER_RECORD = 100
 
 
 class RefreshedStore(ABC):
@@ -49,12 +50,10 @@ class RefreshedStore(ABC):
         applied = (
             self.table.read()
             .where("response_id IS NOT NULL")
-            .selectExpr("session_key AS _session", "response_id AS _applied")
-            .distinct()
-        )
-        unseen = with_requested_session(responses).join(
-            applied, F.expr("session_key = _session AND response_id <= _applied"), "left_anti"
+            .groupBy("session_key")
+            .agg(*named(_applied="max(response_id)"))
         )
+        unseen = _unseen_calls(responses, applied)
         resource = resources.POSITIONS.only("meeting_key", "driver_number", "position", "date")
         fresh = materialize(answers(unseen, resource, ["session_key"]).where("size(records) > 0"), "answers")
         if fresh.isEmpty():
@@ -120,3 +119,13 @@ class SessionStore:
         if not changed.isEmpty():
             self.table.upsert(changed)
         return compared.select("session_key", "action")
+
+
+def _unseen_calls(responses: DataFrame, applied: DataFrame) -> DataFrame:
+    """The successful position calls after each session's ``_applied`` one, with a bounded length of bodies per task."""
+    calls = with_requested_session(responses).where("status = 200")
+    if not is_small(calls):
+        records = calls.selectExpr("coalesce(sum(octet_length(body)), 0)").first()[0] // _JSON_BYTES_PER_RECORD
+        calls, applied = (in_bounded_tasks(side, ["session_key"], records) for side in (calls, applied))
+    # An anti join would be pushed below that shuffle, and sort the bodies in a few large tasks.
+    return calls.join(applied, "session_key", "left").where("coalesce(response_id > _applied, true)")

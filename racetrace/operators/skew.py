@@ -32,6 +32,7 @@ DEFAULT_SMALL_INPUT_BYTES = 16 * 1024 * 1024
 _SAMPLES_PER_HOT_GROUP = 100
 _MOST_HOT_GROUPS = 10_000
 _MOST_SPREAD_TASKS = 32
+_MOST_HASHED_BYTES_PER_TASK = 8 * 1024 * 1024
 
 # How ``EXPLAIN COST`` shows a leaf of a plan: a file, table, cache or range, with the size that Spark estimates for it.
 _BYTE_UNITS = ("B", "KiB", "MiB", "GiB", "TiB", "PiB", "EiB")
@@ -123,6 +124,21 @@ def gather(rows: DataFrame, *keys: str, expanding: bool = False, estimated_rows:
     return in_bounded_tasks(rows, keys, estimated_rows)
 
 
+def join_unsorted(rows: DataFrame, lookup: DataFrame, on: str | Column, how: str = "inner") -> DataFrame:
+    """Join a long table to a much shorter one, without sorting the long one.
+
+    Once the lookup outgrows a broadcast, Spark would sort a fixed share of the long table in every task. Here a task
+    hashes its share of the lookup and streams the rest. Only a lookup too large for that is left to the sort.
+    """
+    joined, spark = rows.join(lookup, on, how), rows.sparkSession
+    if joined.isStreaming or is_small(rows):
+        return joined
+    ((plan,),) = spark.sql("EXPLAIN SELECT * FROM {joined}", joined=joined).collect()
+    if "SortMergeJoin" not in plan or _source_bytes(lookup) > _MOST_HASHED_BYTES_PER_TASK * shuffle_width(spark):
+        return joined
+    return rows.join(lookup.hint("shuffle_hash"), on, how)
+
+
 def split_hot_groups(rows: DataFrame, group: Sequence[str], sized_by: Sizing | None = None) -> Split:
     """Separate the groups with more rows than ``spark.racetrace.hotGroupRows`` from the rest.
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from racetrace.functions.expressions import listed
+from racetrace.operators.skew import join_unsorted
 from racetrace.schemas import narrowed
 from racetrace.session import concurrently
 from racetrace.storage import folders
@@ -121,7 +122,8 @@ def overlaid(layers: Sequence[tuple[DataFrame, DataFrame | None]], key: Sequence
         return reduce(DataFrame.union, (rows for rows, _ in layers))
     written = reduce(DataFrame.union, (rows.selectExpr("*", f"{n} AS _written") for n, (rows, _) in enumerate(layers)))
     hidden = reduce(DataFrame.union, (keys.selectExpr(f"{packed} AS _key", f"{n} AS _replaced") for n, keys in hiding))
-    return written.join(hidden, F.expr(f"{packed} = _key AND _written < _replaced"), "left_anti").drop("_written")
+    is_replaced = F.expr(f"{packed} = _key AND _written < _replaced")
+    return join_unsorted(written, hidden, is_replaced, "left_anti").drop("_written")
 
 
 class VersionedTable:

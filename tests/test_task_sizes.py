@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from racetrace import schemas
+from racetrace.jobs import refresh
 from racetrace.operators import ordered
 from racetrace.operators.skew import HOT_GROUP_ROWS_SETTING, SMALL_INPUT_BYTES_SETTING
 from racetrace.plans import all_plans
 from racetrace.session import TASK_ROWS_SETTING, temporary_settings
-from tests.support import frame, position, session, tuples, write_tables
+from tests.support import call, frame, position, session, tuples, write_tables
 
 TASK_ROWS = 200
 NARROW_SHUFFLE = {
@@ -19,6 +20,7 @@ NARROW_SHUFFLE = {
     SMALL_INPUT_BYTES_SETTING: 0,
     "spark.sql.shuffle.partitions": 2,
 }
+NO_BROADCASTS = {SMALL_INPUT_BYTES_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 SORTING_THE_LOG = [
     "chart_downsampling",
@@ -47,6 +49,7 @@ AGGREGATING_HOT_SESSIONS = [
     "event_roster_grid",
     "forward_fill",
     "position_series",
+    "timeline_incremental_update",
 ]
 
 
@@ -109,3 +112,31 @@ def test_a_crowded_moment_is_aggregated_apart_from_the_rest_of_its_session(spark
         groups = ordered.OrderedGroups.of(log.repartition(8), ["session_key"], ["date"], reduce=count_per_date)
         assert tuples(groups.rows().select("count")) == [(1,)] * 2000 + [(2000,)]
     assert sum(sizes) == len(seconds) and max(sizes) <= 2 * TASK_ROWS
+
+
+def test_a_refresh_takes_a_bounded_number_of_bodies_per_task(spark, tmp_path, monkeypatch):
+    records = [position(n, n, 1, 1) for n in range(20)]
+    calls = frame(spark, schemas.RESPONSES, [call(key, f"position?session_key={key}", records) for key in range(200)])
+    store, sizes = refresh.TimelineStore(spark, str(tmp_path)), []
+    store.table.create_if_absent()
+
+    def stop_at_the_answers(unseen, *_):
+        sizes.extend(len(records) * bodies for bodies in task_sizes(unseen))
+        raise InterruptedError
+
+    monkeypatch.setattr(refresh, "answers", stop_at_the_answers)
+    with temporary_settings(spark, NARROW_SHUFFLE | NO_BROADCASTS), pytest.raises(InterruptedError):
+        store.refresh(calls)
+    assert sum(sizes) == 200 * len(records) and max(sizes) <= 2 * TASK_ROWS
+
+
+def test_replaced_sessions_are_hidden_without_sorting_the_table(spark, tmp_path, capsys):
+    store = refresh.PositionStore(spark, str(tmp_path))
+    store.fill(frame(spark, schemas.POSITIONS, [position(0, 0, 1, 1, key) for key in (1, 2)]))
+    calls = frame(spark, schemas.RESPONSES, [call(5, "position?session_key=2", [position(0, 0, 1, 9)])])
+    with temporary_settings(spark, NO_BROADCASTS):
+        assert [store.refresh(calls), store.refresh(calls)] == [True, False]
+        stored = store.table.read().select("session_key", "position")
+        stored.explain()
+        assert tuples(stored) == [(1, 1), (2, 9)]
+    assert "SortMergeJoin" not in capsys.readouterr().out
