@@ -51,6 +51,7 @@ AGGREGATING_HOT_SESSIONS = [
     "position_series",
     "timeline_incremental_update",
     "first_change_per_event",
+    "label_casts",
 ]
 
 
