@@ -12,6 +12,7 @@ from racetrace.jobs.hot_sessions import LogSummary
 from racetrace.jobs.reach import DriverReach
 from racetrace.operators.components import connected_components
 from racetrace.operators.neighbours import nearest_neighbours
+from racetrace.operators.skew import join_unsorted
 from racetrace.plans.defaults import FIRST_HELD_OUT_YEAR
 from racetrace.plans.logs import changes_of
 from racetrace.racing import forecasts, moves
@@ -82,8 +83,7 @@ def approx_hold_time_quantiles(spark: SparkSession, data_dir: str, percents: Seq
     wanted = f"array({', '.join(f'{percent:d}L' for percent in percents)})"
     fractions = f"array({', '.join(f'{percent / 100}D' for percent in percents)})"
     return (
-        moves.holds(changes_of(tables))
-        .join(types, "session_key")
+        join_unsorted(moves.holds(changes_of(tables)), types, "session_key")
         .groupBy("session_type")
         .agg(*named(holds="count(*)", quantiles=f"percentile_approx(hold_us, {fractions}, 10000)"))
         .selectExpr("*", f"inline(arrays_zip({wanted}, quantiles)) AS (percent, hold_us)")

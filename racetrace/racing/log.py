@@ -67,7 +67,8 @@ def dated(rows: DataFrame, by: Sequence[str] = BY_SESSION) -> DataFrame:
 def without_undated(rows: DataFrame) -> DataFrame:
     """The rows that have an ``instant``."""
     # A plain filter would be pushed below the parsing and repeat it; it cannot pass a generator.
-    return rows.withColumn("instant", F.expr("explode(array(instant))")).where("instant IS NOT NULL")
+    # The column itself stays, so that a shuffle by it still serves what follows.
+    return rows.selectExpr("*", "explode(array(instant)) AS _dated").where("_dated IS NOT NULL").drop("_dated")
 
 
 def complete_records(positions: DataFrame, by: Sequence[str] = BY_SESSION) -> DataFrame:

@@ -52,6 +52,7 @@ AGGREGATING_HOT_SESSIONS = [
     "timeline_incremental_update",
     "first_change_per_event",
     "label_casts",
+    "approx_hold_time_quantiles",
 ]
 
 
@@ -142,3 +143,15 @@ def test_replaced_sessions_are_hidden_without_sorting_the_table(spark, tmp_path,
         stored.explain()
         assert tuples(stored) == [(1, 1), (2, 9)]
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_holds_meet_their_session_types_without_a_sort(spark, tmp_path, capsys):
+    sessions = [session(1, session_type="Race"), session(2, session_type="Practice")]
+    positions = [position(n, n * key, 1, 1 + n, key) for key in (1, 2, 3) for n in range(3)]
+    folder = write_tables(tmp_path, sessions=sessions, positions=positions)
+    with temporary_settings(spark, NO_BROADCASTS):
+        quantiles = all_plans()["approx_hold_time_quantiles"](spark, folder)
+        quantiles.explain()
+        medians = tuples(quantiles.where("percent = 50").drop("percent"))
+    assert medians == [("Practice", 2, 2_000_000), ("Race", 2, 1_000_000)]
+    assert "SortMergeJoin" not in capsys.readouterr().out
