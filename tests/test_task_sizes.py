@@ -53,6 +53,7 @@ AGGREGATING_HOT_SESSIONS = [
     "first_change_per_event",
     "label_casts",
     "approx_hold_time_quantiles",
+    "roster_summary",
 ]
 
 
