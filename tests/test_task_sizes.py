@@ -56,6 +56,7 @@ AGGREGATING_HOT_SESSIONS = [
     "roster_summary",
     "late_arrival_report",
     "ordered_change_log",
+    "row_counts",
 ]
 
 
