@@ -18,7 +18,7 @@ from racetrace.functions.expressions import literal, named
 from racetrace.functions.timestamps import micros_between
 from racetrace.operators.ordered import OrderedGroups
 from racetrace.operators.running import last_known
-from racetrace.operators.skew import Sizing
+from racetrace.operators.skew import Sizing, join_unsorted
 from racetrace.racing.log import BY_MEETING, QUALIFYING, RACE, complete_records, first_to_arrive, races, schedule
 from racetrace.racing.results import session_results
 from racetrace.session import concurrently
@@ -130,7 +130,7 @@ def podium_examples(sessions: DataFrame, positions: DataFrame) -> DataFrame:
     run_up = weekend.where(f"NOT session_name <=> {literal(RACE)}").selectExpr(
         "session_key", "meeting_key", f"session_name <=> {literal(QUALIFYING)} AS in_qualifying", "1 AS is_change"
     )
-    records = complete_records(positions.drop("meeting_key").join(run_up, "session_key"))
+    records = complete_records(join_unsorted(positions.drop("meeting_key"), run_up, "session_key"))
     kept = ["meeting_key", "is_change", "in_qualifying", "year", "start_position", "podium", "field"]
     return (
         OrderedGroups.of(

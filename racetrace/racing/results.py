@@ -5,29 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from racetrace.functions.expressions import named
+from racetrace.operators.ordered import OrderedGroups
 from racetrace.operators.skew import Sizing
 from racetrace.operators.temporal import as_of_join
-from racetrace.racing.log import QUALIFYING, complete_records, in_sessions, races, sessions_named
+from racetrace.racing.log import BY_SESSION, QUALIFYING, complete_records, in_sessions, races, sessions_named
 from racetrace.storage.workspace import materialize
 
 
 def session_results(positions: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per session and car: its earliest and latest position, its ``changes`` and when it was ``first_seen``.
 
-    Positions are taken as reported. Each task reduces what it reads, so no session is ever brought together.
+    Positions are taken as reported. Tasks get a bounded number of records, and share those of a hot session.
     """
-    # The complement of src_seq makes the first of simultaneous records the largest.
+
+    def once_per_instant(records: DataFrame) -> DataFrame:
+        # The complement of src_seq makes the first of simultaneous records the largest.
+        return records.groupBy("session_key", "driver_number", "instant").agg(
+            *named(as_start="min_by(position, struct(src_seq))", as_finish="max_by(position, struct(~src_seq))")
+        )
+
+    records = complete_records(in_sessions(positions, sessions))
     return (
-        complete_records(in_sessions(positions, sessions))
-        .groupBy("session_key", "driver_number")
-        .agg(
-            *named(
-                start_position="min_by(position, struct(instant, src_seq))",
-                finish_position="max_by(position, struct(instant, ~src_seq))",
-                changes="count(DISTINCT instant)",
-                first_seen="min(instant)",
-            )
+        OrderedGroups.of(records, BY_SESSION, ["instant"], reduce=once_per_instant, sized_by=Sizing(positions))
+        .aggregate(
+            "driver_number",
+            start_position="min_by(as_start, instant)",
+            finish_position="max_by(as_finish, instant)",
+            changes="count(*)",
+            first_seen="min(instant)",
         )
+        .rows()
     )
 
 

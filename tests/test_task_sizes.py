@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,10 @@ from racetrace.jobs import refresh
 from racetrace.operators import ordered
 from racetrace.operators.skew import HOT_GROUP_ROWS_SETTING, SMALL_INPUT_BYTES_SETTING
 from racetrace.plans import all_plans
+from racetrace.racing.forecasts import podium_examples
+from racetrace.racing.results import session_results
 from racetrace.session import TASK_ROWS_SETTING, temporary_settings
+from racetrace.sources.tables import Tables
 from tests.support import call, frame, position, session, tuples, write_tables
 
 TASK_ROWS = 200
@@ -57,6 +62,7 @@ AGGREGATING_HOT_SESSIONS = [
     "late_arrival_report",
     "ordered_change_log",
     "row_counts",
+    "podium_probability_model",
 ]
 
 
@@ -159,3 +165,18 @@ def test_holds_meet_their_session_types_without_a_sort(spark, tmp_path, capsys):
         medians = tuples(quantiles.where("percent = 50").drop("percent"))
     assert medians == [("Practice", 2, 2_000_000), ("Race", 2, 1_000_000)]
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_results_come_from_a_bounded_number_of_records_per_task(spark, many_sessions):
+    with temporary_settings(spark, NARROW_SHUFFLE):
+        tables = Tables(spark, many_sessions)
+        results = session_results(tables.positions, tables.sessions)
+        sizes = [records for _, records in results.groupBy(F.spark_partition_id()).sum("changes").collect()]
+    assert sum(sizes) == 20 * TASK_ROWS and max(sizes) <= 3 * TASK_ROWS
+
+
+def test_records_meet_their_weekends_without_a_sort(spark, many_sessions, capsys):
+    with temporary_settings(spark, NO_BROADCASTS):
+        tables = Tables(spark, many_sessions)
+        podium_examples(tables.sessions, tables.positions).explain()
+    assert re.search(r"ShuffledHashJoin .*Inner", capsys.readouterr().out)
