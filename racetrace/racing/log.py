@@ -15,7 +15,7 @@ from racetrace.functions.expressions import named
 from racetrace.functions.timestamps import instant
 from racetrace.operators.ordered import OrderedGroups
 from racetrace.operators.pruning import pruned
-from racetrace.operators.skew import Sizing, spread
+from racetrace.operators.skew import Sizing, join_unsorted, spread
 from racetrace.operators.timeline import Timeline
 
 RACE = "Race"
@@ -46,7 +46,7 @@ def schedule(sessions: DataFrame) -> DataFrame:
 
 def in_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
     """The rows that belong to these sessions. Repeated sessions multiply nothing."""
-    return rows.join(sessions.select("session_key"), "session_key", "left_semi")
+    return join_unsorted(rows, sessions.select("session_key"), "session_key", "left_semi")
 
 
 def in_few_sessions(stored: DataFrame, sessions: DataFrame) -> DataFrame:

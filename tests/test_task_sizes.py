@@ -63,6 +63,7 @@ AGGREGATING_HOT_SESSIONS = [
     "ordered_change_log",
     "row_counts",
     "podium_probability_model",
+    "standings_by_minute",
 ]
 
 
@@ -180,3 +181,11 @@ def test_records_meet_their_weekends_without_a_sort(spark, many_sessions, capsys
         tables = Tables(spark, many_sessions)
         podium_examples(tables.sessions, tables.positions).explain()
     assert re.search(r"ShuffledHashJoin .*Inner", capsys.readouterr().out)
+
+
+def test_races_are_picked_from_the_log_without_a_sort(spark, many_sessions, capsys):
+    with temporary_settings(spark, NO_BROADCASTS):
+        standings = all_plans()["standings_by_minute"](spark, many_sessions)
+        standings.explain()
+        assert tuples(standings.groupBy("session_key").count()) == [(key, 20) for key in range(1, 200, 2)]
+    assert "SortMergeJoin" not in capsys.readouterr().out
