@@ -142,15 +142,14 @@ def join_unsorted(rows: DataFrame, lookup: DataFrame, on: str | Column, how: str
 def split_hot_groups(rows: DataFrame, group: Sequence[str], sized_by: Sizing | None = None) -> Split:
     """Separate the groups with more rows than ``spark.racetrace.hotGroupRows`` from the rest.
 
-    Sizes are estimated from a sample or a summary. Only the keys of the largest few groups per shuffle task are
-    fetched: any other group is too small a share of the data to hold up a stage.
+    Sizes are estimated from a sample or a summary. A group is hot by its own size, however small its share of the
+    data, since that size is what a task would have to hold. Only the keys are fetched, of up to 10,000 groups.
     """
     sizing = sized_by or Sizing(rows)
     if sizing.is_small():
         return Split(rows)
 
-    spark = rows.sparkSession
-    threshold, most_groups = hot_group_rows(spark), min(4 * shuffle_width(spark), _MOST_HOT_GROUPS)
+    threshold = hot_group_rows(rows.sparkSession)
     is_summary = sizing.stands_for is not None
     fraction = 1 / sizing.stands_for if is_summary else min(1.0, _SAMPLES_PER_HOT_GROUP / threshold)
     # The lists per column reach the file scan; the hash rules out other combinations of their values.
@@ -162,15 +161,15 @@ def split_hot_groups(rows: DataFrame, group: Sequence[str], sized_by: Sizing | N
         .where(f"_is_total OR _sampled > {max(threshold * fraction, 1)}")
         .orderBy(F.desc("_is_total"), F.desc("_sampled"))
         .selectExpr(*keys, "_sampled")
-        .take(most_groups + 1)
+        .take(_MOST_HOT_GROUPS + 1)
     )
     estimated_rows, largest = int(counted[0]["_sampled"] / fraction) if counted else 0, counted[1:]
     if not largest:
         return Split(rows, estimated_rows=estimated_rows)
-    if len(largest) == most_groups:
+    if len(largest) == _MOST_HOT_GROUPS:
         log.warning(
             "only the %d largest groups are sliced; others of up to %d rows are sorted in one task each",
-            most_groups,
+            _MOST_HOT_GROUPS,
             largest[-1]["_sampled"] / fraction,
         )
 

@@ -115,6 +115,8 @@ class Slices:
         carries = (
             slices.groupBy(*part)
             .agg(*named(**{name: column.summary(order) for name, column in carried.items()}))
+            # Many groups that run side by side can have nearly as many summaries as rows.
+            .transform(in_bounded_tasks, ["_keys"], self.estimated_rows)
             .select(*part, *named(**{name: column.carry(name, across) for name, column in carried.items()}))
         )
         values = {name: carried[carry].value(carry, within) for name, carry in zip(columns, carried, strict=True)}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from racetrace import schemas
 from racetrace.jobs import refresh
-from racetrace.operators import ordered
+from racetrace.operators import ordered, running
 from racetrace.operators.skew import HOT_GROUP_ROWS_SETTING, SMALL_INPUT_BYTES_SETTING
 from racetrace.plans import all_plans
 from racetrace.racing.forecasts import podium_examples
@@ -112,6 +112,37 @@ def test_a_task_aggregates_a_bounded_part_of_a_hot_session(spark, one_long_sessi
     assert sum(sizes) >= 20 * TASK_ROWS and max(sizes) <= 2 * TASK_ROWS
 
 
+@pytest.fixture(scope="module")
+def many_long_sessions(tmp_path_factory):
+    keys = range(12)
+    positions = [position(n, n // 4, 1 + n % 4, 1 + n % 3, key) for key in keys for n in range(5 * TASK_ROWS)]
+    return write_tables(tmp_path_factory.mktemp("many-long"), sessions=list(map(session, keys)), positions=positions)
+
+
+@pytest.mark.parametrize("name", AGGREGATING_HOT_SESSIONS)
+def test_no_task_takes_a_whole_session_when_many_are_hot(spark, many_long_sessions, monkeypatch, name):
+    sizes, arrange = [], ordered.OrderedGroups.of_split
+
+    def stop_once_arranged(*arguments):
+        groups = arrange(*arguments)
+        sizes.extend(task_sizes(groups.ordinary) + task_sizes(groups.hot))
+        raise InterruptedError
+
+    monkeypatch.setattr(ordered.OrderedGroups, "of_split", stop_once_arranged)
+    with temporary_settings(spark, NARROW_SHUFFLE), pytest.raises(InterruptedError):
+        all_plans()[name](spark, many_long_sessions)
+    assert sum(sizes) == 60 * TASK_ROWS and max(sizes) <= 2 * TASK_ROWS
+
+
+def test_the_summaries_of_many_hot_groups_get_as_many_tasks_as_their_rows(spark, capsys):
+    log = spark.range(20 * TASK_ROWS).selectExpr("id % 16 AS g", "id DIV 16 AS t")
+    with temporary_settings(spark, NARROW_SHUFFLE):
+        numbered = ordered.OrderedGroups.of(log, ["g"], ["t"]).over(nth=running.row_number()).rows()
+        numbered.explain()
+        assert tuples(numbered) == [(g, t, t + 1) for g in range(16) for t in range(250)]
+    assert re.findall(r"hashpartitioning\(_keys#\d+, (\d+)\)", capsys.readouterr().out) == ["20"]
+
+
 @pytest.mark.parametrize("crowded_second", [7, None])
 def test_a_crowded_moment_is_aggregated_apart_from_the_rest_of_its_session(spark, crowded_second):
     seconds = [*range(10, 2010), *[crowded_second] * 2000]
