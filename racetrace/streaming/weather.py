stream_weather_match: size and prune each batch from tallies

Symptom: Every batch read the stored rows twice and went over its own rows seven times before matching anything.
Evidence: On 8.1 million input rows, counting stored rows to size the shuffle read 8.1 million more, and choosing the file filter took six passes over the tripled batch, even with nothing stored yet.
Fix: Sum each batch up once per meeting and era. The file filter is chosen from that tally, and stored tallies size the shuffle in place of a count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4119 -> 2803 s, shuffle 4.98 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 45.15 -> 32.42 GB, longest task 44 -> 34 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 19413 -> 14430 s, shuffle 30.99 -> 31.76 GB, spill 20.48 -> 21.23 GB, read 263.50 -> 192.66 GB, longest task 75 -> 45 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 3661 -> 2794 s, shuffle 5.13 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 49.19 -> 35.90 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -16,7 +16,7 @@ from racetrace.storage.workspace import cached
 from racetrace.streaming.job import StreamJob
 
 # However many meetings a batch touches, its periods lie in few eras, and those prune the stored files.
-_ERA = "shiftright(period, 6)"
+_ERA = "shiftright({period}, 6)"
 
 # Rows meet in slots: a record in that of its period, a reading also in the next.
 _SLOT = ["meeting_key", "slot"]
@@ -34,6 +34,8 @@ _SEEN = schema_of(
     condition=TEXT,
     temperature=DOUBLE,
 )
+# How many rows a batch brought to each meeting and era, repeats included.
+_TALLIES = schema_of(meeting_key=LONG, era=LONG, row_count=LONG)
 _MATCHES = schema_of(
     session_key=LONG,
     src_seq=LONG,
@@ -59,6 +61,7 @@ class WeatherMatch(StreamJob):
         super().__init__(spark, folder)
         self._max_age_seconds = max_age_seconds
         self.seen = VersionedTable(spark, f"{folder}/seen", _SEEN, layout=["era", "meeting_key", "period"])
+        self.tallies = VersionedTable(spark, f"{folder}/tallies", _TALLIES, layout=["era", "meeting_key"])
         self.table = VersionedTable(spark, f"{folder}/matches", _MATCHES)
 
     def read(self) -> DataFrame:
@@ -68,30 +71,46 @@ class WeatherMatch(StreamJob):
     def seen_near(self, arrived: DataFrame) -> DataFrame:
         """The stored rows that the arrived ones can repeat or match."""
         places = _places_near(arrived)
-        return self._files_with(places).join(places.distinct(), places.columns, "left_semi").select(*_SEEN.names)
-
-    def _files_with(self, places: DataFrame) -> DataFrame:
-        return pruned(self.seen.read(), places.select("*", *named(era=_ERA)), "era", "meeting_key")
+        stored = _files_with(self.seen.read(), _eras_near(arrived))
+        return stored.join(places.distinct(), places.columns, "left_semi").select(*_SEEN.names)
 
     def _with_period(self, rows: DataFrame) -> DataFrame:
-        return rows.select("*", *named(period=period_number("instant", self._max_age_seconds), era=_ERA))
+        period = period_number("instant", self._max_age_seconds)
+        return rows.select("*", *named(period=period, era=_ERA.format(period="period")))
 
     def _writer(self, positions: DataFrame, weather: DataFrame) -> DataStreamWriter:
         both = dated(positions.where("meeting_key IS NOT NULL").unionByName(weather, allowMissingColumns=True))
         return self._per_batch(self._with_period(both).select(*_SEEN.names), self._store)
 
     def _store(self, batch: DataFrame, tag: str) -> None:
-        with cached(batch) as arrived, cached(self._in_slots(arrived)) as rows:
-            # In this order, a batch that is replayed after a failure finds the same rows new.
-            self.table.append(self._new_matches(rows), tag)
-            self.seen.append(self._with_period(rows).where("is_new AND slot = period"), tag)
-
-    def _in_slots(self, arrived: DataFrame) -> DataFrame:
+        # A job folder that has rows but no tallies yet gets them once.
+        if not self.tallies.is_ready() and self.seen.is_ready():
+            self.tallies.append(_tallied(self.seen.read()))
+        # The batch is summed up once. Its size and its eras then come from the cached tally, not from its rows.
+        with cached(batch) as arrived, cached(_tallied(arrived)) as tally:
+            with cached(self._in_slots(arrived, _total(tally))) as rows:
+                # In this order, a batch that is replayed after a failure finds the same rows new.
+                self.table.append(self._new_matches(rows), tag)
+                self.tallies.append(tally, tag)
+                self.seen.append(self._with_period(rows).where("is_new AND slot = period"), tag)
+
+    def _stored_for(self, arrived: DataFrame, count: int) -> tuple[DataFrame, int]:
+        """At least the stored rows near ``count`` arrived ones, and from the tallies at most how many they are."""
+        if not self.seen.is_ready():
+            return self.seen.read(), 0
+        eras, tallies = _eras_near(arrived), self.tallies.read()
+        if tasks_for(self.spark, count) <= 1:
+            return self.seen_near(arrived), _total(tallies.join(eras, eras.columns, "left_semi"))
+        # Picking exactly the neighbours of a large batch would shuffle the stored rows once more. Others do no harm,
+        # but they have to be counted, so rows and tallies pass the same filter.
+        rows = self.seen.read().selectExpr("*", "false AS is_tally")
+        both = rows.unionByName(tallies.selectExpr("*", "true AS is_tally"), allowMissingColumns=True)
+        near = _files_with(both, eras)
+        return near.where("NOT is_tally").select(*_SEEN.names), _total(near.where("is_tally"))
+
+    def _in_slots(self, arrived: DataFrame, count: int) -> DataFrame:
         """The arrived rows and those stored near them, once per slot. One shuffle finds both repeats and matches."""
-        count = arrived.count()
-        # Picking exactly the neighbours of a large batch would shuffle the stored rows once more. Others do no harm.
-        is_large = tasks_for(self.spark, count) > 1
-        stored = self._files_with(_places_near(arrived)) if is_large else self.seen_near(arrived)
+        stored, stored_count = self._stored_for(arrived, count)
         slotted = (
             arrived.selectExpr("*", "true AS is_new")
             .unionByName(stored.selectExpr("*", "false AS is_new"))
@@ -99,7 +118,7 @@ class WeatherMatch(StreamJob):
             .drop("period", "era")
         )
         return (
-            in_bounded_tasks(slotted, _SLOT, count + stored.count())
+            in_bounded_tasks(slotted, _SLOT, count + stored_count)
             .groupBy(*slotted.drop("temperature", "is_new").columns)
             .agg(*named(temperature="any_value(temperature)", is_new="bool_and(is_new)"))
         )
@@ -124,3 +143,23 @@ class WeatherMatch(StreamJob):
 
 def _places_near(arrived: DataFrame) -> DataFrame:
     return arrived.selectExpr("meeting_key", "explode(sequence(period - 1, period + 1)) AS period")
+
+
+def _eras_near(arrived: DataFrame) -> DataFrame:
+    """The meetings and eras of :func:`_places_near`."""
+    first, last = _ERA.format(period="first_period - 1"), _ERA.format(period="last_period + 1")
+    return _tallied(arrived).selectExpr("meeting_key", f"explode(sequence({first}, {last})) AS era")
+
+
+def _files_with(stored: DataFrame, eras: DataFrame) -> DataFrame:
+    return pruned(stored, eras, "era", "meeting_key")
+
+
+def _tallied(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("meeting_key", "era").agg(
+        *named(row_count="count(*)", first_period="min(period)", last_period="max(period)")
+    )
+
+
+def _total(tallies: DataFrame) -> int:
+    return tallies.selectExpr("sum(row_count)").first()[0] or 0

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from racetrace import schemas
 from racetrace.jobs.charts import publish_site
@@ -43,6 +44,23 @@ class Inbox:
         return self._stream
 
 
+def counted(rows, counter):
+    """The same rows, each of which adds one to the counter whenever it is computed."""
+
+    def count() -> bool:
+        counter.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()())
+
+
+def count_reads(table: VersionedTable):
+    """A counter of the rows that are read from the table from now on."""
+    counter, read = table.spark.sparkContext.accumulator(0), table.read
+    table.read = lambda: counted(read(), counter)
+    return counter
+
+
 @pytest.fixture(autouse=True)
 def few_state_stores(spark):
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": 2}):
@@ -271,6 +289,37 @@ def test_large_batches_find_repeats_and_matches_in_one_shuffle(spark, folder, tm
     assert job.seen.read().count() == 5
 
 
+@pytest.mark.parametrize("task_rows", [20, 100_000])
+def test_a_batch_reads_the_stored_weather_rows_once(spark, folder, tmp_path, positions, task_rows):
+    weather, job = Inbox(spark, tmp_path / "weather", schemas.WEATHER), WeatherMatch(spark, folder)
+    readings = weather.deliver(dict(meeting_key=1, date=at(0), src_seq=0))
+    job.catch_up(positions.deliver(*(position(n, 1, 7, 1) for n in range(30))), readings)
+    reads = count_reads(job.seen)
+    with temporary_settings(spark, {TASK_ROWS_SETTING: task_rows}):
+        job.catch_up(positions.deliver(*(position(n, 2, 7, 1) for n in range(30, 60))), readings)
+    assert (reads.value, job.read().count()) == (31, 60)
+
+
+@pytest.mark.parametrize("task_rows", [40, 100_000])
+def test_odd_rows_match_across_eras_and_replays(spark, folder, tmp_path, positions, task_rows):
+    weather = Inbox(spark, tmp_path / "weather", schemas.WEATHER)
+    # Made-up rows: readings on both sides of where an era may end, and rows that lack a meeting or a readable date.
+    readings = [dict(meeting_key=1, date=at(n * 180 + 170), src_seq=n) for n in range(64)]
+    records = [position(n, n * 180 + 190, None, None) for n in range(64)]
+    odd = [{**position(64, 190, 7, 1), "meeting_key": None}, {**position(65, 190, 7, 1), "date": "soon"}]
+    with temporary_settings(spark, {TASK_ROWS_SETTING: task_rows}):
+        WeatherMatch(spark, folder).catch_up(positions.deliver(*records[::2]), weather.deliver(*readings[1::2]))
+        streams = positions.deliver(*records, *odd), weather.deliver(*readings, dict(date=at(170), src_seq=64))
+        crashing = WeatherMatch(spark, folder)
+        crashing.seen.append = None
+        with pytest.raises(StreamingQueryException):
+            crashing.catch_up(*streams)
+        job = WeatherMatch(spark, folder)
+        job.catch_up(*streams)
+        job.catch_up(positions.deliver(), weather.deliver())
+    assert tuples(job.read().select("src_seq", "weather_seq", "position")) == [(n, n, None) for n in range(64)]
+
+
 def test_the_site_prepares_entry_lists_once_and_never_lists_its_pages(spark, folder, tmp_path, positions):
     drivers = [dict(session_key=1, driver_number=7, full_name="Seven")]
     tables = Tables(spark, write_tables(tmp_path / "tables", sessions=[session(1)], drivers=drivers))
