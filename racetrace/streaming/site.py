@@ -83,9 +83,7 @@ class LiveSite(StreamJob):
         arrived = materialize(batch, "batch", self.spark)
         touched = self._cohorts.of_batch(arrived, tag)
         self.records.append(arrived.join(touched, "session_key"), tag)
-        charts = materialize(self._charts(touched), "charts")
-        self._publish(charts.where("starters > 0"), self.files.read().join(charts, "page", "left_semi"), f"{tag}-races")
-        self._relink(charts, tag)
+        self._publish(materialize(self._charts(touched), "charts"), tag)
 
     def _charts(self, touched: DataFrame) -> DataFrame:
         timelines = session_timelines(history_of(self.records.read(), touched, "session_key"))
@@ -93,25 +91,50 @@ class LiveSite(StreamJob):
         charts = chart_pages(headings, "session_key", timelines, self._tables.palette, entries, self._steps)
         return charts.select("*", *named(page=request_text(RACE_PAGE), listing="string(NULL)"))
 
-    def _relink(self, charts: DataFrame, tag: str) -> None:
-        """Rewrite the lists that gain or lose a link to one of these charts."""
-        starters = shown_starters(charts).selectExpr("*", "bigint(race) AS session_key")
-        links = materialize(race_links(starters.select("*", *named(page=request_text(RACE_PAGE)))).distinct(), "links")
-        stored = self.links.read()
-        earlier, others = (stored.join(charts, "page", how).select(*links.columns) for how in ("semi", "anti"))
-        changed = materialize(links.subtract(earlier).union(earlier.subtract(links)), "changed-links")
-        if changed.isEmpty() and self.links.is_ready():
+    def _publish(self, charts: DataFrame, tag: str) -> None:
+        """Write the charts, and then the lists that gain or lose a link to one of them.
+
+        Every version of ``files`` adds scans to all later reads, so a batch notes its pages in a single one.
+        """
+        published = self.files.read().where("NOT is_withdrawn")
+        emptied = published.join(charts.where("starters = 0"), "page", "left_semi")
+        race_files = self._written(charts.where("starters > 0"), emptied)
+        compared = materialize(self._compared_links(charts), "links")
+        stale = compared.where("is_changed").selectExpr("explode(array(listing, lower(directory))) AS listing")
+        stale = materialize(stale.distinct(), "stale-lists")
+        if stale.isEmpty() and self.links.is_ready():
+            self.files.upsert(race_files, tag)
             return
-        stale = changed.selectExpr("explode(array(listing, lower(directory))) AS listing")
-        lists = materialize(listing_pages(others.union(links), self._links_per_page, stale), "lists")
-        self._publish(lists, self.files.read().join(stale, "listing", "left_semi"), f"{tag}-lists")
+
+        # This writes the races' pages before any list links to them.
+        race_files = materialize(race_files, "race-files")
+        links = compared.where("is_current").select(*_LINKS.names)
+        self.files.upsert(race_files.union(self._relink(charts, links, stale, published)), tag)
         # The links come last, so that a batch which is replayed after a failure finds the same ones changed.
         self.links.replace_keys(charts, links, tag)
 
-    def _publish(self, pages: DataFrame, replaced: DataFrame, tag: str) -> None:
-        """Write the pages, and withdraw those of the ``replaced`` files that are not among them."""
+    def _compared_links(self, charts: DataFrame) -> DataFrame:
+        """Each link that the charts have or had, once: whether it ``is_current``, and whether that ``is_changed``."""
+        starters = shown_starters(charts).selectExpr("*", "bigint(race) AS session_key")
+        current = race_links(starters.select("*", *named(page=request_text(RACE_PAGE))))
+        earlier = self.links.read().join(charts, "page", "left_semi")
+        return (
+            current.selectExpr("*", "true AS is_new")
+            .unionByName(earlier.selectExpr("*", "false AS is_new"))
+            .groupBy(*_LINKS.names)
+            .agg(*named(is_current="bool_or(is_new)", is_changed="bool_or(is_new) = bool_and(is_new)"))
+        )
+
+    def _relink(self, charts: DataFrame, links: DataFrame, stale: DataFrame, published: DataFrame) -> DataFrame:
+        """The files of the ``stale`` lists once the charts have these links; see :meth:`_written`."""
+        others = self.links.read().join(charts, "page", "left_anti")
+        lists = materialize(listing_pages(others.unionByName(links), self._links_per_page, stale), "lists")
+        replaced = published.join(stale, "listing", "left_semi").select("page")
         # Only names are joined, so the stored pages reach their files without a shuffle.
-        obsolete = replaced.where("NOT is_withdrawn").select("page").join(pages, "page", "left_anti")
-        both = pages.select("page", "listing", "html").unionByName(obsolete, allowMissingColumns=True)
+        return self._written(lists, replaced.join(lists, "page", "left_anti"))
+
+    def _written(self, pages: DataFrame, obsolete: DataFrame) -> DataFrame:
+        """Rows for ``files``. Computing them writes the pages, and a notice in place of each ``obsolete`` one."""
+        both = pages.select("page", "listing", "html").unionByName(obsolete.select("page"), allowMissingColumns=True)
         both = both.select("page", "listing", *named(is_withdrawn="html IS NULL", html=f"coalesce(html, {_WITHDRAWN})"))
-        self.files.upsert(write_documents(both, self.pages_folder, "page", "html"), tag)
+        return write_documents(both, self.pages_folder, "page", "html")

@@ -332,6 +332,25 @@ def test_the_site_prepares_entry_lists_once_and_never_lists_its_pages(spark, fol
     assert not [file for file in job.read().inputFiles() if file.endswith(".html")]
 
 
+def test_a_site_batch_compares_links_in_one_pass_and_notes_its_files_once(spark, folder, tmp_path, positions):
+    tables = Tables(spark, write_tables(tmp_path / "tables", sessions=[session(1), session(2), session(2)]))
+    crashing, job = (LiveSite(folder, tables, races(tables.sessions)) for _ in range(2))
+    # Made-up records of races without names: a repeat, one without a session, and one that leaves no starter.
+    job.catch_up(positions.deliver(*(position(0, 5, 7, 1, session=key) for key in (1, 1, 2, None))))
+    crashing.links.replace_keys, stream = None, positions.deliver(position(1, None, None, None, session=2))
+    with pytest.raises(StreamingQueryException):
+        crashing.catch_up(stream)
+    job.catch_up(stream)
+
+    reads = count_reads(job.links)
+    job.catch_up(positions.deliver(position(1, 6, 7, 2)))
+    assert tuples(job.read().select("session_key", "full_name", "events", "last_position")) == [(1, None, 2, 2)]
+    assert tuples(job.withdrawn()) == [("race-2.html",)]
+    listing = Path(job.pages_folder, "drivers-unknown-1.html").read_text()
+    assert "race-1.html" in listing and "race-2.html" not in listing
+    assert (reads.value, len(job.files.versions.current())) == (3, 3)
+
+
 def test_a_very_late_row_after_forty_batches_touches_only_its_own_race_and_meeting(spark, tmp_path, positions):
     def weekend(number: int, records: int) -> list[dict]:
         rows = (position(n, number * 86_400 + n, 7, 1 + n % 20, session=number) for n in range(records))
