@@ -179,6 +179,10 @@ class VersionedTable:
         """The table as it is now. Later writes do not change the returned frame."""
         return self._combined(self.versions.current())
 
+    def read_without(self, tags: Sequence[str]) -> DataFrame:
+        """Like :meth:`read`, but skipping the tagged writes that the caller knows to be wholly replaced."""
+        return self._combined([version for version in self.versions.current() if version.tag not in tags])
+
     def _combined(self, versions: Sequence[Version]) -> DataFrame:
         if not any(version.kind in (UPSERT, REPLACE_KEYS) for version in versions[1:]):
             return self._rows(*versions)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from racetrace.functions.expressions import named
@@ -21,7 +22,8 @@ from racetrace.streaming.job import StreamJob, batch_number
 
 _RECORD = schema_of(session_key=LONG, driver_number=LONG, position=LONG, src_seq=LONG)
 _TIMED_RECORD = schema_of(*_RECORD, instant=INSTANT)
-_LENGTHS = schema_of(session_key=LONG, max_event_no=LONG, cohort=LONG)
+# A session's current cells were all written from its first_batch to its last_batch.
+_LENGTHS = schema_of(session_key=LONG, max_event_no=LONG, cohort=LONG, first_batch=LONG, last_batch=LONG)
 
 # What a session's cells need to know travels with its sparse records, so the cells themselves are never joined.
 _SHIFTED_LOG = LogColumns(group=("session_key", "continues", "shift"))
@@ -69,7 +71,18 @@ class LiveTimelines(StreamJob):
 
     def read(self) -> DataFrame:
         """Every starter's position at every event so far."""
-        return self.table.read()
+        outdated = self._outdated_batches()
+        return self.table.read_without(outdated) if outdated else self.table.read()
+
+    def _outdated_batches(self) -> list[str]:
+        """The tags of the stored batches that have no current cell, because all their sessions were rebuilt later."""
+        # The newest batch may have no lengths yet, and merged versions have no tag.
+        tags = [version.tag for version in self.table.versions.current()[:-1] if version.tag]
+        if not tags:
+            return []
+        unused = {tag: f"bool_and(({batch_number(tag)} BETWEEN first_batch AND last_batch) IS FALSE)" for tag in tags}
+        is_outdated = self.lengths.read().agg(*named(**unused)).first()
+        return [tag for tag in tags if is_outdated[tag]]
 
     def _writer(self, positions: DataFrame) -> DataStreamWriter:
         records = with_instant(in_sessions(positions, self._sessions)).select(*_TIMED_RECORD.names)
@@ -79,9 +92,7 @@ class LiveTimelines(StreamJob):
     def _store(self, batch: DataFrame, tag: str) -> None:
         # The batch is computed exactly once and in full, which is what commits its state.
         batch = materialize(batch, "batch", self.spark)
-        touched = batch.groupBy("session_key").agg(*named(continues="bool_or(is_carried)"))
-        known = touched.join(in_few_sessions(self.lengths.read(), batch), "session_key", "left")
-        sessions = materialize(known.fillna({"cohort": batch_number(tag)}), "sessions")
+        sessions = materialize(self._sessions_of(batch, batch_number(tag)), "sessions")
         corrected = sessions.where("NOT continues AND max_event_no IS NOT NULL")
 
         # A continued session's carried standings are its event 1 here, and its last event in the stored table.
@@ -98,3 +109,14 @@ class LiveTimelines(StreamJob):
         concurrently(self.spark, writes)
         # The lengths come last, so that a batch which is replayed after a failure finds the same ones.
         self.lengths.upsert(ends.withColumn("max_event_no", ends.max_event_no + ends.shift), tag)
+
+    def _sessions_of(self, batch: DataFrame, number: int) -> DataFrame:
+        """Each session of a batch once: whether it ``continues``, its length so far, and where its rows are kept."""
+        touched = batch.groupBy("session_key").agg(*named(continues="bool_or(is_carried)"))
+        lengths = self.lengths.read()
+        if self.lengths.is_ready():
+            # The lookup goes over its keys several times, so it gets one row per session and not the records.
+            touched = materialize(touched, "touched")
+            lengths = in_few_sessions(lengths, touched)
+        span = {"first_batch": F.expr(f"IF(continues, first_batch, {number}L)"), "last_batch": F.expr(f"{number}L")}
+        return touched.join(lengths, "session_key", "left").fillna({"cohort": number}).withColumns(span)

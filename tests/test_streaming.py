@@ -18,6 +18,7 @@ from racetrace.session import TASK_ROWS_SETTING, temporary_settings
 from racetrace.sources.tables import Tables
 from racetrace.storage.folders import mark_ready
 from racetrace.storage.versioned import MAX_PENDING_CHANGES, VersionedTable
+from racetrace.storage.workspace import materialize
 from racetrace.streaming.activity import ActionBursts, ChangeRate
 from racetrace.streaming.ingest import PositionDedup, ResponseIngest
 from racetrace.streaming.job import file_stream
@@ -209,6 +210,55 @@ def test_any_mix_of_timely_and_late_records_gives_the_batch_result(spark, folder
     assert 0 < rebuilt < 150 and tuples(job.read()) == tuples(session_timelines(whole).cells())
 
 
+def test_stored_lengths_are_looked_up_without_a_pass_over_the_records(spark, folder, positions, monkeypatch):
+    job, reads = LiveTimelines(spark, folder, spark.range(2).toDF("session_key")), spark.sparkContext.accumulator(0)
+    job.catch_up(positions.deliver(position(0, 100, 7, 1)))
+
+    def watched(rows, purpose, *reader):
+        stored = materialize(rows, purpose, *reader)
+        return counted(stored, reads) if purpose == "batch" else stored
+
+    monkeypatch.setattr("racetrace.streaming.live.materialize", watched)
+    job.catch_up(positions.deliver(*(position(n, n, 7, 2) for n in range(1, 11))))
+    # One pass each for the sessions, the cells, the kept records and the new lengths.
+    assert (reads.value, job.read().count()) == (4 * 10, 11)
+
+
+def test_timelines_are_read_without_the_batches_that_were_rebuilt_whole(spark, folder, positions):
+    def started() -> LiveTimelines:
+        return LiveTimelines(spark, folder, frame(spark, "session_key bigint", [(1,), (2,), (2,), (3,), (None,)]))
+
+    # Made-up records, with repeats and with nulls for the session, the date, the driver and the position.
+    batches = [
+        [position(0, 10, 7, 1, session=2), position(0, 10, 7, 1, session=None)],
+        [position(0, 10, 7, 1), position(0, 10, 7, 1, session=3)],
+        [position(0, 10, 7, 1), position(1, None, 8, None), position(1, 0, None, 1, session=3)],
+        [position(2, 20, 8, 3), position(2, 20, 8, 3)],
+    ]
+    for batch in batches[:-1]:
+        started().catch_up(positions.deliver(*batch))
+    crashing, stream = started(), positions.deliver(*batches[-1])
+    crashing.lengths.upsert = None
+    with pytest.raises(StreamingQueryException):
+        crashing.catch_up(stream)
+    cells, job = [(1, 1, 8, None), (1, 2, 8, None), (1, 3, 8, 3), (2, 1, 7, 1)], started()
+    assert tuples(job.read()) == cells
+    job.catch_up(positions.deliver())
+    assert tuples(job.read()) == cells
+    assert not [file for file in job.read().inputFiles() if "-batch1/" in file]
+
+
+def test_lengths_that_name_no_batches_keep_their_cells(spark, folder, positions):
+    older, job = (LiveTimelines(spark, folder, spark.range(3).toDF("session_key")) for _ in range(2))
+    older.lengths.schema = schemas.narrowed(job.lengths.schema, "session_key", "max_event_no", "cohort")
+    older.lengths.read = job.lengths.read
+    older.catch_up(positions.deliver(position(0, 10, 7, 1)))
+    job.catch_up(positions.deliver(position(0, 10, 8, 1, session=2)))
+    assert tuples(job.read()) == [(1, 1, 7, 1), (2, 1, 8, 1)]
+    job.catch_up(positions.deliver(position(1, 20, 7, 2)))
+    assert tuples(job.read()) == [(1, 1, 7, 1), (1, 2, 7, 2), (2, 1, 8, 1)]
+
+
 def test_the_live_site_rewrites_only_what_changes_and_ends_as_the_batch_site(spark, folder, positions, tmp_path):
     early = [row for key in (1, 2, 3, 4) for row in log_of((5, 7, None), (6, 7, 2), (7, 7, 2), session=key)]
     timely, late = [position(3, 8, 7, 1)], [position(3, 0, 8, 1, session=2), position(3, 0, None, 1, session=3)]
